@@ -1,0 +1,70 @@
+"""The few file operations that jobs need, on any file system that Spark can reach."""
+
+import json
+import logging
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+log = logging.getLogger(__name__)
+
+Result = TypeVar("Result")
+
+
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path in its terms."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = locate(spark, path)
+    return file_system.exists(location)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    file_system, location = locate(spark, path)
+    return file_system.getFileStatus(location).isFile()
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern, in ascending order."""
+    file_system, location = locate(spark, pattern)
+    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    file_system, location = locate(spark, path)
+    stream = file_system.create(location)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def write_report(spark: SparkSession, out_dir: str, name: str, figures: dict) -> None:
+    """Log a job's figures and keep them as ``reports/<name>.json`` beside its output."""
+    text = json.dumps(figures, sort_keys=True)
+    log.info("%s: %s", name, text)
+    write_text(spark, f"{out_dir}/reports/{name}.json", text + "\n")
+
+
+def run_once(spark: SparkSession, out_dir: str, stage: str, action: Callable[[], Result]) -> Result | None:
+    """Run a stage of a longer job, unless an earlier attempt in ``out_dir`` finished it: then return None."""
+    marker = f"{out_dir}/_finished/{stage}"
+    if exists(spark, marker):
+        log.info("skipping finished stage %s", stage)
+        return None
+    result = action()
+    write_text(spark, marker, "")
+    return result
+
+
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Submit independent writes at once, so that small ones do not leave the cluster idle."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]

@@ -1,0 +1,69 @@
+"""Working tables in the cluster's shared folder, ``spark.checkpoint.dir``.
+
+A table written there survives the loss of executors, cuts the lineage of iterative jobs and tells the
+optimizer its true size.
+"""
+
+import functools
+import logging
+import tempfile
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from tallyweek.sources.files import locate
+
+log = logging.getLogger(__name__)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors can reach. Only a local session may do without naming one."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if context.master.partition("[")[0] != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyweek-"))
+    return context.getCheckpointDir()
+
+
+def output_folder(spark: SparkSession, out_dir: str | None) -> str:
+    """``out_dir``, or a new folder in the shared folder when the caller names none."""
+    if out_dir is None:
+        out_dir = f"{shared_folder(spark)}/tallyweek-output-{uuid4().hex}"
+        log.info("writing to %s", out_dir)
+    return out_dir
+
+
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path whose content lasts until the application ends."""
+    return f"{_scratch_folder(spark.sparkContext, shared_folder(spark))}/{uuid4().hex}"
+
+
+@functools.cache
+def _scratch_folder(context, parent: str) -> str:
+    folder = f"{parent}/tallyweek-scratch-{uuid4().hex}"
+    file_system, location = locate(context, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return folder
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a scratch table and return a scan of it."""
+    spark = rows.sparkSession
+    path = scratch_path(spark)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_with(rows: DataFrame, figure: Column) -> tuple[DataFrame, object]:
+    """Like ``materialize``, and also return one aggregate, gathered while the rows are written."""
+    seen = Observation()
+    return materialize(rows.observe(seen, figure.alias("figure"))), seen.get["figure"]
+
+
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    return materialize_with(rows, F.count(F.lit(1)))
