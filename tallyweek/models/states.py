@@ -86,7 +86,8 @@ def symbol_lines(panel: Panel) -> DataFrame:
 
     symbol = f"({level(POST_METRICS, POST_LEVELS)}) * {len(FEEDBACK_LEVELS)} + {level(VOTE_METRICS, FEEDBACK_LEVELS)}"
     coded = replace(panel, activity=panel.activity.withColumn("symbol", F.expr(symbol)))
-    return materialize(coded.lines(["symbol"]).where(F.lit(panel.week_count > 0)))
+    lines = coded.by_user(["symbol"]).select("user_id", coded.line("symbol").alias("symbol"))
+    return materialize(lines.where(F.lit(panel.week_count > 0)))
 
 
 def train(lines: DataFrame) -> tuple[StateModel, list[float]]:

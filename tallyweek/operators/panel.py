@@ -59,22 +59,20 @@ class Panel:
         rows = rows.where("week_id >= 0")
         return rows.drop("idle_weeks") if cells is None else rows
 
-    def lines(self, columns: Sequence[str] = METRICS) -> DataFrame:
-        """One row per poster with an array of ``week_count`` values for each column of ``activity`` named."""
+    def by_user(self, columns: Sequence[str] = METRICS) -> DataFrame:
+        """One row per poster with ``cells``, their active weeks in order, from which ``line`` makes arrays."""
         cell = f"IF(week_id >= 0, struct(week_id, {', '.join(columns)}), NULL)"
         users = self.activity.groupBy("user_id").agg(
             F.expr(f"sort_array(collect_list({cell})) AS cells"), F.max("posts").alias("most_posts")
         )
-        # For each week, the place of its cell in the user's list, or null if the week is idle.
-        places = f"""flatten(transform(
-            array_append(cells.week_id, {self.week_count}L),
-            (week, place) -> array_append(
-                array_repeat(int(NULL), int(week - IF(place = 0, 0, cells[place - 1].week_id + 1))), place)))"""
-        indexed = users.where("most_posts > 0").selectExpr(
-            "user_id", "cells", f"slice({places}, 1, {self.week_count}) AS places"
-        )
-        values = [f"transform(places, place -> coalesce(cells[place].{name}, 0)) AS {name}" for name in columns]
-        return indexed.selectExpr("user_id", *values)
+        return users.where("most_posts > 0").drop("most_posts")
+
+    def line(self, column: str) -> Column:
+        """Over ``by_user``: the column's value in each of the ``week_count`` weeks."""
+        zeros_before = "array_repeat(0L, int(cell.week_id - IF(place = 0, 0, cells[place - 1].week_id + 1)))"
+        runs = f"transform(cells, (cell, place) -> concat({zeros_before}, array(cell.{column})))"
+        zeros_after = f"array_repeat(0L, int({self.last_week} - coalesce(array_max(cells.week_id), -1)))"
+        return F.expr(f"concat(flatten({runs}), {zeros_after})")
 
 
 def _cell_key() -> list[str | Column]:

@@ -1,13 +1,12 @@
 """Jobs that run a reputation crawl over logged responses and export the events it finds.
 
-The URL table lives in ``<out_dir>/urls``. It starts from the data folder's ``crawl_urls``, or empty if
-there is none, and every step after that is stored as one change that holds only the rows it touched.
+The URL table lives in ``<out_dir>/crawl_urls``. It starts from the data folder's, or empty if there
+is none, and every step after that is stored as one change that holds only the rows it touched.
 """
 
-import logging
+from itertools import count, islice
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyweek.operators import frontier, pages
 from tallyweek.operators.frames import small_frame
@@ -19,45 +18,37 @@ from tallyweek.sources.scratch import materialize, output_folder
 from tallyweek.sources.tables import SCHEMAS, SiteData, write_table
 from tallyweek.sources.versioned import KeyedTable
 
-log = logging.getLogger(__name__)
 
-# fetch_round is 0 for URLs downloaded beforehand, then the crawl round that downloaded them, else null.
-URL_TABLE_SCHEMA = f"{SCHEMAS['crawl_urls']}, fetch_round int"
-
-
-def url_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, URL_TABLE_SCHEMA, ["url"])
+def started_url_table(spark: SparkSession, data_dir: str, out_dir: str) -> KeyedTable:
+    """The URL table kept in ``out_dir``, created on first use."""
+    table = SiteData(spark, out_dir).kept("crawl_urls")
+    if not table.exists():
+        data = SiteData(spark, data_dir)
+        urls = data.table("crawl_urls") if data.has("crawl_urls") else small_frame(spark, [], SCHEMAS["crawl_urls"])
+        table.start_from(_with_fetch_round(urls, 0))
+    return table
 
 
 def crawl(
-    spark: SparkSession,
-    urls_path: str,
-    responses_path: str,
-    base_url: str = BASE_URL,
-    max_rounds: int | None = None,
-) -> DataFrame:
-    """Advance the URL table at ``urls_path`` until no pending URL has a response, and return it.
+    table: KeyedTable, responses: DataFrame, report_dir: str, base_url: str = BASE_URL, max_rounds: int | None = None
+) -> None:
+    """Advance the URL table until no pending URL has a response, or for ``max_rounds``.
 
     Responses are reduced to one page per URL once. After the first crawl round only the URLs that the one
     before added are looked up, since the other pending ones are known to have no page. Each crawl round is
     stored and reported before the next begins, and a restart carries on from the last stored one.
     """
-    table = url_table(spark, urls_path)
-    responses = spark.read.schema(SCHEMAS["crawl_responses"]).parquet(responses_path)
     fetched = materialize(frontier.fetched_pages(responses, base_url))
     changed = table.read()
     pending, downloaded, finished = _tally(changed)
-    number = finished
-    while number - finished != max_rounds:
-        number += 1
+    for number in islice(count(finished + 1), max_rounds):
         changes = frontier.crawl_changes(changed, table.written_keys(), fetched)
         changed = table.upsert(_with_fetch_round(changes, number))
         queued, settled, _ = _tally(changed)
         pending, downloaded = pending + queued - settled, downloaded + settled
-        write_report(spark, urls_path, f"crawl_round_{number}", {"pending": pending, "downloaded": downloaded})
+        write_report(table.spark, report_dir, f"crawl_round_{number}", {"pending": pending, "downloaded": downloaded})
         if not queued:
             break
-    return table.read()
 
 
 def enqueue_start_urls(
@@ -68,12 +59,12 @@ def enqueue_start_urls(
     Lines that are no integer are listed in ``rejected_lines``.
     """
     out_dir = output_folder(spark, out_dir)
-    table = _started_url_table(spark, data_dir, out_dir)
+    table = started_url_table(spark, data_dir, out_dir)
     lines = read_start_lines(spark, data_dir)
     queued = frontier.unseen_urls(frontier.start_urls(lines, base_url), table.written_keys())
     table.upsert(_with_fetch_round(queued, 0))
     write_table(frontier.rejected_start_lines(lines), out_dir, "rejected_lines")
-    return table.read().drop("fetch_round")
+    return table.read().select(*frontier.URL_COLUMNS)
 
 
 def crawl_round(
@@ -84,19 +75,29 @@ def crawl_round(
     Responses that settle nothing are listed in ``refused_responses``.
     """
     out_dir = output_folder(spark, out_dir)
-    data = SiteData(spark, data_dir)
-    table = _started_url_table(spark, data_dir, out_dir)
-    urls = crawl(spark, table.path, data.path("crawl_responses"), base_url, max_rounds=1)
-    write_table(frontier.refused_responses(data.table("crawl_responses")), out_dir, "refused_responses")
-    return urls.drop("fetch_round")
+    responses = SiteData(spark, data_dir).table("crawl_responses")
+    table = started_url_table(spark, data_dir, out_dir)
+    crawl(table, responses, out_dir, base_url, max_rounds=1)
+    write_table(frontier.refused_responses(responses), out_dir, "refused_responses")
+    return table.read().select(*frontier.URL_COLUMNS)
 
 
 def crawl_until_done(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, base_url: str = BASE_URL
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    responses_path: str | None = None,
+    base_url: str = BASE_URL,
 ) -> DataFrame:
-    """Follow links through the responses until no pending URL can advance, and return the URL table."""
-    table = _started_url_table(spark, data_dir, output_folder(spark, out_dir))
-    return crawl(spark, table.path, SiteData(spark, data_dir).path("crawl_responses"), base_url)
+    """Follow links through the responses until no pending URL can advance, and return the URL table.
+
+    The responses are the Parquet table at ``responses_path``, by default the data folder's.
+    """
+    out_dir = output_folder(spark, out_dir)
+    responses_path = responses_path or SiteData(spark, data_dir).path("crawl_responses")
+    table = started_url_table(spark, data_dir, out_dir)
+    crawl(table, spark.read.schema(SCHEMAS["crawl_responses"]).parquet(responses_path), out_dir, base_url)
+    return table.read().select(*frontier.URL_COLUMNS, "fetch_round")
 
 
 def write_page_events(stored: DataFrame, out_dir: str, base_url: str = BASE_URL) -> None:
@@ -132,12 +133,12 @@ def crawl_and_export_events(
     out_dir = output_folder(spark, out_dir)
 
     def export() -> None:
-        urls = _started_url_table(spark, data_dir, out_dir).read()
+        urls = started_url_table(spark, data_dir, out_dir).read()
         write_page_events(pages.stored_pages(urls), out_dir, base_url)
         write_table(urls.where("NOT downloaded").select("url", "user_id"), out_dir, "pending_urls")
 
     run_once(spark, out_dir, "enqueue", lambda: enqueue_start_urls(spark, data_dir, out_dir, base_url))
-    run_once(spark, out_dir, "crawl", lambda: crawl_until_done(spark, data_dir, out_dir, base_url))
+    run_once(spark, out_dir, "crawl", lambda: crawl_until_done(spark, data_dir, out_dir, base_url=base_url))
     run_once(spark, out_dir, "export", export)
     return read_json_table(spark, out_dir, "Reps")
 
@@ -174,16 +175,6 @@ def parse_page_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.page_rows(pages.stored_pages(SiteData(spark, data_dir).table("crawl_urls")))
 
 
-def _started_url_table(spark: SparkSession, data_dir: str, out_dir: str) -> KeyedTable:
-    table = url_table(spark, f"{out_dir}/urls")
-    if not table.exists():
-        data = SiteData(spark, data_dir)
-        given = exists(spark, data.path("crawl_urls"))
-        urls = data.table("crawl_urls") if given else small_frame(spark, [], SCHEMAS["crawl_urls"])
-        table.start_from(_with_fetch_round(urls, 0))
-    return table
-
-
 def _with_fetch_round(urls: DataFrame, number: int) -> DataFrame:
     return urls.selectExpr("*", f"IF(downloaded, {number}, NULL) AS fetch_round")
 

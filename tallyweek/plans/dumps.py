@@ -87,7 +87,7 @@ def infer_dump_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_dump_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Set aside the dump lines that are malformed, lack an id or are superseded, and return them.
+    """Set the dump lines that are malformed, lack an id or are superseded aside in ``quarantine``; return them.
 
     The clean records go to the folder ``clean``, by dump table, which other jobs accept as their data
     folder. Only line numbers are compared between lines; the texts are joined back by line.
@@ -96,7 +96,7 @@ def quarantine_dump_lines(spark: SparkSession, data_dir: str, out_dir: str | Non
     key = ["line_id", "dump_table"]
     lines = read_dump_lines(spark, data_dir)
     inspected = dump.inspect_lines(lines)
-    quarantined = write_table(dump.faulty_lines(inspected).join(lines, key), out_dir, "quarantine")
+    quarantined = write_table(dump.faulty_lines(inspected).join(lines, key), f"{out_dir}/quarantine", "dump_lines")
     clean = lines.where(~dump.is_harmless()).join(quarantined, key, "left_anti")
     clean.write.mode("overwrite").partitionBy("dump_table").parquet(f"{out_dir}/clean/dump_lines.parquet")
 
@@ -111,7 +111,7 @@ def quarantine_dump_lines(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def load_reputation_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load exported JSON lines into the typed table ``events``; other lines go to ``quarantine`` unchanged."""
+    """Load exported JSON lines into the typed ``exported_events``; other lines go to ``quarantine`` unchanged."""
     out_dir = output_folder(spark, out_dir)
     lines = read_export_lines(spark, data_dir)
     parsed = exports.parse_export_lines(lines)
@@ -119,5 +119,8 @@ def load_reputation_json(spark: SparkSession, data_dir: str, out_dir: str | None
         "line_id", "export_no", "user_id", "event_time", "rep_text", "rep_delta", "post_type_id", "post_id"
     )
     others = parsed.where(f"NOT ({exports.IS_EVENT})").select(*lines.columns)
-    writes = [partial(write_table, events, out_dir, "events"), partial(write_table, others, out_dir, "quarantine")]
+    writes = [
+        partial(write_table, events, out_dir, "exported_events"),
+        partial(write_table, others, f"{out_dir}/quarantine", "rep_json_lines"),
+    ]
     return run_together(spark, writes)[0]

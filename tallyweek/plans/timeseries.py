@@ -21,7 +21,7 @@ from tallyweek.site import BASE_URL, FIRST_WEEK_START, MIN_REPUTATION
 from tallyweek.sources.csv_files import read_csv, read_matrix, write_csv, write_matrix
 from tallyweek.sources.files import run_once, run_together
 from tallyweek.sources.json_lines import read_json_table, write_json_table
-from tallyweek.sources.scratch import materialize, output_folder
+from tallyweek.sources.scratch import checkpoint, materialize, output_folder
 from tallyweek.sources.tables import SiteData, write_table
 
 POSTS_CSV_SCHEMA = "user_id bigint, week_id bigint, post_type_id bigint, post_count bigint"
@@ -43,17 +43,13 @@ def write_users(users: DataFrame, out_dir: str) -> DataFrame:
 
 
 def write_matrices(panel: Panel, out_dir: str) -> None:
-    """Write the eight matrices, users ascending, from one sorted table of all their lines."""
-    lines = panel.lines().orderBy("user_id").persist()
-    try:
-        lines.count()
-        writes = [
-            partial(write_matrix, lines, metric, panel.week_count, out_dir, f"weekly_{name}")
-            for metric, name in MATRIX_NAMES.items()
-        ]
-        run_together(lines.sparkSession, writes)
-    finally:
-        lines.unpersist()
+    """Write the eight matrices, users ascending. Only sparse cells are sorted; zeros are added while writing."""
+    users = checkpoint(panel.by_user().orderBy("user_id"))
+    writes = [
+        partial(write_matrix, users, panel.line(metric), panel.week_count, out_dir, f"weekly_{name}")
+        for metric, name in MATRIX_NAMES.items()
+    ]
+    run_together(users.sparkSession, writes)
 
 
 def write_timeseries(
@@ -185,6 +181,15 @@ def export_week_matrices(
     return stack(*matrices)
 
 
+def timeseries_from_votes(
+    spark: SparkSession, data_dir: str, min_rep: int = MIN_REPUTATION, points: VotePoints = SITE_POINTS
+) -> DataFrame:
+    """Build the zero-filled weekly series from the dump alone, with its votes in place of crawled events."""
+    data = SiteData(spark, data_dir)
+    events = facts.event_facts(vote_events(data.votes(), data.posts(), points))
+    return Panel.of(data.established(min_rep), data.posts(), events).dense()
+
+
 def read_panel(spark: SparkSession, data_dir: str, min_rep: int = MIN_REPUTATION) -> Panel:
     """The panel of a data folder's established posters."""
     data = SiteData(spark, data_dir)

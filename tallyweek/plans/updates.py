@@ -1,7 +1,8 @@
 """Jobs that bring stored tables up to date from later deliveries.
 
 A job keeps its table in ``out_dir``. The first run starts it from the data folder's table; later runs
-build on what is stored and write only what changed.
+build on what is stored and write only what changed. With the data folder itself as ``out_dir``, every other
+job sees the updated table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from tallyweek.sources.files import exists, write_report
 from tallyweek.sources.lines import read_dump_lines, read_export_lines
 from tallyweek.sources.scratch import materialize_with, output_folder
 from tallyweek.sources.tables import SCHEMAS, SiteData
-from tallyweek.sources.versioned import AppendTable, KeyedTable
+from tallyweek.sources.versioned import KeyedTable
 
 _COMPARED_POST_FIELDS = (
     "post_type_id",
@@ -37,12 +38,23 @@ WEEKLY_REPUTATION_SCHEMA = (
 
 def upsert_users_dump(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the users of a newer dump into the stored ones; mark each as inserted, updated or unchanged."""
-    table = KeyedTable(spark, f"{output_folder(spark, out_dir)}/users", SCHEMAS["site_users"], ["user_id"])
-    table.start_from(SiteData(spark, data_dir).table("site_users"))
+    return _upsert_dump(spark, data_dir, output_folder(spark, out_dir), "Users", "site_users")
+
+
+def upsert_posts_dump(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the posts of a newer dump into the stored ones; mark each as inserted, updated or unchanged."""
+    return _upsert_dump(spark, data_dir, output_folder(spark, out_dir), "Posts", "site_posts")
+
+
+def _upsert_dump(spark: SparkSession, data_dir: str, out_dir: str, dump_table: str, name: str) -> DataFrame:
+    """The last record of each id replaces the stored row whole, nulls included. Other stored rows stay."""
+    table = SiteData(spark, out_dir).kept(name)
+    table.start_from(SiteData(spark, data_dir).table(name))
     before = table.read()
-    delivered = dump.latest_records(read_dump_lines(spark, data_dir, "Users"), "Users")
-    table.upsert(null_safe_join(delivered, before, table.columns, "left_anti"))
-    return merge.with_change_type(before, table.read(), "user_id")
+    delivered = dump.latest_records(read_dump_lines(spark, data_dir, dump_table), dump_table)
+    compared = merge.with_change_type(before, delivered.select(*table.columns), *table.key)
+    table.upsert(compared.where("change_type <> 'unchanged'"))
+    return merge.with_change_type(before, table.read(), *table.key)
 
 
 def diff_posts_dump(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +69,7 @@ def append_post_history_dump(spark: SparkSession, data_dir: str, out_dir: str |
 
     Only ids that the table lacks are written, so a rerun after a stop completes it and doubles nothing.
     """
-    path = f"{output_folder(spark, out_dir)}/post_history"
+    path = SiteData(spark, output_folder(spark, out_dir)).kept_path("post_history")
     reader = spark.read.schema(f"{SCHEMAS['post_history']}, creation_month string")
     added = dump.latest_records(read_dump_lines(spark, data_dir, "PostHistory"), "PostHistory")
     if not exists(spark, f"{path}/_SUCCESS"):
@@ -81,7 +93,7 @@ def merge_recrawled_events(
     """
     out_dir = output_folder(spark, out_dir)
     data = SiteData(spark, data_dir)
-    table = AppendTable(spark, f"{out_dir}/events", pages.EVENT_SCHEMA)
+    table = SiteData(spark, out_dir).kept("rep_events")
     table.start_from(with_integer_delta(data.table("rep_events")))
     found = pages.page_events(pages.stored_pages(data.table("crawl_urls")), base_url)
     added = table.append(merge.missing_copies(table.read(), found))

@@ -1,6 +1,6 @@
 """CSV outputs that read back exactly. Each is a folder of part files that all start with the header."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,8 +29,8 @@ def read_csv(spark: SparkSession, folder: str, name: str, schema: StructType | s
     return reader.csv(f"{folder}/{name}.csv")
 
 
-def write_matrix(lines: DataFrame, values: str, week_count: int, folder: str, name: str) -> None:
-    """Write user_id and the array column ``values`` as CSV with one column per week.
+def write_matrix(lines: DataFrame, values: Column, week_count: int, folder: str, name: str) -> None:
+    """Write user_id and the array ``values`` as CSV with one column per week.
 
     Each line is joined into one text, so the plan stays one column wide however many weeks there are.
     """

@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyweek.sources.files import exists, matching
+from tallyweek.sources.files import matching
 from tallyweek.sources.tables import SiteData
 
 
@@ -23,7 +23,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_dump_lines(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
     """The lines of one dump table or of all: ``dump_lines.parquet``, or files such as ``Users.xml``."""
     data = SiteData(spark, folder)
-    if exists(spark, data.path("dump_lines")):
+    if data.has("dump_lines"):
         lines = data.table("dump_lines")
         return lines if table is None else lines.where(F.col("dump_table") == table)
     name = r"\w+" if table is None else re.escape(table)
@@ -33,7 +33,7 @@ def read_dump_lines(spark: SparkSession, folder: str, table: str | None = None)
 def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of numbered event exports: ``rep_json_lines.parquet``, or files such as ``Reps-1.json``."""
     data = SiteData(spark, folder)
-    if exists(spark, data.path("rep_json_lines")):
+    if data.has("rep_json_lines"):
         return data.table("rep_json_lines")
     lines = _read_labelled(spark, folder, r"Reps-(\d+)\.json", "export_no")
     return lines.withColumn("export_no", F.col("export_no").cast("int"))
@@ -42,7 +42,7 @@ def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
 def read_start_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The user ids to crawl, one per line: ``start_lines.parquet``, or the file ``user_ids.txt``."""
     data = SiteData(spark, folder)
-    if exists(spark, data.path("start_lines")):
+    if data.has("start_lines"):
         return data.table("start_lines")
     return read_lines(spark, f"{folder}/user_ids.txt")
 

@@ -59,6 +59,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into the shared folder. Unlike ``materialize``, this keeps their order."""
+    spark = rows.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+    return rows.checkpoint()
+
+
 def materialize_with(rows: DataFrame, figure: Column) -> tuple[DataFrame, object]:
     """Like ``materialize``, and also return one aggregate, gathered while the rows are written."""
     seen = Observation()

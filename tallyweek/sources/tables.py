@@ -1,10 +1,17 @@
-"""The Parquet tables of a data folder and their declared schemas."""
+"""The tables of a data folder and their declared schemas.
+
+A table is delivered as ``<name>.parquet``, which no job ever changes. Jobs that update a table keep their
+copy in the folder ``<name>``. Where a data folder has such a copy, it is what all jobs read.
+"""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tallyweek.operators import facts
+from tallyweek.sources.files import exists
+from tallyweek.sources.versioned import AppendTable, KeyedTable
 
 SCHEMAS = {
     "site_users": (
@@ -35,6 +42,18 @@ SCHEMAS = {
     "crawl_responses": "url string, user_id bigint, fetched_at timestamp_ltz, status int, body string",
 }
 
+# What the kept URL table remembers besides. fetch_round is the crawl round that downloaded a URL, or 0 if it
+# was downloaded beforehand. A stream notes the response that a page came from and the URLs it discovered.
+_URL_NOTES = "fetch_round int, fetched_at timestamp_ltz, status int, discovered boolean"
+
+# The tables that are kept in versions, with their schema and key. Events have no key and only grow.
+_VERSIONED = {
+    "site_users": (SCHEMAS["site_users"], ["user_id"]),
+    "site_posts": (SCHEMAS["site_posts"], ["post_id"]),
+    "crawl_urls": (f"{SCHEMAS['crawl_urls']}, {_URL_NOTES}", ["url"]),
+    "rep_events": (SCHEMAS["rep_events"].replace("rep_delta string", "rep_delta bigint"), None),
+}
+
 
 def write_table(rows: DataFrame, out_dir: str, name: str) -> DataFrame:
     """Write ``<out_dir>/<name>.parquet``, replacing an earlier run's, and return a scan of it."""
@@ -53,8 +72,32 @@ class SiteData:
     def path(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"
 
+    def kept_path(self, name: str) -> str:
+        return f"{self.data_dir}/{name}"
+
+    def kept(self, name: str) -> KeyedTable | AppendTable:
+        """The folder's own, changeable copy of a table. It may not exist yet."""
+        schema, key = _VERSIONED[name]
+        path = self.kept_path(name)
+        return KeyedTable(self.spark, path, schema, key) if key else AppendTable(self.spark, path, schema)
+
+    def has(self, name: str) -> bool:
+        return exists(self.spark, self.path(name)) or self._kept_rows(name) is not None
+
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        kept = self._kept_rows(name)
+        if kept is None:
+            return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        return kept.to(StructType.fromDDL(SCHEMAS[name]))
+
+    def _kept_rows(self, name: str) -> DataFrame | None:
+        path = self.kept_path(name)
+        if name not in _VERSIONED:
+            complete = exists(self.spark, f"{path}/_SUCCESS")
+            return self.spark.read.schema(SCHEMAS[name]).parquet(path) if complete else None
+        if exists(self.spark, path) and (table := self.kept(name)).exists():
+            return table.read()
+        return None
 
     def users(self) -> DataFrame:
         return facts.user_facts(self.table("site_users"))

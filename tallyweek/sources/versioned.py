@@ -60,12 +60,16 @@ class _VersionedTable:
     def start_from(self, rows: DataFrame) -> None:
         """Create the table with these rows unless it exists."""
         if not self.exists():
-            self._write(rows.select(*self.columns), _WHOLE, "start")
+            self._write(self._own_columns(rows), _WHOLE, "start")
+
+    def _own_columns(self, rows: DataFrame) -> DataFrame:
+        """Leave out the columns that the table lacks. Those that the rows lack will read as null."""
+        return rows.drop(*set(rows.columns).difference(self.columns))
 
     def _store(self, changes: DataFrame, label: str | None) -> DataFrame:
         version = next((version for version in self._versions if version.label == label), None)
         version = version or self._write(changes, _CHANGES, label or "change")
-        return self._scan([version]).where("_removed IS NULL").select(*self.columns)
+        return self._scan([version]).where("_removed IS NULL").selectExpr(*self.columns)
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> _Version:
         self._last_number += 1
@@ -90,11 +94,11 @@ class AppendTable(_VersionedTable):
     """A table that only grows."""
 
     def read(self) -> DataFrame:
-        return self._scan(self._versions).select(*self.columns)
+        return self._scan(self._versions).selectExpr(*self.columns)
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add rows and return a scan of them. A label that is already stored adds nothing again."""
-        return self._store(rows.select(*self.columns), label)
+        return self._store(self._own_columns(rows), label)
 
 
 class KeyedTable(_VersionedTable):
@@ -114,7 +118,7 @@ class KeyedTable(_VersionedTable):
                 newest = F.max("_version").over(Window.partitionBy(*self.key))
                 changes = changes.withColumn("_newest", newest).where("_version = _newest").drop("_newest")
             rows = untouched.unionByName(changes.where("_removed IS NULL"))
-        return rows.select(*self.columns)
+        return rows.selectExpr(*self.columns)
 
     def written_keys(self) -> DataFrame:
         """The keys in the table's files, with repeats and removed ones: a plain scan, unlike ``read``."""
@@ -126,7 +130,7 @@ class KeyedTable(_VersionedTable):
         The keys in ``removed`` lose their earlier rows even if ``rows`` has none for them. A label that is
         already stored changes nothing again.
         """
-        changes = rows.select(*self.columns)
+        changes = self._own_columns(rows)
         if removed is not None:
             changes = changes.unionByName(
                 removed.selectExpr(*self.key, "true AS _removed"), allowMissingColumns=True

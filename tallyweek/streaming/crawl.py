@@ -12,21 +12,18 @@ from tallyweek.functions.markup import PAGE_ROW_FIELDS
 from tallyweek.operators import frontier, pages
 from tallyweek.operators.frames import stack
 from tallyweek.operators.skew import skew_join
+from tallyweek.plans.crawl import started_url_table
 from tallyweek.site import BASE_URL
 from tallyweek.sources.scratch import materialize, output_folder
-from tallyweek.sources.tables import SCHEMAS, SiteData
+from tallyweek.sources.tables import SiteData
 from tallyweek.sources.versioned import AppendTable, KeyedTable
 from tallyweek.streaming.runner import BATCHES, catch_up, read_stream
 
-# Rows that were downloaded before the stream began have no fetched_at; discovered ones were added by it.
-_URL_SCHEMA = f"{SCHEMAS['crawl_urls']}, fetched_at timestamp_ltz, status int, discovered boolean"
-
 _PAGE_SCHEMA = (
     "url string, fetched_at timestamp_ltz, status int, content string, "
     f"rows array<struct<{', '.join(f'{name}: string' for name in PAGE_ROW_FIELDS)}>>"
 )
 
-_NOT_FETCHED = ("CAST(NULL AS timestamp_ltz) AS fetched_at", "int(NULL) AS status")
 _RESPONSE = "struct(fetched_at, status, content)"
 
 
@@ -35,8 +32,7 @@ def stream_frontier_updates(
 ) -> DataFrame:
     """Mark URLs downloaded and queue the links in their pages as responses arrive; return the URL table."""
     out_dir = output_folder(spark, out_dir)
-    table = KeyedTable(spark, f"{out_dir}/live_urls", _URL_SCHEMA, ["url"])
-    table.start_from(SiteData(spark, data_dir).table("crawl_urls").selectExpr("*", *_NOT_FETCHED, "false discovered"))
+    table = started_url_table(spark, data_dir, out_dir)
 
     def store(responses: DataFrame, label: str) -> None:
         table.upsert(url_changes(table.read(), responses, base_url), label)
@@ -46,7 +42,10 @@ def stream_frontier_updates(
 
 
 def url_changes(stored: DataFrame, responses: DataFrame, base_url: str = BASE_URL) -> DataFrame:
-    """The rows of the live URL table that a batch of responses changes or adds."""
+    """The rows of the kept URL table that a batch of responses changes or adds.
+
+    Responses for URLs that were downloaded without a stream, and so have no fetched_at, do not count.
+    """
     # A response tells about its own URL, listed first, and about each URL that it links to.
     told = F.array_prepend(find_links("body", base_url).getField("link_url"), F.col("url"))
     news = frontier.accepted_responses(responses).select("*", F.posexplode(told).alias("place", "about"))
@@ -59,15 +58,16 @@ def url_changes(stored: DataFrame, responses: DataFrame, base_url: str = BASE_UR
     before = stored.selectExpr("url", "user_id", "discovered", "downloaded AS was_downloaded", f"{_RESPONSE} AS held")
     merged = news.join(before, "url", "left").selectExpr(
         "*",
-        "IF(discovered IS FALSE, user_id, least(user_id, finder)) AS credited",
+        "was_downloaded IS NULL AS is_new",
+        "IF(is_new OR discovered, least(user_id, finder), user_id) AS credited",
         "IF(was_downloaded, least(held, response), coalesce(response, held)) AS best",
     )
-    return merged.where("discovered IS NULL OR NOT (credited <=> user_id AND best <=> held)").selectExpr(
+    return merged.where("is_new OR NOT (credited <=> user_id AND best <=> held)").selectExpr(
         "url",
         "credited AS user_id",
         "was_downloaded IS TRUE OR response IS NOT NULL AS downloaded",
         "best.*",
-        "discovered IS NOT FALSE AS discovered",
+        "is_new OR discovered AS discovered",
     )
 
 
@@ -100,7 +100,7 @@ class LiveEvents:
     def start_from(self, stored: DataFrame) -> None:
         """Begin with pages downloaded earlier. Having no fetched_at, they sort before any response."""
         if not self.events.exists():
-            self.parsed.start_from(pages.with_rows(stored).selectExpr("url", *_NOT_FETCHED, "'' AS content", "rows"))
+            self.parsed.start_from(pages.with_rows(stored).drop("content"))
             rows = pages.unfold_rows(self.parsed.read())
             self.events.start_from(self._events_of(pages.day_rows(rows), rows, "start"))
 
