@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyweek.functions.values import ColumnOrName, as_column, parse_integer
+from tallyweek.functions.values import ColumnOrName, as_column, matches, parse_integer
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -20,12 +20,14 @@ def typed_json(attributes: ColumnOrName) -> Column:
 def parse_json_object(line: ColumnOrName, schema: str) -> Column:
     """Read a line that is exactly one JSON object; the fields are null for any other line.
 
-    ``from_json`` ignores what follows the first value. A line is a single value only if, inside an array,
-    it counts as one element and leaves the array open for a second.
+    ``from_json`` ignores what follows the first value. Nothing can follow if the line ends with its only
+    closing brace. Any other line is a single value only if, inside an array, it counts as one element and
+    leaves the array open for a second.
     """
     alone = F.json_array_length(F.concat(F.lit("["), line, F.lit("]")))
     followed = F.json_array_length(F.concat(F.lit("["), line, F.lit(",0]")))
-    return F.when((alone == 1) & (followed == 2), F.from_json(line, schema, _STRICT))
+    is_single = matches(line, r"\A[^}]*+\}\z") | ((alone == 1) & (followed == 2))
+    return F.when(is_single, F.from_json(line, schema, _STRICT))
 
 
 def json_string(value: ColumnOrName) -> Column:

@@ -53,6 +53,11 @@ def rows_of_page(content: ColumnOrName) -> Column:
     return _read_each(F.replace(content, F.lit("&")), _page_rows, pa.list_(_text_struct(PAGE_ROW_FIELDS)))
 
 
+def is_well_formed_page(content: ColumnOrName) -> Column:
+    """Whether ``rows_of_page`` could read the page, found without building its tree."""
+    return _read_each(F.replace(content, F.lit("&")), lambda text: _root_attributes(text) is not None, pa.bool_())
+
+
 def parse_change(change_text: ColumnOrName) -> Column:
     """The points that a page row states, or null if its change is no integer."""
     return parse_integer(F.replace(change_text, F.lit(_PLUS_SIGN), F.lit("+")))

@@ -60,14 +60,16 @@ def acceptance_predictions(posts: DataFrame, events: DataFrame, model_path: str)
     )
     entries = totals_before(materialize(contest_entries(posts)), history, "at", dict.fromkeys(_RECORD, F.sum))
     entries, entry_count = materialize_counted(
-        entries.fillna(0, list(_RECORD)).select(
-            "post_id", "question_id", "week_id", F.expr("post_id = accepted_answer_id label"), feature_array(_FEATURES)
-        )
+        entries.fillna(0, list(_RECORD))
+        .withColumn("label", F.expr("post_id = accepted_answer_id"))
+        .select("post_id", "question_id", "week_id", "label", feature_array(_FEATURES))
     )
     is_held_out = f"week_id > {latest_week(posts) - HELD_OUT_WEEKS}"
     model = fit(entries.where(f"NOT {is_held_out}"), len(_FEATURES), "binomial", model_path)
 
-    scored = predict(model, entries.where(is_held_out)).selectExpr("*", "(prediction + 1e-9) / (1 - prediction + 1e-9) odds")
+    # The small constant keeps the odds positive and finite even where the model is certain.
+    odds = "(prediction + 1e-9) / (1 - prediction + 1e-9) AS odds"
+    scored = predict(model, entries.where(is_held_out)).selectExpr("*", odds)
     totals = scored.groupBy("question_id").agg(F.sum("odds").alias("all_odds"))
     hot = hot_keys(entries, ["question_id"], entry_count)
     return skew_join(scored, totals, ["question_id"], ["post_id"], hot=hot).selectExpr(

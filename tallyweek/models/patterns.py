@@ -20,7 +20,9 @@ COMPONENT_COUNT = 5
 
 # An eigenvalue this much smaller than the largest is rounding noise and not part of the matrix's rank.
 _NEGLIGIBLE = 1e-12
+
 _USERS_AT_ONCE = 1_000
+_LOADING_SCHEMA = "component int, week_id bigint, singular_value double, loading double"
 
 
 class Factors(NamedTuple):
@@ -35,22 +37,27 @@ def answer_patterns(established: DataFrame, posts: DataFrame, component_count: i
     ``scores`` has (user_id, component, score) for every user with an answer.
     """
     counts = of_users(in_calendar(answers(posts)).groupBy("user_id", "week_id").count(), established)
-    cells, weeks = materialize_with(counts.selectExpr("user_id", "week_id", "log1p(count) cell"), F.collect_set("week_id"))
-    weeks = np.sort(np.array(weeks, np.int64))
-
-    eigenvalues, vectors = np.linalg.eigh(_gram_matrix(cells, weeks))
-    rows = []
-    for component, place in enumerate(np.argsort(-eigenvalues)[:component_count], start=1):
-        if eigenvalues[place] > _NEGLIGIBLE * eigenvalues.max():
-            loading = np.zeros(weeks[-1] + 1)
-            # The sign is open; making the largest loading positive keeps it the same from run to run.
-            loading[weeks] = vectors[:, place] * np.sign(max(vectors[:, place], key=abs))
-            rows += [(component, week, eigenvalues[place] ** 0.5, value) for week, value in enumerate(loading)]
-    loadings = small_frame(posts.sparkSession, rows, "component int, week_id bigint, singular_value double, loading double")
+    cells = counts.selectExpr("user_id", "week_id", "log1p(count) AS cell")
+    cells, active_weeks = materialize_with(cells, F.collect_set("week_id"))
+    weeks = np.array(sorted(active_weeks), np.int64)
+    rows = _leading_components(_gram_matrix(cells, weeks), weeks, component_count)
+    loadings = small_frame(posts.sparkSession, rows, _LOADING_SCHEMA)
     projected = cells.join(F.broadcast(loadings), "week_id").groupBy("user_id", "component")
     return Factors(loadings, projected.agg(F.expr("sum(cell * loading) AS score")))
 
 
+def _leading_components(gram: np.ndarray, weeks: np.ndarray, component_count: int) -> Iterator[tuple]:
+    eigenvalues, vectors = np.linalg.eigh(gram)
+    for component, place in enumerate(np.argsort(-eigenvalues)[:component_count], start=1):
+        if eigenvalues[place] <= _NEGLIGIBLE * eigenvalues.max():
+            return
+        loadings = np.zeros(weeks[-1] + 1)
+        # The sign is open; making the largest loading positive keeps it the same from run to run.
+        loadings[weeks] = vectors[:, place] * np.sign(max(vectors[:, place], key=abs))
+        for week, loading in enumerate(loadings):
+            yield component, week, eigenvalues[place] ** 0.5, loading
+
+
 def _gram_matrix(cells: DataFrame, weeks: np.ndarray) -> np.ndarray:
     """The inner products of the matrix's columns, for the ``weeks`` that have any cell."""
     size = len(weeks)

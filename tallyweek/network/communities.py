@@ -1,79 +1,106 @@
-"""Communities by modularity optimisation, after the Louvain method (Blondel and others, 2008)."""
+"""Communities by modularity optimisation, after the Louvain method (Blondel and others, 2008).
+
+On each level nodes move to the neighbouring community that raises modularity most; the communities then
+become the nodes of the next, much smaller level. At the end single users may move once more, which frees
+those whom an early merger carried into the wrong community.
+"""
+
+from operator import itemgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweek.network.graph import Graph, user_groups
+from tallyweek.network.graph import Graph, fold_levels, memberships
 from tallyweek.operators.frames import stack
 from tallyweek.operators.skew import hot_keys, skew_join
-from tallyweek.sources.scratch import materialize_with
+from tallyweek.sources.scratch import materialize_counted, materialize_with
+
+SWEEPS_PER_LEVEL = 6
 
-SWEEPS_PER_LEVEL = 5
+# Modularity that is not worth another sweep or level.
+MIN_GAIN = 0.002
 
-# The search ends with the first level that raises modularity by less than this.
-MIN_GAIN = 0.02
+# A network without clear communities has many poor local optima, so there the search is tried again.
+CLEAR_MODULARITY = 0.3
+ATTEMPTS = 3
 
 # Nodes move at the same time, so some must sit out each sweep or two neighbours would swap for ever.
-_MOVING_PERCENT = 70
+_MOVING_PERCENT = 50
 
 
 def find_communities(links: DataFrame, seed: int = 0) -> tuple[DataFrame, float]:
     """(user_id, community_id, community_size) for every linked user, and the modularity reached.
 
-    On each level nodes move to the neighbouring community that raises modularity most; the communities
-    then become the nodes of the next, much smaller level. Links count in both directions, repeats included.
+    Links count in both directions, repeats included.
     """
     graph = Graph.of(links)
-    nodes, figures = _as_nodes(graph.edges.selectExpr("source AS group_id", "weight AS degree"))
-    total_weight = figures.weight
-    modularity = -figures.squares / total_weight**2 if total_weight else 0.0
-    levels, gain = [], MIN_GAIN
-    while graph.edge_count and gain >= MIN_GAIN:
-        groups = _settle(graph, nodes, total_weight, f"{seed}, {len(levels)}")
-        level = (groups, figures.nodes)
+    users, user_count = _as_nodes(graph.edges.selectExpr("source AS group_id", "weight AS degree"))
+    if not user_count:
+        return memberships(users, user_count, "community"), 0.0
+    total_weight, squares = users.selectExpr("sum(degree)", "sum(double(degree) * degree)").first()
+
+    attempts = []
+    for attempt in range(ATTEMPTS):
+        groups, gain = _search(graph, users, user_count, total_weight, f"{seed}, {attempt}")
+        modularity = gain - squares / total_weight**2
+        attempts.append((groups, modularity))
+        if modularity >= CLEAR_MODULARITY:
+            break
+    groups, modularity = max(attempts, key=itemgetter(1))
+    return memberships(groups, user_count, "community"), modularity
+
+
+def _search(whole: Graph, nodes: DataFrame, size: int, total_weight: int, seed: str) -> tuple[DataFrame, float]:
+    """Merge level by level while that pays, then let single users move."""
+    graph, levels = whole, []
+    while True:
+        groups, gain = _settle(graph, nodes, total_weight, f"{seed}, {len(levels)}")
+        levels.append((groups, size))
+        if gain < MIN_GAIN:
+            break
         graph = graph.contract(groups)
-        merged, merged_figures = _as_nodes(groups)
-        outside = graph.edges.agg(F.sum("weight")).first()[0] or 0
-        gain = 1 - outside / total_weight - merged_figures.squares / total_weight**2 - modularity
-        if gain > 0:
-            levels.append(level)
-            nodes, figures, modularity = merged, merged_figures, modularity + gain
-    return user_groups(levels or [(nodes, figures.nodes)], "community"), modularity
+        nodes, size = _as_nodes(groups)
+    users, _ = fold_levels(levels)
+    return _settle(whole, users, total_weight, f"{seed}, {len(levels)}")
 
 
-def _as_nodes(members: DataFrame):
-    """Turn each group into a node that is alone in its community, and sum up the nodes' degrees."""
-    nodes = members.groupBy("group_id").agg(F.sum("degree").alias("degree"))
-    figures = "struct(count(*) AS nodes, sum(degree) AS weight, sum(double(degree) * degree) AS squares)"
-    return materialize_with(nodes.selectExpr("group_id AS node", "group_id", "degree"), F.expr(figures))
+def _as_nodes(members: DataFrame) -> tuple[DataFrame, int]:
+    """Turn each group into a node that is alone in its community."""
+    nodes = members.groupBy("group_id").agg(F.expr("sum(degree) AS degree"))
+    return materialize_counted(nodes.selectExpr("group_id AS node", "group_id", "degree"))
 
 
-def _settle(graph: Graph, nodes: DataFrame, total_weight: int, seed: str) -> DataFrame:
-    """Sweep until no node has a better community to go to, or for ``SWEEPS_PER_LEVEL`` sweeps."""
+def _settle(graph: Graph, nodes: DataFrame, total_weight: int, seed: str) -> tuple[DataFrame, float]:
+    """The best grouping that some sweeps of moves reach, and its modularity above that of lone nodes."""
+    figures = F.expr(f"array(sum(own_gain) / {total_weight}, 2 * sum(best.gain - own_gain) / {total_weight})")
+    reached = []
     for sweep in range(SWEEPS_PER_LEVEL):
-        moves = f"pmod(xxhash64({seed}, {sweep}, node), 100) < {_MOVING_PERCENT}"
-        moved = _best_moves(graph, nodes, total_weight).selectExpr(
-            "node", f"IF({moves}, best_id, own_id) AS group_id", "degree", "best_id <> own_id AS restless"
-        )
-        nodes, restless = materialize_with(moved, F.count_if("restless"))
-        if not restless:
+        moves, (gain, promised) = materialize_with(_best_moves(graph, nodes, total_weight), figures)
+        reached.append((nodes, gain))
+        if promised < MIN_GAIN:
             break
-    return nodes
+        is_moving = f"pmod(xxhash64({seed}, {sweep}, node), 100) < {_MOVING_PERCENT}"
+        nodes = moves.selectExpr("node", f"IF({is_moving}, best.group_id, own_id) AS group_id", "degree")
+    return max(reached, key=itemgetter(1))
 
 
 def _best_moves(graph: Graph, nodes: DataFrame, total_weight: int) -> DataFrame:
-    """(node, degree, own_id, best_id): each node's community, and the one it would add most modularity to."""
+    """Each node with the gain of being in its own community, and the ``best`` (gain, group_id) on offer."""
     # The tie of a node to a community is the weight of its edges there; its own is always on offer.
     ties = stack(
         graph.with_group(graph.edges, nodes, "target").selectExpr("source node", "target_group group_id", "weight"),
         nodes.selectExpr("node", "group_id", "0L AS weight"),
     )
-    ties = ties.groupBy("node", "group_id").agg(F.sum("weight").alias("tie"))
-    volumes = nodes.groupBy("group_id").agg(F.sum("degree").alias("volume"))
+    ties = ties.groupBy("node", "group_id").agg(F.expr("sum(weight) AS tie"))
+    volumes = nodes.groupBy("group_id").agg(F.expr("sum(degree) AS volume"))
     large = hot_keys(nodes, ["group_id"], graph.edge_count, weight="degree")
     offers = skew_join(ties, volumes, ["group_id"], ["node"], hot=large)
     movers = nodes.selectExpr("node", "degree", "group_id AS own_id")
-    offers = skew_join(offers, movers, ["node"], ["group_id"], hot=graph.hubs)
-    gain = f"tie - degree * double(volume - IF(group_id = own_id, degree, 0)) / {total_weight}"
-    best = f"max(struct({gain} AS gain, group_id = own_id AS stays, group_id)).group_id AS best_id"
-    return offers.groupBy("node", "degree", "own_id").agg(F.expr(best))
+    gains = skew_join(offers, movers, ["node"], ["group_id"], hot=graph.hubs).selectExpr(
+        "*",
+        "group_id = own_id AS stays",
+        f"tie - degree * double(volume - IF(stays, degree, 0)) / {total_weight} AS gain",
+    )
+    return gains.groupBy("node", "degree", "own_id").agg(
+        F.expr("max(IF(stays, gain, NULL)) AS own_gain"), F.expr("max(struct(gain, stays, group_id)) AS best")
+    )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweek.network.graph import Graph, user_groups
+from tallyweek.network.graph import Graph, fold_levels, memberships
 from tallyweek.sources.scratch import materialize_counted
 
 
@@ -20,4 +20,4 @@ def connected_components(links: DataFrame) -> DataFrame:
         first = graph.edges.groupBy("source").agg(F.expr(f"min(least({own}, {neighbour})).id AS group_id"))
         levels.append(materialize_counted(first.withColumnRenamed("source", "node")))
         graph = graph.contract(levels[-1][0])
-    return user_groups(levels, "component")
+    return memberships(*fold_levels(levels), "component")

@@ -6,6 +6,8 @@ only scales the solution. The job keeps an estimate and its residual, the amount
 largest residual bounds the relative error of every single score, which makes it the stopping rule.
 """
 
+from itertools import pairwise
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +19,10 @@ from tallyweek.sources.scratch import materialize, materialize_counted
 DAMPING = 0.85
 TOLERANCE = 1e-7
 
-_STEPS_PER_CYCLE = 12
+# A cycle is one Spark query of this many steps, of which the last few are then combined by least squares.
+_STEPS_PER_CYCLE = 14
+_COMBINED_STEPS = 6
+_TERMS = [f"term_{step}" for step in range(_COMBINED_STEPS + 1)]
 
 
 def expertise_scores(links: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
@@ -52,17 +57,23 @@ def expertise_scores(links: DataFrame, damping: float = DAMPING, tolerance: floa
 
 
 def _pass_on(state: DataFrame, routes: DataFrame, hubs: HotKeys) -> DataFrame:
-    """Pass the residual along the links several times; term_k is what is under way after k steps.
+    """Pass the residual along the links for a cycle; ``_TERMS`` are what was under way in its last steps.
 
-    Each user also has a route to themselves without a share, over which their earlier terms travel. Every
-    step thus uses the one before only once, and the plan grows linearly.
+    Each user also has a route to themselves without a share, over which what they keep travels. Every step
+    thus uses the one before only once, and the plan grows linearly.
     """
-    state = state.withColumnRenamed("residual", "term_0")
-    for step in range(_STEPS_PER_CYCLE):
-        kept = [f"sum(IF(share IS NULL, {name}, 0)) AS {name}" for name in state.columns[1:]]
-        passed = f"sum(IF(share IS NULL, 0, share * term_{step})) AS term_{step + 1}"
-        arrived = skew_join(routes, state, ["source"], ["target"], hot=hubs).groupBy("target")
-        state = arrived.agg(*map(F.expr, [*kept, passed])).withColumnRenamed("target", "source")
+
+    def step(before: DataFrame, kept: dict[str, str], passing: str, arriving: str) -> DataFrame:
+        sums = [f"sum(IF(share IS NULL, {value}, 0)) AS {name}" for name, value in kept.items()]
+        sums.append(f"sum(IF(share IS NULL, 0, share * {passing})) AS {arriving}")
+        arrived = skew_join(routes, before, ["source"], ["target"], hot=hubs)
+        return arrived.groupBy(F.expr("target AS source")).agg(*map(F.expr, sums))
+
+    for _ in range(_STEPS_PER_CYCLE - _COMBINED_STEPS):
+        state = step(state, {"estimate": "estimate + residual"}, "residual", "residual")
+    state = state.withColumnRenamed("residual", _TERMS[0])
+    for term, next_term in pairwise(_TERMS):
+        state = step(state, {name: name for name in state.columns[1:]}, term, next_term)
     return state
 
 
@@ -73,10 +84,9 @@ def _combination(terms: DataFrame, smallest_norm: float) -> tuple[np.ndarray, fl
     the terms' inner products finds the weights with the smallest residual, as GMRES does. They are taken
     only when they clearly beat every earlier residual, so they cannot stall the iteration.
     """
-    size = _STEPS_PER_CYCLE + 1
-    names = [f"term_{step}" for step in range(size)]
-    spread = terms.selectExpr(*names, f"posexplode(array({', '.join(names)})) AS (step, term)")
-    sums = spread.groupBy("step").agg(*(F.expr(f"sum(term * {name})") for name in names))
+    size = len(_TERMS)
+    spread = terms.selectExpr(*_TERMS, f"posexplode(array({', '.join(_TERMS)})) AS (step, term)")
+    sums = spread.groupBy("step").agg(*(F.expr(f"sum(term * {name})") for name in _TERMS))
     products = np.array(sorted(sums.collect()))[:, 1:]
 
     # Adding one more of term k to the estimate changes the residual by term k+1 minus term k.
@@ -88,12 +98,15 @@ def _combination(terms: DataFrame, smallest_norm: float) -> tuple[np.ndarray, fl
     norm = abs(residual @ products @ residual)
     if norm < smallest_norm / 2:
         return 1 + extra, norm
-    return np.ones(_STEPS_PER_CYCLE), min(smallest_norm, products[-1, -1])
+    return np.ones(_COMBINED_STEPS), min(smallest_norm, products[-1, -1])
 
 
 def _advance(terms: DataFrame, weights: np.ndarray) -> DataFrame:
+    """Add the weighted terms to the estimate, and work out the residual that this leaves."""
+
     def weighted(factors: np.ndarray) -> str:
-        return " + ".join(f"{float(factor)!r}D * term_{step}" for step, factor in enumerate(factors))
+        return " + ".join(f"{float(factor)!r}D * {term}" for factor, term in zip(factors, _TERMS, strict=True))
 
-    left_over = -np.diff([1, *weights, 0])
-    return terms.selectExpr("source", f"estimate + {weighted(weights)} AS estimate", f"{weighted(left_over)} residual")
+    added = np.append(weights, 0)
+    left_over = -np.diff(added, prepend=1)
+    return terms.selectExpr("source", f"estimate + {weighted(added)} AS estimate", f"{weighted(left_over)} AS residual")

@@ -46,18 +46,22 @@ class Graph:
         return Graph.of(ends.selectExpr("source_group AS source", "target_group AS target", "weight"))
 
 
-def user_groups(levels: list[tuple[DataFrame, int]], name: str) -> DataFrame:
-    """(user_id, <name>_id, <name>_size) after a series of contractions; the id is the smallest member's.
+def fold_levels(levels: list[tuple[DataFrame, int]]) -> tuple[DataFrame, int]:
+    """The first level with the group_id in which each of its nodes ends up, stored, and its size.
 
-    Each level is a table of (node, group_id) with its size, and its groups are the next level's nodes. The
+    Each level is a table with node and group_id, and its size; its groups are the next level's nodes. The
     levels are folded from the last, smallest one, so the table of all users is joined only once.
     """
-    groups, size = levels[-1]
+    groups, _ = levels[-1]
     for finer, size in reversed(levels[:-1]):
         coarser = groups.selectExpr("node AS group_id", "group_id AS final_id")
         joined = skew_join(finer, coarser, ["group_id"], ["node"], "left", hot_keys(finer, ["group_id"], size))
-        groups = joined.selectExpr("node", "coalesce(final_id, group_id) AS group_id")
-    groups, size = materialize_counted(groups.select("node", "group_id"))
+        groups = joined.withColumn("group_id", F.expr("coalesce(final_id, group_id)")).drop("final_id")
+    return materialize_counted(groups)
+
+
+def memberships(groups: DataFrame, user_count: int, name: str) -> DataFrame:
+    """(user_id, <name>_id, <name>_size) from users' groups. A group is named after its smallest member."""
     summaries = groups.groupBy("group_id").agg(F.min("node").alias("first"), F.count("*").alias("size"))
-    members = skew_join(groups, summaries, ["group_id"], ["node"], hot=hot_keys(groups, ["group_id"], size))
+    members = skew_join(groups, summaries, ["group_id"], ["node"], hot=hot_keys(groups, ["group_id"], user_count))
     return members.selectExpr("node AS user_id", f"first AS {name}_id", f"size AS {name}_size")

@@ -15,6 +15,7 @@ from tallyweek.site import BASE_URL
 from tallyweek.sources.scratch import materialize_counted
 
 URL_COLUMNS = ("url", "user_id", "downloaded", "content")
+TALLIES = ("count_if(NOT downloaded) AS pending_count", "count_if(downloaded) AS downloaded_count")
 
 BATCH_SIZE = 10_000
 
@@ -86,9 +87,7 @@ def distinct_attempts(responses: DataFrame) -> DataFrame:
 
 def progress(urls: DataFrame) -> DataFrame:
     """One row with the numbers of pending and downloaded URLs."""
-    return urls.selectExpr(
-        "count_if(NOT downloaded) AS pending_count", "count_if(downloaded) AS downloaded_count"
-    )
+    return urls.selectExpr(*TALLIES)
 
 
 def next_batch(urls: DataFrame, size: int = BATCH_SIZE) -> DataFrame:

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweek.operators.frames import stack
+from tallyweek.operators.frames import null_safe_join, stack
+from tallyweek.sources.scratch import materialize
 
 # Copies of one row that a single task writes out.
 _COPIES_PER_CHUNK = 100_000
@@ -40,7 +41,10 @@ def missing_copies(stored: DataFrame, found: DataFrame) -> DataFrame:
     Rows travel as counts, and a large count is dealt out in chunks before it turns into rows again.
     """
     columns = stored.columns
-    signed = stack(found.selectExpr(*columns, "1 AS copies"), stored.selectExpr(*columns, "-1 AS copies"))
+    found = materialize(found.groupBy(*columns).count())
+    # When little was found, Spark runs this join below the count, so the stored table is not shuffled.
+    overlap = null_safe_join(stored.groupBy(*columns).count(), found, columns, "left_semi")
+    signed = stack(found.selectExpr(*columns, "count AS copies"), overlap.selectExpr(*columns, "-count AS copies"))
     lacking = signed.groupBy(*columns).agg(F.sum("copies").alias("copies")).where("copies > 0")
     chunks = lacking.selectExpr("*", f"explode(sequence(0, copies - 1, {_COPIES_PER_CHUNK})) AS made")
     copies = chunks.repartition(*columns, "made").selectExpr(

@@ -32,22 +32,26 @@ def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame
     return numbered.join(shift, "_range").selectExpr(*rows.columns, f"_number + _shift AS {name}")
 
 
-def running_totals(entries: DataFrame, time: str, totals: Totals, inclusive: bool = True) -> DataFrame:
-    """One row per user_id and ``time``, with the user's totals up to it, or strictly before it.
+def running_totals(
+    entries: DataFrame, time: str, totals: Totals, inclusive: bool = True, wanted: str = "true"
+) -> DataFrame:
+    """Per user_id and ``time`` at which an entry is ``wanted``: the user's totals up to it, or strictly before.
 
     Equal times are merged first. Each day is then accumulated by itself, starting from one extra row that
     carries the user's earlier days, so no window holds more than a user's days or the instants of one day.
     """
-    merged = [aggregate(name).alias(name) for name, aggregate in totals.items()]
+    merged = [aggregate(name).alias(name) for name, aggregate in {"_wanted": F.bool_or, **totals}.items()]
 
     def accumulated(rows: DataFrame, group: list[str], order: str, last_row: int) -> DataFrame:
         window = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, last_row)
         return rows.withColumns({name: aggregate(name).over(window) for name, aggregate in totals.items()})
 
-    instants = entries.groupBy("user_id", time).agg(*merged).withColumn("_day", utc_date(time))
+    # Days keep the same columns as instants, which lets Spark feed both from one shuffle of the entries.
+    instants = entries.withColumn("_wanted", F.expr(wanted)).groupBy("user_id", time).agg(*merged)
+    instants = instants.withColumn("_day", utc_date(time))
     carried = accumulated(instants.groupBy("user_id", "_day").agg(*merged), ["user_id"], "_day", -1)
     running = accumulated(stack(instants, carried), ["user_id", "_day"], time, 0 if inclusive else -1)
-    return running.where(f"{time} IS NOT NULL").drop("_day")
+    return running.where(f"_wanted AND {time} IS NOT NULL").drop("_day", "_wanted")
 
 
 def totals_before(posts: DataFrame, entries: DataFrame, time: str, totals: Totals) -> DataFrame:
@@ -55,5 +59,6 @@ def totals_before(posts: DataFrame, entries: DataFrame, time: str, totals: Total
 
     Both sides have user_id and a ``time`` that is never null.
     """
-    timeline = running_totals(stack(entries, posts.select("user_id", time)), time, totals, inclusive=False)
+    both = stack(entries, posts.selectExpr("user_id", time, "true AS _is_post"))
+    timeline = running_totals(both, time, totals, inclusive=False, wanted="_is_post")
     return skew_join(posts, timeline, ["user_id", time], spread_by=["post_id"], how="left")

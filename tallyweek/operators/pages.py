@@ -5,6 +5,8 @@ page, where rows may be groups again. Pages are parsed once; groups are then fol
 joins that involve only the loading rows, and the events are attached in one last join.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -67,45 +69,33 @@ def loading_rows(rows: DataFrame, base_url: str = BASE_URL) -> DataFrame:
     return rows.where("load_url IS NOT NULL").select("url", "row_no", "link", detail_url)
 
 
+@dataclass(frozen=True)
 class GroupWalk:
-    """Every way in which the ``start`` rows lead, through load URLs, to a page among ``rows``.
+    """Every way in which some starting rows lead, through load URLs, to a page.
 
     ``visits`` has one row per way: page_url and page_row of the starting row, the url it leads to, which
     may be missing, and parent_link, the own link of the row that loads it. A page that is already on the
     way is not entered again, so cycles end and no limit on depth is needed.
     """
 
-    def __init__(self, start: DataFrame, rows: DataFrame, base_url: str = BASE_URL):
-        self._rows = rows
-        loaders = loading_rows(rows, base_url)
-        arrived = loading_rows(start, base_url).selectExpr(
-            "*", "url AS page_url", "row_no AS page_row", "array(url) AS chain"
-        )
-        level, size = self._enter(arrived)
-        self.visits, self._visit_count = level, size
+    visits: DataFrame
+    visit_count: int
+
+    @classmethod
+    def of(cls, start: DataFrame, loaders: DataFrame) -> "GroupWalk":
+        """Walk from ``start`` through ``loaders``; both are made by ``loading_rows``."""
+        level, size = _enter(start.selectExpr("*", "url AS page_url", "row_no AS page_row", "array(url) AS chain"))
+        visits, visit_count = level, size
         while size:
             hot = hot_keys(level, ["url"], size)
-            level, size = self._enter(skew_join(level, loaders, ["url"], _VISIT_ID, hot=hot))
-            self.visits = self.visits.unionByName(level)
-            self._visit_count += size
-
-    @staticmethod
-    def _enter(loaders: DataFrame) -> tuple[DataFrame, int]:
-        return materialize_counted(
-            loaders.where("NOT array_contains(chain, detail_url)").selectExpr(
-                "page_url",
-                "page_row",
-                "row_no AS loading_row",
-                "detail_url AS url",
-                "link AS parent_link",
-                "array_append(chain, detail_url) AS chain",
-            )
-        )
+            level, size = _enter(skew_join(level, loaders, ["url"], _VISIT_ID, hot=hot))
+            visits, visit_count = visits.unionByName(level), visit_count + size
+        return cls(visits, visit_count)
 
-    def event_rows(self) -> DataFrame:
+    def event_rows(self, rows: DataFrame) -> DataFrame:
         """The event rows of the visited pages, once per visit. A parent's link replaces the row's own."""
-        members = self._rows.where(_IS_EVENT).select("url", "change_text", "rep_time", "rep_text", "link")
-        hot = hot_keys(self.visits, ["url"], self._visit_count)
+        members = rows.where(_IS_EVENT).selectExpr("url", "change_text", "rep_time", "rep_text", "link")
+        hot = hot_keys(self.visits, ["url"], self.visit_count)
         return skew_join(self.visits, members, ["url"], _VISIT_ID, hot=hot).selectExpr(
             "page_url",
             "page_row",
@@ -116,10 +106,24 @@ class GroupWalk:
         )
 
 
-def events_from(start: DataFrame, walk: GroupWalk) -> DataFrame:
-    """The events among the ``start`` rows and behind them, each with the page_url it was reached from."""
+def _enter(loaders: DataFrame) -> tuple[DataFrame, int]:
+    """The visits that loading rows make, given the chain of pages that led to them, and their number."""
+    return materialize_counted(
+        loaders.where("NOT array_contains(chain, detail_url)").selectExpr(
+            "page_url",
+            "page_row",
+            "row_no AS loading_row",
+            "detail_url AS url",
+            "link AS parent_link",
+            "array_append(chain, detail_url) AS chain",
+        )
+    )
+
+
+def events_from(start: DataFrame, behind: DataFrame) -> DataFrame:
+    """The events among the ``start`` rows and the ``event_rows`` behind them, each with its page_url."""
     listed = start.where(_IS_EVENT).selectExpr("url AS page_url", "change_text", "rep_time", "rep_text", "link")
-    return stack(listed, walk.event_rows()).select(
+    return stack(listed, behind).select(
         "page_url",
         user_in_url("page_url").alias("user_id"),
         "rep_time",
@@ -134,4 +138,5 @@ def page_events(pages: DataFrame, base_url: str = BASE_URL) -> DataFrame:
     """One row of ``EVENT_SCHEMA`` per event in ``pages``. Equal events stay: two like votes are two."""
     rows = materialize(page_rows(pages))
     start = day_rows(rows)
-    return events_from(start, GroupWalk(start, rows, base_url)).drop("page_url")
+    walk = GroupWalk.of(loading_rows(start, base_url), loading_rows(rows, base_url))
+    return events_from(start, walk.event_rows(rows)).drop("page_url")

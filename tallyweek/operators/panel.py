@@ -50,14 +50,13 @@ class Panel:
         flagged = self.activity.withColumn("most_posts", F.max("posts").over(Window.partitionBy("user_id")))
         return flagged.where("most_posts > 0").selectExpr("user_id", "week_id", *METRICS)
 
-    def dense(self, cells: DataFrame | None = None) -> DataFrame:
-        """One row per poster and week from 0 to the last, with 0 in empty cells.
-
-        Pass ``cells()`` with further columns to have those carried through idle weeks, as ``fill_weeks`` does.
-        """
-        rows = fill_weeks(self.cells() if cells is None else cells, self.last_week, METRICS, from_week_zero=True)
-        rows = rows.where("week_id >= 0")
-        return rows.drop("idle_weeks") if cells is None else rows
+    def dense(self) -> DataFrame:
+        """One row per poster and week from 0 to the last, with 0 in empty cells."""
+        return self.filled(self.cells()).drop("idle_weeks")
+
+    def filled(self, cells: DataFrame) -> DataFrame:
+        """``dense`` for ``cells()`` with further columns, which are carried through the idle_weeks."""
+        return fill_weeks(cells, self.last_week, METRICS, from_week_zero=True).where("week_id >= 0")
 
     def by_user(self, columns: Sequence[str] = METRICS) -> DataFrame:
         """One row per poster with ``cells``, their active weeks in order, from which ``line`` makes arrays."""

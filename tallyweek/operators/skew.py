@@ -48,9 +48,10 @@ def skew_join(
 ) -> DataFrame:
     """``rows.join(lookup, key, how)`` for an inner or left join in which ``rows`` may have hot keys.
 
-    The rows of a hot key are salted by their ``spread_by`` columns and its lookup rows are repeated for
-    every salt. The salt is a function of the row, so a task that is run again sends it to the same place.
-    Which keys count as hot affects only the balance, never the result.
+    The rows of a hot key are salted, and its lookup rows are repeated for every salt. The salt comes from
+    the ``spread_by`` columns and, to part exact copies too, from the input partition. It involves no chance,
+    so a task that is run again sends each row to the same place. Which keys count as hot affects only the
+    balance, never the result.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the unmatched lookup rows of hot keys")
@@ -62,7 +63,7 @@ def skew_join(
     def with_slices(side: DataFrame) -> DataFrame:
         return side.withColumn("_hash", F.xxhash64(*key)).join(slices, "_hash", "left").fillna({"_slices": 1})
 
-    salted = with_slices(rows).withColumn("_salt", F.pmod(F.xxhash64(*spread_by), "_slices"))
+    salted = with_slices(rows).withColumn("_salt", F.pmod(F.xxhash64(*spread_by, F.spark_partition_id()), "_slices"))
     repeated = with_slices(lookup).withColumn("_salt", F.expr("explode(sequence(0, _slices - 1))"))
     joined = salted.join(repeated.drop("_hash", "_slices"), [*key, "_salt"], how)
     return joined.drop("_hash", "_slices", "_salt")

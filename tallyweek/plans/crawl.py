@@ -6,12 +6,13 @@ is none, and every step after that is stored as one change that holds only the r
 
 from itertools import count, islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tallyweek.operators import frontier, pages
 from tallyweek.operators.frames import small_frame
 from tallyweek.site import BASE_URL
-from tallyweek.sources.files import exists, run_once, write_report
+from tallyweek.sources.files import run_once, write_report
 from tallyweek.sources.json_lines import read_json_table, write_json_table
 from tallyweek.sources.lines import read_start_lines
 from tallyweek.sources.scratch import materialize, output_folder
@@ -40,11 +41,12 @@ def crawl(
     """
     fetched = materialize(frontier.fetched_pages(responses, base_url))
     changed = table.read()
-    pending, downloaded, finished = _tally(changed)
+    pending, downloaded, finished = changed.selectExpr(*frontier.TALLIES, "coalesce(max(fetch_round), 0)").first()
     for number in islice(count(finished + 1), max_rounds):
-        changes = frontier.crawl_changes(changed, table.written_keys(), fetched)
-        changed = table.upsert(_with_fetch_round(changes, number))
-        queued, settled, _ = _tally(changed)
+        seen = Observation()
+        changes = _with_fetch_round(frontier.crawl_changes(changed, table.written_keys(), fetched), number)
+        changed = table.upsert(changes.observe(seen, *map(F.expr, frontier.TALLIES)))
+        queued, settled = seen.get["pending_count"], seen.get["downloaded_count"]
         pending, downloaded = pending + queued - settled, downloaded + settled
         write_report(table.spark, report_dir, f"crawl_round_{number}", {"pending": pending, "downloaded": downloaded})
         if not queued:
@@ -77,8 +79,8 @@ def crawl_round(
     out_dir = output_folder(spark, out_dir)
     responses = SiteData(spark, data_dir).table("crawl_responses")
     table = started_url_table(spark, data_dir, out_dir)
-    crawl(table, responses, out_dir, base_url, max_rounds=1)
     write_table(frontier.refused_responses(responses), out_dir, "refused_responses")
+    crawl(table, responses, out_dir, base_url, max_rounds=1)
     return table.read().select(*frontier.URL_COLUMNS)
 
 
@@ -177,9 +179,3 @@ def parse_page_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _with_fetch_round(urls: DataFrame, number: int) -> DataFrame:
     return urls.selectExpr("*", f"IF(downloaded, {number}, NULL) AS fetch_round")
-
-
-def _tally(urls: DataFrame) -> tuple[int, int, int]:
-    """The numbers of pending and downloaded rows, and the latest crawl round among them."""
-    figures = ("count_if(NOT downloaded)", "count_if(downloaded)", "coalesce(max(fetch_round), 0)")
-    return tuple(urls.selectExpr(*figures).first())

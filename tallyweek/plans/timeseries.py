@@ -52,6 +52,20 @@ def write_matrices(panel: Panel, out_dir: str) -> None:
     run_together(users.sparkSession, writes)
 
 
+def write_study_files(established: DataFrame, posts: DataFrame, events: DataFrame, out_dir: str) -> DataFrame:
+    """Write the eleven CSV outputs and return the zero-filled series. Each input is read once."""
+    users = materialize(established.drop("display_name", "user_location"))
+    writes = [
+        partial(write_users, users, out_dir),
+        partial(write_csv, facts.of_users(weekly.post_counts(posts), users), out_dir, "posts"),
+        partial(write_csv, facts.of_users(weekly.event_counts(events), users), out_dir, "reps"),
+    ]
+    _, post_tallies, event_tallies = run_together(users.sparkSession, writes)
+    panel = Panel.from_counts(post_tallies, event_tallies)
+    write_matrices(panel, out_dir)
+    return panel.dense()
+
+
 def write_timeseries(
     spark: SparkSession,
     in_dir: str,
@@ -62,53 +76,44 @@ def write_timeseries(
 ) -> DataFrame:
     """Write the eleven CSV outputs from Users.json, Posts.json and Reps.json; return the zero-filled series.
 
-    With ``events_from_votes``, Votes.json takes the place of Reps.json, so that no crawl is needed. Each
-    input is read once.
+    With ``events_from_votes``, Votes.json takes the place of Reps.json, so that no crawl is needed.
     """
+    users = facts.user_facts(read_json_table(spark, in_dir, "Users"), first_week_start)
     posts = facts.post_facts(read_json_table(spark, in_dir, "Posts"), first_week_start)
     if events_from_votes:
         posts = materialize(posts.select("post_id", "post_type_id", "user_id", "parent_id", "week_id"))
         events = vote_events(facts.with_creation_time(read_json_table(spark, in_dir, "Votes")), posts)
     else:
         events = read_json_table(spark, in_dir, "Reps")
-    profiles = read_json_table(spark, in_dir, "Users").drop("display_name", "user_location")
-    users = materialize(facts.user_facts(facts.established(profiles, min_rep), first_week_start))
-    tallies = (weekly.post_counts(posts), weekly.event_counts(facts.event_facts(events, first_week_start)))
-    post_tallies, event_tallies = run_together(
-        spark, [partial(materialize, facts.of_users(table, users)) for table in tallies]
-    )
-
-    def write_series() -> DataFrame:
-        panel = Panel.from_counts(post_tallies, event_tallies)
-        write_matrices(panel, out_dir)
-        return panel.dense()
-
-    writes = [
-        write_series,
-        partial(write_users, users, out_dir),
-        partial(write_csv, post_tallies, out_dir, "posts"),
-        partial(write_csv, event_tallies, out_dir, "reps"),
-    ]
-    return run_together(spark, writes)[0]
+    events = facts.event_facts(events, first_week_start)
+    return write_study_files(facts.established(users, min_rep), posts, events, out_dir)
 
 
 def build_weekly_timeseries(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, min_rep: int = MIN_REPUTATION
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    min_rep: int = MIN_REPUTATION,
+    skip_json: bool = False,
 ) -> DataFrame:
     """Build the zero-filled weekly series of eight metrics per established poster, with all eleven CSV outputs.
 
-    The stored tables are first published as the JSON lines that the series is made from, so ``out_dir``
-    holds a study's inputs beside its results and ``write_timeseries`` can repeat it with other settings.
+    The stored tables are first published as JSON lines in the folder ``inputs`` and the series is made from
+    those, so that a study can be handed on with its inputs and repeated by ``write_timeseries``. With
+    ``skip_json`` the tables are read directly, which saves the copy.
     """
     out_dir = output_folder(spark, out_dir)
     data = SiteData(spark, data_dir)
+    if skip_json:
+        return write_study_files(facts.established(data.users(), min_rep), data.posts(), data.events(), out_dir)
     inputs = {
-        "Users": data.table("site_users").drop("display_name", "user_location"),
-        "Posts": data.table("site_posts").drop("title", "tags"),
+        "Users": data.table("site_users").select("user_id", "reputation", "creation_date", "last_access_date"),
+        "Posts": data.table("site_posts").select("post_id", "post_type_id", "owner_user_id", "creation_date"),
         "Reps": facts.with_integer_delta(data.table("rep_events")),
     }
-    run_together(spark, [partial(write_json_table, rows, out_dir, name) for name, rows in inputs.items()])
-    return write_timeseries(spark, out_dir, out_dir, min_rep)
+    in_dir = f"{out_dir}/inputs"
+    run_together(spark, [partial(write_json_table, rows, in_dir, name) for name, rows in inputs.items()])
+    return write_timeseries(spark, in_dir, out_dir, min_rep)
 
 
 def raw_sources_to_timeseries(

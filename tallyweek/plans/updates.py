@@ -16,7 +16,7 @@ from tallyweek.operators.frames import null_safe_join, stack
 from tallyweek.site import BASE_URL, MIN_REPUTATION
 from tallyweek.sources.files import exists, write_report
 from tallyweek.sources.lines import read_dump_lines, read_export_lines
-from tallyweek.sources.scratch import materialize_with, output_folder
+from tallyweek.sources.scratch import materialize, output_folder
 from tallyweek.sources.tables import SCHEMAS, SiteData
 from tallyweek.sources.versioned import KeyedTable
 
@@ -108,19 +108,21 @@ def refresh_weekly_reputation(
 
     An export is stored as one change that bears its number, so it is applied exactly once.
     """
+    out_dir = output_folder(spark, out_dir)
     data = SiteData(spark, data_dir)
     users = data.established(min_rep)
-    path = f"{output_folder(spark, out_dir)}/weekly_reputation"
-    table = KeyedTable(spark, path, WEEKLY_REPUTATION_SCHEMA, weekly.EVENT_KEY)
-    table.start_from(of_users(weekly.event_counts(data.events()), users).selectExpr("*", "int(NULL) last_export"))
+    table = KeyedTable(spark, f"{out_dir}/weekly_reputation", WEEKLY_REPUTATION_SCHEMA, weekly.EVENT_KEY)
+    if not table.exists():
+        table.start_from(of_users(weekly.event_counts(data.events()), users))
 
     applied = [int(number) for number in table.labels("export-")]
     lines = read_export_lines(spark, data_dir).where(~F.col("export_no").isin(applied))
-    counts = of_users(weekly.event_counts(exported_events(lines), "export_no"), users)
-    counts, export_numbers = materialize_with(counts, F.collect_set("export_no"))
-    for number in sorted(export_numbers):
-        export = counts.where(F.col("export_no") == number).withColumnRenamed("export_no", "last_export")
+    waiting = sorted(row.export_no for row in lines.select("export_no").distinct().collect())
+    counts = materialize(of_users(weekly.event_counts(exported_events(lines), "export_no"), users))
+    for number in waiting:
+        export = counts.where(f"export_no = {number}").withColumnRenamed("export_no", "last_export")
         table.upsert(_added_up(table.read(), export), f"export-{number}")
+    write_report(spark, out_dir, "weekly_reputation", {"applied_before": applied, "applied_now": waiting})
     return table.read()
 
 

@@ -4,6 +4,8 @@ Both tables remember which response a page came from. A later batch replaces it
 first, so neither the order of arrival nor a repeated delivery changes the outcome.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -101,8 +103,7 @@ class LiveEvents:
         """Begin with pages downloaded earlier. Having no fetched_at, they sort before any response."""
         if not self.events.exists():
             self.parsed.start_from(pages.with_rows(stored).drop("content"))
-            rows = pages.unfold_rows(self.parsed.read())
-            self.events.start_from(self._events_of(pages.day_rows(rows), rows, "start"))
+            self.events.start_from(self._events_of(pages.day_rows, "start"))
 
     def add_responses(self, responses: DataFrame, label: str) -> None:
         held = self.parsed.read().selectExpr("url", f"{_RESPONSE} AS held")
@@ -114,11 +115,14 @@ class LiveEvents:
             skew_join(self.needs.read(), arrived.select("url"), ["url"], ["page_url"]).select("page_url"),
         )
         stale = materialize(stale.distinct())
-        rows = pages.unfold_rows(self.parsed.read())
-        start = rows.join(stale.withColumnRenamed("page_url", "url"), "url", "left_semi")
-        self.events.upsert(self._events_of(start, rows, label), label, removed=stale)
+        stale_urls = stale.withColumnRenamed("page_url", "url")
+        events = self._events_of(lambda rows: rows.join(stale_urls, "url", "left_semi"), label)
+        self.events.upsert(events, label, removed=stale)
 
-    def _events_of(self, start: DataFrame, rows: DataFrame, label: str) -> DataFrame:
-        walk = pages.GroupWalk(start, rows, self.base_url)
+    def _events_of(self, on_day_pages: Callable[[DataFrame], DataFrame], label: str) -> DataFrame:
+        """The current events of the day pages that the filter picks. What they need is noted on the way."""
+        rows = pages.unfold_rows(self.parsed.read())
+        loaders = materialize(pages.loading_rows(rows, self.base_url))
+        walk = pages.GroupWalk.of(on_day_pages(loaders), loaders)
         self.needs.append(walk.visits, label)
-        return pages.events_from(start, walk)
+        return pages.events_from(on_day_pages(rows), walk.event_rows(rows))

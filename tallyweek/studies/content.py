@@ -86,7 +86,8 @@ def frequent_tag_pairs(posts: DataFrame, min_share: float = MIN_PAIR_SHARE) -> D
     common = uses.groupBy("tag").agg(F.sum("count").alias("question_count")).where(is_frequent)
     # There are at most 1 / min_share common tags for each tag that the average question has.
     common_tags = common.agg(F.collect_list("tag")).scalar()
-    kept = tag_sets.select("count", F.sort_array(F.array_intersect(parse_tags("tags"), common_tags)).alias("kept"))
+    candidates = tag_sets.select("count", parse_tags("tags").alias("own"), common_tags.alias("common"))
+    kept = candidates.selectExpr("count", "sort_array(filter(own, tag -> array_contains(common, tag))) AS kept")
     pairs = kept.selectExpr("count", "kept", "posexplode(kept) AS (place, tag_a)").selectExpr(
         "count", "tag_a", "explode(slice(kept, place + 2, size(kept))) AS tag_b"
     )

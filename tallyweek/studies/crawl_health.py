@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweek.functions.links import holds_events, is_accepted
-from tallyweek.functions.markup import parse_change, rows_of_page
+from tallyweek.functions.markup import is_well_formed_page, parse_change
 from tallyweek.functions.times import SECOND, periods_between
 from tallyweek.functions.values import matches, parse_integer
 from tallyweek.operators import frontier, pages
@@ -42,8 +42,8 @@ def group_totals(urls: DataFrame, base_url: str = BASE_URL) -> DataFrame:
         parse_integer(F.regexp_extract("rep_text", _STATED_EVENTS, 1)).alias("stated_events"),
         parse_change("change_text").alias("stated_delta"),
     )
-    members = pages.GroupWalk(groups, rows, base_url).event_rows()
-    found = members.groupBy(F.expr("page_url AS url"), F.expr("page_row AS row_no")).agg(
+    walk = pages.GroupWalk.of(pages.loading_rows(groups, base_url), pages.loading_rows(rows, base_url))
+    found = walk.event_rows(rows).groupBy(F.expr("page_url AS url"), F.expr("page_row AS row_no")).agg(
         F.count("*").alias("found_events"), F.sum(parse_change("change_text")).alias("found_delta")
     )
     both = stated.join(found, ["url", "row_no"], "left").fillna(0, ["found_events", "found_delta"])
@@ -52,12 +52,12 @@ def group_totals(urls: DataFrame, base_url: str = BASE_URL) -> DataFrame:
 
 def coverage(established: DataFrame, urls: DataFrame) -> DataFrame:
     """Per user, the state of their crawl: not_queued, in_progress, damaged or complete."""
-    is_stored = F.col("downloaded") & holds_events("url")
-    checked = urls.withColumn("rows", rows_of_page(F.when(is_stored, F.col("content"))))
+    page = F.when(F.col("downloaded") & holds_events("url"), F.coalesce("content", F.lit("")))
+    checked = urls.withColumn("is_readable", is_well_formed_page(page))
     tallies = checked.groupBy("user_id").agg(
         F.count("*").alias("url_count"),
         F.expr("count_if(NOT downloaded) AS pending_count"),
-        F.count_if(is_stored & F.isnull("rows")).alias("malformed_count"),
+        F.expr("count_if(NOT is_readable) AS malformed_count"),
     )
     state = """CASE WHEN url_count = 0 THEN 'not_queued'
                     WHEN pending_count > 0 THEN 'in_progress'

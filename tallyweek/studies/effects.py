@@ -21,7 +21,7 @@ MOST_ANSWERS_NOW = 3
 MOST_ANSWERS_BEFORE = 5
 
 REPLICATES = 4_000
-_RESAMPLING_BLOCKS = 64
+_RESAMPLING_BLOCKS = 16
 
 
 def with_week_offset(activity: DataFrame, milestone: int) -> DataFrame:
@@ -119,7 +119,8 @@ def resampled_totals(outcomes: DataFrame, seed: int, replicates: int = REPLICATE
         sums = np.vstack([within.multinomial(part, chances) @ values for part in np.array_split(draws, 20)])
         return pd.DataFrame(sums, columns=["before", "after"]).assign(metric=metric, replicate=range(replicates))
 
-    parts = blocked.groupBy("metric", "block").applyInPandas(
+    # The rows are few but costly, so the partitions are fixed or Spark would merge them into one task.
+    parts = blocked.repartition(_RESAMPLING_BLOCKS, "metric", "block").groupBy("metric", "block").applyInPandas(
         resample, "metric string, replicate bigint, before bigint, after bigint"
     )
     return parts.groupBy("metric", "replicate").agg(F.sum("before").alias("before"), F.sum("after").alias("after"))

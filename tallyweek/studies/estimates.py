@@ -27,7 +27,7 @@ def active_users(posts: DataFrame, events: DataFrame) -> DataFrame:
     """
     rows = stack(*(in_calendar(of_people(table)).select("user_id", "week_id") for table in (posts, events)))
     sketches, last_week = materialize_weeks(
-        rows.groupBy("week_id").agg(F.hll_sketch_agg("user_id", _SKETCH_BITS).alias("sketch"))
+        rows.distinct().groupBy("week_id").agg(F.hll_sketch_agg("user_id", _SKETCH_BITS).alias("sketch"))
     )
     year_end = F.expr(f"(week_id div {_YEAR_WEEKS} + 1) * {_YEAR_WEEKS} AS year_end")
     years = sketches.groupBy(year_end).agg(F.hll_union_agg("sketch").alias("sketch"))

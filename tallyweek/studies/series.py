@@ -30,7 +30,7 @@ def smoothed(panel: Panel) -> DataFrame:
     cells = panel.cells().withColumn("history", history.over(user_weeks()))
     cells = cells.withColumn("level", F.expr(f"aggregate(history, 0D, (level, past) -> level + {faded})"))
     trailing = user_weeks().rowsBetween(1 - SMOOTHING_WEEKS, 0)
-    return panel.dense(cells.drop("history")).select(
+    return panel.filled(cells.drop("history")).select(
         "user_id",
         "week_id",
         F.avg("answer").over(trailing).alias("answer_mean"),
@@ -100,9 +100,10 @@ def feedback_regression(panel: Panel) -> DataFrame:
     entry = {frozenset(pair): int(value or 0) for pair, value in zip(pairs, sums, strict=True)}
     equations = [[entry[frozenset((a, b))] for b in (*FEEDBACK_TERMS, "next_answer")] for a in FEEDBACK_TERMS]
     slopes = _solve_exactly(equations) or [None] * len(FEEDBACK_TERMS)
+    counts = (user_count * per_user, user_count if per_user else 0)
     return small_frame(
         panel.activity.sparkSession,
-        [(term, slope, user_count * per_user, user_count if per_user else 0) for term, slope in zip(FEEDBACK_TERMS, slopes)],
+        [(term, slope, *counts) for term, slope in zip(FEEDBACK_TERMS, slopes, strict=True)],
         "term string, coefficient double, observation_count bigint, user_count bigint",
     )
 

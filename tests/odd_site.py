@@ -90,6 +90,9 @@ class _Dice(random.Random):
     def user(self) -> int:
         return self.hot(17, range(-2, 34))
 
+    def user_or_none(self) -> int | None:
+        return self.mostly(self.user(), (None,))
+
     def post(self) -> int | None:
         return self.mostly(self.hot(1, range(1, 140)), (None, 9_999))
 
@@ -197,7 +200,7 @@ def _urls(dice: _Dice) -> list[tuple]:
     for path in sorted({detail_path(1), *(dice.path() for _ in range(45))}):
         downloaded = dice.random() < 0.75
         content = (dice.markup() if "/ajax/" in path else "") if downloaded else None
-        urls.append((HOST + path, dice.mostly(dice.user(), (None,)), downloaded, content))
+        urls.append((HOST + path, dice.user_or_none(), downloaded, content))
     return urls
 
 
@@ -209,7 +212,7 @@ def _responses(dice: _Dice) -> list[tuple]:
         body = dice.markup() if "/ajax/" in path else dice.mostly(links, (links.replace("&", "&amp;"),))
         moment = datetime(2012, 10, 6, 16) + timedelta(seconds=dice.choice((0, 0.5, 900, 1799.9, 36_000, 37_800)))
         status = dice.choice((200, 200, 200, 304, 404, 400, 429, 500, None))
-        responses.append((HOST + path, dice.mostly(dice.user(), (None,)), moment, status, dice.mostly(body, (None, ""))))
+        responses.append((HOST + path, dice.user_or_none(), moment, status, dice.mostly(body, (None, ""))))
     # A chain of pages from a start URL that is pending, which takes several crawl rounds to follow.
     chain = ["/users/4/?tab=reputation", pager_path(4, 2), pager_path(4, 3), day_path(4, 1)]
     responses += [(HOST + path, 9, moment, 200, f"{link} {dice.path()}") for path, link in pairwise(chain)]
@@ -227,7 +230,7 @@ def odd_tables(seed: int = 0) -> dict[str, list[tuple]]:
             for vote in range(400)
         ],
         "post_history": [
-            (row, dice.choice((2, 4, 5, 6, 10, 11, None)), dice.post(), dice.time(12), dice.mostly(dice.user(), (None,)))
+            (row, dice.choice((2, 4, 5, 6, 10, 11, None)), dice.post(), dice.time(12), dice.user_or_none())
             for row in range(400)
         ],
         "rep_events": _events(dice),

@@ -104,9 +104,10 @@ def test_feedback_slopes_match_least_squares_on_the_dense_panel(spark, site):
 
 def test_feedback_slopes_are_null_when_two_terms_always_move_together(spark, make_site):
     days = ("2008-07-28", "2008-08-12", "2008-09-01", "2008-11-01")
+    feedback = [*[(days[1], "upvote")] * 3, (days[1], "accept"), (days[2], "downvote")]
     site = make_site(
         site_users=[(1, 1_000)],
         site_posts=[(post_id, 2, 1, day) for post_id, day in enumerate(days)],
-        rep_events=[(1, days[1], text, "1", 2) for text in ("upvote",) * 3 + ("accept",)] + [(1, days[2], "downvote", "1", 2)],
+        rep_events=[(1, day, text, "1", 2) for day, text in feedback],
     )
     assert_rows(research.feedback_effect_regression(spark, site.path).drop("term"), 4 * [(None, 13, 1)])

@@ -53,6 +53,15 @@ def test_zero_filled_weeks_are_never_shuffled(plan_of, name):
     assert found and "Exchange" not in above_the_filling
 
 
+@pytest.mark.parametrize("name", ["reputation_at_post_time", "reputation_milestones"])
+def test_running_totals_read_the_events_once(spark, shared_site, capsys, name):
+    result = JOBS[name](spark, shared_site.path)
+    result.collect()
+    result.explain()
+    executed = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    assert len(re.findall(r"FileScan parquet \[[^]]*rep_time", executed)) == 1
+
+
 def test_the_command_line_passes_options_and_saves_the_result(spark, make_site, out_dir):
     site = make_site(site_users=[(1, 5), (2, 4)], site_posts=[(1, 1, 1, "2008-08-03"), (2, 1, 2, "2008-08-03")])
     cli.main(["export_weekly_posts", site.path, "--out-dir", out_dir, "--min-rep", "5", "--save", f"{out_dir}/result"])

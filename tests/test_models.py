@@ -63,7 +63,9 @@ def test_held_out_weeks_change_no_prediction(spark, odd_site, make_site, job, we
     posts, events = odd_site.rows("site_posts"), odd_site.rows("rep_events")
     cutoff = max(brute.week(post.creation_date) for post in posts) - weeks + 1
     changed = make_site(
-        site_posts=[post._replace(owner_user_id=3) if brute.week(post.creation_date) >= cutoff else post for post in posts],
+        site_posts=[
+            post._replace(owner_user_id=3) if brute.week(post.creation_date) >= cutoff else post for post in posts
+        ],
         rep_events=[event for event in events if brute.week(event.rep_time) < cutoff],
     )
     expected = [(user[0], user[-1]) for user in rows_of(job(spark, odd_site.path))]

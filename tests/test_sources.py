@@ -1,4 +1,4 @@
-"""CSV round trips, versioned tables and the shared scratch folder."""
+"""CSV files, versioned tables and the shared scratch folder."""
 
 import csv
 from datetime import UTC, datetime

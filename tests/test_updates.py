@@ -67,7 +67,8 @@ def test_a_stopped_upsert_leaves_the_old_users_and_reruns_agree(spark, odd_site,
 
     expected = upserted(odd_site.rows("site_users"), delivered_users(odd_site))
     assert_rows(updates.upsert_users_dump(spark, odd_site.path, out_dir), expected)
-    assert_rows(updates.upsert_users_dump(spark, odd_site.path, out_dir), [(*row[:-1], "unchanged") for row in expected])
+    again = updates.upsert_users_dump(spark, odd_site.path, out_dir)
+    assert_rows(again, [(*row[:-1], "unchanged") for row in expected])
 
 
 def test_the_diff_lists_each_changed_field(spark, site):
