@@ -47,7 +47,7 @@ def answer_patterns(established: DataFrame, posts: DataFrame, component_count: i
 
 
 def _leading_components(gram: np.ndarray, weeks: np.ndarray, component_count: int) -> Iterator[tuple]:
-    eigenvalues, vectors = np.linalg.eigh(gram)
+    eigenvalues, vectors = np.linalg.eigh(gram, UPLO="L")
     for component, place in enumerate(np.argsort(-eigenvalues)[:component_count], start=1):
         if eigenvalues[place] <= _NEGLIGIBLE * eigenvalues.max():
             return
@@ -59,7 +59,7 @@ def _leading_components(gram: np.ndarray, weeks: np.ndarray, component_count: in
 
 
 def _gram_matrix(cells: DataFrame, weeks: np.ndarray) -> np.ndarray:
-    """The inner products of the matrix's columns, for the ``weeks`` that have any cell."""
+    """The inner products of the columns of the ``weeks`` that have any cell, in the lower triangle."""
     size = len(weeks)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,7 +71,7 @@ def _gram_matrix(cells: DataFrame, weeks: np.ndarray) -> np.ndarray:
                 block = np.zeros((len(lines), size))
                 block[lines.value_parent_indices().to_numpy(), np.searchsorted(weeks, week_ids)] = values
                 products += block.T @ block
-        filled = np.flatnonzero(products)
+        filled = np.flatnonzero(np.tril(products))
         yield pa.record_batch([filled, products.flat[filled]], names=["place", "product"])
 
     lines = cells.groupBy("user_id").agg(F.collect_list(F.struct("week_id", "cell")).alias("line"))

@@ -28,8 +28,8 @@ def week_sql(time: str) -> str:
     return periods_sql("TIMESTAMP '2008-07-27'", time, 604800)
 
 
-FACTS = f"""
-WITH user_facts AS (
+TYPED_TABLES = f"""
+user_facts AS (
     SELECT *, {time_sql("creation_date")} AS creation_time, {time_sql("last_access_date")} AS last_access_time,
            {week_sql("creation_time")} AS creation_week, {week_sql("last_access_time")} AS last_access_week
     FROM site_users),
@@ -46,7 +46,13 @@ vote_facts AS (SELECT *, {time_sql("creation_date")} AS created_at FROM site_vot
 history_facts AS (SELECT *, {time_sql("creation_date")} AS created_at FROM post_history),
 gains AS (
     SELECT user_id, week_id, coalesce(sum(rep_delta), 0)::BIGINT AS repsum
-    FROM event_facts WHERE week_id >= 0 GROUP BY ALL),
+    FROM event_facts WHERE week_id >= 0 GROUP BY ALL)
+"""
+
+
+def panel_sql(events: str) -> str:
+    """The tables activity, weeks and panel, made from post_facts and the table ``events``."""
+    return f"""
 activity AS (
     SELECT user_id, week_id,
            count(*) FILTER (is_post AND post_type_id = 1) AS question,
@@ -58,7 +64,7 @@ activity AS (
            count(*) FILTER (post_type_id = 2 AND rep_text = 'accept') AS a_accept,
            coalesce(sum(rep_delta), 0)::BIGINT AS repsum
     FROM (SELECT user_id, week_id, post_type_id, true AS is_post FROM post_facts
-          UNION ALL BY NAME SELECT * FROM event_facts)
+          UNION ALL BY NAME SELECT * FROM {events})
     WHERE week_id >= 0 AND user_id IN (SELECT user_id FROM established)
     GROUP BY ALL),
 weeks AS (SELECT unnest(range(max(week_id) + 1)) AS week_id FROM activity),
@@ -68,3 +74,6 @@ panel AS (
           FROM established WHERE user_id IN (SELECT user_id FROM post_facts))
     LEFT JOIN activity USING (user_id, week_id))
 """
+
+
+FACTS = f"WITH {TYPED_TABLES}, {panel_sql('event_facts')}"

@@ -1,6 +1,6 @@
 """What the jobs in ``timeseries`` return, in DuckDB SQL."""
 
-from tallyweek.operators.facts_sql import FACTS
+from tallyweek.operators.facts_sql import FACTS, TYPED_TABLES, panel_sql, week_sql
 
 WEEKLY_SERIES_SQL = f"{FACTS} SELECT * FROM panel"
 
@@ -37,8 +37,8 @@ FROM post_facts p LEFT JOIN user_facts u ON u.user_id = p.user_id LEFT JOIN vote
 GROUP BY ALL
 """
 
-VOTE_EVENTS_SQL = f"""{FACTS},
-rules(vote_type_id, post_type_id, rep_text, points) AS (
+_VOTE_EVENTS = """
+WITH rules(vote_type_id, post_type_id, rep_text, points) AS (
     VALUES (2, 1, 'upvote', 5), (2, 2, 'upvote', 10), (3, 1, 'downvote', -2), (3, 2, 'downvote', -2),
            (1, 2, 'accept', 15))
 SELECT vote_id, p.post_type_id, p.user_id, post_id, rep_text, points::BIGINT AS rep_delta,
@@ -50,3 +50,12 @@ SELECT vote_id, 1, q.user_id, q.post_id, 'accept', 2, v.created_at
 FROM vote_facts v JOIN post_facts a ON a.post_id = v.post_id JOIN post_facts q ON q.post_id = a.parent_id
 WHERE vote_type_id = 1 AND a.post_type_id = 2 AND q.post_type_id = 1 AND q.user_id <> -1
 """
+
+VOTE_EVENTS_SQL = f"{FACTS} SELECT * FROM ({_VOTE_EVENTS})"
+
+SERIES_FROM_VOTES_SQL = f"""
+WITH {TYPED_TABLES},
+vote_events AS (SELECT *, {week_sql("event_time")} AS week_id FROM ({_VOTE_EVENTS})),
+{panel_sql("vote_events")}
+SELECT * FROM panel
+"""

@@ -4,7 +4,7 @@ import json
 import logging
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import NamedTuple, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -25,9 +25,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def is_file(spark: SparkSession, path: str) -> bool:
+class Extent(NamedTuple):
+    is_folder: bool
+    file_count: int
+    byte_count: int
+
+
+def extent(spark: SparkSession, path: str) -> Extent:
+    """How much lies at or under ``path``."""
     file_system, location = locate(spark, path)
-    return file_system.getFileStatus(location).isFile()
+    summary = file_system.getContentSummary(location)
+    return Extent(summary.getDirectoryCount() > 0, summary.getFileCount(), summary.getLength())
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:

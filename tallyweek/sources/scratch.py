@@ -17,13 +17,18 @@ from tallyweek.sources.files import locate
 log = logging.getLogger(__name__)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in a single process and not on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may do without naming one."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyweek-"))
     return context.getCheckpointDir()

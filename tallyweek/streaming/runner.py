@@ -1,11 +1,13 @@
 """Reading a table as a stream, and running a stream until it has caught up."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyweek.sources.files import is_file, run_once
+from tallyweek.sources.files import extent, run_once
+from tallyweek.sources.scratch import is_local
 from tallyweek.sources.tables import SCHEMAS, SiteData
 from tallyweek.sources.versioned import KeyedTable
 
@@ -13,6 +15,8 @@ from tallyweek.sources.versioned import KeyedTable
 BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 
+_MIN_BYTES_PER_TASK = 4 << 20
+
 # State without a watermark only grows, so by default it is kept on disk and not on the executors' heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -30,12 +34,13 @@ def read_stream(spark: SparkSession, data_dir: str, table: str, out_dir: str, ba
     """
     data = SiteData(spark, data_dir)
     folder = data.path(table)
-    if is_file(spark, folder):
-        rows, folder = data.table(table), f"{out_dir}/landing/{table}"
-        dealt = rows.repartition(batches * max(rows.rdd.getNumPartitions(), 1))
+    stored = extent(spark, folder)
+    if not stored.is_folder:
+        folder = f"{out_dir}/landing/{table}"
+        tasks = min(math.ceil(stored.byte_count / _MIN_BYTES_PER_TASK), spark.sparkContext.defaultParallelism)
+        dealt = data.table(table).repartition(batches * tasks)
         run_once(spark, out_dir, f"land-{table}", lambda: dealt.write.mode("overwrite").parquet(folder))
-    file_count = len(spark.read.schema(SCHEMAS[table]).parquet(folder).inputFiles())
-    files_per_batch = min(max(math.ceil(file_count / batches), 1), MAX_FILES_PER_BATCH)
+    files_per_batch = min(max(extent(spark, folder).file_count // batches, 1), MAX_FILES_PER_BATCH)
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
@@ -54,21 +59,31 @@ def catch_up(
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
     )
-    defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    try:
-        for name in unset:
-            spark.conf.set(name, defaults[name])
+    with _state_defaults(spark):
         query = writer.start()
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Lend the session the state settings that it leaves open. A query copies them when it starts."""
+    defaults = dict(_STATE_SETTINGS)
+    if is_local(spark):
+        # Each shuffle partition is a state store, and Spark's default number is meant for a cluster.
+        defaults["spark.sql.shuffle.partitions"] = spark.sparkContext.defaultParallelism
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def maintain(aggregate: DataFrame, out_dir: str, name: str, key: Sequence[str]) -> DataFrame:
     """Upsert the rows that each batch changes in a streaming aggregate into ``<out_dir>/<name>``."""
     spark, schema = aggregate.sparkSession, ", ".join(" ".join(column) for column in aggregate.dtypes)

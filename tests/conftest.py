@@ -15,6 +15,7 @@ from tests.support import Site
 
 def pytest_addoption(parser):
     parser.addoption("--tables", default="sf0.001", help="the folder in TEST_DATA_DIR that jobs are checked on")
+    parser.addoption("--odd-seed", type=int, default=0, help="the seed from which the odd site is made up")
 
 
 @pytest.fixture(scope="session")
@@ -48,8 +49,8 @@ def large_site() -> Site:
 
 
 @pytest.fixture(scope="session")
-def odd_site(tmp_path_factory) -> Site:
-    return Site.of(tmp_path_factory.mktemp("odd_site"), **odd_tables())
+def odd_site(request, tmp_path_factory) -> Site:
+    return Site.of(tmp_path_factory.mktemp("odd_site"), **odd_tables(request.config.getoption("--odd-seed")))
 
 
 @pytest.fixture

@@ -43,6 +43,7 @@ STATEMENTS = {
     timeseries.export_week_matrices: timeseries_sql.WEEK_MATRICES_SQL,
     timeseries.join_posts_users_votes: timeseries_sql.POSTS_USERS_VOTES_SQL,
     timeseries.reputation_from_votes: timeseries_sql.VOTE_EVENTS_SQL,
+    timeseries.timeseries_from_votes: timeseries_sql.SERIES_FROM_VOTES_SQL,
     checks.check_references: audits_sql.DANGLING_IDS_SQL,
     checks.audit_timeseries_inputs: audits_sql.INPUT_OUTCOMES_SQL,
     checks.reconcile_votes_with_events: audits_sql.VOTE_DISAGREEMENTS_SQL,
