@@ -11,6 +11,7 @@ JOBS = {
         dumps.convert_dump,
         dumps.load_posts_dump,
         dumps.infer_dump_schema,
+        dumps.load_inferred_dump,
         dumps.quarantine_dump_lines,
         dumps.load_reputation_json,
         updates.upsert_users_dump,
@@ -19,11 +20,13 @@ JOBS = {
         updates.merge_recrawled_events,
         updates.refresh_weekly_reputation,
         updates.upsert_posts_dump,
+        updates.upsert_votes_dump,
         crawl.enqueue_start_urls,
         crawl.crawl_round,
         crawl.crawl_until_done,
         crawl.export_reputation_events,
         crawl.crawl_and_export_events,
+        crawl.requeue_unusable_pages,
         crawl.frontier_progress,
         crawl.frontier_next_batch,
         crawl.discover_links,

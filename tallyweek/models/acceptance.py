@@ -9,8 +9,8 @@ from tallyweek.operators.frames import stack
 from tallyweek.operators.ordering import totals_before
 from tallyweek.operators.skew import hot_keys, skew_join
 from tallyweek.operators.weekly import latest_week
+from tallyweek.runtime.scratch import materialize, materialize_counted
 from tallyweek.site import ANSWER
-from tallyweek.sources.scratch import materialize, materialize_counted
 
 HELD_OUT_WEEKS = 52
 

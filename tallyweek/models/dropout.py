@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweek.models.training import activity_of_people, ahead, before, fit, predict, snapshots
-from tallyweek.sources.scratch import materialize
+from tallyweek.runtime.scratch import materialize
 
 HORIZON_WEEKS = 26
 

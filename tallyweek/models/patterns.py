@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyweek.operators.facts import answers, in_calendar, of_users
 from tallyweek.operators.frames import small_frame
-from tallyweek.sources.scratch import materialize_with
+from tallyweek.runtime.scratch import materialize_with
 
 COMPONENT_COUNT = 5
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyweek.operators.facts import of_users
 from tallyweek.operators.weekly import POST_METRICS, VOTE_METRICS, activity_metrics
-from tallyweek.sources.scratch import materialize, materialize_counted
+from tallyweek.runtime.scratch import materialize, materialize_counted
 
 ROLE_COUNT = 5
 ROLE_METRICS = (*POST_METRICS, *VOTE_METRICS)
@@ -30,7 +30,8 @@ def user_roles(
         for centre in sorted(_centres(users, role_count, seed), key=sum)
     ]
     measured = users.selectExpr("*", f"CAST(array({', '.join(distances)}) AS array<double>) AS distances")
-    return measured.selectExpr(*users.columns, "int(array_position(distances, array_min(distances))) - 1 cluster_id")
+    nearest = "int(array_position(distances, array_min(distances))) - 1 AS cluster_id"
+    return measured.selectExpr(*users.columns, nearest)
 
 
 def role_summary(roles: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyweek.operators.panel import Panel
 from tallyweek.operators.weekly import POST_METRICS, VOTE_METRICS
-from tallyweek.sources.scratch import materialize
+from tallyweek.runtime.scratch import materialize
 
 STATES = ("dormant", "casual", "intense")
 

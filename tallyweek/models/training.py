@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyweek.operators.facts import of_people
 from tallyweek.operators.frames import stack
 from tallyweek.operators.weekly import weekly_activity
-from tallyweek.sources.scratch import materialize_with
+from tallyweek.runtime.scratch import materialize_with
 
 Model = GeneralizedLinearRegressionModel
 

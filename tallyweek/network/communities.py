@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyweek.network.graph import Graph, fold_levels, memberships
 from tallyweek.operators.frames import stack
 from tallyweek.operators.skew import hot_keys, skew_join
-from tallyweek.sources.scratch import materialize_counted, materialize_with
+from tallyweek.runtime.scratch import materialize_counted, materialize_with
 
 SWEEPS_PER_LEVEL = 6
 
@@ -87,8 +87,9 @@ def _settle(graph: Graph, nodes: DataFrame, total_weight: int, seed: str) -> tup
 def _best_moves(graph: Graph, nodes: DataFrame, total_weight: int) -> DataFrame:
     """Each node with the gain of being in its own community, and the ``best`` (gain, group_id) on offer."""
     # The tie of a node to a community is the weight of its edges there; its own is always on offer.
+    neighbours = graph.with_group(graph.edges, nodes, "target")
     ties = stack(
-        graph.with_group(graph.edges, nodes, "target").selectExpr("source node", "target_group group_id", "weight"),
+        neighbours.selectExpr("source AS node", "target_group AS group_id", "weight"),
         nodes.selectExpr("node", "group_id", "0L AS weight"),
     )
     ties = ties.groupBy("node", "group_id").agg(F.expr("sum(weight) AS tie"))

@@ -4,20 +4,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweek.network.graph import Graph, fold_levels, memberships
-from tallyweek.sources.scratch import materialize_counted
+from tallyweek.runtime.scratch import materialize_counted
+
+# Steps that use one hash order. Keeping an order lets the group around a hub swallow all its neighbours.
+_STEPS_PER_ORDER = 4
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """(user_id, component_id, component_size) for every linked user.
 
-    In each step every node joins whichever of itself and its neighbours comes first in a fresh hash order,
-    and the graph is contracted. It shrinks by a steady factor, so even a long chain of users takes a number
-    of steps that is only logarithmic in its length. The result does not depend on the hashes.
+    In each step every node joins whichever of itself and its neighbours comes first in a hash order, and the
+    graph is contracted. Every new order shrinks it by a steady factor, so even a long chain of users takes a
+    number of steps that is only logarithmic in its length. The result does not depend on the hashes.
     """
     graph, levels = Graph.of(links), []
     while graph.edge_count or not levels:
-        own, neighbour = (f"struct(xxhash64({len(levels)}, {end}) AS lot, {end} AS id)" for end in ("source", "target"))
-        first = graph.edges.groupBy("source").agg(F.expr(f"min(least({own}, {neighbour})).id AS group_id"))
-        levels.append(materialize_counted(first.withColumnRenamed("source", "node")))
-        graph = graph.contract(levels[-1][0])
+        groups, size = materialize_counted(_first_neighbours(graph, order=len(levels) // _STEPS_PER_ORDER))
+        levels.append((groups, size))
+        graph = graph.contract(groups)
     return memberships(*fold_levels(levels), "component")
+
+
+def _first_neighbours(graph: Graph, order: int) -> DataFrame:
+    own, neighbour = (f"struct(xxhash64({order}, {end}) AS lot, {end} AS id)" for end in ("source", "target"))
+    first = F.expr(f"min(least({own}, {neighbour})).id AS group_id")
+    return graph.edges.groupBy(F.expr("source AS node")).agg(first)

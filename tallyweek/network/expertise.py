@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyweek.operators.frames import stack
 from tallyweek.operators.skew import HotKeys, hot_keys, skew_join
-from tallyweek.sources.scratch import materialize, materialize_counted
+from tallyweek.runtime.scratch import materialize, materialize_counted
 
 DAMPING = 0.85
 TOLERANCE = 1e-7
@@ -29,7 +29,7 @@ def expertise_scores(links: DataFrame, damping: float = DAMPING, tolerance: floa
     """(user_id, answers_given, answers_received, expertise), with scores that add up to 1."""
     links, link_count = materialize_counted(links)
     ends = links.selectExpr("stack(2, source, 0L, weight, target, weight, 0L) AS (source, given, received)")
-    users = materialize(ends.groupBy("source").agg(F.expr("sum(given) given"), F.expr("sum(received) received")))
+    users = materialize(ends.groupBy("source").agg(F.expr("sum(given) AS given"), F.expr("sum(received) AS received")))
     hubs = hot_keys(links, ["source"], link_count)
     shares = skew_join(links, users, ["source"], ["target"], hot=hubs)
     routes = materialize(

@@ -5,10 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweek.operators.facts import of_people
+from tallyweek.operators.facts import answers_with_question, of_people
 from tallyweek.operators.skew import HotKeys, hot_keys, skew_join
-from tallyweek.operators.votes import answers_with_question
-from tallyweek.sources.scratch import materialize_counted
+from tallyweek.runtime.scratch import materialize_counted
 
 
 def answer_links(posts: DataFrame) -> DataFrame:
@@ -31,7 +30,7 @@ class Graph:
         both_ways = links.where("source <> target").selectExpr(
             "stack(2, source, target, target, source) AS (source, target)", "weight"
         )
-        edges, count = materialize_counted(both_ways.groupBy("source", "target").agg(F.expr("sum(weight) weight")))
+        edges, count = materialize_counted(both_ways.groupBy("source", "target").agg(F.expr("sum(weight) AS weight")))
         return cls(edges, count, hot_keys(edges, ["source"], count))
 
     def with_group(self, edges: DataFrame, groups: DataFrame, end: str) -> DataFrame:

@@ -18,10 +18,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweek.functions.values import parse_tags, total
-from tallyweek.operators.facts import of_users
+from tallyweek.operators.facts import answers_with_question, of_users
 from tallyweek.operators.frames import stack
-from tallyweek.operators.votes import answers_with_question
-from tallyweek.sources.scratch import materialize
+from tallyweek.runtime.scratch import materialize
 
 log = logging.getLogger(__name__)
 

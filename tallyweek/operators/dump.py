@@ -13,9 +13,11 @@ from tallyweek.functions.json_text import json_integer, json_string, typed_json
 from tallyweek.functions.markup import record_attributes, record_fields
 from tallyweek.functions.values import parse_integer, trim_space
 from tallyweek.operators.frames import computed_once, stack
-from tallyweek.operators.layouts import LAYOUTS, read_as
+from tallyweek.operators.layouts import LAYOUTS, Field, read_as
 from tallyweek.operators.skew import skew_join
-from tallyweek.sources.scratch import materialize
+from tallyweek.runtime.scratch import materialize
+
+MAX_COLUMNS = 1_000
 
 
 def with_record(lines: DataFrame, table: str) -> DataFrame:
@@ -44,8 +46,7 @@ def last_per_id(records: DataFrame, id_column: str) -> DataFrame:
 
 def json_records(lines: DataFrame, without: Iterable[str] = ()) -> DataFrame:
     """Each record as (line_id, record_id, json), with every attribute but ``without`` typed by itself."""
-    parsed = lines.select("line_id", record_attributes("line_text", without).alias("attributes"))
-    return parsed.where("attributes IS NOT NULL").select(
+    return _with_attributes(lines, without).select(
         "line_id", parse_integer("attributes.Id").alias("record_id"), typed_json("attributes").alias("json")
     )
 
@@ -55,18 +56,15 @@ def json_attributes(objects: DataFrame) -> DataFrame:
     parsed = objects.select("dump_table", F.from_json("json", "map<string, variant>").alias("attributes"))
     identified = computed_once(parsed, "attributes").withColumn("record_id", json_integer("attributes.Id"))
     entries = identified.selectExpr("dump_table", "record_id", "explode(attributes) AS (attribute, value)")
-    return entries.withColumns({"int_value": json_integer("value"), "text_value": json_string("value")}).drop(
-        "value"
-    )
+    return entries.withColumns({"int_value": json_integer("value"), "text_value": json_string("value")}).drop("value")
 
 
-def attribute_profile(lines: DataFrame) -> DataFrame:
+def attribute_profile(lines: DataFrame, without: Iterable[str] = ()) -> DataFrame:
     """Per dump table and attribute: how often it is present and an integer, and its longest value.
 
     Every record adds one nameless entry, so the same pass that profiles attributes also counts records.
     """
-    records = lines.select("dump_table", record_attributes("line_text").alias("attributes"))
-    entries = records.selectExpr(
+    entries = _with_attributes(lines, without).selectExpr(
         "dump_table", "inline(array_append(map_entries(attributes), NULL)) AS (attribute, value)"
     )
     tallies = entries.groupBy("dump_table", "attribute").agg(
@@ -86,6 +84,27 @@ def attribute_profile(lines: DataFrame) -> DataFrame:
     )
 
 
+def inferred_records(lines: DataFrame, without: Iterable[str] = ()) -> DataFrame:
+    """The records of one dump table with a column per attribute: bigint if all its values are integers.
+
+    Spark does not tell names apart by case, so a name that differs from an earlier one only so gets a suffix.
+    """
+    profile = attribute_profile(lines, without).select("attribute", "inferred_type").take(MAX_COLUMNS + 1)
+    if len(profile) > MAX_COLUMNS:
+        raise ValueError(f"a dump table with over {MAX_COLUMNS} attributes is better converted to JSON lines")
+    columns = {"line_id": F.col("line_id")}
+    for attribute, inferred_type in sorted(profile):
+        name = attribute
+        while name.lower() in columns:
+            name += "_"
+        columns[name.lower()] = read_as(Field(attribute, name, inferred_type), F.col("attributes")[attribute])
+    return _with_attributes(lines, without).select(*columns.values())
+
+
+def _with_attributes(lines: DataFrame, without: Iterable[str]) -> DataFrame:
+    return lines.withColumn("attributes", record_attributes("line_text", without)).where("attributes IS NOT NULL")
+
+
 def is_harmless() -> Column:
     """Whether a line is only the file's frame: blank, the XML declaration or the table's root tag."""
     bare = trim_space(F.regexp_replace("line_text", r"\A\uFEFF", ""))

@@ -11,8 +11,8 @@ from tallyweek.functions.links import find_links, holds_events, is_accepted, sta
 from tallyweek.functions.values import parse_integer, trim_space
 from tallyweek.operators.frames import stack
 from tallyweek.operators.skew import hot_keys, skew_join
+from tallyweek.runtime.scratch import materialize_counted
 from tallyweek.site import BASE_URL
-from tallyweek.sources.scratch import materialize_counted
 
 URL_COLUMNS = ("url", "user_id", "downloaded", "content")
 TALLIES = ("count_if(NOT downloaded) AS pending_count", "count_if(downloaded) AS downloaded_count")
@@ -35,17 +35,29 @@ def rejected_start_lines(lines: DataFrame) -> DataFrame:
 def unseen_urls(candidates: DataFrame, known: DataFrame) -> DataFrame:
     """One pending row per candidate URL that ``known`` lacks, credited to the smallest user that found it."""
     once = candidates.groupBy("url").agg(F.min("user_id").alias("user_id"))
-    unseen = once.join(known.select("url"), "url", "left_anti")
-    return unseen.selectExpr("url", "user_id", "false AS downloaded", "string(NULL) AS content")
+    return _as_pending(once.join(known.select("url"), "url", "left_anti"))
+
+
+def queued_again(unusable: DataFrame, urls: DataFrame) -> DataFrame:
+    """Pending rows for unusable detail pages. A known URL keeps its user; a new one takes its first_source's."""
+    sources = urls.selectExpr("url AS first_source", "user_id AS source_user")
+    targets = urls.selectExpr("url AS detail_url", "user_id")
+    wanted = unusable.join(sources, "first_source").join(targets, "detail_url", "left")
+    user = "IF(problem = 'unknown', source_user, user_id) AS user_id"
+    return _as_pending(wanted.selectExpr("detail_url AS url", user))
+
+
+def _as_pending(found: DataFrame) -> DataFrame:
+    return found.selectExpr("url", "user_id", "false AS downloaded", "string(NULL) AS content")
 
 
 def accepted_responses(responses: DataFrame) -> DataFrame:
     """The responses that settle their URL, a missing body counting as empty, with the content to store."""
     accepted = responses.where(is_accepted("status")).fillna({"body": ""})
-    return with_content(accepted)
+    return _with_content(accepted)
 
 
-def with_content(responses: DataFrame) -> DataFrame:
+def _with_content(responses: DataFrame) -> DataFrame:
     return responses.withColumn("content", F.when(holds_events("url"), F.col("body")).otherwise(""))
 
 
@@ -53,7 +65,7 @@ def winning_responses(responses: DataFrame) -> DataFrame:
     """Per URL its first accepted response; status and body break ties, so that arrival order never does."""
     by_url = accepted_responses(responses).groupBy("url")
     winners = by_url.agg(F.min(F.struct("fetched_at", "status", "body")).alias("winner"))
-    return with_content(winners.select("url", "winner.*"))
+    return _with_content(winners.select("url", "winner.*"))
 
 
 def fetched_pages(responses: DataFrame, base_url: str = BASE_URL) -> DataFrame:

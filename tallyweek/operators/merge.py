@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweek.operators.frames import null_safe_join, stack
-from tallyweek.sources.scratch import materialize
+from tallyweek.runtime.scratch import materialize
 
 # Copies of one row that a single task writes out.
 _COPIES_PER_CHUNK = 100_000

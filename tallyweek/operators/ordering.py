@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyweek.functions.times import utc_date
 from tallyweek.operators.frames import small_frame, stack
 from tallyweek.operators.skew import skew_join
-from tallyweek.sources.scratch import materialize
+from tallyweek.runtime.scratch import materialize
 
 # Columns, each with an aggregate that can be applied to its own partial results, such as sum or max.
 Totals = Mapping[str, Callable[[str], Column]]

@@ -20,8 +20,8 @@ from tallyweek.functions.links import (
 from tallyweek.functions.markup import parse_change, rows_of_page
 from tallyweek.operators.frames import stack
 from tallyweek.operators.skew import hot_keys, skew_join
+from tallyweek.runtime.scratch import materialize, materialize_counted
 from tallyweek.site import BASE_URL
-from tallyweek.sources.scratch import materialize, materialize_counted
 
 EVENT_SCHEMA = (
     "user_id bigint, rep_time string, rep_text string, rep_delta bigint, post_type_id bigint, post_id bigint"

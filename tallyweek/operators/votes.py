@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweek.operators.facts import answers, of_people, questions
+from tallyweek.operators.facts import answers_with_question, of_people, questions
 from tallyweek.operators.frames import stack
 from tallyweek.operators.skew import skew_join
 from tallyweek.site import ACCEPT_VOTE, ANSWER, DOWN_VOTE, QUESTION, UP_VOTE
@@ -52,12 +52,6 @@ def posts_with_owner_and_votes(posts: DataFrame, users: DataFrame, votes: DataFr
     )
 
 
-def answers_with_question(posts: DataFrame, *question_columns: str, how: str = "inner") -> DataFrame:
-    """Each answer with the given SQL expressions over its question, however many answers that draws."""
-    asked = questions(posts).selectExpr("post_id AS parent_id", *question_columns)
-    return skew_join(answers(posts), asked, ["parent_id"], spread_by=["post_id"], how=how)
-
-
 def vote_events(votes: DataFrame, posts: DataFrame, points: VotePoints = SITE_POINTS) -> DataFrame:
     """The reputation events that votes cause, without daily caps or floors.
 

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tallyweek.functions.values import total
 from tallyweek.operators.facts import in_calendar
 from tallyweek.operators.frames import stack
+from tallyweek.runtime.scratch import materialize_with
 from tallyweek.site import ANSWER, QUESTION
-from tallyweek.sources.scratch import materialize_with
 
 # Metrics that count posts of a type, and metrics that count events by post type and exact text.
 POST_METRICS = {"question": QUESTION, "answer": ANSWER}

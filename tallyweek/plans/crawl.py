@@ -10,23 +10,21 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweek.operators import frontier, pages
-from tallyweek.operators.frames import small_frame
+from tallyweek.runtime.files import run_once, write_report
+from tallyweek.runtime.scratch import materialize, output_folder
 from tallyweek.site import BASE_URL
-from tallyweek.sources.files import run_once, write_report
 from tallyweek.sources.json_lines import read_json_table, write_json_table
 from tallyweek.sources.lines import read_start_lines
-from tallyweek.sources.scratch import materialize, output_folder
 from tallyweek.sources.tables import SCHEMAS, SiteData, write_table
 from tallyweek.sources.versioned import KeyedTable
+from tallyweek.studies.crawl_health import unusable_detail_pages
 
 
 def started_url_table(spark: SparkSession, data_dir: str, out_dir: str) -> KeyedTable:
     """The URL table kept in ``out_dir``, created on first use."""
     table = SiteData(spark, out_dir).kept("crawl_urls")
     if not table.exists():
-        data = SiteData(spark, data_dir)
-        urls = data.table("crawl_urls") if data.has("crawl_urls") else small_frame(spark, [], SCHEMAS["crawl_urls"])
-        table.start_from(_with_fetch_round(urls, 0))
+        table.start_from(_with_fetch_round(SiteData(spark, data_dir).table_or_empty("crawl_urls"), 0))
     return table
 
 
@@ -145,6 +143,19 @@ def crawl_and_export_events(
     return read_json_table(spark, out_dir, "Reps")
 
 
+def requeue_unusable_pages(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, base_url: str = BASE_URL
+) -> DataFrame:
+    """Queue the detail pages that groups need but that are unknown, malformed or empty; return the URL table.
+
+    The earliest accepted response of a URL wins, so crawl on with a log of the newer responses only.
+    """
+    table = started_url_table(spark, data_dir, output_folder(spark, out_dir))
+    urls = table.read()
+    table.upsert(frontier.queued_again(unusable_detail_pages(urls, base_url), urls))
+    return table.read().select(*frontier.URL_COLUMNS)
+
+
 def frontier_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the pending and the downloaded URLs."""
     return frontier.progress(SiteData(spark, data_dir).table("crawl_urls"))

@@ -10,10 +10,10 @@ from tallyweek.operators import dump, exports
 from tallyweek.operators.facts import with_creation_time
 from tallyweek.operators.frames import stack
 from tallyweek.operators.layouts import LARGE_TEXTS
-from tallyweek.sources.files import run_together, write_report
+from tallyweek.runtime.files import run_together, write_report
+from tallyweek.runtime.scratch import output_folder
 from tallyweek.sources.json_lines import json_path
 from tallyweek.sources.lines import read_dump_lines, read_export_lines
-from tallyweek.sources.scratch import output_folder
 from tallyweek.sources.tables import write_table
 
 
@@ -57,7 +57,7 @@ def convert_dump(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def load_posts_dump(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the Posts dump, without bodies, into the typed table ``posts`` and report the skipped lines."""
+    """Load the Posts dump, without bodies, into the typed table ``dump_posts`` and report the skipped lines."""
     out_dir = output_folder(spark, out_dir)
     seen = Observation()
     parsed = dump.with_record(read_dump_lines(spark, data_dir, "Posts"), "Posts").observe(
@@ -76,7 +76,7 @@ def load_posts_dump(spark: SparkSession, data_dir: str, out_dir: str | None = No
         "title",
         "tags",
     )
-    written = write_table(posts, out_dir, "posts")
+    written = write_table(posts, out_dir, "dump_posts")
     write_report(spark, out_dir, "posts_dump", seen.get)
     return written
 
@@ -86,6 +86,14 @@ def infer_dump_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return dump.attribute_profile(read_dump_lines(spark, data_dir))
 
 
+def load_inferred_dump(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, table: str = "Votes"
+) -> DataFrame:
+    """Load any dump table, without its large texts, into a Parquet table with a column for every attribute."""
+    records = dump.inferred_records(read_dump_lines(spark, data_dir, table), LARGE_TEXTS.get(table, ()))
+    return write_table(records, output_folder(spark, out_dir), table)
+
+
 def quarantine_dump_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Set the dump lines that are malformed, lack an id or are superseded aside in ``quarantine``; return them.
 

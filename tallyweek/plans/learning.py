@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyweek.models import acceptance, dropout, forecast, patterns, roles, states
 from tallyweek.plans.timeseries import read_panel
+from tallyweek.runtime.files import write_report
+from tallyweek.runtime.scratch import output_folder
 from tallyweek.site import MIN_REPUTATION
-from tallyweek.sources.files import write_report
-from tallyweek.sources.scratch import output_folder
 from tallyweek.sources.tables import SiteData, write_table
 
 

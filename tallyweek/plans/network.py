@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyweek.network import communities, components, expertise, peers
 from tallyweek.network.graph import answer_links
+from tallyweek.runtime.files import write_report
+from tallyweek.runtime.scratch import output_folder
 from tallyweek.site import MIN_REPUTATION
-from tallyweek.sources.files import write_report
-from tallyweek.sources.scratch import output_folder
 from tallyweek.sources.tables import SiteData, write_table
 
 

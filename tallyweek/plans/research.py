@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tallyweek.operators.facts import established
 from tallyweek.operators.skew import skew_join
 from tallyweek.plans.timeseries import read_panel
+from tallyweek.runtime.files import run_together
+from tallyweek.runtime.scratch import output_folder
 from tallyweek.site import MIN_REPUTATION
-from tallyweek.sources.files import run_together
-from tallyweek.sources.scratch import output_folder
 from tallyweek.sources.tables import SiteData, write_table
 from tallyweek.studies import cohorts, content, effects, estimates, reputation, series
 

@@ -17,11 +17,11 @@ from tallyweek.operators.panel import Panel
 from tallyweek.operators.votes import SITE_POINTS, VotePoints, posts_with_owner_and_votes, vote_events
 from tallyweek.plans.crawl import write_page_events
 from tallyweek.plans.dumps import convert_dump_table
+from tallyweek.runtime.files import run_once, run_together
+from tallyweek.runtime.scratch import checkpoint, materialize, output_folder
 from tallyweek.site import BASE_URL, FIRST_WEEK_START, MIN_REPUTATION
 from tallyweek.sources.csv_files import read_csv, read_matrix, write_csv, write_matrix
-from tallyweek.sources.files import run_once, run_together
 from tallyweek.sources.json_lines import read_json_table, write_json_table
-from tallyweek.sources.scratch import checkpoint, materialize, output_folder
 from tallyweek.sources.tables import SiteData, write_table
 
 POSTS_CSV_SCHEMA = "user_id bigint, week_id bigint, post_type_id bigint, post_count bigint"

@@ -1,8 +1,8 @@
 """Jobs that bring stored tables up to date from later deliveries.
 
-A job keeps its table in ``out_dir``. The first run starts it from the data folder's table; later runs
-build on what is stored and write only what changed. With the data folder itself as ``out_dir``, every other
-job sees the updated table.
+A job keeps its table in ``out_dir``. The first run starts it from the data folder's table, or empty if there
+is none; later runs build on what is stored and write only what changed. With the data folder itself as
+``out_dir``, every other job sees the updated table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +13,10 @@ from tallyweek.operators import dump, merge, pages, weekly
 from tallyweek.operators.exports import exported_events
 from tallyweek.operators.facts import of_users, with_integer_delta
 from tallyweek.operators.frames import null_safe_join, stack
+from tallyweek.runtime.files import exists, write_report
+from tallyweek.runtime.scratch import materialize, output_folder
 from tallyweek.site import BASE_URL, MIN_REPUTATION
-from tallyweek.sources.files import exists, write_report
 from tallyweek.sources.lines import read_dump_lines, read_export_lines
-from tallyweek.sources.scratch import materialize, output_folder
 from tallyweek.sources.tables import SCHEMAS, SiteData
 from tallyweek.sources.versioned import KeyedTable
 
@@ -46,10 +46,16 @@ def upsert_posts_dump(spark: SparkSession, data_dir: str, out_dir: str | None =
     return _upsert_dump(spark, data_dir, output_folder(spark, out_dir), "Posts", "site_posts")
 
 
+def upsert_votes_dump(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the votes of a newer dump into the stored ones; mark each as inserted, updated or unchanged."""
+    return _upsert_dump(spark, data_dir, output_folder(spark, out_dir), "Votes", "site_votes")
+
+
 def _upsert_dump(spark: SparkSession, data_dir: str, out_dir: str, dump_table: str, name: str) -> DataFrame:
     """The last record of each id replaces the stored row whole, nulls included. Other stored rows stay."""
     table = SiteData(spark, out_dir).kept(name)
-    table.start_from(SiteData(spark, data_dir).table(name))
+    if not table.exists():
+        table.start_from(SiteData(spark, data_dir).table_or_empty(name))
     before = table.read()
     delivered = dump.latest_records(read_dump_lines(spark, data_dir, dump_table), dump_table)
     compared = merge.with_change_type(before, delivered.select(*table.columns), *table.key)
@@ -73,7 +79,7 @@ def append_post_history_dump(spark: SparkSession, data_dir: str, out_dir: str |
     reader = spark.read.schema(f"{SCHEMAS['post_history']}, creation_month string")
     added = dump.latest_records(read_dump_lines(spark, data_dir, "PostHistory"), "PostHistory")
     if not exists(spark, f"{path}/_SUCCESS"):
-        first_rows = SiteData(spark, data_dir).table("post_history")
+        first_rows = SiteData(spark, data_dir).table_or_empty("post_history")
         added = stack(first_rows, added.join(first_rows, "history_id", "left_anti"))
     if exists(spark, path):
         added = added.join(reader.parquet(path), "history_id", "left_anti")
@@ -94,7 +100,8 @@ def merge_recrawled_events(
     out_dir = output_folder(spark, out_dir)
     data = SiteData(spark, data_dir)
     table = SiteData(spark, out_dir).kept("rep_events")
-    table.start_from(with_integer_delta(data.table("rep_events")))
+    if not table.exists():
+        table.start_from(with_integer_delta(data.table_or_empty("rep_events")))
     found = pages.page_events(pages.stored_pages(data.table("crawl_urls")), base_url)
     added = table.append(merge.missing_copies(table.read(), found))
     write_report(spark, out_dir, "merged_events", {"added_events": added.count()})

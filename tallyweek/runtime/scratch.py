@@ -12,7 +12,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallyweek.sources.files import locate
+from tallyweek.runtime.files import locate
 
 log = logging.getLogger(__name__)
 

@@ -1 +1 @@
-"""Readers and writers: stored tables, text and JSON lines, CSV, versioned tables and scratch space."""
+"""Readers and writers: stored tables, text lines, JSON lines, CSV files and versioned tables."""

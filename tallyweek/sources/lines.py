@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyweek.sources.files import matching
+from tallyweek.runtime.files import matching
 from tallyweek.sources.tables import SiteData
 
 

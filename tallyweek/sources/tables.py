@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyweek.operators import facts
-from tallyweek.sources.files import exists
+from tallyweek.operators.frames import small_frame
+from tallyweek.runtime.files import exists
 from tallyweek.sources.versioned import AppendTable, KeyedTable
 
 SCHEMAS = {
@@ -50,6 +51,7 @@ _URL_NOTES = "fetch_round int, fetched_at timestamp_ltz, status int, discovered
 _VERSIONED = {
     "site_users": (SCHEMAS["site_users"], ["user_id"]),
     "site_posts": (SCHEMAS["site_posts"], ["post_id"]),
+    "site_votes": (SCHEMAS["site_votes"], ["vote_id"]),
     "crawl_urls": (f"{SCHEMAS['crawl_urls']}, {_URL_NOTES}", ["url"]),
     "rep_events": (SCHEMAS["rep_events"].replace("rep_delta string", "rep_delta bigint"), None),
 }
@@ -90,6 +92,10 @@ class SiteData:
             return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
         return kept.to(StructType.fromDDL(SCHEMAS[name]))
 
+    def table_or_empty(self, name: str) -> DataFrame:
+        """For jobs that update a table, and so can also begin one."""
+        return self.table(name) if self.has(name) else small_frame(self.spark, [], SCHEMAS[name])
+
     def _kept_rows(self, name: str) -> DataFrame | None:
         path = self.kept_path(name)
         if name not in _VERSIONED:

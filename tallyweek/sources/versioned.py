@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyweek.operators.frames import null_safe_join, small_frame
-from tallyweek.sources.files import matching
+from tallyweek.runtime.files import matching
 
 _WHOLE = "whole"
 _CHANGES = "changes"
@@ -58,9 +58,10 @@ class _VersionedTable:
         return [label.removeprefix(prefix) for label in stored if label.startswith(prefix)]
 
     def start_from(self, rows: DataFrame) -> None:
-        """Create the table with these rows unless it exists."""
-        if not self.exists():
-            self._write(self._own_columns(rows), _WHOLE, "start")
+        """Create the table with these rows."""
+        if self.exists():
+            raise FileExistsError(f"the table {self.path} has been started already")
+        self._write(self._own_columns(rows), _WHOLE, "start")
 
     def _own_columns(self, rows: DataFrame) -> DataFrame:
         """Leave out the columns that the table lacks. Those that the rows lack will read as null."""

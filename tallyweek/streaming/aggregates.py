@@ -11,8 +11,8 @@ from tallyweek.functions.links import is_accepted
 from tallyweek.functions.values import total
 from tallyweek.operators import dump, facts, frontier, weekly
 from tallyweek.operators.exports import exported_events
+from tallyweek.runtime.scratch import output_folder
 from tallyweek.site import MIN_REPUTATION
-from tallyweek.sources.scratch import output_folder
 from tallyweek.sources.tables import SiteData
 from tallyweek.streaming.runner import BATCHES, maintain, read_stream
 

@@ -15,8 +15,8 @@ from tallyweek.operators import frontier, pages
 from tallyweek.operators.frames import stack
 from tallyweek.operators.skew import skew_join
 from tallyweek.plans.crawl import started_url_table
+from tallyweek.runtime.scratch import materialize, output_folder
 from tallyweek.site import BASE_URL
-from tallyweek.sources.scratch import materialize, output_folder
 from tallyweek.sources.tables import SiteData
 from tallyweek.sources.versioned import AppendTable, KeyedTable
 from tallyweek.streaming.runner import BATCHES, catch_up, read_stream
@@ -50,12 +50,16 @@ def url_changes(stored: DataFrame, responses: DataFrame, base_url: str = BASE_UR
     """
     # A response tells about its own URL, listed first, and about each URL that it links to.
     told = F.array_prepend(find_links("body", base_url).getField("link_url"), F.col("url"))
-    news = frontier.accepted_responses(responses).select("*", F.posexplode(told).alias("place", "about"))
-    news = news.groupBy("url", "about").agg(
-        F.expr("min(user_id) AS finder"), F.expr(f"min(IF(place = 0, {_RESPONSE}, NULL)) AS response")
+    mentions = frontier.accepted_responses(responses).select("*", F.posexplode(told).alias("place", "about"))
+    earliest = (F.expr("min(finder) AS finder"), F.expr("min(response) AS response"))
+    news = (
+        mentions.selectExpr("url", "about", "user_id AS finder", f"IF(place = 0, {_RESPONSE}, NULL) AS response")
+        .groupBy("url", "about")
+        .agg(*earliest)
+        .join(stored.where("downloaded AND fetched_at IS NULL").select("url"), "url", "left_anti")
+        .groupBy(F.expr("about AS url"))
+        .agg(*earliest)
     )
-    news = news.join(stored.where("downloaded AND fetched_at IS NULL"), "url", "left_anti")
-    news = news.groupBy(F.expr("about AS url")).agg(F.expr("min(finder) finder"), F.expr("min(response) response"))
 
     before = stored.selectExpr("url", "user_id", "discovered", "downloaded AS was_downloaded", f"{_RESPONSE} AS held")
     merged = news.join(before, "url", "left").selectExpr(
@@ -79,7 +83,8 @@ def stream_page_events(
     """Extract events while pages arrive, whether a detail page comes before or after the page that loads it."""
     out_dir = output_folder(spark, out_dir)
     tables = LiveEvents(spark, out_dir, base_url)
-    tables.start_from(pages.stored_pages(SiteData(spark, data_dir).table("crawl_urls")))
+    if not tables.events.exists():
+        tables.start_from(pages.stored_pages(SiteData(spark, data_dir).table_or_empty("crawl_urls")))
     responses = read_stream(spark, data_dir, "crawl_responses", out_dir, batches).where(holds_events("url"))
     catch_up(responses, f"{tables.events.path}/_checkpoint", tables.add_responses)
     return tables.events.read().drop("page_url")
@@ -101,9 +106,9 @@ class LiveEvents:
 
     def start_from(self, stored: DataFrame) -> None:
         """Begin with pages downloaded earlier. Having no fetched_at, they sort before any response."""
-        if not self.events.exists():
+        if not self.parsed.exists():
             self.parsed.start_from(pages.with_rows(stored).drop("content"))
-            self.events.start_from(self._events_of(pages.day_rows, "start"))
+        self.events.start_from(self._events_of(pages.day_rows, "start"))
 
     def add_responses(self, responses: DataFrame, label: str) -> None:
         held = self.parsed.read().selectExpr("url", f"{_RESPONSE} AS held")

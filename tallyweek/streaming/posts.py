@@ -14,8 +14,8 @@ from tallyweek.functions.times import SECOND, microseconds, microseconds_between
 from tallyweek.operators import facts
 from tallyweek.operators.frames import stack
 from tallyweek.operators.skew import skew_join
+from tallyweek.runtime.scratch import materialize, output_folder
 from tallyweek.site import ANSWER, EDITS, QUESTION
-from tallyweek.sources.scratch import materialize, output_folder
 from tallyweek.sources.versioned import AppendTable, KeyedTable
 from tallyweek.streaming.runner import BATCHES, catch_up, read_stream
 

@@ -6,8 +6,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyweek.sources.files import extent, run_once
-from tallyweek.sources.scratch import is_local
+from tallyweek.runtime.files import extent, run_once
+from tallyweek.runtime.scratch import is_local
 from tallyweek.sources.tables import SCHEMAS, SiteData
 from tallyweek.sources.versioned import KeyedTable
 

@@ -8,8 +8,8 @@ from tallyweek.functions.values import total
 from tallyweek.operators.facts import in_calendar, of_people, of_users, with_readable
 from tallyweek.operators.frames import stack
 from tallyweek.operators.weekly import materialize_weeks, user_weeks, weekly_activity
+from tallyweek.runtime.scratch import materialize_with
 from tallyweek.site import ANSWER, MIN_REPUTATION, PLACEHOLDER_USER, QUESTION
-from tallyweek.sources.scratch import materialize_with
 
 # A user whose last access lies more than this many weeks before the latest one has left.
 ABSENCE_WEEKS = 12

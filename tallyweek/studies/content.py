@@ -7,8 +7,8 @@ from tallyweek.functions.times import SECOND, periods_between
 from tallyweek.functions.values import parse_tags, total
 from tallyweek.operators.facts import answers, in_calendar, questions
 from tallyweek.operators.frames import stack
+from tallyweek.runtime.scratch import materialize_with
 from tallyweek.site import CLOSED, EDITS, REOPENED
-from tallyweek.sources.scratch import materialize_with
 
 # The share of all questions that must carry a pair of tags for it to be frequent.
 MIN_PAIR_SHARE = 0.002
@@ -23,8 +23,8 @@ def outcomes(posts: DataFrame, history: DataFrame) -> DataFrame:
     answered = replies.groupBy("post_id").agg(
         F.expr("count(*) AS answer_count"), F.expr("min(struct(at, answer_id)) FILTER (WHERE at IS NOT NULL) AS first")
     )
-    chosen = questions(posts).selectExpr("post_id", "accepted_answer_id AS answer_id")
-    accepted = chosen.join(replies, ["post_id", "answer_id"], "left_semi").selectExpr("post_id", "true has_accepted")
+    chosen = questions(posts).selectExpr("post_id", "accepted_answer_id AS answer_id", "true AS has_accepted")
+    accepted = chosen.join(replies, ["post_id", "answer_id"], "left_semi")
     edits = ", ".join(map(str, EDITS))
     changed = (
         history.where(f"history_type_id IN ({edits}, {CLOSED}, {REOPENED})")

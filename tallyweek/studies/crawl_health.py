@@ -9,8 +9,8 @@ from tallyweek.functions.times import SECOND, periods_between
 from tallyweek.functions.values import matches, parse_integer
 from tallyweek.operators import frontier, pages
 from tallyweek.operators.skew import hot_keys, skew_join
+from tallyweek.runtime.scratch import materialize, materialize_counted
 from tallyweek.site import BASE_URL
-from tallyweek.sources.scratch import materialize, materialize_counted
 
 _STATED_EVENTS = rf"\A(\d+){pages.GROUP_SUFFIX}\z"
 

@@ -2,14 +2,14 @@
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweek.functions.values import total
 from tallyweek.operators.facts import answers, of_users
 from tallyweek.operators.weekly import POST_METRICS, latest_week, materialize_weeks, user_weeks, weekly_activity
+from tallyweek.runtime.scratch import materialize
 from tallyweek.site import ANSWER
-from tallyweek.sources.scratch import materialize
 
 MILESTONE = 1_000
 WEEKS_AROUND = 12
@@ -29,7 +29,7 @@ def with_week_offset(activity: DataFrame, milestone: int) -> DataFrame:
     running = activity.withColumn("earned", F.sum("repsum").over(user_weeks()))
     first = F.expr(f"min(IF(earned >= {milestone}, week_id, NULL))").over(Window.partitionBy("user_id"))
     aligned = running.withColumn("milestone_week", first).where("milestone_week IS NOT NULL")
-    return aligned.selectExpr("user_id", "milestone_week", "int(week_id - milestone_week) week_offset", *POST_METRICS)
+    return aligned.selectExpr("*", "int(week_id - milestone_week) AS week_offset")
 
 
 def milestone_profile(
@@ -71,7 +71,10 @@ def milestone_effect(
         observed.where(f"abs(week_offset) <= {WEEKS_AROUND}")
         .unpivot(["user_id", "week_offset"], list(POST_METRICS), "metric", "posts")
         .groupBy("user_id", "metric")
-        .agg(F.expr("sum(IF(week_offset < 0, posts, 0)) before"), F.expr("sum(IF(week_offset > 0, posts, 0)) after"))
+        .agg(
+            F.expr("sum(IF(week_offset < 0, posts, 0)) AS before"),
+            F.expr("sum(IF(week_offset > 0, posts, 0)) AS after"),
+        )
     )
     outcomes = materialize(per_user.groupBy("metric", "before", "after").agg(F.count("*").alias("users")))
     metrics = posts.sparkSession.range(1).select(F.explode(F.lit(list(POST_METRICS))).alias("metric"))
@@ -135,7 +138,7 @@ def downvote_matches(established: DataFrame, posts: DataFrame, events: DataFrame
     downvotes = events.where(f"post_type_id = {ANSWER} AND rep_text = 'downvote'")
     weeks = of_users(weekly_activity(answers(posts), downvotes).where("answer > 0"), established)
 
-    def answers_between(first: int, last: int):
+    def answers_between(first: int, last: int) -> Column:
         return F.coalesce(F.sum("answer").over(user_weeks().rangeBetween(first, last)), F.lit(0))
 
     around = {"answers_before": answers_between(-MATCH_WEEKS, -1), "answers_after": answers_between(1, MATCH_WEEKS)}

@@ -11,8 +11,8 @@ from tallyweek.operators.facts import of_people, of_users, with_readable
 from tallyweek.operators.ordering import running_totals, totals_before
 from tallyweek.operators.skew import hot_keys, skew_join
 from tallyweek.operators.weekly import fill_weeks, materialize_weeks, user_weeks, weekly_gains
+from tallyweek.runtime.scratch import materialize
 from tallyweek.site import ANSWER, QUESTION
-from tallyweek.sources.scratch import materialize
 
 MILESTONES = (100, 1_000, 10_000)
 

@@ -102,6 +102,19 @@ def test_the_inferred_schema_profiles_every_attribute(spark, site):
     assert_rows(dumps.infer_dump_schema(spark, site.path), expected)
 
 
+def test_a_table_without_a_declared_schema_gets_a_column_per_attribute(spark, site):
+    records = brute.records(site, "Votes")
+    columns = [[line_id for line_id, _ in records]]
+    names = sorted({name for _, fields in records for name in fields})
+    for name in names:
+        texts = [fields.get(name) for _, fields in records]
+        numbers = list(map(brute.integer, texts))
+        columns.append(numbers if numbers.count(None) == texts.count(None) else texts)
+    loaded = dumps.load_inferred_dump(spark, site.path)
+    assert [column.rstrip("_") for column in loaded.columns] == ["line_id", *names]
+    assert_rows(loaded, zip(*columns, strict=True))
+
+
 def test_every_dump_line_is_harmless_quarantined_or_clean(spark, site, out_dir):
     verdicts, later_ids = {}, set()
     for line in sorted(site.rows("dump_lines"), reverse=True):

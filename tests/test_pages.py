@@ -70,7 +70,7 @@ def test_groups_are_followed_to_any_depth_and_cycles_end(spark, make_site):
     assert_rows(events.select("post_id"), 2 * [(0,), *((level,) for level in range(depth - 1))])
 
 
-def test_unusable_detail_pages_are_listed_with_their_problem(spark, site):
+def unusable_pages(site) -> list[tuple]:
     contents = {row.url: row.content for row in site.rows("crawl_urls")}
     sources = defaultdict(list)
     for url, rows in brute.parsed_pages(site.rows("crawl_urls")).items():
@@ -84,8 +84,19 @@ def test_unusable_detail_pages_are_listed_with_their_problem(spark, site):
         rows = brute.page_rows(contents[url])
         return "malformed" if rows is None else None if rows else "no_rows"
 
-    expected = [(url, problem(url), len(found), min(found)) for url, found in sources.items() if problem(url)]
-    assert_rows(checks.missing_detail_pages(spark, site.path), expected)
+    return [(url, problem(url), len(found), min(found)) for url, found in sources.items() if problem(url)]
+
+
+def test_unusable_detail_pages_are_listed_with_their_problem(spark, site):
+    assert_rows(checks.missing_detail_pages(spark, site.path), unusable_pages(site))
+
+
+def test_unusable_detail_pages_are_queued_again(spark, site):
+    before = {row.url: row for row in site.rows("crawl_urls")}
+    queued = {
+        url: (url, before.get(url, before[source]).user_id, False, None) for url, *_, source in unusable_pages(site)
+    }
+    assert_rows(crawl.requeue_unusable_pages(spark, site.path), (before | queued).values())
 
 
 def test_stated_group_totals_are_checked(spark, site):

@@ -9,7 +9,8 @@ from types import SimpleNamespace
 import pytest
 
 from tallyweek.operators.frames import small_frame
-from tallyweek.sources import scratch, versioned
+from tallyweek.runtime import scratch
+from tallyweek.sources import versioned
 from tallyweek.sources.csv_files import write_csv
 from tallyweek.sources.versioned import AppendTable, KeyedTable
 from tests.support import assert_rows, rows_of

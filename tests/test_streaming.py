@@ -15,7 +15,6 @@ from tests.support import assert_matches_sql, assert_rows, write_rows
 def deliver(spark, tmp_path, out_dir):
     """Add one file of rows to a table that is a folder, and run a streaming job over what is new."""
     folder = tmp_path / "data"
-    write_rows(folder / "crawl_urls.parquet", "crawl_urls", [])
 
     def run(job, table: str, *rows: tuple):
         files = folder / f"{table}.parquet"

@@ -4,11 +4,12 @@ import json
 from collections import Counter
 from pathlib import Path
 
-from tallyweek.plans import updates
+from tallyweek.plans import checks, timeseries, updates
 from tallyweek.plans.updates_sql import REFRESHED_WEEKLY_REPUTATION_SQL
 from tallyweek.sources.tables import SiteData
 from tests import brute_force as brute
-from tests.support import assert_matches_sql, assert_rows, report, rows_of
+from tests.odd_site import HOST, day_path, page, page_row
+from tests.support import assert_matches_sql, assert_rows, report, rows_of, write_rows
 
 
 def upserted(stored: list, delivered: list[tuple]) -> list[tuple]:
@@ -38,6 +39,17 @@ def delivered_posts(site) -> list[tuple]:
     ]
 
 
+def delivered_votes(site) -> list[tuple]:
+    return [
+        (
+            *brute.integers(fields, "Id PostId VoteTypeId"),
+            fields.get("CreationDate"),
+            *brute.integers(fields, "UserId BountyAmount"),
+        )
+        for fields in brute.last_records(site, "Votes").values()
+    ]
+
+
 def appended_history(site) -> list[tuple]:
     rows = {
         history_id: (
@@ -60,6 +72,35 @@ def test_posts_are_upserted(spark, site):
     assert_rows(updates.upsert_posts_dump(spark, site.path), upserted(site.rows("site_posts"), delivered_posts(site)))
 
 
+def test_votes_are_upserted(spark, site):
+    assert_rows(updates.upsert_votes_dump(spark, site.path), upserted(site.rows("site_votes"), delivered_votes(site)))
+
+
+def test_a_folder_of_raw_files_becomes_a_data_folder(spark, tmp_path):
+    # A dump and a page made up for the test.
+    records = {
+        "Users": 'Id="7" Reputation="1000"',
+        "Posts": 'Id="1" PostTypeId="1" OwnerUserId="7" CreationDate="2008-07-28"',
+        "Votes": 'Id="1" PostId="2"',
+        "PostHistory": 'Id="1" PostId="1" UserId="8"',
+    }
+    for table, attributes in records.items():
+        (tmp_path / f"{table}.xml").write_text(f"<row {attributes} />")
+    write_rows(tmp_path / "crawl_urls.parquet", "crawl_urls", [(HOST + day_path(7, 1), 7, True, page(page_row()))])
+    folder = str(tmp_path)
+    for job in (
+        updates.upsert_users_dump,
+        updates.upsert_posts_dump,
+        updates.upsert_votes_dump,
+        updates.append_post_history_dump,
+        updates.merge_recrawled_events,
+    ):
+        job(spark, folder, folder)
+    series = timeseries.read_panel(spark, folder).dense()
+    assert_rows(series.select("user_id", "week_id", "question", "repsum"), [(7, 0, 1, 0), (7, 1, 0, 10)])
+    assert_rows(checks.check_references(spark, folder), [("site_votes.post_id", 2, 1), ("post_history.user_id", 8, 1)])
+
+
 def test_a_stopped_upsert_leaves_the_old_users_and_reruns_agree(spark, odd_site, out_dir, stop_at_write):
     with stop_at_write("site_users/.*changes"):
         updates.upsert_users_dump(spark, odd_site.path, out_dir)
