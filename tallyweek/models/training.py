@@ -23,7 +23,7 @@ def feature_array(features: Sequence[str]) -> Column:
 
 
 def fit(examples: DataFrame, feature_count: int, family: str, path: str) -> Model:
-    """Fit a linear model to (features, label), save it at ``path`` and return the saved copy.
+    """Fit a linear model to (features, label), save it at the new ``path`` and return the saved copy.
 
     Two blank examples, labelled 0 and 1, act as a faint prior: a young site with no history, or with only
     one outcome so far, still gets a finite model.
@@ -32,7 +32,7 @@ def fit(examples: DataFrame, feature_count: int, family: str, path: str) -> Mode
         f"array_repeat(0D, {feature_count}) AS features", "double(id) AS label"
     )
     rows = _vectorized(stack(examples.selectExpr("features", "double(label) AS label"), prior))
-    GeneralizedLinearRegression(family=family, regParam=_PENALTY).fit(rows).write().overwrite().save(path)
+    GeneralizedLinearRegression(family=family, regParam=_PENALTY).fit(rows).save(path)
     return Model.load(path)
 
 

@@ -27,6 +27,8 @@ _TERMS = [f"term_{step}" for step in range(_COMBINED_STEPS + 1)]
 
 def expertise_scores(links: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
     """(user_id, answers_given, answers_received, expertise), with scores that add up to 1."""
+    if not 0 < damping < 1:
+        raise ValueError("damping must lie strictly between 0 and 1")
     links, link_count = materialize_counted(links)
     ends = links.selectExpr("stack(2, source, 0L, weight, target, weight, 0L) AS (source, given, received)")
     users = materialize(ends.groupBy("source").agg(F.expr("sum(given) AS given"), F.expr("sum(received) AS received")))

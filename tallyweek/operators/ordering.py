@@ -8,20 +8,20 @@ from pyspark.sql import functions as F
 from tallyweek.functions.times import utc_date
 from tallyweek.operators.frames import small_frame, stack
 from tallyweek.operators.skew import skew_join
-from tallyweek.runtime.scratch import materialize
+from tallyweek.runtime.scratch import checkpoint
 
 # Columns, each with an aggregate that can be applied to its own partial results, such as sum or max.
 Totals = Mapping[str, Callable[[str], Column]]
 
 
 def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number the rows from 0, without gaps, in the ascending order of columns that identify a row.
+    """Sort the rows by columns that identify a row, and number them from 0 without gaps.
 
     Each range of the sorted rows is numbered by itself and then shifted by the sizes of the ranges before
     it. Only those sizes, one per shuffle partition, are collected.
     """
     in_ranges = rows.orderBy(*order)
-    numbered = materialize(
+    numbered = checkpoint(
         in_ranges.selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _number")
     )
     shifts, rows_before = [], 0

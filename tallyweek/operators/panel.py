@@ -59,12 +59,19 @@ class Panel:
         return fill_weeks(cells, self.last_week, METRICS, from_week_zero=True).where("week_id >= 0")
 
     def by_user(self, columns: Sequence[str] = METRICS) -> DataFrame:
-        """One row per poster with ``cells``, their active weeks in order, from which ``line`` makes arrays."""
+        """The posters in ascending order, each with ``cells``: their active weeks, which ``line`` fills out.
+
+        One range shuffle serves both the grouping and the order.
+        """
         cell = f"IF(week_id >= 0, struct(week_id, {', '.join(columns)}), NULL)"
-        users = self.activity.groupBy("user_id").agg(
-            F.expr(f"sort_array(collect_list({cell})) AS cells"), F.max("posts").alias("most_posts")
+        return (
+            self.activity.repartitionByRange("user_id")
+            .groupBy("user_id")
+            .agg(F.expr(f"sort_array(collect_list({cell})) AS cells"), F.max("posts").alias("most_posts"))
+            .where("most_posts > 0")
+            .drop("most_posts")
+            .sortWithinPartitions("user_id")
         )
-        return users.where("most_posts > 0").drop("most_posts")
 
     def line(self, column: str) -> Column:
         """Over ``by_user``: the column's value in each of the ``week_count`` weeks."""

@@ -13,7 +13,7 @@ from tallyweek.operators.layouts import LARGE_TEXTS
 from tallyweek.runtime.files import run_together, write_report
 from tallyweek.runtime.scratch import output_folder
 from tallyweek.sources.json_lines import json_path
-from tallyweek.sources.lines import read_dump_lines, read_export_lines
+from tallyweek.sources.lines import read_dump_lines, read_export_lines, read_stored_dump_lines
 from tallyweek.sources.tables import write_table
 
 
@@ -91,7 +91,7 @@ def load_inferred_dump(
 ) -> DataFrame:
     """Load any dump table, without its large texts, into a Parquet table with a column for every attribute."""
     records = dump.inferred_records(read_dump_lines(spark, data_dir, table), LARGE_TEXTS.get(table, ()))
-    return write_table(records, output_folder(spark, out_dir), table)
+    return write_table(records, output_folder(spark, out_dir), f"inferred_{table}")
 
 
 def quarantine_dump_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -102,7 +102,7 @@ def quarantine_dump_lines(spark: SparkSession, data_dir: str, out_dir: str | Non
     """
     out_dir = output_folder(spark, out_dir)
     key = ["line_id", "dump_table"]
-    lines = read_dump_lines(spark, data_dir)
+    lines = read_stored_dump_lines(spark, data_dir)
     inspected = dump.inspect_lines(lines)
     quarantined = write_table(dump.faulty_lines(inspected).join(lines, key), f"{out_dir}/quarantine", "dump_lines")
     clean = lines.where(~dump.is_harmless()).join(quarantined, key, "left_anti")

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import asdict
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -74,10 +75,11 @@ def _backtest(
     predictions: Callable[[DataFrame, DataFrame, str], DataFrame],
     quality: Callable[[DataFrame], dict],
 ) -> DataFrame:
-    """Save ``<name>_model``, write its held-out ``<name>_predictions`` and report their quality."""
+    """Add a dated model to ``models``, write its held-out ``<name>_predictions`` and report their quality."""
     out_dir = output_folder(spark, out_dir)
     data = SiteData(spark, data_dir)
-    predicted = predictions(data.posts(), data.events(), f"{out_dir}/{name}_model")
+    model_path = f"{out_dir}/models/{name}-{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
+    predicted = predictions(data.posts(), data.events(), model_path)
     written = write_table(predicted, out_dir, f"{name}_predictions")
     write_report(spark, out_dir, name, quality(written))
     return written

@@ -38,13 +38,12 @@ def write_users(users: DataFrame, out_dir: str) -> DataFrame:
     table = users.selectExpr(
         "user_id", "reputation AS user_rep", "creation_time", "last_access_time", "creation_week", "last_access_week"
     )
-    numbered = with_position(table, ["creation_time", "user_id"], "signup_position")
-    return write_csv(numbered.orderBy("signup_position"), out_dir, "users")
+    return write_csv(with_position(table, ["creation_time", "user_id"], "signup_position"), out_dir, "users")
 
 
 def write_matrices(panel: Panel, out_dir: str) -> None:
     """Write the eight matrices, users ascending. Only sparse cells are sorted; zeros are added while writing."""
-    users = checkpoint(panel.by_user().orderBy("user_id"))
+    users = checkpoint(panel.by_user())
     writes = [
         partial(write_matrix, users, panel.line(metric), panel.week_count, out_dir, f"weekly_{name}")
         for metric, name in MATRIX_NAMES.items()

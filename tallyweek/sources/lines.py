@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweek.runtime.files import matching
+from tallyweek.runtime.scratch import materialize
 from tallyweek.sources.tables import SiteData
 
 
@@ -30,6 +31,12 @@ def read_dump_lines(spark: SparkSession, folder: str, table: str | None = None)
     return _read_labelled(spark, folder, rf"({name})\.xml", "dump_table")
 
 
+def read_stored_dump_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All dump lines, for a job that reads them twice. Two scans of a file may split, and so number, it anew."""
+    lines = read_dump_lines(spark, folder)
+    return lines if SiteData(spark, folder).has("dump_lines") else materialize(lines)
+
+
 def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of numbered event exports: ``rep_json_lines.parquet``, or files such as ``Reps-1.json``."""
     data = SiteData(spark, folder)

@@ -12,6 +12,15 @@ from tallyweek.operators import skew
 from tests.odd_site import odd_tables
 from tests.support import Site
 
+# The tests spend their time on starting jobs, not on rows. None of these settings changes a plan.
+_FOR_MANY_TINY_JOBS = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.buffer.pageSize": "1m",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def pytest_addoption(parser):
     parser.addoption("--tables", default="sf0.001", help="the folder in TEST_DATA_DIR that jobs are checked on")
@@ -27,7 +36,7 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "4g")
         .config("spark.sql.session.timeZone", "Australia/Adelaide")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=_FOR_MANY_TINY_JOBS)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

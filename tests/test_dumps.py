@@ -143,6 +143,13 @@ def test_every_dump_line_is_harmless_quarantined_or_clean(spark, site, out_dir):
     assert Counter({(table["dump_table"], kind): table[kind] for table in reported for kind in kinds}) == counts
 
 
+def test_files_are_quarantined_table_by_table(spark, tmp_path):
+    (tmp_path / "Users.xml").write_text('<row Id="1" Was="old"/>\n<row Id="01"/>')
+    (tmp_path / "Votes.xml").write_text('<row Id="1"/>\n<row/>')
+    faulty = dumps.quarantine_dump_lines(spark, str(tmp_path)).drop("line_id")
+    assert_rows(faulty, [("Users", "superseded", '<row Id="1" Was="old"/>'), ("Votes", "no_id", "<row/>")])
+
+
 def test_export_lines_that_are_no_events_are_quarantined_unchanged(spark, site, out_dir):
     loaded = {event.line_id for event in rows_of(dumps.load_reputation_json(spark, site.path, out_dir))}
     others = [line for line in site.rows("rep_json_lines") if line.line_id not in loaded]

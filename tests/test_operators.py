@@ -40,7 +40,7 @@ def test_positions_have_no_gaps_across_partitions(spark, settings):
     settings("spark.sql.adaptive.coalescePartitions.enabled", False)
     rows = spark.range(1_000).selectExpr("IF(id % 3 = 0, 5, hash(id) % 9) AS rank", "id")
     expected = [(*row, position) for position, row in enumerate(sorted(rows_of(rows)))]
-    assert_rows(with_position(rows, ["rank", "id"], "position"), expected)
+    assert rows_of(with_position(rows, ["rank", "id"], "position")) == expected
 
 
 def test_running_totals_carry_over_days_and_merge_equal_times(spark):
