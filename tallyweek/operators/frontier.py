@@ -92,9 +92,9 @@ def refused_responses(responses: DataFrame) -> DataFrame:
     return refused.groupBy("url", "status").agg(F.count("*").alias("response_count"))
 
 
-def distinct_attempts(responses: DataFrame) -> DataFrame:
-    """The log without rows that were delivered twice. A digest stands in for the body in the shuffle."""
-    return responses.withColumn("body", F.unhex(F.sha2("body", 256))).distinct().drop("body")
+def with_body_digest(responses: DataFrame) -> DataFrame:
+    """Replace each body by its SHA-256, so that rows delivered twice can be found without shuffling pages."""
+    return responses.withColumn("body", F.unhex(F.sha2("body", 256)))
 
 
 def progress(urls: DataFrame) -> DataFrame:

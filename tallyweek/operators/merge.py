@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweek.operators.frames import null_safe_join, stack
+from tallyweek.operators.ordering import Totals
 from tallyweek.runtime.scratch import materialize
 
 # Copies of one row that a single task writes out.
@@ -35,6 +36,13 @@ def field_changes(before: DataFrame, after: DataFrame, key: str, fields: Sequenc
     return compared.where("NOT old_value <=> new_value")
 
 
+def added_up(stored: DataFrame, increments: DataFrame, key: Sequence[str], totals: Totals) -> DataFrame:
+    """The new totals of the keys in ``increments``, after taking in what is stored for them."""
+    touched = null_safe_join(stored, increments, key, "left_semi")
+    merged = [aggregate(name).alias(name) for name, aggregate in totals.items()]
+    return stack(touched, increments).groupBy(*key).agg(*merged)
+
+
 def missing_copies(stored: DataFrame, found: DataFrame) -> DataFrame:
     """The rows to add to ``stored`` so that it has each row at least as often as ``found`` does.
 

@@ -12,7 +12,7 @@ from tallyweek.functions.times import parse_time, utc_date
 from tallyweek.operators import dump, merge, pages, weekly
 from tallyweek.operators.exports import exported_events
 from tallyweek.operators.facts import of_users, with_integer_delta
-from tallyweek.operators.frames import null_safe_join, stack
+from tallyweek.operators.frames import stack
 from tallyweek.runtime.files import exists, write_report
 from tallyweek.runtime.scratch import materialize, output_folder
 from tallyweek.site import BASE_URL, MIN_REPUTATION
@@ -126,22 +126,9 @@ def refresh_weekly_reputation(
     lines = read_export_lines(spark, data_dir).where(~F.col("export_no").isin(applied))
     waiting = sorted(row.export_no for row in lines.select("export_no").distinct().collect())
     counts = materialize(of_users(weekly.event_counts(exported_events(lines), "export_no"), users))
+    totals = {"event_count": F.sum, "delta_sum": F.sum, "last_export": F.max}
     for number in waiting:
         export = counts.where(f"export_no = {number}").withColumnRenamed("export_no", "last_export")
-        table.upsert(_added_up(table.read(), export), f"export-{number}")
+        table.upsert(merge.added_up(table.read(), export, table.key, totals), f"export-{number}")
     write_report(spark, out_dir, "weekly_reputation", {"applied_before": applied, "applied_now": waiting})
     return table.read()
-
-
-def _added_up(stored: DataFrame, export: DataFrame) -> DataFrame:
-    """The rows of an export's groups after adding what is stored for them."""
-    touched = null_safe_join(stored, export, weekly.EVENT_KEY, "left_semi")
-    return (
-        stack(touched, export)
-        .groupBy(*weekly.EVENT_KEY)
-        .agg(
-            F.expr("sum(event_count) AS event_count"),
-            F.expr("sum(delta_sum) AS delta_sum"),
-            F.expr("max(last_export) AS last_export"),
-        )
-    )

@@ -9,15 +9,19 @@ from pyspark.sql import functions as F
 
 from tallyweek.functions.links import is_accepted
 from tallyweek.functions.values import total
-from tallyweek.operators import dump, facts, frontier, weekly
+from tallyweek.operators import dump, facts, frontier, merge, weekly
 from tallyweek.operators.exports import exported_events
-from tallyweek.runtime.scratch import output_folder
+from tallyweek.runtime.scratch import materialize, output_folder
 from tallyweek.site import MIN_REPUTATION
 from tallyweek.sources.tables import SiteData
-from tallyweek.streaming.runner import BATCHES, maintain, read_stream
+from tallyweek.sources.versioned import KeyedTable
+from tallyweek.streaming.runner import BATCHES, catch_up, maintain, read_stream
 
 THROTTLED = 429
 
+_HEALTH_COUNTS = ("attempt_count", "accepted_count", "throttled_count", "transport_failures", "other_errors")
+_HEALTH_SCHEMA = ", ".join(["window_start timestamp_ltz", *(f"{name} bigint" for name in _HEALTH_COUNTS)])
+
 
 def stream_dump_votes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
@@ -26,7 +30,7 @@ def stream_dump_votes(
     out_dir = output_folder(spark, out_dir)
     lines = read_stream(spark, data_dir, "dump_lines", out_dir, batches).where("dump_table = 'Votes'")
     votes = facts.with_creation_time(dump.latest_records(lines, "Votes")).drop("creation_date")
-    return maintain(votes, out_dir, "votes", ["vote_id"])
+    return maintain(votes, f"{out_dir}/live_votes", ["vote_id"])
 
 
 def stream_weekly_metrics(
@@ -44,7 +48,7 @@ def stream_weekly_metrics(
     posts = facts.post_facts(read_stream(spark, data_dir, "site_posts", out_dir, batches))
     events = facts.event_facts(read_stream(spark, data_dir, "rep_events", out_dir, batches))
     metrics = weekly.weekly_activity(facts.of_people(posts), facts.of_people(events)).drop("posts", "events")
-    stored = maintain(metrics, out_dir, "weekly_metrics", ["user_id", "week_id"])
+    stored = maintain(metrics, f"{out_dir}/weekly_metrics", ["user_id", "week_id"])
     return facts.of_users(stored, SiteData(spark, data_dir).established(min_rep))
 
 
@@ -60,7 +64,7 @@ def stream_reputation_totals(
         F.expr("max(IF(event_time IS NULL, NULL, struct(event_time, line_id, rep_text))) AS latest"),
     )
     totals = users.selectExpr("*", "latest.event_time AS last_event_at", "latest.rep_text AS last_rep_text")
-    return maintain(totals.drop("latest"), out_dir, "reputation_totals", ["user_id"])
+    return maintain(totals.drop("latest"), f"{out_dir}/reputation_totals", ["user_id"])
 
 
 def stream_fetch_health(
@@ -68,16 +72,37 @@ def stream_fetch_health(
 ) -> DataFrame:
     """Count distinct fetch attempts by outcome in one-hour windows that start every quarter hour."""
     out_dir = output_folder(spark, out_dir)
-    attempts = frontier.distinct_attempts(read_stream(spark, data_dir, "crawl_responses", out_dir, batches))
+    table = KeyedTable(spark, f"{out_dir}/fetch_health", _HEALTH_SCHEMA, ["window_start"])
+
+    def store(attempts: DataFrame, label: str) -> None:
+        increments = materialize(fetch_health(attempts))
+        table.upsert(merge.added_up(table.read(), increments, table.key, dict.fromkeys(_HEALTH_COUNTS, F.sum)), label)
+
+    responses = read_stream(spark, data_dir, "crawl_responses", out_dir, batches)
+    return catch_up(_first_deliveries(frontier.with_body_digest(responses)), table, store, "update")
+
+
+def fetch_health(attempts: DataFrame) -> DataFrame:
+    """The attempts by outcome in each sliding window that has any."""
     windows = attempts.groupBy(F.window("fetched_at", "1 hour", "15 minutes")).agg(
         F.count("*").alias("attempt_count"),
         F.count_if(is_accepted("status")).alias("accepted_count"),
         F.expr(f"count_if(status = {THROTTLED}) AS throttled_count"),
         F.expr("count_if(status IS NULL) AS transport_failures"),
     )
-    health = windows.selectExpr(
+    return windows.selectExpr(
         "window.start AS window_start",
         *windows.columns[1:],
         "attempt_count - accepted_count - throttled_count - transport_failures AS other_errors",
     )
-    return maintain(health, out_dir, "fetch_health", ["window_start"])
+
+
+def _first_deliveries(stream: DataFrame) -> DataFrame:
+    """In update mode: each distinct row once, in the batch that first brings it.
+
+    ``dropDuplicates`` would send every copy of a row to one task, whereas an aggregate merges them beforehand.
+    On a stream, the current time is that of the batch, and stays so when the batch is run again.
+    """
+    stamped = stream.selectExpr("*", "current_timestamp() AS batch_time")
+    rows = stamped.groupBy(*stream.columns).agg(F.expr("min(batch_time) = max(batch_time) AS in_one_batch"))
+    return rows.where("in_one_batch").drop("in_one_batch")

@@ -39,8 +39,8 @@ def stream_frontier_updates(
     def store(responses: DataFrame, label: str) -> None:
         table.upsert(url_changes(table.read(), responses, base_url), label)
 
-    catch_up(read_stream(spark, data_dir, "crawl_responses", out_dir, batches), f"{table.path}/_checkpoint", store)
-    return table.read().select(*frontier.URL_COLUMNS)
+    stream = read_stream(spark, data_dir, "crawl_responses", out_dir, batches)
+    return catch_up(stream, table, store).select(*frontier.URL_COLUMNS)
 
 
 def url_changes(stored: DataFrame, responses: DataFrame, base_url: str = BASE_URL) -> DataFrame:
@@ -86,8 +86,7 @@ def stream_page_events(
     if not tables.events.exists():
         tables.start_from(pages.stored_pages(SiteData(spark, data_dir).table_or_empty("crawl_urls")))
     responses = read_stream(spark, data_dir, "crawl_responses", out_dir, batches).where(holds_events("url"))
-    catch_up(responses, f"{tables.events.path}/_checkpoint", tables.add_responses)
-    return tables.events.read().drop("page_url")
+    return catch_up(responses, tables.events, tables.add_responses).drop("page_url")
 
 
 class LiveEvents:

@@ -46,8 +46,7 @@ def stream_quick_answers(
 
     posts = facts.post_facts(read_stream(spark, data_dir, "site_posts", out_dir, batches))
     dated = facts.with_readable(posts.where(f"post_type_id IN ({QUESTION}, {ANSWER})"), "created_at")
-    catch_up(dated, f"{pairs.path}/_checkpoint", store)
-    return pairs.read()
+    return catch_up(dated, pairs, store)
 
 
 def quick_pairs(asking: DataFrame, answering: DataFrame) -> DataFrame:
@@ -79,11 +78,10 @@ def stream_editing_sessions(
     )
 
     def store(batch: DataFrame, label: str) -> None:
-        if not sessions.has(label):
-            new = spans.append(_merged(batch, "user_id", "slot", "post_id"), label)
-            parts = materialize(_parts_of_changed_sessions(sessions.read(), new))
-            changed = _with_post_count(_merged(parts, "user_id", "session"), spans.read())
-            sessions.upsert(changed, label, removed=parts.where("NOT is_new"))
+        new = spans.append(_merged(batch, "user_id", "slot", "post_id"), label)
+        parts = materialize(_parts_of_changed_sessions(sessions.read(), new))
+        changed = _with_post_count(_merged(parts, "user_id", "session"), spans.read())
+        sessions.upsert(changed, label, removed=parts.where("NOT is_new"))
 
     history = read_stream(spark, data_dir, "post_history", out_dir, batches)
     edits = facts.with_creation_time(facts.of_people(history).where(F.col("history_type_id").isin(*EDITS)))
@@ -95,8 +93,7 @@ def stream_editing_sessions(
         "created_at AS last_edit_at",
         "1 AS edit_count",
     )
-    catch_up(edits, f"{sessions.path}/_checkpoint", store)
-    return sessions.read()
+    return catch_up(edits, sessions, store)
 
 
 def _slot(time: str) -> str:

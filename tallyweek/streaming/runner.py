@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyweek.runtime.files import extent, run_once
 from tallyweek.runtime.scratch import is_local
 from tallyweek.sources.tables import SCHEMAS, SiteData
-from tallyweek.sources.versioned import KeyedTable
+from tallyweek.sources.versioned import AppendTable, KeyedTable
 
 # The number of batches in which a backlog is worked off, unless that would make them too large.
 BATCHES = 3
@@ -45,26 +45,46 @@ def read_stream(spark: SparkSession, data_dir: str, table: str, out_dir: str, ba
 
 
 def catch_up(
-    stream: DataFrame, checkpoint: str, store: Callable[[DataFrame, str], object], output_mode: str = "append"
-) -> None:
-    """Call ``store(batch, label)`` for each batch that is waiting, and return when none is left.
-
-    After a stop Spark delivers the unfinished batch again under the same label. Stored tables ignore a label
-    that they have, so every batch takes effect exactly once.
+    stream: DataFrame,
+    table: AppendTable | KeyedTable,
+    store: Callable[[DataFrame, str], object],
+    output_mode: str = "append",
+) -> DataFrame:
+    """Call ``store(batch, label)`` for each batch that is waiting, and return ``table`` when none is left.
+
+    ``store`` must end by changing ``table`` under the label. After a stop Spark delivers the unfinished batch
+    again under the same label, and stored tables ignore a label that they have, so every batch takes effect
+    exactly once. The stream's checkpoint lies in the table's folder, so the two cannot be parted.
     """
-    spark = stream.sparkSession
+
+    def store_once(batch: DataFrame, number: int) -> None:
+        label = f"batch-{number}"
+        if table.has(label):
+            # The rows are stored, but Spark saves a batch's state only when the batch is computed.
+            batch.write.format("noop").mode("append").save()
+        else:
+            store(batch, label)
+
     writer = (
         stream.writeStream.outputMode(output_mode)
-        .foreachBatch(lambda batch, number: store(batch, f"batch-{number}"))
-        .option("checkpointLocation", checkpoint)
+        .foreachBatch(store_once)
+        .option("checkpointLocation", f"{table.path}/_checkpoint")
         .trigger(availableNow=True)
     )
-    with _state_defaults(spark):
+    with _state_defaults(stream.sparkSession):
         query = writer.start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
+    return table.read()
+
+
+def maintain(aggregate: DataFrame, path: str, key: Sequence[str]) -> DataFrame:
+    """Upsert the rows that each batch changes in a streaming aggregate into the table at ``path``."""
+    schema = ", ".join(f"{name} {kind}" for name, kind in aggregate.dtypes)
+    table = KeyedTable(aggregate.sparkSession, path, schema, key)
+    return catch_up(aggregate, table, table.upsert, "update")
 
 
 @contextmanager
@@ -82,19 +102,3 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
     finally:
         for name in unset:
             spark.conf.unset(name)
-
-
-def maintain(aggregate: DataFrame, out_dir: str, name: str, key: Sequence[str]) -> DataFrame:
-    """Upsert the rows that each batch changes in a streaming aggregate into ``<out_dir>/<name>``."""
-    spark, schema = aggregate.sparkSession, ", ".join(" ".join(column) for column in aggregate.dtypes)
-    table = KeyedTable(spark, f"{out_dir}/{name}", schema, key)
-
-    def store(changed: DataFrame, label: str) -> None:
-        if table.has(label):
-            # The rows are stored, but Spark saves a batch's state only when the batch is computed.
-            changed.write.format("noop").mode("append").save()
-        else:
-            table.upsert(changed, label)
-
-    catch_up(aggregate, f"{table.path}/_checkpoint", store, "update")
-    return table.read()

@@ -69,7 +69,7 @@ def coverage(established: DataFrame, urls: DataFrame) -> DataFrame:
 def failed_fetches(responses: DataFrame) -> DataFrame:
     """Per URL with a failed attempt: how often it failed, and when it first succeeded afterwards."""
     attempts, attempt_count = materialize_counted(
-        frontier.distinct_attempts(responses).withColumn("failed", ~is_accepted("status"))
+        frontier.with_body_digest(responses).distinct().drop("body").withColumn("failed", ~is_accepted("status"))
     )
     failing = (
         attempts.groupBy("url")

@@ -36,7 +36,7 @@ def test_the_last_record_of_each_vote_wins_over_several_batches(spark, site, out
         for fields in brute.last_records(site, "Votes").values()
     ]
     assert_rows(aggregates.stream_dump_votes(spark, site.path, out_dir), expected)
-    assert len(list(Path(out_dir).glob("votes/*batch-*"))) == 3
+    assert len(list(Path(out_dir).glob("live_votes/*batch-*"))) == 3
 
 
 def test_streamed_pages_give_the_events_of_all_pages_together(spark, shared_site):
