@@ -20,7 +20,9 @@ SWEEPS_PER_LEVEL = 6
 # Modularity that is not worth another sweep or level.
 MIN_GAIN = 0.002
 
-# A network without clear communities has many poor local optima, so there the search is tried again.
+# In a small network without clear communities a few early moves decide the outcome, so there the search is
+# tried again. In a large one such luck evens out.
+SMALL_NETWORK_USERS = 1_000
 CLEAR_MODULARITY = 0.3
 ATTEMPTS = 3
 
@@ -44,7 +46,7 @@ def find_communities(links: DataFrame, seed: int = 0) -> tuple[DataFrame, float]
         groups, gain = _search(graph, users, user_count, total_weight, f"{seed}, {attempt}")
         modularity = gain - squares / total_weight**2
         attempts.append((groups, modularity))
-        if modularity >= CLEAR_MODULARITY:
+        if modularity >= CLEAR_MODULARITY or user_count > SMALL_NETWORK_USERS:
             break
     groups, modularity = max(attempts, key=itemgetter(1))
     return memberships(groups, user_count, "community"), modularity

@@ -3,18 +3,16 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyweek.operators.frames import small_frame
-
 # A key is never cut into slices smaller than this many rows.
 MIN_SLICE_ROWS = 50_000
 
 SAMPLE_FRACTION = 0.002
 _SLICES_PER_PARTITION = 4
 
-# Number of slices by the hash of a key.
+# Number of slices by the hash of a key, largest first.
 HotKeys = dict[int, int]
 
 
@@ -58,12 +56,15 @@ def skew_join(
     hot = hot_keys(rows, key) if hot is None else hot
     if not hot:
         return rows.join(lookup, list(key), how)
-    slices = F.broadcast(small_frame(rows.sparkSession, hot.items(), "_hash bigint, _slices bigint"))
+    slices = _slices_of(key, hot)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by, F.spark_partition_id()), slices))
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
+    return salted.join(repeated, [*key, "_salt"], how).drop("_salt")
 
-    def with_slices(side: DataFrame) -> DataFrame:
-        return side.withColumn("_hash", F.xxhash64(*key)).join(slices, "_hash", "left").fillna({"_slices": 1})
 
-    salted = with_slices(rows).withColumn("_salt", F.pmod(F.xxhash64(*spread_by, F.spark_partition_id()), "_slices"))
-    repeated = with_slices(lookup).withColumn("_salt", F.expr("explode(sequence(0, _slices - 1))"))
-    joined = salted.join(repeated.drop("_hash", "_slices"), [*key, "_salt"], how)
-    return joined.drop("_hash", "_slices", "_salt")
+def _slices_of(key: Sequence[str], hot: HotKeys) -> Column:
+    """The number of slices of a row's key. Spark searches a map in order, so a set screens the rows first."""
+    key_hash = f"xxhash64({', '.join(key)})"
+    hashes = ", ".join(f"{value}L" for value in hot)
+    entries = ", ".join(f"{value}L, {slices}L" for value, slices in hot.items())
+    return F.expr(f"IF({key_hash} IN ({hashes}), map({entries})[{key_hash}], 1L)")

@@ -20,6 +20,12 @@ def test_salting_does_not_change_a_join(spark, eager_salting, how):
     assert_rows(skew_join(rows, lookup, ["key"], ["id"], how), rows_of(rows.join(lookup, "key", how)))
 
 
+def test_thousands_of_keys_can_be_hot(spark):
+    hot = dict(spark.range(5_000).selectExpr("xxhash64(id)", "3").collect())
+    rows = spark.range(30_000).selectExpr("id", "id % 10000 AS key")
+    assert skew_join(rows, spark.range(10_000).toDF("key"), ["key"], ["id"], hot=hot).count() == 30_000
+
+
 def test_a_full_join_cannot_be_salted(spark):
     with pytest.raises(ValueError, match="full"):
         skew_join(spark.range(1), spark.range(1), ["id"], ["id"], "full")
