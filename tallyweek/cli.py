@@ -27,6 +27,7 @@ _ARGUMENT_STYLES = {
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per job, described by the job's own docstring and signature."""
     parser = argparse.ArgumentParser(prog="tallyweek", description="Run one job on a data folder.")
     commands = parser.add_subparsers(dest="command", metavar="JOB", required=True)
     for name, job in COMMANDS.items():
@@ -51,6 +52,7 @@ def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one job, then save its result or show its first rows."""
     options = vars(build_parser().parse_args(arguments))
     name, save = options.pop("command"), options.pop("save")
     logging.basicConfig(format="%(asctime)s %(message)s")

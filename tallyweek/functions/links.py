@@ -64,6 +64,7 @@ def find_links(
 
 
 def user_in_url(url: ColumnOrName) -> Column:
+    """The first user that the URL names, else null."""
     return parse_integer(F.regexp_extract(url, _USER_ID, 1))
 
 
@@ -73,6 +74,7 @@ def linked_post_type(link: ColumnOrName) -> Column:
 
 
 def linked_post_id(link: ColumnOrName) -> Column:
+    """The id of the post whose type ``linked_post_type`` gives, else null."""
     answer = F.nullif(F.regexp_extract(link, _ANSWER_ID, 1), F.lit(""))
     question = F.nullif(F.regexp_extract(link, _QUESTION_ID, 1), F.lit(""))
     return F.coalesce(answer, question).try_cast("bigint")

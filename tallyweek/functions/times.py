@@ -45,6 +45,7 @@ def week_of(time: ColumnOrName, first_week_start: date = FIRST_WEEK_START) -> Co
 
 
 def utc_date(time: ColumnOrName) -> Column:
+    """The day in UTC. A cast would give the day in the session's zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(time) / (DAY // SECOND)))
 
 

@@ -18,6 +18,7 @@ def as_column(value: ColumnOrName) -> Column:
 
 
 def matches(text: ColumnOrName, pattern: str) -> Column:
+    """Whether the Java regular expression is found in the text."""
     return F.regexp_like(text, F.lit(pattern))
 
 

@@ -14,7 +14,8 @@ from tallyweek.runtime.scratch import materialize_with
 
 Model = GeneralizedLinearRegressionModel
 
-_PENALTY = 1e-4
+# The ridge penalty weighs as much as one example, but never less than this.
+_MIN_PENALTY = 1e-4
 
 
 def feature_array(features: Sequence[str]) -> Column:
@@ -32,7 +33,8 @@ def fit(examples: DataFrame, feature_count: int, family: str, path: str) -> Mode
         f"array_repeat(0D, {feature_count}) AS features", "double(id) AS label"
     )
     rows = _vectorized(stack(examples.selectExpr("features", "double(label) AS label"), prior))
-    GeneralizedLinearRegression(family=family, regParam=_PENALTY).fit(rows).save(path)
+    penalty = max(1 / rows.count(), _MIN_PENALTY)
+    GeneralizedLinearRegression(family=family, regParam=penalty).fit(rows).save(path)
     return Model.load(path)
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyweek.functions.values import parse_tags, total
 from tallyweek.operators.facts import answers_with_question, of_users
-from tallyweek.operators.frames import stack
+from tallyweek.operators.frames import small_frame, stack
 from tallyweek.runtime.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -31,7 +31,7 @@ TARGET_QUALITY = 0.97
 
 BLOCK_SIZE = 512
 _AUDITED_USERS = 256
-_FIRST_PASSES = 8
+_PASSES_PER_STAGE = 8
 _SIGNATURE_TAGS = 4
 _TAGS_AT_ONCE = 2_048
 
@@ -60,16 +60,16 @@ def nearest_peers(
     audited = profiles.orderBy(F.xxhash64("user_id"), "user_id").limit(_AUDITED_USERS)
     attainable = _total_similarity(_best(_search_all(profiles, audited, peer_count), peer_count))
 
-    found = []
+    found = small_frame(profiles.sparkSession, [], _PAIR_SCHEMA)
     for stage in count():
-        passes = range(_FIRST_PASSES * stage, _FIRST_PASSES * (stage + 1))
+        passes = range(_PASSES_PER_STAGE * stage, _PASSES_PER_STAGE * (stage + 1))
         # Later stages look at wider blocks too, as far as a task's memory comfortably allows.
         candidates = _search_blocks(profiles, passes, peer_count, block_size * min(2**stage, 4))
-        found = [materialize(_best(stack(*found, candidates), peer_count))]
-        reached = _total_similarity(of_users(found[0], F.broadcast(audited)))
+        found = materialize(_best(stack(found, candidates), peer_count))
+        reached = _total_similarity(of_users(found, F.broadcast(audited)))
         log.info("peers after %d passes: similarity %.3f of %.3f", passes.stop, reached, attainable)
         if reached >= quality * attainable:
-            return found[0]
+            return found
 
 
 def _best(pairs: DataFrame, peer_count: int) -> DataFrame:
@@ -101,9 +101,9 @@ def _search_blocks(profiles: DataFrame, passes: range, peer_count: int, block_si
     """
     uniform = "(pmod(xxhash64(pass, tag), 1000000) + 0.5D) / 1000000"
     draws = f"zip_with(tags, weights, (tag, weight) -> struct(-ln({uniform}) / pow(weight, 2) AS turn, tag))"
-    signed = profiles.selectExpr("*", f"explode(sequence({passes.start}, {passes.stop - 1})) AS pass").selectExpr(
-        "*", f"concat_ws('<', string(pass), slice(sort_array({draws}).tag, 1, {_SIGNATURE_TAGS})) AS signature"
-    )
+    signature = f"concat_ws('<', string(pass), slice(sort_array({draws}).tag, 1, {_SIGNATURE_TAGS}))"
+    repeated = profiles.selectExpr("*", f"explode(sequence({passes.start}, {passes.stop - 1})) AS pass")
+    signed = repeated.withColumn("signature", F.expr(signature))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (block.best_in(block, peer_count) for block in _blocks(batches, block_size))

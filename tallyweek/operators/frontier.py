@@ -29,6 +29,7 @@ def start_urls(lines: DataFrame, base_url: str = BASE_URL) -> DataFrame:
 
 
 def rejected_start_lines(lines: DataFrame) -> DataFrame:
+    """The lines that are no integer, blank ones included."""
     return lines.where(parse_integer("line_text").isNull())
 
 
@@ -68,10 +69,14 @@ def winning_responses(responses: DataFrame) -> DataFrame:
     return _with_content(winners.select("url", "winner.*"))
 
 
-def fetched_pages(responses: DataFrame, base_url: str = BASE_URL) -> DataFrame:
-    """(url, content, links) from each URL's winning response. Links come from bodies that are not kept too."""
+def fetched_pages(responses: DataFrame, urls: DataFrame, base_url: str = BASE_URL) -> DataFrame:
+    """(url, content, links) from the winning response of each URL that ``urls`` does not have as downloaded.
+
+    Links also come from the bodies that are not kept as content.
+    """
+    winners = winning_responses(responses).join(urls.where("downloaded").select("url"), "url", "left_anti")
     links = find_links("body", base_url).getField("link_url")
-    return winning_responses(responses).select("url", "content", F.array_distinct(links).alias("links"))
+    return winners.select("url", "content", F.array_distinct(links).alias("links"))
 
 
 def crawl_changes(urls: DataFrame, known: DataFrame, pages: DataFrame) -> DataFrame:

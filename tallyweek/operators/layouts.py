@@ -8,6 +8,8 @@ from tallyweek.functions.values import parse_integer
 
 
 class Field(NamedTuple):
+    """An attribute as the site names it, with the name and Spark type of its column."""
+
     attribute: str
     column: str
     type: str

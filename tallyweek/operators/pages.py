@@ -55,6 +55,7 @@ def unfold_rows(parsed: DataFrame) -> DataFrame:
 
 
 def page_rows(pages: DataFrame) -> DataFrame:
+    """Parse (url, content) into the rows that ``unfold_rows`` describes. A malformed page gives none."""
     return unfold_rows(with_rows(pages))
 
 

@@ -37,8 +37,8 @@ def crawl(
     before added are looked up, since the other pending ones are known to have no page. Each crawl round is
     stored and reported before the next begins, and a restart carries on from the last stored one.
     """
-    fetched = materialize(frontier.fetched_pages(responses, base_url))
     changed = table.read()
+    fetched = materialize(frontier.fetched_pages(responses, changed, base_url))
     pending, downloaded, finished = changed.selectExpr(*frontier.TALLIES, "coalesce(max(fetch_round), 0)").first()
     for number in islice(count(finished + 1), max_rounds):
         seen = Observation()

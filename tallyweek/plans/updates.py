@@ -2,7 +2,7 @@
 
 A job keeps its table in ``out_dir``. The first run starts it from the data folder's table, or empty if there
 is none; later runs build on what is stored and write only what changed. With the data folder itself as
-``out_dir``, every other job sees the updated table.
+``out_dir``, the other batch jobs see the updated table.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -79,4 +79,5 @@ def materialize_with(rows: DataFrame, figure: Column) -> tuple[DataFrame, object
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like ``materialize``, and also return the number of rows."""
     return materialize_with(rows, F.count(F.lit(1)))

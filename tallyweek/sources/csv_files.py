@@ -25,6 +25,7 @@ def write_csv(rows: DataFrame, folder: str, name: str) -> DataFrame:
 
 
 def read_csv(spark: SparkSession, folder: str, name: str, schema: StructType | str) -> DataFrame:
+    """Read what ``write_csv`` wrote, telling null from empty text and keeping line breaks inside values."""
     reader = spark.read.schema(schema).options(**_DIALECT, multiLine="true", nullValue=_NEVER_WRITTEN)
     return reader.csv(f"{folder}/{name}.csv")
 

@@ -1,7 +1,7 @@
 """The tables of a data folder and their declared schemas.
 
 A table is delivered as ``<name>.parquet``, which no job ever changes. Jobs that update a table keep their
-copy in the folder ``<name>``. Where a data folder has such a copy, it is what all jobs read.
+copy in the folder ``<name>``. Where a data folder has such a copy, it is what batch jobs read.
 """
 
 from dataclasses import dataclass
@@ -32,8 +32,7 @@ SCHEMAS = {
         "edit_comment string"
     ),
     "rep_events": (
-        "user_id bigint, rep_time string, rep_text string, rep_delta string, post_type_id bigint, "
-        "post_id bigint"
+        "user_id bigint, rep_time string, rep_text string, rep_delta string, post_type_id bigint, post_id bigint"
     ),
     "dump_lines": "line_id bigint, dump_table string, line_text string",
     "rep_json_lines": "line_id bigint, export_no int, line_text string",

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyweek.operators.frames import null_safe_join, small_frame
+from tallyweek.operators.frames import null_safe_join, small_frame, stack
 from tallyweek.runtime.files import matching
 
 _WHOLE = "whole"
@@ -133,9 +133,7 @@ class KeyedTable(_VersionedTable):
         """
         changes = self._own_columns(rows)
         if removed is not None:
-            changes = changes.unionByName(
-                removed.selectExpr(*self.key, "true AS _removed"), allowMissingColumns=True
-            )
+            changes = stack(changes, removed.selectExpr(*self.key, "true AS _removed"))
         stored = self._store(changes, label)
         if len(self._live(_CHANGES)) >= COMPACT_AFTER:
             self._write(self.read(), _WHOLE, "compacted")

@@ -95,7 +95,8 @@ def vote_disagreements(votes: DataFrame, events: DataFrame) -> DataFrame:
 
 def unexplained_reputation(users: DataFrame, events: DataFrame) -> DataFrame:
     """Each person's profile reputation beside the total of their events, whichever of the two they have."""
-    totals = of_people(events).groupBy("user_id").agg(
+    by_user = of_people(events).groupBy("user_id")
+    totals = by_user.agg(
         F.count("*").alias("event_count"),
         F.expr("count_if(rep_delta IS NULL) AS unread_deltas"),
         total("rep_delta").alias("event_total"),

@@ -156,9 +156,10 @@ def spikes(established: DataFrame, events: DataFrame) -> DataFrame:
     """
     gains = of_users(weekly_gains(events), established)
     reach = f"IF(repsum <= -{SPIKE_POINTS}, {BASELINE_WEEKS}, 0)"
-    spans = gains.withColumn("next_week", F.lead("week_id").over(user_weeks()))
-    weeks = spans.selectExpr("*", f"explode(sequence(0, least({reach}, next_week - week_id - 1))) AS idle").selectExpr(
-        "user_id", "week_id + idle AS week_id", "IF(idle = 0, repsum, 0) AS repsum"
+    weeks = (
+        gains.withColumn("next_week", F.lead("week_id").over(user_weeks()))
+        .selectExpr("*", f"explode(sequence(0, least({reach}, next_week - week_id - 1))) AS idle")
+        .selectExpr("user_id", "week_id + idle AS week_id", "IF(idle = 0, repsum, 0) AS repsum")
     )
     baseline = user_weeks().rangeBetween(-BASELINE_WEEKS, -1)
     sums = {"points": F.expr("sum(double(repsum))"), "squares": F.expr("sum(double(repsum) * repsum)")}

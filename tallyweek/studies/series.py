@@ -83,7 +83,8 @@ def feedback_regression(panel: Panel) -> DataFrame:
     """
     per_user = max(panel.last_week, 0)
     next_answer = F.coalesce(F.sum("answer").over(user_weeks().rangeBetween(1, 1)), F.lit(0))
-    cells = panel.cells().withColumn("next_answer", next_answer).selectExpr(
+    paired = panel.cells().withColumn("next_answer", next_answer)
+    cells = paired.selectExpr(
         "user_id",
         "next_answer",
         "IF(week_id > 0, answer, 0) AS as_outcome",

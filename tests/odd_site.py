@@ -149,6 +149,10 @@ def _posts(dice: _Dice) -> list[tuple]:
         posts.append((post, kind, owner, time, parent, dice.mostly(post + 40, (None, 99)), 0, "7", dice.choice(TAGS)))
     for place, (asker, answerer) in enumerate([(50, 51), (51, 50), (52, 53), (53, 54), (54, 52), (55, 56)]):
         posts += [(500 + place, 1, asker, dice.time()), (600 + place, 2, answerer, dice.time(), 500 + place)]
+    # A question without an owner, answered every other hour from just before it until just after a day.
+    asked = datetime(2009, 1, 1, 12)
+    posts.append((700, 1, None, str(asked)))
+    posts += [(710 + hours, 2, 17, str(asked + timedelta(hours=hours)), 700) for hours in range(-2, 28, 2)]
     return posts
 
 
@@ -196,6 +200,10 @@ def _urls(dice: _Dice) -> list[tuple]:
         (f"{HOST}/ajax/no-user", 5, True, page(page_row())),
         (f"{HOST}/ajax/lost", 30, True, None),
         (f"{HOST}/users/4/?tab=reputation", 4, False, None),
+        # Groups listed several times, within a group, with a way back to where they began.
+        (HOST + day_path(5, 1), 5, True, page(*[page_row("2 events", "20", loads=detail_path(20))] * 5)),
+        (HOST + detail_path(20), 5, True, page(page_row(link="/questions/8", loads=detail_path(21)))),
+        (HOST + detail_path(21), 5, True, page(page_row(link="#9", loads=day_path(5, 1)))),
     ]
     for path in sorted({detail_path(1), *(dice.path() for _ in range(45))}):
         downloaded = dice.random() < 0.75

@@ -81,6 +81,7 @@ def assert_rows(actual: DataFrame, expected: Iterable[tuple]) -> None:
 
 def assert_matches_sql(actual: DataFrame, site: Site, statement: str) -> None:
     expected = site.sql(statement)
+    assert expected.num_rows, "the tables give this statement nothing to check"
     assert actual.columns == expected.column_names
     assert_rows(actual, rows_of(expected))
 
