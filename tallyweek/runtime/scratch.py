@@ -7,7 +7,10 @@ optimizer its true size.
 import functools
 import logging
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +19,11 @@ from tallyweek.runtime.files import locate
 
 log = logging.getLogger(__name__)
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# Where ``materialize`` put each table. Nothing else can be released.
+_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs in a single process and not on a cluster."""
@@ -56,12 +64,35 @@ def _scratch_folder(context, parent: str) -> str:
     return folder
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of a write when it ends, and not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if before != "true":
+            spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return a scan of it."""
     spark = rows.sparkSession
     path = scratch_path(spark)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with freeing_shuffles(spark):
+        rows.write.parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _paths[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete tables that ``materialize`` returned and that nothing will read again. Others are left alone."""
+    for table in tables:
+        if path := _paths.pop(table, None):
+            file_system, location = locate(table.sparkSession, path)
+            file_system.delete(location, True)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
