@@ -3,6 +3,10 @@
 Toxic documents consist mostly of ordinary words, so dictionaries that merely cover what is frequent in each
 class come out nearly alike. Training therefore fills each dictionary with what sets its class apart. The
 ordinary one also gets the harmless words that begin like toxic ones, so that those gain nothing.
+
+A window's gain is how many bytes shorter the toxic dictionary makes it. Calibration learns how much reaching
+each of several thresholds of gain speaks for a toxic document, and turns the evidence in a text's most toxic
+passage into a probability.
 """
 
 import math
@@ -22,11 +26,18 @@ from tallyweek.runtime.scratch import materialize, materialize_with, release
 _WINDOW_BYTES = 128
 _WINDOW_OVERLAP = 16
 
-# The savings, in bytes, among which calibration picks the one from which a window counts as toxic.
-_GAINS = np.arange(1, 13)
+# Evidence is summed over every run of this many windows, so that a long harmless text cannot hide a toxic passage.
+_PASSAGE_WINDOWS = 48
+
+# Every gain from one byte up to this many is a threshold.
+_TOP_GAIN = 12
 
-# A word marks a class if one of its beginnings is this much more usual there, beyond what chance explains.
-_MIN_RATIO = 10
+# Windows of the average kind that are added to each class, so that a gain seen only once proves little.
+_PRIOR_WINDOWS = 50
+
+# A word marks a class if it is this much more usual there, and so is one of its beginnings beyond what chance
+# explains.
+_MIN_RATIO = 5
 _STEM_LENGTHS = (4, 24)
 
 # zstandard stores a block raw unless it shrinks clearly, which would hide small savings. This always shrinks.
@@ -37,12 +48,12 @@ _SCRAMBLED_BYTES = np.random.RandomState(0).permutation(256).astype(np.uint8)
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Two dictionaries, the saving from which a window is toxic, and the weights that turn windows into a score."""
+    """Two dictionaries, the log odds that a window adds by its gain, and the weights that turn those into a score."""
 
     toxic_dictionary: bytes
     ordinary_dictionary: bytes
-    min_gain: int
-    weights: tuple[float, ...]
+    evidence: tuple[float, ...] = ()
+    weights: tuple[float, ...] = ()
 
 
 def fit_toxicity(
@@ -60,19 +71,16 @@ def fit_toxicity(
     """
     sample = _labelled_sample(docs, labels, sample_documents, sample_characters)
     dictionaries = [_dictionary(words) for words in _telling_words(sample, dictionary_words)]
-
-    def tally(gains: np.ndarray) -> list[int]:
-        return [len(gains), *(gains[:, None] >= _GAINS).sum(axis=0)]
-
-    tallies = _per_text(dictionaries, tally, "array<bigint>")(F.col("plain"))
-    examples = np.array(sorted([toxic, *counts] for toxic, counts in sample.select("toxic", tallies).collect()))
+    packed_gains = _per_text(dictionaries, np.ndarray.tobytes, "binary")(F.col("plain"))
+    examples = sorted(sample.select("toxic", packed_gains).collect())
     release(sample)
-    if len(examples) == 0 or examples[:, 0].min() == examples[:, 0].max():
-        return ToxicityModel(*dictionaries, min_gain=1, weights=())
-    toxic, windows, *hits_by_gain = examples.T
-    fits = [_logistic_fit(_features(hits, windows), toxic) for hits in hits_by_gain]
-    best = int(np.argmin([loss for loss, _ in fits]))
-    return ToxicityModel(*dictionaries, int(_GAINS[best]), tuple(fits[best][1].tolist()))
+    toxic, gains = np.array([row[0] for row in examples]), [np.frombuffer(row[1], np.uint8) for row in examples]
+    if len(set(toxic)) < 2:
+        return ToxicityModel(*dictionaries)
+    tallies = np.array([np.bincount(own, minlength=_TOP_GAIN + 1) for own in gains])
+    evidence = _evidence(tallies[toxic == 1].sum(axis=0), tallies[toxic == 0].sum(axis=0))
+    weights = _logistic_fit(np.array([_features(own, evidence) for own in gains]), toxic)
+    return ToxicityModel(*dictionaries, tuple(evidence.tolist()), tuple(weights.tolist()))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
@@ -85,7 +93,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7
     def score(gains: np.ndarray) -> float:
         if len(gains) == 0 or not model.weights:
             return 0.0
-        return float(_sigmoid(_features((gains >= model.min_gain).sum(), len(gains)) @ model.weights))
+        return float(_sigmoid(_features(gains, np.array(model.evidence)) @ model.weights))
 
     scores = _per_text([model.toxic_dictionary, model.ordinary_dictionary], score, "double")
     scored = docs.withColumn("score", scores(plain_form("text")))
@@ -139,9 +147,9 @@ def _telling_words(sample: DataFrame, most: int) -> tuple[list[str], list[str]]:
     def most_used(wanted: Column, support: str) -> list[str]:
         return [row.word for row in marked.where(wanted).orderBy(F.desc(support), "word").take(most)]
 
-    toxic_words = most_used(F.col("is_toxic"), "toxic")
+    toxic_words = most_used(F.col("is_toxic") & (toxic_rate >= _MIN_RATIO * ordinary_rate), "toxic")
     look_alike = F.substring("word", 1, shortest).isin(sorted({word[:shortest] for word in toxic_words}))
-    ordinary_words = most_used(F.coalesce(~F.col("is_toxic"), look_alike & (F.col("ordinary") > 0)), "ordinary")
+    ordinary_words = most_used(F.coalesce(~F.col("is_toxic"), look_alike) & (ordinary_rate > toxic_rate), "ordinary")
     release(supports, marked)
     return toxic_words, ordinary_words
 
@@ -183,9 +191,9 @@ def _dictionary(words: list[str]) -> bytes:
 
 
 def _compressor(content: bytes) -> Callable[[bytes], bytes]:
-    """Compression that leaves literals uncoded, so that lengths differ only by what the dictionary matches."""
+    """Compression that searches the dictionary for the longest match, since many of its words begin alike."""
     settings = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_FAST, target_length=1, min_match=5, hash_log=18, window_log=20
+        strategy=zstandard.STRATEGY_GREEDY, min_match=5, search_log=6, hash_log=17, chain_log=16, window_log=18
     )
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=settings)
@@ -193,7 +201,7 @@ def _compressor(content: bytes) -> Callable[[bytes], bytes]:
 
 
 def _per_text(dictionaries: list[bytes], summary: Callable[[np.ndarray], object], kind: str) -> Callable:
-    """A column function that sums up, for a plain text, how much shorter the toxic dictionary makes each window."""
+    """A column function for plain texts: the ``summary`` of the gains of all of a text's windows."""
 
     def summaries(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         toxic, ordinary = map(_compressor, dictionaries)
@@ -202,7 +210,8 @@ def _per_text(dictionaries: list[bytes], summary: Callable[[np.ndarray], object]
             text = _anchored(plain)
             starts = range(0, max(len(text) - _WINDOW_OVERLAP, 1), _WINDOW_BYTES - _WINDOW_OVERLAP) if plain else ()
             windows = (text[start : start + _WINDOW_BYTES] + _PADDING for start in starts)
-            return np.fromiter((len(ordinary(window)) - len(toxic(window)) for window in windows), np.int64)
+            saved = np.fromiter((len(ordinary(window)) - len(toxic(window)) for window in windows), np.int64)
+            return saved.clip(0, _TOP_GAIN).astype(np.uint8)
 
         for texts in batches:
             yield pa.array([summary(gains(text.as_py())) for text in texts])
@@ -210,17 +219,26 @@ def _per_text(dictionaries: list[bytes], summary: Callable[[np.ndarray], object]
     return F.arrow_udf(summaries, kind)
 
 
-def _features(hits, windows) -> np.ndarray:
-    """Long texts get a toxic window by chance more often, so the length is weighed along with the hits."""
-    return np.stack([np.ones_like(hits), hits > 0, np.log1p(hits), np.log1p(windows)], axis=-1)
+def _evidence(toxic: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
+    """For each gain, the logarithm of how much more usual it is among the windows of toxic documents."""
+    prior = _PRIOR_WINDOWS * (toxic + ordinary + 1) / (toxic + ordinary + 1).sum()
+    return np.log((toxic + prior) / (toxic + prior).sum()) - np.log((ordinary + prior) / (ordinary + prior).sum())
+
+
+def _features(gains: np.ndarray, evidence: np.ndarray) -> np.ndarray:
+    """Of the most toxic passage: all its evidence, the incriminating part by itself, and its length."""
+    length, odds = min(len(gains), _PASSAGE_WINDOWS), evidence[gains]
+    start = np.convolve(odds, np.ones(length), "valid").argmax()
+    passage = odds[start : start + length]
+    return np.array([1, np.arcsinh(passage.sum()), np.log1p(passage.clip(0).sum()), np.log1p(length)])
 
 
 def _sigmoid(values):
     return np.exp(-np.logaddexp(0, -values))
 
 
-def _logistic_fit(features: np.ndarray, labels: np.ndarray, ridge: float = 0.1) -> tuple[float, np.ndarray]:
-    """The least penalised log loss and its weights, by Newton steps that are halved until they help."""
+def _logistic_fit(features: np.ndarray, labels: np.ndarray, ridge: float = 0.1) -> np.ndarray:
+    """The weights of least penalised log loss, by Newton steps that are halved until they help."""
 
     def loss(weights: np.ndarray) -> float:
         margins = features @ weights
@@ -234,5 +252,5 @@ def _logistic_fit(features: np.ndarray, labels: np.ndarray, ridge: float = 0.1)
         while loss(weights + step) > loss(weights):
             step /= 2
         if loss(weights) - loss(weights + step) < 1e-9:
-            return loss(weights), weights
+            return weights
         weights += step
