@@ -16,7 +16,10 @@ from fractions import Fraction
 
 import numpy as np
 
-_TOKENS_PER_GROUP = 8
+# Bounds on the average number of a set's tokens in a group.
+_FEWEST_PER_GROUP = 8
+_MOST_PER_GROUP = 40
+
 _SIGNATURE_MASK = (1 << 63) - 1
 
 
@@ -50,6 +53,10 @@ def signatures(
 
 
 def _group_count(least_size: int, threshold: Fraction, frequent_classes: int) -> int:
-    """Groups per class, few enough that the prefix always ends within the set. With 0, all tokens stay single."""
+    """Groups per class, few enough that the prefix always ends within the set.
+
+    With 0, all tokens stay single. That is so for tiny sets, and for thresholds so low that groups would be large.
+    """
     spare_tokens_per_group = max(sum(range(frequent_classes + 1)), 1)
-    return min(least_size // _TOKENS_PER_GROUP, (math.ceil(threshold * least_size) - 1) // spare_tokens_per_group)
+    count = min(least_size // _FEWEST_PER_GROUP, (math.ceil(threshold * least_size) - 1) // spare_tokens_per_group)
+    return count if 2 * least_size / threshold <= count * _MOST_PER_GROUP else 0
