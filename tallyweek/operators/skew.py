@@ -27,7 +27,7 @@ def hot_keys(
     """
     if row_count is not None and row_count <= MIN_SLICE_ROWS:
         return {}
-    most = _SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most = _SLICES_PER_PARTITION * _partition_count(rows)
     if weight is None:
         rows, weight = rows.sample(SAMPLE_FRACTION, seed=0), str(round(1 / SAMPLE_FRACTION))
     hashed = rows.select(F.xxhash64(*key).alias("hash"), F.expr(f"{weight} AS size"))
@@ -43,13 +43,14 @@ def skew_join(
     spread_by: Sequence[str],
     how: str = "inner",
     hot: HotKeys | None = None,
+    expands: bool = False,
 ) -> DataFrame:
     """``rows.join(lookup, key, how)`` for an inner or left join in which ``rows`` may have hot keys.
 
     The rows of a hot key are salted, and its lookup rows are repeated for every salt. The salt comes from
     the ``spread_by`` columns and, to part exact copies too, from the input partition. It involves no chance,
     so a task that is run again sends each row to the same place. Which keys count as hot affects only the
-    balance, never the result.
+    balance, never the result. A join that ``expands`` keeps its slices apart even if its input is small.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the unmatched lookup rows of hot keys")
@@ -58,10 +59,16 @@ def skew_join(
         return rows.join(lookup, list(key), how)
     slices = _slices_of(key, hot)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by, F.spark_partition_id()), slices))
+    if expands:
+        salted = salted.repartition(_partition_count(rows), *key, "_salt")
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
     return salted.join(repeated, [*key, "_salt"], how).drop("_salt")
 
 
+def _partition_count(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _slices_of(key: Sequence[str], hot: HotKeys) -> Column:
     """The number of slices of a row's key. Spark searches a map in order, so a set screens the rows first."""
     key_hash = f"xxhash64({', '.join(key)})"
