@@ -4,7 +4,7 @@ from itertools import count
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweek.operators.facts import of_users
@@ -14,24 +14,32 @@ from tallyweek.runtime.scratch import materialize, materialize_counted
 ROLE_COUNT = 5
 ROLE_METRICS = (*POST_METRICS, *VOTE_METRICS)
 
+# The share of users who must be no nearer to another cluster's mean than to their own.
+MIN_SETTLED_SHARE = 0.98
+
+_FIRST_TOLERANCE = 5e-3
+_UNTIL_CONVERGED = 2**31 - 1
+
 
 def user_roles(
     established: DataFrame, posts: DataFrame, events: DataFrame, role_count: int = ROLE_COUNT, seed: int = 0
-) -> DataFrame:
+) -> tuple[DataFrame, dict]:
     """(user_id, features, cluster_id) per poster, with ln(1 + count) of each of ``ROLE_METRICS``.
 
-    Clusters are numbered from the least active to the most.
+    Clusters are numbered from the least active to the most. The fit runs until the centres stand still, and
+    again with a finer tolerance while too few users are settled. Its figures are returned too.
     """
     totals = of_users(activity_metrics(posts, events, by=["user_id"]).where("posts > 0"), established)
     logarithms = ", ".join(f"log1p({name})" for name in ROLE_METRICS)
     users = materialize(totals.selectExpr("user_id", f"array({logarithms}) AS features"))
-    distances = [
-        " + ".join(f"pow(features[{place}] - {value!r}D, 2)" for place, value in enumerate(centre))
-        for centre in sorted(_centres(users, role_count, seed), key=sum)
-    ]
-    measured = users.selectExpr("*", f"CAST(array({', '.join(distances)}) AS array<double>) AS distances")
-    nearest = "int(array_position(distances, array_min(distances))) - 1 AS cluster_id"
-    return measured.selectExpr(*users.columns, nearest)
+    for refinement in count():
+        tolerance = _FIRST_TOLERANCE / 10**refinement
+        centres, iterations = _centres(users, role_count, seed, tolerance)
+        roles = users.withColumn("cluster_id", _nearest(sorted(centres, key=sum)))
+        means = [role.mean_features for role in role_summary(roles).orderBy("cluster_id").take(role_count)]
+        share = roles.select(F.avg((_nearest(means) == F.col("cluster_id")).cast("int"))).first()[0]
+        if share is None or share >= MIN_SETTLED_SHARE:
+            return roles, {"converged_after": iterations, "tolerance": tolerance, "settled_share": share}
 
 
 def role_summary(roles: DataFrame) -> DataFrame:
@@ -40,13 +48,23 @@ def role_summary(roles: DataFrame) -> DataFrame:
     return roles.groupBy("cluster_id").agg(F.expr("count(*) AS size"), F.expr(f"array({means}) AS mean_features"))
 
 
-def _centres(users: DataFrame, role_count: int, first_seed: int) -> list[list[float]]:
+def _nearest(centres: list[list[float]]) -> Column:
+    distances = (
+        " + ".join(
+            f"pow(features[{place}] - {value!r}D, 2)" for place, value in enumerate(centre)
+        ) for centre in centres
+    )
+    numbered = [f"struct({distance} AS distance, {number} AS number)" for number, distance in enumerate(distances)]
+    return F.expr(f"array_min(array({', '.join(numbered)})).number") if centres else F.lit(0)
+
+
+def _centres(users: DataFrame, role_count: int, first_seed: int, tolerance: float) -> tuple[list[list[float]], int]:
     """Cluster the distinct feature lists, weighted by their users; start again if a cluster ends up empty."""
     points, point_count = materialize_counted(users.groupBy("features").count())
     if point_count <= role_count:
-        return [point.features for point in points.take(role_count)]
+        return [point.features for point in points.take(role_count)], 0
     vectors = points.withColumn("features", array_to_vector(F.col("features")))
     for seed in count(first_seed):
-        model = KMeans(k=role_count, seed=seed, weightCol="count", maxIter=100, tol=5e-3).fit(vectors)
+        model = KMeans(k=role_count, seed=seed, weightCol="count", maxIter=_UNTIL_CONVERGED, tol=tolerance).fit(vectors)
         if sum(size > 0 for size in model.summary.clusterSizes) == role_count:
-            return [centre.tolist() for centre in model.clusterCenters()]
+            return [centre.tolist() for centre in model.clusterCenters()], model.summary.numIter

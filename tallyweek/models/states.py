@@ -23,8 +23,6 @@ STATES = ("dormant", "casual", "intense")
 POST_LEVELS = (0, 1, 2, 4)
 FEEDBACK_LEVELS = (0, 3, 10)
 
-MAX_ITERATIONS = 50
-
 # Training ends once an iteration raises the log-likelihood by less than this share.
 TOLERANCE = 1e-4
 
@@ -91,15 +89,14 @@ def symbol_lines(panel: Panel) -> DataFrame:
 
 
 def train(lines: DataFrame) -> tuple[StateModel, list[float]]:
-    """Fit the model to ``symbol_lines``; also return the log-likelihood before each iteration."""
+    """Fit the model to ``symbol_lines`` until it converges; also return the log-likelihood before each iteration."""
     model, likelihoods = StateModel.initial(), []
-    while len(likelihoods) < MAX_ITERATIONS:
+    while True:
         *counts, likelihood = _expected_counts(lines, model)
         model = StateModel.from_counts(*(part + _PSEUDO_COUNT for part in counts))
         likelihoods.append(likelihood)
         if len(likelihoods) > 1 and likelihood - likelihoods[-2] <= TOLERANCE * abs(likelihood):
-            break
-    return model.by_activity(), likelihoods
+            return model.by_activity(), likelihoods
 
 
 def label_weeks(lines: DataFrame, model: StateModel) -> DataFrame:

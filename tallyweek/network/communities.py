@@ -5,7 +5,8 @@ become the nodes of the next, much smaller level. At the end single users may mo
 those whom an early merger carried into the wrong community.
 """
 
-from operator import itemgetter
+import math
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,18 +14,16 @@ from pyspark.sql import functions as F
 from tallyweek.network.graph import Graph, fold_levels, memberships
 from tallyweek.operators.frames import stack
 from tallyweek.operators.skew import hot_keys, skew_join
-from tallyweek.runtime.scratch import materialize_counted, materialize_with
+from tallyweek.runtime.scratch import materialize_step, release
 
-SWEEPS_PER_LEVEL = 6
-
-# Modularity that is not worth another sweep or level.
+# Modularity that is not worth another sweep, level or search.
 MIN_GAIN = 0.002
 
-# In a small network without clear communities a few early moves decide the outcome, so there the search is
-# tried again. In a large one such luck evens out.
-SMALL_NETWORK_USERS = 1_000
+# Sweeps and searches involve chance, so their gain has stalled only once this many in a row bring too little.
+PATIENCE = 2
+
+# Without communities this clear, a few early moves decide the outcome, so the search is tried again.
 CLEAR_MODULARITY = 0.3
-ATTEMPTS = 3
 
 # Nodes move at the same time, so some must sit out each sweep or two neighbours would swap for ever.
 _MOVING_PERCENT = 50
@@ -41,49 +40,75 @@ def find_communities(links: DataFrame, seed: int = 0) -> tuple[DataFrame, float]
         return memberships(users, user_count, "community"), 0.0
     total_weight, squares = users.selectExpr("sum(degree)", "sum(double(degree) * degree)").first()
 
-    attempts = []
-    for attempt in range(ATTEMPTS):
-        groups, gain = _search(graph, users, user_count, total_weight, f"{seed}, {attempt}")
-        modularity = gain - squares / total_weight**2
-        attempts.append((groups, modularity))
-        if modularity >= CLEAR_MODULARITY or user_count > SMALL_NETWORK_USERS:
-            break
-    groups, modularity = max(attempts, key=itemgetter(1))
-    return memberships(groups, user_count, "community"), modularity
+    best = _Best()
+    for attempt in count():
+        best.offer(*_search(graph, users, user_count, total_weight, f"{seed}, {attempt}"))
+        modularity = best.gain - squares / total_weight**2
+        if modularity >= CLEAR_MODULARITY or best.has_stalled:
+            return memberships(_standing(best.moves), user_count, "community"), modularity
+
+
+class _Best:
+    """The best of the stored ``_best_moves`` tables offered so far. The others are released."""
+
+    def __init__(self):
+        self.moves, self.gain, self._misses = None, -math.inf, 0
+
+    def offer(self, moves: DataFrame, gain: float) -> None:
+        self._misses = 0 if gain >= self.gain + MIN_GAIN else self._misses + 1
+        if gain > self.gain:
+            moves, self.moves, self.gain = self.moves, moves, gain
+        if moves is not None:
+            release(moves)
 
+    @property
+    def has_stalled(self) -> bool:
+        return self._misses >= PATIENCE
 
-def _search(whole: Graph, nodes: DataFrame, size: int, total_weight: int, seed: str) -> tuple[DataFrame, float]:
+
+def _search(whole: Graph, users: DataFrame, size: int, total_weight: int, seed: str) -> tuple[DataFrame, float]:
     """Merge level by level while that pays, then let single users move."""
-    graph, levels = whole, []
+    graph, nodes, levels, spent = whole, users, [], []
     while True:
-        groups, gain = _settle(graph, nodes, total_weight, f"{seed}, {len(levels)}")
-        levels.append((groups, size))
+        moves, gain = _settle(graph, nodes, total_weight, f"{seed}, {len(levels)}")
+        levels.append((_standing(moves), size))
+        spent.append(moves)
         if gain < MIN_GAIN:
             break
-        graph = graph.contract(groups)
-        nodes, size = _as_nodes(groups)
+        graph = graph.contract(_standing(moves))
+        nodes, size = _as_nodes(_standing(moves))
+        spent += [graph.edges, nodes]
     users, _ = fold_levels(levels)
-    return _settle(whole, users, total_weight, f"{seed}, {len(levels)}")
+    settled = _settle(whole, users, total_weight, f"{seed}, {len(levels)}")
+    release(users, *spent)
+    return settled
 
 
 def _as_nodes(members: DataFrame) -> tuple[DataFrame, int]:
     """Turn each group into a node that is alone in its community."""
     nodes = members.groupBy("group_id").agg(F.expr("sum(degree) AS degree"))
-    return materialize_counted(nodes.selectExpr("group_id AS node", "group_id", "degree"))
+    return materialize_step(nodes.selectExpr("group_id AS node", "group_id", "degree"))[:2]
+
+
+def _standing(moves: DataFrame) -> DataFrame:
+    """The grouping that ``_best_moves`` measured."""
+    return moves.selectExpr("node", "own_id AS group_id", "degree")
 
 
 def _settle(graph: Graph, nodes: DataFrame, total_weight: int, seed: str) -> tuple[DataFrame, float]:
-    """The best grouping that some sweeps of moves reach, and its modularity above that of lone nodes."""
+    """Sweep until the measured gain stalls, always from the best grouping so far.
+
+    Returns that grouping's ``_best_moves`` and its modularity above that of lone nodes.
+    """
     figures = F.expr(f"array(sum(own_gain) / {total_weight}, 2 * sum(best.gain - own_gain) / {total_weight})")
-    reached = []
-    for sweep in range(SWEEPS_PER_LEVEL):
-        moves, (gain, promised) = materialize_with(_best_moves(graph, nodes, total_weight), figures)
-        reached.append((nodes, gain))
-        if promised < MIN_GAIN:
-            break
+    best = _Best()
+    for sweep in count():
+        moves, _, (gain, promised) = materialize_step(_best_moves(graph, nodes, total_weight), figures)
+        best.offer(moves, gain)
+        if promised < MIN_GAIN or best.has_stalled:
+            return best.moves, best.gain
         is_moving = f"pmod(xxhash64({seed}, {sweep}, node), 100) < {_MOVING_PERCENT}"
-        nodes = moves.selectExpr("node", f"IF({is_moving}, best.group_id, own_id) AS group_id", "degree")
-    return max(reached, key=itemgetter(1))
+        nodes = best.moves.selectExpr("node", f"IF({is_moving}, best.group_id, own_id) AS group_id", "degree")
 
 
 def _best_moves(graph: Graph, nodes: DataFrame, total_weight: int) -> DataFrame:

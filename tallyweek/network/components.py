@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweek.network.graph import Graph, fold_levels, memberships
-from tallyweek.runtime.scratch import materialize_counted
+from tallyweek.runtime.scratch import materialize_step, release
 
 # Steps that use one hash order. Keeping an order lets the group around a hub swallow all its neighbours.
 _STEPS_PER_ORDER = 4
@@ -19,9 +19,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     graph, levels = Graph.of(links), []
     while graph.edge_count or not levels:
-        groups, size = materialize_counted(_first_neighbours(graph, order=len(levels) // _STEPS_PER_ORDER))
+        groups, size, _ = materialize_step(_first_neighbours(graph, order=len(levels) // _STEPS_PER_ORDER))
         levels.append((groups, size))
-        graph = graph.contract(groups)
+        spent, graph = graph, graph.contract(groups)
+        release(spent.edges)
     return memberships(*fold_levels(levels), "component")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyweek.operators.frames import stack
 from tallyweek.operators.skew import HotKeys, hot_keys, skew_join
-from tallyweek.runtime.scratch import materialize, materialize_counted
+from tallyweek.runtime.scratch import materialize, materialize_counted, release
 
 DAMPING = 0.85
 TOLERANCE = 1e-7
@@ -42,9 +42,10 @@ def expertise_scores(links: DataFrame, damping: float = DAMPING, tolerance: floa
     )
 
     state = users.selectExpr("source", "0D AS estimate", "1D AS residual")
-    smallest_norm, largest = np.inf, 1.0
+    terms, smallest_norm, largest = state, np.inf, 1.0
     while link_count and largest > tolerance:
-        terms = materialize(_pass_on(state, routes, hubs))
+        spent, terms = terms, materialize(_pass_on(state, routes, hubs))
+        release(spent)
         weights, smallest_norm = _combination(terms, smallest_norm)
         state = _advance(terms, weights)
         largest = state.selectExpr("max(abs(residual))").first()[0]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyweek.operators.facts import answers_with_question, of_people
 from tallyweek.operators.skew import HotKeys, hot_keys, skew_join
-from tallyweek.runtime.scratch import materialize_counted
+from tallyweek.runtime.scratch import materialize_step, release
 
 
 def answer_links(posts: DataFrame) -> DataFrame:
@@ -30,7 +30,7 @@ class Graph:
         both_ways = links.where("source <> target").selectExpr(
             "stack(2, source, target, target, source) AS (source, target)", "weight"
         )
-        edges, count = materialize_counted(both_ways.groupBy("source", "target").agg(F.expr("sum(weight) AS weight")))
+        edges, count, _ = materialize_step(both_ways.groupBy("source", "target").agg(F.expr("sum(weight) AS weight")))
         return cls(edges, count, hot_keys(edges, ["source"], count))
 
     def with_group(self, edges: DataFrame, groups: DataFrame, end: str) -> DataFrame:
@@ -49,14 +49,17 @@ def fold_levels(levels: list[tuple[DataFrame, int]]) -> tuple[DataFrame, int]:
     """The first level with the group_id in which each of its nodes ends up, stored, and its size.
 
     Each level is a table with node and group_id, and its size; its groups are the next level's nodes. The
-    levels are folded from the last, smallest one, so the table of all users is joined only once.
+    levels are folded from the last, smallest one, so the table of all users is joined only once. They are
+    released afterwards.
     """
     groups, _ = levels[-1]
     for finer, size in reversed(levels[:-1]):
         coarser = groups.selectExpr("node AS group_id", "group_id AS final_id")
         joined = skew_join(finer, coarser, ["group_id"], ["node"], "left", hot_keys(finer, ["group_id"], size))
         groups = joined.withColumn("group_id", F.expr("coalesce(final_id, group_id)")).drop("final_id")
-    return materialize_counted(groups)
+    folded, size, _ = materialize_step(groups)
+    release(*(level for level, _ in levels))
+    return folded, size
 
 
 def memberships(groups: DataFrame, user_count: int, name: str) -> DataFrame:

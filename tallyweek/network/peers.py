@@ -2,13 +2,16 @@
 
 Comparing everyone who shares a tag would be quadratic in a popular tag's users. Instead, each pass sorts
 the users by a locality-sensitive signature and searches within consecutive blocks, which is linear and as
-even as a range shuffle. Passes are added until an exact search for a sample of users shows that the peers
-found are nearly as similar as the true ones, so the effort follows the data and not a fixed budget.
+even as a range shuffle. Passes are added until an exact search for a random sample of users shows, with stated
+confidence, that the peers found for all users are nearly as similar as the true ones. So the effort follows the
+data and not a fixed budget.
 """
 
 import logging
+import math
 from collections.abc import Iterator
 from itertools import count
+from statistics import NormalDist
 from typing import NamedTuple
 
 import numpy as np
@@ -17,22 +20,24 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyweek.functions.values import parse_tags, total
+from tallyweek.functions.values import parse_tags
 from tallyweek.operators.facts import answers_with_question, of_users
 from tallyweek.operators.frames import small_frame, stack
-from tallyweek.runtime.scratch import materialize
+from tallyweek.runtime.scratch import materialize, materialize_counted, release
 
 log = logging.getLogger(__name__)
 
 PEER_COUNT = 5
 
-# The share of the true best peers' similarity that the audited users must have reached.
+# The share of the true best peers' similarity that all users together must have reached, and how surely.
 TARGET_QUALITY = 0.97
+CONFIDENCE = 0.999
+
+# Enough users are audited to measure a share to within this, however widely it varies between them.
+AUDIT_ERROR = 0.04
 
 BLOCK_SIZE = 512
-_AUDITED_USERS = 256
 _PASSES_PER_STAGE = 8
-_SIGNATURE_TAGS = 4
 _TAGS_AT_ONCE = 2_048
 
 _PAIR_SCHEMA = "user_id bigint, peer_id bigint, similarity double"
@@ -56,22 +61,36 @@ def nearest_peers(
     """(user_id, peer_id, peer_rank, similarity) for up to ``peer_count`` peers with exact, positive cosines."""
     if not 0 < quality < 1:
         raise ValueError("quality must lie strictly between 0 and 1")
-    profiles = materialize(profiles)
-    audited = profiles.orderBy(F.xxhash64("user_id"), "user_id").limit(_AUDITED_USERS)
-    attainable = _total_similarity(_best(_search_all(profiles, audited, peer_count), peer_count))
+    profiles, user_count = materialize_counted(profiles)
+    audit_size = min(math.ceil((NormalDist().inv_cdf(CONFIDENCE) / (2 * AUDIT_ERROR)) ** 2), user_count)
+    audited = profiles.orderBy(F.xxhash64("user_id"), "user_id").limit(audit_size)
+    attainable = _similarity_by_user(_best(_search_all(profiles, audited, peer_count), peer_count))
 
     found = small_frame(profiles.sparkSession, [], _PAIR_SCHEMA)
     for stage in count():
         passes = range(_PASSES_PER_STAGE * stage, _PASSES_PER_STAGE * (stage + 1))
         # Later stages look at wider blocks too, as far as a task's memory comfortably allows.
         candidates = _search_blocks(profiles, passes, peer_count, block_size * min(2**stage, 4))
-        found = materialize(_best(stack(found, candidates), peer_count))
-        reached = _total_similarity(of_users(found, F.broadcast(audited)))
-        log.info("peers after %d passes: similarity %.3f of %.3f", passes.stop, reached, attainable)
-        if reached >= quality * attainable:
+        spent, found = found, materialize(_best(stack(found, candidates), peer_count))
+        release(spent)
+        reached = _similarity_by_user(of_users(found, F.broadcast(audited)))
+        assured = assured_quality(reached, attainable, audit_size, user_count)
+        log.info("peers after %d passes: at least %.3f of the attainable similarity", passes.stop, assured)
+        if assured >= quality:
             return found
 
 
+def assured_quality(reached: dict[int, float], attainable: dict[int, float], audit_size: int, user_count: int) -> float:
+    """The lower ``CONFIDENCE`` bound on all users' reached over attainable similarity, by the ratio estimator."""
+    best = sum(attainable.values())
+    if not best:
+        return 1.0
+    ratio = sum(reached.values()) / best
+    squares = sum((reached.get(user, 0) - ratio * own) ** 2 for user, own in attainable.items())
+    variance = (1 - audit_size / user_count) * squares * audit_size / max(audit_size - 1, 1)
+    return ratio - NormalDist().inv_cdf(CONFIDENCE) * math.sqrt(variance) / best
+
+
 def _best(pairs: DataFrame, peer_count: int) -> DataFrame:
     distinct = pairs.groupBy("user_id", "peer_id").agg(F.max("similarity").alias("similarity"))
     ranking = Window.partitionBy("user_id").orderBy(F.desc("similarity"), "peer_id")
@@ -79,8 +98,8 @@ def _best(pairs: DataFrame, peer_count: int) -> DataFrame:
     return ranked.where(f"peer_rank <= {peer_count}")
 
 
-def _total_similarity(pairs: DataFrame) -> float:
-    return pairs.agg(total("similarity")).first()[0]
+def _similarity_by_user(audited_pairs: DataFrame) -> dict[int, float]:
+    return dict(audited_pairs.groupBy("user_id").sum("similarity").collect())
 
 
 def _search_all(profiles: DataFrame, few: DataFrame, peer_count: int) -> DataFrame:
@@ -96,12 +115,12 @@ def _search_all(profiles: DataFrame, few: DataFrame, peer_count: int) -> DataFra
 def _search_blocks(profiles: DataFrame, passes: range, peer_count: int, block_size: int) -> DataFrame:
     """Each user's best within their block of each pass.
 
-    A signature lists tags drawn with chances in proportion to their squared weight. All users draw with
+    A signature lists all tags, drawn with chances in proportion to their squared weight. All users draw with
     the same random numbers, so the more two profiles agree, the more likely they sort side by side.
     """
     uniform = "(pmod(xxhash64(pass, tag), 1000000) + 0.5D) / 1000000"
     draws = f"zip_with(tags, weights, (tag, weight) -> struct(-ln({uniform}) / pow(weight, 2) AS turn, tag))"
-    signature = f"concat_ws('<', string(pass), slice(sort_array({draws}).tag, 1, {_SIGNATURE_TAGS}))"
+    signature = f"concat_ws('<', string(pass), sort_array({draws}).tag)"
     repeated = profiles.selectExpr("*", f"explode(sequence({passes.start}, {passes.stop - 1})) AS pass")
     signed = repeated.withColumn("signature", F.expr(signature))
 

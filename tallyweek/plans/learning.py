@@ -36,8 +36,10 @@ def cluster_user_roles(
 ) -> DataFrame:
     """Cluster established posters into five roles, and write each role's size and mean."""
     data = SiteData(spark, data_dir)
-    assigned = roles.user_roles(data.established(min_rep), data.posts(), data.events(), seed=seed)
-    write_table(roles.role_summary(assigned), output_folder(spark, out_dir), "roles")
+    out_dir = output_folder(spark, out_dir)
+    assigned, figures = roles.user_roles(data.established(min_rep), data.posts(), data.events(), seed=seed)
+    write_table(roles.role_summary(assigned), out_dir, "roles")
+    write_report(spark, out_dir, "roles", figures)
     return assigned
 
 
@@ -62,6 +64,8 @@ def activity_state_model(
         "post_levels": states.POST_LEVELS,
         "feedback_levels": states.FEEDBACK_LEVELS,
         "log_likelihoods": likelihoods,
+        "converged_after": len(likelihoods),
+        "tolerance": states.TOLERANCE,
     }
     write_report(spark, output_folder(spark, out_dir), "activity_states", description)
     return states.label_weeks(lines, model)

@@ -9,6 +9,7 @@ import logging
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
@@ -19,10 +20,14 @@ from tallyweek.runtime.files import locate
 
 log = logging.getLogger(__name__)
 
+# A narrow table of up to this many rows is no more than one task's work.
+GATHERED_ROWS = 100_000
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Where ``materialize`` put each table. Nothing else can be released.
 _paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_stored_in_block: ContextVar[list[DataFrame]] = ContextVar("stored_in_block")
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -32,14 +37,12 @@ def is_local(spark: SparkSession) -> bool:
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may do without naming one."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not is_local(spark):
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder and is_local(spark):
+        return f"file:{tempfile.gettempdir()}"
+    if not (folder := folder or spark.sparkContext.getCheckpointDir()):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyweek-"))
-    return context.getCheckpointDir()
+    return folder
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
@@ -84,6 +87,7 @@ def materialize(rows: DataFrame) -> DataFrame:
         rows.write.parquet(path)
     table = spark.read.schema(rows.schema).parquet(path)
     _paths[table] = path
+    _stored_in_block.get([]).append(table)
     return table
 
 
@@ -95,12 +99,26 @@ def release(*tables: DataFrame) -> None:
             file_system.delete(location, True)
 
 
+@contextmanager
+def releasing() -> Iterator[None]:
+    """Release, at the end of the block, the tables that this thread stored within it."""
+    token = _stored_in_block.set(tables := [])
+    try:
+        yield
+    finally:
+        _stored_in_block.reset(token)
+        release(*tables)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder. Unlike ``materialize``, this keeps their order."""
     spark = rows.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    return rows.checkpoint()
+        spark.sparkContext.setCheckpointDir(scratch_path(spark))
+    stored = rows.checkpoint()
+    file_system, location = locate(spark, stored._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    file_system.deleteOnExit(location)
+    return stored
 
 
 def materialize_with(rows: DataFrame, figure: Column) -> tuple[DataFrame, object]:
@@ -112,3 +130,17 @@ def materialize_with(rows: DataFrame, figure: Column) -> tuple[DataFrame, object
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Like ``materialize``, and also return the number of rows."""
     return materialize_with(rows, F.count(F.lit(1)))
+
+
+def materialize_step(rows: DataFrame, figure: Column | None = None) -> tuple[DataFrame, int, object]:
+    """Store one step of an iteration over narrow rows; return it, its number of rows and an optional aggregate.
+
+    A small table is read as one partition. Spark joins and aggregates such tables without any shuffle, and the
+    late steps of an iteration would otherwise spend all their time on starting tasks.
+    """
+    figures = F.struct(F.count(F.lit(1)), F.lit(0) if figure is None else figure)
+    table, (count, value) = materialize_with(rows, figures)
+    if count <= GATHERED_ROWS:
+        path, table = _paths.pop(table), table.coalesce(1)
+        _paths[table] = path
+    return table, count, value

@@ -11,6 +11,7 @@ import pytest
 from tallyweek.network import communities, components, expertise, peers
 from tallyweek.operators.frames import small_frame
 from tallyweek.plans import network
+from tallyweek.runtime import scratch
 from tallyweek.sources.tables import SiteData
 from tests import brute_force as brute
 from tests.support import assert_rows, report, rows_of
@@ -82,7 +83,8 @@ def test_components_match_merged_sets(spark, site):
     assert_rows(network.answer_network_components(spark, site.path), expected)
 
 
-def test_a_long_chain_is_one_component(spark):
+def test_a_long_chain_is_one_component(spark, monkeypatch):
+    monkeypatch.setattr(scratch, "GATHERED_ROWS", 100)
     found = components.connected_components(as_links(spark, pairwise(range(200))))
     assert_rows(found, [(user, 0, 200) for user in range(200)])
 
@@ -100,6 +102,14 @@ def test_communities_cover_all_users_and_report_their_true_modularity(spark, sit
     assert reached >= 0.95 * sequential_modularity(links)
 
 
+def test_communities_of_thousands_of_users_are_nearly_as_good_as_sequential_ones(spark, large_site):
+    links = brute.answer_links(large_site)
+    members = rows_of(network.answer_network_communities(spark, large_site.path))
+    assert len(members) > 1_000
+    reached = modularity(links, {member.user_id: member.community_id for member in members})
+    assert reached >= 0.95 * sequential_modularity(links)
+
+
 def test_planted_communities_are_found(spark):
     cliques = [range(start, start + 8) for start in range(0, 48, 8)]
     links = [pair for clique in cliques for pair in combinations(clique, 2)] + list(pairwise(range(0, 48, 8)))
@@ -127,11 +137,18 @@ def assert_near_best_peers(found, site) -> None:
     assert total >= 0.95 * np.sort(cosines.to_numpy(), axis=1)[:, -5:].sum()
 
 
+def test_an_audit_assures_less_than_it_measures_unless_it_covers_everyone():
+    attainable, reached = dict.fromkeys(range(100), 2.0), dict.fromkeys(range(90), 2.0)
+    assert peers.assured_quality(reached, attainable, 100, 100) == pytest.approx(0.9)
+    assert peers.assured_quality(reached, attainable, 100, 10**9) == pytest.approx(0.9 - 3.09 * 0.0302, abs=0.001)
+
+
 def test_peers_are_nearly_the_best(spark, site):
     assert_near_best_peers(network.similar_answerers(spark, site.path), site)
 
 
-def test_peers_stay_nearly_the_best_when_a_block_holds_few_of_the_users(spark, large_site):
+def test_peers_stay_nearly_the_best_when_blocks_and_the_audit_hold_few_of_the_users(spark, large_site, monkeypatch):
+    monkeypatch.setattr(peers, "AUDIT_ERROR", 0.15)
     data = SiteData(spark, large_site.path)
     profiles = peers.tag_profiles(data.established(1_000), data.posts())
     assert_near_best_peers(peers.nearest_peers(profiles, block_size=8), large_site)
