@@ -2,12 +2,12 @@
 
 Spark's own XML functions cannot tell well-formed text from broken text: ``from_xml`` accepts junk after
 the element and ``xpath`` fails the whole task. These readers only take the markup apart; typing and
-filtering stay in Spark expressions.
+filtering stay in Spark expressions. One parser judges dump lines and pages alike, and it also demands that
+namespace prefixes are declared.
 """
 
 from collections.abc import Callable, Iterable
 from xml.etree import ElementTree
-from xml.parsers import expat
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -54,8 +54,8 @@ def rows_of_page(content: ColumnOrName) -> Column:
 
 
 def is_well_formed_page(content: ColumnOrName) -> Column:
-    """Whether ``rows_of_page`` could read the page, found without building its tree."""
-    return _read_each(F.replace(content, F.lit("&")), lambda text: _root_attributes(text) is not None, pa.bool_())
+    """Whether ``rows_of_page`` could read the page."""
+    return _read_each(F.replace(content, F.lit("&")), lambda text: _element(text) is not None, pa.bool_())
 
 
 def parse_change(change_text: ColumnOrName) -> Column:
@@ -75,23 +75,19 @@ def _read_each(text: ColumnOrName, read: Callable[[str], object], result_type: p
     return F.arrow_udf(read_markup, from_arrow_type(result_type)).asNondeterministic()(text)
 
 
-def _root_attributes(line: str) -> dict[str, str] | None:
-    attributes_by_tag = {}
-    parser = expat.ParserCreate()
-    parser.StartElementHandler = attributes_by_tag.setdefault
+def _element(markup: str) -> ElementTree.Element | None:
     try:
-        parser.Parse(line, True)
-    except expat.ExpatError:
+        return ElementTree.fromstring(markup)
+    except ElementTree.ParseError:
         return None
-    return next(iter(attributes_by_tag.values()))
+
+
+def _root_attributes(line: str) -> dict[str, str] | None:
+    return None if (record := _element(line)) is None else record.attrib
 
 
 def _page_rows(markup: str) -> list[tuple] | None:
-    try:
-        page = ElementTree.fromstring(markup)
-    except ElementTree.ParseError:
-        return None
-    return [_row_fields(row) for row in page.iterfind("*/*/*")]
+    return None if (page := _element(markup)) is None else [_row_fields(row) for row in page.iterfind("*/*/*")]
 
 
 def _row_fields(row: ElementTree.Element) -> tuple:

@@ -151,13 +151,15 @@ def sources(events: DataFrame) -> DataFrame:
 def spikes(established: DataFrame, events: DataFrame) -> DataFrame:
     """The weeks in which a user's gain lies far above that of their eight weeks before, idle ones included.
 
-    An idle week is a spike only after heavy losses, so idle weeks are added only behind such losses. The
-    test is multiplied out so that it compares whole numbers and no rounding can tip it.
+    An idle week is a spike only if its baseline holds a heavy loss, so idle weeks are added only as far as the
+    latest such loss reaches. The test is multiplied out so that it compares whole numbers and no rounding can
+    tip it.
     """
     gains = of_users(weekly_gains(events), established)
-    reach = f"IF(repsum <= -{SPIKE_POINTS}, {BASELINE_WEEKS}, 0)"
+    last_loss = F.expr(f"max(IF(repsum <= -{SPIKE_POINTS}, week_id, NULL))").over(user_weeks())
+    reach = f"greatest(last_loss + {BASELINE_WEEKS} - week_id, 0)"
     weeks = (
-        gains.withColumn("next_week", F.lead("week_id").over(user_weeks()))
+        gains.withColumns({"next_week": F.lead("week_id").over(user_weeks()), "last_loss": last_loss})
         .selectExpr("*", f"explode(sequence(0, least({reach}, next_week - week_id - 1))) AS idle")
         .selectExpr("user_id", "week_id + idle AS week_id", "IF(idle = 0, repsum, 0) AS repsum")
     )
