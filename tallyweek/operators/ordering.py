@@ -33,12 +33,12 @@ def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame
 
 
 def running_totals(
-    entries: DataFrame, time: str, totals: Totals, inclusive: bool = True, wanted: str = "true"
+    entries: DataFrame, time: str, totals: Totals, inclusive: bool = True, wanted: str = "true", key: str = "user_id"
 ) -> DataFrame:
-    """Per user_id and ``time`` at which an entry is ``wanted``: the user's totals up to it, or strictly before.
+    """Per ``key`` and ``time`` at which an entry is ``wanted``: the key's totals up to it, or strictly before.
 
     Equal times are merged first. Each day is then accumulated by itself, starting from one extra row that
-    carries the user's earlier days, so no window holds more than a user's days or the instants of one day.
+    carries the key's earlier days, so no window holds more than a key's days or the instants of one day.
     """
     merged = [aggregate(name).alias(name) for name, aggregate in {"_wanted": F.bool_or, **totals}.items()]
 
@@ -47,10 +47,10 @@ def running_totals(
         return rows.withColumns({name: aggregate(name).over(window) for name, aggregate in totals.items()})
 
     # Days keep the same columns as instants, which lets Spark feed both from one shuffle of the entries.
-    instants = entries.withColumn("_wanted", F.expr(wanted)).groupBy("user_id", time).agg(*merged)
+    instants = entries.withColumn("_wanted", F.expr(wanted)).groupBy(key, time).agg(*merged)
     instants = instants.withColumn("_day", utc_date(time))
-    carried = accumulated(instants.groupBy("user_id", "_day").agg(*merged), ["user_id"], "_day", -1)
-    running = accumulated(stack(instants, carried), ["user_id", "_day"], time, 0 if inclusive else -1)
+    carried = accumulated(instants.groupBy(key, "_day").agg(*merged), [key], "_day", -1)
+    running = accumulated(stack(instants, carried), [key, "_day"], time, 0 if inclusive else -1)
     return running.where(f"_wanted AND {time} IS NOT NULL").drop("_day", "_wanted")
 
 

@@ -12,7 +12,7 @@ from tallyweek.runtime.files import run_together
 from tallyweek.runtime.scratch import output_folder
 from tallyweek.site import MIN_REPUTATION
 from tallyweek.sources.tables import SiteData, write_table
-from tallyweek.studies import cohorts, content, effects, estimates, reputation, series
+from tallyweek.studies import cohorts, content, effects, estimates, reputation, series, versions
 
 
 def running_reputation(spark: SparkSession, data_dir: str, min_rep: int = MIN_REPUTATION) -> DataFrame:
@@ -130,6 +130,12 @@ def question_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return content.outcomes(data.posts(), data.history())
 
 
+def post_version_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild each post's versions from its edit history, and count the votes that each version drew."""
+    data = SiteData(spark, data_dir)
+    return versions.version_feedback(data.history(), data.events())
+
+
 def tag_weekly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build weekly series of questions, answers and points per tag."""
     data = SiteData(spark, data_dir)

@@ -10,6 +10,9 @@ FIRST_WEEK_START = date(2008, 7, 27)
 # The account that the site itself uses; no person stands behind it.
 PLACEHOLDER_USER = -1
 
+# The id up to which a crawl of the whole site goes.
+LAST_USER = 15_000_000
+
 # Profile reputation from which a user counts as established.
 MIN_REPUTATION = 1000
 
@@ -22,7 +25,8 @@ ACCEPT_VOTE = 1
 UP_VOTE = 2
 DOWN_VOTE = 3
 
-# Post history types: edits of title, body and tags, then closing and reopening.
+# Post history types: the first title, body and tags, their edits, then closing and reopening.
+FIRST_VERSIONS = (1, 2, 3)
 EDITS = (4, 5, 6)
 CLOSED = 10
 REOPENED = 11

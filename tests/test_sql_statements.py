@@ -25,6 +25,7 @@ from tallyweek.studies import (
     effects_sql,
     reputation_sql,
     series_sql,
+    versions_sql,
 )
 from tests.support import assert_matches_sql
 
@@ -68,6 +69,7 @@ STATEMENTS = {
     research.smoothed_weekly_series: series_sql.SMOOTHED_SQL,
     research.lagged_metric_correlations: series_sql.LAGGED_CORRELATIONS_SQL,
     research.question_outcomes: content_sql.QUESTION_OUTCOMES_SQL,
+    research.post_version_feedback: versions_sql.VERSION_FEEDBACK_SQL,
     research.tag_weekly_activity: content_sql.TAG_SERIES_SQL,
     research.approx_frequent_tag_pairs: content_sql.FREQUENT_TAG_PAIRS_SQL,
     aggregates.stream_weekly_metrics: aggregates_sql.WEEKLY_METRICS_SQL,
