@@ -10,10 +10,13 @@ from typing import get_args
 from pyspark.sql import SparkSession
 
 from tallyweek.jobs import JOBS
-from tallyweek.plans.dumps import convert_dump_folder, convert_dump_table
+from tallyweek.plans.dumps import convert_dump_file, convert_dump_folder, convert_dump_table
 from tallyweek.plans.timeseries import write_timeseries
 
-COMMANDS = JOBS | {step.__name__: step for step in (convert_dump_folder, convert_dump_table, write_timeseries)}
+_STEPS = (convert_dump_file, convert_dump_folder, convert_dump_table, write_timeseries)
+COMMANDS = JOBS | {step.__name__: step for step in _STEPS}
+
+SESSION_SETTINGS = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
 
 # How a parameter of each type is given. Parameters of other types can be set only from Python.
 _ARGUMENT_STYLES = {
@@ -57,9 +60,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     name, save = options.pop("command"), options.pop("save")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tallyweek").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or (
-        SparkSession.builder.appName(f"tallyweek {name}").config("spark.sql.session.timeZone", "UTC").getOrCreate()
-    )
+    builder = SparkSession.builder.appName(f"tallyweek {name}").config(map=SESSION_SETTINGS)
+    spark = SparkSession.getActiveSession() or builder.getOrCreate()
     result = COMMANDS[name](spark, **options)
     if result is None:
         return

@@ -68,6 +68,11 @@ def user_in_url(url: ColumnOrName) -> Column:
     return parse_integer(F.regexp_extract(url, _USER_ID, 1))
 
 
+def url_shard(url: ColumnOrName) -> Column:
+    """A number shared by the pages of neighbouring users. A crawl goes by user, so these arrive together."""
+    return F.coalesce(F.shiftright(F.regexp_extract(url, _USER_ID, 1).try_cast("bigint"), 6), F.xxhash64(url))
+
+
 def linked_post_type(link: ColumnOrName) -> Column:
     """A link with a numeric fragment is to an answer, any other question link to the question."""
     return F.when(matches(link, _ANSWER_ID), ANSWER).when(matches(link, _QUESTION_ID), QUESTION).cast("bigint")

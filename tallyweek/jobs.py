@@ -1,6 +1,6 @@
 """Every job by name. Each takes ``(spark, data_dir)`` and its own options, and returns a DataFrame."""
 
-from tallyweek.plans import checks, crawl, dumps, learning, network, research, timeseries, updates
+from tallyweek.plans import checks, crawl, dataset, dumps, learning, network, research, timeseries, updates
 from tallyweek.streaming import aggregates
 from tallyweek.streaming import crawl as crawl_streams
 from tallyweek.streaming import posts as post_streams
@@ -21,7 +21,10 @@ JOBS = {
         updates.refresh_weekly_reputation,
         updates.upsert_posts_dump,
         updates.upsert_votes_dump,
+        dataset.update_study_dataset,
         crawl.enqueue_start_urls,
+        crawl.enqueue_user_range,
+        crawl.reopen_changed_users,
         crawl.crawl_round,
         crawl.crawl_until_done,
         crawl.export_reputation_events,
@@ -67,6 +70,7 @@ JOBS = {
         research.lagged_metric_correlations,
         research.user_survival_curve,
         research.question_outcomes,
+        research.post_version_feedback,
         research.tag_weekly_activity,
         research.approx_active_users,
         research.approx_weekly_gain_quantiles,

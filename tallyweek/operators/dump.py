@@ -17,7 +17,8 @@ from tallyweek.operators.layouts import LAYOUTS, Field, read_as
 from tallyweek.operators.skew import skew_join
 from tallyweek.runtime.scratch import materialize
 
-MAX_COLUMNS = 1_000
+# Beyond this many, the rarest attributes share one map column, because very wide tables are slow to plan.
+OWN_COLUMNS = 1_000
 
 
 def with_record(lines: DataFrame, table: str) -> DataFrame:
@@ -84,21 +85,24 @@ def attribute_profile(lines: DataFrame, without: Iterable[str] = ()) -> DataFram
     )
 
 
-def inferred_records(lines: DataFrame, without: Iterable[str] = ()) -> DataFrame:
+def inferred_records(lines: DataFrame, without: Iterable[str] = (), own_columns: int = OWN_COLUMNS) -> DataFrame:
     """The records of one dump table with a column per attribute: bigint if all its values are integers.
 
     Spark does not tell names apart by case, so a name that differs from an earlier one only so gets a suffix.
+    If there are more attributes than ``own_columns``, the rarest are kept as text in the map other_attributes.
     """
-    profile = attribute_profile(lines, without).select("attribute", "inferred_type").take(MAX_COLUMNS + 1)
-    if len(profile) > MAX_COLUMNS:
-        raise ValueError(f"a dump table with over {MAX_COLUMNS} attributes is better converted to JSON lines")
+    by_use = attribute_profile(lines, without).orderBy(F.desc("present_count"), "attribute")
+    profile = by_use.select("attribute", "inferred_type").take(own_columns + 1)
+    own, rest = dict(profile[:own_columns]), {}
+    if len(profile) > own_columns:
+        rest["other_attributes"] = F.map_filter("attributes", lambda name, _: ~name.isin(*own))
     columns = {"line_id": F.col("line_id")}
-    for attribute, inferred_type in sorted(profile):
+    for attribute, inferred_type in sorted(own.items()):
         name = attribute
-        while name.lower() in columns:
+        while name.lower() in columns or name.lower() in rest:
             name += "_"
         columns[name.lower()] = read_as(Field(attribute, name, inferred_type), F.col("attributes")[attribute])
-    return _with_attributes(lines, without).select(*columns.values())
+    return _with_attributes(lines, without).withColumns(rest).select(*columns.values(), *rest)
 
 
 def _with_attributes(lines: DataFrame, without: Iterable[str]) -> DataFrame:

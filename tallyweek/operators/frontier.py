@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from tallyweek.functions.links import find_links, holds_events, is_accepted, start_url
 from tallyweek.functions.values import parse_integer, trim_space
-from tallyweek.operators.frames import stack
-from tallyweek.operators.skew import hot_keys, skew_join
-from tallyweek.runtime.scratch import materialize_counted
+from tallyweek.operators.frames import small_frame, stack
+from tallyweek.operators.ordering import with_position
+from tallyweek.operators.screen import screened
+from tallyweek.operators.skew import HotKeys, hot_keys, skew_join
+from tallyweek.runtime.scratch import materialize, materialize_counted
 from tallyweek.site import BASE_URL
 
 URL_COLUMNS = ("url", "user_id", "downloaded", "content")
@@ -28,6 +30,31 @@ def start_urls(lines: DataFrame, base_url: str = BASE_URL) -> DataFrame:
     return seeds.where("user_id IS NOT NULL")
 
 
+def user_start_urls(users: DataFrame, base_url: str = BASE_URL) -> DataFrame:
+    """The pending start URL of each user_id."""
+    return as_pending(users.withColumn("url", start_url(F.col("user_id").cast("string"), base_url)))
+
+
+def started_users(known: DataFrame, base_url: str = BASE_URL) -> DataFrame:
+    """The user_id values whose start URL, with the id in plain decimal, is among the ``known`` URLs."""
+    named = known.withColumn("user_id", F.expr("try_cast(split_part(url, '/', -2) AS bigint)"))
+    is_start = F.col("url") == start_url(F.col("user_id").cast("string"), base_url)
+    return named.where(is_start).select("user_id").distinct()
+
+
+def runs_between(gaps: DataFrame, first_user: int, last_user: int) -> DataFrame:
+    """(first_user_id, last_user_id, url_count) of the runs that the distinct ``gaps`` leave of an id range.
+
+    A run lies between two neighbouring gaps, so the range itself is never listed or sorted.
+    """
+    ends = small_frame(gaps.sparkSession, [(first_user - 1,), (last_user + 1,)], "user_id bigint")
+    placed = with_position(gaps.union(ends), ["user_id"], "place")
+    runs = placed.selectExpr("user_id + 1 AS first_user_id", "place").join(
+        placed.selectExpr("user_id - 1 AS last_user_id", "place - 1 AS place"), "place"
+    )
+    return runs.drop("place").withColumn("url_count", F.expr("last_user_id - first_user_id + 1")).where("url_count > 0")
+
+
 def rejected_start_lines(lines: DataFrame) -> DataFrame:
     """The lines that are no integer, blank ones included."""
     return lines.where(parse_integer("line_text").isNull())
@@ -36,7 +63,7 @@ def rejected_start_lines(lines: DataFrame) -> DataFrame:
 def unseen_urls(candidates: DataFrame, known: DataFrame) -> DataFrame:
     """One pending row per candidate URL that ``known`` lacks, credited to the smallest user that found it."""
     once = candidates.groupBy("url").agg(F.min("user_id").alias("user_id"))
-    return _as_pending(once.join(known.select("url"), "url", "left_anti"))
+    return as_pending(once.join(known.select("url"), "url", "left_anti"))
 
 
 def queued_again(unusable: DataFrame, urls: DataFrame) -> DataFrame:
@@ -45,13 +72,25 @@ def queued_again(unusable: DataFrame, urls: DataFrame) -> DataFrame:
     targets = urls.selectExpr("url AS detail_url", "user_id")
     wanted = unusable.join(sources, "first_source").join(targets, "detail_url", "left")
     user = "IF(problem = 'unknown', source_user, user_id) AS user_id"
-    return _as_pending(wanted.selectExpr("detail_url AS url", user))
+    return as_pending(wanted.selectExpr("detail_url AS url", user))
 
 
-def _as_pending(found: DataFrame) -> DataFrame:
+def as_pending(found: DataFrame) -> DataFrame:
     return found.selectExpr("url", "user_id", "false AS downloaded", "string(NULL) AS content")
 
 
+def with_stale_until(queued: DataFrame, urls: DataFrame, responses: DataFrame) -> DataFrame:
+    """Note on pending rows when the page that ``urls`` holds for them was last served.
+
+    Only later responses will count. Otherwise the log, which keeps growing, would bring the old page back.
+    """
+    held = screened(urls, queued, "url").selectExpr("url", "sha2(content, 256) AS digest", "stale_until AS noted")
+    served = screened(accepted_responses(responses), queued, "url").withColumn("digest", F.sha2("content", 256))
+    last_served = served.groupBy("url", "digest").agg(F.max("fetched_at").alias("served_at"))
+    both = held.join(last_served, ["url", "digest"], "left")
+    return queued.join(both.selectExpr("url", "greatest(noted, served_at) AS stale_until"), "url", "left")
+
+
 def accepted_responses(responses: DataFrame) -> DataFrame:
     """The responses that settle their URL, a missing body counting as empty, with the content to store."""
     accepted = responses.where(is_accepted("status")).fillna({"body": ""})
@@ -69,25 +108,27 @@ def winning_responses(responses: DataFrame) -> DataFrame:
     return _with_content(winners.select("url", "winner.*"))
 
 
-def fetched_pages(responses: DataFrame, urls: DataFrame, base_url: str = BASE_URL) -> DataFrame:
-    """(url, content, links) from the winning response of each URL that ``urls`` does not have as downloaded.
-
-    Links also come from the bodies that are not kept as content.
-    """
-    winners = winning_responses(responses).join(urls.where("downloaded").select("url"), "url", "left_anti")
-    links = find_links("body", base_url).getField("link_url")
-    return winners.select("url", "content", F.array_distinct(links).alias("links"))
+def responses_for(pending: DataFrame, responses: DataFrame, hot: HotKeys) -> DataFrame:
+    """The accepted responses that count for the ``pending`` URLs. The other bodies are dropped where they are read."""
+    likely = screened(responses.where(is_accepted("status")), pending, "url")
+    matched = skew_join(likely, pending.select("url", "stale_until"), ["url"], spread_by=["fetched_at"], hot=hot)
+    return matched.where("stale_until IS NULL OR fetched_at > stale_until")
 
 
-def crawl_changes(urls: DataFrame, known: DataFrame, pages: DataFrame) -> DataFrame:
+def crawl_changes(
+    pending: DataFrame, known: DataFrame, responses: DataFrame, hot: HotKeys, base_url: str = BASE_URL
+) -> DataFrame:
     """The rows that one crawl round changes or adds.
 
-    Pending ``urls`` that are among the fetched ``pages`` become downloaded, and their links are queued
-    unless they are ``known``.
+    The ``pending`` URLs that have a winning response become downloaded, and its links are queued unless they
+    are ``known``. Links also come from the bodies that are not kept as content. ``hot`` are the URLs with
+    very many responses.
     """
-    fetched = urls.where("NOT downloaded").select("url", "user_id").join(pages, "url")
+    links = F.array_distinct(find_links("body", base_url).getField("link_url"))
+    winners = winning_responses(responses_for(pending, responses, hot)).select("url", "content", links.alias("links"))
+    fetched = materialize(winners.join(pending.select("url", "user_id", "stale_until"), "url"))
     linked = fetched.selectExpr("explode(links) AS url", "user_id")
-    downloaded = fetched.selectExpr("url", "user_id", "true AS downloaded", "content")
+    downloaded = fetched.selectExpr("url", "user_id", "true AS downloaded", "content", "stale_until")
     return stack(downloaded, unseen_urls(linked, known))
 
 

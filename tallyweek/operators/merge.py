@@ -25,6 +25,12 @@ def with_change_type(before: DataFrame, after: DataFrame, key: str) -> DataFrame
     )
 
 
+def with_unchanged(changed: DataFrame, before: DataFrame, key: str) -> DataFrame:
+    """The ``changed`` rows, which have a change_type, and the other rows of ``before`` marked as unchanged."""
+    rest = before.join(changed.select(key), key, "left_anti")
+    return changed.unionByName(rest.selectExpr("*", "'unchanged' AS change_type"))
+
+
 def field_changes(before: DataFrame, after: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
     """(key, field_name, old_value, new_value) for each field that differs between rows with one key."""
     row = f"struct({', '.join(fields)})"

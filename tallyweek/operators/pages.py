@@ -5,6 +5,7 @@ page, where rows may be groups again. Pages are parsed once; groups are then fol
 joins that involve only the loading rows, and the events are attached in one last join.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -20,7 +21,7 @@ from tallyweek.functions.links import (
 from tallyweek.functions.markup import parse_change, rows_of_page
 from tallyweek.operators.frames import stack
 from tallyweek.operators.skew import hot_keys, skew_join
-from tallyweek.runtime.scratch import materialize, materialize_counted
+from tallyweek.runtime.scratch import materialize_counted, materialize_with
 from tallyweek.site import BASE_URL
 
 EVENT_SCHEMA = (
@@ -59,6 +60,11 @@ def page_rows(pages: DataFrame) -> DataFrame:
     return unfold_rows(with_rows(pages))
 
 
+def stored_rows(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Compute page rows once, and return them with the number that the longest page has."""
+    return materialize_with(rows, F.expr("coalesce(max(row_no), 0)"))
+
+
 def day_rows(rows: DataFrame) -> DataFrame:
     """The rows of the pages from which events are collected, which are all but the detail pages."""
     return rows.where(~is_detail_page("url"))
@@ -83,21 +89,26 @@ class GroupWalk:
     visit_count: int
 
     @classmethod
-    def of(cls, start: DataFrame, loaders: DataFrame) -> "GroupWalk":
-        """Walk from ``start`` through ``loaders``; both are made by ``loading_rows``."""
+    def of(cls, start: DataFrame, loaders_for: Callable[[DataFrame], DataFrame]) -> "GroupWalk":
+        """Walk from the ``loading_rows`` in ``start``. ``loaders_for`` gives at least those of some visits' pages."""
         level, size = _enter(start.selectExpr("*", "url AS page_url", "row_no AS page_row", "array(url) AS chain"))
         visits, visit_count = level, size
         while size:
             hot = hot_keys(level, ["url"], size)
-            level, size = _enter(skew_join(level, loaders, ["url"], _VISIT_ID, hot=hot))
+            level, size = _enter(skew_join(level, loaders_for(level), ["url"], _VISIT_ID, hot=hot))
             visits, visit_count = visits.unionByName(level), visit_count + size
         return cls(visits, visit_count)
 
-    def event_rows(self, rows: DataFrame) -> DataFrame:
-        """The event rows of the visited pages, once per visit. A parent's link replaces the row's own."""
+    def event_rows(self, rows: DataFrame, longest_page: int) -> DataFrame:
+        """The event rows of the visited pages, once per visit. A parent's link replaces the row's own.
+
+        A page is salted by its visits times its rows. ``longest_page`` is the most rows that any has.
+        """
         members = rows.where(_IS_EVENT).selectExpr("url", "change_text", "rep_time", "rep_text", "link")
-        hot = hot_keys(self.visits, ["url"], self.visit_count)
-        return skew_join(self.visits, members, ["url"], _VISIT_ID, hot=hot).selectExpr(
+        lengths = members.groupBy("url").agg(F.count("*").alias("length"))
+        loads = self.visits.groupBy("url").count().join(lengths, "url")
+        hot = hot_keys(loads, ["url"], self.visit_count * longest_page, weight="count * length")
+        return skew_join(self.visits, members, ["url"], _VISIT_ID, hot=hot, expands=True).selectExpr(
             "page_url",
             "page_row",
             "change_text",
@@ -106,6 +117,14 @@ class GroupWalk:
             "coalesce(nullif(parent_link, ''), link) AS link",
         )
 
+    def event_totals(self, rows: DataFrame) -> DataFrame:
+        """(page_url, page_row, events, points) over ``event_rows``, from one total per page and not per event."""
+        by_page = rows.where(_IS_EVENT).groupBy("url")
+        totals = by_page.agg(F.count("*").alias("events"), F.sum(parse_change("change_text")).alias("points"))
+        hot = hot_keys(self.visits, ["url"], self.visit_count)
+        reached = skew_join(self.visits, totals, ["url"], _VISIT_ID, hot=hot).groupBy("page_url", "page_row")
+        return reached.agg(F.sum("events").alias("events"), F.sum("points").alias("points"))
+
 
 def _enter(loaders: DataFrame) -> tuple[DataFrame, int]:
     """The visits that loading rows make, given the chain of pages that led to them, and their number."""
@@ -137,7 +156,7 @@ def events_from(start: DataFrame, behind: DataFrame) -> DataFrame:
 
 def page_events(pages: DataFrame, base_url: str = BASE_URL) -> DataFrame:
     """One row of ``EVENT_SCHEMA`` per event in ``pages``. Equal events stay: two like votes are two."""
-    rows = materialize(page_rows(pages))
+    rows, longest_page = stored_rows(page_rows(pages))
     start = day_rows(rows)
-    walk = GroupWalk.of(loading_rows(start, base_url), loading_rows(rows, base_url))
-    return events_from(start, walk.event_rows(rows)).drop("page_url")
+    walk = GroupWalk.of(loading_rows(start, base_url), lambda _: loading_rows(rows, base_url))
+    return events_from(start, walk.event_rows(rows, longest_page)).drop("page_url")

@@ -4,18 +4,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The filter has at most this many 64-bit words, however many keys there are. That bounds its broadcast.
-FILTER_WORDS = 1 << 20
+FILTER_WORDS = 1 << 18
 
 
 def screened(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """All rows whose ``key`` is in ``wanted`` and a few others, without shuffling ``rows``: a Bloom filter.
 
-    The key must have one type on both sides. Beyond some ten million keys ever more rows pass, so an exact
+    The key must have one type on both sides. Beyond a few million keys ever more rows pass, so an exact
     join must follow.
     """
     word, bits = _place_of(key)
     words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    return rows.join(F.broadcast(words), (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits), "left_semi")
+    has_bits = bits.bitwiseAND(F.col("_bits")) == bits
+    return rows.join(F.broadcast(words), (word == F.col("_word")) & has_bits, "left_semi")
 
 
 def _place_of(key: str) -> tuple[Column, Column]:

@@ -4,17 +4,23 @@ The URL table lives in ``<out_dir>/crawl_urls``. It starts from the data folder'
 is none, and every step after that is stored as one change that holds only the rows it touched.
 """
 
+from functools import partial
 from itertools import count, islice
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallyweek.operators import frontier, pages
-from tallyweek.runtime.files import run_once, write_report
+from tallyweek.functions.links import holds_events
+from tallyweek.operators import dump, facts, frontier, pages
+from tallyweek.operators.frames import stack
+from tallyweek.operators.merge import with_unchanged
+from tallyweek.operators.skew import hot_keys, skew_join
+from tallyweek.runtime.files import write_report
 from tallyweek.runtime.scratch import materialize, output_folder
-from tallyweek.site import BASE_URL
+from tallyweek.runtime.stages import run_once
+from tallyweek.site import BASE_URL, LAST_USER, MIN_REPUTATION
 from tallyweek.sources.json_lines import read_json_table, write_json_table
-from tallyweek.sources.lines import read_start_lines
+from tallyweek.sources.lines import read_dump_lines, read_start_lines, start_fingerprint
 from tallyweek.sources.tables import SCHEMAS, SiteData, write_table
 from tallyweek.sources.versioned import KeyedTable
 from tallyweek.studies.crawl_health import unusable_detail_pages
@@ -33,16 +39,16 @@ def crawl(
 ) -> None:
     """Advance the URL table until no pending URL has a response, or for ``max_rounds``.
 
-    Responses are reduced to one page per URL once. After the first crawl round only the URLs that the one
-    before added are looked up, since the other pending ones are known to have no page. Each crawl round is
-    stored and reported before the next begins, and a restart carries on from the last stored one.
+    Only the responses of pending URLs are shuffled. After the first crawl round these are the URLs that the one
+    before added, since the other pending ones are known to have no page. Each crawl round is stored and
+    reported before the next begins, and a restart carries on from the last stored one.
     """
-    changed = table.read()
-    fetched = materialize(frontier.fetched_pages(responses, changed, base_url))
+    changed, hot = table.read(), hot_keys(responses, ["url"])
     pending, downloaded, finished = changed.selectExpr(*frontier.TALLIES, "coalesce(max(fetch_round), 0)").first()
     for number in islice(count(finished + 1), max_rounds):
         seen = Observation()
-        changes = _with_fetch_round(frontier.crawl_changes(changed, table.written_keys(), fetched), number)
+        waiting, known = changed.where("NOT downloaded"), table.written_keys()
+        changes = _with_fetch_round(frontier.crawl_changes(waiting, known, responses, hot, base_url), number)
         changed = table.upsert(changes.observe(seen, *map(F.expr, frontier.TALLIES)))
         queued, settled = seen.get["pending_count"], seen.get["downloaded_count"]
         pending, downloaded = pending + queued - settled, downloaded + settled
@@ -67,6 +73,56 @@ def enqueue_start_urls(
     return table.read().select(*frontier.URL_COLUMNS)
 
 
+def enqueue_user_range(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    first_user: int = 1,
+    last_user: int = LAST_USER,
+    base_url: str = BASE_URL,
+) -> DataFrame:
+    """Queue the start URL of every id in an inclusive range, and return the runs of ids that were new.
+
+    Ids are compared as numbers, so no URL is made for a user who has one already.
+    """
+    if first_user > last_user:
+        raise ValueError("the first user must not lie after the last")
+    table = started_url_table(spark, data_dir, output_folder(spark, out_dir))
+    started = frontier.started_users(table.written_keys(), base_url)
+    started = materialize(started.where(F.col("user_id").between(first_user, last_user)))
+    new_users = spark.range(first_user, last_user + 1).toDF("user_id").join(started, "user_id", "left_anti")
+    table.upsert(frontier.user_start_urls(new_users, base_url))
+    return frontier.runs_between(started, first_user, last_user)
+
+
+def reopen_changed_users(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    min_rep: int = MIN_REPUTATION,
+    base_url: str = BASE_URL,
+) -> DataFrame:
+    """Reopen the crawl of the established users who are new in a dump or whose reputation it changes.
+
+    Their start and pager pages become pending again, while day and detail pages stay. Returns the URL table,
+    each row marked as added, reopened or unchanged. Run it before the dump is merged into the stored users.
+    """
+    data = SiteData(spark, data_dir)
+    table = started_url_table(spark, data_dir, output_folder(spark, out_dir))
+    delivered = facts.established(dump.latest_records(read_dump_lines(spark, data_dir, "Users"), "Users"), min_rep)
+    due = delivered.join(data.table_or_empty("site_users"), ["user_id", "reputation"], "left_anti")
+    due, urls = materialize(due.select("user_id")), table.read()
+
+    added = frontier.unseen_urls(frontier.user_start_urls(due, base_url), table.written_keys())
+    listings = urls.where("downloaded").where(~holds_events("url"))
+    reopened = frontier.as_pending(skew_join(listings, due, ["user_id"], spread_by=["url"]))
+    changed = materialize(
+        stack(added.selectExpr("*", "'added' AS change_type"), reopened.selectExpr("*", "'reopened' AS change_type"))
+    )
+    table.upsert(frontier.with_stale_until(changed, urls, data.table_or_empty("crawl_responses")))
+    return with_unchanged(changed, urls.select(*frontier.URL_COLUMNS), "url")
+
+
 def crawl_round(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, base_url: str = BASE_URL
 ) -> DataFrame:
@@ -128,7 +184,8 @@ def crawl_and_export_events(
 ) -> DataFrame:
     """Queue the listed users, crawl until done and export their events, skipping stages already finished.
 
-    URLs that no response settled are listed in ``pending_urls``.
+    New ids or responses redo the stages that depend on them, which build on the URL table so far. URLs that no
+    response settled are listed in ``pending_urls``.
     """
     out_dir = output_folder(spark, out_dir)
 
@@ -137,9 +194,12 @@ def crawl_and_export_events(
         write_page_events(pages.stored_pages(urls), out_dir, base_url)
         write_table(urls.where("NOT downloaded").select("url", "user_id"), out_dir, "pending_urls")
 
-    run_once(spark, out_dir, "enqueue", lambda: enqueue_start_urls(spark, data_dir, out_dir, base_url))
-    run_once(spark, out_dir, "crawl", lambda: crawl_until_done(spark, data_dir, out_dir, base_url=base_url))
-    run_once(spark, out_dir, "export", export)
+    stage, url_table = partial(run_once, spark, out_dir), partial(SiteData(spark, out_dir).fingerprint, "crawl_urls")
+    ids, responses = start_fingerprint(spark, data_dir), SiteData(spark, data_dir).fingerprint("crawl_responses")
+    stage("enqueue", partial(enqueue_start_urls, spark, data_dir, out_dir, base_url), [ids, base_url])
+    advance = partial(crawl_until_done, spark, data_dir, out_dir, base_url=base_url)
+    stage("crawl", advance, [responses, base_url], url_table)
+    stage("export", export, [url_table(), base_url])
     return read_json_table(spark, out_dir, "Reps")
 
 
@@ -148,11 +208,12 @@ def requeue_unusable_pages(
 ) -> DataFrame:
     """Queue the detail pages that groups need but that are unknown, malformed or empty; return the URL table.
 
-    The earliest accepted response of a URL wins, so crawl on with a log of the newer responses only.
+    For these pages, the crawl then takes only responses later than the last one that served the bad content.
     """
     table = started_url_table(spark, data_dir, output_folder(spark, out_dir))
     urls = table.read()
-    table.upsert(frontier.queued_again(unusable_detail_pages(urls, base_url), urls))
+    queued = materialize(frontier.queued_again(unusable_detail_pages(urls, base_url), urls))
+    table.upsert(frontier.with_stale_until(queued, urls, SiteData(spark, data_dir).table_or_empty("crawl_responses")))
     return table.read().select(*frontier.URL_COLUMNS)
 
 

@@ -13,10 +13,17 @@ from tallyweek.operators.layouts import LARGE_TEXTS
 from tallyweek.runtime.files import run_together, write_report
 from tallyweek.runtime.scratch import output_folder
 from tallyweek.sources.json_lines import json_path
-from tallyweek.sources.lines import read_dump_lines, read_export_lines, read_stored_dump_lines
+from tallyweek.sources.lines import read_dump_lines, read_export_lines, read_lines, read_stored_dump_lines
 from tallyweek.sources.tables import write_table
 
 
+def convert_dump_file(
+    spark: SparkSession, in_path: str, out_path: str, without: Iterable[str] = (), latest_only: bool = False
+) -> None:
+    """Convert the dump file ``in_path``, whatever its name, to JSON lines in the new folder ``out_path``."""
+    _json_lines(read_lines(spark, in_path), without, latest_only).write.text(out_path)
+
+
 def convert_dump_table(
     spark: SparkSession,
     in_dir: str,
@@ -30,10 +37,13 @@ def convert_dump_table(
     The attributes in ``without`` are left out; unknown ones stay. With ``latest_only``, only the last record
     of each integer Id is kept, which is the only case that shuffles.
     """
-    records = dump.json_records(read_dump_lines(spark, in_dir, table), without)
-    if latest_only:
-        records = dump.last_per_id(records, "record_id")
-    records.select("json").write.mode("overwrite").text(json_path(out_dir or in_dir, table))
+    objects = _json_lines(read_dump_lines(spark, in_dir, table), without, latest_only)
+    objects.write.mode("overwrite").text(json_path(out_dir or in_dir, table))
+
+
+def _json_lines(lines: DataFrame, without: Iterable[str], latest_only: bool) -> DataFrame:
+    records = dump.json_records(lines, without)
+    return (dump.last_per_id(records, "record_id") if latest_only else records).select("json")
 
 
 def convert_dump_folder(spark: SparkSession, in_dir: str, out_dir: str | None = None) -> None:

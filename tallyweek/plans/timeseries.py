@@ -17,11 +17,13 @@ from tallyweek.operators.panel import Panel
 from tallyweek.operators.votes import SITE_POINTS, VotePoints, posts_with_owner_and_votes, vote_events
 from tallyweek.plans.crawl import write_page_events
 from tallyweek.plans.dumps import convert_dump_table
-from tallyweek.runtime.files import run_once, run_together
+from tallyweek.runtime.files import run_together
 from tallyweek.runtime.scratch import checkpoint, materialize, output_folder
+from tallyweek.runtime.stages import run_once
 from tallyweek.site import BASE_URL, FIRST_WEEK_START, MIN_REPUTATION
 from tallyweek.sources.csv_files import read_csv, read_matrix, write_csv, write_matrix
 from tallyweek.sources.json_lines import read_json_table, write_json_table
+from tallyweek.sources.lines import dump_fingerprint
 from tallyweek.sources.tables import SiteData, write_table
 
 POSTS_CSV_SCHEMA = "user_id bigint, week_id bigint, post_type_id bigint, post_count bigint"
@@ -53,15 +55,18 @@ def write_matrices(panel: Panel, out_dir: str) -> None:
 
 def write_study_files(established: DataFrame, posts: DataFrame, events: DataFrame, out_dir: str) -> DataFrame:
     """Write the eleven CSV outputs and return the zero-filled series. Each input is read once."""
+    spark = established.sparkSession
     users = materialize(established.drop("display_name", "user_location"))
-    writes = [
-        partial(write_users, users, out_dir),
-        partial(write_csv, facts.of_users(weekly.post_counts(posts), users), out_dir, "posts"),
-        partial(write_csv, facts.of_users(weekly.event_counts(events), users), out_dir, "reps"),
-    ]
-    _, post_tallies, event_tallies = run_together(users.sparkSession, writes)
-    panel = Panel.from_counts(post_tallies, event_tallies)
-    write_matrices(panel, out_dir)
+    counts = {"posts": weekly.post_counts(posts), "reps": weekly.event_counts(events)}
+    tallies = run_together(spark, [partial(materialize, facts.of_users(rows, users)) for rows in counts.values()])
+
+    def write_panel() -> Panel:
+        panel = Panel.from_counts(*tallies)
+        write_matrices(panel, out_dir)
+        return panel
+
+    tables = [partial(write_csv, rows, out_dir, name) for name, rows in zip(counts, tallies, strict=True)]
+    panel, *_ = run_together(spark, [write_panel, partial(write_users, users, out_dir), *tables])
     return panel.dense()
 
 
@@ -94,6 +99,7 @@ def build_weekly_timeseries(
     out_dir: str | None = None,
     min_rep: int = MIN_REPUTATION,
     skip_json: bool = False,
+    first_week_start: date = FIRST_WEEK_START,
 ) -> DataFrame:
     """Build the zero-filled weekly series of eight metrics per established poster, with all eleven CSV outputs.
 
@@ -102,7 +108,7 @@ def build_weekly_timeseries(
     ``skip_json`` the tables are read directly, which saves the copy.
     """
     out_dir = output_folder(spark, out_dir)
-    data = SiteData(spark, data_dir)
+    data = SiteData(spark, data_dir, first_week_start)
     if skip_json:
         return write_study_files(facts.established(data.users(), min_rep), data.posts(), data.events(), out_dir)
     inputs = {
@@ -112,7 +118,7 @@ def build_weekly_timeseries(
     }
     in_dir = f"{out_dir}/inputs"
     run_together(spark, [partial(write_json_table, rows, in_dir, name) for name, rows in inputs.items()])
-    return write_timeseries(spark, in_dir, out_dir, min_rep)
+    return write_timeseries(spark, in_dir, out_dir, min_rep, first_week_start=first_week_start)
 
 
 def raw_sources_to_timeseries(
@@ -121,21 +127,30 @@ def raw_sources_to_timeseries(
     out_dir: str | None = None,
     min_rep: int = MIN_REPUTATION,
     base_url: str = BASE_URL,
+    first_week_start: date = FIRST_WEEK_START,
 ) -> DataFrame:
     """Go from dump lines and stored pages to the weekly series in one job that skips finished stages.
 
     A user whom the dump lists more than once counts by their last record, while every post record counts.
+    Other inputs or settings redo the stages that depend on them.
     """
     out_dir = output_folder(spark, out_dir)
-    stored = pages.stored_pages(SiteData(spark, data_dir).table("crawl_urls"))
-    convert = partial(convert_dump_table, spark, data_dir, out_dir=out_dir)
-    stages = {
-        "users": partial(convert, "Users", without=LARGE_TEXTS["Users"], latest_only=True),
-        "posts": partial(convert, "Posts", without=LARGE_TEXTS["Posts"]),
-        "events": partial(write_page_events, stored, out_dir, base_url),
-    }
-    run_together(spark, [partial(run_once, spark, out_dir, name, stage) for name, stage in stages.items()])
-    series = run_once(spark, out_dir, "series", partial(write_timeseries, spark, out_dir, out_dir, min_rep))
+    data = SiteData(spark, data_dir)
+
+    def convert(table: str, latest_only: bool) -> object:
+        basis = dump_fingerprint(spark, data_dir, table)
+        action = partial(convert_dump_table, spark, data_dir, table, out_dir, LARGE_TEXTS[table], latest_only)
+        run_once(spark, out_dir, table.lower(), action, basis)
+        return basis
+
+    def export() -> object:
+        basis, stored = [data.fingerprint("crawl_urls"), base_url], pages.stored_pages(data.table("crawl_urls"))
+        run_once(spark, out_dir, "events", partial(write_page_events, stored, out_dir, base_url), basis)
+        return basis
+
+    inputs = run_together(spark, [partial(convert, "Users", True), partial(convert, "Posts", False), export])
+    build = partial(write_timeseries, spark, out_dir, out_dir, min_rep, first_week_start=first_week_start)
+    series = run_once(spark, out_dir, "series", build, [inputs, min_rep, first_week_start])
     return read_timeseries(spark, out_dir) if series is None else series
 
 
@@ -147,37 +162,53 @@ def read_timeseries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_eligible_users(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, min_rep: int = MIN_REPUTATION
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    min_rep: int = MIN_REPUTATION,
+    first_week_start: date = FIRST_WEEK_START,
 ) -> DataFrame:
     """Write ``users.csv``: the established users in sign-up order, with their first and last weeks."""
-    users = facts.established(SiteData(spark, data_dir).users(), min_rep)
+    users = facts.established(SiteData(spark, data_dir, first_week_start).users(), min_rep)
     return write_users(users, output_folder(spark, out_dir))
 
 
 def export_weekly_posts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, min_rep: int = MIN_REPUTATION
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    min_rep: int = MIN_REPUTATION,
+    first_week_start: date = FIRST_WEEK_START,
 ) -> DataFrame:
     """Write ``posts.csv``: post counts per established user, week and post type."""
-    data = SiteData(spark, data_dir)
+    data = SiteData(spark, data_dir, first_week_start)
     tallies = facts.of_users(weekly.post_counts(data.posts()), data.established(min_rep))
     return write_csv(tallies, output_folder(spark, out_dir), "posts")
 
 
 def export_weekly_reputation(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, min_rep: int = MIN_REPUTATION
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    min_rep: int = MIN_REPUTATION,
+    first_week_start: date = FIRST_WEEK_START,
 ) -> DataFrame:
     """Write ``reps.csv``: event counts and point sums per established user, week, post type and text."""
-    data = SiteData(spark, data_dir)
+    data = SiteData(spark, data_dir, first_week_start)
     tallies = facts.of_users(weekly.event_counts(data.events()), data.established(min_rep))
     return write_csv(tallies, output_folder(spark, out_dir), "reps")
 
 
 def export_week_matrices(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, min_rep: int = MIN_REPUTATION
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    min_rep: int = MIN_REPUTATION,
+    first_week_start: date = FIRST_WEEK_START,
 ) -> DataFrame:
     """Write each metric as a matrix of established posters by weeks, and return the lines as arrays."""
     out_dir = output_folder(spark, out_dir)
-    write_matrices(read_panel(spark, data_dir, min_rep), out_dir)
+    write_matrices(read_panel(spark, data_dir, min_rep, first_week_start), out_dir)
     matrices = [
         read_matrix(spark, out_dir, f"weekly_{name}").selectExpr(f"'{name}' AS metric", "*")
         for name in MATRIX_NAMES.values()
@@ -186,17 +217,23 @@ def export_week_matrices(
 
 
 def timeseries_from_votes(
-    spark: SparkSession, data_dir: str, min_rep: int = MIN_REPUTATION, points: VotePoints = SITE_POINTS
+    spark: SparkSession,
+    data_dir: str,
+    min_rep: int = MIN_REPUTATION,
+    points: VotePoints = SITE_POINTS,
+    first_week_start: date = FIRST_WEEK_START,
 ) -> DataFrame:
     """Build the zero-filled weekly series from the dump alone, with its votes in place of crawled events."""
-    data = SiteData(spark, data_dir)
+    data = SiteData(spark, data_dir, first_week_start)
     events = facts.event_facts(vote_events(data.votes(), data.posts(), points))
     return Panel.of(data.established(min_rep), data.posts(), events).dense()
 
 
-def read_panel(spark: SparkSession, data_dir: str, min_rep: int = MIN_REPUTATION) -> Panel:
+def read_panel(
+    spark: SparkSession, data_dir: str, min_rep: int = MIN_REPUTATION, first_week_start: date = FIRST_WEEK_START
+) -> Panel:
     """The panel of a data folder's established posters."""
-    data = SiteData(spark, data_dir)
+    data = SiteData(spark, data_dir, first_week_start)
     return Panel.of(data.established(min_rep), data.posts(), data.events())
 
 

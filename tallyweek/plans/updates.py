@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from tallyweek.functions.times import parse_time, utc_date
 from tallyweek.operators import dump, merge, pages, weekly
 from tallyweek.operators.exports import exported_events
-from tallyweek.operators.facts import of_users, with_integer_delta
+from tallyweek.operators.facts import of_people, of_users, with_integer_delta
 from tallyweek.operators.frames import stack
 from tallyweek.runtime.files import exists, write_report
 from tallyweek.runtime.scratch import materialize, output_folder
 from tallyweek.site import BASE_URL, MIN_REPUTATION
 from tallyweek.sources.lines import read_dump_lines, read_export_lines
 from tallyweek.sources.tables import SCHEMAS, SiteData
-from tallyweek.sources.versioned import KeyedTable
+from tallyweek.sources.versioned import AppendTable, KeyedTable
 
 _COMPARED_POST_FIELDS = (
     "post_type_id",
@@ -52,15 +52,33 @@ def upsert_votes_dump(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def _upsert_dump(spark: SparkSession, data_dir: str, out_dir: str, dump_table: str, name: str) -> DataFrame:
-    """The last record of each id replaces the stored row whole, nulls included. Other stored rows stay."""
     table = SiteData(spark, out_dir).kept(name)
     if not table.exists():
         table.start_from(SiteData(spark, data_dir).table_or_empty(name))
+    return merge_dump(table, read_dump_lines(spark, data_dir, dump_table), dump_table)
+
+
+def merge_dump(table: KeyedTable, lines: DataFrame, dump_table: str) -> DataFrame:
+    """The last record of each id replaces the stored row whole, nulls included. Returns all rows with change_type."""
     before = table.read()
-    delivered = dump.latest_records(read_dump_lines(spark, data_dir, dump_table), dump_table)
-    compared = merge.with_change_type(before, delivered.select(*table.columns), *table.key)
-    table.upsert(compared.where("change_type <> 'unchanged'"))
-    return merge.with_change_type(before, table.read(), *table.key)
+    compared = merge.with_change_type(before, dump.latest_records(lines, dump_table).select(*table.columns), *table.key)
+    changed = materialize(compared.where("change_type <> 'unchanged'"))
+    table.upsert(changed)
+    return merge.with_unchanged(changed, before, *table.key)
+
+
+def merge_events(table: AppendTable, found: DataFrame) -> DataFrame:
+    """Append what ``found`` has more often than the table does, and return that.
+
+    Events are compared within their export_no, so those of an export come on top of equal ones from elsewhere.
+    """
+    return table.append(merge.missing_copies(table.read(), found))
+
+
+def crawled_events(data: SiteData, base_url: str = BASE_URL) -> DataFrame:
+    """The events of a data folder's stored pages, for ``merge_events``."""
+    found = pages.page_events(pages.stored_pages(data.table_or_empty("crawl_urls")), base_url)
+    return found.selectExpr("*", "int(NULL) AS export_no")
 
 
 def diff_posts_dump(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,10 +120,9 @@ def merge_recrawled_events(
     table = SiteData(spark, out_dir).kept("rep_events")
     if not table.exists():
         table.start_from(with_integer_delta(data.table_or_empty("rep_events")))
-    found = pages.page_events(pages.stored_pages(data.table("crawl_urls")), base_url)
-    added = table.append(merge.missing_copies(table.read(), found))
+    added = merge_events(table, crawled_events(data, base_url))
     write_report(spark, out_dir, "merged_events", {"added_events": added.count()})
-    return table.read()
+    return table.read().drop("export_no")
 
 
 def refresh_weekly_reputation(
@@ -113,22 +130,22 @@ def refresh_weekly_reputation(
 ) -> DataFrame:
     """Fold each new event export, however late its events, into the stored weekly reputation table.
 
-    An export is stored as one change that bears its number, so it is applied exactly once.
+    An export is stored as one change that bears its number, so it is applied exactly once. The table holds every
+    user and the result those who are established now, so a newly established user has their whole history.
     """
     out_dir = output_folder(spark, out_dir)
     data = SiteData(spark, data_dir)
-    users = data.established(min_rep)
     table = KeyedTable(spark, f"{out_dir}/weekly_reputation", WEEKLY_REPUTATION_SCHEMA, weekly.EVENT_KEY)
     if not table.exists():
-        table.start_from(of_users(weekly.event_counts(data.events()), users))
+        table.start_from(weekly.event_counts(of_people(data.events())))
 
     applied = [int(number) for number in table.labels("export-")]
-    lines = read_export_lines(spark, data_dir).where(~F.col("export_no").isin(applied))
+    lines = read_export_lines(spark, data_dir, without=applied)
     waiting = sorted(row.export_no for row in lines.select("export_no").distinct().collect())
-    counts = materialize(of_users(weekly.event_counts(exported_events(lines), "export_no"), users))
+    counts = materialize(weekly.event_counts(of_people(exported_events(lines)), "export_no"))
     totals = {"event_count": F.sum, "delta_sum": F.sum, "last_export": F.max}
     for number in waiting:
         export = counts.where(f"export_no = {number}").withColumnRenamed("export_no", "last_export")
         table.upsert(merge.added_up(table.read(), export, table.key, totals), f"export-{number}")
     write_report(spark, out_dir, "weekly_reputation", {"applied_before": applied, "applied_now": waiting})
-    return table.read()
+    return of_users(table.read(), data.established(min_rep))

@@ -25,8 +25,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    file_system, location = locate(spark, path)
+    return file_system.isFile(location)
+
+
 class Extent(NamedTuple):
-    is_folder: bool
     file_count: int
     byte_count: int
 
@@ -35,7 +39,7 @@ def extent(spark: SparkSession, path: str) -> Extent:
     """How much lies at or under ``path``."""
     file_system, location = locate(spark, path)
     summary = file_system.getContentSummary(location)
-    return Extent(summary.getDirectoryCount() > 0, summary.getFileCount(), summary.getLength())
+    return Extent(summary.getFileCount(), summary.getLength())
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
@@ -44,6 +48,15 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, location = locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     file_system, location = locate(spark, path)
     stream = file_system.create(location)
@@ -60,17 +73,6 @@ def write_report(spark: SparkSession, out_dir: str, name: str, figures: dict) ->
     write_text(spark, f"{out_dir}/reports/{name}.json", text + "\n")
 
 
-def run_once(spark: SparkSession, out_dir: str, stage: str, action: Callable[[], Result]) -> Result | None:
-    """Run a stage of a longer job, unless an earlier attempt in ``out_dir`` finished it: then return None."""
-    marker = f"{out_dir}/_finished/{stage}"
-    if exists(spark, marker):
-        log.info("skipping finished stage %s", stage)
-        return None
-    result = action()
-    write_text(spark, marker, "")
-    return result
-
-
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent writes at once, so that small ones do not leave the cluster idle."""
     with ThreadPoolExecutor() as pool:

@@ -5,30 +5,36 @@ Files may be compressed with any codec that Spark reads; plain and bzip2 files a
 """
 
 import re
-from functools import reduce
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyweek.runtime.files import matching
+from tallyweek.operators.frames import small_frame, stack
+from tallyweek.runtime.files import is_file, matching
 from tallyweek.runtime.scratch import materialize
-from tallyweek.sources.tables import SiteData
+from tallyweek.runtime.stages import fingerprint
+from tallyweek.sources.tables import SCHEMAS, SiteData
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One text file as (line_id, line_text). The ids ascend in file order, with gaps between splits."""
-    lines = spark.read.text(path, lineSep="\n")
-    return lines.selectExpr("monotonically_increasing_id() AS line_id", "make_valid_utf8(value) AS line_text")
+    return _numbered(_texts(spark, path))
 
 
-def read_dump_lines(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
-    """The lines of one dump table or of all: ``dump_lines.parquet``, or files such as ``Users.xml``."""
-    data = SiteData(spark, folder)
+def read_dump_lines(spark: SparkSession, source: str, table: str | None = None) -> DataFrame:
+    """The lines of one dump table or of all, from a folder with ``dump_lines.parquet`` or files such as ``Users.xml``.
+
+    For one table, ``source`` may also be its own file under any name, or a Parquet table of lines.
+    """
+    data = SiteData(spark, source)
     if data.has("dump_lines"):
         lines = data.table("dump_lines")
-        return lines if table is None else lines.where(F.col("dump_table") == table)
-    name = r"\w+" if table is None else re.escape(table)
-    return _read_labelled(spark, folder, rf"({name})\.xml", "dump_table")
+    elif source.endswith(".parquet"):
+        lines = spark.read.schema(SCHEMAS["dump_lines"]).parquet(source)
+    else:
+        return read_labelled(spark, dump_files(spark, source, table), "dump_table")
+    return lines if table is None else lines.where(F.col("dump_table") == table)
 
 
 def read_stored_dump_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,13 +43,13 @@ def read_stored_dump_lines(spark: SparkSession, folder: str) -> DataFrame:
     return lines if SiteData(spark, folder).has("dump_lines") else materialize(lines)
 
 
-def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
+def read_export_lines(spark: SparkSession, folder: str, without: Collection[int] = ()) -> DataFrame:
     """The lines of numbered event exports: ``rep_json_lines.parquet``, or files such as ``Reps-1.json``."""
     data = SiteData(spark, folder)
     if data.has("rep_json_lines"):
-        return data.table("rep_json_lines")
-    lines = _read_labelled(spark, folder, r"Reps-(\d+)\.json", "export_no")
-    return lines.withColumn("export_no", F.col("export_no").cast("int"))
+        return data.table("rep_json_lines").where(~F.col("export_no").isin(*without))
+    files = {number: path for number, path in export_files(spark, folder).items() if number not in without}
+    return read_labelled(spark, files, "export_no") if files else small_frame(spark, [], SCHEMAS["rep_json_lines"])
 
 
 def read_start_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,13 +60,61 @@ def read_start_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_lines(spark, f"{folder}/user_ids.txt")
 
 
-def _read_labelled(spark: SparkSession, folder: str, file_name: str, label: str) -> DataFrame:
-    """Lines of the files whose name matches, with the captured part of the name in column ``label``."""
-    files = [
-        read_lines(spark, path).select("line_id", F.lit(match[1]).alias(label), "line_text")
-        for path in matching(spark, f"{folder}/*")
-        if (match := re.search(rf"/{file_name}(\.(bz2|gz|zst|lz4|snappy|deflate))?$", path))
-    ]
+def dump_fingerprint(spark: SparkSession, source: str, table: str) -> str:
+    """Changes when what ``read_dump_lines`` reads does."""
+    data = SiteData(spark, source)
+    if data.has("dump_lines"):
+        return data.fingerprint("dump_lines")
+    return fingerprint(spark, source if source.endswith(".parquet") else dump_files(spark, source, table)[table])
+
+
+def export_fingerprint(spark: SparkSession, folder: str) -> str:
+    """Changes when what ``read_export_lines`` reads does."""
+    data = SiteData(spark, folder)
+    if data.has("rep_json_lines"):
+        return data.fingerprint("rep_json_lines")
+    return fingerprint(spark, *export_files(spark, folder).values())
+
+
+def start_fingerprint(spark: SparkSession, folder: str) -> str:
+    """Changes when what ``read_start_lines`` reads does."""
+    data = SiteData(spark, folder)
+    return data.fingerprint("start_lines") if data.has("start_lines") else fingerprint(spark, f"{folder}/user_ids.txt")
+
+
+def dump_files(spark: SparkSession, source: str, table: str | None = None) -> dict[str, str]:
+    """The XML file of each dump table, or of one."""
+    if table is not None and is_file(spark, source):
+        return {table: source}
+    name = r"\w+" if table is None else re.escape(table)
+    return _files_named(spark, source, rf"({name})\.xml", str)
+
+
+def export_files(spark: SparkSession, folder: str) -> dict[int, str]:
+    """The file of each export, by ascending number."""
+    return _files_named(spark, folder, r"Reps-(\d+)\.json", int)
+
+
+def read_labelled(spark: SparkSession, files: Mapping[str | int, str], label: str) -> DataFrame:
+    """The lines of files, each file's key in column ``label``. The ids are unique and ascend across the files."""
+    return _numbered(stack(*(_texts(spark, path).select(F.lit(key).alias(label), "*") for key, path in files.items())))
+
+
+def _texts(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.text(path, lineSep="\n").selectExpr("make_valid_utf8(value) AS line_text")
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    return lines.selectExpr("monotonically_increasing_id() AS line_id", "*")
+
+
+def _files_named(spark: SparkSession, folder: str, file_name: str, key_type: type) -> dict:
+    """The files whose name matches, in order of the captured part of the name."""
+    files = {}
+    for path in matching(spark, f"{folder}/*"):
+        match = re.search(rf"/{file_name}(\.(bz2|gz|zst|lz4|snappy|deflate))?$", path)
+        if match and (first := files.setdefault(key_type(match[1]), path)) != path:
+            raise ValueError(f"{first} and {path} are two forms of one delivery; keep only one in the folder")
     if not files:
         raise FileNotFoundError(f"{folder} holds no table of lines and no file named like {file_name}")
-    return reduce(DataFrame.unionByName, files)
+    return dict(sorted(files.items()))

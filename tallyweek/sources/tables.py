@@ -5,13 +5,17 @@ copy in the folder ``<name>``. Where a data folder has such a copy, it is what b
 """
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallyweek.functions.links import url_shard
 from tallyweek.operators import facts
 from tallyweek.operators.frames import small_frame
 from tallyweek.runtime.files import exists
+from tallyweek.runtime.stages import fingerprint
+from tallyweek.site import FIRST_WEEK_START
 from tallyweek.sources.versioned import AppendTable, KeyedTable
 
 SCHEMAS = {
@@ -44,15 +48,17 @@ SCHEMAS = {
 
 # What the kept URL table remembers besides. fetch_round is the crawl round that downloaded a URL, or 0 if it
 # was downloaded beforehand. A stream notes the response that a page came from and the URLs it discovered.
-_URL_NOTES = "fetch_round int, fetched_at timestamp_ltz, status int, discovered boolean"
+# For a URL that was queued again, responses up to stale_until no longer count.
+_URL_NOTES = "fetch_round int, fetched_at timestamp_ltz, status int, discovered boolean, stale_until timestamp_ltz"
 
-# The tables that are kept in versions, with their schema and key. Events have no key and only grow.
+# The tables that are kept in versions, with their schema and key. Events have no key and only grow; those that
+# came with a numbered export say which.
 _VERSIONED = {
     "site_users": (SCHEMAS["site_users"], ["user_id"]),
     "site_posts": (SCHEMAS["site_posts"], ["post_id"]),
     "site_votes": (SCHEMAS["site_votes"], ["vote_id"]),
     "crawl_urls": (f"{SCHEMAS['crawl_urls']}, {_URL_NOTES}", ["url"]),
-    "rep_events": (SCHEMAS["rep_events"].replace("rep_delta string", "rep_delta bigint"), None),
+    "rep_events": (SCHEMAS["rep_events"].replace("rep_delta string", "rep_delta bigint") + ", export_no int", None),
 }
 
 
@@ -69,6 +75,7 @@ class SiteData:
 
     spark: SparkSession
     data_dir: str
+    first_week_start: date = FIRST_WEEK_START
 
     def path(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"
@@ -79,8 +86,12 @@ class SiteData:
     def kept(self, name: str) -> KeyedTable | AppendTable:
         """The folder's own, changeable copy of a table. It may not exist yet."""
         schema, key = _VERSIONED[name]
-        path = self.kept_path(name)
-        return KeyedTable(self.spark, path, schema, key) if key else AppendTable(self.spark, path, schema)
+        path, shard = self.kept_path(name), url_shard("url") if name == "crawl_urls" else None
+        return KeyedTable(self.spark, path, schema, key, shard) if key else AppendTable(self.spark, path, schema)
+
+    def fingerprint(self, name: str) -> str:
+        """Changes when the delivered table or the folder's own copy does."""
+        return fingerprint(self.spark, self.path(name), self.kept_path(name))
 
     def has(self, name: str) -> bool:
         return exists(self.spark, self.path(name)) or self._kept_rows(name) is not None
@@ -105,14 +116,14 @@ class SiteData:
         return None
 
     def users(self) -> DataFrame:
-        return facts.user_facts(self.table("site_users"))
+        return facts.user_facts(self.table("site_users"), self.first_week_start)
 
     def established(self, min_rep: int) -> DataFrame:
         """The ids of the users that studies follow."""
         return facts.established(self.table("site_users"), min_rep).select("user_id")
 
     def posts(self) -> DataFrame:
-        return facts.post_facts(self.table("site_posts"))
+        return facts.post_facts(self.table("site_posts"), self.first_week_start)
 
     def votes(self) -> DataFrame:
         return facts.with_creation_time(self.table("site_votes"))
@@ -121,4 +132,4 @@ class SiteData:
         return facts.with_creation_time(self.table("post_history"))
 
     def events(self) -> DataFrame:
-        return facts.event_facts(self.table("rep_events"))
+        return facts.event_facts(self.table("rep_events"), self.first_week_start)

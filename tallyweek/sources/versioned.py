@@ -3,24 +3,36 @@
 Every change is a new numbered folder, which counts once Spark has put its ``_SUCCESS`` marker there. A
 job that stops midway leaves a folder that readers ignore. Nothing is overwritten or deleted, so a
 DataFrame read before a change stays valid after it. A table must have one writer at a time.
+
+A table may have a shard: an expression that puts rows which change together, such as those of one day, side by
+side in its files. ``near`` then reads only the shards that a batch touches.
 """
 
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyweek.operators.frames import null_safe_join, small_frame, stack
-from tallyweek.runtime.files import matching
+from tallyweek.runtime.files import extent, matching
 
 _WHOLE = "whole"
 _CHANGES = "changes"
 
-# Sets of changes after which a keyed table is written out whole again, to keep reads cheap.
+# Holds the rows of all versions from the one that its label numbers.
+_MERGED = "merged"
+
+# Versions from which the latest ones are merged, to keep reads cheap.
 COMPACT_AFTER = 32
 
+# Shard numbers wrap around here, which bounds the list of those that a batch touches.
+_SHARDS = 4096
+
+# Parquet skips pages by their statistics, so small ones let a read skip more.
+_PAGE_ROWS = 1_000
+
 
 class _Version(NamedTuple):
     path: str
@@ -33,13 +45,18 @@ class _Version(NamedTuple):
         number, kind, label = path.rpartition("/v")[2].split("_", 2)
         return cls(path, int(number), kind, label)
 
+    @property
+    def covers_from(self) -> int:
+        return 0 if self.kind == _WHOLE else int(self.label) if self.kind == _MERGED else self.number
+
 
 class _VersionedTable:
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, shard: Column | None = None):
         self.spark = spark
         self.path = path
         self.columns = StructType.fromDDL(schema).names
-        self._schema = f"{schema}, _version bigint, _removed boolean"
+        self._shard = shard
+        self._schema = f"{schema}, _version bigint, _removed boolean, _shard int"
         folders = f"{path}/v[0-9]*_*_*"
         markers = matching(spark, f"{folders}/_SUCCESS")
         self._versions = [_Version.at(marker.removesuffix("/_SUCCESS")) for marker in markers]
@@ -57,12 +74,24 @@ class _VersionedTable:
         stored = (version.label for version in self._versions)
         return [label.removeprefix(prefix) for label in stored if label.startswith(prefix)]
 
-    def start_from(self, rows: DataFrame) -> None:
-        """Create the table with these rows."""
-        if self.exists():
+    def start_from(self, rows: DataFrame, again: bool = False) -> None:
+        """Create the table with these rows; with ``again``, they may also take the place of all earlier ones."""
+        if self.exists() and not again:
             raise FileExistsError(f"the table {self.path} has been started already")
         self._write(self._own_columns(rows), _WHOLE, "start")
 
+    def read(self) -> DataFrame:
+        return self._current("true")
+
+    def near(self, rows: DataFrame, *shards: Column) -> DataFrame:
+        """The table's rows in the shards of ``rows``, or in those that the expressions give for them."""
+        numbers = F.explode(F.array(*map(_wrapped, shards or [self._shard])))
+        touched = [str(number) for (number,) in rows.select(numbers).distinct().collect()]
+        return self._current(f"_shard IN ({', '.join(touched)}) OR _shard IS NULL" if touched else "false")
+
+    def _current(self, wanted: str) -> DataFrame:
+        return self._scan(self._live()).where(wanted).selectExpr(*self.columns)
+
     def _own_columns(self, rows: DataFrame) -> DataFrame:
         """Leave out the columns that the table lacks. Those that the rows lack will read as null."""
         return rows.drop(*set(rows.columns).difference(self.columns))
@@ -70,20 +99,49 @@ class _VersionedTable:
     def _store(self, changes: DataFrame, label: str | None) -> DataFrame:
         version = next((version for version in self._versions if version.label == label), None)
         version = version or self._write(changes, _CHANGES, label or "change")
+        if len(self._live()) > COMPACT_AFTER:
+            self._compact()
         return self._scan([version]).where("_removed IS NULL").selectExpr(*self.columns)
 
+    def _compact(self) -> None:
+        """Merge the later half of the versions, and earlier ones while they are no larger than that.
+
+        A row is thus rewritten only a logarithmic number of times, however long the history grows.
+        """
+        live = self._live()
+        sizes, first = [extent(self.spark, version.path).byte_count for version in live], len(live) // 2
+        while first and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        if first:
+            self._write(self._clustered(self._scan(live[first:])), _MERGED, str(live[first].covers_from))
+        else:
+            self._write(self._clustered(self.read()), _WHOLE, "compacted")
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        if self._shard is None:
+            return rows
+        return rows.withColumn("_shard", _wrapped(self._shard)).hint("rebalance", "_shard")
+
     def _write(self, rows: DataFrame, kind: str, label: str) -> _Version:
         self._last_number += 1
         version = _Version.at(f"{self.path}/v{self._last_number:09d}_{kind}_{label}")
-        writer = rows.withColumn("_version", F.lit(version.number).cast("bigint")).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(version.path)
+        options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+        if kind != _MERGED:
+            rows = rows.withColumn("_version", F.lit(version.number).cast("bigint"))
+        if self._shard is not None:
+            rows = rows.withColumn("_shard", _wrapped(self._shard)).sortWithinPartitions("_shard")
+            options["parquet.page.row.count.limit"] = _PAGE_ROWS
+        rows.write.options(**options).parquet(version.path)
         self._versions.append(version)
         return version
 
-    def _live(self, *kinds: str) -> list[_Version]:
-        """Versions of these kinds from the latest whole one on."""
-        start = max((version.number for version in self._versions if version.kind == _WHOLE), default=0)
-        return [version for version in self._versions if version.number >= start and version.kind in kinds]
+    def _live(self) -> list[_Version]:
+        """The versions that no later one covers, oldest first."""
+        live = []
+        for version in reversed(self._versions):
+            if not live or version.number < live[-1].covers_from:
+                live.append(version)
+        return live[::-1]
 
     def _scan(self, versions: Sequence[_Version]) -> DataFrame:
         if not versions:
@@ -91,31 +149,35 @@ class _VersionedTable:
         return self.spark.read.schema(self._schema).parquet(*(version.path for version in versions))
 
 
+def _wrapped(shard: Column) -> Column:
+    return F.coalesce(F.pmod(shard, F.lit(_SHARDS)), F.lit(-1)).cast("int")
+
+
 class AppendTable(_VersionedTable):
     """A table that only grows."""
 
-    def read(self) -> DataFrame:
-        return self._scan(self._versions).selectExpr(*self.columns)
-
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add rows and return a scan of them. A label that is already stored adds nothing again."""
         return self._store(self._own_columns(rows), label)
 
 
 class KeyedTable(_VersionedTable):
-    """A table in which later rows replace all earlier rows with their key. Null keys equal each other."""
+    """A table in which later rows replace all earlier rows with their key. Null keys equal each other.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
-        super().__init__(spark, path, schema)
+    Whoever reads a shard must also read those to which its rows' replacements and removals go.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], shard: Column | None = None):
+        super().__init__(spark, path, schema, shard)
         self.key = list(key)
 
-    def read(self) -> DataFrame:
-        rows = self._scan(self._live(_WHOLE))
-        versions = self._live(_CHANGES)
+    def _current(self, wanted: str) -> DataFrame:
+        rows = self._scan([version for version in self._live() if version.kind == _WHOLE]).where(wanted)
+        versions = [version for version in self._live() if version.kind != _WHOLE]
         if versions:
-            changes = self._scan(versions)
+            changes = self._scan(versions).where(wanted)
             untouched = null_safe_join(rows, changes, self.key, "left_anti")
-            if len(versions) > 1:
+            if len(versions) > 1 or versions[0].kind == _MERGED:
                 newest = F.max("_version").over(Window.partitionBy(*self.key))
                 changes = changes.withColumn("_newest", newest).where("_version = _newest").drop("_newest")
             rows = untouched.unionByName(changes.where("_removed IS NULL"))
@@ -123,7 +185,7 @@ class KeyedTable(_VersionedTable):
 
     def written_keys(self) -> DataFrame:
         """The keys in the table's files, with repeats and removed ones: a plain scan, unlike ``read``."""
-        return self._scan(self._live(_WHOLE, _CHANGES)).select(*self.key)
+        return self._scan(self._live()).select(*self.key)
 
     def upsert(self, rows: DataFrame, label: str | None = None, removed: DataFrame | None = None) -> DataFrame:
         """Store rows in place of those with their keys and return a scan of them.
@@ -134,7 +196,4 @@ class KeyedTable(_VersionedTable):
         changes = self._own_columns(rows)
         if removed is not None:
             changes = stack(changes, removed.selectExpr(*self.key, "true AS _removed"))
-        stored = self._store(changes, label)
-        if len(self._live(_CHANGES)) >= COMPACT_AFTER:
-            self._write(self.read(), _WHOLE, "compacted")
-        return stored
+        return self._store(changes, label)

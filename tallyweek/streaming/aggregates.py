@@ -15,7 +15,7 @@ from tallyweek.runtime.scratch import materialize, output_folder
 from tallyweek.site import MIN_REPUTATION
 from tallyweek.sources.tables import SiteData
 from tallyweek.sources.versioned import KeyedTable
-from tallyweek.streaming.runner import BATCHES, catch_up, maintain, read_stream
+from tallyweek.streaming.runner import BATCHES, catch_up, maintain, read_dump_stream, read_export_stream, read_stream
 
 THROTTLED = 429
 
@@ -28,7 +28,7 @@ def stream_dump_votes(
 ) -> DataFrame:
     """Ingest the lines of the Votes dump into a typed table that has each vote's last record."""
     out_dir = output_folder(spark, out_dir)
-    lines = read_stream(spark, data_dir, "dump_lines", out_dir, batches).where("dump_table = 'Votes'")
+    lines = read_dump_stream(spark, data_dir, "Votes", out_dir, batches)
     votes = facts.with_creation_time(dump.latest_records(lines, "Votes")).drop("creation_date")
     return maintain(votes, f"{out_dir}/live_votes", ["vote_id"])
 
@@ -57,7 +57,7 @@ def stream_reputation_totals(
 ) -> DataFrame:
     """Keep each user's event count, point total and latest event as exported JSON lines arrive."""
     out_dir = output_folder(spark, out_dir)
-    events = exported_events(read_stream(spark, data_dir, "rep_json_lines", out_dir, batches))
+    events = exported_events(read_export_stream(spark, data_dir, out_dir, batches))
     users = events.groupBy("user_id").agg(
         F.count("*").alias("event_count"),
         total("rep_delta").alias("delta_total"),

@@ -1,15 +1,14 @@
 """Streams of fetch responses that keep the URL table and the event table current.
 
 Both tables remember which response a page came from. A later batch replaces it only with one that sorts
-first, so neither the order of arrival nor a repeated delivery changes the outcome.
+first, so neither the order of arrival nor a repeated delivery changes the outcome. The tables are sharded by
+the user in the URL, and a batch reads only the shards that it touches.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyweek.functions.links import find_links, holds_events, is_detail_page
+from tallyweek.functions.links import find_links, holds_events, is_detail_page, url_shard
 from tallyweek.functions.markup import PAGE_ROW_FIELDS
 from tallyweek.operators import frontier, pages
 from tallyweek.operators.frames import stack
@@ -37,13 +36,13 @@ def stream_frontier_updates(
     table = started_url_table(spark, data_dir, out_dir)
 
     def store(responses: DataFrame, label: str) -> None:
-        table.upsert(url_changes(table.read(), responses, base_url), label)
+        table.upsert(url_changes(table, responses, base_url), label)
 
     stream = read_stream(spark, data_dir, "crawl_responses", out_dir, batches)
     return catch_up(stream, table, store).select(*frontier.URL_COLUMNS)
 
 
-def url_changes(stored: DataFrame, responses: DataFrame, base_url: str = BASE_URL) -> DataFrame:
+def url_changes(table: KeyedTable, responses: DataFrame, base_url: str = BASE_URL) -> DataFrame:
     """The rows of the kept URL table that a batch of responses changes or adds.
 
     Responses for URLs that were downloaded without a stream, and so have no fetched_at, do not count.
@@ -51,17 +50,20 @@ def url_changes(stored: DataFrame, responses: DataFrame, base_url: str = BASE_UR
     # A response tells about its own URL, listed first, and about each URL that it links to.
     told = F.array_prepend(find_links("body", base_url).getField("link_url"), F.col("url"))
     mentions = frontier.accepted_responses(responses).select("*", F.posexplode(told).alias("place", "about"))
-    earliest = (F.expr("min(finder) AS finder"), F.expr("min(response) AS response"))
+    response = f"IF(place = 0, {_RESPONSE}, NULL) AS response"
+    mentions = materialize(mentions.selectExpr("url", "about", "fetched_at", "user_id AS finder", response))
+    stored = table.near(mentions, url_shard("about"))
+    limits = stored.selectExpr("url", "stale_until", "downloaded AND fetched_at IS NULL AS is_closed")
     news = (
-        mentions.selectExpr("url", "about", "user_id AS finder", f"IF(place = 0, {_RESPONSE}, NULL) AS response")
-        .groupBy("url", "about")
-        .agg(*earliest)
-        .join(stored.where("downloaded AND fetched_at IS NULL").select("url"), "url", "left_anti")
+        skew_join(mentions, limits, ["url"], ["about", "fetched_at"], "left")
+        .where("is_closed IS NOT TRUE AND (stale_until IS NULL OR fetched_at > stale_until)")
         .groupBy(F.expr("about AS url"))
-        .agg(*earliest)
+        .agg(F.expr("min(finder) AS finder"), F.expr("min(response) AS response"))
     )
 
-    before = stored.selectExpr("url", "user_id", "discovered", "downloaded AS was_downloaded", f"{_RESPONSE} AS held")
+    before = stored.selectExpr(
+        "url", "user_id", "discovered", "stale_until", "downloaded AS was_downloaded", f"{_RESPONSE} AS held"
+    )
     merged = news.join(before, "url", "left").selectExpr(
         "*",
         "was_downloaded IS NULL AS is_new",
@@ -74,6 +76,7 @@ def url_changes(stored: DataFrame, responses: DataFrame, base_url: str = BASE_UR
         "was_downloaded IS TRUE OR response IS NOT NULL AS downloaded",
         "best.*",
         "is_new OR discovered AS discovered",
+        "stale_until",
     )
 
 
@@ -99,34 +102,37 @@ class LiveEvents:
 
     def __init__(self, spark: SparkSession, folder: str, base_url: str = BASE_URL):
         self.base_url = base_url
-        self.parsed = KeyedTable(spark, f"{folder}/live_pages", _PAGE_SCHEMA, ["url"])
-        self.needs = AppendTable(spark, f"{folder}/live_needs", "page_url string, url string")
+        self.parsed = KeyedTable(spark, f"{folder}/live_pages", _PAGE_SCHEMA, ["url"], url_shard("url"))
+        self.needs = AppendTable(spark, f"{folder}/live_needs", "page_url string, url string", url_shard("url"))
         self.events = KeyedTable(spark, f"{folder}/live_events", f"page_url string, {pages.EVENT_SCHEMA}", ["page_url"])
 
     def start_from(self, stored: DataFrame) -> None:
         """Begin with pages downloaded earlier. Having no fetched_at, they sort before any response."""
         if not self.parsed.exists():
             self.parsed.start_from(pages.with_rows(stored).drop("content"))
-        self.events.start_from(self._events_of(pages.day_rows, "start"))
+        self.events.start_from(self._events_of(pages.day_rows(pages.unfold_rows(self.parsed.read())), "start"))
 
     def add_responses(self, responses: DataFrame, label: str) -> None:
-        held = self.parsed.read().selectExpr("url", f"{_RESPONSE} AS held")
-        better = frontier.winning_responses(responses).join(held, "url", "left")
+        winners = materialize(frontier.winning_responses(responses))
+        better = winners.join(self.parsed.near(winners).selectExpr("url", f"{_RESPONSE} AS held"), "url", "left")
         arrived = self.parsed.upsert(pages.with_rows(better.where(f"held IS NULL OR {_RESPONSE} < held")), label)
 
-        stale = stack(
-            arrived.where(~is_detail_page("url")).selectExpr("url AS page_url"),
-            skew_join(self.needs.read(), arrived.select("url"), ["url"], ["page_url"]).select("page_url"),
-        )
+        needing = skew_join(self.needs.near(arrived), arrived.select("url"), ["url"], ["page_url"])
+        stale = stack(arrived.where(~is_detail_page("url")).select("url"), needing.selectExpr("page_url AS url"))
         stale = materialize(stale.distinct())
-        stale_urls = stale.withColumnRenamed("page_url", "url")
-        events = self._events_of(lambda rows: rows.join(stale_urls, "url", "left_semi"), label)
-        self.events.upsert(events, label, removed=stale)
-
-    def _events_of(self, on_day_pages: Callable[[DataFrame], DataFrame], label: str) -> DataFrame:
-        """The current events of the day pages that the filter picks. What they need is noted on the way."""
-        rows = pages.unfold_rows(self.parsed.read())
-        loaders = materialize(pages.loading_rows(rows, self.base_url))
-        walk = pages.GroupWalk.of(on_day_pages(loaders), loaders)
+        events = self._events_of(materialize(self._rows_of(stale)), label)
+        self.events.upsert(events, label, removed=stale.toDF("page_url"))
+
+    def _rows_of(self, urls: DataFrame) -> DataFrame:
+        """The rows of the stored pages with these URLs. No other page is unfolded."""
+        return pages.unfold_rows(self.parsed.near(urls).join(urls.select("url").distinct(), "url"))
+
+    def _events_of(self, start: DataFrame, label: str) -> DataFrame:
+        """The current events of the day pages with these rows. What they need is noted on the way."""
+
+        def loaders_for(visits: DataFrame) -> DataFrame:
+            return pages.loading_rows(self._rows_of(visits), self.base_url)
+
+        walk = pages.GroupWalk.of(pages.loading_rows(start, self.base_url), loaders_for)
         self.needs.append(walk.visits, label)
-        return pages.events_from(on_day_pages(rows), walk.event_rows(rows))
+        return pages.events_from(start, walk.event_rows(*pages.stored_rows(self._rows_of(walk.visits))))

@@ -2,15 +2,16 @@
 
 Spark's stream-to-stream join and session window keep all rows of a key in one state partition and need a
 watermark to let go of them. These jobs use stored tables instead, so that a busy question or editor is
-spread over tasks and a row may come arbitrarily late.
+spread over tasks and a row may come arbitrarily late. The tables are sharded by day, and a batch reads only
+the days around its own.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyweek.functions.times import SECOND, microseconds, microseconds_between, periods_between
+from tallyweek.functions.times import DAY, SECOND, microseconds, microseconds_between, periods_between
 from tallyweek.operators import facts
 from tallyweek.operators.frames import stack
 from tallyweek.operators.skew import skew_join
@@ -35,12 +36,12 @@ def stream_quick_answers(
 ) -> DataFrame:
     """Pair questions with the answers they get within a day, in the batch that brings the later of the two."""
     out_dir = output_folder(spark, out_dir)
-    seen = AppendTable(spark, f"{out_dir}/seen_posts", f"{_POST_SCHEMA}, batch string")
+    seen = AppendTable(spark, f"{out_dir}/seen_posts", f"{_POST_SCHEMA}, batch string", _day("created_at"))
     pairs = AppendTable(spark, f"{out_dir}/quick_answers", _PAIR_SCHEMA)
 
     def store(batch: DataFrame, label: str) -> None:
         new = seen.append(batch.withColumn("batch", F.lit(label)), label)
-        known = seen.read()
+        known = seen.near(new, *(_day("created_at") + days for days in (-1, 0, 1)))
         earlier = known.where(F.col("batch") != label)
         pairs.append(stack(quick_pairs(asking=known, answering=new), quick_pairs(asking=new, answering=earlier)), label)
 
@@ -72,15 +73,18 @@ def stream_editing_sessions(
 ) -> DataFrame:
     """Group each user's edits into sessions without a pause of over half an hour; a late edit may join two."""
     out_dir = output_folder(spark, out_dir)
-    spans = AppendTable(spark, f"{out_dir}/edit_spans", f"{_SPAN_SCHEMA}, slot bigint, post_id bigint")
-    sessions = KeyedTable(
-        spark, f"{out_dir}/editing_sessions", f"{_SPAN_SCHEMA}, post_count bigint", ["user_id", "first_edit_at"]
-    )
+    first_day, last_day = _day("first_edit_at"), _day("last_edit_at")
+    spans = AppendTable(spark, f"{out_dir}/edit_spans", f"{_SPAN_SCHEMA}, slot bigint, post_id bigint", first_day)
+    # The rare sessions that outlast the next day, and removals, have no day and are read with every batch.
+    shard, key = F.when(last_day - first_day <= 1, first_day), ["user_id", "first_edit_at"]
+    sessions = KeyedTable(spark, f"{out_dir}/editing_sessions", f"{_SPAN_SCHEMA}, post_count bigint", key, shard)
 
     def store(batch: DataFrame, label: str) -> None:
         new = spans.append(_merged(batch, "user_id", "slot", "post_id"), label)
-        parts = materialize(_parts_of_changed_sessions(sessions.read(), new))
-        changed = _with_post_count(_merged(parts, "user_id", "session"), spans.read())
+        nearby = sessions.near(new, F.lit(None), *(first_day + days for days in (-2, -1, 0, 1)))
+        parts = materialize(_parts_of_changed_sessions(nearby, new))
+        days = parts.select(F.explode(F.sequence(first_day, last_day)).alias("day"))
+        changed = _with_post_count(_merged(parts, "user_id", "session"), spans.near(days, F.col("day")))
         sessions.upsert(changed, label, removed=parts.where("NOT is_new"))
 
     history = read_stream(spark, data_dir, "post_history", out_dir, batches)
@@ -96,6 +100,10 @@ def stream_editing_sessions(
     return catch_up(edits, sessions, store)
 
 
+def _day(time: str) -> Column:
+    return F.floor(F.unix_seconds(time) / (DAY // SECOND))
+
+
 def _slot(time: str) -> str:
     """SQL for the stretch of time, as long as the gap, that holds ``time``.
 

@@ -1,22 +1,22 @@
 """Reading a table as a stream, and running a stream until it has caught up."""
 
-import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyweek.runtime.files import extent, run_once
-from tallyweek.runtime.scratch import is_local
+from tallyweek.runtime.files import extent, is_file
+from tallyweek.runtime.scratch import is_local, releasing
+from tallyweek.sources.lines import dump_files, export_files
 from tallyweek.sources.tables import SCHEMAS, SiteData
 from tallyweek.sources.versioned import AppendTable, KeyedTable
+from tallyweek.streaming.landing import Landing
 
 # The number of batches in which a backlog is worked off, unless that would make them too large.
 BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 
-_MIN_BYTES_PER_TASK = 4 << 20
-
 # State without a watermark only grows, so by default it is kept on disk and not on the executors' heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -32,14 +32,29 @@ def read_stream(spark: SparkSession, data_dir: str, table: str, out_dir: str, ba
     A table that is a folder is read where it lies, and files added later are picked up by the next run. A
     stream cannot take one file in several batches, so a single file is first dealt out into ``landing``.
     """
-    data = SiteData(spark, data_dir)
-    folder = data.path(table)
-    stored = extent(spark, folder)
-    if not stored.is_folder:
-        folder = f"{out_dir}/landing/{table}"
-        tasks = min(math.ceil(stored.byte_count / _MIN_BYTES_PER_TASK), spark.sparkContext.defaultParallelism)
-        dealt = data.table(table).repartition(batches * tasks)
-        run_once(spark, out_dir, f"land-{table}", lambda: dealt.write.mode("overwrite").parquet(folder))
+    folder = SiteData(spark, data_dir).path(table)
+    if is_file(spark, folder):
+        folder = Landing(spark, out_dir, table, batches).add_table_file(folder)
+    return _stream_folder(spark, folder, table, batches)
+
+
+def read_dump_stream(spark: SparkSession, data_dir: str, dump_table: str, out_dir: str, batches: int) -> DataFrame:
+    """Stream the lines of one dump table, from the Parquet table of lines or else from its XML file."""
+    if SiteData(spark, data_dir).has("dump_lines"):
+        return read_stream(spark, data_dir, "dump_lines", out_dir, batches).where(F.col("dump_table") == dump_table)
+    folder = Landing(spark, out_dir, "dump_lines", batches).add_text_files(dump_files(spark, data_dir, dump_table))
+    return _stream_folder(spark, folder, "dump_lines", batches).where(F.col("dump_table") == dump_table)
+
+
+def read_export_stream(spark: SparkSession, data_dir: str, out_dir: str, batches: int) -> DataFrame:
+    """Stream the lines of event exports, from the Parquet table of lines or else from the JSON files."""
+    if SiteData(spark, data_dir).has("rep_json_lines"):
+        return read_stream(spark, data_dir, "rep_json_lines", out_dir, batches)
+    folder = Landing(spark, out_dir, "rep_json_lines", batches).add_text_files(export_files(spark, data_dir))
+    return _stream_folder(spark, folder, "rep_json_lines", batches)
+
+
+def _stream_folder(spark: SparkSession, folder: str, table: str, batches: int) -> DataFrame:
     files_per_batch = min(max(extent(spark, folder).file_count // batches, 1), MAX_FILES_PER_BATCH)
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
@@ -63,7 +78,8 @@ def catch_up(
             # The rows are stored, but Spark saves a batch's state only when the batch is computed.
             batch.write.format("noop").mode("append").save()
         else:
-            store(batch, label)
+            with releasing():
+                store(batch, label)
 
     writer = (
         stream.writeStream.outputMode(output_mode)

@@ -103,3 +103,18 @@ def lines_in(folder: str) -> list[str]:
 
 def report(folder: str, name: str) -> dict:
     return json.loads(Path(folder, "reports", f"{name}.json").read_text())
+
+
+def scanned_rows(rows: DataFrame) -> int:
+    """Compute ``rows`` and tell how many rows its file scans produced. Adaptive execution must be off."""
+    rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(number) for number in range(leaves.size()))
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans if scan.nodeName().startswith("Scan"))
+
+
+def skipped_stages(caplog) -> set[str]:
+    """The stages that were skipped since the last call."""
+    stages = {record.args[0] for record in caplog.records if record.msg.startswith("skipping finished stage")}
+    caplog.clear()
+    return stages

@@ -161,3 +161,30 @@ def test_exports_are_read_from_numbered_files(spark, tmp_path):
     (tmp_path / "Reps-12.json").write_text('no json\n{"UserId": 2, "Text": "bonus", "Delta": " 100"}\n')
     events = dumps.load_reputation_json(spark, str(tmp_path)).select("export_no", "user_id", "rep_text", "rep_delta")
     assert_rows(events, [(1, 1, "upvote", None), (12, 2, "bonus", 100)])
+
+
+def test_line_ids_ascend_across_exports_by_their_number(spark, tmp_path):
+    for number in (2, 10, 1):
+        (tmp_path / f"Reps-{number}.json").write_text(2 * '{"UserId": 1, "Text": "upvote"}\n')
+    events = sorted(rows_of(dumps.load_reputation_json(spark, str(tmp_path))))
+    assert [event.export_no for event in events] == [1, 1, 2, 2, 10, 10]
+    assert len({event.line_id for event in events}) == 6
+
+
+def test_two_forms_of_one_table_are_refused_unless_one_is_named(spark, tmp_path, out_dir):
+    (tmp_path / "Posts.xml").write_text('<row Id="1" />')
+    (tmp_path / "Posts.xml.bz2").write_bytes(bz2.compress(b'<row Id="2" Body="x" />'))
+    with pytest.raises(ValueError, match="two forms"):
+        dumps.load_posts_dump(spark, str(tmp_path))
+    assert_rows(dumps.load_posts_dump(spark, f"{tmp_path}/Posts.xml").select("post_id"), [(1,)])
+    dumps.convert_dump_file(spark, f"{tmp_path}/Posts.xml.bz2", out_dir, without=["Body"])
+    assert lines_in(out_dir) == ['{"Id":2}']
+
+
+def test_a_very_wide_line_loses_no_attribute(spark, make_site):
+    stray = {f"x{number:04}": f"v{number}" for number in range(1_500)}
+    wide = " ".join(f'{name}="{value}"' for name, value in stray.items())
+    site = make_site(dump_lines=[(1, "Votes", f'<row zId="1" {wide} />'), (2, "Votes", '<row zId="2" />')])
+    first, second = sorted(dumps.load_inferred_dump(spark, site.path).toArrow().to_pylist(), key=lambda row: row["zId"])
+    assert dict(first.pop("other_attributes")) | first == {"line_id": 1, "zId": 1} | stray
+    assert second["other_attributes"] == []

@@ -25,7 +25,8 @@ def plan_of(spark, shared_site, capsys):
     return explain
 
 
-@pytest.mark.parametrize("name", JOBS)
+# An id range fills an empty table, which the tests of the crawl cover.
+@pytest.mark.parametrize("name", [name for name in JOBS if name != "enqueue_user_range"])
 def test_empty_tables_are_no_failure(spark, make_site, name):
     rows = rows_of(JOBS[name](spark, make_site().path))
     assert len(rows) == ROWS_WITHOUT_DATA.get(name, 0)
@@ -62,6 +63,19 @@ def test_running_totals_read_the_events_once(spark, shared_site, capsys, name):
     assert len(re.findall(r"FileScan parquet \[[^]]*rep_time", executed)) == 1
 
 
+def test_the_result_of_an_upsert_shuffles_the_stored_table_once(plan_of, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    plan = plan_of("upsert_users_dump")
+    assert len(re.findall(r"\) Exchange", plan)) == 2 and plan.count("_whole_start") == 1
+
+
+def test_group_totals_join_one_row_per_page(plan_of, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert re.search(
+        r"Keys \[1]: \[url#\d+]\nFunctions \[2]: \[partial_count\(1\), partial_sum", plan_of("check_group_totals")
+    )
+
+
 def test_the_command_line_passes_options_and_saves_the_result(spark, make_site, out_dir):
     site = make_site(site_users=[(1, 5), (2, 4)], site_posts=[(1, 1, 1, "2008-08-03"), (2, 1, 2, "2008-08-03")])
     cli.main(["export_weekly_posts", site.path, "--out-dir", out_dir, "--min-rep", "5", "--save", f"{out_dir}/result"])
@@ -75,5 +89,9 @@ def test_the_command_line_converts_a_single_table(spark, tmp_path):
     assert lines_in(tmp_path / "Badges.json") == ['{"Id":1}']
 
 
+def test_the_command_line_opens_no_web_page():
+    assert cli.SESSION_SETTINGS["spark.ui.enabled"] == "false"
+
+
 def test_the_help_lists_every_job():
     assert set(JOBS) <= set(cli.build_parser().format_help().split())

@@ -5,7 +5,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from tallyweek.operators import merge
+from tallyweek.operators import merge, screen
 from tallyweek.operators.frames import small_frame
 from tallyweek.operators.ordering import running_totals, with_position
 from tallyweek.operators.skew import hot_keys, skew_join
@@ -42,6 +42,13 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark, settings, ho
     assert sum(sizes) == 3_000_000 and max(sizes) < 300_000
 
 
+@pytest.mark.parametrize(("words", "most"), [(1 << 20, 1_010), (2, 100_000)], ids=["roomy", "overfull"])
+def test_a_screen_loses_no_wanted_row(spark, monkeypatch, words, most):
+    monkeypatch.setattr(screen, "FILTER_WORDS", words)
+    passed = [row.id for row in rows_of(screen.screened(spark.range(100_000), spark.range(0, 100_000, 100), "id"))]
+    assert set(range(0, 100_000, 100)) <= set(passed) and len(set(passed)) == len(passed) <= most
+
+
 def test_positions_have_no_gaps_across_partitions(spark, settings):
     settings("spark.sql.adaptive.coalescePartitions.enabled", False)
     rows = spark.range(1_000).selectExpr("IF(id % 3 = 0, 5, hash(id) % 9) AS rank", "id")

@@ -4,10 +4,14 @@ import json
 import re
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
+from tallyweek.operators import pages as page_operators
+from tallyweek.operators.frames import small_frame
 from tallyweek.plans import checks, crawl
 from tests import brute_force as brute
 from tests.odd_site import HOST, day_path, detail_path, page, page_row
-from tests.support import assert_rows, lines_in
+from tests.support import assert_rows, lines_in, rows_of
 
 
 def stored(pages: dict[str, str], user: int = 7) -> list[tuple]:
@@ -122,3 +126,23 @@ def test_coverage_gives_each_established_user_a_state(spark, site):
         states = {"not_queued": not urls[user], "in_progress": pending, "damaged": malformed, "complete": True}
         expected.append((user, len(urls[user]), pending, malformed, next(filter(states.get, states))))
     assert_rows(checks.user_crawl_coverage(spark, site.path), expected)
+
+
+def test_a_page_with_an_undeclared_prefix_is_malformed_for_every_job(spark, make_site):
+    site = make_site(site_users=[(7, 1_000)], crawl_urls=stored({day_path(7, 1): page(page_row(), "<fb:like/>")}))
+    assert_rows(checks.user_crawl_coverage(spark, site.path), [(7, 1, 0, 1, "damaged")])
+    assert_rows(crawl.parse_page_rows(spark, site.path), [])
+    assert_rows(crawl.export_reputation_events(spark, site.path), [])
+
+
+def test_a_long_page_with_many_references_is_expanded_by_many_tasks(spark, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    contents = {
+        day_path(7, 1): page(1_500 * page_row("9 events", loads=detail_path(1))),
+        detail_path(1): page(1_000 * page_row()),
+    }
+    events = page_operators.page_events(
+        small_frame(spark, stored(contents), "url string, a int, b boolean, content string")
+    )
+    sizes = [size for _, size in rows_of(events.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 1_500_000 and max(sizes) < 500_000

@@ -7,13 +7,14 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyweek.operators.frames import small_frame
 from tallyweek.runtime import scratch
 from tallyweek.sources import versioned
 from tallyweek.sources.csv_files import write_csv
 from tallyweek.sources.versioned import AppendTable, KeyedTable
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, rows_of, scanned_rows
 
 PAIRS = "key bigint, value string"
 
@@ -59,6 +60,47 @@ def test_a_labelled_change_is_stored_once_and_an_unfinished_one_not_at_all(spark
     assert_rows(AppendTable(spark, out_dir, PAIRS).read(), [(1, "kept"), (1, "added")])
 
 
+def test_small_changes_are_merged_without_rewriting_a_large_table(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(versioned, "COMPACT_AFTER", 3)
+    large = spark.range(20_000).selectExpr("id AS key", "sha1(string(id)) AS value")
+    keyed = KeyedTable(spark, f"{out_dir}/a", PAIRS, ["key"])
+    growing = AppendTable(spark, f"{out_dir}/b", PAIRS, F.col("key"))
+    for table in (keyed, growing):
+        table.start_from(large)
+    for number in range(5):
+        row = small_frame(spark, [(0, str(number))], PAIRS)
+        keyed.upsert(row, removed=small_frame(spark, [(number + 1,)], "key bigint"))
+        growing.append(row)
+    assert_rows(keyed.read().where("key <= 5"), [(0, "4")])
+    assert growing.read().count() == 20_005
+    for table in (keyed, growing):
+        assert {Path(file).parent.name.split("_")[1] for file in table.read().inputFiles()} == {"whole", "merged"}
+        assert not table.has("compacted")
+
+
+def test_a_small_batch_reads_no_more_of_a_ten_times_longer_history(spark, out_dir, settings):
+    settings("spark.sql.adaptive.enabled", False)
+    scanned = []
+    for size in (40_000, 400_000):
+        table = KeyedTable(spark, f"{out_dir}/{size}", PAIRS, ["key"], shard=F.expr("key div 1000"))
+        table.start_from(spark.range(size).selectExpr("id AS key", "'old' AS value").repartition(2))
+        table.upsert(small_frame(spark, [(7_001, "new"), (9_001, "new")], PAIRS))
+        near = table.near(spark.range(7_500, 7_510).toDF("key"))
+        scanned.append(scanned_rows(near))
+        assert_rows(near.groupBy("value").count(), [("old", 999), ("new", 1)])
+    assert max(scanned) < 6_000
+
+
+def test_only_scratch_tables_are_released(spark, out_dir):
+    spark.range(1).write.parquet(out_dir)
+    with scratch.releasing():
+        stored = scratch.materialize(spark.range(1))
+        scratch.release(spark.read.parquet(out_dir), stored.select("id"))
+        files = [Path(file.removeprefix("file://")) for file in stored.inputFiles()]
+        assert all(file.exists() for file in files)
+    assert Path(out_dir).exists() and not any(file.exists() for file in files)
+
+
 def test_working_tables_go_to_the_folder_that_the_session_names(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)

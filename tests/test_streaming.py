@@ -1,6 +1,6 @@
 """Streams: late rows, later files and restarts after a stop. All rows are made up for the tests."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -94,3 +94,33 @@ def test_a_late_edit_joins_two_sessions(deliver):
 
     assert_rows(edit((1, "10:00:00"), (2, "11:00:00"), (None, "11:30:00.001")), [(1, 1), (1, 1), (1, 0)])
     assert_rows(edit((1, "10:30:00")), [(3, 2), (1, 0)])
+
+
+def test_a_session_may_last_for_days(deliver):
+    def edit(*half_hours: int):
+        rows = [(0, 5, 1, (datetime(2010, 1, 1) + timedelta(minutes=30 * step)).isoformat(), 7) for step in half_hours]
+        return deliver(posts.stream_editing_sessions, "post_history", *rows).select("edit_count", "post_count")
+
+    assert_rows(edit(*range(47), *range(48, 300)), [(47, 1), (252, 1)])
+    assert_rows(edit(47, 300), [(301, 1)])
+    assert_rows(edit(-1), [(302, 1)])
+
+
+@pytest.mark.parametrize("name", ["rep_json_lines.parquet", "Reps-1.json"])
+def test_a_file_delivered_again_adds_only_its_new_rows(spark, tmp_path, out_dir, name):
+    line = '{"UserId": 1, "Text": "upvote", "Delta": 10}'
+    for count in (1, 3):
+        if name.endswith(".json"):
+            (tmp_path / name).write_text(count * f"{line}\n")
+        else:
+            write_rows(tmp_path / name, "rep_json_lines", [(number, 1, line) for number in range(count)])
+        totals = aggregates.stream_reputation_totals(spark, str(tmp_path), out_dir, batches=1)
+        assert_rows(totals.select("event_count", "delta_total"), [(count, 10 * count)])
+
+
+def test_votes_stream_from_a_growing_xml_file(spark, tmp_path, out_dir):
+    lines = ['<row Id="1" PostId="5" />', '<row Id="2" PostId="6" />', '<row Id="1" PostId="7" />']
+    for count, expected in ((2, [(1, 5), (2, 6)]), (3, [(1, 7), (2, 6)])):
+        (tmp_path / "Votes.xml").write_text("\n".join(["<votes>", *lines[:count], "</votes>"]))
+        votes = aggregates.stream_dump_votes(spark, str(tmp_path), out_dir, batches=2)
+        assert_rows(votes.select("vote_id", "post_id"), expected)

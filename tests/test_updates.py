@@ -4,12 +4,14 @@ import json
 from collections import Counter
 from pathlib import Path
 
-from tallyweek.plans import checks, timeseries, updates
+from tallyweek.plans import checks, dataset, timeseries, updates
+from tallyweek.plans.dumps_sql import LOADED_EVENTS_SQL
+from tallyweek.plans.timeseries_sql import WEEKLY_SERIES_SQL
 from tallyweek.plans.updates_sql import REFRESHED_WEEKLY_REPUTATION_SQL
 from tallyweek.sources.tables import SiteData
 from tests import brute_force as brute
 from tests.odd_site import HOST, day_path, page, page_row
-from tests.support import assert_matches_sql, assert_rows, report, rows_of, write_rows
+from tests.support import assert_matches_sql, assert_rows, report, rows_of, skipped_stages, write_rows
 
 
 def upserted(stored: list, delivered: list[tuple]) -> list[tuple]:
@@ -169,3 +171,48 @@ def test_a_refresh_needs_no_earlier_events(spark, make_site, out_dir):
     updates.refresh_weekly_reputation(spark, first.path, out_dir)
     later = make_site(site_users=users, rep_json_lines=[(1, 2, line), (2, 1, line)])
     assert rows_of(updates.refresh_weekly_reputation(spark, later.path, out_dir)) == [(1, 0, None, "upvote", 3, 20, 2)]
+
+
+def test_a_newly_established_user_has_their_whole_history(spark, make_site, out_dir):
+    event = json.dumps({"UserId": 1, "Time": "2008-07-27", "Text": "upvote", "Delta": 10})
+    stored = [(1, "2008-07-27", "upvote", "10")]
+    assert_rows(
+        updates.refresh_weekly_reputation(spark, make_site(site_users=[(1, 900)], rep_events=stored).path, out_dir), []
+    )
+    later = make_site(site_users=[(1, 1_100)], rep_events=stored, rep_json_lines=[(1, 1, event)])
+    assert_rows(updates.refresh_weekly_reputation(spark, later.path, out_dir), [(1, 0, None, "upvote", 2, 20, 1)])
+
+
+def test_a_study_is_updated_from_all_deliveries_across_a_stop(spark, odd_site, make_site, out_dir, stop_at_write):
+    stored = Counter((*event[:3], brute.integer(event.rep_delta), *event[4:]) for event in odd_site.rows("rep_events"))
+    exported = [(row.user_id, str(row.event_time), *row[4:]) for row in rows_of(odd_site.sql(LOADED_EVENTS_SQL))]
+    events = [*(stored | Counter(brute.page_events(odd_site.rows("crawl_urls")))).elements(), *exported]
+    merged = make_site(
+        site_users=upserted(odd_site.rows("site_users"), delivered_users(odd_site)),
+        site_posts=upserted(odd_site.rows("site_posts"), delivered_posts(odd_site)),
+        rep_events=[(*event[:3], str(event[3]), *event[4:]) for event in events],
+    )
+    with stop_at_write("rep_events/v0*3_", committed=True):
+        dataset.update_study_dataset(spark, odd_site.path, out_dir)
+    assert_matches_sql(dataset.update_study_dataset(spark, odd_site.path, out_dir), merged, WEEKLY_SERIES_SQL)
+
+
+def test_a_study_redoes_only_what_changed(spark, make_site, tmp_path, out_dir, caplog):
+    def points():
+        return dataset.update_study_dataset(spark, site.path, out_dir, users_dump=str(dump)).select("user_id", "repsum")
+
+    caplog.set_level("INFO", "tallyweek")
+    dump, event = tmp_path / "accounts of June.txt", (1, "2008-07-27", "upvote", "10")
+    line = json.dumps({"UserId": 1, "Time": "2008-07-27", "Text": "upvote", "Delta": 10})
+    dump.write_text('<row Id="1" Reputation="1000" />')
+    site = make_site(site_users=[(1, 5)], site_posts=[(1, 1, 1)], rep_events=[event], rep_json_lines=[(1, 1, line)])
+    for _ in range(2):
+        assert_rows(points(), [(1, 20)])
+    everything = skipped_stages(caplog)
+    assert {"site_users", "site_posts", "crawled_events", "exported_events", "series"} < everything
+
+    write_rows(site.folder / "rep_json_lines.parquet", "rep_json_lines", [(1, 1, line), (2, 1, line), (3, 2, line)])
+    assert_rows(points(), [(1, 40)])
+    assert everything - skipped_stages(caplog) == {"exported_events", "series"}
+    write_rows(site.folder / "rep_events.parquet", "rep_events", [])
+    assert_rows(points(), [(1, 30)])
