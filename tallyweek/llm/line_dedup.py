@@ -1,45 +1,45 @@
 """Fuzzy line deduplication across a corpus: SimHash, pigeonhole blocks and an edit-distance check.
 
-Every distinct plain form of a line gets a SimHash of its distinct words, cut into blocks of 32 bits. Two
-hashes that differ in fewer bits than there are blocks must agree on a whole block, so an equi-join on the
-blocks finds all of them, and many pairs further apart too. Blocks are wide so that unrelated lines hardly
-ever meet, even among billions. Everything here runs in Spark's own operators.
+Every distinct line gets a SimHash of its distinct plain words, cut into blocks. Two hashes that differ in fewer
+bits than there are blocks must agree on a whole block, so an equi-join on the blocks finds all of them, and many
+pairs further apart too. Blocks are wide so that unrelated lines hardly ever meet. A line is known by a 64-bit
+hash, its ``node``. Everything here runs in Spark's own operators.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyweek.llm.edit_distance import within_edits
 from tallyweek.llm.linking import connected_groups, shared_postings, with_both_ends
 from tallyweek.llm.rows import DOCUMENT_KEY, document_key, pack, unpack
-from tallyweek.llm.text import bind, plain_form
+from tallyweek.llm.text import bind, plain_form, plain_words
 from tallyweek.operators.frames import computed_once
+from tallyweek.operators.screen import screened
 from tallyweek.operators.skew import hot_keys, skew_join
 from tallyweek.runtime.scratch import materialize, materialize_counted, release
 
-# 128 bits that stand for a line's plain form.
-_LINE_KEY = ["line_hash", "line_check"]
-
-# A 64-bit sum counts the votes on four bits at once, in lanes of 16 bits. Eight such sums make a block.
-_LANE_ONES = 0x0001_0001_0001_0001
-_SUMS_PER_BLOCK = 8
+# One 64-bit sum counts the votes on six bits at once, in lanes of ten bits. A word's hash feeds ten such sums.
+_LANES = 6
+_LANE_BITS = 10
+_LANE_ONES = sum(1 << lane * _LANE_BITS for lane in range(_LANES))
+_LANE_TOPS = _LANE_ONES << _LANE_BITS - 1
 
 
-def dedup_lines(docs: DataFrame, min_similarity: float = 0.9, blocks: int = 6) -> DataFrame:
+def dedup_lines(docs: DataFrame, min_similarity: float = 0.9, blocks: int = 6, block_bits: int = 30) -> DataFrame:
     """Remove from each ``text`` the lines that repeat an earlier line of the corpus, exactly or nearly.
 
     Lines end at line feeds and are compared in their plain form, without case and punctuation. Two are linked
     if they share one of ``blocks`` SimHash blocks and 1 - edit distance / longer length >= ``min_similarity``.
     Of each connected group the first occurrence by doc_id and position stays, as it was written. Long lines
-    are linked more surely than short ones, in which a single word is a large share of the hash.
+    are linked more surely than short ones, in which a single word is a large share of the hash. ``block_bits``,
+    a multiple of 6, should be at least the binary logarithm of the number of distinct lines.
 
     Returns every row with its new text, n_lines (before) and removed_lines (ascending positions from 0).
     Lines without a letter or digit always stay. A null text stays null and has no lines. Rows without a doc_id
     come last. Rows that agree in doc_id and text are one document and all get its result; other rows that
     share an id are ordered by a hash of their text.
     """
-    removals = _removals(docs, min_similarity, blocks).hint("shuffle_hash")
+    removals = _removals(docs, min_similarity, blocks, block_bits).hint("shuffle_hash")
     packed = pack(docs, *document_key()).join(removals, DOCUMENT_KEY, "left")
     lines, removed = F.split("row.text", "\n"), F.coalesce("removed", F.array().cast("array<int>"))
     return unpack(
@@ -50,43 +50,48 @@ def dedup_lines(docs: DataFrame, min_similarity: float = 0.9, blocks: int = 6) -
     )
 
 
-def simhashes(lines: DataFrame, blocks: int) -> DataFrame:
-    """Replace the column ``line`` of rows that the other columns identify by ``simhash``, an array of blocks."""
-    key = [name for name in lines.columns if name != "line"]
-    features = lines.select(*key, F.explode(F.array_distinct(F.split("line", " "))).alias("word"))
-    hashed = features.selectExpr(*key, *(f"xxhash64({seed}, word) AS hash_{seed}" for seed in range((blocks + 1) // 2)))
-    return hashed.groupBy(*key).agg(F.array(*map(_block, range(blocks))).alias("simhash"))
+def simhashes(lines: DataFrame, blocks: int, block_bits: int) -> DataFrame:
+    """Replace the array ``words`` of rows that the other columns identify by ``simhash``, a key for each block.
 
+    A bit is set if most of the distinct words have it set in their hash. Every second word also takes one from
+    each lane, so a lane holds the lead of the ones over half the votes, which stays small in any line.
+    """
+    if block_bits % _LANES or min(blocks, block_bits) < 1:
+        raise ValueError(f"there must be at least one block, and its bits must be a positive multiple of {_LANES}")
 
-def _block(number: int) -> Column:
-    """The aggregate that gives 32 bits, each set if most words have it set in their hash.
+    def majorities(number: int) -> str:
+        seed, shift = divmod(number, _LANE_BITS)
+        votes = f"(shiftright(hash_{seed}, {shift}) & {_LANE_ONES}L) - toll"
+        return f"(sum({votes}) + {_LANE_TOPS - _LANE_ONES}L) & {_LANE_TOPS}L"
 
-    Votes are +1 or -1, so a lane stays near the square root of the number of words and never overflows.
-    """
-    word_hash, first_bit = F.col(f"hash_{number // 2}"), number % 2 * _SUMS_PER_BLOCK
-    majorities = []
-    for bit in range(_SUMS_PER_BLOCK):
-        ayes = F.shiftrightunsigned(word_hash, first_bit + bit).bitwiseAND(_LANE_ONES)
-        balance = F.sum(F.shiftleft(ayes, 1) - _LANE_ONES)
-        carried = F.shiftrightunsigned(balance + 0x3FFF * _LANE_ONES, 14).bitwiseAND(_LANE_ONES)
-        majorities.append(F.shiftleft(carried, bit))
-    return reduce(lambda left, right: left.bitwiseOR(right), majorities)
+    key, sums = [name for name in lines.columns if name != "words"], block_bits // _LANES
+    features = lines.select(*key, F.posexplode(F.array_distinct("words")).alias("number", "word"))
+    hashed = features.selectExpr(*key, "xxhash64(word) AS hash", f"(number & 1) * {_LANE_ONES}L AS toll")
+    seeds = range((blocks * sums - 1) // _LANE_BITS + 1)
+    hashed = hashed.withColumns({f"hash_{seed}": F.xxhash64(F.lit(seed), "hash") for seed in seeds})
+    keys = (f"xxhash64({block}, {', '.join(majorities(block * sums + n) for n in range(sums))})" for block in range(blocks))
+    return hashed.groupBy(*key).agg(F.expr(f"array({', '.join(keys)}) AS simhash"))
 
 
-def _removals(docs: DataFrame, min_similarity: float, blocks: int) -> DataFrame:
+def _removals(docs: DataFrame, min_similarity: float, blocks: int, block_bits: int) -> DataFrame:
     """Per document that has a line of some group: the positions to remove."""
-    occurrences, count = materialize_counted(_occurrences(docs))
-    distinct = occurrences.groupBy(*_LINE_KEY).agg(
-        F.min("node").alias("node"), F.count("*").alias("copies"), F.first("line").alias("line")
-    )
-    lines = materialize(simhashes(distinct.withColumn("length", F.length("line")), blocks))
-    groups = _similar_lines(lines, occurrences, min_similarity)
-
-    repeated = lines.join(groups.hint("shuffle_hash"), "node", "left").where("copies > 1 OR group_id IS NOT NULL")
-    repeated = repeated.select(*_LINE_KEY, F.coalesce("group_id", "node").alias("group_id")).hint("shuffle_hash")
-    members = skew_join(occurrences, repeated, _LINE_KEY, ["node"], hot=hot_keys(occurrences, _LINE_KEY, count))
+    texts = docs.select(*document_key(), "text")
+    occurrences = texts.select(*DOCUMENT_KEY, F.posexplode(F.split("text", "\n")).alias("position", "line"))
+    occurrences = occurrences.withColumn("node", F.xxhash64("line"))
+    distinct = occurrences.groupBy("node").agg(F.count("*").alias("copies"), plain_words(F.first("line")).alias("words"))
+    measured = computed_once(distinct, "words").withColumn("length", F.length(F.array_join("words", " ")))
+    lines = materialize(simhashes(measured, blocks, block_bits))
+
+    postings, posting_count = shared_postings(lines.selectExpr("explode(simhash) AS bucket", "node", "length AS traits"))
+    repeated = lines.where("copies > 1").select("node")
+    suspects, count = materialize_counted(screened(occurrences, repeated.union(postings.select("node")), "node"))
+    groups = _similar_lines(postings, posting_count, suspects, min_similarity)
+
+    grouping = repeated.selectExpr("node", "node AS group_id").union(groups).groupBy("node")
+    grouping = grouping.agg(F.min("group_id").alias("group_id"))
+    members = skew_join(suspects, grouping, ["node"], DOCUMENT_KEY, hot=hot_keys(suspects, ["node"], count))
     members = materialize(members.select("group_id", *DOCUMENT_KEY, "position"))
-    release(occurrences, lines, groups)
+    release(lines, postings, suspects, groups)
 
     firsts = members.groupBy("group_id").agg(F.min(F.struct(*DOCUMENT_KEY, "position")).alias("first"))
     marks = members.selectExpr(*DOCUMENT_KEY, "position", "false AS stays").union(firsts.selectExpr("first.*", "true"))
@@ -94,17 +99,7 @@ def _removals(docs: DataFrame, min_similarity: float, blocks: int) -> DataFrame:
     return marks.groupBy(*DOCUMENT_KEY).agg(F.sort_array(removed).alias("removed"))
 
 
-def _occurrences(docs: DataFrame) -> DataFrame:
-    """A row per line with a letter or digit. The numbers in ``node`` are arbitrary and hold once stored."""
-    texts = docs.select(*document_key(), "text")
-    raw = texts.select(*DOCUMENT_KEY, F.posexplode(F.split("text", "\n")).alias("position", "line"))
-    plain = computed_once(raw.withColumn("line", plain_form("line")), "line").where("line <> ''")
-    return plain.selectExpr(
-        "*", "xxhash64(line) AS line_hash", "xxhash64(1, line) AS line_check", "monotonically_increasing_id() AS node"
-    )
-
-
-def _similar_lines(lines: DataFrame, occurrences: DataFrame, min_similarity: float) -> DataFrame:
+def _similar_lines(postings: DataFrame, posting_count: int, suspects: DataFrame, min_similarity: float) -> DataFrame:
     """(node, group_id) for the distinct lines that resemble another."""
 
     def allowed_edits(length: Column, other_length: Column) -> Column:
@@ -115,30 +110,15 @@ def _similar_lines(lines: DataFrame, occurrences: DataFrame, min_similarity: flo
 
     def verify(pairs: DataFrame) -> DataFrame:
         limit = allowed_edits(F.length("line"), F.length("other_line"))
-        return with_both_ends(pairs, texts, ["line"]).where(_within_edits("line", "other_line", limit))
+        return with_both_ends(pairs, texts, ["line"]).where(within_edits(F.col("line"), F.col("other_line"), limit))
 
-    # The bits of a block lie in the low bytes of its lanes, which leaves room for the block's number.
-    blocks = lines.select("node", "length", F.posexplode("simhash").alias("number", "block"))
-    postings, count = shared_postings(
-        blocks.selectExpr("block | shiftleft(number, 8) AS bucket", "node", "length AS traits")
-    )
-    wanted = postings.select("node").distinct().hint("shuffle_hash")
-    texts = materialize(occurrences.select("node", "line").join(wanted, "node"))
-    groups = connected_groups(postings, count, lengths_fit, verify)
-    release(postings, texts)
+    wanted = screened(suspects, postings, "node").groupBy("node").agg(F.first("line").alias("line"))
+    texts = materialize(wanted.join(postings, "node", "left_semi").withColumn("line", plain_form("line")))
+    groups = connected_groups(postings, posting_count, lengths_fit, verify)
+    release(texts)
     return groups
 
 
-def _within_edits(left: str, right: str, limit: Column) -> Column:
-    """Whether the edit distance is at most ``limit``.
-
-    The cost is the length times the bound tried, so narrow bounds come first: they settle most long lines.
-    """
-    bounds = [F.least(limit, F.lit(narrow)) for narrow in (16, 256)] + [limit]
-    tries = [F.call_function("levenshtein", left, right, bound) >= 0 for bound in bounds]
-    return tries[0] | ((limit > bounds[0]) & tries[1]) | ((limit > bounds[1]) & tries[2])
-
-
 def _joined_without(lines: Column, positions: Column) -> Column:
     def joined(lines: Column) -> Column:
         staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), positions)

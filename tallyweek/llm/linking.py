@@ -12,10 +12,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyweek.functions.values import total
 from tallyweek.network.components import connected_components
 from tallyweek.operators.frames import small_frame
+from tallyweek.operators.screen import screened
 from tallyweek.operators.skew import hot_keys, skew_join
-from tallyweek.runtime.scratch import materialize_counted, materialize_with, release
+from tallyweek.runtime.scratch import materialize, materialize_counted, materialize_step, materialize_with, release
 
 # Pivots are tried again while more pairs than this remain per posting, provided that the last ones helped.
 _PAIRS_PER_POSTING = 16
@@ -37,8 +39,11 @@ def smallest_ids(nodes: DataFrame, groups: DataFrame) -> DataFrame:
 
 def shared_postings(postings: DataFrame) -> tuple[DataFrame, int]:
     """The rows (bucket, node, ...) of the buckets with several rows, stored, and their number."""
-    shared = postings.groupBy("bucket").count().where("count > 1").select("bucket").hint("shuffle_hash")
-    return materialize_counted(skew_join(postings, shared, ["bucket"], ["node"]))
+    shared, count = materialize_with(postings.groupBy("bucket").count().where("count > 1"), total("count"))
+    hot = hot_keys(shared, ["bucket"], count, weight="count")
+    members = materialize(skew_join(screened(postings, shared, "bucket"), shared.drop("count"), ["bucket"], ["node"], hot=hot))
+    release(shared)
+    return members, count
 
 
 def connected_groups(
@@ -57,7 +62,8 @@ def connected_groups(
     member_count, pair_count = posting_count, math.inf
     for attempt in itertools.count():
         pairs_before, earlier = pair_count, members
-        groups = _merged(groups, verify(_candidates(_with_pivots(members, member_count, attempt), may_link)))
+        merit = F.xxhash64("node", F.lit(attempt))
+        groups = _merged(groups, verify(_candidates(_with_pivots(members, member_count, merit), may_link)))
         members, member_count, pair_count = _unsettled(members, member_count, groups)
         release(earlier)
         if pair_count <= _PAIRS_PER_POSTING * member_count or 2 * pair_count > pairs_before:
@@ -71,19 +77,19 @@ def connected_groups(
 def with_both_ends(pairs: DataFrame, nodes: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Give pairs (node, other) some columns of ``nodes``: as they are for one end, as other_<name> for the other."""
     pairs, count = materialize_counted(pairs)
-    far = nodes.selectExpr("node AS other", *(f"{name} AS other_{name}" for name in columns))
-    near = skew_join(pairs, nodes.select("node", *columns), ["node"], ["other"], hot=hot_keys(pairs, ["node"], count))
-    return skew_join(near, far, ["other"], ["node"], hot=hot_keys(pairs, ["other"], count))
+    near = screened(nodes.select("node", *columns), pairs, "node")
+    far = screened(nodes.selectExpr("node AS other", *(f"{name} AS other_{name}" for name in columns)), pairs, "other")
+    halves = skew_join(pairs, near, ["node"], ["other"], hot=hot_keys(pairs, ["node"], count))
+    return skew_join(halves, far, ["other"], ["node"], hot=hot_keys(pairs, ["other"], count))
 
 
 def _as_partner() -> Column:
     return F.struct("node", "group_id", "traits")
 
 
-def _with_pivots(members: DataFrame, count: int, attempt: int) -> DataFrame:
-    """Each member beside one outsider of its bucket. All buckets draw the same lots, so they mostly agree."""
-    pivot = F.min_by(_as_partner(), F.xxhash64("node", F.lit(attempt)))
-    pivots = members.where("is_outsider").groupBy("bucket").agg(pivot.alias("partner"))
+def _with_pivots(members: DataFrame, count: int, merit: Column) -> DataFrame:
+    """Each member beside the best outsider of its bucket. All buckets draw the same lots, so they mostly agree."""
+    pivots = members.where("is_outsider").groupBy("bucket").agg(F.max_by(_as_partner(), merit).alias("partner"))
     return skew_join(members, pivots, ["bucket"], ["node"], hot=hot_keys(members, ["bucket"], count))
 
 
@@ -91,7 +97,8 @@ def _with_outsiders(members: DataFrame, pair_count: int) -> DataFrame:
     """Each member beside every outsider of its bucket. Buckets are salted by their number of such pairs."""
     outsiders = members.where("is_outsider").select("bucket", _as_partner().alias("partner"))
     hot = hot_keys(members, ["bucket"], pair_count, weight="outsiders")
-    return skew_join(members, outsiders, ["bucket"], ["node"], hot=hot).where("NOT is_outsider OR node < partner.node")
+    meetings = skew_join(members, outsiders, ["bucket"], ["node"], hot=hot, expands=True)
+    return meetings.where("NOT is_outsider OR node < partner.node")
 
 
 def _candidates(meetings: DataFrame, may_link: Callable[[Column, Column], Column]) -> DataFrame:
@@ -103,7 +110,7 @@ def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
     links, count = materialize_counted(links.select("node", "other"))
     if not count:
         return groups
-    merged, _ = materialize_counted(components(links.union(groups)))
+    merged, _, _ = materialize_step(components(links.union(groups)))
     release(links, groups)
     return merged
 
