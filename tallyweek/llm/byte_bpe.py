@@ -100,7 +100,8 @@ class BytePairCodec:
     def round_trip(self, docs: DataFrame) -> DataFrame:
         """The result of ``decode(encode(docs))`` with one pass through Python."""
         both = self._apply(_Tables.round_trip, "text", "struct<ids: array<int>, bytes: binary>")
-        return docs.withColumns({"token_ids": both.ids, "n_tokens": F.size(both.ids).cast("bigint"), "decoded": both.bytes})
+        count = F.size(both.ids).cast("bigint")
+        return docs.withColumns({"token_ids": both.ids, "n_tokens": count, "decoded": both.bytes})
 
     def _apply(self, step: Callable[["_Tables", pa.Array], pa.Array], column: str, kind: str) -> Column:
         ranks, pattern = self._ranks, self._pattern

@@ -6,6 +6,8 @@ pairs further apart too. Blocks are wide so that unrelated lines hardly ever mee
 hash, its ``node``. Everything here runs in Spark's own operators.
 """
 
+from itertools import batched
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -69,7 +71,8 @@ def simhashes(lines: DataFrame, blocks: int, block_bits: int) -> DataFrame:
     hashed = features.selectExpr(*key, "xxhash64(word) AS hash", f"(number & 1) * {_LANE_ONES}L AS toll")
     seeds = range((blocks * sums - 1) // _LANE_BITS + 1)
     hashed = hashed.withColumns({f"hash_{seed}": F.xxhash64(F.lit(seed), "hash") for seed in seeds})
-    keys = (f"xxhash64({block}, {', '.join(majorities(block * sums + n) for n in range(sums))})" for block in range(blocks))
+    in_blocks = batched(map(majorities, range(blocks * sums)), sums)
+    keys = (f"xxhash64({number}, {', '.join(bits)})" for number, bits in enumerate(in_blocks))
     return hashed.groupBy(*key).agg(F.expr(f"array({', '.join(keys)}) AS simhash"))
 
 
@@ -78,11 +81,13 @@ def _removals(docs: DataFrame, min_similarity: float, blocks: int, block_bits: i
     texts = docs.select(*document_key(), "text")
     occurrences = texts.select(*DOCUMENT_KEY, F.posexplode(F.split("text", "\n")).alias("position", "line"))
     occurrences = occurrences.withColumn("node", F.xxhash64("line"))
-    distinct = occurrences.groupBy("node").agg(F.count("*").alias("copies"), plain_words(F.first("line")).alias("words"))
+    distinct = occurrences.groupBy("node").agg(F.count("*").alias("copies"), F.first("line").alias("line"))
+    distinct = distinct.select("node", "copies", plain_words("line").alias("words"))
     measured = computed_once(distinct, "words").withColumn("length", F.length(F.array_join("words", " ")))
     lines = materialize(simhashes(measured, blocks, block_bits))
 
-    postings, posting_count = shared_postings(lines.selectExpr("explode(simhash) AS bucket", "node", "length AS traits"))
+    by_block = lines.selectExpr("explode(simhash) AS bucket", "node", "length AS traits")
+    postings, posting_count = shared_postings(by_block)
     repeated = lines.where("copies > 1").select("node")
     suspects, count = materialize_counted(screened(occurrences, repeated.union(postings.select("node")), "node"))
     groups = _similar_lines(postings, posting_count, suspects, min_similarity)

@@ -32,7 +32,12 @@ class SecretRule:
 
 # Assigned passwords and keys, cloud access key ids and long hexadecimal strings.
 BASE_RULES = (
-    SecretRule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    SecretRule(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        group=2,
+        min_length=6,
+    ),
     SecretRule("access", r"AKIA[A-Z0-9]{16,}"),
     SecretRule("hex", r"[0-9a-f]{24,}"),
 )
@@ -65,7 +70,8 @@ def trigram_postings(docs: DataFrame) -> DataFrame:
 def candidate_rules(postings: DataFrame, queries: dict[int, Query]) -> DataFrame:
     """Per document that satisfies some of the numbered queries: their numbers, as ``rules``."""
     wanted = sorted(set().union(*(query.trigrams() for query in queries.values())))
-    held = postings.where(F.col("trigram").isin(wanted)).groupBy(*DOCUMENT_KEY).agg(F.collect_set("trigram").alias("held"))
+    relevant = postings.where(F.col("trigram").isin(wanted))
+    held = relevant.groupBy(*DOCUMENT_KEY).agg(F.collect_set("trigram").alias("held"))
     satisfied = F.array_compact(F.array(*(F.when(_holds(query), number) for number, query in queries.items())))
     return held.select(*DOCUMENT_KEY, satisfied.alias("rules")).where("size(rules) > 0")
 

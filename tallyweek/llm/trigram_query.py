@@ -15,8 +15,8 @@ from typing import NamedTuple
 _MOST_SPELLINGS = 16
 
 # Syntax that Python accepts too but reads otherwise than Java, whose expressions Spark runs: classes within
-# classes, class intersections, \v, octal escapes and comment mode.
-_READ_DIFFERENTLY = re.compile(r"\[\^?\]?(?:\\.|[^\]\\])*\[|&&|\\[v0]|\(\?[a-zA-Z-]*x")
+# classes, class intersections, \v, octal escapes, comment mode and case folding beyond ASCII.
+_READ_DIFFERENTLY = re.compile(r"\[\^?\]?(?:\\.|[^\]\\])*\[|&&|\\[v0]|\(\?[a-zA-Z-]*[xu]")
 
 _REPEATS = (syntax.MAX_REPEAT, syntax.MIN_REPEAT, syntax.POSSESSIVE_REPEAT)
 

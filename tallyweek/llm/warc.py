@@ -52,18 +52,20 @@ def write_warc(
     """
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     captures = pages.select("page_id", "url", or_empty("html").cast("binary").alias("payload"))
-    captures = captures.withColumn("digest", F.sha1("payload")).withColumn("name", F.concat_ws("/", "digest", "page_id"))
+    captures = captures.withColumn("digest", F.sha1("payload"))
+    captures = captures.withColumn("name", F.concat_ws("/", "digest", "page_id"))
     large, count = materialize_counted(
         captures.where(F.length("payload") >= min_revisit_bytes).select("page_id", "digest", "name")
     )
-    repeated = large.groupBy("digest").agg(F.expr("max(struct(page_id, name)).name AS original"), F.count("*").alias("rows"))
-    originals = skew_join(large, repeated.where("rows > 1"), ["digest"], ["name"], hot=hot_keys(large, ["digest"], count))
+    original = F.expr("max(struct(page_id, name)).name AS original")
+    repeated = large.groupBy("digest").agg(original, F.count("*").alias("rows")).where("rows > 1")
+    originals = skew_join(large, repeated, ["digest"], ["name"], hot=hot_keys(large, ["digest"], count))
     planned = captures.join(originals.select("name", "original").distinct(), "name", "left").withColumn(
         "repeat", F.row_number().over(Window.partitionBy("name").orderBy("url"))
     )
 
     def serialize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = (_capture(date, chunk_bytes, *row) for row in _rows(batches))
+        records = (_capture(row, date, chunk_bytes) for row in _rows(batches))
         parts = ((part,) for record in records for part in warc_format.segments(*record, segment_bytes))
         return _batches(parts, _SERIALIZED)
 
@@ -130,9 +132,9 @@ def with_originals(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     return unpack(joined, original=F.when(F.col("is_revisit"), F.col("original")))
 
 
-def _capture(
-    date: str, chunk_bytes: int, page_id: int | None, url: str | None, payload: bytes, name: str, repeat: int, original: str | None
-) -> tuple[dict[str, object], bytes]:
+def _capture(planned: tuple, date: str, chunk_bytes: int) -> tuple[dict[str, object], bytes]:
+    """A page's header fields and block. Its name and repeat identify it; original is the name of its response."""
+    page_id, url, payload, name, repeat, original = planned
     is_revisit = original is not None and (name, repeat) != (original, 1)
     headers = {
         "WARC-Type": "revisit" if is_revisit else "response",
@@ -160,7 +162,8 @@ def _pieces(spark: SparkSession, path: str) -> DataFrame:
     """(path, content): each file's bytes in consecutive rows of one task, since neither source splits a file."""
     compressed = spark.read.text(path, lineSep=BLANK_LINE.decode(), pathGlobFilter="*.warc.gz")
     plain = spark.read.load(path, "binaryFile", pathGlobFilter="*.warc").select("path", "content")
-    return plain.union(compressed.select("_metadata.file_path", F.concat(F.col("value").cast("binary"), F.lit(BLANK_LINE))))
+    with_separator = F.concat(F.col("value").cast("binary"), F.lit(BLANK_LINE))
+    return plain.union(compressed.select("_metadata.file_path", with_separator))
 
 
 class _PieceStream(io.RawIOBase):

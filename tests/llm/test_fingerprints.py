@@ -6,7 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyweek.llm import fingerprints
-from tallyweek.llm.fingerprints import containment, distinct_count, fingerprint_documents, merge_groups, resemblance, sketch
+from tallyweek.llm.fingerprints import (
+    containment,
+    distinct_count,
+    fingerprint_documents,
+    merge_groups,
+    resemblance,
+    sketch,
+)
 from tallyweek.operators.frames import small_frame
 from tests.llm.support import assert_clashing_kept, documents, plan_of, prose, shingles_of, with_clashing
 from tests.support import assert_rows, rows_of
@@ -14,15 +21,22 @@ from tests.support import assert_rows, rows_of
 
 def estimates(spark, pairs: list[tuple]) -> list:
     texts = small_frame(spark, pairs, "left string, right string")
-    sketched, left, right = texts.select("*", sketch("left").alias("a"), sketch("right").alias("b")), F.col("a"), F.col("b")
-    return rows_of(sketched.select("left", "right", resemblance(left, right), containment(left, right), distinct_count(left)))
+    sketched = texts.select("*", sketch("left").alias("a"), sketch("right").alias("b"))
+    left, right = F.col("a"), F.col("b")
+    return rows_of(
+        sketched.select("left", "right", resemblance(left, right), containment(left, right), distinct_count(left))
+    )
 
 
 @pytest.mark.parametrize(("length", "error"), [(120, 1e-12), (10_000, 0.17)], ids=["whole sets", "sampled"])
 def test_estimates_are_near_the_exact_figures(spark, length, error):
     words = prose(random.Random(0), 3 * length)
     starts = range(0, length + 1, length // 5)
-    pairs = [(" ".join(words[:length]), " ".join(words[start : start + size])) for start in starts for size in (length, 2 * length)]
+    pairs = [
+        (" ".join(words[:length]), " ".join(words[start : start + size]))
+        for start in starts
+        for size in (length, 2 * length)
+    ]
     for left, right, resembles, contained, count in estimates(spark, pairs):
         left, right = shingles_of(left, 5), shingles_of(right, 5)
         assert resembles == pytest.approx(len(left & right) / len(left | right), abs=error / 2)
@@ -41,13 +55,20 @@ def test_a_sketch_made_in_parts_is_the_bottom_of_all_hashes(spark, monkeypatch):
 
 def test_merged_sketches_are_those_of_the_union(spark):
     words = prose(random.Random(2), 3_000)
-    parts = [(None, " ".join(words[start : start + 14])) for start in range(0, 2_996, 10)] + [(1, "a"), (1, None), (2, "")]
+    parts = [
+        (None, " ".join(words[start : start + 14])) for start in range(0, 2_996, 10)
+    ] + [(1, "a"), (1, None), (2, "")]
     wholes = fingerprint_documents(documents(spark, [(None, " ".join(words)), (1, "a"), (2, None)]))
-    assert_rows(merge_groups(fingerprint_documents(documents(spark, parts)), "doc_id"), rows_of(wholes.select("doc_id", "sketch")))
+    assert_rows(
+        merge_groups(fingerprint_documents(documents(spark, parts)), "doc_id"),
+        rows_of(wholes.select("doc_id", "sketch")),
+    )
 
 
 def test_short_and_empty_texts(spark):
-    cases = [(None, " ", 1.0, 1.0, 0.0), ("", "a", 0.0, 1.0, 0.0), ("a", "", 0.0, 0.0, 1.0), ("É b", "é\nB ", 1.0, 1.0, 1.0)]
+    cases = [
+        (None, " ", 1.0, 1.0, 0.0), ("", "a", 0.0, 1.0, 0.0), ("a", "", 0.0, 0.0, 1.0), ("É b", "é\nB ", 1.0, 1.0, 1.0)
+    ]
     cases += [("a b", "b a", 0.0, 0.0, 1.0), ("x " * 300_000, "x x x x x", 1.0, 1.0, 1.0)]
     assert set(estimates(spark, [case[:2] for case in cases])) == set(cases)
 

@@ -18,7 +18,9 @@ from tests.support import assert_rows
 
 def all_pairs(docs: list[tuple], width: int, threshold: str) -> list[tuple]:
     sets = [shingles_of(text, width) for _, text in docs]
-    pairs = ((left, right) for left, right in combinations(range(len(docs)), 2) if not sets[left].isdisjoint(sets[right]))
+    pairs = (
+        (left, right) for left, right in combinations(range(len(docs)), 2) if not sets[left].isdisjoint(sets[right])
+    )
     links = [(a, b) for a, b in pairs if len(sets[a] & sets[b]) >= Fraction(threshold) * len(sets[a] | sets[b])]
     return [
         (docs[number][0], len(sets[number]), min({docs[member][0] for member in group} - {None}, default=None))
@@ -60,11 +62,27 @@ def test_chains_passages_and_odd_rows_equal_comparing_all_pairs(spark, monkeypat
     monkeypatch.setattr(jaccard_join, "BLOCK_BYTES", 30_000)
     chance = random.Random(width)
     base, long, passages = prose(chance, 120), prose(chance, 20_000), [prose(chance, 25) for _ in range(4)]
-    texts = [edited(chance, base, changes) for changes in chance.choices(range(6), k=80)] + [long, edited(chance, long, 99)]
+    texts = [
+        edited(chance, base, changes) for changes in chance.choices(range(6), k=80)
+    ] + [long, edited(chance, long, 99)]
     texts += [long[start : start + 60] for start in range(0, 120, 4)] + [long[500:520], long[500:523], long[500:524]]
     texts += [sum(chance.choices(passages, k=3), prose(chance, chance.randint(0, 9))) for _ in range(60)]
     docs = [*enumerate(map(" ".join, texts)), (7, " ".join(passages[0])), (None, " ".join(base)), (None, "alone here")]
-    odd = [None, None, "", " \t\x0b\r\n", "a b", " A\x0c\nB ", "b a", "É", "é", "a\xa0b", "a\x1cb", "x x x x x x", "x x x x"]
+    odd = [
+        None,
+        None,
+        "",
+        " \t\x0b\r\n",
+        "a b",
+        " A\x0c\nB ",
+        "b a",
+        "É",
+        "é",
+        "a\xa0b",
+        "a\x1cb",
+        "x x x x x x",
+        "x x x x",
+    ]
     docs += [*enumerate(odd, -20), *2 * [(900, "one repeated row")]]
     result = jaccard_components(with_clashing(documents(spark, docs)), width, float(threshold), class_bounds=(3, 20))
     assert_rows(result, all_pairs(docs, width, threshold))

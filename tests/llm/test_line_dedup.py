@@ -37,15 +37,24 @@ def hashes_of(spark, lines: list[str]) -> dict[str, tuple]:
 def test_each_simhash_bit_is_the_majority_of_the_distinct_words(spark):
     chance = random.Random(0)
     lines = ["one", "one two", "one two one three", *(" ".join(prose(chance, length)) for length in (40, 41, 30_000))]
-    words = small_frame(spark, [(n, word) for n, line in enumerate(lines) for word in set(line.split())], "n int, word string")
+    words = small_frame(
+        spark, [(n, word) for n, line in enumerate(lines) for word in set(line.split())], "n int, word string"
+    )
     hashes = np.array(rows_of(words.select("n", *(F.xxhash64(F.lit(seed), F.xxhash64("word")) for seed in range(3)))))
     blocks = []
     for number, line in enumerate(lines):
-        majorities = [[int((seeded >> bit & 1).mean() > 0.5) for bit in range(60)] for seeded in hashes[hashes[:, 0] == number, 1:].T]
-        lanes = [sum(bits[at + shift] << at + 9 for at in range(0, 60, 10)) for bits in majorities for shift in range(10)]
+        majorities = [
+            [int((seeded >> bit & 1).mean() > 0.5) for bit in range(60)]
+            for seeded in hashes[hashes[:, 0] == number, 1:].T
+        ]
+        lanes = [
+            sum(bits[at + shift] << at + 9 for at in range(0, 60, 10)) for bits in majorities for shift in range(10)
+        ]
         blocks.append((line, [lanes[at : at + 5] for at in range(0, 30, 5)]))
     keyed = small_frame(spark, blocks, "line string, blocks array<array<bigint>>")
-    assert_rows(keyed.selectExpr("line", "transform(blocks, (bits, n) -> xxhash64(n, bits))"), hashes_of(spark, lines).items())
+    assert_rows(
+        keyed.selectExpr("line", "transform(blocks, (bits, n) -> xxhash64(n, bits))"), hashes_of(spark, lines).items()
+    )
 
 
 def test_the_shortcut_for_edit_distances_changes_no_answer(spark):
@@ -64,7 +73,9 @@ def test_the_shortcut_for_edit_distances_changes_no_answer(spark):
 def test_the_result_equals_that_of_comparing_all_lines(spark, eager_salting):
     chance = random.Random(1)
     bases = [prose(chance, length) for length in (3, 8, 20, 40, 40, 60, 90)]
-    pool = [" ".join(edited(chance, base, min(changes, len(base)))) for base in bases for changes in (0, 1, 1, 1, 2, 4, 9)]
+    pool = [
+        " ".join(edited(chance, base, min(changes, len(base)))) for base in bases for changes in (0, 1, 1, 1, 2, 4, 9)
+    ]
     pool += [" ".join(chance.sample(base, len(base))) for base in bases] + ["", "---", pool[0].upper() + "!\r"]
     docs = [(number, "\n".join(chance.choices(pool, k=chance.randint(1, 6)))) for number in range(60)]
 
@@ -96,7 +107,9 @@ def test_most_paragraphs_with_a_typing_error_go_and_all_others_stay(spark):
 
 
 def test_odd_rows_and_clashing_columns(spark):
-    rows = [(None, "same\nlate"), (3, "Same.\n\n**\n**\nlate"), *2 * [(2, "same\nsame\n")], (4, None), (5, ""), (6, "same")]
+    rows = [
+        (None, "same\nlate"), (3, "Same.\n\n**\n**\nlate"), *2 * [(2, "same\nsame\n")], (4, None), (5, ""), (6, "same")
+    ]
     result = dedup_lines(with_clashing(documents(spark, rows), "N_LINES", "removed"))
     assert_clashing_kept(result, "removed")
     assert_rows(

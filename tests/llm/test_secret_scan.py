@@ -49,7 +49,9 @@ def listed(spans) -> str:
 
 
 def as_listed(scanned):
-    return scanned.selectExpr("doc_id", "array_join(transform(spans, s -> concat_ws(':', s.kind, s.start, s.end)), ',')")
+    return scanned.selectExpr(
+        "doc_id", "array_join(transform(spans, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+    )
 
 
 def holds(term: Query | str, text: str) -> bool:
@@ -67,10 +69,13 @@ def test_every_match_satisfies_the_query_of_its_pattern(pattern, data):
 def test_queries_demand_what_is_mandatory():
     assert trigram_query("AKIA[A-Z0-9]{16,}") == Query(True, ("aki", "kia"))
     assert trigram_query(r"\bab[cd]e?").trigrams() == {"abc", "abd", "bce", "bde"}
-    assert holds(trigram_query(DEFAULT_RULES[0].pattern), "API_KEY") and not holds(trigram_query(DEFAULT_RULES[0].pattern), "api")
+    assignments = trigram_query(DEFAULT_RULES[0].pattern)
+    assert holds(assignments, "API_KEY") and not holds(assignments, "api")
 
 
-@pytest.mark.parametrize("pattern", ["[0-9a-f]{24,}", "ab", "abc|d", "(abc)*", r"\p{Lu}abc", "[a[b]cde]", r"\Qabc\E", r"a\vb"])
+@pytest.mark.parametrize(
+    "pattern", ["[0-9a-f]{24,}", "ab", "abc|d", "(abc)*", r"\p{Lu}abc", "[a[b]cde]", r"\Qabc\E", r"a\vb"]
+)
 def test_patterns_without_mandatory_trigrams_or_in_other_syntax_scan_everything(pattern):
     assert trigram_query(pattern) == ANYTHING
 
@@ -80,17 +85,41 @@ def test_the_query_equals_scanning_everything(spark, large_site):
     for doc in large_site.rows("documents"):
         base = spans_of(doc.text, PLAIN_RULES[:3])
         counts = [sum(span[0] == rule.kind for span in base) for rule in PLAIN_RULES[:3]]
-        expected.append((doc.doc_id, *counts, hashlib.sha256(listed(base).encode()).hexdigest(), listed(spans_of(doc.text))))
+        expected.append(
+            (doc.doc_id, *counts, hashlib.sha256(listed(base).encode()).hexdigest(), listed(spans_of(doc.text)))
+        )
     assert any(row[1] for row in expected)
     assert_rows(queries.secret_findings(spark, large_site.path), expected)
 
 
 def test_odd_rows_equal_scanning_everything_with_a_fresh_or_a_stored_index(spark):
     chance = random.Random(0)
-    pieces = ["token", "SeCreT", "apikey", "toKen", "to\u212aen", "AKIA", "ABCD1234", "0123456789ab", ": ", "=", '"', " ", "😀İ", "\n"]
+    pieces = [
+        "token",
+        "SeCreT",
+        "apikey",
+        "toKen",
+        "to\u212aen",
+        "AKIA",
+        "ABCD1234",
+        "0123456789ab",
+        ": ",
+        "=",
+        '"',
+        " ",
+        "😀İ",
+        "\n",
+    ]
     texts = ["".join(chance.choices(pieces, k=40)) for _ in range(300)] + [None, "", "ab", "secret: token: abcdefgh"]
-    texts += ["ghp_" + 36 * "x", "ftp://me:made-up@host -----BEGIN TEST PRIVATE KEY-----", 500_000 * "f", 20_000 * "é token=abcdef"]
-    rows = [(None if number % 9 == 0 else number // 2, text) for number, text in enumerate(texts)] + 2 * [(1, texts[-4])]
+    texts += [
+        "ghp_" + 36 * "x",
+        "ftp://me:made-up@host -----BEGIN TEST PRIVATE KEY-----",
+        500_000 * "f",
+        20_000 * "é token=abcdef",
+    ]
+    rows = [
+        (None if number % 9 == 0 else number // 2, text) for number, text in enumerate(texts)
+    ] + 2 * [(1, texts[-4])]
     docs = with_clashing(documents(spark, rows), "spans", "rule")
     for postings in (None, materialize(trigram_postings(docs))):
         result = scan_secrets(docs, postings=postings)

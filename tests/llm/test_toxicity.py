@@ -24,7 +24,9 @@ def examples(spark):
     chance = random.Random(0)
     marks = [[chance.choice(INSULTS)] * (number % 4 == 0) + [LOOK_ALIKE] for number in range(400)]
     texts = [" ".join(prose(chance, chance.randint(5, 99)) + mark + prose(chance, 9)) for mark in marks]
-    labels = [(number, int(number % 4 == 0)) for number in range(402)] + [(0, 0), (1, None), (2, 7), (None, 1), (999, 1)]
+    labels = [(number, int(number % 4 == 0)) for number in range(402)] + [
+        (0, 0), (1, None), (2, 7), (None, 1), (999, 1)
+    ]
     return documents(spark, [*enumerate(texts), (400, None), (401, ""), (None, "x")]), labels_of(spark, labels)
 
 

@@ -18,8 +18,16 @@ BODY = b"\xff\x00\r\n0123456789"
 
 
 def record(name: str, block: bytes, *fields: str, kind: str = "response", length: int | None = None) -> bytes:
-    lines = ["WARC/1.0", f"warc-type: {kind}", f"WARC-Record-ID:{name}", "Content-Type: application/http;", " msgtype=response"]
-    return "\r\n".join([*lines, *fields, f"Content-Length: {length or len(block)}", "", ""]).encode() + block + b"\r\n\r\n"
+    lines = [
+        "WARC/1.0",
+        f"warc-type: {kind}",
+        f"WARC-Record-ID:{name}",
+        "Content-Type: application/http;",
+        " msgtype=response",
+    ]
+    return "\r\n".join(
+        [*lines, *fields, f"Content-Length: {length or len(block)}", "", ""]
+    ).encode() + block + b"\r\n\r\n"
 
 
 def in_segments(name: str, total: int = len(MESSAGE)) -> list[bytes]:
@@ -61,7 +69,9 @@ def test_segments_come_together_from_any_files_and_damage_is_reported(spark, tmp
 def test_odd_pages_come_back_byte_for_byte(spark, out_dir, eager_salting):
     nested = "\r\n\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n0\r\n\r\n\x00\r\n\r"
     htmls = [None, "", "\ufeffé😀", nested, 300_000 * "long é ", *("x" * length for length in range(990, 1_010))]
-    rows = [(number, f"x://{number}", html) for number, html in enumerate(3 * htmls)] + 2 * [(None, "x://0", 200 * nested)]
+    rows = [
+        (number, f"x://{number}", html) for number, html in enumerate(3 * htmls)
+    ] + 2 * [(None, "x://0", 200 * nested)]
     odd_urls = [(100, None, "a"), (101, "x://a b\r\nWARC-Type: c", "b")]
     write_warc(with_clashing(small_frame(spark, rows + odd_urls, SCHEMA), "digest"), out_dir, segment_bytes=1_100)
     records = with_originals(read_warc(spark, out_dir), ["payload"])
@@ -79,7 +89,9 @@ def test_the_largest_id_of_equal_large_payloads_is_the_response(spark, tmp_path)
     large, small = 500 * "é", 999 * "x"
     fates = [(large, 1, 7), (large, None, 7), (large, 7, None), (large, 7, 7), (small, 2, None), (small, 3, None)]
     fates += [(large + "x", 4, None), (None, 5, None)]
-    small_frame(spark, [(number, "x://", html) for html, number, _ in fates], SCHEMA).write.parquet(f"{tmp_path}/pages.parquet")
+    small_frame(
+        spark, [(number, "x://", html) for html, number, _ in fates], SCHEMA
+    ).write.parquet(f"{tmp_path}/pages.parquet")
     expected = [
         (number, len(payload), hashlib.sha1(payload).hexdigest(), "revisit" if original else "response", original)
         for html, number, original in fates
