@@ -140,7 +140,7 @@ def _similar_sets(signed: DataFrame, sets: DataFrame, threshold: Fraction) -> Da
     postings, count = shared_postings(
         entries.selectExpr("buckets AS bucket", "node", "struct(n_shingles AS size, reaches AS reach) AS traits")
     )
-    groups = connected_groups(postings, count, within_reach, verify)
+    groups = connected_groups(postings, count, within_reach, verify, lambda traits: traits.reach / traits.size)
     release(distinct, postings)
     return groups
 

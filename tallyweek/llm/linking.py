@@ -51,18 +51,20 @@ def connected_groups(
     posting_count: int,
     may_link: Callable[[Column, Column], Column],
     verify: Callable[[DataFrame], DataFrame],
+    typicality: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
     """(node, group_id) for every node that is linked to another.
 
     ``postings`` is a stored table (bucket, node, traits). Two nodes are linked if, in some bucket that holds
     both, ``may_link`` accepts their traits, and if ``verify``, which filters pairs (node, other), keeps them.
+    The first pivots are the members of highest ``typicality``: variants resemble their original more than each other.
     """
     groups = small_frame(postings.sparkSession, [], "node bigint, group_id bigint")
     members = postings.selectExpr("*", "node AS group_id", "true AS is_outsider")
     member_count, pair_count = posting_count, math.inf
     for attempt in itertools.count():
         pairs_before, earlier = pair_count, members
-        merit = F.xxhash64("node", F.lit(attempt))
+        merit = F.struct(F.lit(0) if attempt or not typicality else typicality(F.col("traits")), F.xxhash64("node", F.lit(attempt)))
         groups = _merged(groups, verify(_candidates(_with_pivots(members, member_count, merit), may_link)))
         members, member_count, pair_count = _unsettled(members, member_count, groups)
         release(earlier)
