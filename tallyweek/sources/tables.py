@@ -86,8 +86,10 @@ class SiteData:
     def kept(self, name: str) -> KeyedTable | AppendTable:
         """The folder's own, changeable copy of a table. It may not exist yet."""
         schema, key = _VERSIONED[name]
-        path, shard = self.kept_path(name), url_shard("url") if name == "crawl_urls" else None
-        return KeyedTable(self.spark, path, schema, key, shard) if key else AppendTable(self.spark, path, schema)
+        if key is None:
+            return AppendTable(self.spark, self.kept_path(name), schema)
+        shard = url_shard("url") if name == "crawl_urls" else None
+        return KeyedTable(self.spark, self.kept_path(name), schema, key, shard, null_keys=False)
 
     def fingerprint(self, name: str) -> str:
         """Changes when the delivered table or the folder's own copy does."""

@@ -164,19 +164,32 @@ class AppendTable(_VersionedTable):
 class KeyedTable(_VersionedTable):
     """A table in which later rows replace all earlier rows with their key. Null keys equal each other.
 
-    Whoever reads a shard must also read those to which its rows' replacements and removals go.
+    If no change has a null key, ``null_keys`` can be turned off, which lets later joins on the key reuse the
+    shuffle of a read. Whoever reads a shard must also read those to which its rows' replacements and removals go.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], shard: Column | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        shard: Column | None = None,
+        null_keys: bool = True,
+    ):
         super().__init__(spark, path, schema, shard)
         self.key = list(key)
+        self._null_keys = null_keys
 
     def _current(self, wanted: str) -> DataFrame:
         rows = self._scan([version for version in self._live() if version.kind == _WHOLE]).where(wanted)
         versions = [version for version in self._live() if version.kind != _WHOLE]
         if versions:
             changes = self._scan(versions).where(wanted)
-            untouched = null_safe_join(rows, changes, self.key, "left_anti")
+            if self._null_keys:
+                untouched = null_safe_join(rows, changes, self.key, "left_anti")
+            else:
+                untouched = rows.join(changes, self.key, "left_anti")
             if len(versions) > 1 or versions[0].kind == _MERGED:
                 newest = F.max("_version").over(Window.partitionBy(*self.key))
                 changes = changes.withColumn("_newest", newest).where("_version = _newest").drop("_newest")
