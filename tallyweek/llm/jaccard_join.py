@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -30,7 +30,7 @@ from tallyweek.operators.skew import hot_keys, skew_join
 from tallyweek.runtime.scratch import materialize, materialize_counted, release
 
 # The text that one Python call works on. It bounds memory and changes no result.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 
 _COUNTS = pa.schema({"block": pa.int64(), "counter": pa.int64(), "keys": pa.binary(), "counts": pa.binary()})
 _PROFILES = pa.schema(
@@ -74,10 +74,11 @@ def drop_near_duplicates(
     """
     members = _members(docs, width, threshold, class_bounds).where("group_id IS NOT NULL")
     firsts = members.groupBy("group_id").agg(F.min(F.struct(*DOCUMENT_KEY)).alias("first"))
-    marks = members.selectExpr(*DOCUMENT_KEY, "1 AS rows", "false AS stays").union(firsts.selectExpr("first.*", "0", "true"))
+    marks = members.selectExpr(*DOCUMENT_KEY, "1 AS rows", "false AS stays")
+    marks = marks.union(firsts.selectExpr("first.*", "0", "true"))
     fates = marks.groupBy(*DOCUMENT_KEY).agg(F.sum("rows").alias("rows"), F.bool_or("stays").alias("stays"))
     packed = pack(docs, *document_key()).join(materialize(fates).hint("shuffle_hash"), DOCUMENT_KEY, "left")
-    repeat = F.expr(f"row_number() OVER (PARTITION BY {', '.join(DOCUMENT_KEY)} ORDER BY IF(rows > 1, to_json(row), ''))")
+    repeat = F.row_number().over(Window.partitionBy(*DOCUMENT_KEY).orderBy(F.expr("IF(rows > 1, to_json(row), '')")))
     return unpack(packed.withColumn("repeat", repeat).where("stays IS NULL OR (stays AND repeat = 1)"))
 
 
@@ -171,7 +172,9 @@ def _counting_keys(sets: list[np.ndarray], counter_count: int) -> np.ndarray:
 
 
 def _packed(block: int, counter: int, keys: np.ndarray, counts: np.ndarray) -> dict:
-    return {"block": block, "counter": counter, "keys": keys.astype("<u4").tobytes(), "counts": counts.astype("<f4").tobytes()}
+    """A row of ``_COUNTS``. Counts only order the shingles, so single precision does for any size."""
+    arrays = {"keys": keys.astype("<u4").tobytes(), "counts": counts.astype("<f4").tobytes()}
+    return {"block": block, "counter": counter, **arrays}
 
 
 def _unpacked(messages: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -207,7 +210,8 @@ def _frequencies(sets: list[np.ndarray], totals: pa.Table, counter_count: int) -
     repeated, counts = np.append(repeated, np.uint64(2**64 - 1)), np.append(counts, 1)
     wanted = _counting_keys(sets, counter_count)
     places = np.searchsorted(repeated, wanted)
-    return np.split(np.where(repeated[places] == wanted, counts[places], 1), np.cumsum([len(own) for own in sets[:-1]], dtype=int))
+    frequencies = np.where(repeated[places] == wanted, counts[places], 1)
+    return np.split(frequencies, np.cumsum([len(own) for own in sets[:-1]], dtype=int))
 
 
 def _block_profiles(

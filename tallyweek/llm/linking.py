@@ -41,7 +41,8 @@ def shared_postings(postings: DataFrame) -> tuple[DataFrame, int]:
     """The rows (bucket, node, ...) of the buckets with several rows, stored, and their number."""
     shared, count = materialize_with(postings.groupBy("bucket").count().where("count > 1"), total("count"))
     hot = hot_keys(shared, ["bucket"], count, weight="count")
-    members = materialize(skew_join(screened(postings, shared, "bucket"), shared.drop("count"), ["bucket"], ["node"], hot=hot))
+    likely = screened(postings, shared, "bucket")
+    members = materialize(skew_join(likely, shared.drop("count"), ["bucket"], ["node"], hot=hot))
     release(shared)
     return members, count
 
@@ -57,6 +58,9 @@ def connected_groups(
 
     ``postings`` is a stored table (bucket, node, traits). Two nodes are linked if, in some bucket that holds
     both, ``may_link`` accepts their traits, and if ``verify``, which filters pairs (node, other), keeps them.
+    ``may_link`` must also accept one of the two beside itself. Such a member is an anchor, and two members that
+    are none never meet.
+
     The first pivots are the members of highest ``typicality``: variants resemble their original more than each other.
     """
     groups = small_frame(postings.sparkSession, [], "node bigint, group_id bigint")
@@ -64,9 +68,10 @@ def connected_groups(
     member_count, pair_count = posting_count, math.inf
     for attempt in itertools.count():
         pairs_before, earlier = pair_count, members
-        merit = F.struct(F.lit(0) if attempt or not typicality else typicality(F.col("traits")), F.xxhash64("node", F.lit(attempt)))
+        lot = F.xxhash64("node", F.lit(attempt))
+        merit = F.struct(typicality(F.col("traits")), lot) if typicality and attempt == 0 else lot
         groups = _merged(groups, verify(_candidates(_with_pivots(members, member_count, merit), may_link)))
-        members, member_count, pair_count = _unsettled(members, member_count, groups)
+        members, member_count, pair_count = _unsettled(members, member_count, groups, may_link)
         release(earlier)
         if pair_count <= _PAIRS_PER_POSTING * member_count or 2 * pair_count > pairs_before:
             break
@@ -96,16 +101,18 @@ def _with_pivots(members: DataFrame, count: int, merit: Column) -> DataFrame:
 
 
 def _with_outsiders(members: DataFrame, pair_count: int) -> DataFrame:
-    """Each member beside every outsider of its bucket. Buckets are salted by their number of such pairs."""
-    outsiders = members.where("is_outsider").select("bucket", _as_partner().alias("partner"))
-    hot = hot_keys(members, ["bucket"], pair_count, weight="outsiders")
-    meetings = skew_join(members, outsiders, ["bucket"], ["node"], hot=hot, expands=True)
+    """Each member beside the outsiders of its bucket, if either is an anchor. Buckets are salted by their pairs."""
+    meets = F.expr("explode(IF(is_anchor, array(true, false), array(true))) AS is_anchor")
+    outsiders = members.where("is_outsider").select("bucket", meets, _as_partner().alias("partner"))
+    key = ["bucket", "is_anchor"]
+    hot = hot_keys(members, key, pair_count, weight="partners")
+    meetings = skew_join(members, outsiders, key, ["node"], hot=hot, expands=True)
     return meetings.where("NOT is_outsider OR node < partner.node")
 
 
 def _candidates(meetings: DataFrame, may_link: Callable[[Column, Column], Column]) -> DataFrame:
-    open_pairs = meetings.where("group_id <> partner.group_id").where(may_link(F.col("traits"), F.col("partner.traits")))
-    return open_pairs.selectExpr("least(node, partner.node) AS node", "greatest(node, partner.node) AS other").distinct()
+    pairs = meetings.where("group_id <> partner.group_id").where(may_link(F.col("traits"), F.col("partner.traits")))
+    return pairs.selectExpr("least(node, partner.node) AS node", "greatest(node, partner.node) AS other").distinct()
 
 
 def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
@@ -117,19 +124,29 @@ def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
     return merged
 
 
-def _unsettled(members: DataFrame, count: int, groups: DataFrame) -> tuple[DataFrame, int, int]:
-    """The members of buckets that still span several groups, their number and a bound on their open pairs.
+def _unsettled(
+    members: DataFrame, count: int, groups: DataFrame, may_link: Callable[[Column, Column], Column]
+) -> tuple[DataFrame, int, int]:
+    """The members of buckets that can still join groups, their number and a bound on their open pairs.
 
     A member is an outsider unless it belongs to the largest group of its bucket.
     """
     grouped = members.select("bucket", "node", "traits").join(groups, "node", "left")
-    grouped = grouped.withColumn("group_id", F.coalesce("group_id", "node"))
-    sizes = grouped.groupBy("bucket", "group_id").count()
-    buckets = sizes.groupBy("bucket").agg(
-        F.expr("max(struct(count, group_id)).group_id AS largest"), F.expr("sum(count) - max(count) AS outsiders")
+    traits = F.col("traits")
+    grouped = grouped.withColumns({"group_id": F.coalesce("group_id", "node"), "is_anchor": may_link(traits, traits)})
+    sizes = grouped.groupBy("bucket", "group_id").agg(
+        F.expr("count(1) AS size"), F.expr("count_if(is_anchor) AS anchors")
+    )
+    totals = sizes.groupBy("bucket").agg(
+        F.expr("max(struct(size, group_id, anchors)) AS largest"),
+        F.expr("sum(size) AS size"),
+        F.expr("sum(anchors) AS anchors"),
+    )
+    buckets = totals.where("anchors > 0 AND size > largest.size")
+    unsettled = skew_join(grouped, buckets, ["bucket"], ["node"], hot=hot_keys(members, ["bucket"], count)).selectExpr(
+        *grouped.columns,
+        "group_id <> largest.group_id AS is_outsider",
+        "IF(is_anchor, size - largest.size, anchors - largest.anchors) AS partners",
     )
-    hot = hot_keys(members, ["bucket"], count)
-    unsettled = skew_join(grouped, buckets.where("outsiders > 0"), ["bucket"], ["node"], hot=hot)
-    unsettled = unsettled.withColumn("is_outsider", F.expr("group_id <> largest")).drop("largest")
-    table, (size, pairs) = materialize_with(unsettled, F.expr("struct(count(1), sum(double(outsiders)))"))
+    table, (size, pairs) = materialize_with(unsettled, F.expr("struct(count(1), sum(double(partners)))"))
     return table, size, int(pairs or 0)

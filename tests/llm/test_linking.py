@@ -37,3 +37,14 @@ def test_a_large_group_takes_one_comparison_per_member(spark):
     found = linking.connected_groups(*postings_of(spark, 3 * [range(2_000)]), lambda *_: F.lit(True), verify)
     assert_rows(found, [(node, 0) for node in range(2_000)])
     assert sum(compared) == 1_999
+
+
+def test_members_that_are_no_anchors_meet_only_anchors(spark):
+    """The odd nodes are the anchors. Pairing all the even ones would take twenty billion comparisons."""
+    buckets = [[*range(0, 400_000, 2), 1, 11], range(0, 400_000, 2)]
+    found = linking.connected_groups(
+        *postings_of(spark, buckets), lambda left, right: left + right > 0, lambda pairs: pairs.where(
+            "other - node <= 2"
+        )
+    )
+    assert_rows(found, [(0, 0), (1, 0), (2, 0), (10, 10), (11, 10), (12, 10)])
