@@ -1,39 +1,68 @@
-"""An exact test for a bounded edit distance that stays cheap for long texts which are alike."""
+"""An exact test for a bounded edit distance that stays cheap for long texts which are alike.
+
+Spark's function takes time in the square of the length even with a bound. But any way of cutting both texts into
+equally many pieces gives an upper bound, the sum of the pieces' distances. Two cheap ways are tried first.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_PIECE = 96
-_ANCHOR = 8
+from tallyweek.llm.text import bind
+
+_PIECE = 64
+_ANCHOR = 12
 
 
 def within_edits(left: Column, right: Column, limit: Column) -> Column:
-    """Whether the Levenshtein distance of two texts is at most ``limit``.
+    """Whether the Levenshtein distance of two texts is at most ``limit``."""
 
-    Spark's function takes time in the square of the length even with a bound, so it is asked only about the
-    pairs that a cheap alignment does not settle.
-    """
-    return (_piecewise_distance(left, right) <= limit) | (F.call_function("levenshtein", left, right, limit) >= 0)
+    def is_within(limit: Column) -> Column:
+        measures = (_word_by_word, _between_anchors, _distance)
+        by_words, by_pieces, exactly = (measure(left, right, limit) <= limit for measure in measures)
+        return (F.abs(F.length(left) - F.length(right)) <= limit) & (by_words | by_pieces | exactly)
+
+    return bind(limit, is_within)
+
+
+def _distance(left: Column, right: Column, limit: Column) -> Column:
+    """The distance, or ``limit`` + 1 if it is larger; Spark then says -1."""
+    bounded = F.call_function("levenshtein", left, right, limit)
+    return F.when(left == right, 0).otherwise(F.pmod(bounded, limit + 2))
 
 
-def _piecewise_distance(left: Column, right: Column) -> Column:
-    """An upper bound: cut both texts into as many pieces and add up the distances of the pieces.
+def _word_by_word(left: Column, right: Column, limit: Column) -> Column:
+    """Tight where words were only changed. A word without a counterpart costs its length and a space."""
 
-    Any cuts give a bound. To make it tight, ``right`` is cut where the start of the next piece of ``left`` shows.
+    def edits(word: Column, other: Column) -> Column:
+        return F.coalesce(_distance(word, other, limit), F.length(F.coalesce(word, other)) + 1)
+
+    distances = F.zip_with(F.split(left, " "), F.split(right, " "), edits)
+    return F.aggregate(distances, F.lit(0), lambda total, more: total + more)
+
+
+def _between_anchors(left: Column, right: Column, limit: Column) -> Column:
+    """Tight also where text was added or removed: ``right`` is cut where the next piece of ``left`` begins in it.
+
+    If that beginning is not found, because it was edited, the piece grows instead.
     """
 
     def advance(state: Column, _: Column) -> Column:
-        anchor = F.substring(state.left, _PIECE + 1, _ANCHOR)
-        shift = F.instr(F.substring(state.right, _PIECE // 2 + 1, 2 * _PIECE), anchor)
-        in_step = (F.substring(state.right, _PIECE + 1, _ANCHOR) == anchor) | (shift == 0)
-        cut = F.when(in_step, _PIECE).otherwise(shift + _PIECE // 2 - 1)
-        piece, other = F.substring(state.left, 1, _PIECE), F.substring(state.right, 1, cut)
-        edits = F.when(piece == other, 0).otherwise(F.levenshtein(piece, other))
-        return _state(F.substr(state.left, F.lit(_PIECE + 1)), F.substr(state.right, cut + 1), state.edits + edits)
+        anchor = F.substring(state.left, state.taken + 1, _ANCHOR)
+        in_step = F.substring(state.right, state.taken + 1, _ANCHOR) == anchor
+        found_at = F.when(in_step, state.taken).otherwise(F.instr(state.right, anchor) - 1)
+
+        def cut(at: Column) -> Column:
+            piece, other = F.substring(state.left, 1, state.taken), F.substring(state.right, 1, at)
+            edits = state.edits + _distance(piece, other, limit)
+            rest = _state(F.substr(state.left, state.taken + 1), F.substr(state.right, at + 1), F.lit(_PIECE), edits)
+            return F.when(at >= 0, rest).otherwise(_state(state.left, state.right, state.taken + _PIECE, state.edits))
+
+        return bind(found_at, cut)
 
     steps = F.array_repeat(F.lit(0), F.floor((F.length(left) - _ANCHOR) / _PIECE).cast("int"))
-    return F.aggregate(steps, _state(left, right, F.lit(0)), advance, lambda end: end.edits + F.levenshtein(end.left, end.right))
+    start = _state(left, right, F.lit(_PIECE), F.lit(0))
+    return F.aggregate(steps, start, advance, lambda end: end.edits + _distance(end.left, end.right, limit))
 
 
-def _state(left: Column, right: Column, edits: Column) -> Column:
-    return F.struct(left.alias("left"), right.alias("right"), edits.alias("edits"))
+def _state(left: Column, right: Column, taken: Column, edits: Column) -> Column:
+    return F.struct(left.alias("left"), right.alias("right"), taken.alias("taken"), edits.alias("edits"))

@@ -15,7 +15,6 @@ from tallyweek.llm.edit_distance import within_edits
 from tallyweek.llm.linking import connected_groups, shared_postings, with_both_ends
 from tallyweek.llm.rows import DOCUMENT_KEY, document_key, pack, unpack
 from tallyweek.llm.text import bind, plain_form, plain_words
-from tallyweek.operators.frames import computed_once
 from tallyweek.operators.screen import screened
 from tallyweek.operators.skew import hot_keys, skew_join
 from tallyweek.runtime.scratch import materialize, materialize_counted, release
@@ -53,10 +52,10 @@ def dedup_lines(docs: DataFrame, min_similarity: float = 0.9, blocks: int = 6, b
 
 
 def simhashes(lines: DataFrame, blocks: int, block_bits: int) -> DataFrame:
-    """Replace the array ``words`` of rows that the other columns identify by ``simhash``, a key for each block.
+    """Replace the column ``line`` of rows that the other columns identify by ``simhash``, a key for each block.
 
-    A bit is set if most of the distinct words have it set in their hash. Every second word also takes one from
-    each lane, so a lane holds the lead of the ones over half the votes, which stays small in any line.
+    A bit is set if most of the distinct plain words have it set in their hash. Every second word also takes one
+    from each lane, so a lane holds the lead of the ones over half the votes, which stays small in any line.
     """
     if block_bits % _LANES or min(blocks, block_bits) < 1:
         raise ValueError(f"there must be at least one block, and its bits must be a positive multiple of {_LANES}")
@@ -66,8 +65,8 @@ def simhashes(lines: DataFrame, blocks: int, block_bits: int) -> DataFrame:
         votes = f"(shiftright(hash_{seed}, {shift}) & {_LANE_ONES}L) - toll"
         return f"(sum({votes}) + {_LANE_TOPS - _LANE_ONES}L) & {_LANE_TOPS}L"
 
-    key, sums = [name for name in lines.columns if name != "words"], block_bits // _LANES
-    features = lines.select(*key, F.posexplode(F.array_distinct("words")).alias("number", "word"))
+    key, sums = [name for name in lines.columns if name != "line"], block_bits // _LANES
+    features = lines.select(*key, F.posexplode(F.array_distinct(plain_words("line"))).alias("number", "word"))
     hashed = features.selectExpr(*key, "xxhash64(word) AS hash", f"(number & 1) * {_LANE_ONES}L AS toll")
     seeds = range((blocks * sums - 1) // _LANE_BITS + 1)
     hashed = hashed.withColumns({f"hash_{seed}": F.xxhash64(F.lit(seed), "hash") for seed in seeds})
@@ -82,12 +81,9 @@ def _removals(docs: DataFrame, min_similarity: float, blocks: int, block_bits: i
     occurrences = texts.select(*DOCUMENT_KEY, F.posexplode(F.split("text", "\n")).alias("position", "line"))
     occurrences = occurrences.withColumn("node", F.xxhash64("line"))
     distinct = occurrences.groupBy("node").agg(F.count("*").alias("copies"), F.first("line").alias("line"))
-    distinct = distinct.select("node", "copies", plain_words("line").alias("words"))
-    measured = computed_once(distinct, "words").withColumn("length", F.length(F.array_join("words", " ")))
-    lines = materialize(simhashes(measured, blocks, block_bits))
+    lines = materialize(simhashes(distinct, blocks, block_bits))
 
-    by_block = lines.selectExpr("explode(simhash) AS bucket", "node", "length AS traits")
-    postings, posting_count = shared_postings(by_block)
+    postings, posting_count = shared_postings(lines.selectExpr("explode(simhash) AS bucket", "node", "0 AS traits"))
     repeated = lines.where("copies > 1").select("node")
     suspects, count = materialize_counted(screened(occurrences, repeated.union(postings.select("node")), "node"))
     groups = _similar_lines(postings, posting_count, suspects, min_similarity)
@@ -107,19 +103,14 @@ def _removals(docs: DataFrame, min_similarity: float, blocks: int, block_bits: i
 def _similar_lines(postings: DataFrame, posting_count: int, suspects: DataFrame, min_similarity: float) -> DataFrame:
     """(node, group_id) for the distinct lines that resemble another."""
 
-    def allowed_edits(length: Column, other_length: Column) -> Column:
-        return F.floor(F.greatest(length, other_length) * (1 - F.lit(min_similarity).cast("decimal(7, 6)"))).cast("int")
-
-    def lengths_fit(length: Column, other_length: Column) -> Column:
-        return F.abs(length - other_length) <= allowed_edits(length, other_length)
-
     def verify(pairs: DataFrame) -> DataFrame:
-        limit = allowed_edits(F.length("line"), F.length("other_line"))
+        longer = F.greatest(F.length("line"), F.length("other_line"))
+        limit = F.floor(longer * (1 - F.lit(min_similarity).cast("decimal(7, 6)"))).cast("int")
         return with_both_ends(pairs, texts, ["line"]).where(within_edits(F.col("line"), F.col("other_line"), limit))
 
     wanted = screened(suspects, postings, "node").groupBy("node").agg(F.first("line").alias("line"))
     texts = materialize(wanted.join(postings, "node", "left_semi").withColumn("line", plain_form("line")))
-    groups = connected_groups(postings, posting_count, lengths_fit, verify)
+    groups = connected_groups(postings, posting_count, lambda *_: F.lit(True), verify)
     release(texts)
     return groups
 

@@ -70,13 +70,14 @@ def connected_groups(
         pairs_before, earlier = pair_count, members
         lot = F.xxhash64("node", F.lit(attempt))
         merit = F.struct(typicality(F.col("traits")), lot) if typicality and attempt == 0 else lot
-        groups = _merged(groups, verify(_candidates(_with_pivots(members, member_count, merit), may_link)))
+        links = verify(_candidates(_with_pivots(members, member_count, merit), may_link))
+        groups = _merged(groups, links, posting_count)
         members, member_count, pair_count = _unsettled(members, member_count, groups, may_link)
         release(earlier)
         if pair_count <= _PAIRS_PER_POSTING * member_count or 2 * pair_count > pairs_before:
             break
     if pair_count:
-        groups = _merged(groups, verify(_candidates(_with_outsiders(members, pair_count), may_link)))
+        groups = _merged(groups, verify(_candidates(_with_outsiders(members, pair_count), may_link)), posting_count)
     release(members)
     return groups
 
@@ -115,15 +116,25 @@ def _candidates(meetings: DataFrame, may_link: Callable[[Column, Column], Column
     return pairs.selectExpr("least(node, partner.node) AS node", "greatest(node, partner.node) AS other").distinct()
 
 
-def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
-    links, count = materialize_counted(links.select("node", "other"))
+def _merged(groups: DataFrame, links: DataFrame, most_nodes: int) -> DataFrame:
+    """The groups after some more links. Only the graph between the groups that these touch is searched."""
+    stored, count = materialize_counted(links.select("node", "other"))
     if not count:
         return groups
-    merged, _, _ = materialize_step(components(links.union(groups)))
-    release(links, groups)
+    between = _renamed(_renamed(stored, "node", groups, count), "other", groups, count)
+    joined, _, _ = materialize_step(components(between))
+    merged, _, _ = materialize_step(_renamed(groups, "group_id", joined, most_nodes).union(joined).distinct())
+    release(stored, joined, groups)
     return merged
 
 
+def _renamed(rows: DataFrame, column: str, groups: DataFrame, most_rows: int) -> DataFrame:
+    """The rows with each node in ``column`` replaced by its group, if it has one."""
+    hot = hot_keys(rows, [column], most_rows)
+    joined = skew_join(rows, groups.toDF(column, "new_name"), [column], rows.columns, "left", hot)
+    return joined.withColumn(column, F.coalesce("new_name", column)).select(*rows.columns)
+
+
 def _unsettled(
     members: DataFrame, count: int, groups: DataFrame, may_link: Callable[[Column, Column], Column]
 ) -> tuple[DataFrame, int, int]:

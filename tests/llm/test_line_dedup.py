@@ -30,7 +30,7 @@ def edit_distance(left: str, right: str) -> int:
 
 
 def hashes_of(spark, lines: list[str]) -> dict[str, tuple]:
-    rows = small_frame(spark, [(line, line.split()) for line in lines], "line string, words array<string>")
+    rows = small_frame(spark, [(line, line) for line in lines], "name string, line string")
     return dict(rows_of(simhashes(rows, BLOCKS, 30)))
 
 
