@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # What a task remembers, and how many rows it works on at once. These bound its memory and change no result.
-_CACHED_PIECES = 400_000
+_CACHED_PIECES = 600_000
 _LONGEST_CACHED = 64
 _ROWS_AT_ONCE = 256
 
@@ -135,7 +135,8 @@ class _Tables(dict):
         return ids
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        packed = [b"".join(map(self.__getitem__, self._splitter.findall(text or ""))) for text in texts.to_pylist()]
+        pieces = (self._splitter.findall(text or "", concurrent=False) for text in texts.to_pylist())
+        packed = [b"".join(map(self.__getitem__, own)) for own in pieces]
         offsets = np.cumsum([0, *map(len, packed)]) // 4
         return pa.ListArray.from_arrays(offsets.astype(np.int32), np.frombuffer(b"".join(packed), np.int32))
 
