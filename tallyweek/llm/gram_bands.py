@@ -1,0 +1,95 @@
+"""Keys on which lines of a given edit similarity meet, wherever their edits fall: MinHash of character n-grams.
+
+One typing error changes a whole word, but spoils only n of a line's n-grams. So the similarity bounds the share
+of n-grams that two lines have in common, and the number of keys follows from that share. A line is read as a ring
+and cut into parts, which keeps unrelated lines apart. A band joins one MinHash from each of three parts.
+
+The bound counts n-grams and MinHash only distinct ones, so it is weaker for a line that says a few letters over
+and over and has edits in nearly every part.
+"""
+
+import math
+import random
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyweek.llm.text import plain_form
+
+# The chance of missing the hardest pair: just at the threshold, with edits so evenly spread that they spoil most.
+_HARDEST_MISS = 0.05
+
+_WIDEST_GRAM = 5
+_PARTS = 8
+# The parts of a short line overlap, or one missing letter would move all n-grams into other parts.
+_FEWEST_GRAMS = 8
+# Turned around the ring, these give every choice of three parts.
+_TRIPLES = ((0, 2, 5), (0, 2, 4), (0, 1, 4), (0, 1, 5), (0, 1, 3), (0, 1, 6), (0, 1, 2))
+
+_HASH_MASK = (1 << 31) - 1
+# A sketch has a word for each part, with two bits from each of this many MinHashes.
+_SAMPLES = 30
+_SAMPLE_ONES = sum(1 << 2 * sample for sample in range(_SAMPLES))
+
+
+class GramBands:
+    """The n-gram width and the bands that pairs of ``min_similarity`` need."""
+
+    def __init__(self, min_similarity: float):
+        if not 0 < min_similarity <= 1:
+            raise ValueError("min_similarity must be above 0 and at most 1")
+        edit_share = 1 - min_similarity
+        self.width = max((n for n in range(1, _WIDEST_GRAM + 1) if n * edit_share <= 0.5), default=1)
+        intact = 1 - self.width * edit_share
+        self.jaccard = intact / (2 - intact)
+        needed = math.log(_HARDEST_MISS) / math.log1p(-self.jaccard**3) if edit_share else 1
+        self.count = _PARTS * math.ceil(needed / _PARTS)
+        self.hashes_per_part = max(3 * self.count // _PARTS, _SAMPLES)
+        # Parts are so long that an edit moves fewer n-grams out of them than it can spoil.
+        self.part_share = _WIDEST_GRAM / (self.width * _PARTS)
+        # Keys also hold a class of the length's logarithm, six times as wide as similar lines can be apart.
+        self.class_width = max(-6 * math.log(min_similarity), 0.1)
+
+    def sign(self, lines: DataFrame) -> DataFrame:
+        """Turn distinct rows (node, line) into (node, length, sketch, bands) of the plain form, if it is not empty."""
+        factors = [int(random.Random(order).random() * _HASH_MASK) | 1 for order in range(self.hashes_per_part)]
+        minima = ", ".join(f"min(int((hash * {factor}L) & {_HASH_MASK}))" for factor in factors)
+        parts = self._grams(lines).groupBy("node", "length", "part").agg(F.expr(f"array({minima}) AS minima"))
+        whole = parts.groupBy("node", "length").agg(F.expr("sort_array(collect_list(struct(part, minima))) AS parts"))
+
+        samples = " | ".join(f"shiftleft(shiftright(part[{n}], 4) & 3L, {2 * n})" for n in range(_SAMPLES))
+        key = "hash(minima[band.col1], minima[band.col2], minima[band.col3], floor(scale + band.col4))"
+        return whole.selectExpr(
+            "*", "flatten(parts.minima) AS minima", f"ln(length) / {self.class_width}D AS scale"
+        ).selectExpr(
+            "node",
+            "length",
+            f"transform(parts.minima, part -> {samples}) AS sketch",
+            f"transform(array({', '.join(map(self._band, range(self.count)))}), band -> {key}) AS bands",
+        )
+
+    def may_be_similar(self, sketch: str, other: str) -> Column:
+        """Whether two sketches show half the overlap of the hardest pair. A quarter of the samples agree by chance."""
+        changes = (f"({sketch}[{part}] ^ {other}[{part}])" for part in range(_PARTS))
+        differing = " + ".join(f"bit_count(({bits} | shiftright({bits}, 1)) & {_SAMPLE_ONES}L)" for bits in changes)
+        return F.expr(differing) <= 0.75 * (1 - self.jaccard / 2) * _PARTS * _SAMPLES
+
+    def _grams(self, lines: DataFrame) -> DataFrame:
+        """(node, length, part, hash) for each n-gram. In UTF-32 it is found without reading the text before it."""
+        plain = lines.select("node", plain_form("line").alias("line")).withColumn("length", F.length("line"))
+        span = f"greatest(int(ceil(length * {self.part_share}D)), {_FEWEST_GRAMS}) + {self.width - 1}"
+        rings = plain.selectExpr("node", "length", f"rpad(line, length + {span}, line) AS ring")
+        piece = f"substring(ring, int(length * part div {_PARTS}) + 1, {span})"
+        pieces = f"IF(length > 0, transform(sequence(0L, {_PARTS - 1}L), part -> {piece}), NULL)"
+        parts = rings.selectExpr("node", "length", f"posexplode({pieces}) AS (part, piece)")
+        starts = f"explode(sequence(1, length(piece) - {4 * self.width - 1}, 4)) AS start"
+        grams = parts.withColumn("piece", F.encode("piece", "UTF-32")).selectExpr("*", starts)
+        hashed = f"xxhash64(part, substring(piece, start, {4 * self.width})) & {_HASH_MASK} AS hash"
+        return grams.selectExpr("node", "length", "part", hashed)
+
+    def _band(self, number: int) -> str:
+        """The places of a band's three MinHashes and the offset of its length classes. No two bands share any."""
+        family, turn = divmod(number, _PARTS)
+        steps = enumerate(_TRIPLES[family % len(_TRIPLES)], 3 * family)
+        places = (str((step + turn) % _PARTS * self.hashes_per_part + order) for order, step in steps)
+        return f"struct({', '.join(places)}, {number / self.count}D)"

@@ -1,17 +1,21 @@
-"""Fuzzy line deduplication across a corpus: SimHash, pigeonhole blocks and an edit-distance check.
+"""Fuzzy line deduplication across a corpus: SimHash blocks, n-gram bands and an edit-distance check.
 
 Every distinct line gets a SimHash of its distinct plain words, cut into blocks. Two hashes that differ in fewer
 bits than there are blocks must agree on a whole block, so an equi-join on the blocks finds all of them, and many
-pairs further apart too. Blocks are wide so that unrelated lines hardly ever meet. A line is known by a 64-bit
-hash, its ``node``. Everything here runs in Spark's own operators.
+pairs further apart too. Blocks are wide so that unrelated lines hardly ever meet. But a few edits can change
+many words, and with them every block, so lines also meet on bands of character n-grams (``gram_bands``). A line is
+known by a 64-bit hash, its ``node``. Everything here runs in Spark's own operators.
 """
 
+from collections.abc import Iterator
+from functools import reduce
 from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweek.llm.edit_distance import within_edits
+from tallyweek.llm.gram_bands import GramBands
 from tallyweek.llm.linking import connected_groups, shared_postings, with_both_ends
 from tallyweek.llm.rows import DOCUMENT_KEY, document_key, pack, unpack
 from tallyweek.llm.text import bind, plain_form, plain_words
@@ -25,15 +29,21 @@ _LANE_BITS = 10
 _LANE_ONES = sum(1 << lane * _LANE_BITS for lane in range(_LANES))
 _LANE_TOPS = _LANE_ONES << _LANE_BITS - 1
 
+# All bands are searched, but only so many in one shuffle, which bounds the disk in use.
+_BANDS_PER_PASS = 20
+
 
 def dedup_lines(docs: DataFrame, min_similarity: float = 0.9, blocks: int = 6, block_bits: int = 30) -> DataFrame:
     """Remove from each ``text`` the lines that repeat an earlier line of the corpus, exactly or nearly.
 
     Lines end at line feeds and are compared in their plain form, without case and punctuation. Two are linked
-    if they share one of ``blocks`` SimHash blocks and 1 - edit distance / longer length >= ``min_similarity``.
-    Of each connected group the first occurrence by doc_id and position stays, as it was written. Long lines
-    are linked more surely than short ones, in which a single word is a large share of the hash. ``block_bits``,
-    a multiple of 6, should be at least the binary logarithm of the number of distinct lines.
+    if 1 - edit distance / longer length >= ``min_similarity``. Of each connected group the first occurrence by
+    doc_id and position stays, as it was written.
+
+    Every link is checked exactly, but pairs are found by hashing: they share one of ``blocks`` SimHash blocks or
+    an n-gram band. The bands follow from ``min_similarity``, so that at any length about 95 percent of the pairs
+    just at the threshold with evenly spread edits meet, and more of all others. ``block_bits``, a multiple of 6,
+    should be at least the binary logarithm of the number of distinct lines.
 
     Returns every row with its new text, n_lines (before) and removed_lines (ascending positions from 0).
     Lines without a letter or digit always stay. A null text stays null and has no lines. Rows without a doc_id
@@ -80,19 +90,19 @@ def _removals(docs: DataFrame, min_similarity: float, blocks: int, block_bits: i
     texts = docs.select(*document_key(), "text")
     occurrences = texts.select(*DOCUMENT_KEY, F.posexplode(F.split("text", "\n")).alias("position", "line"))
     occurrences = occurrences.withColumn("node", F.xxhash64("line"))
-    distinct = occurrences.groupBy("node").agg(F.count("*").alias("copies"), F.first("line").alias("line"))
-    lines = materialize(simhashes(distinct, blocks, block_bits))
+    lines = materialize(simhashes(_distinct(occurrences), blocks, block_bits))
 
-    postings, posting_count = shared_postings(lines.selectExpr("explode(simhash) AS bucket", "node", "0 AS traits"))
+    groups = _similar_lines(occurrences, lines, min_similarity)
     repeated = lines.where("copies > 1").select("node")
-    suspects, count = materialize_counted(screened(occurrences, repeated.union(postings.select("node")), "node"))
-    groups = _similar_lines(postings, posting_count, suspects, min_similarity)
+    suspects, count = materialize_counted(
+        screened(occurrences.drop("line"), repeated.union(groups.select("node")), "node")
+    )
 
     grouping = repeated.selectExpr("node", "node AS group_id").union(groups).groupBy("node")
     grouping = grouping.agg(F.min("group_id").alias("group_id"))
     members = skew_join(suspects, grouping, ["node"], DOCUMENT_KEY, hot=hot_keys(suspects, ["node"], count))
     members = materialize(members.select("group_id", *DOCUMENT_KEY, "position"))
-    release(lines, postings, suspects, groups)
+    release(lines, suspects, groups)
 
     firsts = members.groupBy("group_id").agg(F.min(F.struct(*DOCUMENT_KEY, "position")).alias("first"))
     marks = members.selectExpr(*DOCUMENT_KEY, "position", "false AS stays").union(firsts.selectExpr("first.*", "true"))
@@ -100,21 +110,48 @@ def _removals(docs: DataFrame, min_similarity: float, blocks: int, block_bits: i
     return marks.groupBy(*DOCUMENT_KEY).agg(F.sort_array(removed).alias("removed"))
 
 
-def _similar_lines(postings: DataFrame, posting_count: int, suspects: DataFrame, min_similarity: float) -> DataFrame:
+def _similar_lines(occurrences: DataFrame, lines: DataFrame, min_similarity: float) -> DataFrame:
     """(node, group_id) for the distinct lines that resemble another."""
 
+    def most_edits(length: Column, other: Column) -> Column:
+        return F.floor(F.greatest(length, other) * (1 - F.lit(min_similarity).cast("decimal(7, 6)"))).cast("int")
+
+    def may_link(length: Column, other: Column) -> Column:
+        return F.abs(length - other) <= most_edits(length, other)
+
     def verify(pairs: DataFrame) -> DataFrame:
-        longer = F.greatest(F.length("line"), F.length("other_line"))
-        limit = F.floor(longer * (1 - F.lit(min_similarity).cast("decimal(7, 6)"))).cast("int")
-        return with_both_ends(pairs, texts, ["line"]).where(within_edits(F.col("line"), F.col("other_line"), limit))
-
-    wanted = screened(suspects, postings, "node").groupBy("node").agg(F.first("line").alias("line"))
-    texts = materialize(wanted.join(postings, "node", "left_semi").withColumn("line", plain_form("line")))
-    groups = connected_groups(postings, posting_count, lambda *_: F.lit(True), verify)
-    release(texts)
+        likely = with_both_ends(pairs, sketches, ["sketch"]).where(bands.may_be_similar("sketch", "other_sketch"))
+        likely = materialize(likely.select("node", "other"))
+        wanted = screened(occurrences, likely.selectExpr("explode(array(node, other)) AS node"), "node")
+        texts = materialize(_distinct(wanted).withColumn("line", plain_form("line")))
+        spent.extend([likely, texts])
+        limit = most_edits(F.length("line"), F.length("other_line"))
+        return with_both_ends(likely, texts, ["line"]).where(within_edits(F.col("line"), F.col("other_line"), limit))
+
+    bands = GramBands(min_similarity)
+    signed = materialize(bands.sign(_distinct(occurrences)))
+    tables, counts = zip(*map(shared_postings, _postings(lines, signed, bands)))
+    sketches = materialize(signed.select("node", "sketch"))
+    release(signed)
+
+    spent = [sketches, *tables]
+    groups = connected_groups(reduce(DataFrame.union, tables), sum(counts), may_link, verify)
+    release(*spent)
     return groups
 
 
+def _distinct(occurrences: DataFrame) -> DataFrame:
+    return occurrences.groupBy("node").agg(F.count("*").alias("copies"), F.first("line").alias("line"))
+
+
+def _postings(lines: DataFrame, signed: DataFrame, bands: GramBands) -> Iterator[DataFrame]:
+    """Tables (bucket, node, traits) with no bucket in common. The traits are the length in a band and 0 in a block."""
+    yield lines.selectExpr("explode(simhash) AS bucket", "node", "0 AS traits")
+    for first in range(0, bands.count, _BANDS_PER_PASS):
+        keys = signed.selectExpr("node", "length", f"posexplode(slice(bands, {first + 1}, {_BANDS_PER_PASS}))")
+        yield keys.selectExpr(f"shiftleft(pos + {first}L, 32) + col AS bucket", "node", "length AS traits")
+
+
 def _joined_without(lines: Column, positions: Column) -> Column:
     def joined(lines: Column) -> Column:
         staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), positions)

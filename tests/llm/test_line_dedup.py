@@ -1,9 +1,11 @@
 """Fuzzy line deduplication against comparing all lines with each other. All texts are made up."""
 
 import random
-from itertools import combinations
+from collections import Counter
+from itertools import combinations, product
 
 import numpy as np
+import pytest
 import regex
 from pyspark.sql import functions as F
 
@@ -80,8 +82,7 @@ def test_the_result_equals_that_of_comparing_all_lines(spark, eager_salting):
     docs = [(number, "\n".join(chance.choices(pool, k=chance.randint(1, 6)))) for number in range(60)]
 
     lines = sorted({plain(line) for _, text in docs for line in text.split("\n")} - {""})
-    hashes = hashes_of(spark, lines)
-    candidates = [pair for pair in combinations(lines, 2) if np.equal(*map(hashes.get, pair)).any()]
+    candidates = list(combinations(lines, 2))
     links = [pair for pair in candidates if 10 * edit_distance(*pair) <= max(map(len, pair))]
     assert 0 < len(links) < len(candidates)
     groups, seen, expected = groups_of(lines, links), set(), []
@@ -106,6 +107,32 @@ def test_most_paragraphs_with_a_typing_error_go_and_all_others_stay(spark):
     assert min(removed) >= len(originals) and len(removed) >= 0.7 * len(copies) and 401 in removed
 
 
+def mistyped(chance: random.Random, line: str, step: int, kind: str) -> str:
+    """A made-up corruption of the line, with one edit for every ``step`` characters."""
+    count, letters = len(line) // step, list(line)
+    if kind == "cut":
+        # A leading space is no part of the plain form, so it would be one edit too many.
+        return line[count - (line[count] == " ") :]
+    places = chance.sample(range(len(line)), count) if kind == "scattered" else range(1, count * step, step)
+    for place in places:
+        edits = {"changed": "0", "dropped": "", "added": "0" + letters[place]}
+        letters[place] = edits.get(kind, chance.choice(list(edits.values())))
+    return "".join(letters)
+
+
+@pytest.mark.parametrize(("min_similarity", "step"), [(0.9, 10), (0.8, 5)])
+def test_lines_just_at_the_threshold_go_at_every_length(spark, min_similarity, step):
+    chance, each = random.Random(4), 200
+    cases = each * list(product((2, 4, 10, 30, 100), ("changed", "dropped", "added", "scattered", "cut")))
+    originals = [" ".join(prose(chance, length)) for length, _ in cases]
+    copies = [mistyped(chance, line, step, kind) for line, (_, kind) in zip(originals, cases)]
+    result = dedup_lines(documents(spark, enumerate(originals + copies)), min_similarity)
+    removed = [row.doc_id - len(cases) for row in rows_of(result.where("size(removed_lines) > 0").select("doc_id"))]
+    assert min(removed) >= 0
+    found = Counter(cases[number] for number in removed)
+    assert {case: found[case] for case in cases if found[case] < 0.9 * each} == {}
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = [
         (None, "same\nlate"), (3, "Same.\n\n**\n**\nlate"), *2 * [(2, "same\nsame\n")], (4, None), (5, ""), (6, "same")
