@@ -26,7 +26,10 @@ _HEALTH_SCHEMA = ", ".join(["window_start timestamp_ltz", *(f"{name} bigint" for
 def stream_dump_votes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Ingest the lines of the Votes dump into a typed table that has each vote's last record."""
+    """Ingest the lines of the Votes dump into a typed table that has each vote's last record.
+
+    A newer dump in place of the old file wins over it, wherever its records stand. Votes that it lacks stay.
+    """
     out_dir = output_folder(spark, out_dir)
     lines = read_dump_stream(spark, data_dir, "Votes", out_dir, batches)
     votes = facts.with_creation_time(dump.latest_records(lines, "Votes")).drop("creation_date")
@@ -55,12 +58,15 @@ def stream_weekly_metrics(
 def stream_reputation_totals(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Keep each user's event count, point total and latest event as exported JSON lines arrive."""
+    """Keep each user's event count, point total and latest event as exported JSON lines arrive.
+
+    An export that is delivered again, with lines inserted or in another order, gives what a first run on it would.
+    """
     out_dir = output_folder(spark, out_dir)
     events = exported_events(read_export_stream(spark, data_dir, out_dir, batches))
     users = events.groupBy("user_id").agg(
-        F.count("*").alias("event_count"),
-        total("rep_delta").alias("delta_total"),
+        F.sum("copies").alias("event_count"),
+        total(F.expr("copies * rep_delta")).alias("delta_total"),
         F.expr("max(IF(event_time IS NULL, NULL, struct(event_time, line_id, rep_text))) AS latest"),
     )
     totals = users.selectExpr("*", "latest.event_time AS last_event_at", "latest.rep_text AS last_rep_text")

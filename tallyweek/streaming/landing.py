@@ -1,35 +1,58 @@
 """Dealing single files out into a folder of many, so that a stream can take them in several batches.
 
-A file that is delivered again adds only the rows that the folder lacks. The same comparison completes a landing
-that stopped midway. Rows that a later delivery leaves out are not taken back.
+A file may be delivered again, with rows added, moved or reissued. Each delivery is compared with what the folder
+holds, so nothing counts twice, and the same comparison completes a landing that stopped midway. Rows that a later
+delivery leaves out are not taken back: a file that was cut short must not cost data.
+
+A line's place in its file says nothing across deliveries, so a landed line's ``line_id`` is a struct that sorts by
+export, then by delivery, then by position. Every delivery thereby outranks the earlier ones of its file.
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from tallyweek.functions.values import trim_space
+from tallyweek.operators.frames import stack
 from tallyweek.operators.merge import missing_copies
-from tallyweek.operators.ordering import with_position
 from tallyweek.runtime.files import exists, extent
-from tallyweek.runtime.scratch import materialize
 from tallyweek.runtime.stages import fingerprint, run_once
-from tallyweek.sources.lines import read_lines
 from tallyweek.sources.tables import SCHEMAS
 
 _MIN_BYTES_PER_TASK = 4 << 20
 
-# A landed line's id is its file's place times this, plus its number in the file.
-_IDS_PER_FILE = 1 << 40
+_LINE_ID = "line_id struct<export: int, delivery: int, position: bigint>"
+
+# A landed line of an export stands for as many events as it has ``copies``.
+_LANDED_SCHEMAS = SCHEMAS | {
+    "dump_lines": f"{_LINE_ID}, dump_table string, line_text string",
+    "rep_json_lines": f"{_LINE_ID}, export_no int, line_text string, copies bigint",
+}
+
+
+def with_one_copy(lines: DataFrame) -> DataFrame:
+    return lines.selectExpr("*", "1L AS copies")
+
+
+def with_new_copies(lines: DataFrame, landed: DataFrame) -> DataFrame:
+    """Each distinct line of an export at its last position, with the number of its copies that ``landed`` lacks.
+
+    Events have no key and equal ones all count, so a line is known by its text and by how often it occurs. White
+    space around the text, such as another line ending, makes no difference. A line without new copies stays, because
+    its new position decides between events of one instant.
+    """
+    taken = landed.where("copies > 0").selectExpr("export_no", "line_text", "-copies AS copies")
+    texts = stack(with_one_copy(lines), taken).groupBy("export_no", trim_space("line_text").alias("line_text"))
+    counted = texts.agg(F.max("line_id").alias("line_id"), F.expr("greatest(sum(copies), 0) AS copies"))
+    return counted.where("line_id IS NOT NULL")
 
 
 @dataclass(frozen=True)
 class Landing:
-    """The landing folder of one table. Both ways of adding to it return its path."""
+    """The landing folder of one table. A file that has not changed since it was landed is not read again."""
 
     spark: SparkSession
     out_dir: str
@@ -40,38 +63,62 @@ class Landing:
     def folder(self) -> str:
         return f"{self.out_dir}/landing/{self.table}"
 
-    def add_table_file(self, path: str) -> str:
-        def land() -> None:
+    @property
+    def schema(self) -> str:
+        return _LANDED_SCHEMAS[self.table]
+
+    def add_rows(self, path: str) -> None:
+        """Land the rows that the Parquet file has more often than the folder does."""
+
+        def new_rows() -> DataFrame:
             rows = self._read(path)
-            if exists(self.spark, self.folder):
-                rows = missing_copies(self._read(self.folder), rows)
-            self._append(rows, path)
-
-        run_once(self.spark, self.out_dir, f"land-{self.table}", land, fingerprint(self.spark, path))
-        return self.folder
-
-    def add_text_files(self, files: Mapping[str | int, str]) -> str:
-        """Land the lines of text files. Each file's key fills the table's second column."""
-        for place, (key, path) in enumerate(files.items()):
-            land = partial(self._land_lines, place, key, path)
-            run_once(self.spark, self.out_dir, f"land-{self.table}-{key}", land, fingerprint(self.spark, path))
-        return self.folder
-
-    def _land_lines(self, place: int, key: str | int, path: str) -> None:
-        """Lines are numbered without gaps, so that they keep their numbers when the file grows."""
-        label = StructType.fromDDL(SCHEMAS[self.table]).names[1]
-        lines = with_position(materialize(read_lines(self.spark, path)), ["line_id"], "number")
-        if exists(self.spark, self.folder):
-            landed = self._read(self.folder).where(F.col(label) == key)
-            landed = landed.withColumn("number", F.col("line_id") % _IDS_PER_FILE)
-            lines = lines.join(landed, ["number", "line_text"], "left_anti")
-        line_id = F.col("number") + place * _IDS_PER_FILE
-        self._append(lines.select(line_id.alias("line_id"), F.lit(key).alias(label), "line_text"), path)
+            return missing_copies(self._read(self.folder), rows) if exists(self.spark, self.folder) else rows
+
+        self._land(path, "rows", new_rows)
+
+    def add_dump(self, path: str, lines: DataFrame, dump_table: str) -> None:
+        """Land all the ``lines`` that ``path`` has for a dump table.
+
+        Known lines are landed too, since a record may return to values that an earlier delivery replaced.
+        """
+
+        def new_rows() -> DataFrame:
+            delivery = self._deliveries(F.col("dump_table") == dump_table) + 1
+            return lines.select(_line_id(0, delivery), F.lit(dump_table).alias("dump_table"), "line_text")
+
+        self._land(path, dump_table, new_rows)
+
+    def add_exports(self, path: str, lines: DataFrame, export_no: int | None = None) -> None:
+        """Land the ``lines`` of the export in ``path``. Without ``export_no``, each line names its own export."""
+        own = F.lit(True) if export_no is None else F.col("export_no") == export_no
+        labelled = lines if export_no is None else lines.withColumn("export_no", F.lit(export_no))
+
+        def new_rows() -> DataFrame:
+            if earlier := self._deliveries(own):
+                counted = with_new_copies(labelled, self._read(self.folder).where(own))
+            else:
+                counted = with_one_copy(labelled)
+            return counted.select(_line_id(export_no or 0, earlier + 1), "export_no", "line_text", "copies")
+
+        self._land(path, "rows" if export_no is None else export_no, new_rows)
+
+    def _deliveries(self, own: Column) -> int:
+        """The number of the last delivery of which any of some lines were landed, else 0."""
+        if not exists(self.spark, self.folder):
+            return 0
+        return self._read(self.folder).where(own).selectExpr("coalesce(max(line_id.delivery), 0)").first()[0]
 
     def _read(self, path: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[self.table]).parquet(path)
+        return self.spark.read.schema(self.schema).parquet(path)
+
+    def _land(self, path: str, name: str | int, new_rows: Callable[[], DataFrame]) -> None:
+        def append() -> None:
+            tasks = math.ceil(extent(self.spark, path).byte_count / _MIN_BYTES_PER_TASK)
+            tasks = min(max(tasks, 1), self.spark.sparkContext.defaultParallelism)
+            new_rows().repartition(self.batches * tasks).write.mode("append").parquet(self.folder)
+
+        run_once(self.spark, self.out_dir, f"land-{self.table}-{name}", append, fingerprint(self.spark, path))
+
 
-    def _append(self, rows: DataFrame, source: str) -> None:
-        tasks = math.ceil(extent(self.spark, source).byte_count / _MIN_BYTES_PER_TASK)
-        tasks = min(max(tasks, 1), self.spark.sparkContext.defaultParallelism)
-        rows.repartition(self.batches * tasks).write.mode("append").parquet(self.folder)
+def _line_id(export: int, delivery: int) -> Column:
+    return F.expr(f"named_struct('export', {export}, 'delivery', {delivery}, 'position', line_id) AS line_id")

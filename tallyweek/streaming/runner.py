@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from tallyweek.runtime.files import extent, is_file
 from tallyweek.runtime.scratch import is_local, releasing
-from tallyweek.sources.lines import dump_files, export_files
+from tallyweek.sources.lines import dump_files, export_files, read_lines
 from tallyweek.sources.tables import SCHEMAS, SiteData
 from tallyweek.sources.versioned import AppendTable, KeyedTable
-from tallyweek.streaming.landing import Landing
+from tallyweek.streaming.landing import Landing, with_one_copy
 
 # The number of batches in which a backlog is worked off, unless that would make them too large.
 BATCHES = 3
@@ -32,31 +32,55 @@ def read_stream(spark: SparkSession, data_dir: str, table: str, out_dir: str, ba
     A table that is a folder is read where it lies, and files added later are picked up by the next run. A
     stream cannot take one file in several batches, so a single file is first dealt out into ``landing``.
     """
-    folder = SiteData(spark, data_dir).path(table)
-    if is_file(spark, folder):
-        folder = Landing(spark, out_dir, table, batches).add_table_file(folder)
-    return _stream_folder(spark, folder, table, batches)
+    path = SiteData(spark, data_dir).path(table)
+    if not is_file(spark, path):
+        return _stream_folder(spark, path, SCHEMAS[table], batches)
+    landing = Landing(spark, out_dir, table, batches)
+    landing.add_rows(path)
+    return _stream_landed(landing)
 
 
 def read_dump_stream(spark: SparkSession, data_dir: str, dump_table: str, out_dir: str, batches: int) -> DataFrame:
-    """Stream the lines of one dump table, from the Parquet table of lines or else from its XML file."""
-    if SiteData(spark, data_dir).has("dump_lines"):
-        return read_stream(spark, data_dir, "dump_lines", out_dir, batches).where(F.col("dump_table") == dump_table)
-    folder = Landing(spark, out_dir, "dump_lines", batches).add_text_files(dump_files(spark, data_dir, dump_table))
-    return _stream_folder(spark, folder, "dump_lines", batches).where(F.col("dump_table") == dump_table)
+    """Stream the lines of one dump table, from the Parquet table of lines or else from its XML file.
+
+    Of a file that is delivered several times, the later delivery has the larger line_id.
+    """
+    data, landing = SiteData(spark, data_dir), Landing(spark, out_dir, "dump_lines", batches)
+    path, is_own = data.path("dump_lines"), F.col("dump_table") == dump_table
+    if is_file(spark, path):
+        landing.add_dump(path, data.table("dump_lines").where(is_own), dump_table)
+    elif data.has("dump_lines"):
+        return _stream_folder(spark, path, SCHEMAS["dump_lines"], batches).where(is_own)
+    else:
+        path = dump_files(spark, data_dir, dump_table)[dump_table]
+        landing.add_dump(path, read_lines(spark, path), dump_table)
+    return _stream_landed(landing).where(is_own)
 
 
 def read_export_stream(spark: SparkSession, data_dir: str, out_dir: str, batches: int) -> DataFrame:
-    """Stream the lines of event exports, from the Parquet table of lines or else from the JSON files."""
-    if SiteData(spark, data_dir).has("rep_json_lines"):
-        return read_stream(spark, data_dir, "rep_json_lines", out_dir, batches)
-    folder = Landing(spark, out_dir, "rep_json_lines", batches).add_text_files(export_files(spark, data_dir))
-    return _stream_folder(spark, folder, "rep_json_lines", batches)
+    """Stream the lines of event exports, from the Parquet table of lines or else from the JSON files.
+
+    ``copies`` tells how often a line counts. It is 0 for a line that an earlier delivery of its file brought.
+    """
+    data, landing = SiteData(spark, data_dir), Landing(spark, out_dir, "rep_json_lines", batches)
+    path = data.path("rep_json_lines")
+    if is_file(spark, path):
+        landing.add_exports(path, data.table("rep_json_lines"))
+    elif data.has("rep_json_lines"):
+        return with_one_copy(_stream_folder(spark, path, SCHEMAS["rep_json_lines"], batches))
+    else:
+        for export_no, path in export_files(spark, data_dir).items():
+            landing.add_exports(path, read_lines(spark, path), export_no)
+    return _stream_landed(landing)
+
+
+def _stream_landed(landing: Landing) -> DataFrame:
+    return _stream_folder(landing.spark, landing.folder, landing.schema, landing.batches)
 
 
-def _stream_folder(spark: SparkSession, folder: str, table: str, batches: int) -> DataFrame:
+def _stream_folder(spark: SparkSession, folder: str, schema: str, batches: int) -> DataFrame:
     files_per_batch = min(max(extent(spark, folder).file_count // batches, 1), MAX_FILES_PER_BATCH)
-    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
 def catch_up(

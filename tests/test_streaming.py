@@ -1,5 +1,7 @@
 """Streams: late rows, later files and restarts after a stop. All rows are made up for the tests."""
 
+import json
+import random
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -124,3 +126,68 @@ def test_votes_stream_from_a_growing_xml_file(spark, tmp_path, out_dir):
         (tmp_path / "Votes.xml").write_text("\n".join(["<votes>", *lines[:count], "</votes>"]))
         votes = aggregates.stream_dump_votes(spark, str(tmp_path), out_dir, batches=2)
         assert_rows(votes.select("vote_id", "post_id"), expected)
+
+
+def export_line(delta: int, text: str = "upvote", user: int = 1) -> str:
+    return json.dumps({"UserId": user, "Time": "2012-08-01 10:00:00Z", "Text": text, "Delta": delta})
+
+
+def write_lines(path: Path, label: str | int, lines: list[str]) -> None:
+    """One delivery as a text file, or as a Parquet file whose line ids start anew."""
+    if path.suffix == ".parquet":
+        write_rows(path, path.stem, [(number, label, line) for number, line in enumerate(lines)])
+    else:
+        path.write_text("".join(f"{line}\n" for line in lines), newline="")
+
+
+@pytest.mark.parametrize("name", ["rep_json_lines.parquet", "Reps-1.json"])
+def test_inserted_and_reordered_lines_give_what_a_first_run_would(spark, tmp_path, out_dir, name):
+    two, ten, five = export_line(2, "edit"), export_line(10), export_line(5, "bonus")
+    deliveries = [
+        ([ten, five], (2, 15, "bonus")),
+        ([two, ten, five], (3, 17, "bonus")),
+        ([f"{five}\r", f"{ten}\r", f"{two}\r"], (3, 17, "edit")),
+        ([ten, five, two, ten], (4, 27, "upvote")),
+    ]
+    for lines, expected in deliveries:
+        write_lines(tmp_path / name, 1, lines)
+        totals = aggregates.stream_reputation_totals(spark, str(tmp_path), out_dir, batches=1)
+        assert_rows(totals.select("event_count", "delta_total", "last_rep_text"), [expected])
+
+
+def test_exports_in_any_order_and_redelivered_match_the_statement(spark, tmp_path, make_site, out_dir):
+    chance, exports = random.Random(0), {}
+    for number in (3, 1, 3, 2):
+        more = [export_line(chance.choice((2, 10)), chance.choice("abc"), chance.randrange(9)) for _ in range(20)]
+        lines = [*exports.get(number, ()), *more, "no event"]
+        exports[number] = chance.sample(lines, len(lines))
+        write_lines(tmp_path / f"Reps-{number}.json", number, exports[number])
+        totals = aggregates.stream_reputation_totals(spark, str(tmp_path), out_dir, batches=1)
+    in_order = [(number, line) for number in sorted(exports) for line in exports[number]]
+    site = make_site(rep_json_lines=[(line_id, *line) for line_id, line in enumerate(in_order)])
+    assert_matches_sql(totals, site, aggregates_sql.REPUTATION_TOTALS_SQL)
+
+
+def test_a_landing_that_stopped_or_a_file_cut_short_neither_loses_nor_doubles(spark, tmp_path, out_dir, stop_at_write):
+    def totals():
+        return aggregates.stream_reputation_totals(spark, str(tmp_path), out_dir, batches=1).select("event_count")
+
+    write_lines(tmp_path / "Reps-1.json", 1, 3 * [export_line(10)])
+    with stop_at_write("landing", committed=True):
+        totals()
+    for count in (3, 1):
+        write_lines(tmp_path / "Reps-1.json", 1, count * [export_line(10)])
+        assert_rows(totals(), [(3,)])
+
+
+@pytest.mark.parametrize("name", ["dump_lines.parquet", "Votes.xml"])
+def test_a_newer_dump_wins_wherever_its_records_stand(spark, tmp_path, out_dir, name):
+    deliveries = [
+        ([(1, 2), (2, 2), (3, 2)], [(1, 2), (2, 2), (3, 2)]),
+        ([(3, 3), (4, 3), (4, 2)], [(1, 2), (2, 2), (3, 3), (4, 2)]),
+        ([(4, 2), (4, 3), (3, 2)], [(1, 2), (2, 2), (3, 2), (4, 3)]),
+    ]
+    for records, expected in deliveries:
+        write_lines(tmp_path / name, "Votes", [f'<row Id="{vote}" VoteTypeId="{kind}" />' for vote, kind in records])
+        votes = aggregates.stream_dump_votes(spark, str(tmp_path), out_dir, batches=1)
+        assert_rows(votes.select("vote_id", "vote_type_id"), expected)
