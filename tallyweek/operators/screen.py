@@ -1,25 +1,52 @@
-"""A filter that spares most rows the shuffle of a join which would drop them anyway."""
+"""A filter that spares most rows the shuffle of a join which would drop them anyway.
 
-from pyspark.sql import Column, DataFrame
+It is a split-block Bloom filter (Putze, Sanders and Singler, 2007) held as a table: a key's hash picks one row, and
+one bit in each of the row's words. An ordinary aggregate builds it, and a broadcast join applies it at the scan.
+"""
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The filter has at most this many 64-bit words, however many keys there are. That bounds its broadcast.
-FILTER_WORDS = 1 << 18
+from tallyweek.runtime.scratch import materialize
+
+# With so many keys to a block of eight words, about one other row in a hundred passes.
+_KEYS_PER_BLOCK = 48
+_WORDS = [f"_word_{number}" for number in range(8)]
+
+# A broadcast has at most this many blocks, of about 100 bytes each. A larger filter is split into several parts.
+BLOCKS_PER_PART = 1 << 18
+
+# Executors hold all parts at once. A filter that would need more, for over 200 million keys, is not applied.
+MAX_PARTS = 16
 
 
-def screened(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """All rows whose ``key`` is in ``wanted`` and a few others, without shuffling ``rows``: a Bloom filter.
+def screened(rows: DataFrame, wanted: DataFrame, key: str | Sequence[str], key_count: int | None = None) -> DataFrame:
+    """All rows whose ``key`` is in ``wanted`` and about one in a hundred of the others, without shuffling ``rows``.
 
-    The key must have one type on both sides. Beyond a few million keys ever more rows pass, so an exact
-    join must follow.
+    The filter is sized for ``key_count`` keys; an upper bound saves the job that counts ``wanted``. The key must
+    have the same types on both sides. An exact join must follow, which with too many keys does all the work.
     """
-    word, bits = _place_of(key)
-    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    has_bits = bits.bitwiseAND(F.col("_bits")) == bits
-    return rows.join(F.broadcast(words), (word == F.col("_word")) & has_bits, "left_semi")
+    blocks = math.ceil((wanted.count() if key_count is None else key_count) / _KEYS_PER_BLOCK) or 1
+    if blocks > MAX_PARTS * BLOCKS_PER_PART:
+        return rows
+    key_hash = F.xxhash64(*[key] if isinstance(key, str) else key).alias("_key_hash")
+    block = F.expr(f"pmod(xxhash64(_key_hash), {blocks})")
+    bits = {word: f"shiftleft(1L, int(shiftright(_key_hash, {6 * at}) & 63))" for at, word in enumerate(_WORDS)}
+    words = (F.expr(f"bit_or({bit}) AS {word}") for word, bit in bits.items())
+    has_bits = F.expr(" AND ".join(f"({word} & {bit}) <> 0" for word, bit in bits.items()))
 
+    table, passed = wanted.select(key_hash).groupBy(block.alias("_block")).agg(*words), rows.select("*", key_hash)
+    if blocks <= BLOCKS_PER_PART:
+        return passed.join(F.broadcast(table), (block == F.col("_block")) & has_bits, "left_semi").drop("_key_hash")
 
-def _place_of(key: str) -> tuple[Column, Column]:
-    """The key's word, and three bits in it. A shift uses only the lowest six bits of its distance."""
-    bits = " | ".join(f"shiftleft(1L, int(shiftrightunsigned(xxhash64({key}), {at})))" for at in (40, 46, 52))
-    return F.pmod(F.xxhash64(key), F.lit(FILTER_WORDS)), F.expr(bits)
+    # Each part sends the rows that other parts answer for to an extra block, in which all bits are set.
+    table, open_block = materialize(table), rows.sparkSession.range(-1, 0).select(["id"] * len(table.columns))
+    for first in range(0, blocks, BLOCKS_PER_PART):
+        own = (first, first + BLOCKS_PER_PART - 1)
+        part = table.where(F.col("_block").between(*own)).union(open_block)
+        asked = F.when(block.between(*own), block).otherwise(-1)
+        passed = passed.join(F.broadcast(part), (asked == F.col("_block")) & has_bits, "left_semi")
+    return passed.drop("_key_hash")

@@ -105,6 +105,10 @@ def report(folder: str, name: str) -> dict:
     return json.loads(Path(folder, "reports", f"{name}.json").read_text())
 
 
+def plan_text(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def scanned_rows(rows: DataFrame) -> int:
     """Compute ``rows`` and tell how many rows its file scans produced. Adaptive execution must be off."""
     rows.collect()

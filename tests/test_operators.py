@@ -5,11 +5,12 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from tallyweek.operators import merge, screen
+from tallyweek.operators import frontier, merge, screen
 from tallyweek.operators.frames import small_frame
 from tallyweek.operators.ordering import running_totals, with_position
 from tallyweek.operators.skew import hot_keys, skew_join
-from tests.support import assert_rows, rows_of
+from tallyweek.site import LAST_USER
+from tests.support import assert_rows, plan_text, rows_of
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -42,13 +43,36 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark, settings, ho
     assert sum(sizes) == 3_000_000 and max(sizes) < 300_000
 
 
-@pytest.mark.parametrize(("words", "most"), [(1 << 20, 1_010), (2, 100_000)], ids=["roomy", "overfull"])
-def test_a_screen_loses_no_wanted_row(spark, monkeypatch, words, most):
-    monkeypatch.setattr(screen, "FILTER_WORDS", words)
-    passed = [row.id for row in rows_of(screen.screened(spark.range(100_000), spark.range(0, 100_000, 100), "id"))]
+@pytest.mark.parametrize(
+    ("blocks_per_part", "broadcasts", "most"),
+    [(1 << 18, 1, 3_000), (8, 3, 3_000), (1, 0, 100_000)],
+    ids=["whole", "split", "too large"],
+)
+def test_a_screen_loses_no_wanted_row(spark, monkeypatch, blocks_per_part, broadcasts, most):
+    monkeypatch.setattr(screen, "BLOCKS_PER_PART", blocks_per_part)
+    rows = screen.screened(spark.range(100_000), spark.range(0, 100_000, 100), "id")
+    assert plan_text(rows).count("BroadcastExchange") == broadcasts
+    passed = [row.id for row in rows_of(rows)]
     assert set(range(0, 100_000, 100)) <= set(passed) and len(set(passed)) == len(passed) <= most
 
 
+def test_a_screen_takes_several_columns_nulls_and_no_keys_at_all(spark):
+    rows = small_frame(spark, [(1, "a"), (1, "b"), (None, "a"), (None, None)], "number int, text string")
+    wanted = rows.where("text IS DISTINCT FROM 'b'")
+    assert_rows(screen.screened(rows, wanted, ["number", "text"]), rows_of(wanted))
+    assert_rows(screen.screened(rows, rows.limit(0), "text"), [])
+
+
+def test_a_screen_stays_selective_with_all_users_of_the_site_pending(spark):
+    def start_urls(first_user: int, last_user: int):
+        return frontier.user_start_urls(spark.range(first_user, last_user + 1).toDF("user_id"))
+
+    responses = start_urls(LAST_USER - 99_999, LAST_USER + 100_000)
+    passed = screen.screened(responses, start_urls(1, LAST_USER), "url", LAST_USER)
+    counts = dict(rows_of(passed.groupBy(F.col("user_id") <= LAST_USER).count()))
+    assert counts[True] == 100_000 and counts[False] < 2_000
+
+
 def test_positions_have_no_gaps_across_partitions(spark, settings):
     settings("spark.sql.adaptive.coalescePartitions.enabled", False)
     rows = spark.range(1_000).selectExpr("IF(id % 3 = 0, 5, hash(id) % 9) AS rank", "id")
