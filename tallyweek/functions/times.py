@@ -1,6 +1,9 @@
 """Time text, weeks and UTC dates. No result depends on the session's or the machine's time zone."""
 
+from calendar import isleap
+from collections.abc import Callable, Iterable
 from datetime import date, timedelta
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,29 +16,82 @@ DAY = timedelta(days=1)
 WEEK = timedelta(weeks=1)
 
 # The two spellings that dumps and reputation events use.
-_USUAL_TIME = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?Z?\z"
+_USUAL_TIME = r"\A\d{4}-\d\d-\d\d[T ](?!24)\d\d:\d\d:\d\d(?:\.\d+)?Z?\z"
 
-# Any ISO 8601 calendar date, in extended or basic form, with an optional time and zone.
+
+def _years_that(holds: Callable[[int], bool]) -> str:
+    """A pattern for the four-digit years with some property. The calendar repeats every four centuries."""
+
+    def any_of(numbers: Iterable[int]) -> str:
+        return f"(?:{'|'.join(f'{number:02}' for number in numbers)})"
+
+    return "|".join(
+        any_of(range(century % 4, 100, 4)) + any_of(year for year in range(100) if holds(100 * century + year))
+        for century in range(20, 24)
+    )
+
+
+_LONG_YEAR = _years_that(lambda year: date(year, 12, 28).isocalendar().week == 53)
+_MISSING_DAY = rf"\d{{4}}-?(?:W53(?<!\A(?:{_LONG_YEAR})-?W53)|366(?<!\A(?:{_years_that(isleap)})-?366))"
+
+# Any ISO 8601 calendar, week or ordinal date, in extended or basic form, with an optional time and zone. The last
+# field of a time may have a fraction, and 24:00 is the end of the day. Only what Spark's cast can read is captured.
 _ISO_TIME = (
-    r"\A(?<year>\d{4})(?<dash>-?)(?<month>\d\d)\k<dash>(?<day>\d\d)"
-    r"(?:[T ](?<hour>\d\d)(?::?(?<minute>\d\d)(?::?(?<second>\d\d)(?:[.,](?<fraction>\d+))?)?)?"
+    rf"\A(?!{_MISSING_DAY})"
+    r"(?<year>\d{4})(?<dash>-?)(?:(?<month>\d\d)\k<dash>(?<day>\d\d)"
+    r"|W(?!00)(?:[0-4]\d|5[0-3])\k<dash>[1-7]|(?!000)(?:[0-2]\d\d|3[0-5]\d|36[0-6]))"
+    r"(?:[T ](?:24(?::?00){0,2}(?:[.,]0+)?|"
+    r"(?<hour>\d\d)(?:[.,]\d+|:?(?<minute>\d\d)(?:[.,]\d+|:?(?<second>\d\d)(?:[.,](?<fraction>\d+))?)?)?)"
     r"(?<zone>Z|[+-]\d\d(?::?\d\d)?)?)?\z"
 )
 _ALL_FIELDS = "${year}-${month}-${day}T${hour}:${minute}:${second}.${fraction}0${zone}"
 
+# Within such text: a day of the year, and a fraction of an hour or of a minute.
+_DAY_OF_YEAR = r"\A\d{4}-?(\d{3})(?!\d)"
+_COARSE_FRACTION = r"[T ]\d\d(?::?\d\d)?[.,](\d{1,9})"
+_HOUR_FRACTION = r"[T ]\d\d[.,]"
+_END_OF_DAY = "[T ]24"
+
 
 def parse_time(text: ColumnOrName) -> Column:
     """Read ISO 8601 text as an instant, in UTC unless it names a zone; anything else gives null.
 
+    The date may be given by month (``2010-03-04``), by week (``2010-W09-4``) or as a day of the year (``2010-063``).
+    Text that names no whole day, a day that the year lacks, and leap seconds are unreadable.
+
     Spark's cast alone would accept fragments such as ``2010`` or ``10:15`` and would read text without a
     zone in the session's, so the text is first checked and spelled out in full.
     """
-    usual = F.concat(F.substring_index(text, "Z", 1), F.lit("Z"))
-    spelled_out = F.regexp_replace(text, _ISO_TIME, _ALL_FIELDS)
+    usual = F.concat(F.substring_index(text, "Z", 1), F.lit("Z")).try_cast("timestamp_ltz")
+    rare = _rare_time_in(text) if isinstance(text, str) else _rare_time(text)
+    return F.when(matches(text, _USUAL_TIME), usual).when(matches(text, _ISO_TIME), rare)
+
+
+@cache
+def _rare_time_in(column: str) -> Column:
+    """Building the expression takes a few hundred calls into the JVM, and jobs name the same few columns."""
+    return _rare_time(column)
+
+
+def _rare_time(text: ColumnOrName) -> Column:
+    """What the cast can read, with the first of January for a date without a month, plus all that it cannot."""
+    spelled_out = F.replace(F.regexp_replace(text, _ISO_TIME, _ALL_FIELDS), F.lit("--"), F.lit("-01-01"))
     zero_filled = F.regexp_replace(spelled_out, "(?<=[T:])(?=[:.])", "00")
-    zoned = F.regexp_replace(zero_filled, r"\.\d+\z", "$0Z")
-    complete = F.when(matches(text, _USUAL_TIME), usual).when(matches(text, _ISO_TIME), zoned)
-    return complete.try_cast("timestamp_ltz")
+    readable = F.regexp_replace(zero_filled, r"\.\d+\z", "$0Z").try_cast("timestamp_ltz")
+
+    days = _days_after_new_year(text) + matches(text, _END_OF_DAY).cast("int")
+    billionths = F.rpad(F.regexp_extract(text, _COARSE_FRACTION, 1), 9, "0").cast("bigint")
+    nanoseconds = billionths * F.when(matches(text, _HOUR_FRACTION), 3600).otherwise(60)
+    return F.timestamp_micros(F.unix_micros(readable) + days * microseconds(DAY) + F.floor(nanoseconds / 1000))
+
+
+def _days_after_new_year(text: ColumnOrName) -> Column:
+    """0 for a date with a month. Week 1 is the one with the year's first Thursday, which is day 4 of a week."""
+    digits = F.replace(text, F.lit("-"))
+    week, weekday = (F.substring(digits, first, length).cast("int") for first, length in ((6, 2), (8, 1)))
+    first_thursday = F.pmod(3 - F.weekday(F.substring(text, 1, 4).cast("date")), F.lit(7))
+    ordinal = F.coalesce(F.regexp_extract(text, _DAY_OF_YEAR, 1).try_cast("int"), F.lit(1))
+    return F.when(F.contains(text, F.lit("W")), first_thursday + 7 * week + weekday - 11).otherwise(ordinal - 1)
 
 
 def week_of(time: ColumnOrName, first_week_start: date = FIRST_WEEK_START) -> Column:

@@ -12,12 +12,28 @@ def integer_sql(text: str) -> str:
         THEN nullif(TRY_CAST(regexp_extract({text}, '[+-]?\d+') AS BIGINT), -9223372036854775808) END"""
 
 
+_TIME_FIELDS = ["day", "hour", "minute", "second", "fraction", "sign", "zone_hour", "zone_minute"]
+_TIME_TEXT = (
+    r"^(\d{4}(?:-\d\d-\d\d|\d{4}|-W\d\d-\d|W\d{3}|-?\d{3}))"
+    r"(?:[T ](\d\d)(?::?([0-5]\d)(?::?([0-5]\d))?)?(?:[.,](\d+))?(?:Z|([+-])(\d\d)(?::?(\d\d))?)?)?$"
+)
+
+
 def time_sql(text: str) -> str:
-    local = r"\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):\d\d(:\d\d(\.\d+)?)?)?"
-    offset = rf"coalesce(TRY_CAST(regexp_extract({text}, '\+?(-?\d\d:\d\d)$', 1) AS INTERVAL), INTERVAL 0 HOUR)"
-    return rf"""CASE WHEN regexp_full_match({text}, '{local}(Z|[+-]\d\d:\d\d)?')
-        THEN TRY_CAST(regexp_extract({text}, '{local}') AS TIMESTAMP)
-             - if(regexp_matches({text}, '[+-]\d\d:\d\d$'), {offset}, INTERVAL 0 HOUR) END"""
+    """A day is valid if printing it in the format that read it gives its text again."""
+    day = "replace(t.day, '-', '')"
+    form = f"CASE WHEN t.day LIKE '%W%' THEN '%GW%V%u' WHEN length({day}) = 7 THEN '%Y%j' ELSE '%Y%m%d' END"
+    readings = " ".join(
+        f"WHEN '{name}' THEN if(strftime(try_strptime({day}, '{name}'), '{name}') = {day}, "
+        f"try_strptime({day}, '{name}'), NULL)"
+        for name in ("%GW%V%u", "%Y%j", "%Y%m%d")
+    )
+    unit = "CASE WHEN t.minute = '' THEN 3600 WHEN t.second = '' THEN 60 ELSE 1 END"
+    clock = f"""(3600 * ('0' || t.hour)::INT + 60 * ('0' || t.minute)::INT + ('0' || t.second)::INT
+        + ('0.' || t.fraction[:9] || '0')::DECIMAL(20, 9) * {unit})"""
+    zone = "(t.sign || '1')::INT * (3600 * ('0' || t.zone_hour)::INT + 60 * ('0' || t.zone_minute)::INT)"
+    return f"""[CASE {form} {readings} END + to_microseconds(floor(({clock} - {zone}) * 1000000)::BIGINT)
+        FOR t IN [regexp_extract({text}, '{_TIME_TEXT}', {_TIME_FIELDS})] IF {clock} <= 86400][1]"""
 
 
 def periods_sql(start: str, end: str, seconds: int) -> str:

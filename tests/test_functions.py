@@ -1,12 +1,15 @@
 """Column functions on hand-picked and generated text. All text is made up for the tests."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
+import duckdb
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyweek.functions import links, markup, times, values
+from tallyweek.operators.facts_sql import time_sql
 from tallyweek.operators.frames import small_frame
 from tests import brute_force as brute
 from tests.odd_site import BROKEN_DUMP_LINES, ODD_INTEGERS, UNREADABLE_TIMES
@@ -34,7 +37,21 @@ def test_integer_text(spark, texts):
     assert evaluate(spark, values.parse_integer, texts) == list(map(brute.integer, texts))
 
 
-def test_time_text(spark):
+def read_in_sql(spark, texts) -> list:
+    with duckdb.connect() as database:
+        statement = f"SELECT {time_sql('text')} FROM (SELECT unnest(?::VARCHAR[]) AS text)"
+        return [value for (value,) in database.execute(statement, [list(texts)]).fetchall()]
+
+
+def read_in_spark(spark, texts) -> list:
+    return evaluate(spark, times.parse_time, texts)
+
+
+both_readers = pytest.mark.parametrize("read", [read_in_spark, read_in_sql])
+
+
+@both_readers
+def test_time_text(spark, read):
     readable = {
         "2010-03-04": datetime(2010, 3, 4),
         "2010-03-04T05": datetime(2010, 3, 4, 5),
@@ -43,10 +60,33 @@ def test_time_text(spark):
         "2010-03-04T05:06:07,5+01": datetime(2010, 3, 4, 4, 6, 7, 500_000),
         "20100304T050607-0130": datetime(2010, 3, 4, 6, 36, 7),
         "2012-10-07 02:30:00": datetime(2012, 10, 7, 2, 30),
+        "2010-W09-4": datetime(2010, 3, 4),
+        "2009W537T0506-02": datetime(2010, 1, 3, 7, 6),
+        "2010-063": datetime(2010, 3, 4),
+        "2012366 23:59:59.999999Z": datetime(2012, 12, 31, 23, 59, 59, 999_999),
+        "2010-03-04T24:00:00": datetime(2010, 3, 5),
+        "2010-12-31 24:00:00.000Z": datetime(2011, 1, 1),
+        "2010-W09-4T24+01:00": datetime(2010, 3, 4, 23),
+        "2010-03-04T05:06.5": datetime(2010, 3, 4, 5, 6, 30),
+        "20100304T0506,1Z": datetime(2010, 3, 4, 5, 6, 6),
+        "2010-063T05.25-00:30": datetime(2010, 3, 4, 5, 45),
     }
-    assert evaluate(spark, times.parse_time, readable) == list(readable.values())
-    unreadable = [*UNREADABLE_TIMES, "2010-3-4", "2010-0304", "2010-03-04T", "2010-03-04T25:00:00", "2010-03-04\n"]
-    assert set(evaluate(spark, times.parse_time, unreadable)) == {None}
+    assert dict(zip(readable, read(spark, readable))) == readable
+    unreadable = [
+        *UNREADABLE_TIMES,
+        *("2010-3-4", "2010-0304", "2010-03-04T", "2010-03-04T25:00:00", "2010-03-04\n", "2010-03", "2010-W09"),
+        *("2010-W094", "2010-W09-8", "2010-03-04T24:00:01", "2010-03-04T24.5", "2010-03-04T05.5:06", "2010-063Z"),
+    ]
+    assert set(read(spark, unreadable)) == {None}
+
+
+@both_readers
+def test_every_week_date_and_ordinal_date_of_a_cycle_of_years(spark, read):
+    days = [datetime(1999, 1, 1) + timedelta(days=number) for number in range(30 * 366)]
+    spelled = {day.strftime(form): day for day in days for form in ("%G-W%V-%u", "%Y-%j")}
+    endings = [*(f"W{week:02}-{day}" for week in range(55) for day in range(9)), *(f"{day:03}" for day in range(368))]
+    texts = [f"{year}-{ending}" for year in range(2000, 2028) for ending in endings]
+    assert read(spark, texts) == list(map(spelled.get, texts))
 
 
 def test_weeks_start_on_sunday_at_midnight_utc(spark):
