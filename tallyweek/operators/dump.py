@@ -17,9 +17,6 @@ from tallyweek.operators.layouts import LAYOUTS, Field, read_as
 from tallyweek.operators.skew import skew_join
 from tallyweek.runtime.scratch import materialize
 
-# Beyond this many, the rarest attributes share one map column, because very wide tables are slow to plan.
-OWN_COLUMNS = 1_000
-
 
 def with_record(lines: DataFrame, table: str) -> DataFrame:
     """Add ``record``: the attributes in the table's layout, or null for a line that is no record."""
@@ -85,16 +82,18 @@ def attribute_profile(lines: DataFrame, without: Iterable[str] = ()) -> DataFram
     )
 
 
-def inferred_records(lines: DataFrame, without: Iterable[str] = (), own_columns: int = OWN_COLUMNS) -> DataFrame:
+def inferred_records(lines: DataFrame, without: Iterable[str] = (), own_columns: int | None = None) -> DataFrame:
     """The records of one dump table with a column per attribute: bigint if all its values are integers.
 
     Spark does not tell names apart by case, so a name that differs from an earlier one only so gets a suffix.
-    If there are more attributes than ``own_columns``, the rarest are kept as text in the map other_attributes.
+    Very wide tables are slow to plan. A caller may therefore ask that only the ``own_columns`` most used attributes
+    get one; the others are then kept as text in the map other_attributes.
     """
-    by_use = attribute_profile(lines, without).orderBy(F.desc("present_count"), "attribute")
-    profile = by_use.select("attribute", "inferred_type").take(own_columns + 1)
-    own, rest = dict(profile[:own_columns]), {}
-    if len(profile) > own_columns:
+    profile, rest = attribute_profile(lines, without), {}
+    if own_columns is not None:
+        profile = profile.orderBy(F.desc("present_count"), "attribute").limit(own_columns)
+    own = dict(profile.select("attribute", "inferred_type").collect())
+    if own_columns is not None:
         rest["other_attributes"] = F.map_filter("attributes", lambda name, _: ~name.isin(*own))
     columns = {"line_id": F.col("line_id")}
     for attribute, inferred_type in sorted(own.items()):

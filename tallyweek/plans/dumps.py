@@ -97,10 +97,14 @@ def infer_dump_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_inferred_dump(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, table: str = "Votes"
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, table: str = "Votes", own_columns: int | None = None
 ) -> DataFrame:
-    """Load any dump table, without its large texts, into a Parquet table with a column for every attribute."""
-    records = dump.inferred_records(read_dump_lines(spark, data_dir, table), LARGE_TEXTS.get(table, ()))
+    """Load any dump table, without its large texts, into a Parquet table with a column for every attribute.
+
+    With ``own_columns``, only so many of the most used attributes get one, and the others share a map.
+    """
+    lines = read_dump_lines(spark, data_dir, table)
+    records = dump.inferred_records(lines, LARGE_TEXTS.get(table, ()), own_columns)
     return write_table(records, output_folder(spark, out_dir), f"inferred_{table}")
 
 

@@ -181,10 +181,15 @@ def test_two_forms_of_one_table_are_refused_unless_one_is_named(spark, tmp_path,
     assert lines_in(out_dir) == ['{"Id":2}']
 
 
-def test_a_very_wide_line_loses_no_attribute(spark, make_site):
-    stray = {f"x{number:04}": f"v{number}" for number in range(1_500)}
+def test_every_attribute_of_a_very_wide_line_gets_a_typed_column(spark, make_site):
+    stray = {f"x{number:04}": number if number % 2 else f"v{number}" for number in range(1_500)}
     wide = " ".join(f'{name}="{value}"' for name, value in stray.items())
     site = make_site(dump_lines=[(1, "Votes", f'<row zId="1" {wide} />'), (2, "Votes", '<row zId="2" />')])
     first, second = sorted(dumps.load_inferred_dump(spark, site.path).toArrow().to_pylist(), key=lambda row: row["zId"])
-    assert dict(first.pop("other_attributes")) | first == {"line_id": 1, "zId": 1} | stray
-    assert second["other_attributes"] == []
+    assert first == {"line_id": 1, "zId": 1} | stray
+    assert second == {"line_id": 2, "zId": 2} | dict.fromkeys(stray)
+
+
+def test_on_request_the_rarer_attributes_share_a_map(spark, make_site):
+    site = make_site(dump_lines=[(1, "Votes", '<row zId="1" a="7" b="x" />'), (2, "Votes", '<row zId="2" />')])
+    assert_rows(dumps.load_inferred_dump(spark, site.path, own_columns=1), [(1, 1, (("a", "7"), ("b", "x"))), (2, 2, ())])
