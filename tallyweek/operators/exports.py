@@ -1,11 +1,14 @@
 """Reputation events in the JSON lines of later exports."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
 from tallyweek.functions.json_text import json_string, parse_json_object
 from tallyweek.functions.values import parse_integer
 from tallyweek.operators.facts import event_facts
 from tallyweek.operators.frames import computed_once
+from tallyweek.site import FIRST_WEEK_START
 
 # UserId and Text must have the right JSON type. The other fields are read as text and typed one by one.
 EVENT_JSON = "UserId bigint, Text variant, Time string, Delta string, PostTypeId string, PostId string"
@@ -13,7 +16,7 @@ EVENT_JSON = "UserId bigint, Text variant, Time string, Delta string, PostTypeId
 IS_EVENT = "user_id IS NOT NULL AND rep_text IS NOT NULL"
 
 
-def parse_export_lines(lines: DataFrame) -> DataFrame:
+def parse_export_lines(lines: DataFrame, first_week_start: date = FIRST_WEEK_START) -> DataFrame:
     """Add the typed event columns to every line. ``IS_EVENT`` tells which lines are events."""
     parsed = computed_once(lines.withColumn("json", parse_json_object("line_text", EVENT_JSON)), "json")
     events = parsed.withColumns(
@@ -26,9 +29,9 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
             "post_id": parse_integer("json.PostId"),
         }
     )
-    return event_facts(events.drop("json"))
+    return event_facts(events.drop("json"), first_week_start)
 
 
-def exported_events(lines: DataFrame) -> DataFrame:
+def exported_events(lines: DataFrame, first_week_start: date = FIRST_WEEK_START) -> DataFrame:
     """The lines that are one JSON object with an integer UserId and a string Text, as typed events."""
-    return parse_export_lines(lines).where(IS_EVENT).drop("line_text")
+    return parse_export_lines(lines, first_week_start).where(IS_EVENT).drop("line_text")

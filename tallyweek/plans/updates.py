@@ -5,6 +5,8 @@ is none; later runs build on what is stored and write only what changed. With th
 ``out_dir``, the other batch jobs see the updated table.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,8 @@ from tallyweek.operators.facts import of_people, of_users, with_integer_delta
 from tallyweek.operators.frames import stack
 from tallyweek.runtime.files import exists, write_report
 from tallyweek.runtime.scratch import materialize, output_folder
-from tallyweek.site import BASE_URL, MIN_REPUTATION
+from tallyweek.runtime.stages import hold_setting
+from tallyweek.site import BASE_URL, FIRST_WEEK_START, MIN_REPUTATION
 from tallyweek.sources.lines import read_dump_lines, read_export_lines
 from tallyweek.sources.tables import SCHEMAS, SiteData
 from tallyweek.sources.versioned import AppendTable, KeyedTable
@@ -126,23 +129,29 @@ def merge_recrawled_events(
 
 
 def refresh_weekly_reputation(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, min_rep: int = MIN_REPUTATION
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    min_rep: int = MIN_REPUTATION,
+    first_week_start: date = FIRST_WEEK_START,
 ) -> DataFrame:
     """Fold each new event export, however late its events, into the stored weekly reputation table.
 
     An export is stored as one change that bears its number, so it is applied exactly once. The table holds every
     user and the result those who are established now, so a newly established user has their whole history.
+    A table keeps the ``first_week_start`` with which it was begun.
     """
     out_dir = output_folder(spark, out_dir)
-    data = SiteData(spark, data_dir)
+    data = SiteData(spark, data_dir, first_week_start)
     table = KeyedTable(spark, f"{out_dir}/weekly_reputation", WEEKLY_REPUTATION_SCHEMA, weekly.EVENT_KEY)
+    hold_setting(spark, table.path, "first_week_start", first_week_start)
     if not table.exists():
         table.start_from(weekly.event_counts(of_people(data.events())))
 
     applied = [int(number) for number in table.labels("export-")]
     lines = read_export_lines(spark, data_dir, without=applied)
     waiting = sorted(row.export_no for row in lines.select("export_no").distinct().collect())
-    counts = materialize(weekly.event_counts(of_people(exported_events(lines)), "export_no"))
+    counts = materialize(weekly.event_counts(of_people(exported_events(lines, first_week_start)), "export_no"))
     totals = {"event_count": F.sum, "delta_sum": F.sum, "last_export": F.max}
     for number in waiting:
         export = counts.where(f"export_no = {number}").withColumnRenamed("export_no", "last_export")

@@ -54,5 +54,14 @@ def run_once(
     return result
 
 
+def hold_setting(spark: SparkSession, folder: str, name: str, value: object) -> None:
+    """Note a setting on which the rows kept in ``folder`` depend, and refuse to go on with another value."""
+    path = f"{folder}/_settings/{name}"
+    if not (held := exists(spark, path) and read_text(spark, path)):
+        write_text(spark, path, str(value))
+    elif held != str(value):
+        raise ValueError(f"{folder} was built with {name} {held}; use a new folder for {value}")
+
+
 def _marker(out_dir: str, stage: str) -> str:
     return f"{out_dir}/_finished/{stage}"

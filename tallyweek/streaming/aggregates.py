@@ -4,6 +4,8 @@ Spark keeps the aggregate as state, combines each batch within tasks before it r
 on only the rows that changed. The work for a batch therefore depends on the batch and not on the history.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,8 @@ from tallyweek.functions.values import total
 from tallyweek.operators import dump, facts, frontier, merge, weekly
 from tallyweek.operators.exports import exported_events
 from tallyweek.runtime.scratch import materialize, output_folder
-from tallyweek.site import MIN_REPUTATION
+from tallyweek.runtime.stages import hold_setting
+from tallyweek.site import FIRST_WEEK_START, MIN_REPUTATION
 from tallyweek.sources.tables import SiteData
 from tallyweek.sources.versioned import KeyedTable
 from tallyweek.streaming.runner import BATCHES, catch_up, maintain, read_dump_stream, read_export_stream, read_stream
@@ -42,14 +45,17 @@ def stream_weekly_metrics(
     out_dir: str | None = None,
     batches: int = BATCHES,
     min_rep: int = MIN_REPUTATION,
+    first_week_start: date = FIRST_WEEK_START,
 ) -> DataFrame:
     """Maintain the eight weekly metrics from streams of posts and events; return those of established users.
 
-    The table holds every user, so one who becomes established later appears with their whole history.
+    The table holds every user, so one who becomes established later appears with their whole history. It keeps the
+    ``first_week_start`` with which it was begun.
     """
     out_dir = output_folder(spark, out_dir)
-    posts = facts.post_facts(read_stream(spark, data_dir, "site_posts", out_dir, batches))
-    events = facts.event_facts(read_stream(spark, data_dir, "rep_events", out_dir, batches))
+    hold_setting(spark, f"{out_dir}/weekly_metrics", "first_week_start", first_week_start)
+    posts = facts.post_facts(read_stream(spark, data_dir, "site_posts", out_dir, batches), first_week_start)
+    events = facts.event_facts(read_stream(spark, data_dir, "rep_events", out_dir, batches), first_week_start)
     metrics = weekly.weekly_activity(facts.of_people(posts), facts.of_people(events)).drop("posts", "events")
     stored = maintain(metrics, f"{out_dir}/weekly_metrics", ["user_id", "week_id"])
     return facts.of_users(stored, SiteData(spark, data_dir).established(min_rep))

@@ -2,11 +2,12 @@
 
 import json
 import random
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
 
+from tallyweek.plans.updates import refresh_weekly_reputation
 from tallyweek.streaming import aggregates, aggregates_sql, crawl, crawl_sql, posts, posts_sql
 from tests import brute_force as brute
 from tests.odd_site import HOST, day_path, detail_path, page, page_row
@@ -191,3 +192,16 @@ def test_a_newer_dump_wins_wherever_its_records_stand(spark, tmp_path, out_dir,
         write_lines(tmp_path / name, "Votes", [f'<row Id="{vote}" VoteTypeId="{kind}" />' for vote, kind in records])
         votes = aggregates.stream_dump_votes(spark, str(tmp_path), out_dir, batches=1)
         assert_rows(votes.select("vote_id", "vote_type_id"), expected)
+
+
+@pytest.mark.parametrize("job", [aggregates.stream_weekly_metrics, refresh_weekly_reputation])
+def test_kept_weekly_tables_take_another_week_zero_and_hold_on_to_it(spark, make_site, out_dir, job):
+    site = make_site(
+        site_users=[(1, 1_000)],
+        site_posts=[(1, 1, 1, "2012-08-01")],
+        rep_events=[(1, "2012-07-31 23:59:59Z", "edit", "2")],
+        rep_json_lines=[(1, 1, export_line(10))],
+    )
+    assert_rows(job(spark, site.path, out_dir, first_week_start=date(2012, 7, 25)).select("week_id"), [(0,), (1,)])
+    with pytest.raises(ValueError, match="first_week_start 2012-07-25"):
+        job(spark, site.path, out_dir)
