@@ -68,9 +68,13 @@ def user_in_url(url: ColumnOrName) -> Column:
     return parse_integer(F.regexp_extract(url, _USER_ID, 1))
 
 
+def user_shard(user_id: ColumnOrName) -> Column:
+    return F.shiftright(user_id, 6)
+
+
 def url_shard(url: ColumnOrName) -> Column:
     """A number shared by the pages of neighbouring users. A crawl goes by user, so these arrive together."""
-    return F.coalesce(F.shiftright(F.regexp_extract(url, _USER_ID, 1).try_cast("bigint"), 6), F.xxhash64(url))
+    return F.coalesce(user_shard(F.regexp_extract(url, _USER_ID, 1).try_cast("bigint")), F.xxhash64(url))
 
 
 def linked_post_type(link: ColumnOrName) -> Column:

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# Copies of one row that a single task writes out.
+_COPIES_PER_CHUNK = 100_000
+
 
 def stack(*frames: DataFrame) -> DataFrame:
     """Union by column name; a column that a frame lacks is null in its rows."""
@@ -24,6 +27,19 @@ def computed_once(rows: DataFrame, column: str) -> DataFrame:
     return rows.withColumn(column, F.explode(F.array(column)))
 
 
+def repeated(rows: DataFrame, copies: str) -> DataFrame:
+    """Each row as often as its column ``copies`` says, with copy_no from 0. Many copies are made by many tasks."""
+    chunks = rows.where(f"{copies} > 0")
+    chunks = chunks.selectExpr("*", f"explode(sequence(0L, {copies} - 1, {_COPIES_PER_CHUNK})) AS _made")
+    numbers = f"explode(sequence(_made, least(_made + {_COPIES_PER_CHUNK}, {copies}) - 1)) AS copy_no"
+    return chunks.repartition(partition_count(rows), *chunks.columns).selectExpr(*rows.columns, numbers)
+
+
+def partition_count(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions. Naming it keeps Spark from merging those that look small."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     """Join on like-named columns with null equal to null, keeping the left side's key columns."""
     renamed = {name: f"_right_{name}" for name in key}

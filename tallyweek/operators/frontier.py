@@ -4,6 +4,8 @@
 url, user_id, fetched_at, status and body.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,8 +14,8 @@ from tallyweek.functions.values import parse_integer, trim_space
 from tallyweek.operators.frames import small_frame, stack
 from tallyweek.operators.ordering import with_position
 from tallyweek.operators.screen import screened
-from tallyweek.operators.skew import HotKeys, hot_keys, skew_join
-from tallyweek.runtime.scratch import materialize, materialize_counted
+from tallyweek.operators.skew import hot_keys, skew_join
+from tallyweek.runtime.scratch import materialize_counted
 from tallyweek.site import BASE_URL
 
 URL_COLUMNS = ("url", "user_id", "downloaded", "content")
@@ -60,10 +62,14 @@ def rejected_start_lines(lines: DataFrame) -> DataFrame:
     return lines.where(parse_integer("line_text").isNull())
 
 
-def unseen_urls(candidates: DataFrame, known: DataFrame) -> DataFrame:
-    """One pending row per candidate URL that ``known`` lacks, credited to the smallest user that found it."""
-    once = candidates.groupBy("url").agg(F.min("user_id").alias("user_id"))
-    return as_pending(once.join(known.select("url"), "url", "left_anti"))
+def queued_once(candidates: DataFrame) -> DataFrame:
+    """One pending row per candidate URL, credited to the smallest user that found it."""
+    return as_pending(candidates.groupBy("url").agg(F.min("user_id").alias("user_id")))
+
+
+def linked_urls(fetched: DataFrame) -> DataFrame:
+    """One pending row per URL in the ``links`` of some fetched pages."""
+    return queued_once(fetched.selectExpr("explode(links) AS url", "user_id"))
 
 
 def queued_again(unusable: DataFrame, urls: DataFrame) -> DataFrame:
@@ -84,8 +90,9 @@ def with_stale_until(queued: DataFrame, urls: DataFrame, responses: DataFrame) -
 
     Only later responses will count. Otherwise the log, which keeps growing, would bring the old page back.
     """
-    held = screened(urls, queued, "url").selectExpr("url", "sha2(content, 256) AS digest", "stale_until AS noted")
-    served = screened(accepted_responses(responses), queued, "url").withColumn("digest", F.sha2("content", 256))
+    likely = partial(screened, wanted=queued, key="url", key_count=queued.count())
+    held = likely(urls).selectExpr("url", "sha2(content, 256) AS digest", "stale_until AS noted")
+    served = likely(accepted_responses(responses)).withColumn("digest", F.sha2("content", 256))
     last_served = served.groupBy("url", "digest").agg(F.max("fetched_at").alias("served_at"))
     both = held.join(last_served, ["url", "digest"], "left")
     return queued.join(both.selectExpr("url", "greatest(noted, served_at) AS stale_until"), "url", "left")
@@ -94,10 +101,11 @@ def with_stale_until(queued: DataFrame, urls: DataFrame, responses: DataFrame) -
 def accepted_responses(responses: DataFrame) -> DataFrame:
     """The responses that settle their URL, a missing body counting as empty, with the content to store."""
     accepted = responses.where(is_accepted("status")).fillna({"body": ""})
-    return _with_content(accepted)
+    return with_content(accepted)
 
 
-def _with_content(responses: DataFrame) -> DataFrame:
+def with_content(responses: DataFrame) -> DataFrame:
+    """Add what the URL table keeps of a body: all of a day or detail page, and nothing of any other."""
     return responses.withColumn("content", F.when(holds_events("url"), F.col("body")).otherwise(""))
 
 
@@ -105,31 +113,7 @@ def winning_responses(responses: DataFrame) -> DataFrame:
     """Per URL its first accepted response; status and body break ties, so that arrival order never does."""
     by_url = accepted_responses(responses).groupBy("url")
     winners = by_url.agg(F.min(F.struct("fetched_at", "status", "body")).alias("winner"))
-    return _with_content(winners.select("url", "winner.*"))
-
-
-def responses_for(pending: DataFrame, responses: DataFrame, hot: HotKeys) -> DataFrame:
-    """The accepted responses that count for the ``pending`` URLs. The other bodies are dropped where they are read."""
-    likely = screened(responses.where(is_accepted("status")), pending, "url")
-    matched = skew_join(likely, pending.select("url", "stale_until"), ["url"], spread_by=["fetched_at"], hot=hot)
-    return matched.where("stale_until IS NULL OR fetched_at > stale_until")
-
-
-def crawl_changes(
-    pending: DataFrame, known: DataFrame, responses: DataFrame, hot: HotKeys, base_url: str = BASE_URL
-) -> DataFrame:
-    """The rows that one crawl round changes or adds.
-
-    The ``pending`` URLs that have a winning response become downloaded, and its links are queued unless they
-    are ``known``. Links also come from the bodies that are not kept as content. ``hot`` are the URLs with
-    very many responses.
-    """
-    links = F.array_distinct(find_links("body", base_url).getField("link_url"))
-    winners = winning_responses(responses_for(pending, responses, hot)).select("url", "content", links.alias("links"))
-    fetched = materialize(winners.join(pending.select("url", "user_id", "stale_until"), "url"))
-    linked = fetched.selectExpr("explode(links) AS url", "user_id")
-    downloaded = fetched.selectExpr("url", "user_id", "true AS downloaded", "content", "stale_until")
-    return stack(downloaded, unseen_urls(linked, known))
+    return with_content(winners.select("url", "winner.*"))
 
 
 def refused_responses(responses: DataFrame) -> DataFrame:

@@ -5,13 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweek.operators.frames import null_safe_join, stack
+from tallyweek.operators.frames import null_safe_join, repeated, stack
 from tallyweek.operators.ordering import Totals
 from tallyweek.runtime.scratch import materialize
 
-# Copies of one row that a single task writes out.
-_COPIES_PER_CHUNK = 100_000
-
 
 def with_change_type(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     """Mark each row of ``after`` as inserted, updated or unchanged; null equals null."""
@@ -59,9 +56,4 @@ def missing_copies(stored: DataFrame, found: DataFrame) -> DataFrame:
     # When little was found, Spark runs this join below the count, so the stored table is not shuffled.
     overlap = null_safe_join(stored.groupBy(*columns).count(), found, columns, "left_semi")
     signed = stack(found.selectExpr(*columns, "count AS copies"), overlap.selectExpr(*columns, "-count AS copies"))
-    lacking = signed.groupBy(*columns).agg(F.sum("copies").alias("copies")).where("copies > 0")
-    chunks = lacking.selectExpr("*", f"explode(sequence(0, copies - 1, {_COPIES_PER_CHUNK})) AS made")
-    copies = chunks.repartition(*columns, "made").selectExpr(
-        *columns, f"explode(sequence(1, least(copies - made, {_COPIES_PER_CHUNK})))"
-    )
-    return copies.select(*columns)
+    return repeated(signed.groupBy(*columns).agg(F.sum("copies").alias("copies")), "copies").select(*columns)

@@ -5,10 +5,9 @@ page, where rows may be groups again. Pages are parsed once; groups are then fol
 joins that involve only the loading rows, and the events are attached in one last join.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweek.functions.links import (
@@ -19,9 +18,10 @@ from tallyweek.functions.links import (
     user_in_url,
 )
 from tallyweek.functions.markup import parse_change, rows_of_page
-from tallyweek.operators.frames import stack
+from tallyweek.operators.cycles import links_on_cycles
+from tallyweek.operators.frames import repeated, stack
 from tallyweek.operators.skew import hot_keys, skew_join
-from tallyweek.runtime.scratch import materialize_counted, materialize_with
+from tallyweek.runtime.scratch import materialize_step, materialize_with
 from tallyweek.site import BASE_URL
 
 EVENT_SCHEMA = (
@@ -32,15 +32,12 @@ EVENT_SCHEMA = (
 GROUP_SUFFIX = " events"
 _IS_EVENT = f"NOT endswith(rep_text, '{GROUP_SUFFIX}')"
 
-_VISIT_ID = ["page_url", "page_row", "loading_row"]
+_START = ["page_url", "page_row"]
+_VISIT = [*_START, "url", "parent_link"]
 
 
-def stored_pages(urls: DataFrame, first_user: int | None = None, last_user: int | None = None) -> DataFrame:
-    """(url, content) of the downloaded day and detail pages, optionally for an inclusive range of users."""
-    if first_user is not None:
-        urls = urls.where(F.col("user_id") >= first_user)
-    if last_user is not None:
-        urls = urls.where(F.col("user_id") <= last_user)
+def stored_pages(urls: DataFrame) -> DataFrame:
+    """(url, content) of the downloaded day and detail pages."""
     return urls.where(holds_events("url")).where("content IS NOT NULL").select("url", "content")
 
 
@@ -76,45 +73,74 @@ def loading_rows(rows: DataFrame, base_url: str = BASE_URL) -> DataFrame:
     return rows.where("load_url IS NOT NULL").select("url", "row_no", "link", detail_url)
 
 
+class Loaders:
+    """The ``loading_rows`` of all pages, for a ``GroupWalk`` to follow."""
+
+    def __init__(self, rows: DataFrame):
+        self.rows = rows
+
+    def whereabouts(self) -> Column:
+        """An aggregate over the url of some visits that helps ``of`` to find their pages."""
+        return F.lit(0)
+
+    def of(self, visits: DataFrame, whereabouts: object) -> DataFrame:
+        """At least the rows on the visited pages."""
+        return self.rows
+
+
 @dataclass(frozen=True)
 class GroupWalk:
-    """Every way in which some starting rows lead, through load URLs, to a page.
+    """The pages to which some starting rows lead through load URLs, and in how many ways.
+
+    ``visits`` has page_url and page_row of a starting row, the url it leads to, which may be missing, parent_link,
+    the own link of the row that loads it, and a number of ways. A page that is already on the way is not entered
+    again, so cycles end and no limit on depth is needed.
 
-    ``visits`` has one row per way: page_url and page_row of the starting row, the url it leads to, which
-    may be missing, and parent_link, the own link of the row that loads it. A page that is already on the
-    way is not entered again, so cycles end and no limit on depth is needed.
+    Pages that share the pages below them multiply the ways at every level. As soon as that shows, ways are counted
+    and no longer listed. Two ways can be counted as one only if the same pages are closed to them, so the cycles
+    are found, and a way forgets its pages whenever it takes a link from which none leads back.
     """
 
     visits: DataFrame
     visit_count: int
+    way_count: int
+    whereabouts: list
 
     @classmethod
-    def of(cls, start: DataFrame, loaders_for: Callable[[DataFrame], DataFrame]) -> "GroupWalk":
-        """Walk from the ``loading_rows`` in ``start``. ``loaders_for`` gives at least those of some visits' pages."""
-        level, size = _enter(start.selectExpr("*", "url AS page_url", "row_no AS page_row", "array(url) AS chain"))
-        visits, visit_count = level, size
-        while size:
-            hot = hot_keys(level, ["url"], size)
-            level, size = _enter(skew_join(level, loaders_for(level), ["url"], _VISIT_ID, hot=hot))
-            visits, visit_count = visits.unionByName(level), visit_count + size
-        return cls(visits, visit_count)
+    def of(cls, start: DataFrame, loaders: Loaders) -> "GroupWalk":
+        """Walk from the ``loading_rows`` in ``start``. The whereabouts of every level are kept."""
+        counts = ("coalesce(sum(ways), 0)", f"approx_count_distinct(xxhash64({', '.join(_VISIT)}), 0.1)")
+        figures = F.struct(*map(F.expr, counts), loaders.whereabouts())
+        first = ("url AS page_url", "row_no AS page_row", "array(url) AS chain", "1L AS ways", "true AS may_return")
+        entered, levels, cycles = _enter(start.selectExpr("*", *first)), [], None
+        while True:
+            level, size, (ways, distinct, whereabouts) = materialize_step(entered, figures)
+            levels.append((level, size, ways, whereabouts))
+            if not size:
+                tables, sizes, way_counts, places = zip(*levels)
+                return cls(stack(*tables).drop("chain"), sum(sizes), sum(way_counts), list(places))
+            if cycles is None and size > 2 * distinct:
+                cycles = links_on_cycles(loaders.rows.selectExpr("url AS source", "detail_url AS target"))
+            onward = _with_may_return(loaders.of(level, whereabouts), cycles)
+            entered = _enter(skew_join(level, onward, ["url"], _START, hot=hot_keys(level, ["url"], size)))
+            if cycles is not None:
+                entered = entered.groupBy(*_VISIT, "chain").agg(F.sum("ways").alias("ways"))
 
     def event_rows(self, rows: DataFrame, longest_page: int) -> DataFrame:
-        """The event rows of the visited pages, once per visit. A parent's link replaces the row's own.
+        """The event rows of the visited pages, once per way. A parent's link replaces the row's own.
 
-        A page is salted by its visits times its rows. ``longest_page`` is the most rows that any has.
+        A page is salted by its ways times its rows. ``longest_page`` is the most rows that any has.
         """
         members = rows.where(_IS_EVENT).selectExpr("url", "change_text", "rep_time", "rep_text", "link")
         lengths = members.groupBy("url").agg(F.count("*").alias("length"))
-        loads = self.visits.groupBy("url").count().join(lengths, "url")
-        hot = hot_keys(loads, ["url"], self.visit_count * longest_page, weight="count * length")
-        return skew_join(self.visits, members, ["url"], _VISIT_ID, hot=hot, expands=True).selectExpr(
-            "page_url",
-            "page_row",
-            "change_text",
-            "rep_time",
-            "rep_text",
-            "coalesce(nullif(parent_link, ''), link) AS link",
+        loads = self.visits.groupBy("url").agg(F.sum("ways").alias("ways")).join(lengths, "url")
+        hot = hot_keys(loads, ["url"], self.way_count * longest_page, weight="ways * length")
+        ways, spread_by = self.visits, _START
+        if self.way_count > self.visit_count:
+            fruitful = skew_join(ways, lengths.select("url"), ["url"], _START, hot=hot)
+            ways, spread_by = repeated(fruitful, "ways"), [*_START, "copy_no"]
+        return skew_join(ways, members, ["url"], [*spread_by, "parent_link"], hot=hot, expands=True).selectExpr(
+            *_START, "change_text", "rep_time", "rep_text", "coalesce(nullif(parent_link, ''), link) AS link"
         )
 
     def event_totals(self, rows: DataFrame) -> DataFrame:
@@ -122,21 +148,26 @@ class GroupWalk:
         by_page = rows.where(_IS_EVENT).groupBy("url")
         totals = by_page.agg(F.count("*").alias("events"), F.sum(parse_change("change_text")).alias("points"))
         hot = hot_keys(self.visits, ["url"], self.visit_count)
-        reached = skew_join(self.visits, totals, ["url"], _VISIT_ID, hot=hot).groupBy("page_url", "page_row")
-        return reached.agg(F.sum("events").alias("events"), F.sum("points").alias("points"))
-
-
-def _enter(loaders: DataFrame) -> tuple[DataFrame, int]:
-    """The visits that loading rows make, given the chain of pages that led to them, and their number."""
-    return materialize_counted(
-        loaders.where("NOT array_contains(chain, detail_url)").selectExpr(
-            "page_url",
-            "page_row",
-            "row_no AS loading_row",
-            "detail_url AS url",
-            "link AS parent_link",
-            "array_append(chain, detail_url) AS chain",
-        )
+        reached = skew_join(self.visits, totals, ["url"], _START, hot=hot).groupBy(*_START)
+        return reached.agg(F.expr("sum(ways * events) AS events"), F.expr("sum(ways * points) AS points"))
+
+
+def _with_may_return(loaders: DataFrame, cycles: DataFrame | None) -> DataFrame:
+    """Say whether the loaded page may lead back. While the ``cycles`` are not known, any may."""
+    if cycles is None:
+        return loaders.selectExpr("*", "true AS may_return")
+    returning = cycles.selectExpr("source AS url", "target AS detail_url", "true AS may_return")
+    return loaders.join(returning, ["url", "detail_url"], "left")
+
+
+def _enter(loaders: DataFrame) -> DataFrame:
+    """The visits that loading rows make, given the chain of pages that led to them."""
+    return loaders.where("NOT array_contains(chain, detail_url)").selectExpr(
+        *_START,
+        "detail_url AS url",
+        "link AS parent_link",
+        "IF(may_return, sort_array(array_append(chain, detail_url)), array(detail_url)) AS chain",
+        "ways",
     )
 
 
@@ -158,5 +189,5 @@ def page_events(pages: DataFrame, base_url: str = BASE_URL) -> DataFrame:
     """One row of ``EVENT_SCHEMA`` per event in ``pages``. Equal events stay: two like votes are two."""
     rows, longest_page = stored_rows(page_rows(pages))
     start = day_rows(rows)
-    walk = GroupWalk.of(loading_rows(start, base_url), lambda _: loading_rows(rows, base_url))
+    walk = GroupWalk.of(loading_rows(start, base_url), Loaders(loading_rows(rows, base_url)))
     return events_from(start, walk.event_rows(rows, longest_page)).drop("page_url")

@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyweek.operators.frames import partition_count
+
 # A key is never cut into slices smaller than this many rows.
 MIN_SLICE_ROWS = 50_000
 
@@ -27,7 +29,7 @@ def hot_keys(
     """
     if row_count is not None and row_count <= MIN_SLICE_ROWS:
         return {}
-    most = _SLICES_PER_PARTITION * _partition_count(rows)
+    most = _SLICES_PER_PARTITION * partition_count(rows)
     if weight is None:
         rows, weight = rows.sample(SAMPLE_FRACTION, seed=0), str(round(1 / SAMPLE_FRACTION))
     hashed = rows.select(F.xxhash64(*key).alias("hash"), F.expr(f"{weight} AS size"))
@@ -60,15 +62,11 @@ def skew_join(
     slices = _slices_of(key, hot)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by, F.spark_partition_id()), slices))
     if expands:
-        salted = salted.repartition(_partition_count(rows), *key, "_salt")
+        salted = salted.repartition(partition_count(rows), *key, "_salt")
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
     return salted.join(repeated, [*key, "_salt"], how).drop("_salt")
 
 
-def _partition_count(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _slices_of(key: Sequence[str], hot: HotKeys) -> Column:
     """The number of slices of a row's key. Spark searches a map in order, so a set screens the rows first."""
     key_hash = f"xxhash64({', '.join(key)})"

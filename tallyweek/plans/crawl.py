@@ -5,56 +5,40 @@ is none, and every step after that is stored as one change that holds only the r
 """
 
 from functools import partial
-from itertools import count, islice
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweek.functions.links import holds_events
 from tallyweek.operators import dump, facts, frontier, pages
 from tallyweek.operators.frames import stack
 from tallyweek.operators.merge import with_unchanged
-from tallyweek.operators.skew import hot_keys, skew_join
-from tallyweek.runtime.files import write_report
+from tallyweek.operators.responses import with_arrival
+from tallyweek.operators.skew import skew_join
+from tallyweek.plans.crawl_loop import crawl
+from tallyweek.runtime.files import run_together, size_of, write_report
 from tallyweek.runtime.scratch import materialize, output_folder
 from tallyweek.runtime.stages import run_once
 from tallyweek.site import BASE_URL, LAST_USER, MIN_REPUTATION
+from tallyweek.sources.bucketed import BucketedTable
 from tallyweek.sources.json_lines import read_json_table, write_json_table
-from tallyweek.sources.lines import read_dump_lines, read_start_lines, start_fingerprint
+from tallyweek.sources.lines import read_dump_lines, read_start_lines, start_bytes, start_fingerprint
 from tallyweek.sources.tables import SCHEMAS, SiteData, write_table
-from tallyweek.sources.versioned import KeyedTable
 from tallyweek.studies.crawl_health import unusable_detail_pages
 
-
-def started_url_table(spark: SparkSession, data_dir: str, out_dir: str) -> KeyedTable:
-    """The URL table kept in ``out_dir``, created on first use."""
-    table = SiteData(spark, out_dir).kept("crawl_urls")
-    if not table.exists():
-        table.start_from(_with_fetch_round(SiteData(spark, data_dir).table_or_empty("crawl_urls"), 0))
-    return table
+# What a pending URL takes up in the URL table's files.
+_PENDING_BYTES = 16
 
 
-def crawl(
-    table: KeyedTable, responses: DataFrame, report_dir: str, base_url: str = BASE_URL, max_rounds: int | None = None
-) -> None:
-    """Advance the URL table until no pending URL has a response, or for ``max_rounds``.
-
-    Only the responses of pending URLs are shuffled. After the first crawl round these are the URLs that the one
-    before added, since the other pending ones are known to have no page. Each crawl round is stored and
-    reported before the next begins, and a restart carries on from the last stored one.
-    """
-    changed, hot = table.read(), hot_keys(responses, ["url"])
-    pending, downloaded, finished = changed.selectExpr(*frontier.TALLIES, "coalesce(max(fetch_round), 0)").first()
-    for number in islice(count(finished + 1), max_rounds):
-        seen = Observation()
-        waiting, known = changed.where("NOT downloaded"), table.written_keys()
-        changes = _with_fetch_round(frontier.crawl_changes(waiting, known, responses, hot, base_url), number)
-        changed = table.upsert(changes.observe(seen, *map(F.expr, frontier.TALLIES)))
-        queued, settled = seen.get["pending_count"], seen.get["downloaded_count"]
-        pending, downloaded = pending + queued - settled, downloaded + settled
-        write_report(table.spark, report_dir, f"crawl_round_{number}", {"pending": pending, "downloaded": downloaded})
-        if not queued:
-            break
+def started_url_table(spark: SparkSession, data_dir: str, out_dir: str, more_bytes: int = 0) -> BucketedTable:
+    """The URL table kept in ``out_dir``, created on first use, with room for what a job may add to it."""
+    table, data = SiteData(spark, out_dir).kept_urls(), SiteData(spark, data_dir)
+    if table.exists():
+        table.make_room(more_bytes)
+    else:
+        table.make_room(data.byte_count("crawl_urls") + more_bytes)
+        table.start_from(data.table_or_empty("crawl_urls").selectExpr("*", "IF(downloaded, 0, NULL) AS fetch_round"))
+    return table
 
 
 def enqueue_start_urls(
@@ -65,11 +49,11 @@ def enqueue_start_urls(
     Lines that are no integer are listed in ``rejected_lines``.
     """
     out_dir = output_folder(spark, out_dir)
-    table = started_url_table(spark, data_dir, out_dir)
     lines = read_start_lines(spark, data_dir)
-    queued = frontier.unseen_urls(frontier.start_urls(lines, base_url), table.written_keys())
-    table.upsert(_with_fetch_round(queued, 0))
-    write_table(frontier.rejected_start_lines(lines), out_dir, "rejected_lines")
+    report = partial(write_table, frontier.rejected_start_lines(lines), out_dir, "rejected_lines")
+    start = partial(started_url_table, spark, data_dir, out_dir, start_bytes(spark, data_dir))
+    table, _ = run_together(spark, [start, report])
+    table.append(table.unknown(frontier.queued_once(frontier.start_urls(lines, base_url))))
     return table.read().select(*frontier.URL_COLUMNS)
 
 
@@ -87,11 +71,12 @@ def enqueue_user_range(
     """
     if first_user > last_user:
         raise ValueError("the first user must not lie after the last")
-    table = started_url_table(spark, data_dir, output_folder(spark, out_dir))
-    started = frontier.started_users(table.written_keys(), base_url)
+    more_bytes = (last_user - first_user + 1) * _PENDING_BYTES
+    table = started_url_table(spark, data_dir, output_folder(spark, out_dir), more_bytes)
+    started = frontier.started_users(table.keys(), base_url)
     started = materialize(started.where(F.col("user_id").between(first_user, last_user)))
     new_users = spark.range(first_user, last_user + 1).toDF("user_id").join(started, "user_id", "left_anti")
-    table.upsert(frontier.user_start_urls(new_users, base_url))
+    table.append(frontier.user_start_urls(new_users, base_url))
     return frontier.runs_between(started, first_user, last_user)
 
 
@@ -113,14 +98,14 @@ def reopen_changed_users(
     due = delivered.join(data.table_or_empty("site_users"), ["user_id", "reputation"], "left_anti")
     due, urls = materialize(due.select("user_id")), table.read()
 
-    added = frontier.unseen_urls(frontier.user_start_urls(due, base_url), table.written_keys())
+    added = table.unknown(frontier.user_start_urls(due, base_url))
     listings = urls.where("downloaded").where(~holds_events("url"))
     reopened = frontier.as_pending(skew_join(listings, due, ["user_id"], spread_by=["url"]))
     changed = materialize(
         stack(added.selectExpr("*", "'added' AS change_type"), reopened.selectExpr("*", "'reopened' AS change_type"))
     )
     table.upsert(frontier.with_stale_until(changed, urls, data.table_or_empty("crawl_responses")))
-    return with_unchanged(changed, urls.select(*frontier.URL_COLUMNS), "url")
+    return with_unchanged(table.aligned(changed), urls.select(*frontier.URL_COLUMNS), "url")
 
 
 def crawl_round(
@@ -131,11 +116,16 @@ def crawl_round(
     Responses that settle nothing are listed in ``refused_responses``.
     """
     out_dir = output_folder(spark, out_dir)
-    responses = SiteData(spark, data_dir).table("crawl_responses")
-    table = started_url_table(spark, data_dir, out_dir)
-    write_table(frontier.refused_responses(responses), out_dir, "refused_responses")
-    crawl(table, responses, out_dir, base_url, max_rounds=1)
-    return table.read().select(*frontier.URL_COLUMNS)
+    data = SiteData(spark, data_dir)
+    responses = data.table("crawl_responses")
+
+    def advance() -> DataFrame:
+        table = started_url_table(spark, data_dir, out_dir, data.byte_count("crawl_responses"))
+        crawl(table, with_arrival(responses), out_dir, base_url, max_rounds=1)
+        return table.read().select(*frontier.URL_COLUMNS)
+
+    report = partial(write_table, frontier.refused_responses(responses), out_dir, "refused_responses")
+    return run_together(spark, [advance, report])[0]
 
 
 def crawl_until_done(
@@ -151,8 +141,9 @@ def crawl_until_done(
     """
     out_dir = output_folder(spark, out_dir)
     responses_path = responses_path or SiteData(spark, data_dir).path("crawl_responses")
-    table = started_url_table(spark, data_dir, out_dir)
-    crawl(table, spark.read.schema(SCHEMAS["crawl_responses"]).parquet(responses_path), out_dir, base_url)
+    table = started_url_table(spark, data_dir, out_dir, size_of(spark, responses_path))
+    responses = spark.read.schema(SCHEMAS["crawl_responses"]).parquet(responses_path)
+    crawl(table, with_arrival(responses), out_dir, base_url)
     return table.read().select(*frontier.URL_COLUMNS, "fetch_round")
 
 
@@ -174,8 +165,8 @@ def export_reputation_events(
     ``first_user`` and ``last_user`` limit the export to the pages that those users' crawls found.
     """
     out_dir = output_folder(spark, out_dir)
-    urls = SiteData(spark, data_dir).table("crawl_urls")
-    write_page_events(pages.stored_pages(urls, first_user, last_user), out_dir, base_url)
+    urls = SiteData(spark, data_dir).urls_of_users(first_user, last_user)
+    write_page_events(pages.stored_pages(urls), out_dir, base_url)
     return read_json_table(spark, out_dir, "Reps")
 
 
@@ -247,7 +238,3 @@ def discover_links(spark: SparkSession, data_dir: str, base_url: str = BASE_URL)
 def parse_page_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the stored day and detail pages into a table of their raw rows."""
     return pages.page_rows(pages.stored_pages(SiteData(spark, data_dir).table("crawl_urls")))
-
-
-def _with_fetch_round(urls: DataFrame, number: int) -> DataFrame:
-    return urls.selectExpr("*", f"IF(downloaded, {number}, NULL) AS fetch_round")

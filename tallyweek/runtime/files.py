@@ -20,6 +20,12 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as an absolute one that names its file system."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = locate(spark, path)
     return file_system.exists(location)
@@ -42,6 +48,11 @@ def extent(spark: SparkSession, path: str) -> Extent:
     return Extent(summary.getFileCount(), summary.getLength())
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes at or under ``path``, 0 if it does not exist."""
+    return extent(spark, path).byte_count if exists(spark, path) else 0
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in ascending order."""
     file_system, location = locate(spark, pattern)

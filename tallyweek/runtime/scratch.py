@@ -16,7 +16,7 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallyweek.runtime.files import locate
+from tallyweek.runtime.files import extent, locate
 
 log = logging.getLogger(__name__)
 
@@ -79,18 +79,23 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and return a scan of it."""
+def materialize(rows: DataFrame, by: str | None = None) -> DataFrame:
+    """Compute ``rows`` once into a scratch table, optionally partitioned ``by`` a column, and return a scan of it."""
     spark = rows.sparkSession
     path = scratch_path(spark)
     with freeing_shuffles(spark):
-        rows.write.parquet(path)
+        rows.write.parquet(path, partitionBy=by)
     table = spark.read.schema(rows.schema).parquet(path)
     _paths[table] = path
     _stored_in_block.get([]).append(table)
     return table
 
 
+def stored_bytes(table: DataFrame) -> int:
+    """The size of the files of a table that ``materialize`` returned."""
+    return extent(table.sparkSession, _paths[table]).byte_count
+
+
 def release(*tables: DataFrame) -> None:
     """Delete tables that ``materialize`` returned and that nothing will read again. Others are left alone."""
     for table in tables:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweek.operators.frames import small_frame, stack
-from tallyweek.runtime.files import is_file, matching
+from tallyweek.runtime.files import is_file, matching, size_of
 from tallyweek.runtime.scratch import materialize
 from tallyweek.runtime.stages import fingerprint
 from tallyweek.sources.tables import SCHEMAS, SiteData
@@ -60,6 +60,11 @@ def read_start_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_lines(spark, f"{folder}/user_ids.txt")
 
 
+def start_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of what ``read_start_lines`` reads."""
+    return SiteData(spark, folder).byte_count("start_lines") or size_of(spark, f"{folder}/user_ids.txt")
+
+
 def dump_fingerprint(spark: SparkSession, source: str, table: str) -> str:
     """Changes when what ``read_dump_lines`` reads does."""
     data = SiteData(spark, source)

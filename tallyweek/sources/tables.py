@@ -8,14 +8,16 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyweek.functions.links import url_shard
+from tallyweek.functions.links import url_shard, user_shard
 from tallyweek.operators import facts
 from tallyweek.operators.frames import small_frame
-from tallyweek.runtime.files import exists
+from tallyweek.runtime.files import exists, size_of
 from tallyweek.runtime.stages import fingerprint
 from tallyweek.site import FIRST_WEEK_START
+from tallyweek.sources.bucketed import BucketedTable
 from tallyweek.sources.versioned import AppendTable, KeyedTable
 
 SCHEMAS = {
@@ -83,38 +85,62 @@ class SiteData:
     def kept_path(self, name: str) -> str:
         return f"{self.data_dir}/{name}"
 
-    def kept(self, name: str) -> KeyedTable | AppendTable:
+    def kept(self, name: str) -> KeyedTable | AppendTable | BucketedTable:
         """The folder's own, changeable copy of a table. It may not exist yet."""
+        if name == "crawl_urls":
+            return self.kept_urls()
         schema, key = _VERSIONED[name]
         if key is None:
             return AppendTable(self.spark, self.kept_path(name), schema)
-        shard = url_shard("url") if name == "crawl_urls" else None
-        return KeyedTable(self.spark, self.kept_path(name), schema, key, shard, null_keys=False)
+        return KeyedTable(self.spark, self.kept_path(name), schema, key, null_keys=False)
+
+    def kept_urls(self) -> BucketedTable:
+        """The kept URL table: in buckets by URL for the crawl, and within them in ranges of users for the export.
+
+        The few URLs that name another user than their own come last, where they do not widen the others' shards.
+        """
+        schema, (key,) = _VERSIONED["crawl_urls"]
+        shard = url_shard(key)
+        order = [shard != user_shard("user_id"), F.col("user_id")]
+        return BucketedTable(self.spark, self.kept_path("crawl_urls"), schema, key, ["user_id"], order, shard)
 
     def fingerprint(self, name: str) -> str:
         """Changes when the delivered table or the folder's own copy does."""
         return fingerprint(self.spark, self.path(name), self.kept_path(name))
 
+    def byte_count(self, name: str) -> int:
+        """The size of a table's files, or of the folder's own copy if that is larger."""
+        return max(size_of(self.spark, path) for path in (self.path(name), self.kept_path(name)))
+
     def has(self, name: str) -> bool:
         return exists(self.spark, self.path(name)) or self._kept_rows(name) is not None
 
     def table(self, name: str) -> DataFrame:
-        kept = self._kept_rows(name)
-        if kept is None:
-            return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
-        return kept.to(StructType.fromDDL(SCHEMAS[name]))
+        return self._rows(name)
+
+    def urls_of_users(self, first_user: int | None = None, last_user: int | None = None) -> DataFrame:
+        """The URLs of an inclusive range of users. Of a kept table, little more than these is read."""
+        limits = [f"user_id {sign} {end:d}" for sign, end in ((">=", first_user), ("<=", last_user)) if end is not None]
+        wanted = " AND ".join(limits) or "true"
+        return self._rows("crawl_urls", wanted).where(wanted)
 
     def table_or_empty(self, name: str) -> DataFrame:
         """For jobs that update a table, and so can also begin one."""
         return self.table(name) if self.has(name) else small_frame(self.spark, [], SCHEMAS[name])
 
-    def _kept_rows(self, name: str) -> DataFrame | None:
+    def _rows(self, name: str, wanted: str = "true") -> DataFrame:
+        kept = self._kept_rows(name, wanted)
+        if kept is None:
+            return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        return kept.to(StructType.fromDDL(SCHEMAS[name]))
+
+    def _kept_rows(self, name: str, wanted: str = "true") -> DataFrame | None:
         path = self.kept_path(name)
         if name not in _VERSIONED:
             complete = exists(self.spark, f"{path}/_SUCCESS")
             return self.spark.read.schema(SCHEMAS[name]).parquet(path) if complete else None
         if exists(self.spark, path) and (table := self.kept(name)).exists():
-            return table.read()
+            return table.read(wanted)
         return None
 
     def users(self) -> DataFrame:

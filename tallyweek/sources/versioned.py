@@ -8,7 +8,7 @@ A table may have a shard: an expression that puts rows which change together, su
 side in its files. ``near`` then reads only the shards that a batch touches.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,8 +17,9 @@ from pyspark.sql.types import StructType
 
 from tallyweek.operators.frames import null_safe_join, small_frame, stack
 from tallyweek.runtime.files import extent, matching
+from tallyweek.runtime.scratch import materialize_with
 
-_WHOLE = "whole"
+WHOLE = "whole"
 _CHANGES = "changes"
 
 # Holds the rows of all versions from the one that its label numbers.
@@ -31,26 +32,29 @@ COMPACT_AFTER = 32
 _SHARDS = 4096
 
 # Parquet skips pages by their statistics, so small ones let a read skip more.
-_PAGE_ROWS = 1_000
+PAGE_OPTIONS = {"parquet.page.row.count.limit": 1_000}
+WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
 
 
-class _Version(NamedTuple):
+class Version(NamedTuple):
     path: str
     number: int
     kind: str
     label: str
 
     @classmethod
-    def at(cls, path: str) -> "_Version":
+    def at(cls, path: str) -> "Version":
         number, kind, label = path.rpartition("/v")[2].split("_", 2)
         return cls(path, int(number), kind, label)
 
     @property
     def covers_from(self) -> int:
-        return 0 if self.kind == _WHOLE else int(self.label) if self.kind == _MERGED else self.number
+        return 0 if self.kind == WHOLE else int(self.label) if self.kind == _MERGED else self.number
 
 
-class _VersionedTable:
+class VersionedTable:
+    """The versions of one table. Subclasses say how a change is made and what it does to earlier rows."""
+
     def __init__(self, spark: SparkSession, path: str, schema: str, shard: Column | None = None):
         self.spark = spark
         self.path = path
@@ -59,8 +63,8 @@ class _VersionedTable:
         self._schema = f"{schema}, _version bigint, _removed boolean, _shard int"
         folders = f"{path}/v[0-9]*_*_*"
         markers = matching(spark, f"{folders}/_SUCCESS")
-        self._versions = [_Version.at(marker.removesuffix("/_SUCCESS")) for marker in markers]
-        self._last_number = max((_Version.at(folder).number for folder in matching(spark, folders)), default=0)
+        self._versions = [Version.at(marker.removesuffix("/_SUCCESS")) for marker in markers]
+        self._last_number = max((Version.at(folder).number for folder in matching(spark, folders)), default=0)
 
     def exists(self) -> bool:
         return bool(self._versions)
@@ -78,18 +82,18 @@ class _VersionedTable:
         """Create the table with these rows; with ``again``, they may also take the place of all earlier ones."""
         if self.exists() and not again:
             raise FileExistsError(f"the table {self.path} has been started already")
-        self._write(self._own_columns(rows), _WHOLE, "start")
+        self._write(self._own_columns(rows), WHOLE, "start")
 
-    def read(self) -> DataFrame:
-        return self._current("true")
+    def read(self, wanted: Column | str = "true") -> DataFrame:
+        """The current rows, or those that meet a condition which also holds for whatever removed such rows."""
+        return self._current(wanted)
 
     def near(self, rows: DataFrame, *shards: Column) -> DataFrame:
         """The table's rows in the shards of ``rows``, or in those that the expressions give for them."""
         numbers = F.explode(F.array(*map(_wrapped, shards or [self._shard])))
-        touched = [str(number) for (number,) in rows.select(numbers).distinct().collect()]
-        return self._current(f"_shard IN ({', '.join(touched)}) OR _shard IS NULL" if touched else "false")
+        return self.read(in_shards([number for (number,) in rows.select(numbers).distinct().collect()]))
 
-    def _current(self, wanted: str) -> DataFrame:
+    def _current(self, wanted: Column | str) -> DataFrame:
         return self._scan(self._live()).where(wanted).selectExpr(*self.columns)
 
     def _own_columns(self, rows: DataFrame) -> DataFrame:
@@ -99,9 +103,15 @@ class _VersionedTable:
     def _store(self, changes: DataFrame, label: str | None) -> DataFrame:
         version = next((version for version in self._versions if version.label == label), None)
         version = version or self._write(changes, _CHANGES, label or "change")
+        self._tidy()
+        return self._added(version).selectExpr(*self.columns)
+
+    def _added(self, version: Version) -> DataFrame:
+        return self._scan([version]).where("_removed IS NULL")
+
+    def _tidy(self) -> None:
         if len(self._live()) > COMPACT_AFTER:
             self._compact()
-        return self._scan([version]).where("_removed IS NULL").selectExpr(*self.columns)
 
     def _compact(self) -> None:
         """Merge the later half of the versions, and earlier ones while they are no larger than that.
@@ -115,27 +125,33 @@ class _VersionedTable:
         if first:
             self._write(self._clustered(self._scan(live[first:])), _MERGED, str(live[first].covers_from))
         else:
-            self._write(self._clustered(self.read()), _WHOLE, "compacted")
+            self._merge_all()
+
+    def _merge_all(self) -> None:
+        self._write(self._clustered(self.read()), WHOLE, "compacted")
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
-        if self._shard is None:
-            return rows
-        return rows.withColumn("_shard", _wrapped(self._shard)).hint("rebalance", "_shard")
+        return rows if self._shard is None else self._with_shard(rows).hint("rebalance", "_shard")
 
-    def _write(self, rows: DataFrame, kind: str, label: str) -> _Version:
+    def _with_shard(self, rows: DataFrame) -> DataFrame:
+        return rows if self._shard is None else rows.withColumn("_shard", _wrapped(self._shard))
+
+    def _write(self, rows: DataFrame, kind: str, label: str) -> Version:
         self._last_number += 1
-        version = _Version.at(f"{self.path}/v{self._last_number:09d}_{kind}_{label}")
-        options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+        version = Version.at(f"{self.path}/v{self._last_number:09d}_{kind}_{label}")
         if kind != _MERGED:
             rows = rows.withColumn("_version", F.lit(version.number).cast("bigint"))
-        if self._shard is not None:
-            rows = rows.withColumn("_shard", _wrapped(self._shard)).sortWithinPartitions("_shard")
-            options["parquet.page.row.count.limit"] = _PAGE_ROWS
-        rows.write.options(**options).parquet(version.path)
+        self._save(rows, version)
         self._versions.append(version)
         return version
 
-    def _live(self) -> list[_Version]:
+    def _save(self, rows: DataFrame, version: Version) -> None:
+        writer = rows.write
+        if self._shard is not None:
+            writer = self._with_shard(rows).sortWithinPartitions("_shard").write.options(**PAGE_OPTIONS)
+        writer.options(**WRITE_OPTIONS).parquet(version.path)
+
+    def _live(self) -> list[Version]:
         """The versions that no later one covers, oldest first."""
         live = []
         for version in reversed(self._versions):
@@ -143,17 +159,33 @@ class _VersionedTable:
                 live.append(version)
         return live[::-1]
 
-    def _scan(self, versions: Sequence[_Version]) -> DataFrame:
+    def _scan(self, versions: Sequence[Version]) -> DataFrame:
         if not versions:
             return small_frame(self.spark, [], self._schema)
         return self.spark.read.schema(self._schema).parquet(*(version.path for version in versions))
 
 
+def shard_numbers(shard: Column, wanted: Column | None = None) -> Column:
+    """An aggregate that lists the shards of all rows, or of the ``wanted`` ones."""
+    return F.collect_set(_wrapped(shard) if wanted is None else F.when(wanted, _wrapped(shard)))
+
+
+def in_shards(numbers: Collection[int]) -> str:
+    """The condition for ``read`` that picks these shards."""
+    return f"_shard IN ({', '.join(map(str, sorted(numbers)))}) OR _shard IS NULL" if numbers else "false"
+
+
+def materialize_sharded(rows: DataFrame, shard: Column) -> tuple[DataFrame, str]:
+    """Store a batch, and learn on the way the condition that picks its shards. Unlike ``near``, that takes no job."""
+    stored, numbers = materialize_with(rows, shard_numbers(shard))
+    return stored, in_shards(numbers)
+
+
 def _wrapped(shard: Column) -> Column:
     return F.coalesce(F.pmod(shard, F.lit(_SHARDS)), F.lit(-1)).cast("int")
 
 
-class AppendTable(_VersionedTable):
+class AppendTable(VersionedTable):
     """A table that only grows."""
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
@@ -161,7 +193,7 @@ class AppendTable(_VersionedTable):
         return self._store(self._own_columns(rows), label)
 
 
-class KeyedTable(_VersionedTable):
+class KeyedTable(VersionedTable):
     """A table in which later rows replace all earlier rows with their key. Null keys equal each other.
 
     If no change has a null key, ``null_keys`` can be turned off, which lets later joins on the key reuse the
@@ -181,9 +213,9 @@ class KeyedTable(_VersionedTable):
         self.key = list(key)
         self._null_keys = null_keys
 
-    def _current(self, wanted: str) -> DataFrame:
-        rows = self._scan([version for version in self._live() if version.kind == _WHOLE]).where(wanted)
-        versions = [version for version in self._live() if version.kind != _WHOLE]
+    def _current(self, wanted: Column | str) -> DataFrame:
+        rows = self._scan([version for version in self._live() if version.kind == WHOLE]).where(wanted)
+        versions = [version for version in self._live() if version.kind != WHOLE]
         if versions:
             changes = self._scan(versions).where(wanted)
             if self._null_keys:
@@ -196,10 +228,6 @@ class KeyedTable(_VersionedTable):
             rows = untouched.unionByName(changes.where("_removed IS NULL"))
         return rows.selectExpr(*self.columns)
 
-    def written_keys(self) -> DataFrame:
-        """The keys in the table's files, with repeats and removed ones: a plain scan, unlike ``read``."""
-        return self._scan(self._live()).select(*self.key)
-
     def upsert(self, rows: DataFrame, label: str | None = None, removed: DataFrame | None = None) -> DataFrame:
         """Store rows in place of those with their keys and return a scan of them.
 

@@ -1,11 +1,11 @@
 """Streams of fetch responses that keep the URL table and the event table current.
 
 Both tables remember which response a page came from. A later batch replaces it only with one that sorts
-first, so neither the order of arrival nor a repeated delivery changes the outcome. The tables are sharded by
-the user in the URL, and a batch reads only the shards that it touches.
+first, so neither the order of arrival nor a repeated delivery changes the outcome. The state is bucketed by
+URL, so only a batch is ever shuffled, and sharded by the user in the URL, so a batch reads only what it touches.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweek.functions.links import find_links, holds_events, is_detail_page, url_shard
@@ -14,10 +14,12 @@ from tallyweek.operators import frontier, pages
 from tallyweek.operators.frames import stack
 from tallyweek.operators.skew import skew_join
 from tallyweek.plans.crawl import started_url_table
-from tallyweek.runtime.scratch import materialize, output_folder
+from tallyweek.runtime.files import run_together
+from tallyweek.runtime.scratch import materialize, materialize_step, output_folder, release
 from tallyweek.site import BASE_URL
+from tallyweek.sources.bucketed import BucketedTable
 from tallyweek.sources.tables import SiteData
-from tallyweek.sources.versioned import AppendTable, KeyedTable
+from tallyweek.sources.versioned import AppendTable, KeyedTable, in_shards, materialize_sharded, shard_numbers
 from tallyweek.streaming.runner import BATCHES, catch_up, read_stream
 
 _PAGE_SCHEMA = (
@@ -33,17 +35,17 @@ def stream_frontier_updates(
 ) -> DataFrame:
     """Mark URLs downloaded and queue the links in their pages as responses arrive; return the URL table."""
     out_dir = output_folder(spark, out_dir)
-    table = started_url_table(spark, data_dir, out_dir)
+    table = started_url_table(spark, data_dir, out_dir, SiteData(spark, data_dir).byte_count("crawl_responses"))
 
     def store(responses: DataFrame, label: str) -> None:
-        table.upsert(url_changes(table, responses, base_url), label)
+        table.upsert(url_changes(table, responses, base_url), label, "replaced")
 
     stream = read_stream(spark, data_dir, "crawl_responses", out_dir, batches)
     return catch_up(stream, table, store).select(*frontier.URL_COLUMNS)
 
 
-def url_changes(table: KeyedTable, responses: DataFrame, base_url: str = BASE_URL) -> DataFrame:
-    """The rows of the kept URL table that a batch of responses changes or adds.
+def url_changes(table: BucketedTable, responses: DataFrame, base_url: str = BASE_URL) -> DataFrame:
+    """The rows of the kept URL table that a batch of responses changes or adds, each with what it ``replaced``.
 
     Responses for URLs that were downloaded without a stream, and so have no fetched_at, do not count.
     """
@@ -51,8 +53,9 @@ def url_changes(table: KeyedTable, responses: DataFrame, base_url: str = BASE_UR
     told = F.array_prepend(find_links("body", base_url).getField("link_url"), F.col("url"))
     mentions = frontier.accepted_responses(responses).select("*", F.posexplode(told).alias("place", "about"))
     response = f"IF(place = 0, {_RESPONSE}, NULL) AS response"
-    mentions = materialize(mentions.selectExpr("url", "about", "fetched_at", "user_id AS finder", response))
-    stored = table.near(mentions, url_shard("about"))
+    mentions = mentions.selectExpr("url", "about", "fetched_at", "user_id AS finder", response)
+    mentions, shards = materialize_sharded(mentions, url_shard("about"))
+    stored = materialize(table.lookup(mentions.selectExpr("about AS url"), shards))
     limits = stored.selectExpr("url", "stale_until", "downloaded AND fetched_at IS NULL AS is_closed")
     news = (
         skew_join(mentions, limits, ["url"], ["about", "fetched_at"], "left")
@@ -77,6 +80,7 @@ def url_changes(table: KeyedTable, responses: DataFrame, base_url: str = BASE_UR
         "best.*",
         "is_new OR discovered AS discovered",
         "stale_until",
+        "IF(is_new, NULL, struct(url, user_id)) AS replaced",
     )
 
 
@@ -85,9 +89,10 @@ def stream_page_events(
 ) -> DataFrame:
     """Extract events while pages arrive, whether a detail page comes before or after the page that loads it."""
     out_dir = output_folder(spark, out_dir)
-    tables = LiveEvents(spark, out_dir, base_url)
+    tables, data = LiveEvents(spark, out_dir, base_url), SiteData(spark, data_dir)
+    tables.parsed.make_room(data.byte_count("crawl_urls") + data.byte_count("crawl_responses"))
     if not tables.events.exists():
-        tables.start_from(pages.stored_pages(SiteData(spark, data_dir).table_or_empty("crawl_urls")))
+        tables.start_from(pages.stored_pages(data.table_or_empty("crawl_urls")))
     responses = read_stream(spark, data_dir, "crawl_responses", out_dir, batches).where(holds_events("url"))
     return catch_up(responses, tables.events, tables.add_responses).drop("page_url")
 
@@ -101,38 +106,68 @@ class LiveEvents:
     """
 
     def __init__(self, spark: SparkSession, folder: str, base_url: str = BASE_URL):
-        self.base_url = base_url
-        self.parsed = KeyedTable(spark, f"{folder}/live_pages", _PAGE_SCHEMA, ["url"], url_shard("url"))
-        self.needs = AppendTable(spark, f"{folder}/live_needs", "page_url string, url string", url_shard("url"))
+        self.base_url, shard = base_url, url_shard("url")
+        self.parsed = BucketedTable(spark, f"{folder}/live_pages", _PAGE_SCHEMA, "url", order=[shard], shard=shard)
+        self.needs = AppendTable(spark, f"{folder}/live_needs", "page_url string, url string", shard)
         self.events = KeyedTable(spark, f"{folder}/live_events", f"page_url string, {pages.EVENT_SCHEMA}", ["page_url"])
 
     def start_from(self, stored: DataFrame) -> None:
         """Begin with pages downloaded earlier. Having no fetched_at, they sort before any response."""
         if not self.parsed.exists():
             self.parsed.start_from(pages.with_rows(stored).drop("content"))
-        self.events.start_from(self._events_of(pages.day_rows(pages.unfold_rows(self.parsed.read())), "start"))
+        self.events.start_from(self._events_of(pages.day_rows(pages.unfold_rows(self.parsed.read())), "start")[0])
 
     def add_responses(self, responses: DataFrame, label: str) -> None:
-        winners = materialize(frontier.winning_responses(responses))
-        better = winners.join(self.parsed.near(winners).selectExpr("url", f"{_RESPONSE} AS held"), "url", "left")
-        arrived = self.parsed.upsert(pages.with_rows(better.where(f"held IS NULL OR {_RESPONSE} < held")), label)
+        winners, shards = materialize_sharded(frontier.winning_responses(responses).drop("body"), url_shard("url"))
+        held = self.parsed.lookup(winners, shards).selectExpr("url", f"{_RESPONSE} AS held")
+        better = self.parsed.aligned(winners).join(held, "url", "left").where(f"held IS NULL OR {_RESPONSE} < held")
+        arrived = self.parsed.upsert(pages.with_rows(better), label, "IF(held IS NULL, NULL, struct(url))")
 
-        needing = skew_join(self.needs.near(arrived), arrived.select("url"), ["url"], ["page_url"])
+        needing = self.needs.read(shards).join(arrived, "url", "left_semi")
         stale = stack(arrived.where(~is_detail_page("url")).select("url"), needing.selectExpr("page_url AS url"))
-        stale = materialize(stale.distinct())
-        events = self._events_of(materialize(self._rows_of(stale)), label)
+        stale, shards = materialize_sharded(stale.distinct(), url_shard("url"))
+        events, members = self._events_of(materialize(pages.unfold_rows(self.parsed.lookup(stale, shards))), label)
         self.events.upsert(events, label, removed=stale.toDF("page_url"))
+        release(members)
 
-    def _rows_of(self, urls: DataFrame) -> DataFrame:
-        """The rows of the stored pages with these URLs. No other page is unfolded."""
-        return pages.unfold_rows(self.parsed.near(urls).join(urls.select("url").distinct(), "url"))
+    def _events_of(self, start: DataFrame, label: str) -> tuple[DataFrame, DataFrame]:
+        """The current events of the day pages with these rows, and the stored rows of the pages behind them.
 
-    def _events_of(self, start: DataFrame, label: str) -> DataFrame:
-        """The current events of the day pages with these rows. What they need is noted on the way."""
+        What the day pages need is noted on the way.
+        """
+        loaders = _StoredLoaders(self.parsed, self.base_url)
+        walk = pages.GroupWalk.of(pages.loading_rows(start, self.base_url), loaders)
+        shards = in_shards({shard for kinds in walk.whereabouts for kind in kinds for shard in kind})
+        behind = pages.unfold_rows(self.parsed.lookup(walk.visits, shards))
+        writes = [lambda: pages.stored_rows(behind), lambda: self.needs.append(walk.visits, label)]
+        (members, longest_page), _ = run_together(self.parsed.spark, writes)
+        return pages.events_from(start, walk.event_rows(members, longest_page)), members
 
-        def loaders_for(visits: DataFrame) -> DataFrame:
-            return pages.loading_rows(self._rows_of(visits), self.base_url)
 
-        walk = pages.GroupWalk.of(pages.loading_rows(start, self.base_url), loaders_for)
-        self.needs.append(walk.visits, label)
-        return pages.events_from(start, walk.event_rows(*pages.stored_rows(self._rows_of(walk.visits))))
+class _StoredLoaders(pages.Loaders):
+    """Few detail pages load others, so their loading rows are fetched once per shard and serve every level.
+
+    Most day pages do, but hardly any is ever loaded. Those are looked up one by one.
+    """
+
+    def __init__(self, parsed: BucketedTable, base_url: str):
+        self._parsed, self._base_url, self._shards, self._fetched = parsed, base_url, set(), []
+        super().__init__(self._loading_rows(parsed.read()))
+
+    def whereabouts(self) -> Column:
+        is_detail, shard = is_detail_page("url"), url_shard("url")
+        return F.struct(shard_numbers(shard, is_detail), shard_numbers(shard, ~is_detail))
+
+    def of(self, visits: DataFrame, whereabouts: tuple[list[int], list[int]]) -> DataFrame:
+        (detail_shards, day_shards), is_detail = whereabouts, is_detail_page("url")
+        if lacking := set(detail_shards) - self._shards:
+            details = self._parsed.read(F.expr(in_shards(lacking)) & is_detail)
+            self._fetched.append(materialize_step(self._loading_rows(details))[0])
+            self._shards |= lacking
+        if not day_shards:
+            return stack(*self._fetched)
+        days = self._parsed.lookup(visits.where(~is_detail), in_shards(day_shards))
+        return stack(*self._fetched, self._loading_rows(days))
+
+    def _loading_rows(self, parsed: DataFrame) -> DataFrame:
+        return pages.loading_rows(pages.unfold_rows(parsed), self._base_url)

@@ -42,7 +42,7 @@ def group_totals(urls: DataFrame, base_url: str = BASE_URL) -> DataFrame:
         parse_integer(F.regexp_extract("rep_text", _STATED_EVENTS, 1)).alias("stated_events"),
         parse_change("change_text").alias("stated_delta"),
     )
-    walk = pages.GroupWalk.of(pages.loading_rows(groups, base_url), lambda _: pages.loading_rows(rows, base_url))
+    walk = pages.GroupWalk.of(pages.loading_rows(groups, base_url), pages.Loaders(pages.loading_rows(rows, base_url)))
     found = walk.event_totals(rows).toDF("url", "row_no", "found_events", "found_delta")
     both = stated.join(found, ["url", "row_no"], "left").fillna(0, ["found_events", "found_delta"])
     return both.selectExpr("*", "stated_events <=> found_events AND stated_delta <=> found_delta AS agrees")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrameWriter, SparkSession
 
 from tallyweek.operators import skew
 from tests.odd_site import odd_tables
-from tests.support import Site
+from tests.support import Site, scans_of
 
 # The tests spend their time on starting jobs, not on rows. None of these settings changes a plan.
 _FOR_MANY_TINY_JOBS = {
@@ -21,6 +21,8 @@ _FOR_MANY_TINY_JOBS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_PARQUET_WRITES = ("parquet", "saveAsTable")
+
 
 def pytest_addoption(parser):
     parser.addoption("--tables", default="sf0.001", help="the folder in TEST_DATA_DIR that jobs are checked on")
@@ -115,16 +117,43 @@ def stop_at_write(monkeypatch):
 
     @contextmanager
     def stopping(pattern: str, committed: bool = False):
-        write = DataFrameWriter.parquet
+        def stoppable(write):
+            def write_and_stop(writer, target, *arguments, **options):
+                if not re.search(pattern, options.get("path", target)):
+                    return write(writer, target, *arguments, **options)
+                writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", committed)
+                write(writer, target, *arguments, **options)
+                raise InterruptedError("stopped for the test")
 
-        def write_and_stop(writer, path, *arguments, **options):
-            if not re.search(pattern, path):
-                return write(writer, path, *arguments, **options)
-            write(writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", committed), path)
-            raise InterruptedError("stopped for the test")
+            return write_and_stop
 
         with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
-            patch.setattr(DataFrameWriter, "parquet", write_and_stop)
+            for method in _PARQUET_WRITES:
+                patch.setattr(DataFrameWriter, method, stoppable(getattr(DataFrameWriter, method)))
             yield
 
     return stopping
+
+
+@pytest.fixture
+def without_broadcasts(settings):
+    """Plan every join as for large tables, and once and for all."""
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    settings("spark.sql.adaptive.enabled", False)
+
+
+@pytest.fixture
+def written(monkeypatch) -> list:
+    """The file scans behind every Parquet write from now on."""
+    scans = []
+
+    def recorded(write):
+        def record_and_write(writer, *arguments, **options):
+            scans.extend(scans_of(writer._df))
+            return write(writer, *arguments, **options)
+
+        return record_and_write
+
+    for method in _PARQUET_WRITES:
+        monkeypatch.setattr(DataFrameWriter, method, recorded(getattr(DataFrameWriter, method)))
+    return scans

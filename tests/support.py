@@ -109,6 +109,28 @@ def plan_text(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+Scan = namedtuple("Scan", "location columns is_shuffled")
+
+
+def scans_of(rows: DataFrame) -> list[Scan]:
+    """The plan's file scans, and whether their rows are shuffled before they meet those of another table.
+
+    Adaptive execution must be off.
+    """
+
+    def below(node) -> list[Scan]:
+        if node.nodeName().startswith("Scan parquet"):
+            location = node.relation().location().rootPaths().mkString(" ")
+            return [Scan(location, set(node.requiredSchema().fieldNames()), False)]
+        children = node.children()
+        scans = [scan for number in range(children.size()) for scan in below(children.apply(number))]
+        is_one_table = len({scan.location.partition("/v0")[0] for scan in scans}) == 1
+        moves = is_one_table and node.nodeName().endswith("Exchange")
+        return [scan._replace(is_shuffled=scan.is_shuffled or moves) for scan in scans]
+
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
 def scanned_rows(rows: DataFrame) -> int:
     """Compute ``rows`` and tell how many rows its file scans produced. Adaptive execution must be off."""
     rows.collect()

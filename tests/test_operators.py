@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyweek.operators import frontier, merge, screen
+from tallyweek.operators.cycles import links_on_cycles
 from tallyweek.operators.frames import small_frame
 from tallyweek.operators.ordering import running_totals, with_position
 from tallyweek.operators.skew import hot_keys, skew_join
@@ -92,3 +93,10 @@ def test_missing_copies_are_made_in_chunks(spark):
     found = spark.range(250_003).selectExpr("IF(id < 2, id, NULL) AS value")
     stored = small_frame(spark, [(0,), (0,), (None,), (9,)], "value bigint")
     assert_rows(merge.missing_copies(stored, found).groupBy("value").count(), [(1, 1), (None, 250_000)])
+
+
+def test_only_the_links_that_lead_back_lie_on_cycles(spark):
+    on_cycles = [(1, 2), (2, 3), (3, 1), (2, 1), (6, 7), (7, 6)]
+    others = [(0, 1), (3, 4), (3, 5), (4, 6), (5, 6), (4, 4), (7, 8), (8, 9)]
+    for links, expected in ((on_cycles + others + on_cycles, on_cycles), (others, []), ([], [])):
+        assert_rows(links_on_cycles(small_frame(spark, links, "source int, target int")), expected)

@@ -146,3 +146,26 @@ def test_a_long_page_with_many_references_is_expanded_by_many_tasks(spark, setti
     )
     sizes = [size for _, size in rows_of(events.groupBy(F.spark_partition_id()).count())]
     assert sum(sizes) == 1_500_000 and max(sizes) < 500_000
+
+
+def group(*numbers: int) -> str:
+    """A page with one event of ten points that loads these detail pages."""
+    return page(page_row(), *(page_row("1 events", loads=detail_path(number)) for number in numbers))
+
+
+def test_thirty_levels_that_each_load_the_next_twice_are_counted(spark, make_site):
+    """Up to level 15 a page loads one page twice. From there it loads two, and the last two load each other."""
+    pages = {day_path(7, 1): group(0), detail_path(60): group(61), detail_path(61): group(60)}
+    for level in range(30):
+        following = (2 * level + 2, 2 * level + 2 + (level >= 15))
+        pages |= dict.fromkeys((detail_path(2 * level), detail_path(2 * level + 1)), group(*following))
+    totals = checks.check_group_totals(spark, make_site(crawl_urls=stored(pages)).path)
+    events = 2**31 - 1 + 2**30
+    assert_rows(totals.select("found_events", "found_delta"), [(events, 10 * events)])
+
+
+def test_counted_ways_through_tangled_cycles_equal_listed_ones(spark, make_site, eager_salting):
+    loads = {0: (1, 1, 2), 1: (2, 3, 3, 0), 2: (1, 3, 3, 2), 3: (4, 5, 4, 5, 99), 4: (5, 6), 5: (4, 6), 6: ()}
+    pages = {day_path(7, 1): group(0, 1)} | {detail_path(number): group(*others) for number, others in loads.items()}
+    site = make_site(crawl_urls=stored(pages))
+    assert_rows(crawl.export_reputation_events(spark, site.path), brute.page_events(site.rows("crawl_urls")))
