@@ -1,6 +1,6 @@
 """Every job by name. Each takes ``(spark, data_dir)`` and its own options, and returns a DataFrame."""
 
-from tallyweek.plans import checks, crawl, dataset, dumps, learning, network, research, timeseries, updates
+from tallyweek.plans import checks, crawl, dataset, dumps, learning, network, purge, research, timeseries, updates
 from tallyweek.streaming import aggregates
 from tallyweek.streaming import crawl as crawl_streams
 from tallyweek.streaming import posts as post_streams
@@ -22,6 +22,7 @@ JOBS = {
         updates.upsert_posts_dump,
         updates.upsert_votes_dump,
         dataset.update_study_dataset,
+        purge.purge_closed_accounts,
         crawl.enqueue_start_urls,
         crawl.enqueue_user_range,
         crawl.reopen_changed_users,
@@ -71,6 +72,8 @@ JOBS = {
         research.user_survival_curve,
         research.question_outcomes,
         research.post_version_feedback,
+        research.answer_standing_at_vote,
+        research.export_user_timelines,
         research.tag_weekly_activity,
         research.approx_active_users,
         research.approx_weekly_gain_quantiles,

@@ -6,13 +6,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweek.functions.times import utc_date
-from tallyweek.operators.frames import small_frame, stack
+from tallyweek.operators.frames import null_safe_join, small_frame, stack
 from tallyweek.operators.skew import skew_join
 from tallyweek.runtime.scratch import checkpoint
 
 # Columns, each with an aggregate that can be applied to its own partial results, such as sum or max.
 Totals = Mapping[str, Callable[[str], Column]]
 
+_BLOCK_ROWS = 1 << 10
+
 
 def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Sort the rows by columns that identify a row, and number them from 0 without gaps.
@@ -32,6 +34,22 @@ def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame
     return numbered.join(shift, "_range").selectExpr(*rows.columns, f"_number + _shift AS {name}")
 
 
+def with_place(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add place, which counts from 0 within each group in the given order, and group_size. Null is a group too.
+
+    ``rows`` should be a stored table. Rows that tie take their places in any order, so that even a group of equal
+    rows is spread over tasks. A group meets its start and size once per block of positions, and so is never hot.
+    """
+    distinct = rows.withColumn("_copy", F.monotonically_increasing_id())
+    numbered = with_position(distinct, [*group, *order, "_copy"], "_position")
+    spans = numbered.groupBy(*group).agg(F.min("_position").alias("_first"), F.max("_position").alias("_last"))
+    blocks = spans.selectExpr("*", f"explode(sequence(_first div {_BLOCK_ROWS}, _last div {_BLOCK_ROWS})) AS _block")
+    numbered = numbered.selectExpr("*", f"_position div {_BLOCK_ROWS} AS _block")
+    return null_safe_join(numbered, blocks, [*group, "_block"], "inner").selectExpr(
+        *rows.columns, "_position - _first AS place", "_last - _first + 1 AS group_size"
+    )
+
+
 def running_totals(
     entries: DataFrame, time: str, totals: Totals, inclusive: bool = True, wanted: str = "true", key: str = "user_id"
 ) -> DataFrame:

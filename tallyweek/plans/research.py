@@ -12,7 +12,7 @@ from tallyweek.runtime.files import run_together
 from tallyweek.runtime.scratch import output_folder
 from tallyweek.site import MIN_REPUTATION
 from tallyweek.sources.tables import SiteData, write_table
-from tallyweek.studies import cohorts, content, effects, estimates, reputation, series, versions
+from tallyweek.studies import cohorts, content, effects, estimates, reputation, series, standings, timelines, versions
 
 
 def running_reputation(spark: SparkSession, data_dir: str, min_rep: int = MIN_REPUTATION) -> DataFrame:
@@ -136,6 +136,22 @@ def post_version_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.version_feedback(data.history(), data.events())
 
 
+def answer_standing_at_vote(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write ``vote_standings``: each vote with the score and place that its answer then held among its rivals."""
+    data = SiteData(spark, data_dir)
+    ranked = standings.standings_at_votes(data.posts(), data.votes())
+    return write_table(ranked, output_folder(spark, out_dir), "vote_standings")
+
+
+def export_user_timelines(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, min_rep: int = MIN_REPUTATION
+) -> DataFrame:
+    """Write ``user_timelines``: each established user's posts, edits and reputation events in order of time."""
+    data = SiteData(spark, data_dir)
+    items = timelines.user_timelines(data.established(min_rep), data.posts(), data.history(), data.events())
+    return write_table(items.orderBy("user_id", "item_no"), output_folder(spark, out_dir), "user_timelines")
+
+
 def tag_weekly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build weekly series of questions, answers and points per tag."""
     data = SiteData(spark, data_dir)

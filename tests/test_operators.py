@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyweek.operators import frontier, merge, screen
 from tallyweek.operators.cycles import links_on_cycles
 from tallyweek.operators.frames import small_frame
-from tallyweek.operators.ordering import running_totals, with_position
+from tallyweek.operators.ordering import running_totals, with_place, with_position
 from tallyweek.operators.skew import hot_keys, skew_join
 from tallyweek.site import LAST_USER
 from tests.support import assert_rows, plan_text, rows_of
@@ -100,3 +100,11 @@ def test_only_the_links_that_lead_back_lie_on_cycles(spark):
     others = [(0, 1), (3, 4), (3, 5), (4, 6), (5, 6), (4, 4), (7, 8), (8, 9)]
     for links, expected in ((on_cycles + others + on_cycles, on_cycles), (others, []), ([], [])):
         assert_rows(links_on_cycles(small_frame(spark, links, "source int, target int")), expected)
+
+
+def test_places_count_within_groups_even_of_equal_rows(spark, settings):
+    settings("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = spark.range(6_000).selectExpr("array('a', NULL, 'b')[id % 3] AS name", "IF(id % 3 = 0, -id, 0) AS rank")
+    ranks = {"a": range(-5_997, 1, 3), None: 2_000 * [0], "b": 2_000 * [0]}
+    expected = [(name, rank, place, 2_000) for name in ranks for place, rank in enumerate(ranks[name])]
+    assert_rows(with_place(rows, ["name"], ["rank"]), expected)

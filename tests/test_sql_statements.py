@@ -8,6 +8,8 @@ from tallyweek.plans import (
     crawl_sql,
     dumps,
     dumps_sql,
+    purge,
+    purge_sql,
     research,
     timeseries,
     timeseries_sql,
@@ -25,6 +27,8 @@ from tallyweek.studies import (
     effects_sql,
     reputation_sql,
     series_sql,
+    standings_sql,
+    timelines_sql,
     versions_sql,
 )
 from tests.support import assert_matches_sql
@@ -70,6 +74,9 @@ STATEMENTS = {
     research.lagged_metric_correlations: series_sql.LAGGED_CORRELATIONS_SQL,
     research.question_outcomes: content_sql.QUESTION_OUTCOMES_SQL,
     research.post_version_feedback: versions_sql.VERSION_FEEDBACK_SQL,
+    research.answer_standing_at_vote: standings_sql.STANDINGS_AT_VOTES_SQL,
+    research.export_user_timelines: timelines_sql.USER_TIMELINES_SQL,
+    purge.purge_closed_accounts: purge_sql.PURGE_TALLIES_SQL,
     research.tag_weekly_activity: content_sql.TAG_SERIES_SQL,
     research.approx_frequent_tag_pairs: content_sql.FREQUENT_TAG_PAIRS_SQL,
     aggregates.stream_weekly_metrics: aggregates_sql.WEEKLY_METRICS_SQL,
