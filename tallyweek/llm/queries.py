@@ -1,4 +1,4 @@
-"""The corpus operators applied to a folder of tables: documents, labels, embeddings and pages.
+"""The corpus operators applied to a folder of tables: documents, labels, benchmark, embeddings and pages.
 
 Each function takes a session and the folder, and reports on every row of its table.
 """
@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from tallyweek.llm.byte_bpe import BytePairCodec, load_ranks
 from tallyweek.llm.embedding_dedup import dedup_embeddings
+from tallyweek.llm.importance_resampling import ImportanceModel, draw
 from tallyweek.llm.jaccard_join import jaccard_components
 from tallyweek.llm.line_dedup import dedup_lines
 from tallyweek.llm.mixing import plan_mix, repeating_weights
+from tallyweek.llm.quality_rules import judge_quality, measure_texts
 from tallyweek.llm.secret_scan import BASE_RULES, scan_secrets
 from tallyweek.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from tallyweek.llm.url_filter import filter_urls, pattern_rule, site_rule
@@ -139,3 +141,19 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
     planned = plan_mix(docs, SOURCE_WEIGHTS, share=1.0, max_repeats=3)
     return planned.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's statistics, whether they break a fixed rule, and whether it is like its language and source."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "lang", "source", "text")
+    return judge_quality(materialize(measure_texts(docs).drop("text"))).select(
+        *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
+        *("base_failed", "kept", "distance", "peer_group"),
+    )
+
+
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's weight for likeness to the benchmark, and its rank if it is among the five percent drawn."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    weighted = ImportanceModel.fit(docs, read_table(spark, data_dir, "benchmark")).weigh(docs).drop("text")
+    return draw(weighted, share=0.05, min_words=20, seed=42).select("doc_id", "n_features", "weight", "score", "rank")
