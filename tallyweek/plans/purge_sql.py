@@ -12,9 +12,8 @@ GROUP BY account HAVING first(status ORDER BY fetched_at DESC, status) = 404
 
 _WITHOUT_ROWS = "SELECT * FROM {name} ANTI JOIN closed USING (user_id)"
 _WITHOUT_USER = "SELECT * REPLACE (if({user} IN (FROM closed), NULL, {user}) AS {user}) FROM {name}"
-_WITHOUT_PAGES = (
-    "SELECT * FROM {name} ANTI JOIN closed ON starts_with(url, 'https://qa.example/ajax/users/' || closed.user_id || '/')"
-)
+_WITHOUT_PAGES = """SELECT * FROM {name}
+    ANTI JOIN closed ON starts_with(url, 'https://qa.example/ajax/users/' || closed.user_id || '/')"""
 
 _RULES = {
     "site_users": _WITHOUT_ROWS,

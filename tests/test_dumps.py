@@ -192,4 +192,5 @@ def test_every_attribute_of_a_very_wide_line_gets_a_typed_column(spark, make_sit
 
 def test_on_request_the_rarer_attributes_share_a_map(spark, make_site):
     site = make_site(dump_lines=[(1, "Votes", '<row zId="1" a="7" b="x" />'), (2, "Votes", '<row zId="2" />')])
-    assert_rows(dumps.load_inferred_dump(spark, site.path, own_columns=1), [(1, 1, (("a", "7"), ("b", "x"))), (2, 2, ())])
+    loaded = dumps.load_inferred_dump(spark, site.path, own_columns=1)
+    assert_rows(loaded, [(1, 1, (("a", "7"), ("b", "x"))), (2, 2, ())])
