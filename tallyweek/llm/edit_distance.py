@@ -1,9 +1,12 @@
 """An exact test for a bounded edit distance that stays cheap for long texts which are alike.
 
-Spark's function takes time in the square of the length even with a bound. But any way of cutting both texts into
-equally many pieces gives an upper bound, the sum of the pieces' distances. Two cheap ways are tried first.
+Spark's function takes time in the square of the length even with a bound. But a common beginning and end change no
+distance, so they are removed. And any way of cutting both texts into equally many pieces gives an upper bound, the
+sum of the pieces' distances. Two cheap ways are tried first.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,16 +15,38 @@ from tallyweek.llm.text import bind
 _PIECE = 64
 _ANCHOR = 12
 
+# For an upper bound, a longer piece counts as wholly rewritten, so that no long stretch is ever aligned twice.
+_LONGEST_PIECE = 1024
+
 
 def within_edits(left: Column, right: Column, limit: Column) -> Column:
     """Whether the Levenshtein distance of two texts is at most ``limit``."""
 
-    def is_within(limit: Column) -> Column:
-        measures = (_word_by_word, _between_anchors, _distance)
-        by_words, by_pieces, exactly = (measure(left, right, limit) <= limit for measure in measures)
-        return (F.abs(F.length(left) - F.length(right)) <= limit) & (by_words | by_pieces | exactly)
+    def is_within(rest: Column) -> Column:
+        measures, most = (_word_by_word, _between_anchors, _distance), rest.edits
+        by_words, by_pieces, exactly = (measure(rest.left, rest.right, most) <= most for measure in measures)
+        return (F.abs(F.length(rest.left) - F.length(rest.right)) <= most) & (by_words | by_pieces | exactly)
+
+    whole = _state(left, right, F.lit(0), limit)
+    return bind(_without_common(_without_common(whole, F.left, F.right), F.right, F.left), is_within)
+
+
+def _without_common(texts: Column, end: Callable, other_end: Callable) -> Column:
+    """The texts without what they have in common at one ``end``, whose length is found bit by bit."""
 
-    return bind(limit, is_within)
+    def stripped(texts: Column) -> Column:
+        def longer_if_equal(length: Column, bit: Column) -> Column:
+            longer = length + F.call_function("shiftleft", F.lit(1), bit)
+            return F.when(end(texts.left, longer) == end(texts.right, longer), longer).otherwise(length)
+
+        def rest(length: Column) -> Column:
+            left, right = (other_end(text, F.length(text) - length) for text in (texts.left, texts.right))
+            return _state(left, right, texts.taken, texts.edits)
+
+        bits = F.sequence(F.log2(F.octet_length(texts.left) + 1).cast("int"), F.lit(0))
+        return F.aggregate(bits, F.lit(0), longer_if_equal, rest)
+
+    return bind(texts, stripped)
 
 
 def _distance(left: Column, right: Column, limit: Column) -> Column:
@@ -30,11 +55,16 @@ def _distance(left: Column, right: Column, limit: Column) -> Column:
     return F.when(left == right, 0).otherwise(F.pmod(bounded, limit + 2))
 
 
+def _at_most(left: Column, right: Column, limit: Column) -> Column:
+    longest = F.greatest(F.octet_length(left), F.octet_length(right))
+    return F.when((longest > _LONGEST_PIECE) & (left != right), longest).otherwise(_distance(left, right, limit))
+
+
 def _word_by_word(left: Column, right: Column, limit: Column) -> Column:
     """Tight where words were only changed. A word without a counterpart costs its length and a space."""
 
     def edits(word: Column, other: Column) -> Column:
-        return F.coalesce(_distance(word, other, limit), F.length(F.coalesce(word, other)) + 1)
+        return F.coalesce(_at_most(word, other, limit), F.length(F.coalesce(word, other)) + 1)
 
     distances = F.zip_with(F.split(left, " "), F.split(right, " "), edits)
     return F.aggregate(distances, F.lit(0), lambda total, more: total + more)
@@ -53,7 +83,7 @@ def _between_anchors(left: Column, right: Column, limit: Column) -> Column:
 
         def cut(at: Column) -> Column:
             piece, other = F.substring(state.left, 1, state.taken), F.substring(state.right, 1, at)
-            edits = state.edits + _distance(piece, other, limit)
+            edits = state.edits + _at_most(piece, other, limit)
             rest = _state(F.substr(state.left, state.taken + 1), F.substr(state.right, at + 1), F.lit(_PIECE), edits)
             return F.when(at >= 0, rest).otherwise(_state(state.left, state.right, state.taken + _PIECE, state.edits))
 
@@ -61,7 +91,7 @@ def _between_anchors(left: Column, right: Column, limit: Column) -> Column:
 
     steps = F.array_repeat(F.lit(0), F.floor((F.length(left) - _ANCHOR) / _PIECE).cast("int"))
     start = _state(left, right, F.lit(_PIECE), F.lit(0))
-    return F.aggregate(steps, start, advance, lambda end: end.edits + _distance(end.left, end.right, limit))
+    return F.aggregate(steps, start, advance, lambda end: end.edits + _at_most(end.left, end.right, limit))
 
 
 def _state(left: Column, right: Column, taken: Column, edits: Column) -> Column:

@@ -1,56 +1,55 @@
-"""Fuzzy line deduplication across a corpus: SimHash blocks, n-gram bands and an edit-distance check.
+"""Fuzzy line deduplication across a corpus: SimHash blocks, an exact edit-distance check and connected groups.
 
-Every distinct line gets a SimHash of its distinct plain words, cut into blocks. Two hashes that differ in fewer
-bits than there are blocks must agree on a whole block, so an equi-join on the blocks finds all of them, and many
-pairs further apart too. Blocks are wide so that unrelated lines hardly ever meet. But a few edits can change
-many words, and with them every block, so lines also meet on bands of character n-grams (``gram_bands``). A line is
-known by a 64-bit hash, its ``node``. Everything here runs in Spark's own operators.
+Each distinct line is normalised and stored once, under a number of its own, its ``node``. Lines with one plain form
+are a group from the start. One of them is signed (``simhash``), and lines that share a block are checked and linked
+(``linking``). Occurrences find their line by 128 bits of hash. Everything here runs in Spark's own operators.
 """
 
-from collections.abc import Iterator
-from functools import reduce
 from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweek.llm.edit_distance import within_edits
-from tallyweek.llm.gram_bands import GramBands
 from tallyweek.llm.linking import connected_groups, shared_postings, with_both_ends
 from tallyweek.llm.rows import DOCUMENT_KEY, document_key, pack, unpack
-from tallyweek.llm.text import bind, plain_form, plain_words
+from tallyweek.llm.simhash import SimHashSearch, with_buckets
+from tallyweek.llm.text import bind, plain_form
+from tallyweek.operators.frames import computed_once, partition_count, stack
 from tallyweek.operators.screen import screened
 from tallyweek.operators.skew import hot_keys, skew_join
-from tallyweek.runtime.scratch import materialize, materialize_counted, release
+from tallyweek.runtime.scratch import materialize, materialize_counted, materialize_with, release
 
-# One 64-bit sum counts the votes on six bits at once, in lanes of ten bits. A word's hash feeds ten such sums.
-_LANES = 6
-_LANE_BITS = 10
-_LANE_ONES = sum(1 << lane * _LANE_BITS for lane in range(_LANES))
-_LANE_TOPS = _LANE_ONES << _LANE_BITS - 1
+# All blocks are searched, but on a large corpus only so many in one shuffle, which bounds the disk in use.
+_BLOCKS_PER_PASS = 33
+_POSTINGS_PER_PASS = 1 << 24
 
-# All bands are searched, but only so many in one shuffle, which bounds the disk in use.
-_BANDS_PER_PASS = 20
+# Checking a pair of lines takes at least as long as joining so many rows.
+_CHECK_ROWS = 200
 
+_SPELLING = ["spelling_hash", "spelling_check"]
+_FORM = ["form_hash", "form_check"]
 
-def dedup_lines(docs: DataFrame, min_similarity: float = 0.9, blocks: int = 6, block_bits: int = 30) -> DataFrame:
+
+def dedup_lines(docs: DataFrame, min_similarity: float = 0.9, search: SimHashSearch = SimHashSearch()) -> DataFrame:
     """Remove from each ``text`` the lines that repeat an earlier line of the corpus, exactly or nearly.
 
-    Lines end at line feeds and are compared in their plain form, without case and punctuation. Two are linked
-    if 1 - edit distance / longer length >= ``min_similarity``. Of each connected group the first occurrence by
-    doc_id and position stays, as it was written.
+    Lines end at line feeds and are compared in their plain form, without case and punctuation. Two are linked if
+    1 - edit distance / longer length >= ``min_similarity`` and the ``search`` brings them together, as it always
+    does if they have the same words. No other pair is linked. Of each connected group the first occurrence by doc_id
+    and position stays, as it was written.
 
-    Every link is checked exactly, but pairs are found by hashing: they share one of ``blocks`` SimHash blocks or
-    an n-gram band. The bands follow from ``min_similarity``, so that at any length about 95 percent of the pairs
-    just at the threshold with evenly spread edits meet, and more of all others. ``block_bits``, a multiple of 6,
-    should be at least the binary logarithm of the number of distinct lines.
+    Returns every row with its new text, n_lines (before) and removed_lines (ascending positions from 0), which
+    replace columns of those names. Lines without a letter or digit always stay. A null text stays null and has no
+    lines, and an empty table stays empty. Rows without a doc_id come last. Rows that agree in doc_id and text are
+    one document and all get its result; other rows that share an id are ordered by a hash of their text.
 
-    Returns every row with its new text, n_lines (before) and removed_lines (ascending positions from 0).
-    Lines without a letter or digit always stay. A null text stays null and has no lines. Rows without a doc_id
-    come last. Rows that agree in doc_id and text are one document and all get its result; other rows that
-    share an id are ordered by a hash of their text.
+    Very long lines are compared whole. Their common beginning and end cost next to nothing, and so do scattered
+    edits within the limit; a pair that just misses it takes time in the square of the part that differs.
     """
-    removals = _removals(docs, min_similarity, blocks, block_bits).hint("shuffle_hash")
+    if not 0 < min_similarity <= 1:
+        raise ValueError("the similarity must be above 0 and at most 1")
+    removals = _removals(docs, min_similarity, search).hint("shuffle_hash")
     packed = pack(docs, *document_key()).join(removals, DOCUMENT_KEY, "left")
     lines, removed = F.split("row.text", "\n"), F.coalesce("removed", F.array().cast("array<int>"))
     return unpack(
@@ -61,48 +60,28 @@ def dedup_lines(docs: DataFrame, min_similarity: float = 0.9, blocks: int = 6, b
     )
 
 
-def simhashes(lines: DataFrame, blocks: int, block_bits: int) -> DataFrame:
-    """Replace the column ``line`` of rows that the other columns identify by ``simhash``, a key for each block.
-
-    A bit is set if most of the distinct plain words have it set in their hash. Every second word also takes one
-    from each lane, so a lane holds the lead of the ones over half the votes, which stays small in any line.
-    """
-    if block_bits % _LANES or min(blocks, block_bits) < 1:
-        raise ValueError(f"there must be at least one block, and its bits must be a positive multiple of {_LANES}")
-
-    def majorities(number: int) -> str:
-        seed, shift = divmod(number, _LANE_BITS)
-        votes = f"(shiftright(hash_{seed}, {shift}) & {_LANE_ONES}L) - toll"
-        return f"(sum({votes}) + {_LANE_TOPS - _LANE_ONES}L) & {_LANE_TOPS}L"
-
-    key, sums = [name for name in lines.columns if name != "line"], block_bits // _LANES
-    features = lines.select(*key, F.posexplode(F.array_distinct(plain_words("line"))).alias("number", "word"))
-    hashed = features.selectExpr(*key, "xxhash64(word) AS hash", f"(number & 1) * {_LANE_ONES}L AS toll")
-    seeds = range((blocks * sums - 1) // _LANE_BITS + 1)
-    hashed = hashed.withColumns({f"hash_{seed}": F.xxhash64(F.lit(seed), "hash") for seed in seeds})
-    in_blocks = batched(map(majorities, range(blocks * sums)), sums)
-    keys = (f"xxhash64({number}, {', '.join(bits)})" for number, bits in enumerate(in_blocks))
-    return hashed.groupBy(*key).agg(F.expr(f"array({', '.join(keys)}) AS simhash"))
-
-
-def _removals(docs: DataFrame, min_similarity: float, blocks: int, block_bits: int) -> DataFrame:
+def _removals(docs: DataFrame, min_similarity: float, search: SimHashSearch) -> DataFrame:
     """Per document that has a line of some group: the positions to remove."""
     texts = docs.select(*document_key(), "text")
     occurrences = texts.select(*DOCUMENT_KEY, F.posexplode(F.split("text", "\n")).alias("position", "line"))
-    occurrences = occurrences.withColumn("node", F.xxhash64("line"))
-    lines = materialize(simhashes(_distinct(occurrences), blocks, block_bits))
+    lines, line_count = materialize_counted(_distinct_lines(occurrences))
+    respelled = _respelled(lines)
+    groups = _similar_lines(lines, line_count, respelled, min_similarity, search)
 
-    groups = _similar_lines(occurrences, lines, min_similarity)
-    repeated = lines.where("copies > 1").select("node")
-    suspects, count = materialize_counted(
-        screened(occurrences.drop("line"), repeated.union(groups.select("node")), "node")
+    formed = lines.join(respelled, "node", "left").selectExpr(
+        *_SPELLING, "copies", "copies > 1 OR first_node IS NOT NULL AS repeats", "coalesce(first_node, node) AS node"
     )
-
-    grouping = repeated.selectExpr("node", "node AS group_id").union(groups).groupBy("node")
-    grouping = grouping.agg(F.min("group_id").alias("group_id"))
-    members = skew_join(suspects, grouping, ["node"], DOCUMENT_KEY, hot=hot_keys(suspects, ["node"], count))
+    grouped = skew_join(formed, groups, ["node"], _SPELLING, "left", hot_keys(respelled, ["first_node"], line_count))
+    grouping = grouped.where("repeats OR group_id IS NOT NULL")
+    grouping = grouping.selectExpr(*_SPELLING, "copies", "coalesce(group_id, node) AS group_id")
+    grouping, (count, copies) = materialize_with(grouping, F.expr("struct(count(1), coalesce(sum(copies), 0))"))
+    release(lines, respelled, groups)
+
+    suspects = screened(occurrences.withColumns(_digest(_SPELLING)).drop("line"), grouping, _SPELLING, count)
+    hot = hot_keys(grouping, _SPELLING, copies, weight="copies")
+    members = skew_join(suspects, grouping, _SPELLING, [*DOCUMENT_KEY, "position"], hot=hot)
     members = materialize(members.select("group_id", *DOCUMENT_KEY, "position"))
-    release(lines, suspects, groups)
+    release(grouping)
 
     firsts = members.groupBy("group_id").agg(F.min(F.struct(*DOCUMENT_KEY, "position")).alias("first"))
     marks = members.selectExpr(*DOCUMENT_KEY, "position", "false AS stays").union(firsts.selectExpr("first.*", "true"))
@@ -110,46 +89,54 @@ def _removals(docs: DataFrame, min_similarity: float, blocks: int, block_bits: i
     return marks.groupBy(*DOCUMENT_KEY).agg(F.sort_array(removed).alias("removed"))
 
 
-def _similar_lines(occurrences: DataFrame, lines: DataFrame, min_similarity: float) -> DataFrame:
-    """(node, group_id) for the distinct lines that resemble another."""
+def _digest(names: list[str]) -> dict[str, Column]:
+    return {name: F.xxhash64(F.lit(seed), "line") for seed, name in enumerate(names)}
 
-    def most_edits(length: Column, other: Column) -> Column:
-        return F.floor(F.greatest(length, other) * (1 - F.lit(min_similarity).cast("decimal(7, 6)"))).cast("int")
 
-    def may_link(length: Column, other: Column) -> Column:
-        return F.abs(length - other) <= most_edits(length, other)
+def _distinct_lines(occurrences: DataFrame) -> DataFrame:
+    """A row per way of writing a line, with its copies, its plain ``line`` and a node that holds once it is stored."""
+    spelled = occurrences.groupBy("line").agg(F.count("*").alias("copies")).withColumns(_digest(_SPELLING))
+    plain = computed_once(spelled.withColumn("line", plain_form("line")), "line").where("line <> ''")
+    return plain.withColumns({**_digest(_FORM), "length": F.length("line"), "node": F.monotonically_increasing_id()})
 
-    def verify(pairs: DataFrame) -> DataFrame:
-        likely = with_both_ends(pairs, sketches, ["sketch"]).where(bands.may_be_similar("sketch", "other_sketch"))
-        likely = materialize(likely.select("node", "other"))
-        wanted = screened(occurrences, likely.selectExpr("explode(array(node, other)) AS node"), "node")
-        texts = materialize(_distinct(wanted).withColumn("line", plain_form("line")))
-        spent.extend([likely, texts])
-        limit = most_edits(F.length("line"), F.length("other_line"))
-        return with_both_ends(likely, texts, ["line"]).where(within_edits(F.col("line"), F.col("other_line"), limit))
-
-    bands = GramBands(min_similarity)
-    signed = materialize(bands.sign(_distinct(occurrences)))
-    tables, counts = zip(*map(shared_postings, _postings(lines, signed, bands)))
-    sketches = materialize(signed.select("node", "sketch"))
-    release(signed)
-
-    spent = [sketches, *tables]
-    groups = connected_groups(reduce(DataFrame.union, tables), sum(counts), may_link, verify)
-    release(*spent)
-    return groups
 
+def _respelled(lines: DataFrame) -> DataFrame:
+    """A stored table (node, first_node) for the lines whose plain form is written in several ways."""
+    forms = lines.groupBy(*_FORM).agg(F.min("node").alias("first_node"), F.count("*").alias("ways")).where("ways > 1")
+    forms, (count, ways) = materialize_with(forms, F.expr("struct(count(1), coalesce(sum(ways), 0))"))
+    likely, hot = screened(lines.select(*_FORM, "node"), forms, _FORM, count), hot_keys(forms, _FORM, ways, "ways")
+    respelled = materialize(skew_join(likely, forms, _FORM, ["node"], hot=hot).select("node", "first_node"))
+    release(forms)
+    return respelled
 
-def _distinct(occurrences: DataFrame) -> DataFrame:
-    return occurrences.groupBy("node").agg(F.count("*").alias("copies"), F.first("line").alias("line"))
 
+def _similar_lines(
+    lines: DataFrame, line_count: int, respelled: DataFrame, min_similarity: float, search: SimHashSearch
+) -> DataFrame:
+    """(node, group_id) for the first line of each plain form that resembles another."""
 
-def _postings(lines: DataFrame, signed: DataFrame, bands: GramBands) -> Iterator[DataFrame]:
-    """Tables (bucket, node, traits) with no bucket in common. The traits are the length in a band and 0 in a block."""
-    yield lines.selectExpr("explode(simhash) AS bucket", "node", "0 AS traits")
-    for first in range(0, bands.count, _BANDS_PER_PASS):
-        keys = signed.selectExpr("node", "length", f"posexplode(slice(bands, {first + 1}, {_BANDS_PER_PASS}))")
-        yield keys.selectExpr(f"shiftleft(pos + {first}L, 32) + col AS bucket", "node", "length AS traits")
+    def most_edits(*lengths: Column) -> Column:
+        return F.floor(F.greatest(*lengths, F.lit(0)) * (1 - F.lit(min_similarity).cast("decimal(7, 6)"))).cast("int")
+
+    def may_link(length: Column, other: Column) -> Column:
+        return F.abs(length - other) <= most_edits(length, other)
+
+    def verify(pairs: DataFrame) -> DataFrame:
+        close = with_both_ends(pairs, signed, ["simhash"]).where(search.are_close("simhash", "other_simhash"))
+        ends = with_both_ends(close.select("node", "other"), lines, ["line"], _CHECK_ROWS)
+        is_link = within_edits(F.col("line"), F.col("other_line"), most_edits(F.length("line"), F.length("other_line")))
+        # Spark would size these tasks by their few bytes, and not by their work.
+        checked = ends.repartition(partition_count(ends), "node", "other").withColumn("is_link", is_link)
+        return computed_once(checked, "is_link").where("is_link")
+
+    editable = lines.where(most_edits(F.col("length")) > 0).selectExpr("node", "length AS traits", "line")
+    signed = search.sign(editable.repartition(partition_count(lines), "node"))
+    signed = materialize(signed.join(respelled.where("node <> first_node"), "node", "left_anti"))
+    passes = batched(search.blocks(line_count), max(_BLOCKS_PER_PASS, _POSTINGS_PER_PASS // (line_count + 1)))
+    tables, counts = zip(*(shared_postings(with_buckets(signed, blocks)) for blocks in passes))
+    groups = connected_groups(stack(*tables), sum(counts), may_link, verify)
+    release(signed, *tables)
+    return groups
 
 
 def _joined_without(lines: Column, positions: Column) -> Column:

@@ -22,6 +22,8 @@ from tallyweek.runtime.scratch import materialize, materialize_counted, material
 # Pivots are tried again while more pairs than this remain per posting, provided that the last ones helped.
 _PAIRS_PER_POSTING = 16
 
+_PARTNER = ("node", "group_id", "traits")
+
 
 def components(links: DataFrame) -> DataFrame:
     """(node, group_id) for the ends of the links (node, other). A group is named after its smallest node."""
@@ -39,9 +41,10 @@ def smallest_ids(nodes: DataFrame, groups: DataFrame) -> DataFrame:
 
 def shared_postings(postings: DataFrame) -> tuple[DataFrame, int]:
     """The rows (bucket, node, ...) of the buckets with several rows, stored, and their number."""
-    shared, count = materialize_with(postings.groupBy("bucket").count().where("count > 1"), total("count"))
+    shared = postings.groupBy("bucket").count().where("count > 1")
+    shared, (bucket_count, count) = materialize_with(shared, F.struct(F.count("*"), total("count")))
     hot = hot_keys(shared, ["bucket"], count, weight="count")
-    likely = screened(postings, shared, "bucket")
+    likely = screened(postings, shared, "bucket", bucket_count)
     members = materialize(skew_join(likely, shared.drop("count"), ["bucket"], ["node"], hot=hot))
     release(shared)
     return members, count
@@ -70,10 +73,10 @@ def connected_groups(
         pairs_before, earlier = pair_count, members
         lot = F.xxhash64("node", F.lit(attempt))
         merit = F.struct(typicality(F.col("traits")), lot) if typicality and attempt == 0 else lot
-        links = verify(_candidates(_with_pivots(members, member_count, merit), may_link))
-        groups = _merged(groups, links, posting_count)
-        members, member_count, pair_count = _unsettled(members, member_count, groups, may_link)
-        release(earlier)
+        meetings = materialize(_with_pivots(members, member_count, merit))
+        groups = _merged(groups, verify(_candidates(meetings, may_link)), posting_count)
+        members, member_count, pair_count = _unsettled(meetings.where("size > 2"), member_count, groups, may_link)
+        release(earlier, meetings)
         if pair_count <= _PAIRS_PER_POSTING * member_count or 2 * pair_count > pairs_before:
             break
     if pair_count:
@@ -82,29 +85,36 @@ def connected_groups(
     return groups
 
 
-def with_both_ends(pairs: DataFrame, nodes: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Give pairs (node, other) some columns of ``nodes``: as they are for one end, as other_<name> for the other."""
-    pairs, count = materialize_counted(pairs)
-    near = screened(nodes.select("node", *columns), pairs, "node")
-    far = screened(nodes.selectExpr("node AS other", *(f"{name} AS other_{name}" for name in columns)), pairs, "other")
-    halves = skew_join(pairs, near, ["node"], ["other"], hot=hot_keys(pairs, ["node"], count))
-    return skew_join(halves, far, ["other"], ["node"], hot=hot_keys(pairs, ["other"], count))
-
+def with_both_ends(pairs: DataFrame, nodes: DataFrame, columns: Sequence[str], weight: int = 1) -> DataFrame:
+    """Give pairs (node, other) some columns of ``nodes``: as they are for one end, as other_<name> for the other.
 
-def _as_partner() -> Column:
-    return F.struct("node", "group_id", "traits")
+    A pivot is an end of very many pairs. It is salted as if each of them were ``weight`` rows.
+    """
+    pairs, count = materialize_counted(pairs)
+    joined = pairs
+    for end, opposite, prefix in (("node", "other", ""), ("other", "node", "other_")):
+        named = nodes.selectExpr(f"node AS {end}", *(f"{name} AS {prefix}{name}" for name in columns))
+        hot = hot_keys(pairs, [end], count * weight, str(weight) if weight > 1 else None)
+        joined = skew_join(joined, screened(named, pairs, end, count), [end], [opposite], hot=hot)
+    return joined
 
 
 def _with_pivots(members: DataFrame, count: int, merit: Column) -> DataFrame:
-    """Each member beside the best outsider of its bucket. All buckets draw the same lots, so they mostly agree."""
-    pivots = members.where("is_outsider").groupBy("bucket").agg(F.max_by(_as_partner(), merit).alias("partner"))
-    return skew_join(members, pivots, ["bucket"], ["node"], hot=hot_keys(members, ["bucket"], count))
+    """The others beside the best outsider of their bucket. All buckets draw the same lots, so they mostly agree.
+
+    The pivot has then met its whole bucket, and leaves it. That settles the many buckets of size two.
+    """
+    merit = F.when(F.col("is_outsider"), merit)
+    best = F.struct(*(F.max_by(name, merit).alias(name) for name in _PARTNER))
+    pivots = members.groupBy("bucket").agg(best.alias("partner"), F.count("*").alias("size"))
+    meetings = skew_join(members, pivots, ["bucket"], ["node"], hot=hot_keys(members, ["bucket"], count))
+    return meetings.where("node <> partner.node")
 
 
 def _with_outsiders(members: DataFrame, pair_count: int) -> DataFrame:
     """Each member beside the outsiders of its bucket, if either is an anchor. Buckets are salted by their pairs."""
     meets = F.expr("explode(IF(is_anchor, array(true, false), array(true))) AS is_anchor")
-    outsiders = members.where("is_outsider").select("bucket", meets, _as_partner().alias("partner"))
+    outsiders = members.where("is_outsider").select("bucket", meets, F.struct(*_PARTNER).alias("partner"))
     key = ["bucket", "is_anchor"]
     hot = hot_keys(members, key, pair_count, weight="partners")
     meetings = skew_join(members, outsiders, key, ["node"], hot=hot, expands=True)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
-_LETTERS_AND_DIGITS = r"[\p{L}\p{N}\p{M}]+"
+# Anything but a letter, digit or mark. Naming a-z first spares most characters the look-up of their category.
+_SEPARATOR = r"[^a-z\p{L}\p{N}\p{M}]"
 
 
 def or_empty(text: Column | str) -> Column:
@@ -24,14 +25,9 @@ def word_count(text: Column | str) -> Column:
     return F.size(words(text)).cast("bigint")
 
 
-def plain_words(text: Column | str) -> Column:
-    """The lower-cased runs of letters and digits of any script; none for null."""
-    return F.regexp_extract_all(F.lower(or_empty(text)), F.lit(_LETTERS_AND_DIGITS), 0)
-
-
 def plain_form(text: Column | str) -> Column:
-    """The plain words with one space between them."""
-    return F.array_join(plain_words(text), " ")
+    """The lower-cased runs of letters and digits of any script, with one space between them. Null gives none."""
+    return F.trim(F.regexp_replace(F.lower(or_empty(text)), f"{_SEPARATOR}(?:{_SEPARATOR}+|(?<! ))", " "))
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:

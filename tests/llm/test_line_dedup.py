@@ -1,21 +1,23 @@
 """Fuzzy line deduplication against comparing all lines with each other. All texts are made up."""
 
 import random
-from collections import Counter
-from itertools import combinations, product
+from bisect import bisect_left
+from collections import Counter, defaultdict
+from itertools import chain, combinations, product
 
 import numpy as np
 import pytest
 import regex
 from pyspark.sql import functions as F
 
+from tallyweek.llm import line_dedup
 from tallyweek.llm.edit_distance import within_edits
-from tallyweek.llm.line_dedup import dedup_lines, simhashes
+from tallyweek.llm.line_dedup import dedup_lines
+from tallyweek.llm.simhash import HASH_BITS, SimHashSearch
+from tallyweek.llm.text import plain_form
 from tallyweek.operators.frames import small_frame
 from tests.llm.support import assert_clashing_kept, documents, edited, groups_of, prose, with_clashing
-from tests.support import assert_rows, rows_of
-
-BLOCKS = 6
+from tests.support import Site, assert_rows, rows_of
 
 
 def plain(line: str) -> str:
@@ -31,32 +33,47 @@ def edit_distance(left: str, right: str) -> int:
     return row[-1]
 
 
-def hashes_of(spark, lines: list[str]) -> dict[str, tuple]:
-    rows = small_frame(spark, [(line, line) for line in lines], "name string, line string")
-    return dict(rows_of(simhashes(rows, BLOCKS, 30)))
+def test_the_plain_form_has_single_spaces_between_runs_of_letters_and_digits(spark):
+    lines = list(map("".join, product(["", " ", ",", "\t", "A", "é", "7"], repeat=4)))
+    rows = small_frame(spark, zip(lines), "line string")
+    assert_rows(rows.select("line", plain_form("line")), zip(lines, map(plain, lines)))
+
 
+def features_of(line: str, gram: int | None) -> set[str]:
+    if gram is None:
+        return set(line.split())
+    return {f" {word} "[at : at + gram] for word in line.split() for at in range(max(len(word) + 3 - gram, 1))}
 
-def test_each_simhash_bit_is_the_majority_of_the_distinct_words(spark):
+
+@pytest.mark.parametrize("gram", [None, 5])
+def test_each_simhash_bit_is_the_majority_of_the_distinct_features(spark, gram):
     chance = random.Random(0)
-    lines = ["one", "one two", "one two one three", *(" ".join(prose(chance, length)) for length in (40, 41, 30_000))]
-    words = small_frame(
-        spark, [(n, word) for n, line in enumerate(lines) for word in set(line.split())], "n int, word string"
-    )
-    hashes = np.array(rows_of(words.select("n", *(F.xxhash64(F.lit(seed), F.xxhash64("word")) for seed in range(3)))))
-    blocks = []
-    for number, line in enumerate(lines):
-        majorities = [
-            [int((seeded >> bit & 1).mean() > 0.5) for bit in range(60)]
-            for seeded in hashes[hashes[:, 0] == number, 1:].T
-        ]
-        lanes = [
-            sum(bits[at + shift] << at + 9 for at in range(0, 60, 10)) for bits in majorities for shift in range(10)
-        ]
-        blocks.append((line, [lanes[at : at + 5] for at in range(0, 30, 5)]))
-    keyed = small_frame(spark, blocks, "line string, blocks array<array<bigint>>")
-    assert_rows(
-        keyed.selectExpr("line", "transform(blocks, (bits, n) -> xxhash64(n, bits))"), hashes_of(spark, lines).items()
-    )
+    lines = ["a", "one two", "one two one three", *(" ".join(prose(chance, length)) for length in (40, 41, 6_000))]
+    features = [(number, feature) for number, line in enumerate(lines) for feature in features_of(line, gram)]
+    seeded = (F.xxhash64(F.lit(seed), F.xxhash64("feature")) for seed in range(4))
+    hashes = np.array(rows_of(small_frame(spark, features, "number int, feature string").select("number", *seeded)))
+
+    def majorities(votes: np.ndarray) -> int:
+        return sum(int((votes >> bit & 1).mean() > 0.5) << bit for bit in range(60))
+
+    signed = SimHashSearch(gram).sign(small_frame(spark, enumerate(lines), "number int, line string"))
+    assert_rows(signed, [(n, tuple(map(majorities, hashes[hashes[:, 0] == n, 1:].T))) for n in range(len(lines))])
+
+
+@pytest.mark.parametrize("line_count", [1_000, 10**6, 10**11])
+def test_blocks_keep_their_promises_at_every_size(line_count):
+    chance, search = random.Random(0), SimHashSearch()
+    blocks = search.blocks(line_count)
+
+    def meet(differing_bits) -> bool:
+        difference = sum(1 << bit for bit in differing_bits)
+        return any(not block & difference for block in blocks)
+
+    (width,) = {block.bit_count() for block in blocks}
+    assert 2**width >= 64 * line_count
+    assert all(meet(chance.sample(range(HASH_BITS), HASH_BITS // width - 1)) for _ in range(200))
+    found = sum(meet(bit for bit in range(HASH_BITS) if chance.random() < search.differing) for _ in range(2_000))
+    assert found >= 0.88 * 2_000
 
 
 def test_the_shortcut_for_edit_distances_changes_no_answer(spark):
@@ -95,7 +112,7 @@ def test_the_result_equals_that_of_comparing_all_lines(spark, eager_salting):
                 staying.append(line)
                 seen |= groups.get(plain(line), set())
         expected.append((number, "\n".join(staying), len(staying) + len(removed), tuple(removed)))
-    assert_rows(dedup_lines(documents(spark, docs), blocks=BLOCKS), expected)
+    assert_rows(dedup_lines(documents(spark, docs)), expected)
 
 
 def test_most_paragraphs_with_a_typing_error_go_and_all_others_stay(spark):
@@ -104,7 +121,7 @@ def test_most_paragraphs_with_a_typing_error_go_and_all_others_stay(spark):
     copies = [[*words[:7], words[7] + "x", *words[8:]] for words in originals]
     result = rows_of(dedup_lines(documents(spark, enumerate(map(" ".join, originals + copies)))))
     removed = {row.doc_id for row in result if row.removed_lines}
-    assert min(removed) >= len(originals) and len(removed) >= 0.7 * len(copies) and 401 in removed
+    assert min(removed) >= len(originals) and len(removed) >= 0.9 * len(copies) and 401 in removed
 
 
 def mistyped(chance: random.Random, line: str, step: int, kind: str) -> str:
@@ -120,19 +137,78 @@ def mistyped(chance: random.Random, line: str, step: int, kind: str) -> str:
     return "".join(letters)
 
 
-@pytest.mark.parametrize(("min_similarity", "step"), [(0.9, 10), (0.8, 5)])
-def test_lines_just_at_the_threshold_go_at_every_length(spark, min_similarity, step):
-    chance, each = random.Random(4), 200
+@pytest.mark.parametrize(("min_similarity", "step", "differing", "each"), [(0.9, 10, 0.3, 200), (0.8, 5, 0.4, 30)])
+def test_lines_just_at_the_threshold_go_at_every_length(spark, min_similarity, step, differing, each):
+    """An error in nearly every word takes the search by n-grams."""
+    chance, search = random.Random(4), SimHashSearch(gram=3, differing=differing, recall=0.95, spare_bits=0)
     cases = each * list(product((2, 4, 10, 30, 100), ("changed", "dropped", "added", "scattered", "cut")))
     originals = [" ".join(prose(chance, length)) for length, _ in cases]
     copies = [mistyped(chance, line, step, kind) for line, (_, kind) in zip(originals, cases)]
-    result = dedup_lines(documents(spark, enumerate(originals + copies)), min_similarity)
+    result = dedup_lines(documents(spark, enumerate(originals + copies)), min_similarity, search)
     removed = [row.doc_id - len(cases) for row in rows_of(result.where("size(removed_lines) > 0").select("doc_id"))]
     assert min(removed) >= 0
     found = Counter(cases[number] for number in removed)
     assert {case: found[case] for case in cases if found[case] < 0.9 * each} == {}
 
 
+def all_links(lines: list[str]) -> list[tuple[str, str]]:
+    """Every pair at a similarity of 0.9, among lines that ascend in length. An edit spoils at most five 5-grams."""
+    holders, links = defaultdict(list), []
+    for number, longer in enumerate(lines):
+        most, grams = len(longer) // 10, {longer[at : at + 5] for at in range(len(longer) - 4)}
+        first = bisect_left(lines, len(longer) - most, key=len)
+        shared = Counter(chain.from_iterable(holders[gram][bisect_left(holders[gram], first) :] for gram in grams))
+        possible = (lines[other] for other in range(first, number) if shared.get(other, 0) >= len(grams) - 5 * most)
+        links += [(longer, other) for other in possible if most and edit_distance(longer, other) <= most]
+        for gram in grams:
+            holders[gram].append(number)
+    return links
+
+
+def test_nine_in_ten_links_between_real_lines_are_found_and_no_others(spark, large_site):
+    docs = Site(large_site.folder.with_name("sf0.01")).rows("documents")
+    lines = sorted(sorted({plain(line) for doc in docs for line in doc.text.split("\n")} - {""}), key=len)
+    links, place = all_links(lines), {line: number for number, line in enumerate(lines)}
+    later = {place[line] for line, group in groups_of(lines, links).items() if place[line] > min(map(place.get, group))}
+    result = dedup_lines(documents(spark, enumerate(lines))).where("size(removed_lines) > 0")
+    removed = {row.doc_id for row in rows_of(result.select("doc_id"))}
+    assert len(later) > 100 and removed <= later and len(removed) >= 0.9 * len(later)
+
+
+def test_lines_with_the_same_words_always_reach_the_edit_check(spark):
+    words = ["".join(random.Random(number).choices("abcdefghijklmnop", k=6)) for number in range(24)]
+    in_front, spread = " ".join(words + 2_400 * ["0"]), " ".join(word + 100 * " 0" for word in words)
+    result = dedup_lines(documents(spark, enumerate([in_front, spread])))
+    assert_rows(result.select("doc_id", "removed_lines"), [(0, ()), (1, (0,))])
+
+
+def test_very_long_lines_are_aligned_only_where_they_differ(spark):
+    """Aligning these lines whole would take hours."""
+    chance = random.Random(5)
+    common, one, other = (" ".join(prose(chance, length)) for length in (150_000, 400, 400))
+    distance = int(edit_distance(one, other))
+    cases = [(common + one + common, common + other + common, limit) for limit in (distance - 1, distance)]
+    pairs = small_frame(spark, cases, "left string, right string, limit int")
+    decided = pairs.select("limit", within_edits(*map(F.col, pairs.columns)))
+    assert_rows(decided, [(distance - 1, False), (distance, True)])
+
+
+def test_checks_grow_with_a_group_of_variants_and_not_with_its_square(spark, monkeypatch):
+    """Each variant has one to three words of its own, so the most edited ones just miss each other."""
+    checked, with_both_ends = Counter(), line_dedup.with_both_ends
+
+    def counting(pairs, nodes, columns, *weight):
+        checked[size] += pairs.count() if weight else 0
+        return with_both_ends(pairs, nodes, columns, *weight)
+
+    monkeypatch.setattr(line_dedup, "with_both_ends", counting)
+    base = prose(chance := random.Random(6), 45)
+    for size in (400, 2_000):
+        variants = [" ".join(edited(chance, base, chance.randint(1, 3))) for _ in range(size)]
+        assert dedup_lines(documents(spark, enumerate(variants))).where("text <> ''").count() <= size / 100
+        assert checked[size] < size * len(SimHashSearch().blocks(size)) <= 30 * size
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = [
         (None, "same\nlate"), (3, "Same.\n\n**\n**\nlate"), *2 * [(2, "same\nsame\n")], (4, None), (5, ""), (6, "same")
