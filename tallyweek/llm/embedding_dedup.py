@@ -30,6 +30,11 @@ _VECTOR_KEY = ["vector_hash", "vector_check"]
 # The width of a step, as a multiple of the distance at the threshold.
 _STEP_RATIO = 5.0
 
+# How many unrelated vectors one vector may expect in its bucket of one table. Those that do meet are mostly the ones
+# that happen to be a little alike, and so they are not reckoned as orthogonal.
+_CHANCE_PARTNERS = 0.2
+_CHANCE_COSINE = 0.25
+
 
 @dataclass(frozen=True)
 class StableHashes:
@@ -41,12 +46,19 @@ class StableHashes:
     seed: int
 
     @classmethod
-    def for_recall(cls, threshold: float, recall: float, projections: int, seed: int) -> "StableHashes":
-        """Enough tables that a pair right at the threshold shares a bucket with probability ``recall``."""
-        ratio = _STEP_RATIO
-        same_step = math.erf(ratio / math.sqrt(2)) - math.sqrt(2 / math.pi) / ratio * (1 - math.exp(-(ratio**2) / 2))
-        tables = math.ceil(math.log1p(-recall) / math.log1p(-(same_step**projections)))
-        return cls(tables, projections, ratio * math.sqrt(max(2 - 2 * threshold, 1e-12)), seed)
+    def for_recall(
+        cls, threshold: float, recall: float, vector_count: int, projections: int | None = None, seed: int = 0
+    ) -> "StableHashes":
+        """Enough tables that a pair right at the threshold shares a bucket with probability ``recall``.
+
+        By default a table has enough projections to leave most of ``vector_count`` unrelated vectors alone.
+        """
+        step = _STEP_RATIO * math.sqrt(max(2 - 2 * threshold, 1e-12))
+        if projections is None:
+            by_chance = _same_step(step / math.sqrt(2 - 2 * _CHANCE_COSINE))
+            projections = math.ceil(math.log(_CHANCE_PARTNERS / max(vector_count, 1), by_chance))
+        tables = math.ceil(math.log1p(-recall) / math.log1p(-(_same_step(_STEP_RATIO) ** projections)))
+        return cls(tables, projections, step, seed)
 
     def keys(self, vectors: np.ndarray) -> np.ndarray:
         random = np.random.RandomState(self.seed)
@@ -56,27 +68,34 @@ class StableHashes:
         return steps.reshape(len(vectors), self.tables, -1) @ random.randint(2**62, size=self.projections)
 
 
+def _same_step(ratio: float) -> float:
+    """The probability that a projection puts two vectors into one step that is ``ratio`` times their distance."""
+    return math.erf(ratio / math.sqrt(2)) + math.sqrt(2 / math.pi) / ratio * math.expm1(-(ratio**2) / 2)
+
+
 def dedup_embeddings(
     rows: DataFrame,
     threshold: float = 0.93,
     within: str | None = None,
     recall: float = 0.98,
-    projections: int = 14,
+    projections: int | None = None,
     seed: int = 0,
 ) -> DataFrame:
     """Add n_links, component_id and kept to every row (vec_id, embedding).
 
     Vectors of one length, and with equal values in the column ``within``, are linked if they share a bucket and
     their cosine, in double precision, is at least ``threshold``. No pair below it is linked, one right at it is
-    found with probability ``recall``, closer ones more surely and equal ones always. More ``projections`` keep
-    unrelated vectors apart in larger collections, and cost more tables. n_links counts the other rows linked
-    directly, component_id is the smallest vec_id that links lead to, and kept says whether that is the row's own.
+    found with probability ``recall``, closer ones more surely and equal ones always. The number of ``projections``
+    follows from the largest set of comparable vectors, so chance meetings grow only with the number of tables. n_links
+    counts the other rows linked directly, component_id is the smallest vec_id that links lead to, and kept says
+    whether that is the row's own. They replace columns of those names, and an empty table stays empty.
 
     A row links with nothing and is kept if its vec_id, ``within`` or vector is null, or if the vector is empty,
     zero or has a null or non-finite component. Rows with a repeated vec_id are vectors in their own right.
     """
-    hashes = StableHashes.for_recall(threshold, recall, projections, seed)
     label = F.lit(0) if within is None else F.col(within)
+    largest = rows.where(label.isNotNull()).groupBy(F.hash(label)).count().select(F.max("count")).first()[0]
+    hashes = StableHashes.for_recall(threshold, recall, largest or 0, projections, seed)
     usable = F.coalesce(F.col("vec_id").isNotNull() & label.isNotNull() & _has_direction("embedding"), F.lit(False))
     # A row that links with nothing gets a key that matches nothing and spreads evenly.
     key = [
