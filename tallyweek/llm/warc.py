@@ -9,7 +9,9 @@ import io
 import itertools
 import re
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
+from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -22,11 +24,12 @@ from tallyweek.llm.rows import pack, unpack
 from tallyweek.llm.text import or_empty
 from tallyweek.llm.warc_format import BLANK_LINE, HTTP_HEAD, Record
 from tallyweek.operators.skew import hot_keys, skew_join
-from tallyweek.runtime.files import locate, matching
-from tallyweek.runtime.scratch import freeing_shuffles, materialize_counted, release
+from tallyweek.runtime.files import locate, matching, run_together
+from tallyweek.runtime.scratch import freeing_shuffles, materialize, materialize_counted, release
 
 _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BATCH_BYTES = 8 << 20
+_SPLIT_SETTINGS = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
 
 _HEADERS = pa.map_(pa.string(), pa.string())
 _SERIALIZED = pa.schema({"content": pa.binary()})
@@ -48,7 +51,8 @@ def write_warc(
     with the largest page_id is a response and the others are revisits of it. The field Page-ID holds the id.
 
     Repeated rows each get a record, and of rows that tie for the largest id one is the response. A null page_id
-    is the smallest. A null url is written as about:blank, and spaces and control characters are escaped.
+    is the smallest. A null url is written as about:blank, and spaces and control characters are escaped. Other
+    columns are ignored, and an empty table gives an archive without records.
     """
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     captures = pages.select("page_id", "url", or_empty("html").cast("binary").alias("payload"))
@@ -85,27 +89,24 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     length. The payload has its chunked framing removed and its SHA-1 checked; a content encoding stays.
 
     A damaged or incomplete record is returned too, with a null payload and a problem. A revisit has a null
-    payload and no problem; see ``with_originals``. Compressed files are streamed, and plain ones are read whole.
+    payload and no problem; see ``with_originals``. Each file, compressed or not, is streamed through one task and
+    parsed once, so files may be of any size. A payload is one value, and so must be below 2 GB.
     """
-    pieces = _pieces(spark, path)
 
-    def whole_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = (record for record in _records(batches) if not _is_segment(record))
-        return _batches(((*warc_format.payload_of(record), record.headers, 1) for record in records), _PARSED)
-
-    def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = filter(_is_segment, _records(batches))
-        return _batches(((record.block, record.problem, record.headers, 1) for record in records), _PARSED)
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _batches(map(_parsed, _records(batches)), _PARSED)
 
     def reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _batches((_reassembled(parts) for (parts,) in _rows(batches)), _PARSED)
 
     schema = from_arrow_schema(_PARSED)
+    with _unsplit_files(spark):
+        parsed = materialize(_pieces(spark, path).mapInArrow(parse, schema))
     origin = F.expr("coalesce(headers['warc-segment-origin-id'], headers['warc-record-id'], sha1(content))")
-    groups = pieces.mapInArrow(segments, schema).groupBy(origin)
+    groups = parsed.where("segments IS NULL").groupBy(origin)
     groups = groups.agg(F.collect_list(F.struct("headers", "content", "problem")).alias("parts")).select("parts")
     return (
-        pieces.mapInArrow(whole_records, schema)
+        parsed.where("segments IS NOT NULL")
         .union(groups.mapInArrow(reassemble, schema))
         .selectExpr(
             "headers['warc-record-id'] AS record_id",
@@ -152,18 +153,32 @@ def _capture(planned: tuple, date: str, chunk_bytes: int) -> tuple[dict[str, obj
 
 
 def _name_as_archives(spark: SparkSession, folder: str) -> None:
-    for written in matching(spark, f"{folder}/part-*.txt.gz"):
+    def rename(written: str) -> None:
         file_system, source = locate(spark, written)
         if not file_system.rename(source, locate(spark, written.removesuffix(".txt.gz") + ".warc.gz")[1]):
             raise OSError(f"could not name {written} as an archive")
 
+    run_together(spark, [partial(rename, written) for written in matching(spark, f"{folder}/part-*.txt.gz")])
+
+
+@contextmanager
+def _unsplit_files(spark: SparkSession) -> Iterator[None]:
+    """Give every file one task of its own. A record's beginning cannot be told from a payload that looks like one."""
+    before = {name: spark.conf.get(name) for name in _SPLIT_SETTINGS}
+    try:
+        for name in before:
+            spark.conf.set(name, "4t")
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
 
 def _pieces(spark: SparkSession, path: str) -> DataFrame:
-    """(path, content): each file's bytes in consecutive rows of one task, since neither source splits a file."""
-    compressed = spark.read.text(path, lineSep=BLANK_LINE.decode(), pathGlobFilter="*.warc.gz")
-    plain = spark.read.load(path, "binaryFile", pathGlobFilter="*.warc").select("path", "content")
-    with_separator = F.concat(F.col("value").cast("binary"), F.lit(BLANK_LINE))
-    return plain.union(compressed.select("_metadata.file_path", with_separator))
+    """(path, content): each file's bytes, cut after every blank line."""
+    lines = spark.read.text(path, lineSep=BLANK_LINE.decode(), pathGlobFilter="*.{warc,warc.gz}")
+    content = F.concat(F.col("value").cast("binary"), F.lit(BLANK_LINE))
+    return lines.select("_metadata.file_path", content).toDF("path", "content")
 
 
 class _PieceStream(io.RawIOBase):
@@ -186,8 +201,11 @@ def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[Record]:
         yield from warc_format.parse_records(io.BufferedReader(_PieceStream(content for _, content in pieces)))
 
 
-def _is_segment(record: Record) -> bool:
-    return "warc-segment-number" in record.headers or record.headers.get("warc-type") == "continuation"
+def _parsed(record: Record) -> tuple:
+    """A row of ``_PARSED``. A segment keeps its raw block, and its number of segments is not known yet."""
+    if "warc-segment-number" in record.headers or record.headers.get("warc-type") == "continuation":
+        return record.block, record.problem, record.headers, None
+    return *warc_format.payload_of(record), record.headers, 1
 
 
 def _reassembled(parts: list[dict]) -> tuple:

@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+import random
 import re
 from pathlib import Path
 
@@ -103,3 +104,27 @@ def test_the_largest_id_of_equal_large_payloads_is_the_response(spark, tmp_path)
 def test_no_pages_give_no_records(spark, out_dir):
     write_warc(small_frame(spark, [], SCHEMA), out_dir)
     assert_rows(read_warc(spark, out_dir), [])
+
+
+def test_revisits_equal_comparing_all_payloads(spark, tmp_path):
+    chance = random.Random(0)
+    bodies = [None, "", "x" * 999, "x" * 1_000, "é" * 499, "é" * 500, *(str(n) * 9_000 * n for n in range(1, 5))]
+    pages = [(number, "x://a", chance.choice([*bodies, f"{number:1000}"])) for number in chance.sample(range(999), 120)]
+    small_frame(spark, pages, SCHEMA).repartition(3).write.parquet(f"{tmp_path}/pages.parquet")
+    expected = []
+    for number, _, html in pages:
+        payload, largest = (html or "").encode(), max(page[0] for page in pages if page[2] == html)
+        kind = ("revisit", largest) if len(payload) >= 1_000 and number < largest else ("response", None)
+        expected.append((number, len(payload), hashlib.sha1(payload).hexdigest(), *kind))
+    assert_rows(queries.archive_round_trip(spark, str(tmp_path)).drop("segments", "problem"), expected)
+
+
+def test_a_plain_archive_larger_than_a_split_is_streamed_whole_and_once(spark, tmp_path, settings):
+    settings("spark.sql.files.maxPartitionBytes", "1000")
+    inner = record("inner", MESSAGE)
+    message = b"HTTP/1.1 200 OK\r\n\r\n" + inner
+    (tmp_path / "a.warc").write_bytes(b"".join(record(str(number), message) for number in range(200)))
+    records = read_warc(spark, str(tmp_path))
+    assert_rows(records.select("record_id", "payload"), [(str(number), inner) for number in range(200)])
+    assert not any(file.endswith(".warc") for file in records.inputFiles())
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "1000"
