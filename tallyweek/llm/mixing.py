@@ -10,7 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyweek.llm.rows import pack, unpack
+from tallyweek.llm.rows import select_with
 from tallyweek.llm.text import word_count
 from tallyweek.operators.frames import null_safe_join, small_frame
 from tallyweek.operators.ordering import with_position
@@ -19,9 +19,10 @@ from tallyweek.runtime.scratch import materialize
 # Takes a table with one row per ``source`` and adds ``weight``.
 Weighting = Callable[[DataFrame], DataFrame]
 
-# Documents of one source and size are dealt into this many slices, and no window holds more than one slice.
-_SLICES = 1 << 16
-_CELL = ["source_key", "size", "slice"]
+# Documents of one source and size are dealt into bands, and those into slices. A window holds the bands of one
+# size, the slices of one band or the documents of one slice.
+_SLICES, _SLICES_PER_BAND = 1 << 16, 1 << 8
+_CELL = ["source_key", "size", "band", "slice"]
 
 
 def named_weights(weights: Mapping[str | None, float], default: float = 0.0) -> Weighting:
@@ -55,22 +56,26 @@ def plan_mix(
     the same copies however they are partitioned.
 
     Null is a source like any other, and a null or negative weight is 0. Null and empty texts have size 0 and
-    get no copies. Repeated rows and rows without a doc_id are documents in their own right.
+    get no copies. Repeated rows and rows without a doc_id are documents in their own right. An empty table stays
+    empty, and columns with the names of the added ones are replaced.
     """
-    packed = pack(docs, *_cell_columns(seed))
-    cells = materialize(packed.groupBy("row.source", *_CELL).count())
+    # Unlike a struct, columns of their own can be pruned, so texts are shuffled only if the caller goes on to use them.
+    own = [f"own_{number}" for number in range(len(docs.columns))]
+    keyed = docs.select("*", "doc_id", "source", *_cell_columns(seed))
+    keyed = keyed.toDF(*own, "doc_id", "source", *_CELL, "text_hash")
+    cells = materialize(keyed.groupBy("source", *_CELL).count())
     sizes = cells.groupBy("source", "source_key", "size").agg(F.sum("count").alias("count"))
     sources = sizes.groupBy("source", "source_key").agg(F.expr("sum(size * count) AS source_size"))
     targets = _with_targets(weighting(sources), share, max_repeats).select("source_key", "source_size", "target")
 
-    bands = sizes.select("source_key", "size", _count_before(["source_key"], "size").alias("smaller"))
-    starts = cells.select(*_CELL, _count_before(["source_key", "size"], "slice").alias("equal"))
-    starts = starts.join(bands.join(targets, "source_key"), ["source_key", "size"])
-    in_cell = Window.partitionBy(*_CELL).orderBy("row.doc_id", "text_hash")
-    placed = packed.join(starts, _CELL).withColumn("place", F.expr("smaller + equal") + F.row_number().over(in_cell))
-    return unpack(
-        placed, size=F.col("size"), source_size=F.col("source_size"), target=F.col("target"), copies=_copies(seed)
-    )
+    smaller = sizes.select(*_CELL[:2], _count_before(*_CELL[:2]).alias("smaller")).join(targets, "source_key")
+    bands = cells.groupBy(*_CELL[:3]).agg(F.sum("count").alias("count"))
+    bands = bands.select(*_CELL[:3], _count_before(*_CELL[:3]).alias("in_size")).join(smaller, _CELL[:2])
+    starts = cells.select(*_CELL, _count_before(*_CELL).alias("in_band")).join(bands, _CELL[:3])
+    in_cell = F.row_number().over(Window.partitionBy(*_CELL).orderBy("doc_id", "text_hash"))
+    placed = keyed.join(starts, _CELL).withColumn("place", F.expr("smaller + in_size + in_band") + in_cell)
+    figures = {name: F.col(name) for name in ("size", "source_size", "target")}
+    return select_with(placed, zip(docs.columns, map(F.col, own)), **figures, copies=_copies(seed))
 
 
 def mix(docs: DataFrame, weighting: Weighting, share: float = 1.0, max_repeats: int = 3, seed: int = 0) -> DataFrame:
@@ -81,15 +86,19 @@ def mix(docs: DataFrame, weighting: Weighting, share: float = 1.0, max_repeats:
 
 def _cell_columns(seed: int) -> list[Column]:
     """The source as a key that is never null, so that a join and a window on it share one shuffle."""
+    lot = F.xxhash64("doc_id", "text", F.lit(seed)).bitwiseAND(_SLICES - 1)
     return [
         F.coalesce(F.concat(F.lit("+"), "source"), F.lit("-")).alias("source_key"),
         F.coalesce(word_count("text"), F.lit(0)).alias("size"),
-        F.xxhash64("doc_id", "text", F.lit(seed)).bitwiseAND(_SLICES - 1).alias("slice"),
+        lot.bitwiseAND(-_SLICES_PER_BAND).alias("band"),
+        lot.alias("slice"),
         F.xxhash64("text").alias("text_hash"),
     ]
 
 
-def _count_before(group: list[str], order: str) -> Column:
+def _count_before(*names: str) -> Column:
+    """The documents that agree in all but the last column, and are smaller in that."""
+    *group, order = names
     return F.sum("count").over(Window.partitionBy(*group).orderBy(order)) - F.col("count")
 
 

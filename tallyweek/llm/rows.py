@@ -1,5 +1,7 @@
 """Carrying a caller's rows through joins, whatever their columns are called."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,9 +25,13 @@ def pack(rows: DataFrame, *working: Column | str) -> DataFrame:
 
 def unpack(packed: DataFrame, **added: Column) -> DataFrame:
     """The packed rows again, with ``added`` columns that replace any of the same names."""
-    names = packed.schema["row"].dataType.names
-    own = [added.pop(name.lower(), F.col("row")[name]).alias(name) for name in names]
-    return packed.select(*own, *(column.alias(name) for name, column in added.items()))
+    return select_with(packed, [(name, F.col("row")[name]) for name in packed.schema["row"].dataType.names], **added)
+
+
+def select_with(rows: DataFrame, own: Iterable[tuple[str, Column]], **added: Column) -> DataFrame:
+    """A caller's ``own`` columns by name, with ``added`` columns that replace any of the same names."""
+    kept = [added.pop(name.lower(), column).alias(name) for name, column in own]
+    return rows.select(*kept, *(column.alias(name) for name, column in added.items()))
 
 
 def isolate(rows: DataFrame, *names: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Column expressions for words and for the plain form of a text."""
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,7 +23,9 @@ def words(text: Column | str) -> Column:
 
 
 def word_count(text: Column | str) -> Column:
-    return F.size(words(text)).cast("bigint")
+    """The size of ``words``. Spark splits at one fixed character several times faster than by a pattern."""
+    spaced = reduce(lambda rest, space: F.replace(rest, F.lit(space), F.lit(" ")), "\t\n\x0b\x0c\r", or_empty(text))
+    return F.size(F.array_remove(F.split(spaced, " "), "")).cast("bigint")
 
 
 def plain_form(text: Column | str) -> Column:
