@@ -79,7 +79,8 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 class BytePairCodec:
     """Encodes and decodes columns row by row, without a shuffle. There are no special tokens.
 
-    ``ranks`` must hold every single byte, so that any text can be encoded. It is broadcast once.
+    ``ranks`` must hold every single byte, so that any text can be encoded. It is broadcast once. An empty
+    table stays empty, and columns with the names of the added ones are replaced.
     """
 
     def __init__(self, spark: SparkSession, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):

@@ -71,7 +71,8 @@ def as_text(hashes: Column) -> Column:
 def fingerprint_documents(docs: DataFrame, k: int = SKETCH_SIZE, width: int = 5) -> DataFrame:
     """Add sketch and distinct_shingles for the whole of each ``text``, row by row and without a shuffle.
 
-    Null, empty and blank texts have the empty sketch and 0 shingles. Equal texts have equal sketches.
+    Null, empty and blank texts have the empty sketch and 0 shingles. Equal texts have equal sketches. An empty
+    table stays empty, and columns with the names of the added ones are replaced.
     """
     sketched = docs.withColumn("sketch", sketch("text", k, width))
     return sketched.withColumn("distinct_shingles", distinct_count(F.col("sketch"), k))

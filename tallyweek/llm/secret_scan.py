@@ -83,6 +83,7 @@ def scan_secrets(
 
     Positions count code points from 0 and the end is exclusive. Findings of different rules may overlap. Null
     and empty texts have none. Rows with repeated or missing ids each get the findings of their own text.
+    An empty table stays empty, and a column called spans is replaced.
     """
     if not rules:
         return docs.withColumn("spans", F.expr(_NO_SPANS))

@@ -87,7 +87,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7
     """Add score, from 0 to 1, and predicted, 1 from ``threshold`` up, from all windows of each ``text``.
 
     Nothing but the text counts, and rows are scored one by one without a shuffle. A text that is null or has no
-    letter or digit scores 0.
+    letter or digit scores 0. An empty table stays empty, and columns with the names of the added ones are replaced.
     """
 
     def score(gains: np.ndarray) -> float:

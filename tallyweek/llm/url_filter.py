@@ -79,7 +79,7 @@ def filter_urls(pages: DataFrame, rules: Sequence[UrlRule], default: str = "allo
 
     The host follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z lower-cased; nothing is decoded. A
     URL that is null or has no ``://`` has an empty host and path. Repeated URLs are judged once, and every row
-    is returned.
+    is returned. An empty table stays empty, and columns with the names of the added ones are replaced.
     """
     if unknown := {default, *(rule.action for rule in rules)} - {"allow", "block"}:
         raise ValueError(f"an action is allow or block, not {unknown.pop()!r}")

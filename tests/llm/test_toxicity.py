@@ -1,10 +1,12 @@
 """Held-out accuracy of the compression classifier, and its edge cases."""
 
+import math
 import random
 
+import numpy as np
 import pytest
 
-from tallyweek.llm import queries
+from tallyweek.llm import queries, toxicity
 from tallyweek.llm.toxicity import fit_toxicity, score_toxicity
 from tallyweek.operators.frames import small_frame
 from tests.llm.support import assert_clashing_kept, documents, plan_of, prose, with_clashing
@@ -75,3 +77,26 @@ def test_training_does_not_depend_on_partitioning(examples, model):
 def test_without_both_classes_everything_scores_zero(spark, labels):
     docs = documents(spark, [(0, "you snarkface")])
     assert_rows(score_toxicity(docs, fit_toxicity(docs, labels_of(spark, labels))).select("score"), [(0.0,)])
+
+
+def plain_score(text: str, model) -> float:
+    """Recode byte by byte, compress every window with both dictionaries, and try every passage of 48 windows."""
+    scrambled, checksum, recoded = np.random.RandomState(0).permutation(256).tolist(), 0, bytearray()
+    for byte in f" {text} ".encode():
+        checksum = 0 if byte == ord(" ") else (checksum + scrambled[byte]) % 256
+        recoded.append(checksum)
+    toxic, ordinary = map(toxicity._compressor, (model.toxic_dictionary, model.ordinary_dictionary))
+    windows = [bytes(recoded[at : at + 128] + bytes(32)) for at in range(0, max(len(recoded) - 16, 1), 112)]
+    odds = [model.evidence[min(max(len(ordinary(window)) - len(toxic(window)), 0), 12)] for window in windows]
+    passages = [odds[at : at + 48] for at in range(max(len(odds) - 47, 1))]
+    passage = max(passages, key=math.fsum)
+    figures = (1, math.asinh(sum(passage)), math.log1p(sum(max(own, 0) for own in passage)), math.log1p(len(passage)))
+    return 1 / (1 + math.exp(-math.sumprod(figures, model.weights)))
+
+
+def test_scores_equal_compressing_every_window_plainly(spark, examples):
+    chance, model = random.Random(5), fit_toxicity(*examples)
+    marks = [[], [LOOK_ALIKE], [INSULTS[0]], list(INSULTS)]
+    texts = [" ".join(prose(chance, length) + mark + prose(chance, 3)) for length in (0, 14, 2_000) for mark in marks]
+    scored = score_toxicity(documents(spark, enumerate(texts)), model)
+    assert_rows(scored.select("doc_id", "score"), [(n, plain_score(text, model)) for n, text in enumerate(texts)])

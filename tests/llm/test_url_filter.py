@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import product
 
 import pytest
 
@@ -38,6 +39,20 @@ def test_hosts_paths_and_the_longest_rule(spark):
     assert_rows(result.select("url", "host", "path", "rule", "verdict"), cases)
 
 
+def test_site_rules_equal_comparing_labels_and_prefixes(spark):
+    rules = {("net", "/"): "block", ("example.net", "/en/"): "allow", ("example.com", "/de/"): "block"}
+    rules["org", "/fr/"] = "allow"
+    hosts = product(["", "www.", "a.b.", "not"], ["", "example.", "EXAMPLE."], ["net", "com", "org", "net.uk", "Org"])
+    expected = []
+    for host, path, rest in product(map("".join, hosts), ["", "/", "/en", "/en/", "/de/x", "/x/fr/", "/fr/"], "?#"):
+        fitting = [rule for rule in rules if f".{host.lower()}".endswith(f".{rule[0]}") and path.startswith(rule[1])]
+        best = max(fitting, key=lambda rule: len("".join(rule)), default=None)
+        url = f"https://{host}{path}{rest}/en/"
+        expected.append((url, host.lower(), path, best and "".join(best), rules.get(best, "allow")))
+    result = filter_urls(pages_of(spark, [row[0] for row in expected]), queries.SITE_RULES)
+    assert_rows(result.select("url", "host", "path", "rule", "verdict"), expected)
+
+
 @pytest.mark.parametrize("broadcast_characters", [0, 1_000_000], ids=["shuffled", "broadcast"])
 def test_the_index_loses_no_rule(spark, monkeypatch, eager_salting, broadcast_characters):
     monkeypatch.setattr(url_filter, "BROADCAST_CHARACTERS", broadcast_characters)
