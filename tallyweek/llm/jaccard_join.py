@@ -1,7 +1,7 @@
 """An exact similarity self-join on sets of word shingles, with token-combination prefixes as the filter.
 
-1. Documents are dealt into blocks. Each block counts its shingles and sends the counts, packed into arrays, to
-   the tasks that add them up. These answer with the totals of the shingles that occur more than once.
+1. Documents are dealt into blocks. Each block counts its shingles and learns their totals (``shingle_counts``).
+   It shingles its texts again afterwards, because storing the hashes would take twice the room of the corpus.
 2. With the totals a block signs its documents (``prefix_filter``). Most hold too many shingles of their own to
    resemble anything, and end here. Documents with equal sets become one node.
 3. Nodes that share a signature are verified on their shared shingles and grouped (``linking``).
@@ -11,7 +11,7 @@ which changes the order of the prefixes but never a result.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from fractions import Fraction
 
 import numpy as np
@@ -25,6 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tallyweek.llm.linking import connected_groups, shared_postings, smallest_ids, with_both_ends
 from tallyweek.llm.prefix_filter import signatures
 from tallyweek.llm.rows import DOCUMENT_KEY, document_key, pack, unpack
+from tallyweek.llm.shingle_counts import MESSAGES, Butterfly, answered
 from tallyweek.llm.text import or_empty
 from tallyweek.operators.skew import hot_keys, skew_join
 from tallyweek.runtime.scratch import materialize, materialize_counted, release
@@ -32,7 +33,9 @@ from tallyweek.runtime.scratch import materialize, materialize_counted, release
 # The text that one Python call works on. It bounds memory and changes no result.
 BLOCK_BYTES = 4 << 20
 
-_COUNTS = pa.schema({"block": pa.int64(), "counter": pa.int64(), "keys": pa.binary(), "counts": pa.binary()})
+# Shingles that more documents hold than these are used in pairs, and in threes.
+CLASS_BOUNDS = (32, 1024)
+
 _PROFILES = pa.schema(
     {
         "lacks_id": pa.bool_(),
@@ -50,7 +53,7 @@ _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def jaccard_components(
-    docs: DataFrame, width: int = 5, threshold: float = 0.8, class_bounds: Sequence[int] = (32, 1024)
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, class_bounds: Sequence[int] = CLASS_BOUNDS
 ) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row (doc_id, text).
 
@@ -59,22 +62,38 @@ def jaccard_components(
     component_id is the smallest doc_id that links lead to. ``class_bounds`` affect only the speed.
 
     Null, empty and blank texts have the empty set and no links. Every row is a document, even if its doc_id is
-    repeated or null; component_id is null only if no row of the component has an id.
+    repeated or null; component_id is null only if no row of the component has an id. Other columns are ignored,
+    whatever their names, and an empty table stays empty.
     """
     members = _members(docs, width, threshold, class_bounds)
     return members.selectExpr("IF(lacks_id, NULL, known_id) AS doc_id", "n_shingles", "component_id")
 
 
 def drop_near_duplicates(
-    docs: DataFrame, width: int = 5, threshold: float = 0.8, class_bounds: Sequence[int] = (32, 1024)
+    docs: DataFrame,
+    width: int = 5,
+    threshold: float = 0.8,
+    class_bounds: Sequence[int] = CLASS_BOUNDS,
+    originals: DataFrame | None = None,
 ) -> DataFrame:
     """One whole row of each component of ``jaccard_components``: that with the smallest doc_id, null ids last.
 
-    Rows without words all stay. Among rows that share the id, a hash of the text decides.
+    Rows without words all stay, and so does an empty table. Among rows that share the id, a hash of the text decides.
+
+    Removing repeated lines destroys the very overlap by which a copy is known. After that, pass the documents as
+    they were as ``originals``. A row is then compared by its original text, provided that its id names only one and
+    all its lines are lines of that; otherwise by its own. Originals that are gone still connect the others.
     """
-    members = _members(docs, width, threshold, class_bounds).where("group_id IS NOT NULL")
+
+    def members_of(texts: DataFrame) -> DataFrame:
+        return _members(texts, width, threshold, class_bounds).where("group_id IS NOT NULL")
+
+    if originals is None:
+        members = members_of(docs).withColumn("rows", F.lit(1))
+    else:
+        members = _members_by_originals(docs, originals.select("doc_id", "text"), members_of)
     firsts = members.groupBy("group_id").agg(F.min(F.struct(*DOCUMENT_KEY)).alias("first"))
-    marks = members.selectExpr(*DOCUMENT_KEY, "1 AS rows", "false AS stays")
+    marks = members.selectExpr(*DOCUMENT_KEY, "rows", "false AS stays")
     marks = marks.union(firsts.selectExpr("first.*", "0", "true"))
     fates = marks.groupBy(*DOCUMENT_KEY).agg(F.sum("rows").alias("rows"), F.bool_or("stays").alias("stays"))
     packed = pack(docs, *document_key()).join(materialize(fates).hint("shuffle_hash"), DOCUMENT_KEY, "left")
@@ -124,6 +143,25 @@ def _members(docs: DataFrame, width: int, threshold: float, class_bounds: Sequen
     return joined.selectExpr(*DOCUMENT_KEY, "n_shingles", "group_id", component)
 
 
+def _members_by_originals(
+    docs: DataFrame, originals: DataFrame, members_of: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Per document key that may have a partner: its number of rows, and the group_id of the text it is compared by."""
+    lines = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line)).alias("lines")
+    known = originals.select(*document_key(), lines).where("NOT lacks_id").groupBy("lacks_id", "known_id")
+    is_unique = F.expr("min(text_hash) = max(text_hash) AS is_unique")
+    known = known.agg(F.expr("first(struct(text_hash, lines)) AS original"), is_unique)
+    is_remnant = "(is_unique AND size(array_except(lines, original.lines)) = 0) IS TRUE AS is_remnant"
+    traced = docs.groupBy(*document_key(), lines).count().join(known, ["lacks_id", "known_id"], "left")
+    traced = materialize(traced.selectExpr(*DOCUMENT_KEY, "count AS rows", is_remnant, "original.text_hash AS earlier"))
+
+    others = docs.select("doc_id", "text", *document_key()).join(traced.where("NOT is_remnant"), DOCUMENT_KEY, "semi")
+    texts = originals if traced.where("NOT is_remnant").isEmpty() else originals.union(others.select("doc_id", "text"))
+    groups = members_of(texts).selectExpr("lacks_id", "known_id", "text_hash AS compared", "group_id").distinct()
+    compared = traced.withColumn("compared", F.expr("IF(is_remnant, earlier, text_hash)"))
+    return materialize(compared.join(groups, ["lacks_id", "known_id", "compared"]))
+
+
 def _similar_sets(signed: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     def suffices(overlap: Column, size: Column, other_size: Column) -> Column:
         return threshold.denominator * overlap.cast("bigint") >= threshold.numerator * (size + other_size - overlap)
@@ -151,76 +189,29 @@ def _profiles(docs: DataFrame, width: int, threshold: Fraction, class_bounds: Se
     texts = docs.select(*document_key(), or_empty("text").alias("text"))
     byte_count = texts.select(F.sum(F.octet_length("text") + 64)).first()[0] or 0
     block_count = max(math.ceil(byte_count / BLOCK_BYTES), docs.sparkSession.sparkContext.defaultParallelism)
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64(*DOCUMENT_KEY), F.lit(block_count))).groupBy("block")
+    butterfly = Butterfly.for_blocks(block_count)
+    blocks = texts.withColumn("block", F.pmod(F.xxhash64(*DOCUMENT_KEY), F.lit(butterfly.width))).groupBy("block")
 
     def count(block: pa.Table) -> pa.Table:
-        return _block_counts(block, width, block_count)
+        sets = shingle_sets(block["text"].combine_chunks(), width)
+        return butterfly.counts_of(block["block"][0].as_py(), np.concatenate(sets))
 
-    def sign(block: pa.Table, totals: pa.Table) -> pa.Table:
-        return _block_profiles(block, totals, width, block_count, threshold, class_bounds)
+    def sign(block: pa.Table, answers: pa.Table) -> pa.Table:
+        sets = shingle_sets(block["text"].combine_chunks(), width)
+        totals = np.split(butterfly.totals_of(np.concatenate(sets), answers), np.cumsum(list(map(len, sets)))[:-1])
+        return _block_profiles(block, sets, totals, threshold, class_bounds)
 
-    counts = blocks.applyInArrow(count, from_arrow_schema(_COUNTS))
-    totals = counts.groupBy("counter").applyInArrow(_repeated_totals, from_arrow_schema(_COUNTS))
-    profiles = blocks.cogroup(totals.groupBy("block")).applyInArrow(sign, from_arrow_schema(_PROFILES))
+    answers = answered(blocks.applyInArrow(count, from_arrow_schema(MESSAGES)), butterfly)
+    profiles = blocks.cogroup(answers.groupBy("sender")).applyInArrow(sign, from_arrow_schema(_PROFILES))
     return profiles.selectExpr("*", "shared IS NOT NULL AS is_signed", "monotonically_increasing_id() AS node")
 
 
-def _counting_keys(sets: list[np.ndarray], counter_count: int) -> np.ndarray:
-    """The number of a shingle's counter, followed by 32 bits that tell the counter's shingles apart."""
-    hashes = np.concatenate(sets)
-    return (hashes >> 32) % counter_count << 32 | hashes & 0xFFFFFFFF
-
-
-def _packed(block: int, counter: int, keys: np.ndarray, counts: np.ndarray) -> dict:
-    """A row of ``_COUNTS``. Counts only order the shingles, so single precision does for any size."""
-    arrays = {"keys": keys.astype("<u4").tobytes(), "counts": counts.astype("<f4").tobytes()}
-    return {"block": block, "counter": counter, **arrays}
-
-
-def _unpacked(messages: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All keys and counts of some rows of ``_COUNTS``, and how many each row brought."""
-    keys, counts = (b"".join(messages[name].to_pylist()) for name in ("keys", "counts"))
-    return np.frombuffer(keys, "<u4"), np.frombuffer(counts, "<f4"), pc.binary_length(messages["keys"]).to_numpy() // 4
-
-
-def _block_counts(block: pa.Table, width: int, counter_count: int) -> pa.Table:
-    sets = shingle_sets(block["text"].combine_chunks(), width)
-    keys, counts = np.unique(_counting_keys(sets, counter_count), return_counts=True)
-    counters, starts = np.unique(keys >> 32, return_index=True)
-    parts = zip(counters.tolist(), np.split(keys, starts[1:]), np.split(counts, starts[1:]))
-    return pa.Table.from_pylist([_packed(block["block"][0].as_py(), *part) for part in parts], _COUNTS)
-
-
-def _repeated_totals(messages: pa.Table) -> pa.Table:
-    keys, counts, lengths = _unpacked(messages)
-    places = np.unique(keys, return_inverse=True)[1]
-    totals, ends, counter = np.bincount(places, counts)[places], np.cumsum(lengths), messages["counter"][0].as_py()
-    answers = [
-        _packed(block, counter, asked[total > 1], total[total > 1])
-        for block, asked, total in zip(messages["block"].to_pylist(), np.split(keys, ends), np.split(totals, ends))
-    ]
-    return pa.Table.from_pylist([answer for answer in answers if answer["keys"]], _COUNTS)
-
-
-def _frequencies(sets: list[np.ndarray], totals: pa.Table, counter_count: int) -> list[np.ndarray]:
-    """How many documents hold each shingle of each set. A shingle that no counter answered for occurs once."""
-    totals = totals.sort_by("counter")
-    keys, counts, lengths = _unpacked(totals)
-    repeated = np.repeat(totals["counter"].to_numpy().astype(np.uint64), lengths) << 32 | keys
-    repeated, counts = np.append(repeated, np.uint64(2**64 - 1)), np.append(counts, 1)
-    wanted = _counting_keys(sets, counter_count)
-    places = np.searchsorted(repeated, wanted)
-    frequencies = np.where(repeated[places] == wanted, counts[places], 1)
-    return np.split(frequencies, np.cumsum([len(own) for own in sets[:-1]], dtype=int))
-
-
 def _block_profiles(
-    block: pa.Table, totals: pa.Table, width: int, counter_count: int, threshold: Fraction, class_bounds: Sequence[int]
+    block: pa.Table, sets: list[np.ndarray], totals: list[np.ndarray], threshold: Fraction, class_bounds: Sequence[int]
 ) -> pa.Table:
     """Documents that may have a partner get a digest of their set, and the first with each digest is signed."""
-    sets = shingle_sets(block["text"].combine_chunks(), width)
     profiles, digests = block.select(DOCUMENT_KEY).to_pylist(), set()
-    for profile, tokens, frequencies in zip(profiles, sets, _frequencies(sets, totals, counter_count), strict=True):
+    for profile, tokens, frequencies in zip(profiles, sets, totals, strict=True):
         profile["n_shingles"] = len(tokens)
         shared = tokens[frequencies > 1]
         if len(shared) == 0 or len(shared) < threshold * len(tokens):
