@@ -133,7 +133,9 @@ def _similar_lines(
     signed = search.sign(editable.repartition(partition_count(lines), "node"))
     signed = materialize(signed.join(respelled.where("node <> first_node"), "node", "left_anti"))
     passes = batched(search.blocks(line_count), max(_BLOCKS_PER_PASS, _POSTINGS_PER_PASS // (line_count + 1)))
-    tables, counts = zip(*(shared_postings(with_buckets(signed, blocks)) for blocks in passes))
+    # A small file of hashes makes millions of postings, so Spark's own splits would be too large.
+    spread = signed.repartition(partition_count(lines), "node")
+    tables, counts = zip(*(shared_postings(with_buckets(spread, blocks)) for blocks in passes))
     groups = connected_groups(stack(*tables), sum(counts), may_link, verify)
     release(signed, *tables)
     return groups

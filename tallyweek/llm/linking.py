@@ -2,14 +2,15 @@
 
 A bucket that holds a million near copies has half a trillion pairs, yet a million links connect it. So each
 bucket first tries its members against one pivot. Only pairs that are still in different groups afterwards
-can change the result, and only they are tried in the end. No link that matters is lost.
+can change the result, and only they are tried in the end. No link that matters is lost. The price is that members
+which share a bucket and all just miss each other are compared pair by pair.
 """
 
 import itertools
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweek.functions.values import total
@@ -21,8 +22,10 @@ from tallyweek.runtime.scratch import materialize, materialize_counted, material
 
 # Pivots are tried again while more pairs than this remain per posting, provided that the last ones helped.
 _PAIRS_PER_POSTING = 16
+_FIRST_PIVOTS = 2
 
 _PARTNER = ("node", "group_id", "traits")
+_PAIR = ("least(node, partner.node) AS node", "greatest(node, partner.node) AS other")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -74,13 +77,17 @@ def connected_groups(
         lot = F.xxhash64("node", F.lit(attempt))
         merit = F.struct(typicality(F.col("traits")), lot) if typicality and attempt == 0 else lot
         meetings = materialize(_with_pivots(members, member_count, merit))
-        groups = _merged(groups, verify(_candidates(meetings, may_link)), posting_count)
+        pairs, waiting = materialize_with(_ranked_pairs(_open(meetings, may_link)), F.expr("count_if(NOT is_first)"))
+        groups = _merged(groups, verify(pairs.where("is_first").drop("is_first")), posting_count)
+        if waiting:
+            groups = _merged(groups, verify(_still_apart(pairs.where("NOT is_first"), groups, waiting)), posting_count)
         members, member_count, pair_count = _unsettled(meetings.where("size > 2"), member_count, groups, may_link)
-        release(earlier, meetings)
+        release(earlier, meetings, pairs)
         if pair_count <= _PAIRS_PER_POSTING * member_count or 2 * pair_count > pairs_before:
             break
     if pair_count:
-        groups = _merged(groups, verify(_candidates(_with_outsiders(members, pair_count), may_link)), posting_count)
+        pairs = _open(_with_outsiders(members, pair_count), may_link).selectExpr(*_PAIR).distinct()
+        groups = _merged(groups, verify(pairs), posting_count)
     release(members)
     return groups
 
@@ -121,9 +128,22 @@ def _with_outsiders(members: DataFrame, pair_count: int) -> DataFrame:
     return meetings.where("NOT is_outsider OR node < partner.node")
 
 
-def _candidates(meetings: DataFrame, may_link: Callable[[Column, Column], Column]) -> DataFrame:
-    pairs = meetings.where("group_id <> partner.group_id").where(may_link(F.col("traits"), F.col("partner.traits")))
-    return pairs.selectExpr("least(node, partner.node) AS node", "greatest(node, partner.node) AS other").distinct()
+def _open(meetings: DataFrame, may_link: Callable[[Column, Column], Column]) -> DataFrame:
+    return meetings.where("group_id <> partner.group_id").where(may_link(F.col("traits"), F.col("partner.traits")))
+
+
+def _ranked_pairs(meetings: DataFrame) -> DataFrame:
+    """(node, other, is_first). One link is enough to join a group, so a node's most frequent pivots go first."""
+    met = meetings.groupBy("node", F.struct("partner.node").alias("partner")).count()
+    place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "partner"))
+    ranked = met.withColumn("place", place).selectExpr(*_PAIR, "place").groupBy("node", "other")
+    return ranked.agg((F.min("place") <= _FIRST_PIVOTS).alias("is_first"))
+
+
+def _still_apart(pairs: DataFrame, groups: DataFrame, count: int) -> DataFrame:
+    named = pairs.selectExpr("node", "other", "node AS own_group", "other AS other_group")
+    named = _renamed(_renamed(named, "own_group", groups, count), "other_group", groups, count)
+    return named.where("own_group <> other_group").select("node", "other")
 
 
 def _merged(groups: DataFrame, links: DataFrame, most_nodes: int) -> DataFrame:

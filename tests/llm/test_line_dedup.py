@@ -206,7 +206,7 @@ def test_checks_grow_with_a_group_of_variants_and_not_with_its_square(spark, mon
     for size in (400, 2_000):
         variants = [" ".join(edited(chance, base, chance.randint(1, 3))) for _ in range(size)]
         assert dedup_lines(documents(spark, enumerate(variants))).where("text <> ''").count() <= size / 100
-        assert checked[size] < size * len(SimHashSearch().blocks(size)) <= 30 * size
+    assert checked[2_000] < 6 * checked[400] and checked[2_000] < 5 * 2_000
 
 
 def test_odd_rows_and_clashing_columns(spark):
