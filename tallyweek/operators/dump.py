@@ -14,8 +14,9 @@ from tallyweek.functions.markup import record_attributes, record_fields
 from tallyweek.functions.values import parse_integer, trim_space
 from tallyweek.operators.frames import computed_once, stack
 from tallyweek.operators.layouts import LAYOUTS, Field, read_as
+from tallyweek.operators.screen import with_screening
 from tallyweek.operators.skew import skew_join
-from tallyweek.runtime.scratch import materialize
+from tallyweek.runtime.scratch import materialize, materialize_counted
 
 
 def with_record(lines: DataFrame, table: str) -> DataFrame:
@@ -141,3 +142,15 @@ def faulty_lines(inspected: DataFrame) -> DataFrame:
         ),
         reissued.where("line_id < last_line").selectExpr("line_id", "dump_table", "'superseded' AS reason"),
     )
+
+
+def sorted_out(lines: DataFrame, faults: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines that have ``faults``, each with its reason, and the others that are not harmless.
+
+    Only the faulty texts and about one in a hundred of the others are joined, once. The rest is never shuffled.
+    """
+    key, (faults, count) = ["line_id", "dump_table"], materialize_counted(faults)
+    marked = with_screening(lines, faults, key, count)
+    judged = materialize(marked.where("is_likely").drop("is_likely").join(faults, key, "left"))
+    sound = stack(marked.where("NOT is_likely"), judged.where("reason IS NULL"))
+    return judged.where("reason IS NOT NULL"), sound.where(~is_harmless()).select(*lines.columns)

@@ -7,7 +7,7 @@ one bit in each of the row's words. An ordinary aggregate builds it, and a broad
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweek.runtime.scratch import materialize
@@ -29,24 +29,49 @@ def screened(rows: DataFrame, wanted: DataFrame, key: str | Sequence[str], key_c
     The filter is sized for ``key_count`` keys; an upper bound saves the job that counts ``wanted``. The key must
     have the same types on both sides. An exact join must follow, which with too many keys does all the work.
     """
+    if not (parts := _parts(wanted, key, key_count)):
+        return rows
+    passed = rows.select("*", _key_hash(key))
+    for part, is_match in parts:
+        passed = passed.join(F.broadcast(part), is_match, "left_semi")
+    return passed.drop("_key_hash")
+
+
+def with_screening(
+    rows: DataFrame, wanted: DataFrame, key: str | Sequence[str], key_count: int | None = None
+) -> DataFrame:
+    """All rows with is_likely, which is true for those that ``screened`` keeps. The others can bypass an outer join."""
+    marked = rows.select("*", _key_hash(key), F.lit(True).alias("is_likely"))
+    for part, is_match in _parts(wanted, key, key_count):
+        marked = marked.join(F.broadcast(part), is_match, "left")
+        marked = marked.withColumn("is_likely", F.expr("is_likely AND _block IS NOT NULL")).drop(*part.columns)
+    return marked.drop("_key_hash")
+
+
+def _key_hash(key: str | Sequence[str]) -> Column:
+    return F.xxhash64(*[key] if isinstance(key, str) else key).alias("_key_hash")
+
+
+def _parts(wanted: DataFrame, key: str | Sequence[str], key_count: int | None) -> list[tuple[DataFrame, Column]]:
+    """The tables of the filter, each with the condition on which a row that passes meets one of its blocks."""
     blocks = math.ceil((wanted.count() if key_count is None else key_count) / _KEYS_PER_BLOCK) or 1
     if blocks > MAX_PARTS * BLOCKS_PER_PART:
-        return rows
-    key_hash = F.xxhash64(*[key] if isinstance(key, str) else key).alias("_key_hash")
+        return []
     block = F.expr(f"pmod(xxhash64(_key_hash), {blocks})")
     bits = {word: f"shiftleft(1L, int(shiftright(_key_hash, {6 * at}) & 63))" for at, word in enumerate(_WORDS)}
     words = (F.expr(f"bit_or({bit}) AS {word}") for word, bit in bits.items())
     has_bits = F.expr(" AND ".join(f"({word} & {bit}) <> 0" for word, bit in bits.items()))
 
-    table, passed = wanted.select(key_hash).groupBy(block.alias("_block")).agg(*words), rows.select("*", key_hash)
+    table = wanted.select(_key_hash(key)).groupBy(block.alias("_block")).agg(*words)
     if blocks <= BLOCKS_PER_PART:
-        return passed.join(F.broadcast(table), (block == F.col("_block")) & has_bits, "left_semi").drop("_key_hash")
+        return [(table, (block == F.col("_block")) & has_bits)]
 
     # Each part sends the rows that other parts answer for to an extra block, in which all bits are set.
-    table, open_block = materialize(table), rows.sparkSession.range(-1, 0).select(["id"] * len(table.columns))
+    table, open_block = materialize(table), wanted.sparkSession.range(-1, 0).select(["id"] * len(table.columns))
+    parts = []
     for first in range(0, blocks, BLOCKS_PER_PART):
         own = (first, first + BLOCKS_PER_PART - 1)
         part = table.where(F.col("_block").between(*own)).union(open_block)
         asked = F.when(block.between(*own), block).otherwise(-1)
-        passed = passed.join(F.broadcast(part), (asked == F.col("_block")) & has_bits, "left_semi")
-    return passed.drop("_key_hash")
+        parts.append((part, (asked == F.col("_block")) & has_bits))
+    return parts

@@ -112,23 +112,27 @@ def quarantine_dump_lines(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Set the dump lines that are malformed, lack an id or are superseded aside in ``quarantine``; return them.
 
     The clean records go to the folder ``clean``, by dump table, which other jobs accept as their data
-    folder. Only line numbers are compared between lines; the texts are joined back by line.
+    folder. Only line numbers are compared between lines; the texts of nearly all clean lines stay where they are.
     """
     out_dir = output_folder(spark, out_dir)
-    key = ["line_id", "dump_table"]
     lines = read_stored_dump_lines(spark, data_dir)
     inspected = dump.inspect_lines(lines)
-    quarantined = write_table(dump.faulty_lines(inspected).join(lines, key), f"{out_dir}/quarantine", "dump_lines")
-    clean = lines.where(~dump.is_harmless()).join(quarantined, key, "left_anti")
-    clean.write.mode("overwrite").partitionBy("dump_table").parquet(f"{out_dir}/clean/dump_lines.parquet")
+    faulty, clean = dump.sorted_out(lines, dump.faulty_lines(inspected))
+    faulty = faulty.select("line_id", "dump_table", "reason", "line_text")
 
-    verdicts = stack(inspected.select("dump_table", "harmless"), quarantined.select("dump_table", "reason"))
+    verdicts = stack(inspected.select("dump_table", "harmless"), faulty.select("dump_table", "reason"))
     counts = verdicts.groupBy("dump_table").agg(
         F.expr("count_if(harmless) AS harmless"),
         F.expr("count(reason) AS quarantined"),
         F.expr("count_if(NOT harmless) - count(reason) AS clean"),
     )
-    write_report(spark, out_dir, "dump_lines", {"tables": [row.asDict() for row in sorted(counts.collect())]})
+    actions = [
+        partial(write_table, faulty, f"{out_dir}/quarantine", "dump_lines"),
+        partial(clean.write.parquet, f"{out_dir}/clean/dump_lines.parquet", "overwrite", "dump_table"),
+        counts.collect,
+    ]
+    quarantined, _, tables = run_together(spark, actions)
+    write_report(spark, out_dir, "dump_lines", {"tables": [row.asDict() for row in sorted(tables)]})
     return quarantined
 
 

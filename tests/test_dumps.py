@@ -6,10 +6,11 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from tallyweek.operators.dump import sorted_out
 from tallyweek.plans import dumps
 from tallyweek.sources.lines import read_dump_lines, read_lines
 from tests import brute_force as brute
-from tests.support import assert_rows, lines_in, report, rows_of
+from tests.support import assert_rows, lines_in, plan_text, report, rows_of
 
 # A dump made up for the test, with a deliberately broken line.
 USERS_XML = """\ufeff<?xml version="1.0" encoding="utf-8"?>
@@ -143,6 +144,16 @@ def test_every_dump_line_is_harmless_quarantined_or_clean(spark, site, out_dir):
     assert Counter({(table["dump_table"], kind): table[kind] for table in reported for kind in kinds}) == counts
 
 
+def test_hardly_any_clean_text_is_joined_and_no_other_is_shuffled(spark, make_site, without_broadcasts):
+    site = make_site(dump_lines=[(number, "Votes", f'<row Id="{number}"/>') for number in range(10_000)])
+    faults = spark.range(0, 10_000, 100).selectExpr("id AS line_id", "'Votes' AS dump_table", "'no_id' AS reason")
+    faulty, clean = sorted_out(read_dump_lines(spark, site.path), faults)
+    assert_rows(faulty.select(*faults.columns), rows_of(faults))
+    assert_rows(clean, [line for line in site.rows("dump_lines") if line.line_id % 100])
+    assert spark.read.parquet(*faulty.inputFiles()).count() < 400
+    assert "hashpartitioning(line_id" not in plan_text(clean)
+
+
 def test_files_are_quarantined_table_by_table(spark, tmp_path):
     (tmp_path / "Users.xml").write_text('<row Id="1" Was="old"/>\n<row Id="01"/>')
     (tmp_path / "Votes.xml").write_text('<row Id="1"/>\n<row/>')

@@ -57,6 +57,14 @@ def test_a_screen_loses_no_wanted_row(spark, monkeypatch, blocks_per_part, broad
     assert set(range(0, 100_000, 100)) <= set(passed) and len(set(passed)) == len(passed) <= most
 
 
+@pytest.mark.parametrize("blocks_per_part", [1 << 18, 8, 1], ids=["whole", "split", "too large"])
+def test_screening_keeps_every_row_and_marks_those_that_a_screen_passes(spark, monkeypatch, blocks_per_part):
+    monkeypatch.setattr(screen, "BLOCKS_PER_PART", blocks_per_part)
+    rows, wanted = spark.range(10_000), spark.range(0, 10_000, 10)
+    passed = {row.id for row in rows_of(screen.screened(rows, wanted, "id"))}
+    assert_rows(screen.with_screening(rows, wanted, "id"), [(number, number in passed) for number in range(10_000)])
+
+
 def test_a_screen_takes_several_columns_nulls_and_no_keys_at_all(spark):
     rows = small_frame(spark, [(1, "a"), (1, "b"), (None, "a"), (None, None)], "number int, text string")
     wanted = rows.where("text IS DISTINCT FROM 'b'")
