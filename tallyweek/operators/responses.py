@@ -2,7 +2,7 @@
 
 The log is mostly bodies, and most of them belong to URLs that were settled long ago. So it is first reduced to a
 narrow index, which names one response per open URL. Only then are bodies read, once, and only from the files that
-are recent enough to hold any of those responses.
+hold any of those responses. A short log gives the same pages sooner without an index.
 
 ``log`` has the columns of the responses and ``arrived``, a number that is larger for later files.
 """
@@ -10,7 +10,7 @@ are recent enough to hold any of those responses.
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweek.functions.links import find_links
@@ -24,6 +24,13 @@ _RESPONSE = ["url", "fetched_at", "status"]
 _URL_STATE = ["user_id", "stale_until", "is_queued"]
 _IS_STALE = "fetched_at <= stale_until"
 
+# Responses that tie in time and status may lie in any files from the first of them to the last.
+_ARRIVALS = """struct(
+    collect_set(arrived),
+    min(IF(arrived < last_arrived, arrived, NULL)),
+    max(IF(arrived < last_arrived, last_arrived, NULL))
+)"""
+
 
 def with_arrival(responses: DataFrame) -> DataFrame:
     """Make a ``log`` of a scan of response files. A condition on ``arrived`` skips whole files unopened."""
@@ -32,43 +39,64 @@ def with_arrival(responses: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class ResponseIndex:
-    """Per open URL, the time and status of its winning response and what the URL table knows of it."""
+    """Per open URL, the time and status of its winning response and what the URL table knows of it.
+
+    ``has_body`` picks the files of the log that hold those responses, in no more terms than the log has files.
+    """
 
     entries: DataFrame
     entry_count: int
-    first_arrival: int
+    has_body: Column
 
     @classmethod
     def of(cls, log: DataFrame, with_state: Callable[[DataFrame], DataFrame]) -> "ResponseIndex":
         """Index the log without reading a body. ``with_state`` joins rows, one per url, with the URL table."""
         accepted = accepted_responses(log).select(*_RESPONSE, "arrived")
-        entries = with_state(_first_responses(accepted, ["url"])).where("downloaded IS NOT TRUE")
-        entries = entries.withColumn("is_queued", F.isnotnull("downloaded")).select(*accepted.columns, *_URL_STATE)
-        figures = F.expr(f"struct(count(1), coalesce(min(arrived), 0), count_if({_IS_STALE}))")
-        entries, (count, first_arrival, stale_count) = materialize_with(entries, figures)
+        entries = _of_open_urls(_first_responses(accepted, ["url"]), with_state)
+        figures = F.expr(f"struct(count(1), {_ARRIVALS}, count_if({_IS_STALE}))")
+        entries, (count, arrivals, stale_count) = materialize_with(entries, figures)
         if stale_count:
             # These URLs were queued again, and their first response is one that served the old page.
             requeued = entries.where(_IS_STALE).select("url", *_URL_STATE)
             later = skew_join(accepted, requeued, ["url"], spread_by=["fetched_at"]).where(f"NOT {_IS_STALE}")
             entries = entries.where(f"({_IS_STALE}) IS NOT TRUE").unionByName(_first_responses(later, requeued.columns))
-            entries, (count, first_arrival, _) = materialize_with(entries, figures)
-        return cls(entries, count, first_arrival)
+            entries, (count, arrivals, _) = materialize_with(entries, figures)
+        (firsts, *tied), arrived = arrivals, F.col("arrived")
+        return cls(entries, count, arrived.isin(firsts) | arrived.between(*tied))
 
     def bodies(self, log: DataFrame) -> DataFrame:
         """The entries with their body. Of responses that tie in time and status, the smallest body wins.
 
         Nearly all other bodies are dropped where they are read, and repeats are merged before the shuffle.
         """
-        recent = accepted_responses(log.where(F.col("arrived") >= self.first_arrival))
-        likely = screened(recent, self.entries, _RESPONSE, self.entry_count)
+        likely = screened(accepted_responses(log.where(self.has_body)), self.entries, _RESPONSE, self.entry_count)
         return likely.groupBy(*_RESPONSE).agg(F.min("body").alias("body")).join(self.entries, _RESPONSE)
 
     def pages(self, log: DataFrame, base_url: str = BASE_URL) -> DataFrame:
         """A stored table with each entry's url, user_id, stale_until, is_queued, content and distinct links."""
-        links = F.array_distinct(find_links("body", base_url).getField("link_url")).alias("links")
-        return materialize(with_content(self.bodies(log)).select("url", *_URL_STATE, "content", links))
+        return _stored_pages(self.bodies(log), base_url)
+
+
+def unindexed_pages(
+    log: DataFrame, with_state: Callable[[DataFrame], DataFrame], base_url: str = BASE_URL
+) -> DataFrame:
+    """What ``ResponseIndex.pages`` gives, in one step. It shuffles every body by URL, so the log must be short."""
+    responses = _of_open_urls(accepted_responses(log).select(*_RESPONSE, "body"), with_state)
+    by_url = responses.where(f"({_IS_STALE}) IS NOT TRUE").groupBy("url", *_URL_STATE)
+    return _stored_pages(by_url.agg(F.expr("min(struct(fetched_at, status, body)).body AS body")), base_url)
+
+
+def _of_open_urls(responses: DataFrame, with_state: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    still_open = with_state(responses).where("downloaded IS NOT TRUE")
+    return still_open.withColumn("is_queued", F.isnotnull("downloaded")).select(*responses.columns, *_URL_STATE)
+
+
+def _stored_pages(bodies: DataFrame, base_url: str) -> DataFrame:
+    links = F.array_distinct(find_links("body", base_url).getField("link_url")).alias("links")
+    return materialize(with_content(bodies).select("url", *_URL_STATE, "content", links))
 
 
 def _first_responses(responses: DataFrame, group: list[str]) -> DataFrame:
     first = F.expr("min(struct(fetched_at, status, arrived)) AS first")
-    return responses.groupBy(*group).agg(first).select(*group, "first.*")
+    last = F.expr("-min(struct(fetched_at, status, -arrived AS negated)).negated AS last_arrived")
+    return responses.groupBy(*group).agg(first, last).select(*group, "first.*", "last_arrived")

@@ -117,11 +117,11 @@ def crawl_round(
     """
     out_dir = output_folder(spark, out_dir)
     data = SiteData(spark, data_dir)
-    responses = data.table("crawl_responses")
+    responses, log_bytes = data.table("crawl_responses"), data.byte_count("crawl_responses")
 
     def advance() -> DataFrame:
-        table = started_url_table(spark, data_dir, out_dir, data.byte_count("crawl_responses"))
-        crawl(table, with_arrival(responses), out_dir, base_url, max_rounds=1)
+        table = started_url_table(spark, data_dir, out_dir, log_bytes)
+        crawl(table, with_arrival(responses), out_dir, base_url, max_rounds=1, log_bytes=log_bytes)
         return table.read().select(*frontier.URL_COLUMNS)
 
     report = partial(write_table, frontier.refused_responses(responses), out_dir, "refused_responses")
@@ -141,9 +141,10 @@ def crawl_until_done(
     """
     out_dir = output_folder(spark, out_dir)
     responses_path = responses_path or SiteData(spark, data_dir).path("crawl_responses")
-    table = started_url_table(spark, data_dir, out_dir, size_of(spark, responses_path))
+    log_bytes = size_of(spark, responses_path)
+    table = started_url_table(spark, data_dir, out_dir, log_bytes)
     responses = spark.read.schema(SCHEMAS["crawl_responses"]).parquet(responses_path)
-    crawl(table, with_arrival(responses), out_dir, base_url)
+    crawl(table, with_arrival(responses), out_dir, base_url, log_bytes=log_bytes)
     return table.read().select(*frontier.URL_COLUMNS, "fetch_round")
 
 

@@ -7,13 +7,15 @@ the links alone, the pages are dealt out to them in one pass, and then each is s
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweek.operators import frontier
 from tallyweek.operators.frames import stack
-from tallyweek.operators.responses import ResponseIndex
+from tallyweek.operators.responses import ResponseIndex, unindexed_pages
+from tallyweek.operators.screen import screened
 from tallyweek.runtime.files import run_together, write_report
 from tallyweek.runtime.scratch import materialize, release, scratch_path, stored_bytes
 from tallyweek.site import BASE_URL
@@ -22,6 +24,9 @@ from tallyweek.sources.bucketed import BucketedTable
 # Pages that take up no more than this are read again in less time than it takes to start the jobs of a plan.
 REREAD_BYTES = 64 << 20
 
+# A log of no more than this is less than one task's work, and is shuffled sooner than it is indexed.
+SHORT_LOG_BYTES = 16 << 20
+
 
 @dataclass
 class _Progress:
@@ -50,11 +55,17 @@ class _Progress:
 
 
 def crawl(
-    table: BucketedTable, log: DataFrame, report_dir: str, base_url: str = BASE_URL, max_rounds: int | None = None
+    table: BucketedTable,
+    log: DataFrame,
+    report_dir: str,
+    base_url: str = BASE_URL,
+    max_rounds: int | None = None,
+    log_bytes: int = 0,
 ) -> None:
     """Advance the URL table until no pending URL has a response in the ``log``, or for ``max_rounds``.
 
     Each crawl round is stored and reported before the next, and a restart carries on from the last stored one.
+    ``log_bytes``, the size of the log's files or 0 if that is unknown, chooses the plan and changes no result.
     """
     if max_rounds is not None and max_rounds < 1:
         raise ValueError("a crawl takes at least one crawl round")
@@ -64,10 +75,15 @@ def crawl(
         state = urls.select("url", "user_id", "downloaded", "stale_until")
         return table.aligned(responses).join(state, "url", "inner" if max_rounds == 1 else "left")
 
-    def open_pages() -> DataFrame:
-        return ResponseIndex.of(log, with_state).pages(log, base_url)
-
-    progress, pages = run_together(table.spark, [lambda: _Progress.of(table, report_dir), open_pages])
+    tally = partial(_Progress.of, table, report_dir)
+    if 0 < log_bytes <= SHORT_LOG_BYTES:
+        progress, pages = run_together(table.spark, [tally, partial(unindexed_pages, log, with_state, base_url)])
+    else:
+        progress, usable = tally(), log
+        if max_rounds == 1 and progress.downloaded > progress.pending:
+            # Most of the log is settled by now, and would otherwise be shuffled again in every single crawl round.
+            usable = screened(log, urls.where("NOT downloaded"), "url", progress.pending)
+        pages = ResponseIndex.of(usable, with_state).pages(log, base_url)
     fetched = pages.where("is_queued")
     queued, queued_count = progress.store(fetched, table.unknown(frontier.linked_urls(fetched)))
     remaining = math.inf if max_rounds is None else max_rounds - 1

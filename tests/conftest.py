@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrameWriter, SparkSession
 
 from tallyweek.operators import skew
+from tallyweek.plans import crawl_loop
 from tests.odd_site import odd_tables
 from tests.support import Site, scans_of
 
@@ -71,11 +72,18 @@ def eager_salting(monkeypatch):
     monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
 
 
+@pytest.fixture
+def long_log(monkeypatch):
+    """Index even the shortest log of responses."""
+    monkeypatch.setattr(crawl_loop, "SHORT_LOG_BYTES", 0)
+
+
 @pytest.fixture(params=["shared", "odd"])
 def site(request) -> Site:
-    """The shared tables with plain joins, then the odd ones with salted joins."""
+    """The shared tables with plain joins, then the odd ones with the plans for large tables."""
     if request.param == "odd":
         request.getfixturevalue("eager_salting")
+        request.getfixturevalue("long_log")
     return request.getfixturevalue(f"{request.param}_site")
 
 
