@@ -116,6 +116,28 @@ class Manifest:
         unlisted = pairs.where("tile IS NULL").select("doc_id")
         return stack(audited, unlisted).selectExpr("*", "(folded_root = root) IS TRUE AS verified")
 
+    def changes_since(self, earlier: "Manifest") -> DataFrame:
+        """(doc_id, change, rows_removed, rows_added) for the ids whose rows differ, from the two manifests alone.
+
+        The change is added or removed if an id only gained or only lost rows, and changed if both. Repeated rows
+        count one by one, null is an id like any other, and either manifest may be empty. Tiles that agree in their
+        digest are not unfolded, so rows changed in place or added at the end cost only their own tiles.
+        """
+        if self.fields != earlier.fields or "doc_id" not in self.fields:
+            raise ValueError("both manifests must cover the same fields, and doc_id among them")
+
+        def own_leaves(tiles: DataFrame, others: DataFrame, sign: int) -> DataFrame:
+            unequal = tiles.join(others, ["tile", "digest"], "left_anti")
+            return unequal.selectExpr("inline(nodes)", f"{sign} AS sign")
+
+        leaves = stack(own_leaves(self.tiles, earlier.tiles, 1), own_leaves(earlier.tiles, self.tiles, -1))
+        gains = leaves.groupBy("origin", "digest").agg(F.expr("sum(sign) AS gain")).where("gain <> 0")
+        counts = gains.groupBy(F.expr("origin AS doc_id")).agg(
+            F.expr("sum(greatest(-gain, 0)) AS rows_removed"), F.expr("sum(greatest(gain, 0)) AS rows_added")
+        )
+        change = "CASE WHEN rows_removed = 0 THEN 'added' WHEN rows_added = 0 THEN 'removed' ELSE 'changed' END"
+        return counts.selectExpr("doc_id", f"{change} AS change", "rows_removed", "rows_added")
+
 
 def _leaves(docs: DataFrame, fields: Sequence[str], *more: Column) -> DataFrame:
     return docs.select(*more, F.col("doc_id").cast("bigint").alias("origin"), leaf_digest(fields).alias("digest"))
