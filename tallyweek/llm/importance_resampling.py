@@ -8,22 +8,24 @@ Texts are never decoded. One table look-up lower-cases the bytes and blanks the
 n-gram is that of the one before it, continued over a space and one more word.
 """
 
+import json
 import math
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from fractions import Fraction
 from itertools import chain, islice
 from zlib import crc32
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweek.llm.rows import pack, unpack
 from tallyweek.llm.text import or_empty
 from tallyweek.operators.frames import stack
 from tallyweek.operators.ordering import with_position
+from tallyweek.runtime.files import read_text, write_text
 from tallyweek.runtime.scratch import materialize_with
 
 # ASCII letters become lower case, digits and all bytes of longer characters stay, and the rest becomes a space.
@@ -87,6 +89,15 @@ class ImportanceModel:
         ratios = ((wanted[at] + 1) * own_total / ((own[at] + 1) * wanted_total) for at in range(features.buckets))
         return cls(features, tuple(math.floor(_PER_UNIT * math.log(ratio)) for ratio in ratios))
 
+    @classmethod
+    def read(cls, spark: SparkSession, path: str) -> "ImportanceModel":
+        stored = json.loads(read_text(spark, path))
+        return cls(HashedNgrams(**stored["features"]), tuple(stored["gains"]))
+
+    def write(self, spark: SparkSession, path: str) -> None:
+        """Store the model as one JSON file, so that later deliveries are weighed alike without a new count."""
+        write_text(spark, path, json.dumps(asdict(self)))
+
     def weigh(self, docs: DataFrame) -> DataFrame:
         """Add n_words, n_features and weight, the sum of the gains of the whole ``text``'s n-grams.
 

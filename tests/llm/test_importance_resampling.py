@@ -100,3 +100,13 @@ def test_resampling_finds_the_documents_with_the_vocabulary_of_the_target(spark)
 
 def test_an_empty_table_stays_empty(spark):
     assert_rows(resample(documents(spark, []), documents(spark, [])), [])
+
+
+def test_a_stored_model_weighs_a_later_delivery_as_the_fitted_one_does(spark, tmp_path):
+    texts = ["one two three", "two three four", None, ""]
+    features, path = HashedNgrams(longest=2, buckets=97), str(tmp_path / "model.json")
+    fitted = ImportanceModel.fit(documents(spark, enumerate(texts)), documents(spark, [(0, "one two")]), features)
+    fitted.write(spark, path)
+    assert (stored := ImportanceModel.read(spark, path)) == fitted
+    weight = sum(fitted.gains[zlib.crc32(gram) % 97] for gram in (b"one", b"five", b"one five"))
+    assert_rows(stored.weigh(documents(spark, [(9, "One, five")])), [(9, "One, five", 2, 3, weight)])
