@@ -193,6 +193,15 @@ def test_very_long_lines_are_aligned_only_where_they_differ(spark):
     assert_rows(decided, [(distance - 1, False), (distance, True)])
 
 
+def test_very_long_lines_with_different_endings_are_told_apart(spark):
+    """The endings share no character, so each of their 30,000 takes an edit."""
+    line = " ".join(prose(random.Random(7), 30_000))[:200_000]
+    other = line[:170_000] + "".join(random.Random(8).choices("0123456789", k=30_000))
+    cases = [(line, other, limit) for limit in (20_000, 30_000)]
+    pairs = small_frame(spark, cases, "left string, right string, limit int")
+    assert_rows(pairs.select("limit", within_edits(*map(F.col, pairs.columns))), [(20_000, False), (30_000, True)])
+
+
 def test_checks_grow_with_a_group_of_variants_and_not_with_its_square(spark, monkeypatch):
     """Each variant has one to three words of its own, so the most edited ones just miss each other."""
     checked, with_both_ends = Counter(), line_dedup.with_both_ends
