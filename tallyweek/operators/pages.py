@@ -21,7 +21,7 @@ from tallyweek.functions.markup import parse_change, rows_of_page
 from tallyweek.operators.cycles import links_on_cycles
 from tallyweek.operators.frames import repeated, stack
 from tallyweek.operators.skew import hot_keys, skew_join
-from tallyweek.runtime.scratch import materialize_step, materialize_with
+from tallyweek.runtime.scratch import materialize_step, materialize_with, scan_together
 from tallyweek.site import BASE_URL
 
 EVENT_SCHEMA = (
@@ -118,7 +118,7 @@ class GroupWalk:
             levels.append((level, size, ways, whereabouts))
             if not size:
                 tables, sizes, way_counts, places = zip(*levels)
-                return cls(stack(*tables).drop("chain"), sum(sizes), sum(way_counts), list(places))
+                return cls(scan_together(*tables).drop("chain"), sum(sizes), sum(way_counts), list(places))
             if cycles is None and size > 2 * distinct:
                 cycles = links_on_cycles(loaders.rows.selectExpr("url AS source", "detail_url AS target"))
             onward = _with_may_return(loaders.of(level, whereabouts), cycles)

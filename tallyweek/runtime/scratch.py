@@ -91,6 +91,11 @@ def materialize(rows: DataFrame, by: str | None = None) -> DataFrame:
     return table
 
 
+def scan_together(*tables: DataFrame) -> DataFrame:
+    """The union of like tables that ``materialize`` returned, as one scan for Spark to plan and compile."""
+    return tables[0].sparkSession.read.schema(tables[0].schema).parquet(*(_paths[table] for table in tables))
+
+
 def stored_bytes(table: DataFrame) -> int:
     """The size of the files of a table that ``materialize`` returned."""
     return extent(table.sparkSession, _paths[table]).byte_count
@@ -106,7 +111,7 @@ def release(*tables: DataFrame) -> None:
 
 @contextmanager
 def releasing() -> Iterator[None]:
-    """Release, at the end of the block, the tables that this thread stored within it."""
+    """Release, at the end of the block, the tables that it stored, also through ``run_together``."""
     token = _stored_in_block.set(tables := [])
     try:
         yield

@@ -78,11 +78,11 @@ class VersionedTable:
         stored = (version.label for version in self._versions)
         return [label.removeprefix(prefix) for label in stored if label.startswith(prefix)]
 
-    def start_from(self, rows: DataFrame, again: bool = False) -> None:
+    def start_from(self, rows: DataFrame, again: bool = False, label: str = "start") -> None:
         """Create the table with these rows; with ``again``, they may also take the place of all earlier ones."""
         if self.exists() and not again:
             raise FileExistsError(f"the table {self.path} has been started already")
-        self._write(self._own_columns(rows), WHOLE, "start")
+        self._write(self._own_columns(rows), WHOLE, label)
 
     def read(self, wanted: Column | str = "true") -> DataFrame:
         """The current rows, or those that meet a condition which also holds for whatever removed such rows."""

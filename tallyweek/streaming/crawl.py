@@ -5,6 +5,9 @@ first, so neither the order of arrival nor a repeated delivery changes the outco
 URL, so only a batch is ever shuffled, and sharded by the user in the URL, so a batch reads only what it touches.
 """
 
+from collections.abc import Callable, Collection
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +18,7 @@ from tallyweek.operators.frames import stack
 from tallyweek.operators.skew import skew_join
 from tallyweek.plans.crawl import started_url_table
 from tallyweek.runtime.files import run_together
-from tallyweek.runtime.scratch import materialize, materialize_step, output_folder, release
+from tallyweek.runtime.scratch import materialize, materialize_step, materialize_with, output_folder, releasing
 from tallyweek.site import BASE_URL
 from tallyweek.sources.bucketed import BucketedTable
 from tallyweek.sources.tables import SiteData
@@ -91,10 +94,11 @@ def stream_page_events(
     out_dir = output_folder(spark, out_dir)
     tables, data = LiveEvents(spark, out_dir, base_url), SiteData(spark, data_dir)
     tables.parsed.make_room(data.byte_count("crawl_urls") + data.byte_count("crawl_responses"))
-    if not tables.events.exists():
-        tables.start_from(pages.stored_pages(data.table_or_empty("crawl_urls")))
-    responses = read_stream(spark, data_dir, "crawl_responses", out_dir, batches).where(holds_events("url"))
-    return catch_up(responses, tables.events, tables.add_responses).drop("page_url")
+    start = partial(tables.start_from, pages.stored_pages(data.table_or_empty("crawl_urls")))
+    land = partial(read_stream, spark, data_dir, "crawl_responses", out_dir, batches)
+    _, responses = run_together(spark, [start, land])
+    catch_up(responses.where(holds_events("url")), tables.events, tables.add_responses)
+    return tables.read()
 
 
 class LiveEvents:
@@ -103,6 +107,8 @@ class LiveEvents:
     ``parsed`` keeps every page with its rows, ``events`` keeps the events by the day page they belong to,
     and ``needs`` lists the pages that each day page has tried to load, present or not. When pages arrive,
     only the day pages among them and those that need one of them are worked out again.
+
+    The pages downloaded earlier wait for the first batch, which often brings the detail pages that they lack.
     """
 
     def __init__(self, spark: SparkSession, folder: str, base_url: str = BASE_URL):
@@ -115,33 +121,67 @@ class LiveEvents:
         """Begin with pages downloaded earlier. Having no fetched_at, they sort before any response."""
         if not self.parsed.exists():
             self.parsed.start_from(pages.with_rows(stored).drop("content"))
-        self.events.start_from(self._events_of(pages.day_rows(pages.unfold_rows(self.parsed.read())), "start")[0])
+
+    def read(self) -> DataFrame:
+        """The events of all pages so far, even if no batch has come yet."""
+        if not self.events.exists():
+            with releasing():
+                self._start_events("start")
+        return self.events.read().drop("page_url")
 
     def add_responses(self, responses: DataFrame, label: str) -> None:
         winners, shards = materialize_sharded(frontier.winning_responses(responses).drop("body"), url_shard("url"))
+        store_pages = partial(self._store_pages, winners, shards, label)
+        if self.events.exists():
+            arrived, needing = run_together(self.parsed.spark, [store_pages, partial(self._needing, winners, shards)])
+            self._renew_events(arrived, *needing, label)
+        else:
+            store_pages()
+            self._start_events(label)
+
+    def _store_pages(self, winners: DataFrame, shards: str, label: str) -> DataFrame:
+        """Parse and keep the pages that are new or sort before the one held, and return them."""
         held = self.parsed.lookup(winners, shards).selectExpr("url", f"{_RESPONSE} AS held")
         better = self.parsed.aligned(winners).join(held, "url", "left").where(f"held IS NULL OR {_RESPONSE} < held")
-        arrived = self.parsed.upsert(pages.with_rows(better), label, "IF(held IS NULL, NULL, struct(url))")
-
-        needing = self.needs.read(shards).join(arrived, "url", "left_semi")
-        stale = stack(arrived.where(~is_detail_page("url")).select("url"), needing.selectExpr("page_url AS url"))
-        stale, shards = materialize_sharded(stale.distinct(), url_shard("url"))
-        events, members = self._events_of(materialize(pages.unfold_rows(self.parsed.lookup(stale, shards))), label)
+        return self.parsed.upsert(pages.with_rows(better), label, "IF(held IS NULL, NULL, struct(url))")
+
+    def _needing(self, winners: DataFrame, shards: str) -> tuple[DataFrame, list[int]]:
+        """A stored table (page_url, url) of the day pages that are or need one of the winners, and their shards."""
+        own = winners.where(~is_detail_page("url")).selectExpr("url AS page_url", "url")
+        needing = stack(own, self.needs.read(shards).join(winners, "url", "left_semi"))
+        return materialize_with(needing, shard_numbers(url_shard("page_url")))
+
+    def _start_events(self, label: str) -> None:
+        """Work out all day pages, as the export does."""
+        rows, longest_page = pages.stored_rows(pages.unfold_rows(self.parsed.read()))
+        start, loading = pages.day_rows(rows), partial(pages.loading_rows, base_url=self.base_url)
+        walk = pages.GroupWalk.of(loading(start), pages.Loaders(loading(rows)))
+        self.events.start_from(self._events(start, walk, lambda: (rows, longest_page), label), label=label)
+
+    def _renew_events(self, arrived: DataFrame, needing: DataFrame, shards: list[int], label: str) -> None:
+        """Work out those of the day pages in ``needing`` again for which a page has ``arrived``."""
+        stale = needing.join(arrived, "url", "left_semi").selectExpr("page_url AS url").distinct()
+        loaders = _StoredLoaders(self.parsed, self.base_url)
+        fetches = [lambda: materialize(self._rows_of(stale, shards)), partial(loaders.fetch, shards)]
+        start, _ = run_together(self.parsed.spark, fetches)
+        walk = pages.GroupWalk.of(pages.loading_rows(start, self.base_url), loaders)
+        reached = {shard for kinds in walk.whereabouts for kind in kinds for shard in kind}
+        events = self._events(start, walk, lambda: pages.stored_rows(self._rows_of(walk.visits, reached)), label)
         self.events.upsert(events, label, removed=stale.toDF("page_url"))
-        release(members)
 
-    def _events_of(self, start: DataFrame, label: str) -> tuple[DataFrame, DataFrame]:
-        """The current events of the day pages with these rows, and the stored rows of the pages behind them.
+    def _rows_of(self, wanted: DataFrame, shards: Collection[int]) -> DataFrame:
+        return pages.unfold_rows(self.parsed.lookup(wanted, in_shards(shards)))
 
-        What the day pages need is noted on the way.
+    def _events(
+        self, start: DataFrame, walk: pages.GroupWalk, members: Callable[[], tuple[DataFrame, int]], label: str
+    ) -> DataFrame:
+        """The events of the day pages with the ``start`` rows. What these pages need is noted meanwhile.
+
+        ``members`` gives the ``stored_rows`` of at least the pages that the walk visits.
         """
-        loaders = _StoredLoaders(self.parsed, self.base_url)
-        walk = pages.GroupWalk.of(pages.loading_rows(start, self.base_url), loaders)
-        shards = in_shards({shard for kinds in walk.whereabouts for kind in kinds for shard in kind})
-        behind = pages.unfold_rows(self.parsed.lookup(walk.visits, shards))
-        writes = [lambda: pages.stored_rows(behind), lambda: self.needs.append(walk.visits, label)]
-        (members, longest_page), _ = run_together(self.parsed.spark, writes)
-        return pages.events_from(start, walk.event_rows(members, longest_page)), members
+        note = partial(self.needs.append, walk.visits, label)
+        behind, _ = run_together(self.parsed.spark, [lambda: walk.event_rows(*members()), note])
+        return pages.events_from(start, behind)
 
 
 class _StoredLoaders(pages.Loaders):
@@ -158,15 +198,19 @@ class _StoredLoaders(pages.Loaders):
         is_detail, shard = is_detail_page("url"), url_shard("url")
         return F.struct(shard_numbers(shard, is_detail), shard_numbers(shard, ~is_detail))
 
-    def of(self, visits: DataFrame, whereabouts: tuple[list[int], list[int]]) -> DataFrame:
-        (detail_shards, day_shards), is_detail = whereabouts, is_detail_page("url")
-        if lacking := set(detail_shards) - self._shards:
-            details = self._parsed.read(F.expr(in_shards(lacking)) & is_detail)
+    def fetch(self, shards: Collection[int]) -> None:
+        """Fetch the shards that are still lacking. A day page nearly always loads detail pages of its own shard."""
+        if lacking := set(shards) - self._shards:
+            details = self._parsed.read(F.expr(in_shards(lacking)) & is_detail_page("url"))
             self._fetched.append(materialize_step(self._loading_rows(details))[0])
             self._shards |= lacking
+
+    def of(self, visits: DataFrame, whereabouts: tuple[list[int], list[int]]) -> DataFrame:
+        detail_shards, day_shards = whereabouts
+        self.fetch(detail_shards)
         if not day_shards:
             return stack(*self._fetched)
-        days = self._parsed.lookup(visits.where(~is_detail), in_shards(day_shards))
+        days = self._parsed.lookup(visits.where(~is_detail_page("url")), in_shards(day_shards))
         return stack(*self._fetched, self._loading_rows(days))
 
     def _loading_rows(self, parsed: DataFrame) -> DataFrame:

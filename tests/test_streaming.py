@@ -46,8 +46,9 @@ def test_streamed_pages_give_the_events_of_all_pages_together(spark, shared_site
     assert_rows(crawl.stream_page_events(spark, shared_site.path), live_events(shared_site))
 
 
-def test_page_events_survive_a_stop_between_their_tables(spark, odd_site, out_dir, stop_at_write, eager_salting):
-    with stop_at_write("live_events/.*batch-1"):
+@pytest.mark.parametrize("batch", [0, 1])
+def test_page_events_survive_a_stop_between_their_tables(spark, odd_site, out_dir, stop_at_write, eager_salting, batch):
+    with stop_at_write(f"live_events/.*batch-{batch}"):
         crawl.stream_page_events(spark, odd_site.path, out_dir, batches=2)
     assert_rows(crawl.stream_page_events(spark, odd_site.path, out_dir, batches=2), live_events(odd_site))
 
@@ -82,6 +83,17 @@ def test_pages_may_arrive_in_any_order_and_an_earlier_response_replaces_a_later_
     assert_rows(arrive(detail_path(1), 8), [])
 
 
+def test_stored_pages_give_events_before_any_response_and_still_take_their_details(spark, deliver, tmp_path, out_dir):
+    day = page(page_row("own"), page_row("1 events", loads=detail_path(1)))
+    write_rows(tmp_path / "data" / "crawl_urls.parquet", "crawl_urls", [(HOST + day_path(7, 1), 7, True, day)])
+    (tmp_path / "data" / "crawl_responses.parquet").mkdir()
+    assert_rows(crawl.stream_page_events(spark, str(tmp_path / "data"), out_dir).select("rep_text"), [("own",)])
+    detail = (HOST + detail_path(1), 7, datetime(2012, 11, 12), 200, page(page_row("member")))
+    for _ in range(2):
+        events = deliver(crawl.stream_page_events, "crawl_responses", detail)
+        assert_rows(events.select("rep_text"), [("own",), ("member",)])
+
+
 def test_an_answer_waits_for_its_question(deliver):
     times = ("2009-12-31T23:59:59.999", "2010-01-01T00:00:00", "2010-01-02T00:00:00", "2010-01-02T00:00:00.001")
     answers = [(post_id, 2, None, time, 9) for post_id, time in enumerate(times)]
