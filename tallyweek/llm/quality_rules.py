@@ -15,9 +15,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyweek.llm.robust_covariance import RobustCovariance, chi_square_quantile, fit_groups, squared_distance
+from tallyweek.llm.robust_covariance import (
+    RobustCovariance,
+    chi_square_quantile,
+    contributions,
+    fit_groups,
+    squared_distance,
+)
 from tallyweek.llm.rows import pack, unpack
-from tallyweek.llm.text import or_empty
+from tallyweek.llm.text import bind, or_empty
 from tallyweek.operators.skew import hot_keys, skew_join
 from tallyweek.runtime.scratch import materialize, materialize_counted, release
 
@@ -29,12 +35,12 @@ WINDOW_WORDS = 8
 # The coordinates of a document, each with the difference that still counts as ordinary variation however uniform
 # a group is. They are only computed for documents that pass the fixed rules, so no denominator is 0.
 COORDINATES = {
-    "ln(ln(n_words + 1))": 0.2,
-    "ln(word_chars / n_words)": 0.08,
-    "sqrt(n_symbols / word_chars)": 0.035,
-    "ln((n_lines + 1) / (n_lines - n_dup_lines + 1))": 0.15,
-    "ln((n_words + 1) / (n_words - n_repeat_words + 1))": 0.15,
-    "ln(n_distinct_words + 1) / ln(n_words + 1)": 0.04,
+    "length": ("ln(ln(n_words + 1))", 0.2),
+    "word_length": ("ln(word_chars / n_words)", 0.08),
+    "symbols": ("sqrt(n_symbols / word_chars)", 0.035),
+    "repeated_lines": ("ln((n_lines + 1) / (n_lines - n_dup_lines + 1))", 0.15),
+    "repeated_words": ("ln((n_words + 1) / (n_words - n_repeat_words + 1))", 0.15),
+    "vocabulary": ("ln(n_distinct_words + 1) / ln(n_words + 1)", 0.04),
 }
 
 # Estimates take about 500 bytes. Up to so many are broadcast, which spares the documents a shuffle.
@@ -74,11 +80,12 @@ def judge_quality(
     support: float = 0.75,
     min_group: int = 50,
 ) -> DataFrame:
-    """Add peer_group, distance and kept to the rows of ``measure_texts``, which are read twice.
+    """Add peer_group, distance, kept and stands_out_by to the rows of ``measure_texts``, which are read twice.
 
     A row is kept if it passed the fixed rules and its Mahalanobis distance is one that a normal distribution stays
     within with the given ``confidence``. Up to 1 - ``support`` of a group may be junk without moving the estimate.
-    Rows that failed have no distance and no part in any estimate.
+    Rows that failed have no distance and no part in any estimate. For a row that is too far away, stands_out_by names
+    the first of the ``COORDINATES`` that add most to its distance; for all other rows it is null.
 
     The peers are the rows that agree in the columns ``by``, where null is a value like any other. Copies of a text
     count once and fare alike. If fewer than ``min_group`` texts agree, the last column is ignored, and so on up to
@@ -88,7 +95,7 @@ def judge_quality(
     if not 0 < confidence < 1:
         raise ValueError("the confidence must lie between 0 and 1")
     estimator = RobustCovariance(len(COORDINATES), support)
-    coordinates = ", ".join(f"{value} / {unit}D" for value, unit in COORDINATES.items())
+    coordinates = ", ".join(f"{value} / {unit}D" for value, unit in COORDINATES.values())
     working = [_peer_groups(by).alias("groups"), F.expr(f"IF(base_failed, NULL, array({coordinates})) AS point")]
     texts = measured.where("NOT base_failed").select(*working, F.col("text_digest").alias("lot")).distinct()
     estimates, group_count = _estimates(texts, estimator, min_group)
@@ -99,11 +106,13 @@ def judge_quality(
     else:
         joined = skew_join(packed, estimates, ["groups"], ["text_digest"], "left")
     limit = chi_square_quantile(confidence, estimator.dimensions)
+    largest = bind(contributions("point", estimator.dimensions), lambda own: F.array_position(own, F.array_max(own)))
     return unpack(
         joined.withColumn("squared", squared_distance("point", estimator.dimensions)),
         peer_group=F.when(F.isnotnull("point"), F.col("group")),
         distance=F.sqrt("squared"),
         kept=F.isnotnull("point") & F.coalesce(F.col("squared") <= limit, F.lit(True)),
+        stands_out_by=F.when(F.col("squared") > limit, F.lit(list(COORDINATES))[largest - 1]),
     )
 
 

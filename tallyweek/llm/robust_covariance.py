@@ -158,6 +158,17 @@ def squared_distance(point: str, dimensions: int) -> Column:
     return F.expr(" + ".join(f"pow({row}, 2)" for row in rows))
 
 
+def contributions(point: str, dimensions: int) -> Column:
+    """Each coordinate's Shapley value for the ``squared_distance``; they sum to it (Mayrhofer and Filzmoser, 2023)."""
+
+    def summed(name: str, term: str) -> str:
+        return f"aggregate(sequence(0, {dimensions - 1}), 0D, (total, {name}) -> total + {term})"
+
+    whitened = summed("other", f"whitening[line * {dimensions} + other] * ({point}[other] - center[other])")
+    pull = summed("line", f"whitening[line * {dimensions} + own] * {whitened}")
+    return F.expr(f"transform({point}, (value, own) -> (value - center[own]) * {pull})")
+
+
 def _blocks(points: DataFrame, min_points: int) -> DataFrame:
     sizes = points.groupBy("group").count().where(F.col("count") >= min_points)
     sizes, point_count = materialize_with(sizes, total("count"))

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, permutations
 
 import numpy as np
 import pytest
@@ -77,6 +77,22 @@ def test_a_group_in_many_blocks_is_not_moved_by_a_fifth_of_outliers(spark, monke
     assert np.allclose(center, [5, 0, -1], atol=0.05) and np.allclose(covariance, truth, rtol=0.1, atol=0.05)
 
 
+def test_contributions_are_what_a_coordinate_adds_on_average_over_all_orders(spark):
+    chance = np.random.default_rng(2)
+    (point, center), whitening = chance.normal(size=(2, 4)), np.tril(chance.normal(size=(4, 4)))
+
+    def squared(moved: tuple[int, ...]) -> float:
+        return np.square(whitening @ ((point - center) * np.isin(range(4), moved))).sum()
+
+    def added(at: int, order: tuple[int, ...]) -> float:
+        return squared(order[: order.index(at) + 1]) - squared(order[: order.index(at)])
+
+    schema = "point array<double>, center array<double>, whitening array<double>"
+    rows = small_frame(spark, [(point, center, whitening.ravel())], schema)
+    expected = [np.mean([added(at, order) for order in permutations(range(4))]) for at in range(4)]
+    assert np.allclose(rows.select(robust_covariance.contributions("point", 4)).first()[0], expected)
+
+
 @pytest.mark.parametrize("most_broadcast", [1_000, 0], ids=["broadcast", "shuffled"])
 def test_a_text_is_judged_by_its_own_source_or_else_by_wider_groups(spark, monkeypatch, most_broadcast):
     monkeypatch.setattr(quality_rules, "BROADCAST_GROUPS", most_broadcast)
@@ -97,6 +113,7 @@ def test_a_text_is_judged_by_its_own_source_or_else_by_wider_groups(spark, monke
     judged = judge_quality(measure_texts(small_frame(spark, rows, SCHEMA)))
     expected = [(number, *case[3:], len(case[0])) for number, case in enumerate(cases)]
     assert_rows(judged.groupBy("doc_id", "kept", "peer_group").count(), expected)
+    assert_rows(judged.select("kept", "stands_out_by").distinct(), [(True, None), (False, "symbols")])
 
 
 def test_odd_rows_ties_at_the_limits_and_clashing_columns(spark):
