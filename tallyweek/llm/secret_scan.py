@@ -2,6 +2,7 @@
 
 Each rule's expression gives a Boolean query over trigrams. Intersecting and uniting their postings yields the
 candidate documents, and only those run the expression. A rule without mandatory trigrams scans every text.
+Nearly all texts that are no candidates are dropped where they are read, and not shuffled.
 """
 
 import operator
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 from tallyweek.llm.rows import DOCUMENT_KEY, document_key, pack, unpack
 from tallyweek.llm.trigram_query import ANYTHING, Query, trigram_query
 from tallyweek.operators.frames import computed_once
+from tallyweek.operators.screen import screened
+from tallyweek.runtime.scratch import materialize_counted
 
 
 @dataclass(frozen=True)
@@ -93,7 +96,8 @@ def scan_secrets(
     trials = texts.withColumn("rule", F.explode(F.lit(sorted(queries.keys() - indexed)).cast("array<int>")))
     if indexed:
         candidates = candidate_rules(trigram_postings(docs) if postings is None else postings, indexed)
-        fetched = texts.join(candidates.hint("shuffle_hash"), DOCUMENT_KEY)
+        candidates, count = materialize_counted(candidates)
+        fetched = screened(texts, candidates, DOCUMENT_KEY, count).join(candidates.hint("shuffle_hash"), DOCUMENT_KEY)
         trials = trials.union(fetched.select(*texts.columns, F.explode("rules")))
 
     kinds = F.lit([rule.kind for rule in rules])

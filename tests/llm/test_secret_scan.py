@@ -12,7 +12,7 @@ from tallyweek.llm import queries
 from tallyweek.llm.secret_scan import DEFAULT_RULES, SecretRule, candidate_rules, scan_secrets, trigram_postings
 from tallyweek.llm.trigram_query import ANYTHING, Query, trigram_query
 from tallyweek.runtime.scratch import materialize
-from tests.llm.support import assert_clashing_kept, documents, with_clashing
+from tests.llm.support import assert_clashing_kept, documents, plan_of, with_clashing
 from tests.support import assert_rows
 
 # The basic kinds stated otherwise: whole runs first, and their lengths afterwards.
@@ -138,3 +138,9 @@ def test_any_mix_of_rules_and_an_empty_table(spark, rules):
     text = "token=" + 24 * "a"
     assert_rows(as_listed(scan_secrets(documents(spark, [(1, text)]), rules)), [(1, listed(spans_of(text, rules)))])
     assert_rows(scan_secrets(documents(spark, []), rules), [])
+
+
+def test_texts_are_screened_before_they_are_shuffled_to_their_candidates(spark, without_broadcasts):
+    docs = materialize(documents(spark, enumerate(["token=abcdef", "nothing"])))
+    above_the_scans = plan_of(scan_secrets(docs, PLAIN_RULES[:1])).partition("ShuffledHashJoin")[2].split("FileScan")
+    assert "LeftSemi" in above_the_scans[0].rpartition("Exchange hashpartitioning")[2]
