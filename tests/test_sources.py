@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyweek.operators.frames import small_frame
 from tallyweek.runtime import scratch
+from tallyweek.runtime.files import run_together
 from tallyweek.sources import versioned
 from tallyweek.sources.csv_files import write_csv
 from tallyweek.sources.versioned import AppendTable, KeyedTable
@@ -101,6 +102,14 @@ def test_only_scratch_tables_are_released(spark, out_dir):
     assert Path(out_dir).exists() and not any(file.exists() for file in files)
 
 
+def test_tables_of_concurrent_writes_are_released_with_their_block(spark):
+    with scratch.releasing():
+        tables = run_together(spark, 2 * [lambda: scratch.materialize(spark.range(1))])
+        files = [Path(file.removeprefix("file://")) for table in tables for file in table.inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+
+
 def test_working_tables_go_to_the_folder_that_the_session_names(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
