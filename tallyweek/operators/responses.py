@@ -61,8 +61,7 @@ class ResponseIndex:
             later = skew_join(accepted, requeued, ["url"], spread_by=["fetched_at"]).where(f"NOT {_IS_STALE}")
             entries = entries.where(f"({_IS_STALE}) IS NOT TRUE").unionByName(_first_responses(later, requeued.columns))
             entries, (count, arrivals, _) = materialize_with(entries, figures)
-        (firsts, *tied), arrived = arrivals, F.col("arrived")
-        return cls(entries, count, arrived.isin(firsts) | arrived.between(*tied))
+        return cls(entries, count, _in_files(*arrivals))
 
     def bodies(self, log: DataFrame) -> DataFrame:
         """The entries with their body. Of responses that tie in time and status, the smallest body wins.
@@ -86,6 +85,12 @@ def unindexed_pages(
     return _stored_pages(by_url.agg(F.expr("min(struct(fetched_at, status, body)).body AS body")), base_url)
 
 
+def _in_files(arrivals: list[int], first_tied: int | None, last_tied: int | None) -> Column:
+    """The list is spelled out as SQL, since ``isin`` calls the JVM once for every value."""
+    listed = F.expr(f"arrived IN ({', '.join(map(str, arrivals))})" if arrivals else "false")
+    return listed | F.col("arrived").between(first_tied, last_tied)
+
+
 def _of_open_urls(responses: DataFrame, with_state: Callable[[DataFrame], DataFrame]) -> DataFrame:
     still_open = with_state(responses).where("downloaded IS NOT TRUE")
     return still_open.withColumn("is_queued", F.isnotnull("downloaded")).select(*responses.columns, *_URL_STATE)
