@@ -16,10 +16,11 @@ from tallyweek.operators.exports import exported_events
 from tallyweek.operators.facts import of_people, of_users, with_integer_delta
 from tallyweek.operators.frames import stack
 from tallyweek.runtime.files import exists, write_report
-from tallyweek.runtime.scratch import materialize, output_folder
+from tallyweek.runtime.scratch import materialize, output_folder, release
 from tallyweek.runtime.stages import hold_setting
 from tallyweek.site import BASE_URL, FIRST_WEEK_START, MIN_REPUTATION
-from tallyweek.sources.lines import read_dump_lines, read_export_lines
+from tallyweek.sources.export_ledger import ExportLedger
+from tallyweek.sources.lines import fingerprints_by_export, read_dump_lines, read_export_lines
 from tallyweek.sources.tables import SCHEMAS, SiteData
 from tallyweek.sources.versioned import AppendTable, KeyedTable
 
@@ -137,8 +138,9 @@ def refresh_weekly_reputation(
 ) -> DataFrame:
     """Fold each new event export, however late its events, into the stored weekly reputation table.
 
-    An export is stored as one change that bears its number, so it is applied exactly once. The table holds every
-    user and the result those who are established now, so a newly established user has their whole history.
+    An export is stored as one change that bears its number, so it is applied exactly once. If its files change
+    later, it adds only the events that it lacked before; otherwise its lines are not read again. The table holds
+    every user and the result those who are established now, so a newly established user has their whole history.
     A table keeps the ``first_week_start`` with which it was begun.
     """
     out_dir = output_folder(spark, out_dir)
@@ -148,13 +150,18 @@ def refresh_weekly_reputation(
     if not table.exists():
         table.start_from(weekly.event_counts(of_people(data.events())))
 
-    applied = [int(number) for number in table.labels("export-")]
-    lines = read_export_lines(spark, data_dir, without=applied)
-    waiting = sorted(row.export_no for row in lines.select("export_no").distinct().collect())
-    counts = materialize(weekly.event_counts(of_people(exported_events(lines, first_week_start)), "export_no"))
-    totals = {"event_count": F.sum, "delta_sum": F.sum, "last_export": F.max}
-    for number in waiting:
-        export = counts.where(f"export_no = {number}").withColumnRenamed("export_no", "last_export")
-        table.upsert(merge.added_up(table.read(), export, table.key, totals), f"export-{number}")
-    write_report(spark, out_dir, "weekly_reputation", {"applied_before": applied, "applied_now": waiting})
+    ledger = ExportLedger(table, f"{pages.EVENT_SCHEMA}, week_id bigint")
+    applied = sorted({delivery.export_no for delivery in ledger.applied()})
+    waiting = ledger.waiting(delivered := fingerprints_by_export(spark, data_dir))
+    numbers = [delivery.export_no for delivery in waiting]
+    if waiting:
+        lines = read_export_lines(spark, data_dir, without=delivered.keys() - numbers)
+        lacking = ledger.take_in(of_people(exported_events(lines, first_week_start)), waiting)
+        counts = materialize(weekly.event_counts(lacking, "export_no").withColumnRenamed("export_no", "last_export"))
+        totals = {"event_count": F.sum, "delta_sum": F.sum, "last_export": F.max}
+        for delivery in waiting:
+            export = counts.where(f"last_export = {delivery.export_no}")
+            table.upsert(merge.added_up(table.read(), export, table.key, totals), delivery.label)
+        release(counts)
+    write_report(spark, out_dir, "weekly_reputation", {"applied_before": applied, "applied_now": numbers})
     return of_users(table.read(), data.established(min_rep))

@@ -16,6 +16,8 @@ from tallyweek.runtime.scratch import materialize
 from tallyweek.runtime.stages import fingerprint
 from tallyweek.sources.tables import SCHEMAS, SiteData
 
+_EXPORT_FILE = r"Reps-(\d+)\.json"
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One text file as (line_id, line_text). The ids ascend in file order, with gaps between splits."""
@@ -81,6 +83,18 @@ def export_fingerprint(spark: SparkSession, folder: str) -> str:
     return fingerprint(spark, *export_files(spark, folder).values())
 
 
+def fingerprints_by_export(spark: SparkSession, folder: str) -> dict[int, str]:
+    """For each export, hex digits that change when a file with any of its lines does. No line is read."""
+    data = SiteData(spark, folder)
+    if data.has("rep_json_lines"):
+        rows, export_no = data.table("rep_json_lines"), F.col("export_no")
+    else:
+        rows = spark.read.load(list(export_files(spark, folder).values()), "binaryFile", recursiveFileLookup=True)
+        export_no = F.regexp_extract("path", f".*/{_EXPORT_FILE}", 1).cast("int").alias("export_no")
+    file = F.xxhash64(*(f"_metadata.file_{name}" for name in ("path", "size", "modification_time"))).alias("file")
+    return dict(rows.select(export_no, file).distinct().groupBy("export_no").agg(F.hex(F.bit_xor("file"))).collect())
+
+
 def start_fingerprint(spark: SparkSession, folder: str) -> str:
     """Changes when what ``read_start_lines`` reads does."""
     data = SiteData(spark, folder)
@@ -97,7 +111,7 @@ def dump_files(spark: SparkSession, source: str, table: str | None = None) -> di
 
 def export_files(spark: SparkSession, folder: str) -> dict[int, str]:
     """The file of each export, by ascending number."""
-    return _files_named(spark, folder, r"Reps-(\d+)\.json", int)
+    return _files_named(spark, folder, _EXPORT_FILE, int)
 
 
 def read_labelled(spark: SparkSession, files: Mapping[str | int, str], label: str) -> DataFrame:

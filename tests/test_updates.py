@@ -1,9 +1,12 @@
 """Bringing stored tables up to date, once and again."""
 
 import json
+import random
 from collections import Counter
 from pathlib import Path
 
+import pytest
+
 from tallyweek.plans import checks, dataset, timeseries, updates
 from tallyweek.plans.dumps_sql import LOADED_EVENTS_SQL
 from tallyweek.plans.timeseries_sql import WEEKLY_SERIES_SQL
@@ -173,6 +176,44 @@ def test_a_refresh_needs_no_earlier_events(spark, make_site, out_dir):
     assert rows_of(updates.refresh_weekly_reputation(spark, later.path, out_dir)) == [(1, 0, None, "upvote", 3, 20, 2)]
 
 
+def export_line(delta: int, day: int = 1) -> str:
+    return json.dumps({"UserId": 1, "Time": f"2008-08-{day:02} 10:00:00Z", "Text": "upvote", "Delta": delta})
+
+
+@pytest.mark.parametrize("as_text", [True, False], ids=["text", "table"])
+def test_exports_that_grow_and_are_reordered_give_what_a_first_run_would(spark, make_site, tmp_path, out_dir, as_text):
+    chance, exports, users = random.Random(0), {}, [(1, 1_000)]
+    write_rows(tmp_path / "site_users.parquet", "site_users", users)
+    write_rows(tmp_path / "rep_events.parquet", "rep_events", [])
+    for number in (2, 1, 2):
+        more = [export_line(chance.choice((2, 10)), chance.choice((1, 9, 20))) for _ in range(12)]
+        exports[number] = lines = [*exports.get(number, ()), *more, "no event"]
+        chance.shuffle(lines)
+        if as_text:
+            (tmp_path / f"Reps-{number}.json").write_text("\n".join(lines))
+        else:
+            rows = [(100 * number + at, number, line) for at, line in enumerate(lines)]
+            write_rows(tmp_path / "rep_json_lines.parquet" / f"{number}.parquet", "rep_json_lines", rows)
+        refreshed = updates.refresh_weekly_reputation(spark, str(tmp_path), out_dir)
+        assert report(out_dir, "weekly_reputation")["applied_now"] == [number]
+    whole = [(0, number, line) for number, lines in exports.items() for line in lines]
+    assert_matches_sql(refreshed, make_site(site_users=users, rep_json_lines=whole), REFRESHED_WEEKLY_REPUTATION_SQL)
+
+
+def test_events_noted_by_a_stopped_refresh_are_not_lost_to_the_next_delivery(spark, tmp_path, out_dir, stop_at_write):
+    def refresh(*deltas: int):
+        (tmp_path / "Reps-1.json").write_text("\n".join(map(export_line, deltas)))
+        return updates.refresh_weekly_reputation(spark, str(tmp_path), out_dir).select("event_count", "delta_sum")
+
+    write_rows(tmp_path / "site_users.parquet", "site_users", [(1, 1_000)])
+    write_rows(tmp_path / "rep_events.parquet", "rep_events", [])
+    refresh(10, 5)
+    with stop_at_write("export-1"):
+        refresh(2, 10, 5)
+    assert_rows(refresh(10, 2, 10, 5), [(4, 27)])
+    assert_rows(refresh(10), [(4, 27)])
+
+
 def test_a_newly_established_user_has_their_whole_history(spark, make_site, out_dir):
     event = json.dumps({"UserId": 1, "Time": "2008-07-27", "Text": "upvote", "Delta": 10})
     stored = [(1, "2008-07-27", "upvote", "10")]
