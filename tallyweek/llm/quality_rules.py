@@ -4,15 +4,19 @@
 roughly normal for prose, estimates each group's center and covariance in a way that junk cannot distort
 (``robust_covariance``), and rejects the vectors with too large a Mahalanobis distance. No threshold needs tuning by
 language or source, and a document can stand out by a combination of values that are each unremarkable.
+
+A ``QualityModel`` keeps the estimates, for later deliveries that are too small or too bad to be their own standard.
 """
 
+import json
 from collections import Counter
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweek.llm.robust_covariance import (
@@ -25,6 +29,7 @@ from tallyweek.llm.robust_covariance import (
 from tallyweek.llm.rows import pack, unpack
 from tallyweek.llm.text import bind, or_empty
 from tallyweek.operators.skew import hot_keys, skew_join
+from tallyweek.runtime.files import read_text, write_text
 from tallyweek.runtime.scratch import materialize, materialize_counted, release
 
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_distinct_words", "n_lines")
@@ -80,7 +85,7 @@ def judge_quality(
     support: float = 0.75,
     min_group: int = 50,
 ) -> DataFrame:
-    """Add peer_group, distance, kept and stands_out_by to the rows of ``measure_texts``, which are read twice.
+    """Add peer_group, distance, kept and stands_out_by to the rows of ``measure_texts``, which are best stored.
 
     A row is kept if it passed the fixed rules and its Mahalanobis distance is one that a normal distribution stays
     within with the given ``confidence``. Up to 1 - ``support`` of a group may be junk without moving the estimate.
@@ -92,28 +97,77 @@ def judge_quality(
     the whole table; if even that is too small, there is no distance and the row is kept. A very long text is judged
     like any other, an empty table stays empty, and columns with the names of the added ones are replaced.
     """
-    if not 0 < confidence < 1:
-        raise ValueError("the confidence must lie between 0 and 1")
-    estimator = RobustCovariance(len(COORDINATES), support)
-    coordinates = ", ".join(f"{value} / {unit}D" for value, unit in COORDINATES.values())
-    working = [_peer_groups(by).alias("groups"), F.expr(f"IF(base_failed, NULL, array({coordinates})) AS point")]
-    texts = measured.where("NOT base_failed").select(*working, F.col("text_digest").alias("lot")).distinct()
-    estimates, group_count = _estimates(texts, estimator, min_group)
-
-    packed = pack(measured, *working, "text_digest")
-    if group_count <= BROADCAST_GROUPS:
-        joined = packed.join(F.broadcast(estimates), "groups", "left")
-    else:
-        joined = skew_join(packed, estimates, ["groups"], ["text_digest"], "left")
-    limit = chi_square_quantile(confidence, estimator.dimensions)
-    largest = bind(contributions("point", estimator.dimensions), lambda own: F.array_position(own, F.array_max(own)))
-    return unpack(
-        joined.withColumn("squared", squared_distance("point", estimator.dimensions)),
-        peer_group=F.when(F.isnotnull("point"), F.col("group")),
-        distance=F.sqrt("squared"),
-        kept=F.isnotnull("point") & F.coalesce(F.col("squared") <= limit, F.lit(True)),
-        stands_out_by=F.when(F.col("squared") > limit, F.lit(list(COORDINATES))[largest - 1]),
-    )
+    model = QualityModel.fit(measured, by, support, min_group)
+    judged = model.judge(measured, confidence)
+    release(model.estimates)
+    return judged
+
+
+@dataclass(frozen=True)
+class QualityModel:
+    """``estimates`` has a row (group, center, whitening) for each group of peers ``by`` some columns, or by fewer."""
+
+    estimates: DataFrame
+    by: tuple[str, ...]
+
+    @classmethod
+    def fit(
+        cls, measured: DataFrame, by: Sequence[str] = ("lang", "source"), support: float = 0.75, min_group: int = 50
+    ) -> "QualityModel":
+        """Estimate every group with ``min_group`` distinct texts that pass the fixed rules, from all those texts."""
+        estimator = RobustCovariance(len(COORDINATES), support)
+        texts = measured.where("NOT base_failed").select(_peer_groups(by), _point(), F.col("text_digest").alias("lot"))
+        texts = materialize(texts.distinct())
+        estimates = fit_groups(texts.selectExpr("explode(groups) AS group", "lot", "point"), estimator, min_group)
+        release(texts)
+        return cls(estimates, tuple(by))
+
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> "QualityModel":
+        """A stored model. One that was fitted to other ``COORDINATES`` is refused."""
+        settings = json.loads(read_text(spark, f"{folder}/_settings"))
+        if settings["coordinates"] != repr(COORDINATES):
+            raise ValueError(f"the model in {folder} describes documents by other coordinates; fit it again")
+        return cls(spark.read.parquet(folder), tuple(settings["by"]))
+
+    def write(self, folder: str) -> None:
+        """Store the model in a new folder."""
+        self.estimates.write.parquet(folder)
+        settings = json.dumps({"by": self.by, "coordinates": repr(COORDINATES)})
+        write_text(self.estimates.sparkSession, f"{folder}/_settings", settings)
+
+    def judge(self, measured: DataFrame, confidence: float = 0.9999) -> DataFrame:
+        """The columns of ``judge_quality``, with each row's verdict independent of the other rows.
+
+        A row is judged by the narrowest of its groups that the model knows, so a new source by its language. A model
+        of an empty or too small table keeps all that pass the fixed rules.
+        """
+        if not 0 < confidence < 1:
+            raise ValueError("the confidence must lie between 0 and 1")
+        estimates, group_count = self._narrowest(measured.select(_peer_groups(self.by)).distinct())
+        packed = pack(measured, _peer_groups(self.by), _point(), "text_digest")
+        if group_count <= BROADCAST_GROUPS:
+            joined = packed.join(F.broadcast(estimates), "groups", "left")
+        else:
+            joined = skew_join(packed, estimates, ["groups"], ["text_digest"], "left")
+        limit = chi_square_quantile(confidence, len(COORDINATES))
+        largest = bind(contributions("point", len(COORDINATES)), lambda own: F.array_position(own, F.array_max(own)))
+        return unpack(
+            joined.withColumn("squared", squared_distance("point", len(COORDINATES))),
+            peer_group=F.when(F.isnotnull("point"), F.col("group")),
+            distance=F.sqrt("squared"),
+            kept=F.isnotnull("point") & F.coalesce(F.col("squared") <= limit, F.lit(True)),
+            stands_out_by=F.when(F.col("squared") > limit, F.lit(list(COORDINATES))[largest - 1]),
+        )
+
+    def _narrowest(self, lists: DataFrame) -> tuple[DataFrame, int]:
+        """For each list of groups, the estimate of the first that has one, stored, and their number."""
+        choices, count = materialize_counted(lists.selectExpr("groups", "posexplode(groups) AS (width, group)"))
+        usable = skew_join(choices, self.estimates, ["group"], ["groups"], hot=hot_keys(choices, ["group"], count))
+        narrowest = usable.groupBy("groups").agg(F.min_by(F.struct(*self.estimates.columns), "width").alias("estimate"))
+        chosen = materialize_counted(narrowest.select("groups", "estimate.*"))
+        release(choices)
+        return chosen
 
 
 def text_statistics(text: bytes) -> tuple[int, ...]:
@@ -146,18 +200,9 @@ def _repeated_words(words: list[bytes]) -> int:
 def _peer_groups(by: Sequence[str]) -> Column:
     """The names of a row's groups, from the narrowest to the whole table."""
     names = (F.to_json(F.struct(*by[:count]), {"ignoreNullFields": "false"}) for count in range(len(by), 0, -1))
-    return F.array(*names, F.lit("{}"))
+    return F.array(*names, F.lit("{}")).alias("groups")
 
 
-def _estimates(texts: DataFrame, estimator: RobustCovariance, min_group: int) -> tuple[DataFrame, int]:
-    """For each list of groups, the estimate of the narrowest that is large enough, stored, and their number."""
-    texts = materialize(texts)
-    fitted = fit_groups(texts.selectExpr("explode(groups) AS group", "lot", "point"), estimator, min_group)
-    choices, count = materialize_counted(
-        texts.select("groups").distinct().selectExpr("groups", "posexplode(groups) AS (width, group)")
-    )
-    usable = skew_join(choices, fitted, ["group"], ["groups"], hot=hot_keys(choices, ["group"], count))
-    narrowest = usable.groupBy("groups").agg(F.min_by(F.struct(*fitted.columns), "width").alias("estimate"))
-    estimates = materialize_counted(narrowest.select("groups", "estimate.*"))
-    release(texts, fitted, choices)
-    return estimates
+def _point() -> Column:
+    coordinates = ", ".join(f"{value} / {unit}D" for value, unit in COORDINATES.values())
+    return F.expr(f"IF(base_failed, NULL, array({coordinates})) AS point")

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyweek.llm import quality_rules, robust_covariance
-from tallyweek.llm.quality_rules import STATISTICS, judge_quality, measure_texts, text_statistics
+from tallyweek.llm.quality_rules import STATISTICS, QualityModel, judge_quality, measure_texts, text_statistics
 from tallyweek.llm.queries import quality_verdicts
 from tallyweek.llm.robust_covariance import RobustCovariance, chi_square_quantile, chi_square_share, fit_groups
 from tallyweek.operators.frames import small_frame
@@ -116,6 +116,33 @@ def test_a_text_is_judged_by_its_own_source_or_else_by_wider_groups(spark, monke
     assert_rows(judged.select("kept", "stands_out_by").distinct(), [(True, None), (False, "symbols")])
 
 
+def test_a_stored_model_rejects_a_delivery_that_is_nearly_all_junk(spark, out_dir, monkeypatch):
+    def measured(*cases: tuple[int, str, str | None, str]):
+        rows = [
+            (number, separator.join(prose(chance, chance.randint(40, 200))), lang, source)
+            for number, (count, separator, lang, source) in enumerate(cases)
+            for _ in range(count)
+        ]
+        return measure_texts(small_frame(spark, [*rows, (None, None, None, None)], SCHEMA))
+
+    chance = random.Random(2)
+    QualityModel.fit(measured((200, " ", "en", "news"))).write(out_dir)
+    delivery = measured((100, " | ", "en", "news"), (3, " ", "en", "news"), (1, " | ", "en", "new"), (1, " ", None, ""))
+    assert_rows(
+        QualityModel.read(spark, out_dir).judge(delivery).groupBy("doc_id", "kept", "peer_group").count(),
+        [
+            (0, False, '{"lang":"en","source":"news"}', 100),
+            (1, True, '{"lang":"en","source":"news"}', 3),
+            (2, False, '{"lang":"en"}', 1),
+            (3, True, "{}", 1),
+            (None, False, None, 1),
+        ],
+    )
+    monkeypatch.setitem(quality_rules.COORDINATES, "length", ("ln(n_words)", 1.0))
+    with pytest.raises(ValueError, match="other coordinates"):
+        QualityModel.read(spark, out_dir)
+
+
 def test_odd_rows_ties_at_the_limits_and_clashing_columns(spark):
     chance = random.Random(1)
     refrain, long = prose(chance, 15), " ".join(prose(chance, 200_000))
