@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyweek.llm.midstate_tree import Slot, Tile, fold
-from tallyweek.operators.frames import stack
+from tallyweek.operators.frames import null_safe_join, stack
 from tallyweek.operators.ordering import with_place
 from tallyweek.runtime.files import read_text, write_text
 from tallyweek.runtime.scratch import materialize, materialize_with, release
@@ -94,9 +94,18 @@ class Manifest:
     def root(self) -> str | None:
         return next((tile.root for tile in self.tiles.select("root").take(1)), None)
 
-    def proofs(self) -> DataFrame:
-        """(doc_id, leaf, subroot, root, proof) per leaf. A proof has the siblings before and after, level by level."""
-        return self.tiles.mapInArrow(_audited, from_arrow_schema(_AUDITED)).drop("folded_root")
+    def proofs(self, ids: DataFrame | None = None) -> DataFrame:
+        """(doc_id, leaf, subroot, root, proof) per leaf. A proof has the siblings before and after, level by level.
+
+        With ``ids``, only the leaves with a doc_id of that table are proved, and only their tiles are rebuilt. Null
+        is an id like any other, asking twice changes nothing, and an id that the manifest lacks gives no row.
+        """
+        tiles = self.tiles
+        if ids is not None:
+            listed = tiles.selectExpr("tile", "explode(array_distinct(nodes.origin)) AS doc_id")
+            asked = null_safe_join(listed, ids.select(F.col("doc_id").cast("bigint")).distinct(), ["doc_id"], "semi")
+            tiles = tiles.join(asked.groupBy("tile").agg(F.expr("collect_list(struct(doc_id)).doc_id AS ids")), "tile")
+        return tiles.mapInArrow(_audited, from_arrow_schema(_AUDITED)).drop("folded_root")
 
     def verify(self, docs: DataFrame) -> DataFrame:
         """The ``proofs`` with folded_root, the root if the leaf were that of its row in ``docs``, and verified.
@@ -178,13 +187,18 @@ def _tops(digests: pa.Array, fanouts: pa.Array, heights: pa.Array) -> pa.Array:
 
 
 def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, list[list[Slot]]]]:
-    """Each tile's row, and the whole path of each of its nodes. They share the states of the slots above the tile."""
+    """Each tile's row, and the whole path of each of its nodes. They share the states of the slots above the tile.
+
+    A row that names ``ids`` keeps only the nodes with those.
+    """
     for batch in batches:
         for at in range(len(batch)):
             (row,) = batch.slice(at, 1).to_pylist()
             tile = Tile([node["digest"].encode() for node in row["nodes"]], row["fanout"], row["height"])
             above = [Slot.between(step["before"].encode(), step["after"].encode()) for step in row.get("above", ())]
-            yield row, [tile.path(place) + above for place in range(len(row["nodes"]))]
+            ids = set(row.get("ids", ()))
+            nodes = {place: node for place, node in enumerate(row["nodes"]) if not ids or node["origin"] in ids}
+            yield row | {"nodes": list(nodes.values())}, [tile.path(place) + above for place in nodes]
 
 
 def _columns(row: dict, paths: list[list[Slot]]) -> list[list]:
