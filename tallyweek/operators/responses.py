@@ -20,6 +20,8 @@ from tallyweek.operators.skew import skew_join
 from tallyweek.runtime.scratch import materialize, materialize_with
 from tallyweek.site import BASE_URL
 
+WAITING_SCHEMA = "url string, fetched_at timestamp_ltz, status int, arrived bigint"
+
 _RESPONSE = ["url", "fetched_at", "status"]
 _URL_STATE = ["user_id", "stale_until", "is_queued"]
 _IS_STALE = "fetched_at <= stale_until"
@@ -63,6 +65,20 @@ class ResponseIndex:
             entries, (count, arrivals, _) = materialize_with(entries, figures)
         return cls(entries, count, _in_files(*arrivals))
 
+    def queued(self) -> "ResponseIndex":
+        """The index of the pending URLs alone, which names no file that only the others need."""
+        entries = self.entries.where("is_queued")
+        count, arrivals = entries.selectExpr("count(1)", _ARRIVALS).first()
+        return ResponseIndex(entries, count, _in_files(*arrivals))
+
+    def waiting(self) -> DataFrame:
+        """Rows of ``WAITING_SCHEMA`` for the URLs that are not queued yet, one or two for each.
+
+        Once the pending URLs are downloaded, a later index can take these rows in place of the whole indexed log.
+        """
+        arrivals = "explode(array_distinct(array(arrived, last_arrived))) AS arrived"
+        return self.entries.where("NOT is_queued").selectExpr(*_RESPONSE, arrivals)
+
     def bodies(self, log: DataFrame) -> DataFrame:
         """The entries with their body. Of responses that tie in time and status, the smallest body wins.
 

@@ -13,12 +13,12 @@ from tallyweek.functions.links import holds_events
 from tallyweek.operators import dump, facts, frontier, pages
 from tallyweek.operators.frames import stack
 from tallyweek.operators.merge import with_unchanged
-from tallyweek.operators.responses import with_arrival
+from tallyweek.operators.responses import WAITING_SCHEMA, with_arrival
 from tallyweek.operators.skew import skew_join
-from tallyweek.plans.crawl_loop import crawl
-from tallyweek.runtime.files import run_together, size_of, write_report
-from tallyweek.runtime.scratch import materialize, output_folder
-from tallyweek.runtime.stages import run_once
+from tallyweek.plans.crawl_loop import crawl, crawl_unsettled, is_short
+from tallyweek.runtime.files import exists, run_together, size_of, write_report
+from tallyweek.runtime.scratch import materialize, output_folder, releasing
+from tallyweek.runtime.stages import Bookmark, run_once
 from tallyweek.site import BASE_URL, LAST_USER, MIN_REPUTATION
 from tallyweek.sources.bucketed import BucketedTable
 from tallyweek.sources.json_lines import read_json_table, write_json_table
@@ -29,6 +29,8 @@ from tallyweek.studies.crawl_health import unusable_detail_pages
 # What a pending URL takes up in the URL table's files.
 _PENDING_BYTES = 16
 
+_LOG, _REFUSED, _WAITING = "crawl_responses", "refused_responses", "waiting_responses"
+
 
 def started_url_table(spark: SparkSession, data_dir: str, out_dir: str, more_bytes: int = 0) -> BucketedTable:
     """The URL table kept in ``out_dir``, created on first use, with room for what a job may add to it."""
@@ -113,21 +115,47 @@ def crawl_round(
 ) -> DataFrame:
     """Apply the responses to the pending URLs once: store their pages and queue the links in them.
 
-    Responses that settle nothing are listed in ``refused_responses``.
+    Responses that settle nothing are listed in ``refused_responses``. When crawl rounds follow each other in one
+    ``out_dir``, each hands the next an index of a long log, so that they read only the files that have come since.
     """
     out_dir = output_folder(spark, out_dir)
     data = SiteData(spark, data_dir)
-    responses, log_bytes = data.table("crawl_responses"), data.byte_count("crawl_responses")
+    log_bytes = data.byte_count(_LOG)
+    if log_bytes and not is_short(log_bytes) and exists(spark, SiteData(spark, out_dir).path(_REFUSED)):
+        return _later_crawl_round(data, started_url_table(spark, data_dir, out_dir, log_bytes), out_dir, base_url)
+    responses = data.table(_LOG)
 
     def advance() -> DataFrame:
         table = started_url_table(spark, data_dir, out_dir, log_bytes)
         crawl(table, with_arrival(responses), out_dir, base_url, max_rounds=1, log_bytes=log_bytes)
         return table.read().select(*frontier.URL_COLUMNS)
 
-    report = partial(write_table, frontier.refused_responses(responses), out_dir, "refused_responses")
+    report = partial(write_table, frontier.refused_responses(responses), out_dir, _REFUSED)
     return run_together(spark, [advance, report])[0]
 
 
+def _later_crawl_round(data: SiteData, table: BucketedTable, out_dir: str, base_url: str) -> DataFrame:
+    """Go on from the bookmark in the log. It lapses if another job changes the URLs, as it may requeue some."""
+    spark, kept = data.spark, SiteData(data.spark, out_dir)
+    bookmark = Bookmark(spark, out_dir, _WAITING, data.path(_LOG), data.kept_path(_LOG))
+    log = with_arrival(data.table(_LOG)).where(f"arrived <= {bookmark.until}")
+    since = bookmark.take(table.version)
+    unsettled = log if since is None else log.where(f"arrived > {since}")
+    refused = frontier.refused_responses(unsettled)
+    if since is not None:
+        unsettled = stack(unsettled, spark.read.schema(WAITING_SCHEMA).parquet(kept.path(_WAITING)))
+        both = refused.union(spark.read.schema(refused.schema).parquet(kept.path(_REFUSED)))
+        refused = both.groupBy("url", "status").agg(F.sum("response_count").alias("response_count"))
+
+    def advance() -> None:
+        write_table(crawl_unsettled(table, log, unsettled, out_dir, base_url), out_dir, _WAITING)
+
+    with releasing():
+        run_together(spark, [advance, lambda: write_table(materialize(refused), out_dir, _REFUSED)])
+    bookmark.place(table.version)
+    return table.read().select(*frontier.URL_COLUMNS)
+
+
 def crawl_until_done(
     spark: SparkSession,
     data_dir: str,

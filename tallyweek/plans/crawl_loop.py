@@ -70,13 +70,9 @@ def crawl(
     if max_rounds is not None and max_rounds < 1:
         raise ValueError("a crawl takes at least one crawl round")
     urls = table.read()
-
-    def with_state(responses: DataFrame) -> DataFrame:
-        state = urls.select("url", "user_id", "downloaded", "stale_until")
-        return table.aligned(responses).join(state, "url", "inner" if max_rounds == 1 else "left")
-
+    with_state = partial(_with_state, table, "inner" if max_rounds == 1 else "left")
     tally = partial(_Progress.of, table, report_dir)
-    if 0 < log_bytes <= SHORT_LOG_BYTES:
+    if is_short(log_bytes):
         progress, pages = run_together(table.spark, [tally, partial(unindexed_pages, log, with_state, base_url)])
     else:
         progress, usable = tally(), log
@@ -94,6 +90,30 @@ def crawl(
     release(pages)
 
 
+def is_short(log_bytes: int) -> bool:
+    return 0 < log_bytes <= SHORT_LOG_BYTES
+
+
+def crawl_unsettled(
+    table: BucketedTable, log: DataFrame, unsettled: DataFrame, report_dir: str, base_url: str = BASE_URL
+) -> DataFrame:
+    """One crawl round that looks only at the ``unsettled`` rows of the ``log``. Returns those that still are.
+
+    The rows need no bodies. With the log's later files, they are all that the next crawl round has to look at, as
+    long as no downloaded URL is queued again.
+    """
+    indexing = partial(ResponseIndex.of, unsettled, partial(_with_state, table, "left"))
+    progress, index = run_together(table.spark, [partial(_Progress.of, table, report_dir), indexing])
+    fetched = index.queued().pages(log, base_url)
+    progress.store(fetched, table.unknown(frontier.linked_urls(fetched)))
+    release(fetched)
+    return index.waiting()
+
+
+def _with_state(table: BucketedTable, how: str, responses: DataFrame) -> DataFrame:
+    return table.aligned(responses).join(table.read().select("url", "user_id", "downloaded", "stale_until"), "url", how)
+
+
 def _go_on_directly(progress: _Progress, queued: DataFrame, pages: DataFrame, remaining: float) -> None:
     table, queued_count = progress.table, None
     while remaining and queued_count != 0:

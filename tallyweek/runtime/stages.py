@@ -4,7 +4,7 @@ import json
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyweek.runtime.files import Result, exists, read_text, write_text
 
@@ -16,7 +16,10 @@ def fingerprint(spark: SparkSession, *paths: str) -> str:
     present = [path for path in paths if exists(spark, path)]
     if not present:
         return "absent"
-    files = spark.read.load(present, "binaryFile", recursiveFileLookup=True)
+    return _fingerprint_of(spark.read.load(present, "binaryFile", recursiveFileLookup=True))
+
+
+def _fingerprint_of(files: DataFrame) -> str:
     count, digest = files.selectExpr("count(1)", "hex(bit_xor(xxhash64(path, length, modificationTime)))").first()
     return f"{count}-{digest}"
 
@@ -54,6 +57,38 @@ def run_once(
     return result
 
 
+class Bookmark:
+    """How far a job has read the growing files under some paths. Files arrive at their time of modification.
+
+    Make it before the files are opened for reading, and read none that arrived after ``until``.
+    """
+
+    def __init__(self, spark: SparkSession, out_dir: str, name: str, *paths: str):
+        self._spark, self._marker = spark, _marker(out_dir, name)
+        files = spark.read.load([path for path in paths if exists(spark, path)], "binaryFile", recursiveFileLookup=True)
+        self._files = files.selectExpr("*", "unix_micros(modificationTime) AS arrived")
+        (self.until,) = self._files.selectExpr("coalesce(max(arrived), 0)").first()
+
+    def take(self, state: object) -> int | None:
+        """Remove the bookmark and return the arrival up to which all was read, or None if all must be read again.
+
+        That is so if the last run stopped midway or left another ``state``, and if the files up to its bookmark are
+        not the same: one was rewritten or removed, or was moved in with an early time.
+        """
+        if not (held := exists(self._spark, self._marker) and read_text(self._spark, self._marker)):
+            return None
+        write_text(self._spark, self._marker, "")
+        until = int(held.partition(" ")[0])
+        return until if held == self._record(until, state) else None
+
+    def place(self, state: object) -> None:
+        """Note that all files up to ``until`` have been read, and the ``state`` in which that left the job."""
+        write_text(self._spark, self._marker, self._record(self.until, state))
+
+    def _record(self, until: int, state: object) -> str:
+        return f"{until} {_fingerprint_of(self._files.where(f'arrived <= {until}'))} {state}\n"
+
+
 def hold_setting(spark: SparkSession, folder: str, name: str, value: object) -> None:
     """Note a setting on which the rows kept in ``folder`` depend, and refuse to go on with another value."""
     path = f"{folder}/_settings/{name}"

@@ -69,6 +69,11 @@ class VersionedTable:
     def exists(self) -> bool:
         return bool(self._versions)
 
+    @property
+    def version(self) -> int:
+        """A number that grows with every stored change."""
+        return max((version.number for version in self._versions), default=0)
+
     def has(self, label: str) -> bool:
         """Whether the change with this label is stored."""
         return any(version.label == label for version in self._versions)
