@@ -12,6 +12,9 @@ from pyspark.sql.types import StructType
 # Copies of one row that a single task writes out.
 _COPIES_PER_CHUNK = 100_000
 
+# Narrow rows that a single task aggregates.
+ROWS_PER_PART = 500_000
+
 
 def stack(*frames: DataFrame) -> DataFrame:
     """Union by column name; a column that a frame lacks is null in its rows."""
@@ -40,6 +43,15 @@ def partition_count(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def in_bounded_parts(rows: DataFrame, row_count: int, *key: str) -> DataFrame:
+    """Partition about ``row_count`` rows by a key, into more parts the more rows there are.
+
+    This suits an aggregate that merges few rows each: its tasks would otherwise hold a whole input split in memory.
+    """
+    parts = row_count // ROWS_PER_PART + 1
+    return rows.repartition(parts, *key) if parts > partition_count(rows) else rows.repartition(*key)
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     """Join on like-named columns with null equal to null, keeping the left side's key columns."""
     renamed = {name: f"_right_{name}" for name in key}

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweek.operators.frames import null_safe_join, repeated, stack
+from tallyweek.operators.frames import in_bounded_parts, null_safe_join, repeated, stack
 from tallyweek.operators.ordering import Totals
-from tallyweek.runtime.scratch import materialize
+from tallyweek.operators.screen import screened
+from tallyweek.runtime.scratch import materialize_counted
 
 
 def with_change_type(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
@@ -49,11 +50,14 @@ def added_up(stored: DataFrame, increments: DataFrame, key: Sequence[str], total
 def missing_copies(stored: DataFrame, found: DataFrame) -> DataFrame:
     """The rows to add to ``stored`` so that it has each row at least as often as ``found`` does.
 
-    Rows travel as counts, and a large count is dealt out in chunks before it turns into rows again.
+    Stored rows are screened at the scan, so little more than those that were found again is ever counted. The few
+    others end with a negative balance, which adds nothing. Rows travel as counts, and a large count is dealt out in
+    chunks before it turns into rows again.
     """
     columns = stored.columns
-    found = materialize(found.groupBy(*columns).count())
-    # When little was found, Spark runs this join below the count, so the stored table is not shuffled.
-    overlap = null_safe_join(stored.groupBy(*columns).count(), found, columns, "left_semi")
-    signed = stack(found.selectExpr(*columns, "count AS copies"), overlap.selectExpr(*columns, "-count AS copies"))
+    # Equal values have equal hashes only if their types are equal too.
+    typed = [F.col(field.name).cast(field.dataType) for field in stored.union(found.select(*columns)).schema]
+    found, count = materialize_counted(found.select(*typed).groupBy(*columns).agg(F.count("*").alias("copies")))
+    held = screened(stored.select(*typed), found, columns, count).groupBy(*columns).agg(F.expr("-count(1) AS copies"))
+    signed = in_bounded_parts(stack(found, held), count, *columns)
     return repeated(signed.groupBy(*columns).agg(F.sum("copies").alias("copies")), "copies").select(*columns)

@@ -7,12 +7,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweek.operators.facts import of_users
+from tallyweek.operators.frames import in_bounded_parts, stack
 from tallyweek.operators.weekly import (
     METRICS,
     activity_metrics,
     fill_weeks,
     materialize_weeks,
-    metrics_from_counts,
+    metrics_of,
 )
 
 
@@ -35,8 +36,9 @@ class Panel:
 
     @classmethod
     def from_counts(cls, post_tallies: DataFrame, event_tallies: DataFrame) -> "Panel":
-        """The panel of the users in tables made by ``post_counts`` and ``event_counts``."""
-        return cls(*materialize_weeks(metrics_from_counts(post_tallies, event_tallies, _cell_key())))
+        """The panel of the users in stored tables made by ``post_counts`` and ``event_counts``."""
+        tallies = stack(post_tallies, event_tallies)
+        return cls(*materialize_weeks(metrics_of(in_bounded_parts(tallies, tallies.count(), "user_id"), _cell_key())))
 
     @property
     def week_count(self) -> int:

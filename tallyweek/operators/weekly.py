@@ -45,6 +45,11 @@ def metrics_from_counts(
     post_tallies: DataFrame, event_tallies: DataFrame, by: Sequence[str | Column] = ("user_id", "week_id")
 ) -> DataFrame:
     """The eight ``METRICS`` and the numbers of all ``posts`` and ``events``, from the two count tables."""
+    return metrics_of(stack(post_tallies, event_tallies), by)
+
+
+def metrics_of(tallies: DataFrame, by: Sequence[str | Column]) -> DataFrame:
+    """``metrics_from_counts`` for the two count tables in one."""
     sums = {
         **{name: f"IF(post_type_id = {kind}, post_count, 0)" for name, kind in POST_METRICS.items()},
         **{
@@ -55,7 +60,7 @@ def metrics_from_counts(
         "posts": "post_count",
         "events": "event_count",
     }
-    groups = stack(post_tallies, event_tallies).groupBy(*by)
+    groups = tallies.groupBy(*by)
     return groups.agg(*(F.expr(f"coalesce(sum({value}), 0) AS {name}") for name, value in sums.items()))
 
 

@@ -139,6 +139,17 @@ def scanned_rows(rows: DataFrame) -> int:
     return sum(scan.metrics().apply("numOutputRows").value() for scan in scans if scan.nodeName().startswith("Scan"))
 
 
+def aggregated_rows(rows: DataFrame) -> int:
+    """Compute ``rows`` and tell the most groups that any of its aggregates made. Adaptive execution must be off."""
+
+    def most(node) -> int:
+        own = node.metrics().apply("numOutputRows").value() if node.nodeName().endswith("Aggregate") else 0
+        return max([own, *(most(node.children().apply(number)) for number in range(node.children().size()))])
+
+    rows.collect()
+    return most(rows._jdf.queryExecution().executedPlan())
+
+
 def skipped_stages(caplog) -> set[str]:
     """The stages that were skipped since the last call."""
     stages = {record.args[0] for record in caplog.records if record.msg.startswith("skipping finished stage")}

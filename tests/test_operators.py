@@ -5,13 +5,13 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from tallyweek.operators import frontier, merge, screen
+from tallyweek.operators import frames, frontier, merge, screen
 from tallyweek.operators.cycles import links_on_cycles
 from tallyweek.operators.frames import small_frame
 from tallyweek.operators.ordering import running_totals, with_place, with_position
 from tallyweek.operators.skew import hot_keys, skew_join
 from tallyweek.site import LAST_USER
-from tests.support import assert_rows, plan_text, rows_of
+from tests.support import aggregated_rows, assert_rows, plan_text, rows_of
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -103,6 +103,21 @@ def test_missing_copies_are_made_in_chunks(spark):
     assert_rows(merge.missing_copies(stored, found).groupBy("value").count(), [(1, 1), (None, 250_000)])
 
 
+def test_stored_rows_that_were_not_found_again_are_hardly_counted(spark, without_broadcasts):
+    stored = spark.range(200_000).selectExpr("id AS value", "string(NULL) AS note")
+    found = spark.range(199_000, 200_005).selectExpr("string(NULL) AS note", "int(id) AS value")
+    missing = merge.missing_copies(stored, found)
+    assert aggregated_rows(missing) < 10_000
+    assert_rows(missing, [(value, None) for value in range(200_000, 200_005)])
+
+
+def test_more_rows_are_dealt_into_more_parts(spark, monkeypatch):
+    monkeypatch.setattr(frames, "ROWS_PER_PART", 1_000)
+    parts = frames.in_bounded_parts(spark.range(40_000), 40_000, "id").groupBy(F.spark_partition_id()).count()
+    sizes = [size for _, size in parts.collect()]
+    assert sum(sizes) == 40_000 and max(sizes) < 1_200
+
+
 def test_only_the_links_that_lead_back_lie_on_cycles(spark):
     on_cycles = [(1, 2), (2, 3), (3, 1), (2, 1), (6, 7), (7, 6)]
     others = [(0, 1), (3, 4), (3, 5), (4, 6), (5, 6), (4, 4), (7, 8), (8, 9)]
