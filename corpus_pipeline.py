@@ -39,8 +39,9 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_similar_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group whose five-word shingles have a Jaccard similarity of 0.8 or more.
 
-    The stage before may have cut a copy down to its few rewritten lines, so a document is compared as it stands in
-    the folder, if it comes from there. Repeated rows are such a group. Texts without words all stay.
+    Only the given documents take part, and they are compared as the stage before left them. That stage may have cut
+    a copy down to its few rewritten lines, so two of them are also linked if their texts in the folder are similar.
+    Repeated rows are such a group. Texts without words all stay.
     """
     originals = read_table(spark, sf_dir, "documents") if exists(spark, f"{sf_dir}/documents.parquet") else None
     return drop_near_duplicates(docs, width=5, threshold=0.8, originals=originals)

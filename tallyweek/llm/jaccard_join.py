@@ -22,13 +22,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallyweek.llm.linking import connected_groups, shared_postings, smallest_ids, with_both_ends
+from tallyweek.llm.linking import components, connected_groups, shared_postings, smallest_ids, with_both_ends
 from tallyweek.llm.prefix_filter import signatures
 from tallyweek.llm.rows import DOCUMENT_KEY, document_key, pack, unpack
 from tallyweek.llm.shingle_counts import MESSAGES, Butterfly, answered
 from tallyweek.llm.text import or_empty
+from tallyweek.operators.screen import with_screening
 from tallyweek.operators.skew import hot_keys, skew_join
-from tallyweek.runtime.scratch import materialize, materialize_counted, release
+from tallyweek.runtime.scratch import materialize, materialize_counted, materialize_with, release
 
 # The text that one Python call works on. It bounds memory and changes no result.
 BLOCK_BYTES = 4 << 20
@@ -80,18 +81,22 @@ def drop_near_duplicates(
 
     Rows without words all stay, and so does an empty table. Among rows that share the id, a hash of the text decides.
 
-    Removing repeated lines destroys the very overlap by which a copy is known. After that, pass the documents as
-    they were as ``originals``. A row is then compared by its original text, provided that its id names only one and
-    all its lines are lines of that; otherwise by its own. Originals that are gone still connect the others.
+    Rows are always compared by the texts that they have. But removing repeated lines destroys the very overlap by
+    which a copy is known. After that, pass the documents as they were as ``originals``, and rows are also linked if
+    they were similar then. A row has an original if its id names only one and all its lines are lines of that;
+    otherwise it stands for itself. Originals without a row in ``docs`` take no part.
     """
 
     def members_of(texts: DataFrame) -> DataFrame:
         return _members(texts, width, threshold, class_bounds).where("group_id IS NOT NULL")
 
-    if originals is None:
-        members = members_of(docs).withColumn("rows", F.lit(1))
-    else:
-        members = _members_by_originals(docs, originals.select("doc_id", "text"), members_of)
+    members = members_of(docs).groupBy(*DOCUMENT_KEY, "group_id").agg(F.count("*").alias("rows"))
+    if originals is not None:
+        originals = originals.select("doc_id", "text")
+        traced, cut = materialize_with(_traced(docs, originals), F.expr("count_if(earlier <> text_hash)"))
+        if cut:
+            members = _united(members, _members_by_originals(docs, originals, traced, members_of))
+        release(traced)
     firsts = members.groupBy("group_id").agg(F.min(F.struct(*DOCUMENT_KEY)).alias("first"))
     marks = members.selectExpr(*DOCUMENT_KEY, "rows", "false AS stays")
     marks = marks.union(firsts.selectExpr("first.*", "0", "true"))
@@ -143,23 +148,44 @@ def _members(docs: DataFrame, width: int, threshold: float, class_bounds: Sequen
     return joined.selectExpr(*DOCUMENT_KEY, "n_shingles", "group_id", component)
 
 
-def _members_by_originals(
-    docs: DataFrame, originals: DataFrame, members_of: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Per document key that may have a partner: its number of rows, and the group_id of the text it is compared by."""
+def _traced(docs: DataFrame, originals: DataFrame) -> DataFrame:
+    """Per document key: its rows, whether it is what is left of an original, and that one's hash, else its own."""
     lines = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line)).alias("lines")
     known = originals.select(*document_key(), lines).where("NOT lacks_id").groupBy("lacks_id", "known_id")
     is_unique = F.expr("min(text_hash) = max(text_hash) AS is_unique")
     known = known.agg(F.expr("first(struct(text_hash, lines)) AS original"), is_unique)
     is_remnant = "(is_unique AND size(array_except(lines, original.lines)) = 0) IS TRUE AS is_remnant"
     traced = docs.groupBy(*document_key(), lines).count().join(known, ["lacks_id", "known_id"], "left")
-    traced = materialize(traced.selectExpr(*DOCUMENT_KEY, "count AS rows", is_remnant, "original.text_hash AS earlier"))
+    earlier = "IF(is_remnant, original.text_hash, text_hash) AS earlier"
+    return traced.selectExpr("*", is_remnant).selectExpr(*DOCUMENT_KEY, "count AS rows", "is_remnant", earlier)
+
 
-    others = docs.select("doc_id", "text", *document_key()).join(traced.where("NOT is_remnant"), DOCUMENT_KEY, "semi")
-    texts = originals if traced.where("NOT is_remnant").isEmpty() else originals.union(others.select("doc_id", "text"))
-    groups = members_of(texts).selectExpr("lacks_id", "known_id", "text_hash AS compared", "group_id").distinct()
-    compared = traced.withColumn("compared", F.expr("IF(is_remnant, earlier, text_hash)"))
-    return materialize(compared.join(groups, ["lacks_id", "known_id", "compared"]))
+def _members_by_originals(
+    docs: DataFrame, originals: DataFrame, traced: DataFrame, members_of: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The ``traced`` keys whose earlier text may have a partner, with the group_id of that text."""
+    keyed, key = originals.select("*", *document_key()), ["lacks_id", "known_id", "earlier"]
+    gone, count = materialize_counted(keyed.select(*DOCUMENT_KEY).subtract(traced.where("is_remnant").select(*key)))
+    # Most originals still have their row, and the screen spares their texts the shuffle of the join.
+    marked = with_screening(keyed, gone, DOCUMENT_KEY, count)
+    texts = marked.where("NOT is_likely").unionByName(marked.where("is_likely").join(gone, DOCUMENT_KEY, "anti"))
+    texts, untraced = texts.select("doc_id", "text"), traced.where("NOT is_remnant")
+    if not untraced.isEmpty():
+        others = docs.select("doc_id", "text", *document_key()).join(untraced, DOCUMENT_KEY, "semi")
+        texts = texts.union(others.select("doc_id", "text"))
+    groups = members_of(texts).select(*DOCUMENT_KEY, "group_id").distinct()
+    release(gone)
+    return traced.join(groups.toDF(*key, "group_id"), key)
+
+
+def _united(members: DataFrame, others: DataFrame) -> DataFrame:
+    """The document keys of two groupings, with their rows. Groups that have a key in common become one."""
+    key = [*DOCUMENT_KEY, "rows"]
+    both = members.join(others.selectExpr(*key, "-1 - group_id AS other"), key, "full")
+    both, count = materialize_counted(both.selectExpr(*key, "coalesce(group_id, other) AS node", "other"))
+    groups = components(both.where("node <> other"))
+    joined = skew_join(both, groups, ["node"], DOCUMENT_KEY, "left", hot_keys(both, ["node"], count))
+    return joined.selectExpr(*key, "coalesce(group_id, node) AS group_id")
 
 
 def _similar_sets(signed: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:

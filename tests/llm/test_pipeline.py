@@ -83,6 +83,36 @@ def test_a_copy_with_a_line_rewritten_entirely_leaves_no_fragment(spark, tmp_pat
     assert_rows(docs.select("text"), [(versions[0],), ("\n".join(others[5:]),), (very_long,)])
 
 
+def stored_documents(spark, folder, texts: list[str]):
+    rows = [(number, text, "en", "a", len(text)) for number, text in enumerate(texts)]
+    small_frame(spark, rows, SCHEMA).write.parquet(f"{folder}/documents.parquet")
+    return spark.read.parquet(f"{folder}/documents.parquet")
+
+
+def test_copies_that_show_only_without_their_repeated_lines_go(spark, tmp_path):
+    # The texts are made up for this test. A long footer hides that the third is the second with other line breaks.
+    chance = random.Random(3)
+    story, footer = prose(chance, 120), " ".join(prose(chance, 100))
+    rewrapped = "\n".join(" ".join(story[at : at + 30]) for at in range(0, 120, 30))
+    docs = stored_documents(spark, tmp_path, [footer, " ".join(story), f"{rewrapped}\n{footer}"])
+    cleaned = materialize(corpus_pipeline.drop_repeated_lines(spark, docs, str(tmp_path)))
+    assert_rows(cleaned.select("text"), [(footer,), (" ".join(story),), (rewrapped,)])
+    assert_rows(corpus_pipeline.drop_similar_documents(spark, cleaned, str(tmp_path)).select("doc_id"), [(0,), (1,)])
+
+
+def test_a_document_that_was_dropped_before_links_no_others(spark, tmp_path):
+    # The texts are made up for this test. Only the middle one resembles both others.
+    words = prose(random.Random(4), 240)
+    texts = [" ".join(words[at : at + 200]) + "\nfooter" for at in (0, 15, 30)]
+    first, middle, last = (shingles_of(text, 5) for text in texts)
+    similar = [len(one & two) >= 0.8 * len(one | two) for one, two in ((first, middle), (middle, last), (first, last))]
+    assert similar == [True, True, False]
+
+    kept = stored_documents(spark, tmp_path, texts).where("doc_id <> 1")
+    kept = kept.selectExpr("doc_id", "replace(text, '\\nfooter') AS text")
+    assert_rows(corpus_pipeline.drop_similar_documents(spark, kept, str(tmp_path)), rows_of(kept))
+
+
 def test_the_whole_run_gives_lossless_tokens(spark, shared_site):
     tokens = rows_of(corpus_pipeline.run(spark, shared_site.path))
     copies = Counter(row.doc_id for row in tokens)
