@@ -1,13 +1,13 @@
 """Connected groups of similar items, found through shared buckets without trying all pairs of a bucket.
 
 A bucket that holds a million near copies has half a trillion pairs, yet a million links connect it. So each
-bucket first tries its members against one pivot. Only pairs that are still in different groups afterwards
-can change the result, and only they are tried in the end. No link that matters is lost. The price is that members
-which share a bucket and all just miss each other are compared pair by pair.
+item first tries the most typical members of its buckets, the pivots. Those left outside a bucket's largest group
+try a growing share of the bucket, until they join. Only pairs that are still in different groups afterwards can change
+the result, and all of them are tried in the end. No link that matters is lost. The price is that a member which just
+misses all others of its bucket is compared with each of them.
 """
 
 import itertools
-import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,16 +15,18 @@ from pyspark.sql import functions as F
 
 from tallyweek.functions.values import total
 from tallyweek.network.components import connected_components
-from tallyweek.operators.frames import small_frame
+from tallyweek.operators.frames import small_frame, stack
 from tallyweek.operators.screen import screened
 from tallyweek.operators.skew import hot_keys, skew_join
 from tallyweek.runtime.scratch import materialize, materialize_counted, materialize_step, materialize_with, release
 
-# Pivots are tried again while more pairs than this remain per posting, provided that the last ones helped.
+# All open pairs are tried at once when no more than these remain per posting of an outsider.
 _PAIRS_PER_POSTING = 16
-_FIRST_PIVOTS = 2
 
-_PARTNER = ("node", "group_id", "traits")
+# Until then an outsider meets so many times more members in each attempt.
+_GROWTH = 4
+
+_PARTNER = ("node", "group_id", "traits", "merit")
 _PAIR = ("least(node, partner.node) AS node", "greatest(node, partner.node) AS other")
 
 
@@ -43,12 +45,12 @@ def smallest_ids(nodes: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def shared_postings(postings: DataFrame) -> tuple[DataFrame, int]:
-    """The rows (bucket, node, ...) of the buckets with several rows, stored, and their number."""
-    shared = postings.groupBy("bucket").count().where("count > 1")
-    shared, (bucket_count, count) = materialize_with(shared, F.struct(F.count("*"), total("count")))
-    hot = hot_keys(shared, ["bucket"], count, weight="count")
+    """The rows (bucket, node, ...) that share a bucket, stored with its ``size``, and their number."""
+    shared = postings.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    shared, (bucket_count, count) = materialize_with(shared, F.struct(F.count("*"), total("size")))
+    hot = hot_keys(shared, ["bucket"], count, weight="size")
     likely = screened(postings, shared, "bucket", bucket_count)
-    members = materialize(skew_join(likely, shared.drop("count"), ["bucket"], ["node"], hot=hot))
+    members = materialize(skew_join(likely, shared, ["bucket"], ["node"], hot=hot))
     release(shared)
     return members, count
 
@@ -62,33 +64,40 @@ def connected_groups(
 ) -> DataFrame:
     """(node, group_id) for every node that is linked to another.
 
-    ``postings`` is a stored table (bucket, node, traits). Two nodes are linked if, in some bucket that holds
-    both, ``may_link`` accepts their traits, and if ``verify``, which filters pairs (node, other), keeps them.
+    ``postings`` are rows (bucket, node, traits) from ``shared_postings``. Two nodes are linked if, in some bucket that
+    holds both, ``may_link`` accepts their traits, and if ``verify``, which filters pairs (node, other), keeps them.
     ``may_link`` must also accept one of the two beside itself. Such a member is an anchor, and two members that
     are none never meet.
 
     The first pivots are the members of highest ``typicality``: variants resemble their original more than each other.
+    By default a node is the more typical, the more members its buckets have together.
     """
-    groups = small_frame(postings.sparkSession, [], "node bigint, group_id bigint")
-    members = postings.selectExpr("*", "node AS group_id", "true AS is_outsider")
-    member_count, pair_count = posting_count, math.inf
+    groups, tried = small_frame(postings.sparkSession, [], "node bigint, group_id bigint"), []
+
+    def after_trying(pairs: DataFrame) -> DataFrame:
+        pairs, count = materialize_counted(_untried(pairs, tried))
+        tried.append(pairs)
+        return _merged(groups, verify(pairs), posting_count) if count else groups
+
+    merit = typicality(F.col("traits")) if typicality else F.sum("size").over(Window.partitionBy("node"))
+    crowded = postings.where("size > 2").selectExpr("*", "node AS group_id", "false AS is_outsider")
+    members, member_count = materialize_counted(crowded.withColumn("merit", merit))
+    meetings = _likeliest(_open(_with_pivots(members, member_count), may_link))
     for attempt in itertools.count():
-        pairs_before, earlier = pair_count, members
-        lot = F.xxhash64("node", F.lit(attempt))
-        merit = F.struct(typicality(F.col("traits")), lot) if typicality and attempt == 0 else lot
-        meetings = materialize(_with_pivots(members, member_count, merit))
-        pairs, waiting = materialize_with(_ranked_pairs(_open(meetings, may_link)), F.expr("count_if(NOT is_first)"))
-        groups = _merged(groups, verify(pairs.where("is_first").drop("is_first")), posting_count)
-        if waiting:
-            groups = _merged(groups, verify(_still_apart(pairs.where("NOT is_first"), groups, waiting)), posting_count)
-        members, member_count, pair_count = _unsettled(meetings.where("size > 2"), member_count, groups, may_link)
-        release(earlier, meetings, pairs)
-        if pair_count <= _PAIRS_PER_POSTING * member_count or 2 * pair_count > pairs_before:
+        groups, earlier, draws = after_trying(meetings.selectExpr(*_PAIR)), members, _GROWTH**attempt
+        members, member_count, outsider_count, pair_count = _unsettled(members, member_count, groups, may_link)
+        release(earlier)
+        if pair_count <= max(_PAIRS_PER_POSTING, 2 * draws) * outsider_count:
             break
-    if pair_count:
-        pairs = _open(_with_outsiders(members, pair_count), may_link).selectExpr(*_PAIR).distinct()
-        groups = _merged(groups, verify(pairs), posting_count)
-    release(members)
+        if attempt:
+            meetings = _open(_with_outsiders(members, pair_count, draws * outsider_count / pair_count), may_link)
+        else:
+            meetings = _open(_with_pivots(members, member_count), may_link)
+
+    couples, couple_count = materialize_counted(_couples(postings, may_link))
+    rest = _open(_with_outsiders(members, pair_count), may_link).selectExpr(*_PAIR)
+    groups = after_trying(rest.union(_still_apart(couples, groups, couple_count)))
+    release(members, couples, *tried)
     return groups
 
 
@@ -106,25 +115,25 @@ def with_both_ends(pairs: DataFrame, nodes: DataFrame, columns: Sequence[str], w
     return joined
 
 
-def _with_pivots(members: DataFrame, count: int, merit: Column) -> DataFrame:
-    """The others beside the best outsider of their bucket. All buckets draw the same lots, so they mostly agree.
+def _with_pivots(members: DataFrame, count: int) -> DataFrame:
+    """Each member beside the best one of its bucket that is no outsider. Buckets rank alike, so they mostly agree."""
+    rank = F.struct("merit", F.xxhash64("node"))
+    best = F.struct(*(F.max_by(name, rank).alias(name) for name in _PARTNER))
+    pivots = members.where("NOT is_outsider").groupBy("bucket").agg(best.alias("partner"))
+    return skew_join(members, pivots, ["bucket"], ["node"], hot=hot_keys(members, ["bucket"], count))
 
-    The pivot has then met its whole bucket, and leaves it. That settles the many buckets of size two.
-    """
-    merit = F.when(F.col("is_outsider"), merit)
-    best = F.struct(*(F.max_by(name, merit).alias(name) for name in _PARTNER))
-    pivots = members.groupBy("bucket").agg(best.alias("partner"), F.count("*").alias("size"))
-    meetings = skew_join(members, pivots, ["bucket"], ["node"], hot=hot_keys(members, ["bucket"], count))
-    return meetings.where("node <> partner.node")
 
+def _with_outsiders(members: DataFrame, pair_count: int, share: float = 1.0) -> DataFrame:
+    """A ``share`` of the members, each beside the outsiders of its bucket, if either is an anchor.
 
-def _with_outsiders(members: DataFrame, pair_count: int) -> DataFrame:
-    """Each member beside the outsiders of its bucket, if either is an anchor. Buckets are salted by their pairs."""
+    All buckets draw the same members, and they are salted by their pairs.
+    """
+    drawn = members if share == 1 else members.where(F.pmod(F.xxhash64("node"), F.lit(1 << 32)) < share * (1 << 32))
     meets = F.expr("explode(IF(is_anchor, array(true, false), array(true))) AS is_anchor")
     outsiders = members.where("is_outsider").select("bucket", meets, F.struct(*_PARTNER).alias("partner"))
     key = ["bucket", "is_anchor"]
-    hot = hot_keys(members, key, pair_count, weight="partners")
-    meetings = skew_join(members, outsiders, key, ["node"], hot=hot, expands=True)
+    hot = hot_keys(drawn, key, pair_count, weight="partners")
+    meetings = skew_join(drawn, outsiders, key, ["node"], hot=hot, expands=True)
     return meetings.where("NOT is_outsider OR node < partner.node")
 
 
@@ -132,12 +141,25 @@ def _open(meetings: DataFrame, may_link: Callable[[Column, Column], Column]) ->
     return meetings.where("group_id <> partner.group_id").where(may_link(F.col("traits"), F.col("partner.traits")))
 
 
-def _ranked_pairs(meetings: DataFrame) -> DataFrame:
-    """(node, other, is_first). One link is enough to join a group, so a node's most frequent pivots go first."""
-    met = meetings.groupBy("node", F.struct("partner.node").alias("partner")).count()
-    place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "partner"))
-    ranked = met.withColumn("place", place).selectExpr(*_PAIR, "place").groupBy("node", "other")
-    return ranked.agg((F.min("place") <= _FIRST_PIVOTS).alias("is_first"))
+def _likeliest(meetings: DataFrame) -> DataFrame:
+    """One link is enough to join a group, so a node first meets its most typical pivot and its largest bucket's."""
+    orders = (("partner.merit", "size"), ("size", "partner.merit"))
+    partners = F.array(*(F.max_by("partner.node", F.struct(*order, "partner.node")) for order in orders))
+    chosen = meetings.groupBy("node").agg(F.array_distinct(partners).alias("pivots"))
+    return chosen.selectExpr("node", "explode(pivots) AS pivot").selectExpr("node", "struct(pivot AS node) AS partner")
+
+
+def _couples(postings: DataFrame, may_link: Callable[[Column, Column], Column]) -> DataFrame:
+    """The pairs of the many buckets of size two, which need no pivot."""
+    members = postings.where("size = 2").select("bucket", "node", "traits")
+    meetings = members.join(members.selectExpr("bucket", "struct(node, traits) AS partner"), "bucket")
+    meetings = meetings.where("node < partner.node").where(may_link(F.col("traits"), F.col("partner.traits")))
+    return meetings.selectExpr(*_PAIR).distinct()
+
+
+def _untried(pairs: DataFrame, tried: Sequence[DataFrame]) -> DataFrame:
+    marked = stack(pairs.selectExpr("*", "true AS is_new"), *(old.selectExpr("*", "false AS is_new") for old in tried))
+    return marked.groupBy("node", "other").agg(F.bool_and("is_new").alias("is_new")).where("is_new").drop("is_new")
 
 
 def _still_apart(pairs: DataFrame, groups: DataFrame, count: int) -> DataFrame:
@@ -167,12 +189,12 @@ def _renamed(rows: DataFrame, column: str, groups: DataFrame, most_rows: int) ->
 
 def _unsettled(
     members: DataFrame, count: int, groups: DataFrame, may_link: Callable[[Column, Column], Column]
-) -> tuple[DataFrame, int, int]:
-    """The members of buckets that can still join groups, their number and a bound on their open pairs.
+) -> tuple[DataFrame, int, int, int]:
+    """The members of buckets that can still join groups, their number, that of outsiders and a bound on open pairs.
 
     A member is an outsider unless it belongs to the largest group of its bucket.
     """
-    grouped = members.select("bucket", "node", "traits").join(groups, "node", "left")
+    grouped = members.select("bucket", "node", "traits", "merit").join(groups, "node", "left")
     traits = F.col("traits")
     grouped = grouped.withColumns({"group_id": F.coalesce("group_id", "node"), "is_anchor": may_link(traits, traits)})
     sizes = grouped.groupBy("bucket", "group_id").agg(
@@ -189,5 +211,6 @@ def _unsettled(
         "group_id <> largest.group_id AS is_outsider",
         "IF(is_anchor, size - largest.size, anchors - largest.anchors) AS partners",
     )
-    table, (size, pairs) = materialize_with(unsettled, F.expr("struct(count(1), sum(double(partners)))"))
-    return table, size, int(pairs or 0)
+    figures = F.expr("struct(count(1), count_if(is_outsider), sum(double(partners)))")
+    table, (size, outsiders, pairs) = materialize_with(unsettled, figures)
+    return table, size, outsiders, int(pairs or 0)

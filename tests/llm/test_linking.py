@@ -39,6 +39,21 @@ def test_a_large_group_takes_one_comparison_per_member(spark):
     assert sum(compared) == 1_999
 
 
+def test_variants_that_resemble_only_their_original_form_one_pair_each(spark):
+    """The original, node 0, is in all buckets, and each variant in a few."""
+    chance, compared = random.Random(1), []
+    buckets = [[0, *chance.sample(range(1, 1_000), 250)] for _ in range(20)]
+    nodes = {node for bucket in buckets for node in bucket}
+
+    def verify(pairs):
+        compared.append(pairs.count())
+        return pairs.where("node = 0")
+
+    found = linking.connected_groups(*postings_of(spark, buckets), lambda *_: F.lit(True), verify)
+    assert_rows(found, [(node, 0) for node in nodes])
+    assert sum(compared) == len(nodes) - 1
+
+
 def test_members_that_are_no_anchors_meet_only_anchors(spark):
     """The odd nodes are the anchors. Pairing all the even ones would take twenty billion comparisons."""
     buckets = [[*range(0, 400_000, 2), 1, 11], range(0, 400_000, 2)]
