@@ -27,9 +27,10 @@ from tallyweek.llm.prefix_filter import signatures
 from tallyweek.llm.rows import DOCUMENT_KEY, document_key, pack, unpack
 from tallyweek.llm.shingle_counts import MESSAGES, Butterfly, answered
 from tallyweek.llm.text import or_empty
-from tallyweek.operators.screen import with_screening
+from tallyweek.operators.frames import stack
+from tallyweek.operators.screen import screened, with_screening
 from tallyweek.operators.skew import hot_keys, skew_join
-from tallyweek.runtime.scratch import materialize, materialize_counted, materialize_with, release
+from tallyweek.runtime.scratch import freeing_shuffles, materialize, materialize_counted, materialize_with, release
 
 # The text that one Python call works on. It bounds memory and changes no result.
 BLOCK_BYTES = 4 << 20
@@ -168,11 +169,13 @@ def _members_by_originals(
     gone, count = materialize_counted(keyed.select(*DOCUMENT_KEY).subtract(traced.where("is_remnant").select(*key)))
     # Most originals still have their row, and the screen spares their texts the shuffle of the join.
     marked = with_screening(keyed, gone, DOCUMENT_KEY, count)
-    texts = marked.where("NOT is_likely").unionByName(marked.where("is_likely").join(gone, DOCUMENT_KEY, "anti"))
-    texts, untraced = texts.select("doc_id", "text"), traced.where("NOT is_remnant")
-    if not untraced.isEmpty():
-        others = docs.select("doc_id", "text", *document_key()).join(untraced, DOCUMENT_KEY, "semi")
-        texts = texts.union(others.select("doc_id", "text"))
+    # Spark would move an anti join ahead of the screen, but leaves an outer join where it is.
+    doubted = marked.where("is_likely").join(gone.withColumn("is_gone", F.lit(True)), DOCUMENT_KEY, "left")
+    texts = stack(marked.where("NOT is_likely"), doubted.where("is_gone IS NULL")).select("doc_id", "text")
+    untraced = traced.where("NOT is_remnant")
+    if untraced_count := untraced.count():
+        others = screened(docs.select("doc_id", "text", *document_key()), untraced, DOCUMENT_KEY, untraced_count)
+        texts = texts.union(others.join(untraced, DOCUMENT_KEY, "semi").select("doc_id", "text"))
     groups = members_of(texts).select(*DOCUMENT_KEY, "group_id").distinct()
     release(gone)
     return traced.join(groups.toDF(*key, "group_id"), key)
@@ -213,7 +216,8 @@ def _similar_sets(signed: DataFrame, sets: DataFrame, threshold: Fraction) -> Da
 def _profiles(docs: DataFrame, width: int, threshold: Fraction, class_bounds: Sequence[int]) -> DataFrame:
     """A row of ``_PROFILES`` per document. The numbers in ``node`` are arbitrary and hold once stored."""
     texts = docs.select(*document_key(), or_empty("text").alias("text"))
-    byte_count = texts.select(F.sum(F.octet_length("text") + 64)).first()[0] or 0
+    with freeing_shuffles(docs.sparkSession):
+        byte_count = texts.select(F.sum(F.octet_length("text") + 64)).first()[0] or 0
     block_count = max(math.ceil(byte_count / BLOCK_BYTES), docs.sparkSession.sparkContext.defaultParallelism)
     butterfly = Butterfly.for_blocks(block_count)
     blocks = texts.withColumn("block", F.pmod(F.xxhash64(*DOCUMENT_KEY), F.lit(butterfly.width))).groupBy("block")

@@ -3,8 +3,11 @@
 A bucket that holds a million near copies has half a trillion pairs, yet a million links connect it. So each
 item first tries the most typical members of its buckets, the pivots. Those left outside a bucket's largest group
 try a growing share of the bucket, until they join. Only pairs that are still in different groups afterwards can change
-the result, and all of them are tried in the end. No link that matters is lost. The price is that a member which just
-misses all others of its bucket is compared with each of them.
+the result, and all of them are tried in the end. No link that matters is lost.
+
+Small buckets have few pairs and take no part in the repeated attempts. In large ones, members with equal traits are a
+kind, and kinds are matched first, so pairs that their traits rule out are never formed. The price that remains is that
+a member whose traits fit, and which yet just misses all others of its bucket, is compared with each of them.
 """
 
 import itertools
@@ -20,12 +23,16 @@ from tallyweek.operators.screen import screened
 from tallyweek.operators.skew import hot_keys, skew_join
 from tallyweek.runtime.scratch import materialize, materialize_counted, materialize_step, materialize_with, release
 
+# A bucket of up to so many members is small.
+_SMALL_BUCKET = 16
+
 # All open pairs are tried at once when no more than these remain per posting of an outsider.
 _PAIRS_PER_POSTING = 16
 
 # Until then an outsider meets so many times more members in each attempt.
 _GROWTH = 4
 
+_KIND = ["bucket", "traits"]
 _PARTNER = ("node", "group_id", "traits", "merit")
 _PAIR = ("least(node, partner.node) AS node", "greatest(node, partner.node) AS other")
 
@@ -66,8 +73,8 @@ def connected_groups(
 
     ``postings`` are rows (bucket, node, traits) from ``shared_postings``. Two nodes are linked if, in some bucket that
     holds both, ``may_link`` accepts their traits, and if ``verify``, which filters pairs (node, other), keeps them.
-    ``may_link`` must also accept one of the two beside itself. Such a member is an anchor, and two members that
-    are none never meet.
+    ``may_link`` must also accept one of the two beside itself. Such a member is an anchor, and a bucket without one
+    is settled from the start.
 
     The first pivots are the members of highest ``typicality``: variants resemble their original more than each other.
     By default a node is the more typical, the more members its buckets have together.
@@ -79,25 +86,40 @@ def connected_groups(
         tried.append(pairs)
         return _merged(groups, verify(pairs), posting_count) if count else groups
 
+    def with_outsiders(share: float = 1.0) -> DataFrame:
+        """All buckets draw the same ``share`` of their members."""
+        drawn = members.where(F.pmod(F.xxhash64("node"), F.lit(1 << 32)) < share * (1 << 32))
+        matches, count = materialize_with(_matches(drawn, members, pair_count, may_link), total("pairs"))
+        spent.append(matches)
+        return _with_outsiders(drawn, members, matches, count)
+
     merit = typicality(F.col("traits")) if typicality else F.sum("size").over(Window.partitionBy("node"))
     crowded = postings.where("size > 2").selectExpr("*", "node AS group_id", "false AS is_outsider")
-    members, member_count = materialize_counted(crowded.withColumn("merit", merit))
-    meetings = _likeliest(_open(_with_pivots(members, member_count), may_link))
+    crowded, crowded_count = materialize_counted(crowded.withColumn("merit", merit))
+    groups = after_trying(_likeliest(_open(_with_pivots(crowded, crowded_count), may_link)).selectExpr(*_PAIR))
+    unsettled, member_count, outsider_count, pair_count, waiting = _unsettled(crowded, crowded_count, groups, may_link)
+    release(crowded)
+
+    members, spent = unsettled.where("is_large"), [unsettled]
     for attempt in itertools.count():
-        groups, earlier, draws = after_trying(meetings.selectExpr(*_PAIR)), members, _GROWTH**attempt
-        members, member_count, outsider_count, pair_count = _unsettled(members, member_count, groups, may_link)
-        release(earlier)
-        if pair_count <= max(_PAIRS_PER_POSTING, 2 * draws) * outsider_count:
+        earlier, draws, seekers = groups, _GROWTH**attempt, outsider_count + waiting
+        if pair_count <= max(_PAIRS_PER_POSTING, 2 * draws) * seekers:
             break
         if attempt:
-            meetings = _open(_with_outsiders(members, pair_count, draws * outsider_count / pair_count), may_link)
+            meetings = with_outsiders(draws * seekers / pair_count)
         else:
             meetings = _open(_with_pivots(members, member_count), may_link)
-
-    couples, couple_count = materialize_counted(_couples(postings, may_link))
-    rest = _open(_with_outsiders(members, pair_count), may_link).selectExpr(*_PAIR)
-    groups = after_trying(rest.union(_still_apart(couples, groups, couple_count)))
-    release(members, couples, *tried)
+        groups = after_trying(meetings.selectExpr(*_PAIR))
+        if groups is not earlier:
+            stale = members
+            members, member_count, outsider_count, pair_count, _ = _unsettled(stale, member_count, groups, may_link)
+            release(stale)
+
+    few = _couples(postings, may_link).union(_open_pairs(unsettled.where("NOT is_large"), may_link))
+    few, few_count = materialize_counted(few.distinct())
+    rest = _still_apart(few, groups, few_count)
+    groups = after_trying(rest.union(with_outsiders().selectExpr(*_PAIR)) if member_count else rest)
+    release(members, few, *spent, *tried)
     return groups
 
 
@@ -123,18 +145,34 @@ def _with_pivots(members: DataFrame, count: int) -> DataFrame:
     return skew_join(members, pivots, ["bucket"], ["node"], hot=hot_keys(members, ["bucket"], count))
 
 
-def _with_outsiders(members: DataFrame, pair_count: int, share: float = 1.0) -> DataFrame:
-    """A ``share`` of the members, each beside the outsiders of its bucket, if either is an anchor.
+def _matches(
+    drawn: DataFrame, members: DataFrame, most_pairs: int, may_link: Callable[[Column, Column], Column]
+) -> DataFrame:
+    """Each kind of ``drawn`` member beside each kind of outsider that it may link to, with their number of pairs."""
+    kinds = drawn.groupBy(*_KIND).agg(F.count("*").alias("size"))
+    wanted = members.where("is_outsider").groupBy(*_KIND).count().toDF("bucket", "outsider_traits", "outsiders")
+    hot = hot_keys(drawn, ["bucket"], most_pairs, weight="partners")
+    matches = skew_join(kinds, wanted, ["bucket"], ["traits"], hot=hot, expands=True)
+    matches = matches.where(may_link(F.col("traits"), F.col("outsider_traits")))
+    return matches.selectExpr(*_KIND, "outsider_traits", "outsiders", "size * outsiders AS pairs")
 
-    All buckets draw the same members, and they are salted by their pairs.
-    """
-    drawn = members if share == 1 else members.where(F.pmod(F.xxhash64("node"), F.lit(1 << 32)) < share * (1 << 32))
-    meets = F.expr("explode(IF(is_anchor, array(true, false), array(true))) AS is_anchor")
-    outsiders = members.where("is_outsider").select("bucket", meets, F.struct(*_PARTNER).alias("partner"))
-    key = ["bucket", "is_anchor"]
-    hot = hot_keys(drawn, key, pair_count, weight="partners")
-    meetings = skew_join(drawn, outsiders, key, ["node"], hot=hot, expands=True)
-    return meetings.where("NOT is_outsider OR node < partner.node")
+
+def _with_outsiders(drawn: DataFrame, members: DataFrame, matches: DataFrame, pair_count: int) -> DataFrame:
+    """The ``drawn`` members, each beside the outsiders of other groups that match it. Kinds are salted by pairs."""
+    key = ["bucket", "outsider_traits"]
+    outsiders = members.where("is_outsider").select(*_KIND, F.struct(*_PARTNER)).toDF(*key, "partner")
+    hot = hot_keys(matches, key, pair_count, weight="outsiders")
+    asking = skew_join(outsiders, matches.select(*key, "traits"), key, ["partner"], hot=hot, expands=True)
+    hot = hot_keys(matches, _KIND, pair_count, weight="pairs")
+    meetings = skew_join(drawn, asking, _KIND, ["node"], hot=hot, expands=True)
+    return meetings.where("group_id <> partner.group_id AND (NOT is_outsider OR node < partner.node)")
+
+
+def _open_pairs(members: DataFrame, may_link: Callable[[Column, Column], Column]) -> DataFrame:
+    """All pairs of small buckets that are in different groups."""
+    outsiders = members.where("is_outsider").select("bucket", F.struct(*_PARTNER).alias("partner"))
+    meetings = members.join(outsiders, "bucket").where("NOT is_outsider OR node < partner.node")
+    return _open(meetings, may_link).selectExpr(*_PAIR)
 
 
 def _open(meetings: DataFrame, may_link: Callable[[Column, Column], Column]) -> DataFrame:
@@ -154,7 +192,7 @@ def _couples(postings: DataFrame, may_link: Callable[[Column, Column], Column])
     members = postings.where("size = 2").select("bucket", "node", "traits")
     meetings = members.join(members.selectExpr("bucket", "struct(node, traits) AS partner"), "bucket")
     meetings = meetings.where("node < partner.node").where(may_link(F.col("traits"), F.col("partner.traits")))
-    return meetings.selectExpr(*_PAIR).distinct()
+    return meetings.selectExpr(*_PAIR)
 
 
 def _untried(pairs: DataFrame, tried: Sequence[DataFrame]) -> DataFrame:
@@ -189,10 +227,11 @@ def _renamed(rows: DataFrame, column: str, groups: DataFrame, most_rows: int) ->
 
 def _unsettled(
     members: DataFrame, count: int, groups: DataFrame, may_link: Callable[[Column, Column], Column]
-) -> tuple[DataFrame, int, int, int]:
-    """The members of buckets that can still join groups, their number, that of outsiders and a bound on open pairs.
+) -> tuple[DataFrame, int, int, int, int]:
+    """The members of buckets that can still join groups, and four counts.
 
-    A member is an outsider unless it belongs to the largest group of its bucket.
+    A member is an outsider unless it belongs to the largest group of its bucket. Three counts are for large buckets:
+    members, outsiders and a bound on open pairs. The last is that of the outsiders of small buckets.
     """
     grouped = members.select("bucket", "node", "traits", "merit").join(groups, "node", "left")
     traits = F.col("traits")
@@ -207,10 +246,13 @@ def _unsettled(
     )
     buckets = totals.where("anchors > 0 AND size > largest.size")
     unsettled = skew_join(grouped, buckets, ["bucket"], ["node"], hot=hot_keys(members, ["bucket"], count)).selectExpr(
-        *grouped.columns,
+        "bucket",
+        *_PARTNER,
         "group_id <> largest.group_id AS is_outsider",
         "IF(is_anchor, size - largest.size, anchors - largest.anchors) AS partners",
+        f"size > {_SMALL_BUCKET} AS is_large",
     )
-    figures = F.expr("struct(count(1), count_if(is_outsider), sum(double(partners)))")
-    table, (size, outsiders, pairs) = materialize_with(unsettled, figures)
-    return table, size, outsiders, int(pairs or 0)
+    of_large = "count_if(is_large), count_if(is_large AND is_outsider), sum(IF(is_large, double(partners), 0))"
+    figures = F.expr(f"struct({of_large}, count_if(is_outsider AND NOT is_large))")
+    table, (size, outsiders, pairs, waiting) = materialize_with(unsettled, figures)
+    return table, size, outsiders, int(pairs or 0), waiting

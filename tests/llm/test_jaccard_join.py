@@ -8,12 +8,13 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tallyweek.llm import jaccard_join, queries
 from tallyweek.llm.jaccard_join import drop_near_duplicates, jaccard_components
 from tallyweek.llm.prefix_filter import signatures
 from tests.llm.support import assert_clashing_kept, documents, edited, groups_of, prose, shingles_of, with_clashing
-from tests.support import assert_rows
+from tests.support import assert_rows, shuffled_rows
 
 
 def all_pairs(docs: list[tuple], width: int, threshold: str) -> list[tuple]:
@@ -99,5 +100,20 @@ def test_one_row_of_each_group_stays(spark):
     assert_rows(result.select("doc_id", "text"), staying)
 
 
+def test_one_row_without_an_original_does_not_shuffle_all_texts(spark, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    originals = spark.range(2_000).selectExpr("id AS doc_id", "concat('text ', id) AS text")
+    docs, compared = originals.withColumn("text", F.expr("IF(doc_id = 7, 'rewritten', text)")), []
+
+    def members_of(texts):
+        compared.append((texts.count(), shuffled_rows(texts)))
+        return texts.select(*jaccard_join.document_key(), F.lit(0).alias("group_id"))
+
+    traced = jaccard_join.materialize(jaccard_join._traced(docs, originals))
+    jaccard_join._members_by_originals(docs, originals, traced, members_of)
+    ((rows, shuffled),) = compared
+    assert rows == 2_000 and shuffled < 100
+
+
 def test_an_empty_table_stays_empty(spark):
     assert_rows(jaccard_components(documents(spark, [])), [])

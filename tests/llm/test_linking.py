@@ -54,6 +54,47 @@ def test_variants_that_resemble_only_their_original_form_one_pair_each(spark):
     assert sum(compared) == len(nodes) - 1
 
 
+def regrouped_rows(monkeypatch) -> list[int]:
+    """From now on, how many postings are joined to their groups each time."""
+    counts, unsettled = [], linking._unsettled
+
+    def counting(members, *others):
+        counts.append(members.count())
+        return unsettled(members, *others)
+
+    monkeypatch.setattr(linking, "_unsettled", counting)
+    return counts
+
+
+def test_small_buckets_sit_out_the_attempts_that_a_large_one_needs(spark, monkeypatch):
+    """Only the large bucket and the first small one hold neighbouring numbers, which form a chain."""
+    regrouped = regrouped_rows(monkeypatch)
+    buckets = [range(300), [299, 300, 900], *(range(first, first + 6, 2) for first in range(1_000, 3_000, 10))]
+    found = linking.connected_groups(
+        *postings_of(spark, buckets), lambda *_: F.lit(True), lambda pairs: pairs.where("other - node = 1")
+    )
+    assert_rows(found, [(node, 0) for node in range(301)])
+    assert regrouped[0] == 903 and set(regrouped[1:]) == {300}
+
+
+def test_outsiders_that_fit_one_member_do_not_meet_the_others(spark, monkeypatch):
+    """Traits fit if they add up to 2. Of all pairs with an outsider, only those with node 0 are worth forming."""
+    regrouped, asked = regrouped_rows(monkeypatch), spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def may_link(left, right):
+        asked.add(1)
+        return left + right >= 2
+
+    rows = [(0, 0, 2), *((0, node, int(node < 1_000)) for node in range(1, 2_000))]
+    postings = linking.shared_postings(small_frame(spark, rows, "bucket bigint, node bigint, traits bigint"))
+    found = linking.connected_groups(
+        *postings, may_link, lambda pairs: pairs.where("other <= 1000"), lambda traits: (traits == 1).cast("int")
+    )
+    assert_rows(found, [(node, 0) for node in range(1_001)])
+    assert regrouped == [2_000] and asked.value < 20 * len(rows)
+
+
 def test_members_that_are_no_anchors_meet_only_anchors(spark):
     """The odd nodes are the anchors. Pairing all the even ones would take twenty billion comparisons."""
     buckets = [[*range(0, 400_000, 2), 1, 11], range(0, 400_000, 2)]

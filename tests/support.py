@@ -150,6 +150,21 @@ def aggregated_rows(rows: DataFrame) -> int:
     return most(rows._jdf.queryExecution().executedPlan())
 
 
+def shuffled_rows(rows: DataFrame) -> int:
+    """Run a query and count the rows that its shuffles write."""
+
+    def written(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return written(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(written(node.children().apply(at)) for at in range(node.children().size()))
+
+    rows.collect()
+    return written(rows._jdf.queryExecution().executedPlan())
+
+
 def skipped_stages(caplog) -> set[str]:
     """The stages that were skipped since the last call."""
     stages = {record.args[0] for record in caplog.records if record.msg.startswith("skipping finished stage")}
