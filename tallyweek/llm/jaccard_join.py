@@ -205,10 +205,12 @@ def _similar_sets(signed: DataFrame, sets: DataFrame, threshold: Fraction) -> Da
 
     distinct = materialize(signed.join(sets.select("node"), "node").select("node", "n_shingles", "buckets", "reaches"))
     entries = distinct.select("node", "n_shingles", F.inline(F.arrays_zip("buckets", "reaches")))
-    postings, count = shared_postings(
-        entries.selectExpr("buckets AS bucket", "node", "struct(n_shingles AS size, reaches AS reach) AS traits")
-    )
-    groups = connected_groups(postings, count, within_reach, verify, lambda traits: traits.reach / traits.size)
+    entries = entries.selectExpr("buckets AS bucket", "node", "struct(n_shingles AS size, reaches AS reach) AS traits")
+    # No member is a better partner than one with the smallest size and the longest reach of the bucket would be.
+    ideal = F.expr("struct(min(traits.size) AS size, max(traits.reach) AS reach) AS ideal")
+    postings, count = shared_postings(entries, ideal)
+    hopeful = postings.where(within_reach(F.col("traits"), F.col("ideal"))).drop("ideal")
+    groups = connected_groups(hopeful, count, within_reach, verify, lambda traits: traits.reach / traits.size)
     release(distinct, postings)
     return groups
 

@@ -51,9 +51,9 @@ def smallest_ids(nodes: DataFrame, groups: DataFrame) -> DataFrame:
     return skew_join(grouped, names, ["group_id"], ["node"], hot=hot_keys(grouped, ["group_id"], count))
 
 
-def shared_postings(postings: DataFrame) -> tuple[DataFrame, int]:
-    """The rows (bucket, node, ...) that share a bucket, stored with its ``size``, and their number."""
-    shared = postings.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+def shared_postings(postings: DataFrame, *figures: Column) -> tuple[DataFrame, int]:
+    """The rows (bucket, node, ...) that share a bucket, stored with its ``size`` and ``figures``, and their number."""
+    shared = postings.groupBy("bucket").agg(F.count("*").alias("size"), *figures).where("size > 1")
     shared, (bucket_count, count) = materialize_with(shared, F.struct(F.count("*"), total("size")))
     hot = hot_keys(shared, ["bucket"], count, weight="size")
     likely = screened(postings, shared, "bucket", bucket_count)

@@ -100,6 +100,25 @@ def test_one_row_of_each_group_stays(spark):
     assert_rows(result.select("doc_id", "text"), staying)
 
 
+def test_variants_too_far_from_every_other_are_not_searched(spark, monkeypatch):
+    """One changed word keeps a variant similar to the original. Five do not, though most shingles stay shared."""
+    chance, searched, connected_groups = random.Random(0), [], jaccard_join.connected_groups
+    base = prose(chance, 150)
+
+    def variant(changes: int) -> list[str]:
+        places = chance.sample(range(4, 146, 4), changes)
+        return [prose(chance, 1)[0] if place in places else word for place, word in enumerate(base)]
+
+    def counting(postings, *others):
+        searched.append(postings.select("node").distinct().count())
+        return connected_groups(postings, *others)
+
+    monkeypatch.setattr(jaccard_join, "connected_groups", counting)
+    docs = list(enumerate(map(" ".join, [base, *map(variant, 50 * [1] + 200 * [5])])))
+    assert_rows(jaccard_components(documents(spark, docs), 4, 0.85), all_pairs(docs, 4, "0.85"))
+    assert searched == [51]
+
+
 def test_one_row_without_an_original_does_not_shuffle_all_texts(spark, settings):
     settings("spark.sql.autoBroadcastJoinThreshold", -1)
     originals = spark.range(2_000).selectExpr("id AS doc_id", "concat('text ', id) AS text")
