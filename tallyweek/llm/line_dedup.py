@@ -5,6 +5,8 @@ are a group from the start. One of them is signed (``simhash``), and lines that
 (``linking``). Occurrences find their line by 128 bits of hash. Everything here runs in Spark's own operators.
 """
 
+import math
+from functools import partial
 from itertools import batched
 
 from pyspark.sql import Column, DataFrame
@@ -12,13 +14,14 @@ from pyspark.sql import functions as F
 
 from tallyweek.llm.edit_distance import within_edits
 from tallyweek.llm.linking import connected_groups, shared_postings, with_both_ends
+from tallyweek.llm.repeats import likely_shared
 from tallyweek.llm.rows import DOCUMENT_KEY, document_key, pack, unpack
 from tallyweek.llm.simhash import SimHashSearch, with_buckets
 from tallyweek.llm.text import bind, plain_form
-from tallyweek.operators.frames import computed_once, partition_count, stack
+from tallyweek.operators.frames import computed_once, partition_count
 from tallyweek.operators.screen import screened
 from tallyweek.operators.skew import hot_keys, skew_join
-from tallyweek.runtime.scratch import materialize, materialize_counted, materialize_with, release
+from tallyweek.runtime.scratch import materialize, materialize_counted, materialize_with, release, scan_together
 
 # All blocks are searched, but on a large corpus only so many in one shuffle, which bounds the disk in use.
 _BLOCKS_PER_PASS = 33
@@ -27,6 +30,9 @@ _POSTINGS_PER_PASS = 1 << 24
 # Checking a pair of lines takes at least as long as joining so many rows.
 _CHECK_ROWS = 200
 
+# Lengths are graded so that those of similar lines are at most so many levels apart. More levels only cost key space.
+_LEVEL_GAP = 4
+
 _SPELLING = ["spelling_hash", "spelling_check"]
 _FORM = ["form_hash", "form_check"]
 
@@ -133,14 +139,24 @@ def _similar_lines(
     signed = search.sign(editable.repartition(partition_count(lines), "node"))
     signed = materialize(signed.join(respelled.where("node <> first_node"), "node", "left_anti"))
     passes = batched(search.blocks(line_count), max(_BLOCKS_PER_PASS, _POSTINGS_PER_PASS // (line_count + 1)))
-    # A small file of hashes makes millions of postings, so Spark's own splits would be too large.
-    spread = signed.repartition(partition_count(lines), "node")
-    tables, counts = zip(*(shared_postings(with_buckets(spread, blocks)) for blocks in passes))
-    groups = connected_groups(stack(*tables), sum(counts), may_link, verify)
-    release(signed, *tables)
+    graded = signed.withColumn("level", _length_level(F.col("traits"), min_similarity))
+    tables = [
+        likely_shared(graded, partial(with_buckets, blocks=blocks), line_count * len(blocks), _LEVEL_GAP)
+        for blocks in passes
+    ]
+    postings, count = shared_postings(scan_together(*tables))
+    release(*tables)
+    groups = connected_groups(postings, count, may_link, verify)
+    release(signed, postings)
     return groups
 
 
+def _length_level(length: Column, min_similarity: float) -> Column:
+    """The shorter of two similar lines has at least ``min_similarity`` of the other's length, but for rounding."""
+    least_ratio = max(min_similarity - 1e-6, 1e-12)
+    return F.floor(F.log(length) * (_LEVEL_GAP / -math.log(least_ratio)))
+
+
 def _joined_without(lines: Column, positions: Column) -> Column:
     def joined(lines: Column) -> Column:
         staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), positions)
