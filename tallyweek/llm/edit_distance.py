@@ -15,6 +15,9 @@ from tallyweek.llm.text import bind
 _PIECE = 64
 _ANCHOR = 12
 
+# Up to so many bytes, aligning a text whole costs less than trying its pieces first.
+_SHORT = 512
+
 # For an upper bound, a longer piece counts as wholly rewritten, so that no long stretch is ever aligned twice.
 _LONGEST_PIECE = 1024
 
@@ -25,6 +28,7 @@ def within_edits(left: Column, right: Column, limit: Column) -> Column:
     def is_within(rest: Column) -> Column:
         measures, most = (_word_by_word, _between_anchors, _distance), rest.edits
         by_words, by_pieces, exactly = (measure(rest.left, rest.right, most) <= most for measure in measures)
+        by_pieces = (F.octet_length(rest.left) > _SHORT) & by_pieces
         return (F.abs(F.length(rest.left) - F.length(rest.right)) <= most) & (by_words | by_pieces | exactly)
 
     whole = _state(left, right, F.lit(0), limit)

@@ -16,7 +16,7 @@ from tallyweek.llm.edit_distance import within_edits
 from tallyweek.llm.linking import connected_groups, shared_postings, with_both_ends
 from tallyweek.llm.repeats import likely_shared
 from tallyweek.llm.rows import DOCUMENT_KEY, document_key, pack, unpack
-from tallyweek.llm.simhash import SimHashSearch, with_buckets
+from tallyweek.llm.simhash import SimHashSearch, in_bundles, with_buckets
 from tallyweek.llm.text import bind, plain_form
 from tallyweek.operators.frames import computed_once, partition_count
 from tallyweek.operators.screen import screened
@@ -138,11 +138,12 @@ def _similar_lines(
     editable = lines.where(most_edits(F.col("length")) > 0).selectExpr("node", "length AS traits", "line")
     signed = search.sign(editable.repartition(partition_count(lines), "node"))
     signed = materialize(signed.join(respelled.where("node <> first_node"), "node", "left_anti"))
-    passes = batched(search.blocks(line_count), max(_BLOCKS_PER_PASS, _POSTINGS_PER_PASS // (line_count + 1)))
+    bundles = in_bundles(search.blocks(line_count))
+    passes = batched(bundles, max(_BLOCKS_PER_PASS, _POSTINGS_PER_PASS // (line_count + 1)) // len(bundles[0]))
     graded = signed.withColumn("level", _length_level(F.col("traits"), min_similarity))
     tables = [
-        likely_shared(graded, partial(with_buckets, blocks=blocks), line_count * len(blocks), _LEVEL_GAP)
-        for blocks in passes
+        likely_shared(graded, partial(with_buckets, bundles=some), line_count * sum(map(len, some)), _LEVEL_GAP)
+        for some in passes
     ]
     postings, count = shared_postings(scan_together(*tables))
     release(*tables)

@@ -1,9 +1,11 @@
 """Finding the few postings that share a bucket, among very many that are alone in theirs.
 
-Counting by bucket would shuffle a row per posting. Instead each task sorts its buckets into shards and sends every
-shard one array, with a 32-bit key per posting: a part of the bucket's hash plus the posting's level. A shard sorts
-what it got and reports the keys that have a close neighbour. Keys of different buckets may be close by chance, which
-lets a lone posting through but never loses a shared one.
+Counting by bucket would shuffle a row per posting. Instead each task sorts one array with a key per posting, a part of
+the bucket's hash plus the posting's level, and sends every shard a range of it. A shard merges what it got and reports
+the keys that have a close neighbour. Keys of different buckets may be close by chance, which lets a lone posting
+through but never loses a shared one.
+
+The keys stay in arrays of plain numbers. A lambda or an aggregate over single keys would make an object of each.
 """
 
 from collections.abc import Callable
@@ -11,49 +13,90 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyweek.llm.text import bind
+from tallyweek.operators.frames import computed_once
 from tallyweek.operators.screen import screened
 from tallyweek.runtime.scratch import materialize, materialize_counted, release
 
 # The keys that one task packs and that one shard sorts. This bounds memory and changes no result.
 KEYS_PER_SHARD = 1 << 20
 
+# Keys have so many bits more than it takes to number the postings, which keeps neighbours by chance rare.
+_SPARE_BITS = 12
+
+# Sorted keys are compared in runs of this length, so that the row of a single key never carries a whole shard.
+_RUN = 1 << 10
+
 
 def likely_shared(
     nodes: DataFrame, postings_of: Callable[[DataFrame], DataFrame], most_postings: int, gap: int
 ) -> DataFrame:
     """Store all postings that share a bucket with one at most ``gap`` levels away, and about one in a hundred others.
 
-    ``nodes`` are rows (node, level, ...) with levels from 0. ``postings_of`` repeats each about equally often, adding
-    a ``bucket`` that is a 64-bit hash, and keeps any further column.
+    ``nodes`` are rows (node, level, ...) with levels from 0. ``postings_of`` repeats each about equally often and keeps
+    any further column. Every column that it adds is a bucket, a 64-bit hash, and several in a row are much cheaper
+    than a row for each. The result has a row per posting, with its ``bucket``.
     """
-    shards = most_postings // KEYS_PER_SHARD + 1
+    postings = postings_of(nodes)
+    buckets = [name for name in postings.columns if name not in nodes.columns]
+    shards, bits = most_postings // KEYS_PER_SHARD + 1, most_postings.bit_length() + _SPARE_BITS
     parts = max(shards, nodes.sparkSession.sparkContext.defaultParallelism)
-    key = F.expr(f"int(least(shiftright(bucket, 32) + level, {2**31 - 1}))")
-    short = {"shard": F.expr(f"int(pmod(bucket, {shards}))"), "key": key}
+
+    def key_of(bucket: str) -> Column:
+        # Spark sorts an array as plain numbers only if its type rules out nulls.
+        return F.coalesce(F.shiftrightunsigned(bucket, 64 - bits) + F.col("level"), F.lit(0))
+
     dealt = nodes.withColumn("part", F.expr(f"int(pmod(xxhash64(node), {parts}))")).repartitionById(parts, "part")
-    packed = postings_of(dealt).withColumns(short).groupBy("part", "shard")
-    packed = packed.agg(_at_most_twice(F.collect_list("key")).alias("keys"))
-    repeated = packed.groupBy("shard").agg(_with_neighbours(F.flatten(F.collect_list("keys")), gap).alias("keys"))
-    repeated, count = materialize_counted(repeated.select("shard", F.explode("keys").alias("key")))
-    likely = screened(postings_of(nodes).withColumns(short), repeated, list(short), count)
-    likely = materialize(likely.drop("level", *short))
+    packed = _sorted_by(postings_of(dealt).select("part", F.array(*map(key_of, buckets)).alias("keys")), "part")
+    ranges = _in_ranges(packed, shards, (1 << bits) // shards, gap)
+    ranges = ranges.withColumn("keys", _thinned(F.col("keys"), 2 * KEYS_PER_SHARD // parts))
+    merged = _sorted_by(ranges.repartitionById(shards, "shard"), "shard")
+    repeated, count = materialize_counted(_with_neighbours(merged, gap))
+
+    single = postings.select(*postings.drop(*buckets).columns, F.explode(F.array(*buckets)).alias("bucket"))
+    likely = screened(single.withColumn("key", key_of("bucket")), repeated, "key", count)
+    likely = materialize(likely.drop("level", "key"))
     release(repeated)
     return likely
 
 
-def _at_most_twice(keys: Column) -> Column:
-    """Two of a key prove that it repeats, so even a huge bucket reaches its shard only twice per task."""
-    return bind(F.sort_array(keys), lambda keys: F.filter(keys, lambda key, at: ~key.eqNullSafe(F.get(keys, at - 2))))
+def _sorted_by(rows: DataFrame, group: str) -> DataFrame:
+    """All ``keys`` of each group in one ascending array."""
+    return rows.groupBy(group).agg(F.sort_array(F.flatten(F.collect_list("keys"))).alias("keys")).drop(group)
+
+
+def _in_ranges(packed: DataFrame, shards: int, span: int, gap: int) -> DataFrame:
+    """Sorted ``keys`` cut into a row per shard. Ranges overlap by ``gap``, so close keys meet, and the last is open."""
+    keys = F.col("keys")
+
+    def bounds_of(shard: Column) -> Column:
+        least = shard.cast("bigint") * span
+        end = F.when(shard < shards - 1, _count_below(keys, least + span + gap)).otherwise(F.size(keys))
+        return F.struct(shard.alias("shard"), _count_below(keys, least).alias("start"), end.alias("end"))
+
+    bounded = packed.withColumn("bounds", F.transform(F.sequence(F.lit(0), F.lit(shards - 1)), bounds_of))
+    ranges = bounded.selectExpr("keys", "inline(bounds)")
+    return computed_once(ranges.selectExpr("shard", "slice(keys, start + 1, end - start) AS keys"), "keys")
+
+
+def _count_below(keys: Column, limit: Column) -> Column:
+    """How many of the sorted keys are less than ``limit``, found bit by bit."""
+
+    def more_if_below(count: Column, step: Column) -> Column:
+        return F.when(F.get(keys, count + step - 1) < limit, count + step).otherwise(count)
 
+    return F.aggregate(F.lit([1 << bit for bit in reversed(range(31))]), F.lit(0), more_if_below)
 
-def _with_neighbours(keys: Column, gap: int) -> Column:
-    """The distinct keys that have another within ``gap``, which may be an equal one."""
 
-    def of_sorted(keys: Column) -> Column:
-        def has_neighbour(key: Column, at: Column) -> Column:
-            return (F.get(keys, at + 1) - key <= gap) | (key - F.get(keys, at - 1) <= gap)
+def _thinned(keys: Column, most: int) -> Column:
+    """Two of a key prove that it repeats. Over ``most`` sorted keys keep no more, so no bucket overfills a shard."""
+    twice = F.filter(keys, lambda key, at: ~key.eqNullSafe(F.get(keys, at - 2)))
+    return F.when(F.size(keys) > most, twice).otherwise(keys)
 
-        return F.filter(keys, has_neighbour)
 
-    return F.array_distinct(bind(F.sort_array(keys).cast("array<bigint>"), of_sorted).cast("array<int>"))
+def _with_neighbours(merged: DataFrame, gap: int) -> DataFrame:
+    """Each ``key`` of the sorted ``keys`` that has another within ``gap``, which may be an equal one, once per run."""
+    runs = merged.selectExpr("keys", f"explode(sequence(0, size(keys), {_RUN})) AS start")
+    runs = computed_once(runs.selectExpr(f"slice(keys, start + 1, {_RUN + 1}) AS run"), "run")
+    keys = runs.selectExpr("run", "posexplode(run) AS (at, key)")
+    steps = keys.selectExpr("key", "key - get(run, at - 1) AS down", "get(run, at + 1) - key AS up")
+    return steps.where(f"NOT down <=> 0 AND least(down, up) <= {gap}").select("key")

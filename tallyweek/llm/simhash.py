@@ -23,12 +23,16 @@ from pyspark.sql import functions as F
 _LANES, _LANE_BITS, _WORDS = 6, 10, 4
 _LANE_ONES = sum(1 << lane * _LANE_BITS for lane in range(_LANES))
 _LANE_TOPS = _LANE_ONES << _LANE_BITS - 1
+_EVEN_BITS = sum(1 << bit for bit in range(0, _LANES * _LANE_BITS, 2))
 
 WORD_BITS = _LANES * _LANE_BITS
 HASH_BITS = _WORDS * WORD_BITS
 
 _MOST_CUTS = 1 << 20
 
+# A row costs more than the hash of a block, so it holds several. Many more would again be too much code to compile.
+_BLOCKS_PER_ROW = 12
+
 
 @dataclass(frozen=True)
 class SimHashSearch:
@@ -56,12 +60,10 @@ class SimHashSearch:
         votes, which stays small in any line. Rows that are partitioned by one of their columns are not shuffled.
         """
         key = [name for name in lines.columns if name != "line"]
-        votes = lines.select(*key, F.posexplode(F.array_distinct(self._features())).alias("turn", "feature"))
-        votes = votes.selectExpr(*key, "xxhash64(feature) AS hash", f"(turn & 1) * {_LANE_ONES}L AS toll")
-        votes = votes.withColumns({f"hash_{word}": F.xxhash64(F.lit(word), "hash") for word in range(_WORDS)})
+        votes = _votes_by_threes(lines.select(*key, F.array_distinct(self._features()).alias("features")), key)
 
         def majorities(word: int, shift: int) -> str:
-            leads = f"sum((shiftright(hash_{word}, {shift}) & {_LANE_ONES}L) - toll)"
+            leads = f"sum((shiftright(ones_{word}_{shift % 2}, {shift - shift % 2}) & {3 * _LANE_ONES}L) - toll)"
             return f"shiftright(({leads} + {_LANE_TOPS - _LANE_ONES}L) & {_LANE_TOPS}L, {_LANE_BITS - 1 - shift})"
 
         words = (" | ".join(majorities(word, shift) for shift in range(_LANE_BITS)) for word in range(_WORDS))
@@ -100,11 +102,49 @@ class SimHashSearch:
         return sum(map(with_distance, range(HASH_BITS + 1)))
 
 
-def with_buckets(signed: DataFrame, blocks: Sequence[int]) -> DataFrame:
-    """Each row once per block, with ``bucket``, the hash of the block and its bits, in place of ``simhash``."""
-    words = range(_WORDS)
-    masks = (", ".join(f"{block >> WORD_BITS * word & (1 << WORD_BITS) - 1}L" for word in words) for block in blocks)
-    others, names = [name for name in signed.columns if name != "simhash"], [f"mask_{word}" for word in words]
-    table = f"inline(array({', '.join(f'struct({row})' for row in masks)})) AS ({', '.join(names)})"
-    bits = ", ".join(f"simhash[{word}] & mask_{word}" for word in words)
-    return signed.selectExpr("*", table).selectExpr(f"xxhash64({' ^ '.join(names)}, {bits}) AS bucket", *others)
+def _votes_by_threes(lines: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A row for every three ``features`` with their toll and, per word, their ones on the even and on the odd bits.
+
+    Three votes fit into two bits, so one addition counts them on thirty bits, and the sums get a third of the rows.
+    """
+    words, places = range(_WORDS), range(3)
+    threes = lines.selectExpr("*", "explode(sequence(0, size(features), 3)) AS turn").where("turn < size(features)")
+    hashes = (f"xxhash64(get(features, turn + {place})) AS hash_{place}" for place in places)
+    hashed = threes.selectExpr(*key, "turn", "least(size(features) - turn, 3) AS voters", *hashes)
+    votes = (
+        f"IF(voters > {place}, xxhash64({word}, hash_{place}), 0L) AS vote_{word}_{place}"
+        for word in words
+        for place in places
+    )
+    voted = hashed.selectExpr(*key, f"shiftright(voters + (turn & 1), 1) * {_LANE_ONES}L AS toll", *votes)
+
+    def ones(word: int, shift: int) -> str:
+        return " + ".join(f"(shiftright(vote_{word}_{place}, {shift}) & {_EVEN_BITS}L)" for place in places)
+
+    counts = (f"{ones(word, shift)} AS ones_{word}_{shift}" for word in words for shift in range(2))
+    return voted.selectExpr(*key, "toll", *counts)
+
+
+def in_bundles(blocks: Sequence[int]) -> list[tuple[int, ...]]:
+    """The blocks in bundles of one size, the largest that divides them and that a row has room for."""
+    return list(batched(blocks, max(size for size in range(1, _BLOCKS_PER_ROW + 1) if len(blocks) % size == 0)))
+
+
+def with_buckets(signed: DataFrame, bundles: Sequence[Sequence[int]]) -> DataFrame:
+    """Each row once per bundle, with a column per block, the hash of it and its bits, in place of ``simhash``."""
+    words, places = range(_WORDS), range(len(bundles[0]))
+
+    def masks_of(bundle: Sequence[int]) -> str:
+        masks = (f"{block >> WORD_BITS * word & (1 << WORD_BITS) - 1}L" for block in bundle for word in words)
+        return f"struct({', '.join(masks)})"
+
+    def bucket(place: int) -> str:
+        block = " ^ ".join(f"mask_{place}_{word}" for word in words)
+        bits = ", ".join(f"word_{word} & mask_{place}_{word}" for word in words)
+        return f"xxhash64({block}, {bits}) AS bucket_{place}"
+
+    others = [name for name in signed.columns if name != "simhash"]
+    names = ", ".join(f"mask_{place}_{word}" for place in places for word in words)
+    rows = signed.selectExpr(*others, *(f"simhash[{word}] AS word_{word}" for word in words))
+    rows = rows.selectExpr("*", f"inline(array({', '.join(map(masks_of, bundles))})) AS ({names})")
+    return rows.selectExpr(*map(bucket, places), *others)

@@ -218,6 +218,20 @@ def test_checks_grow_with_a_group_of_variants_and_not_with_its_square(spark, mon
     assert checked[2_000] < 6 * checked[400] and checked[2_000] < 5 * 2_000
 
 
+def test_all_blocks_are_searched_with_far_fewer_rows_than_postings(spark, monkeypatch):
+    made, likely_shared = Counter(), line_dedup.likely_shared
+
+    def counting(nodes, postings_of, *limits):
+        rows = postings_of(nodes).drop(*nodes.columns).collect()
+        made.update(rows=len(rows), buckets=len(set(chain.from_iterable(rows))))
+        return likely_shared(nodes, postings_of, *limits)
+
+    monkeypatch.setattr(line_dedup, "likely_shared", counting)
+    search = SimHashSearch(spare_bits=26)
+    dedup_lines(documents(spark, [(0, " ".join(prose(random.Random(9), 40)))]), search=search)
+    assert made["buckets"] == len(search.blocks(1)) and made["rows"] <= made["buckets"] / 8
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = [
         (None, "same\nlate"), (3, "Same.\n\n**\n**\nlate"), *2 * [(2, "same\nsame\n")], (4, None), (5, ""), (6, "same")

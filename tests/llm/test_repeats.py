@@ -42,6 +42,41 @@ def test_postings_with_company_at_a_near_level_stay_and_few_others(spark, monkey
     assert sum(shuffled) < 5_000
 
 
+def four_in_a_row(nodes):
+    return nodes.withColumns({f"bucket_{place}": F.col("buckets")[place] for place in range(4)}).drop("buckets")
+
+
+def test_every_bucket_of_a_row_is_searched_also_across_shards_and_runs(spark, monkeypatch):
+    """Node n shares its second bucket with n + 500, four levels away. Those keys lie densely around a shard's end."""
+    monkeypatch.setattr(repeats, "KEYS_PER_SHARD", 2_001)
+    monkeypatch.setattr(repeats, "_RUN", 3)
+    chance = random.Random(1)
+
+    def buckets_of(node: int) -> list[int]:
+        couple = ((node % 500 - 250) * 10 - 2) * 2**40 % 2**64 - 2**63
+        return [chance.randrange(2**62), couple, chance.randrange(2**62), chance.randrange(2**62)]
+
+    rows = [(node, 4 * (node // 500), buckets_of(node)) for node in range(1_000)]
+    nodes = small_frame(spark, rows, "node bigint, level bigint, buckets array<bigint>")
+    found = {(row.node, row.bucket) for row in rows_of(repeats.likely_shared(nodes, four_in_a_row, 4_000, 4))}
+    wanted = {(node, buckets[1]) for node, _, buckets in rows}
+    assert wanted <= found and len(found - wanted) < 100
+
+
+def test_a_huge_bucket_stays_whole_and_overfills_no_shard(spark, monkeypatch):
+    sizes, with_neighbours = [], repeats._with_neighbours
+
+    def measuring(merged, gap):
+        sizes.extend(len(row["keys"]) for row in merged.collect())
+        return with_neighbours(merged, gap)
+
+    monkeypatch.setattr(repeats, "_with_neighbours", measuring)
+    monkeypatch.setattr(repeats, "KEYS_PER_SHARD", 10_000)
+    nodes = spark.range(30_000).selectExpr("id AS node", "0L AS level", "array(1L, -1L, xxhash64(id), 2L) AS buckets")
+    assert repeats.likely_shared(nodes, four_in_a_row, 120_000, 4).where("bucket IN (-1, 1, 2)").count() == 90_000
+    assert max(sizes) <= 10_000
+
+
 @pytest.mark.parametrize("min_similarity", [1e-9, 0.5, 0.8, 0.9, 0.9000004, 0.999, 1])
 def test_the_shortest_similar_line_is_within_the_gap(spark, min_similarity):
     shortest = F.expr(f"greatest(id - floor(id * (1 - CAST({min_similarity} AS decimal(7, 6)))), 1)")
