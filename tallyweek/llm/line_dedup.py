@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweek.llm.edit_distance import within_edits
-from tallyweek.llm.linking import connected_groups, shared_postings, with_both_ends
+from tallyweek.llm.linking import connected_groups, crowds_and_couples, with_both_ends
 from tallyweek.llm.repeats import likely_shared
 from tallyweek.llm.rows import DOCUMENT_KEY, document_key, pack, unpack
 from tallyweek.llm.simhash import SimHashSearch, in_bundles, with_buckets
@@ -57,9 +57,9 @@ def dedup_lines(docs: DataFrame, min_similarity: float = 0.9, search: SimHashSea
         raise ValueError("the similarity must be above 0 and at most 1")
     removals = _removals(docs, min_similarity, search).hint("shuffle_hash")
     packed = pack(docs, *document_key()).join(removals, DOCUMENT_KEY, "left")
-    lines, removed = F.split("row.text", "\n"), F.coalesce("removed", F.array().cast("array<int>"))
+    lines, removed = F.col("lines"), F.coalesce("removed", F.array().cast("array<int>"))
     return unpack(
-        packed,
+        packed.withColumn("lines", F.split("row.text", "\n")),
         text=F.when(F.size(removed) > 0, _joined_without(lines, removed)).otherwise(F.col("row.text")),
         n_lines=F.coalesce(F.array_size(lines), F.lit(0)),
         removed_lines=removed,
@@ -145,10 +145,10 @@ def _similar_lines(
         likely_shared(graded, partial(with_buckets, bundles=some), line_count * sum(map(len, some)), _LEVEL_GAP)
         for some in passes
     ]
-    postings, count = shared_postings(scan_together(*tables))
+    crowds, couples, count = crowds_and_couples(scan_together(*tables))
     release(*tables)
-    groups = connected_groups(postings, count, may_link, verify)
-    release(signed, postings)
+    groups = connected_groups(crowds, count, may_link, verify, couples=couples)
+    release(signed, crowds, couples)
     return groups
 
 

@@ -55,26 +55,46 @@ def shared_postings(postings: DataFrame, *figures: Column) -> tuple[DataFrame, i
     """The rows (bucket, node, ...) that share a bucket, stored with its ``size`` and ``figures``, and their number."""
     shared = postings.groupBy("bucket").agg(F.count("*").alias("size"), *figures).where("size > 1")
     shared, (bucket_count, count) = materialize_with(shared, F.struct(F.count("*"), total("size")))
-    hot = hot_keys(shared, ["bucket"], count, weight="size")
-    likely = screened(postings, shared, "bucket", bucket_count)
-    members = materialize(skew_join(likely, shared, ["bucket"], ["node"], hot=hot))
+    members = _members(postings, shared, bucket_count, count)
     release(shared)
     return members, count
 
 
+def crowds_and_couples(postings: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """Like ``shared_postings``, but a bucket of two is one row (node, other, traits, other_traits) of a second table.
+
+    Such a row falls out of the counting, so its postings take part in no join. Traits must be plain numbers.
+    """
+    ends = ("min(node) AS node", "max(node) AS other")
+    traits = ("min_by(traits, node) AS traits", "max_by(traits, node) AS other_traits")
+    shared = postings.groupBy("bucket").agg(*map(F.expr, ("count(1) AS size", *ends, *traits))).where("size > 1")
+    shared, (crowd_count, count) = materialize_with(shared, F.struct(F.expr("count_if(size > 2)"), total("size")))
+    crowds = _members(postings, shared.where("size > 2").select("bucket", "size"), crowd_count, count)
+    couples = materialize(shared.where("size = 2 AND node < other").drop("bucket", "size"))
+    release(shared)
+    return crowds, couples, count
+
+
+def _members(postings: DataFrame, buckets: DataFrame, bucket_count: int, most_members: int) -> DataFrame:
+    hot = hot_keys(buckets, ["bucket"], most_members, weight="size")
+    likely = screened(postings, buckets, "bucket", bucket_count)
+    return materialize(skew_join(likely, buckets, ["bucket"], ["node"], hot=hot))
+
+
 def connected_groups(
     postings: DataFrame,
     posting_count: int,
     may_link: Callable[[Column, Column], Column],
     verify: Callable[[DataFrame], DataFrame],
     typicality: Callable[[Column], Column] | None = None,
+    couples: DataFrame | None = None,
 ) -> DataFrame:
     """(node, group_id) for every node that is linked to another.
 
     ``postings`` are rows (bucket, node, traits) from ``shared_postings``. Two nodes are linked if, in some bucket that
     holds both, ``may_link`` accepts their traits, and if ``verify``, which filters pairs (node, other), keeps them.
     ``may_link`` must also accept one of the two beside itself. Such a member is an anchor, and a bucket without one
-    is settled from the start.
+    is settled from the start. Postings from ``crowds_and_couples`` come with their ``couples``.
 
     The first pivots are the members of highest ``typicality``: variants resemble their original more than each other.
     By default a node is the more typical, the more members its buckets have together.
@@ -115,7 +135,8 @@ def connected_groups(
             members, member_count, outsider_count, pair_count, _ = _unsettled(stale, member_count, groups, may_link)
             release(stale)
 
-    few = _couples(postings, may_link).union(_open_pairs(unsettled.where("NOT is_large"), may_link))
+    few = (_couples(postings) if couples is None else couples).where(may_link(F.col("traits"), F.col("other_traits")))
+    few = few.select("node", "other").union(_open_pairs(unsettled.where("NOT is_large"), may_link))
     few, few_count = materialize_counted(few.distinct())
     rest = _still_apart(few, groups, few_count)
     groups = after_trying(rest.union(with_outsiders().selectExpr(*_PAIR)) if member_count else rest)
@@ -187,12 +208,10 @@ def _likeliest(meetings: DataFrame) -> DataFrame:
     return chosen.selectExpr("node", "explode(pivots) AS pivot").selectExpr("node", "struct(pivot AS node) AS partner")
 
 
-def _couples(postings: DataFrame, may_link: Callable[[Column, Column], Column]) -> DataFrame:
+def _couples(postings: DataFrame) -> DataFrame:
     """The pairs of the many buckets of size two, which need no pivot."""
     members = postings.where("size = 2").select("bucket", "node", "traits")
-    meetings = members.join(members.selectExpr("bucket", "struct(node, traits) AS partner"), "bucket")
-    meetings = meetings.where("node < partner.node").where(may_link(F.col("traits"), F.col("partner.traits")))
-    return meetings.selectExpr(*_PAIR)
+    return members.join(members.toDF("bucket", "other", "other_traits"), "bucket").where("node < other")
 
 
 def _untried(pairs: DataFrame, tried: Sequence[DataFrame]) -> DataFrame:

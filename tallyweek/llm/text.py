@@ -9,8 +9,12 @@ from pyspark.sql import functions as F
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
-# Anything but a letter, digit or mark. Naming a-z first spares most characters the look-up of their category.
-_SEPARATOR = r"[^a-z\p{L}\p{N}\p{M}]"
+# Letters, digits and marks.
+_KEPT = r"\p{L}\p{N}\p{M}"
+
+# A stretch that is plain already, and the separators after it. Matching runs is faster than trying a pattern at every
+# character, and naming a-z first spares most characters the look-up of their category.
+_PLAIN_STRETCH = f"((?: ?[a-z]+| ?[{_KEPT}]+)*+)[^{_KEPT}]*"
 
 
 def or_empty(text: Column | str) -> Column:
@@ -30,7 +34,7 @@ def word_count(text: Column | str) -> Column:
 
 def plain_form(text: Column | str) -> Column:
     """The lower-cased runs of letters and digits of any script, with one space between them. Null gives none."""
-    return F.trim(F.regexp_replace(F.lower(or_empty(text)), f"{_SEPARATOR}(?:{_SEPARATOR}+|(?<! ))", " "))
+    return F.trim(F.regexp_replace(F.lower(or_empty(text)), _PLAIN_STRETCH, "$1 "))
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -39,6 +39,12 @@ def test_the_plain_form_has_single_spaces_between_runs_of_letters_and_digits(spa
     assert_rows(rows.select("line", plain_form("line")), zip(lines, map(plain, lines)))
 
 
+def test_the_plain_form_takes_any_script_and_very_long_stretches(spark):
+    lines = ["Привет,  мир", "नमस्ते दुनिया।", "x😀𠀀 😀 e\u0301 ½", 100_000 * "ab é7 ", 100_000 * " ," + "a"]
+    rows = small_frame(spark, enumerate(lines), "number int, line string")
+    assert_rows(rows.select("number", plain_form("line")), enumerate(map(plain, lines)))
+
+
 def features_of(line: str, gram: int | None) -> set[str]:
     if gram is None:
         return set(line.split())
@@ -232,6 +238,22 @@ def test_all_blocks_are_searched_with_far_fewer_rows_than_postings(spark, monkey
     assert made["buckets"] == len(search.blocks(1)) and made["rows"] <= made["buckets"] / 8
 
 
+def test_lines_that_meet_in_twos_are_linked_without_storing_their_postings(spark, monkeypatch):
+    stored, connected_groups = [], line_dedup.connected_groups
+
+    def counting(postings, *others, **named):
+        stored.append(postings.where("size = 2").count())
+        return connected_groups(postings, *others, **named)
+
+    monkeypatch.setattr(line_dedup, "connected_groups", counting)
+    chance = random.Random(10)
+    originals = [prose(chance, 60) for _ in range(50)]
+    copies = [[words[1], words[0], *words[2:]] for words in originals]
+    result = dedup_lines(documents(spark, enumerate(map(" ".join, originals + copies))))
+    assert_rows(result.where("size(removed_lines) > 0").select("doc_id"), zip(range(50, 100)))
+    assert stored == [0]
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = [
         (None, "same\nlate"), (3, "Same.\n\n**\n**\nlate"), *2 * [(2, "same\nsame\n")], (4, None), (5, ""), (6, "same")

@@ -27,6 +27,19 @@ def test_no_link_is_lost_when_pivots_resemble_few(spark, eager_salting):
     assert_rows(found, [(node, min(group)) for node, group in expected.items()])
 
 
+def test_no_link_is_lost_when_couples_come_apart_from_crowds(spark, eager_salting):
+    chance = random.Random(1)
+    buckets = [chance.sample(range(300), size) for size in (1, 3, 5, *100 * [2])] + [[300, 300]]
+    links = {pair for bucket in buckets for pair in combinations(set(bucket), 2) if sum(pair) % 2 == 0}
+    rows = [(number, node, node % 2) for number, bucket in enumerate(buckets) for node in bucket]
+    postings = small_frame(spark, rows, "bucket bigint, node bigint, traits bigint")
+    crowds, couples, count = linking.crowds_and_couples(postings)
+    assert (crowds.count(), couples.count(), count) == (8, 100, 210)
+    found = linking.connected_groups(crowds, count, F.equal_null, lambda pairs: pairs, couples=couples)
+    expected = groups_of({node for link in links for node in link}, links)
+    assert_rows(found, [(node, min(group)) for node, group in expected.items()])
+
+
 def test_a_large_group_takes_one_comparison_per_member(spark):
     compared = []
 
