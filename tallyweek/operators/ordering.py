reputation_at_post_time: shuffle running totals by day only once

Symptom: On 0.037 GB of posts and events the job wrote 251 MB of shuffle and read 306 MB.
Evidence: running_totals shuffled daily sums that had hardly been combined (47 MB), and then all instants again with a starting row for every day (100 MB), although only three days in ten have a post.
Fix: The merged instants are partitioned by user and day once. Daily sums are made in place, and only days with a post are sent their starting row. Equal times are still merged before any shuffle, and nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 562 -> 579 s, shuffle 2.74 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 604 -> 369 MB; at 6 GB of input CPU 2466 -> 2274 s, shuffle 16.95 -> 11.42 GB, spill 0.00 -> 0.00 GB, read 2.03 -> 2.03 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 772 -> 738 MB; with hot keys, at 1 GB of input CPU 632 -> 617 s, shuffle 2.56 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 604 -> 369 MB.

@@ -57,6 +57,7 @@ def running_totals(
 
     Equal times are merged first. Each day is then accumulated by itself, starting from one extra row that
     carries the key's earlier days, so no window holds more than a key's days or the instants of one day.
+    The instants are shuffled by day once and stay there. Only days with a wanted entry are sent their extra row.
     """
     merged = [aggregate(name).alias(name) for name, aggregate in {"_wanted": F.bool_or, **totals}.items()]
 
@@ -64,12 +65,17 @@ def running_totals(
         window = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, last_row)
         return rows.withColumns({name: aggregate(name).over(window) for name, aggregate in totals.items()})
 
-    # Days keep the same columns as instants, which lets Spark feed both from one shuffle of the entries.
     instants = entries.withColumn("_wanted", F.expr(wanted)).groupBy(key, time).agg(*merged)
-    instants = instants.withColumn("_day", utc_date(time))
-    carried = accumulated(instants.groupBy(key, "_day").agg(*merged), [key], "_day", -1)
-    running = accumulated(stack(instants, carried), [key, "_day"], time, 0 if inclusive else -1)
-    return running.where(f"_wanted AND {time} IS NOT NULL").drop("_day", "_wanted")
+    instants = instants.repartition(key, utc_date(time))
+    # A union keeps its partitioning only if both sides state it alike, so the time goes on as _day and a number.
+    instants = instants.withColumns({"_day": utc_date(time), "_micros": F.unix_micros(time)}).drop(time)
+
+    # Days keep the same columns as instants, which lets Spark feed both from one shuffle.
+    days = instants.groupBy(key, "_day").agg(*merged)
+    carried = accumulated(days, [key], "_day", -1).where("_wanted").repartition(key, "_day")
+    running = accumulated(stack(instants, carried), [key, "_day"], "_micros", 0 if inclusive else -1)
+    found = running.where("_wanted AND _micros IS NOT NULL")
+    return found.select(key, F.timestamp_micros("_micros").alias(time), *totals)
 
 
 def totals_before(posts: DataFrame, entries: DataFrame, time: str, totals: Totals) -> DataFrame:

@@ -11,7 +11,7 @@ from tallyweek.operators.frames import small_frame
 from tallyweek.operators.ordering import running_totals, with_place, with_position
 from tallyweek.operators.skew import hot_keys, skew_join
 from tallyweek.site import LAST_USER
-from tests.support import aggregated_rows, assert_rows, plan_text, rows_of
+from tests.support import aggregated_rows, assert_rows, plan_text, rows_of, shuffled_rows
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -97,6 +97,37 @@ def test_running_totals_carry_over_days_and_merge_equal_times(spark):
         assert [row.points for row in found] == expected
 
 
+@pytest.mark.parametrize("adaptive", [True, False])
+def test_running_totals_shuffle_by_day_once_and_carry_only_into_wanted_days(spark, settings, adaptive):
+    settings("spark.sql.adaptive.enabled", adaptive)
+    entries = spark.range(5_000).selectExpr("id % 50 AS user_id", "timestamp_seconds(id * 2000) AS at", "id AS points")
+    totals = running_totals(entries, "at", {"points": F.sum}, wanted="points % 100 = 0")
+    # Each entry has a day to itself, and travels to be merged, to its day and as that day's total.
+    assert shuffled_rows(totals) == 3 * 5_000 + 50
+
+
+def test_running_totals_merge_copies_before_they_are_shuffled(spark):
+    entries = spark.range(0, 100_000, 1, 4).selectExpr("7 AS user_id", "timestamp_seconds(id % 2) AS at", "1 AS points")
+    assert shuffled_rows(running_totals(entries, "at", {"points": F.sum})) < 20
+
+
+@pytest.mark.parametrize(
+    ("inclusive", "expected"),
+    [
+        (True, [(None, 0, 2), (None, 90_000, 6), (1, -1, 8), (1, 0, 24), (2, 5, None)]),
+        (False, [(None, 0, None), (None, 90_000, 2), (1, -1, 8), (1, 0, 8), (2, 5, None)]),
+    ],
+)
+def test_running_totals_take_null_keys_times_and_values_and_no_rows_at_all(spark, inclusive, expected):
+    rows = [(None, 0, 1), (None, 0, 1), (None, 90_000, 4), (1, None, 8), (1, -1, None), (1, 0, 16), (2, 5, None)]
+    entries = small_frame(spark, rows, "user_id bigint, at bigint, points int")
+    entries = entries.withColumn("at", F.timestamp_seconds("at"))
+    totals = running_totals(entries, "at", {"points": F.sum}, inclusive)
+    assert_rows(totals.withColumn("at", F.unix_seconds("at")), expected)
+    assert_rows(running_totals(entries, "at", {"points": F.sum}, inclusive, wanted="points > 99"), [])
+    assert_rows(running_totals(entries.limit(0), "at", {"points": F.sum}, inclusive), [])
+
+
 def test_missing_copies_are_made_in_chunks(spark):
     found = spark.range(250_003).selectExpr("IF(id < 2, id, NULL) AS value")
     stored = small_frame(spark, [(0,), (0,), (None,), (9,)], "value bigint")

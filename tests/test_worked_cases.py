@@ -102,6 +102,13 @@ def test_only_strictly_earlier_events_count_for_a_post(run):
     assert_rows(result, [(1, 9, 0, 0, None), (2, 9, 2, 5, moment(0))])
 
 
+def test_earlier_posts_are_no_events_and_a_repeated_post_keeps_its_copies(run):
+    posts = [(1, 1, 9, at(0)), (2, 1, 9, at(0, 1)), (3, 1, 9, at(2)), *2 * [(4, 1, 9, at(3))], (5, 1, None, at(3))]
+    events = [gain(9, at(1), 5), gain(9, at(1, 0.5), None), gain(9, None, 7), gain(None, at(0), 7)]
+    result = run(research.reputation_at_post_time, site_posts=posts, rep_events=events)
+    assert_rows(result, [(1, 9, 0, 0, None), (2, 9, 0, 0, None), *((n, 9, 2, 5, moment(1, 0.5)) for n in (3, 4, 4))])
+
+
 def test_leaders_tie_by_id_and_recall_places_beyond_ten(run):
     events = [gain(user, at(0), 0) for user in (-1, *range(1, 12))] + [gain(11, at(1), -3), gain(1, at(2), 4)]
     expected = [(0, user, user, 0, None) for user in range(1, 11)] + [(1, 1, 11, -3, 11), (2, 1, 1, 4, None)]
