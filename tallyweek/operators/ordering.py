reputation_milestones: follow up only days that can reach a level

Symptom: On 0.027 GB of users and events the job wrote 109 MB of shuffle and read 148 MB (141 and 176 MB before running totals were shuffled by day once).
Evidence: Starting totals went back to all 1,241,914 user-days, and 228,575 candidate rows to the last aggregate, for 29,097 result rows.
Fix: running_totals takes a condition on days. Milestones ask only for days that start below a level and whose gains could lift the total to it, here 31,816. Every event still counts towards the totals, and nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 448 -> 440 s, shuffle 1.57 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 503 -> 302 MB; at 6 GB of input CPU 1876 -> 1642 s, shuffle 10.63 -> 6.35 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.18 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 940 -> 638 MB; with hot keys, at 1 GB of input CPU 459 -> 412 s, shuffle 1.47 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 470 -> 302 MB.

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyweek.functions.times import utc_date
@@ -51,18 +51,28 @@ def with_place(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> D
 
 
 def running_totals(
-    entries: DataFrame, time: str, totals: Totals, inclusive: bool = True, wanted: str = "true", key: str = "user_id"
+    entries: DataFrame,
+    time: str,
+    totals: Totals,
+    inclusive: bool = True,
+    wanted: str = "true",
+    key: str = "user_id",
+    day_figures: Sequence[str] = (),
+    wanted_days: str = "true",
 ) -> DataFrame:
     """Per ``key`` and ``time`` at which an entry is ``wanted``: the key's totals up to it, or strictly before.
 
     Equal times are merged first. Each day is then accumulated by itself, starting from one extra row that
     carries the key's earlier days, so no window holds more than a key's days or the instants of one day.
     The instants are shuffled by day once and stay there. Only days with a wanted entry are sent their extra row.
+
+    ``wanted_days`` is a condition on the totals before a day and on ``day_figures``, which aggregate the day's own
+    instants. Other days give no rows, but still count towards later totals.
     """
     merged = [aggregate(name).alias(name) for name, aggregate in {"_wanted": F.bool_or, **totals}.items()]
 
-    def accumulated(rows: DataFrame, group: list[str], order: str, last_row: int) -> DataFrame:
-        window = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, last_row)
+    def accumulated(rows: DataFrame, order: WindowSpec, last_row: int) -> DataFrame:
+        window = order.rowsBetween(Window.unboundedPreceding, last_row)
         return rows.withColumns({name: aggregate(name).over(window) for name, aggregate in totals.items()})
 
     instants = entries.withColumn("_wanted", F.expr(wanted)).groupBy(key, time).agg(*merged)
@@ -71,10 +81,15 @@ def running_totals(
     instants = instants.withColumns({"_day": utc_date(time), "_micros": F.unix_micros(time)}).drop(time)
 
     # Days keep the same columns as instants, which lets Spark feed both from one shuffle.
-    days = instants.groupBy(key, "_day").agg(*merged)
-    carried = accumulated(days, [key], "_day", -1).where("_wanted").repartition(key, "_day")
-    running = accumulated(stack(instants, carried), [key, "_day"], "_micros", 0 if inclusive else -1)
-    found = running.where("_wanted AND _micros IS NOT NULL")
+    days = instants.groupBy(key, "_day").agg(*merged, *map(F.expr, day_figures))
+    carried = accumulated(days, Window.partitionBy(key).orderBy("_day"), -1).where("_wanted").where(wanted_days)
+    carried = carried.select(key, "_day", *totals).repartition(key, "_day")
+
+    # The extra row has no time, and so comes first in a day that was sent one.
+    in_day = Window.partitionBy(key, "_day").orderBy("_micros")
+    running = accumulated(stack(instants, carried), in_day, 0 if inclusive else -1)
+    running = running.withColumn("_opened", F.first("_micros").over(in_day).isNull())
+    found = running.where("_opened AND _wanted AND _micros IS NOT NULL")
     return found.select(key, F.timestamp_micros("_micros").alias(time), *totals)
 
 

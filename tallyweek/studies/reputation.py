@@ -31,9 +31,17 @@ def weekly_levels(established: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def milestones(users: DataFrame, events: DataFrame, levels: Sequence[int] = MILESTONES) -> DataFrame:
-    """When each person's earned points first reached each level. Events at one instant count together."""
+    """When each person's earned points first reached each level. Events at one instant count together.
+
+    A level is first reached on a day that starts below it and whose gains, leaving its losses aside, would suffice.
+    Only such days are followed through their instants.
+    """
     entries = with_readable(of_people(events), "event_time")
-    totals = running_totals(entries, "event_time", {"rep_delta": F.sum})
+    gains = "try_sum(greatest(rep_delta, 0)) AS gains"
+    # A null, from having no total yet or a bound beyond 64 bits, rules nothing out.
+    ruled_out = [f"(rep_delta >= {level} OR try_add(coalesce(rep_delta, 0), gains) < {level})" for level in levels]
+    in_reach = f"({' AND '.join(['true', *ruled_out])}) IS NOT TRUE"
+    totals = running_totals(entries, "event_time", {"rep_delta": F.sum}, day_figures=[gains], wanted_days=in_reach)
     firsts = (
         totals.withColumn("milestone", F.explode(F.lit(list(levels)).cast("array<bigint>")))
         .where("rep_delta >= milestone")

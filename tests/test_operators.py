@@ -106,6 +106,13 @@ def test_running_totals_shuffle_by_day_once_and_carry_only_into_wanted_days(spar
     assert shuffled_rows(totals) == 3 * 5_000 + 50
 
 
+def test_days_that_are_not_wanted_give_no_rows_but_still_count(spark):
+    entries = spark.range(10).selectExpr("7 AS user_id", "timestamp_seconds(id * 43200) AS at", "id AS points")
+    figures, days = ["max(points) AS most"], "points = 1 OR most = 7"
+    totals = running_totals(entries, "at", {"points": F.sum}, day_figures=figures, wanted_days=days)
+    assert_rows(totals.select("points"), [(3,), (6,), (21,), (28,)])
+
+
 def test_running_totals_merge_copies_before_they_are_shuffled(spark):
     entries = spark.range(0, 100_000, 1, 4).selectExpr("7 AS user_id", "timestamp_seconds(id % 2) AS at", "1 AS points")
     assert shuffled_rows(running_totals(entries, "at", {"points": F.sum})) < 20

@@ -5,7 +5,9 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from tallyweek.plans import checks, research
-from tests.support import assert_rows
+from tallyweek.sources.tables import SiteData
+from tallyweek.studies import reputation
+from tests.support import assert_rows, shuffled_rows
 
 WEEK_ZERO = datetime(2008, 7, 27)
 
@@ -94,6 +96,33 @@ def test_simultaneous_events_reach_a_milestone_only_together(run):
     )
 
 
+def test_a_milestone_counts_though_it_is_lost_the_same_day(run):
+    events = [gain(1, at(0), 90), gain(1, at(1), 10), gain(1, at(1, 1), -60), gain(1, at(2), 500)]
+    events += [gain(2, at(0), -500), gain(2, at(1), -50), gain(2, at(1, 1), 600), gain(2, at(2), 50)]
+    result = run(research.reputation_milestones, rep_events=events)
+    assert_rows(result, [(1, 100, moment(1), 100, None), (2, 100, moment(2), 100, None)])
+
+
+def test_milestones_take_repeated_unreadable_and_huge_events(run):
+    events = [gain(1, at(0), "x"), gain(1, None, 500), *2 * [gain(1, at(1), 50)], gain(None, at(0), 500)]
+    events += [gain(2, at(0, second), sign * 2**62) for second, sign in enumerate([1, -1, 1])]
+    result = run(research.reputation_milestones, site_users=[(1,), (1,), (2,)], rep_events=events)
+    huge = [(2, level, moment(0), 2**62, None) for level in (100, 1_000, 10_000)]
+    assert_rows(result, [*2 * [(1, 100, moment(1), 100, None)], *huge])
+
+
+def test_a_first_event_can_reach_a_level_of_zero_or_less(spark, make_site):
+    data = SiteData(spark, make_site(site_users=[(1,)], rep_events=[gain(1, at(0), -3), gain(1, at(1), 3)]).path)
+    result = reputation.milestones(data.users(), data.events(), [-5, 0])
+    assert_rows(result, [(1, -5, moment(0), -3, None), (1, 0, moment(1), 0, None)])
+
+
+def test_days_far_from_a_milestone_are_not_followed_up(run):
+    result = run(research.reputation_milestones, rep_events=[gain(1, at(week), 10) for week in range(500)])
+    # Each event has a day to itself, and travels to be merged, to its day and as that day's total.
+    assert shuffled_rows(result) < 3 * 500 + 20
+
+
 def test_only_strictly_earlier_events_count_for_a_post(run):
     posts = [(1, 1, 9, at(0)), (2, 5, 9, at(0, 0.001)), (3, 1, -1, at(1)), (4, 1, 9, None)]
     result = run(
