@@ -35,10 +35,14 @@ class Panel:
         return cls(*materialize_weeks(of_users(activity_metrics(posts, events, _cell_key()), users)))
 
     @classmethod
-    def from_counts(cls, post_tallies: DataFrame, event_tallies: DataFrame) -> "Panel":
-        """The panel of the users in stored tables made by ``post_counts`` and ``event_counts``."""
+    def from_counts(cls, post_tallies: DataFrame, event_tallies: DataFrame, row_count: int | None = None) -> "Panel":
+        """The panel of the users in stored tables made by ``post_counts`` and ``event_counts``.
+
+        A known ``row_count`` of the two tables together saves a pass over them.
+        """
         tallies = stack(post_tallies, event_tallies)
-        return cls(*materialize_weeks(metrics_of(in_bounded_parts(tallies, tallies.count(), "user_id"), _cell_key())))
+        parts = in_bounded_parts(tallies, tallies.count() if row_count is None else row_count, "user_id")
+        return cls(*materialize_weeks(metrics_of(parts, _cell_key())))
 
     @property
     def week_count(self) -> int:

@@ -18,7 +18,7 @@ from tallyweek.operators.votes import SITE_POINTS, VotePoints, posts_with_owner_
 from tallyweek.plans.crawl import write_page_events
 from tallyweek.plans.dumps import convert_dump_table
 from tallyweek.runtime.files import run_together
-from tallyweek.runtime.scratch import checkpoint, materialize, output_folder
+from tallyweek.runtime.scratch import checkpoint, materialize, materialize_counted, output_folder
 from tallyweek.runtime.stages import run_once
 from tallyweek.site import BASE_URL, FIRST_WEEK_START, MIN_REPUTATION
 from tallyweek.sources.csv_files import read_csv, read_matrix, write_csv, write_matrix
@@ -58,10 +58,11 @@ def write_study_files(established: DataFrame, posts: DataFrame, events: DataFram
     spark = established.sparkSession
     users = materialize(established.drop("display_name", "user_location"))
     counts = {"posts": weekly.post_counts(posts), "reps": weekly.event_counts(events)}
-    tallies = run_together(spark, [partial(materialize, facts.of_users(rows, users)) for rows in counts.values()])
+    stores = [partial(materialize_counted, facts.of_users(rows, users)) for rows in counts.values()]
+    tallies, sizes = zip(*run_together(spark, stores), strict=True)
 
     def write_panel() -> Panel:
-        panel = Panel.from_counts(*tallies)
+        panel = Panel.from_counts(*tallies, row_count=sum(sizes))
         write_matrices(panel, out_dir)
         return panel
 
